@@ -1,0 +1,42 @@
+"""Nearly all nearest neighbours, sought through each user's rarest movies only."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tastemesh.operators.keyed import hash_sample
+from tastemesh.operators.similarity import Comparison
+from tastemesh.settings import MIN_OVERLAP, NEIGHBOURS
+from tastemesh.sources.workspace import checkpoint
+
+_AUDITED_USERS = 300
+
+
+def approx_neighbour_lists(
+    histories: DataFrame,
+    k: int = NEIGHBOURS,
+    min_overlap: int = MIN_OVERLAP,
+    recall: float = 0.96,
+    probe_shares: Sequence[float] = (0.4, 0.7),
+) -> DataFrame:
+    """Like ``Comparison.neighbour_lists``, finding about ``recall`` of the true neighbours or more.
+
+    Most of the search for partners is spent on a user's better-known movies, which add few new
+    ones. They are skipped. The result is audited against the exact lists of a sample of users, and
+    if it finds too few of their neighbours, or serves too few of them, the search is widened, in
+    the end to the exact one.
+    """
+    users = histories.select("user_id").distinct()
+    sample = checkpoint(hash_sample(users, "user_id", _AUDITED_USERS))
+    truth = Comparison(histories, min_overlap, sample).neighbour_lists(k)
+    truth = truth.selectExpr("user_id", "neighbour_ids AS true_ids")
+    for share in probe_shares:
+        lists = Comparison(histories, min_overlap, probe_share=share).neighbour_lists(k)
+        audit = truth.join(lists, "user_id", "left").selectExpr(
+            "sum(coalesce(array_size(array_intersect(true_ids, neighbour_ids)), 0))"
+            " / sum(size(true_ids)) AS neighbours_found",
+            "avg(int(neighbour_ids IS NOT NULL)) AS users_served",
+        )
+        if all(measured is not None and measured >= recall for measured in audit.first()):
+            return lists
+    return Comparison(histories, min_overlap).neighbour_lists(k)

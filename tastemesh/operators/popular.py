@@ -1,0 +1,53 @@
+"""Filling short recommendation lists with popular movies."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tastemesh.operators.keyed import lookup, stack
+from tastemesh.operators.numbering import with_position
+from tastemesh.operators.ratings import PAIR
+from tastemesh.settings import LIST_LENGTH
+from tastemesh.sources.workspace import checkpoint
+
+
+def fill_with_popular(
+    users: DataFrame, lists: DataFrame, ratings: DataFrame, n: int = LIST_LENGTH
+) -> DataFrame:
+    """(user_id, rank, movie_id) for the places up to ``n`` that each user's list leaves free.
+
+    They go to the most rated movies that the user has neither rated nor been given. Users are not
+    paired with the chart: a user's first ``n`` free chart places each lie at most ``n`` places after
+    the top of the chart, or after a place that the user has taken.
+
+    Args:
+        users: ``user_id`` values, possibly repeated, to serve besides those with ratings.
+        lists: (user_id, movie_id) of the places that are filled already.
+    """
+    audiences = ratings.groupBy("movie_id").count()
+    chart = with_position(audiences, [F.desc("count"), "movie_id"], "place").drop("count")
+    taken = stack([ratings.select(PAIR), lists.select(*PAIR, F.lit(True).alias("listed"))])
+    short = checkpoint(
+        stack([taken, users])
+        .groupBy("user_id")
+        .agg(F.count("movie_id").alias("n_taken"), F.count("listed").alias("n_listed"))
+        .where(F.col("n_listed") < n)
+    )
+    blocked = checkpoint(
+        lookup(lookup(taken, short, "user_id"), chart, "movie_id")
+        .where(F.col("place") <= F.col("n_taken") + n)
+        .select("user_id", "n_listed", "place")
+    )
+    free = (
+        blocked.unionByName(short.selectExpr("user_id", "n_listed", "0L AS place"))
+        .selectExpr("user_id", "n_listed", f"posexplode(sequence(place, place + {n})) AS (gap, place)")
+        .groupBy("user_id", "n_listed", "place")
+        .agg(F.min("gap").alias("gap"))
+        .where("gap > 0")
+    )
+    chosen = (
+        free.withColumn("turn", F.row_number().over(Window.partitionBy("user_id").orderBy("place")))
+        .where(F.col("turn") <= n)
+        .withColumn("rank", (F.col("n_listed") + F.col("turn")).cast("int"))
+        .where(F.col("rank") <= n)
+    )
+    return lookup(chosen, chart, "place").select("user_id", "rank", "movie_id")

@@ -1,0 +1,107 @@
+"""A keyed Parquet table that takes batches of upserts at a cost that follows the batch."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tastemesh.operators.keyed import last_per_key, only_keys
+from tastemesh.sources.versions import VersionedFolder
+
+
+class UpsertTable:
+    """A snapshot and the numbered batches written since, merged when the table is read.
+
+    A batch becomes visible all at once, and writing its number again does nothing. A stream that
+    is stopped and replays its last batch therefore neither loses nor doubles rows.
+
+    Args:
+        schema: the columns, as DDL.
+        key: the columns that identify a row.
+        order: the columns that decide which row of a key wins; on a tie, the later batch does.
+        fold_every: how many batches may pile up before they are folded into a new snapshot.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        order: Sequence[str] = (),
+        fold_every: int = 64,
+    ):
+        self.spark = spark
+        self._schema = schema
+        self._key = list(key)
+        self._order = [*order, "batch_no"]
+        self._fold_every = fold_every
+        self._snapshots = VersionedFolder(spark, f"{path}/snapshots")
+        self._batches = VersionedFolder(spark, f"{path}/batches")
+
+    def seed(self, rows: DataFrame) -> None:
+        """Store the first snapshot, one row for each key, unless the table has one."""
+        if not self._snapshots.versions():
+            self._snapshots.write_table(self._stamped(rows, 0), 0)
+
+    def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
+        """Store a batch under a number from 1 upward; by default, the next."""
+        stored = self._batches.versions()
+        if batch_no is None:
+            batch_no = max(stored, default=0) + 1
+        if batch_no in stored:
+            return
+        folded = max(self._snapshots.versions(), default=0)
+        if sum(number > folded for number in stored) >= self._fold_every:
+            self._snapshots.write_table(self._stamped(self.read(), 0), max(stored))
+        self._batches.write_table(self._stamped(rows, batch_no), batch_no)
+
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The winning row of each key.
+
+        Args:
+            before: leave out this batch, the newest, as its replay has to.
+            only: a one-column table of the values of a key column to read.
+        """
+        snapshot, batches = self._stored(before)
+        if only is not None:
+            snapshot, batches = only_keys(snapshot, only), only_keys(batches, only)
+        touched = batches.select(self._key)
+        contested = snapshot.join(touched, self._key, "left_semi").unionByName(batches)
+        untouched = snapshot.join(touched, self._key, "left_anti")
+        return untouched.unionByName(last_per_key(contested, self._key, self._order)).drop("batch_no")
+
+    def batch(self, batch_no: int) -> DataFrame:
+        """The rows of one stored batch."""
+        return self._scan([self._batches.versions()[batch_no]]).drop("batch_no")
+
+    def appended(self) -> DataFrame:
+        """All stored rows, unmerged: the cheap way to read a table that only gets new keys."""
+        snapshot, batches = self._stored()
+        return snapshot.unionByName(batches).drop("batch_no")
+
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """One row for each key that the table lacks. Only stored keys in their range are read."""
+        lead = self._key[0]
+        low, high = rows.agg(F.min(lead), F.max(lead)).first()
+        known = self.appended().where(F.col(lead).between(low, high))
+        return rows.dropDuplicates(self._key).join(known, self._key, "left_anti")
+
+    def _stamped(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        columns = StructType.fromDDL(self._schema).names
+        return rows.select(*columns, F.lit(batch_no).cast("long").alias("batch_no"))
+
+    def _stored(self, before: int | None = None) -> tuple[DataFrame, DataFrame]:
+        snapshots = self._snapshots.versions()
+        folded = max(snapshots, default=0)
+        batches = [
+            path
+            for number, path in self._batches.versions().items()
+            if number > folded and (before is None or number < before)
+        ]
+        return self._scan([snapshots[folded]] if snapshots else []), self._scan(batches)
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.schema(f"{self._schema}, batch_no long").parquet(*paths)
+        return rows if paths else rows.limit(0)
