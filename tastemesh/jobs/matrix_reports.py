@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemesh.jobs import reports
 from tastemesh.operators.als import Fit, alternate
 from tastemesh.operators.losses import AllCells
-from tastemesh.operators.ratings import current_ratings
 from tastemesh.operators.retrieval import best_movies
 from tastemesh.settings import ITERATIONS
 from tastemesh.sources.matrix_files import DenseMatrix, MatrixExport
@@ -18,10 +17,10 @@ from tastemesh.sources.versions import VersionedFolder
 from tastemesh.sources.workspace import checkpoint
 
 
-def export_matrix(log: DataFrame, output: str) -> MatrixExport:
-    """Write a log's current ratings as the text ``matrix``, with the maps ``rows`` and ``columns``."""
-    with VersionedFolder(log.sparkSession, output).writing() as folder:
-        return MatrixExport.write(checkpoint(current_ratings(log)), folder)
+def export_matrix(ratings: DataFrame, output: str) -> MatrixExport:
+    """Write ratings as the text ``matrix``, with the maps ``rows`` and ``columns`` beside it."""
+    with VersionedFolder(ratings.sparkSession, output).writing() as folder:
+        return MatrixExport.write(ratings, folder)
 
 
 def report_training(
@@ -56,14 +55,14 @@ def recommend_from_matrix(
 
 
 def recommend_through_matrix(
-    log: DataFrame, output: str, loss: AllCells = AllCells(), iterations: int = ITERATIONS
+    ratings: DataFrame, output: str, loss: AllCells = AllCells(), iterations: int = ITERATIONS
 ) -> DataFrame:
     """``export_matrix``, then ``recommend_from_matrix`` on the written file, under the real ids."""
-    with VersionedFolder(log.sparkSession, output).writing() as folder:
-        export = MatrixExport.write(checkpoint(current_ratings(log)), folder)
-        ratings, fit, curve = _train(export.matrix(), loss, iterations)
+    with VersionedFolder(ratings.sparkSession, output).writing() as folder:
+        export = MatrixExport.write(ratings, folder)
+        cells, fit, curve = _train(export.matrix(), loss, iterations)
         reports.write_summary(reports.training_sections(curve), f"{folder}/errors")
-        picks = export.with_real_ids(best_movies(fit.users(), fit.movies(), ratings))
+        picks = export.with_real_ids(best_movies(fit.users(), fit.movies(), cells))
         return _write_picks(picks, folder).drop("line")
 
 

@@ -39,7 +39,7 @@ def als_training_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_to_als_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel member's best movie, by way of an exported matrix file."""
-    panel = read_table(spark, data_dir, "panel_ratings")
+    panel = inputs.shared_ratings(spark, data_dir, "panel_ratings")
     return matrix_reports.recommend_through_matrix(panel, scratch_folder(spark, "panel"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.jobs import loading, matrix_reports
+from tastemesh.plans import inputs
 from tastemesh.sources.rating_table import RatingTable
 from tastemesh.sources.tables import read_table, table_path
 from tastemesh.sources.workspace import scratch_folder
@@ -34,7 +35,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's ratings written as a dense matrix file, and read back line by line."""
-    panel = read_table(spark, data_dir, "panel_ratings")
+    panel = inputs.shared_ratings(spark, data_dir, "panel_ratings")
     export = matrix_reports.export_matrix(panel, scratch_folder(spark, "matrix"))
     lines = export.matrix().rows.toDF("row_no", "cells")
     return lines.join(export.rows(), "row_no").select("row_no", "user_id", "cells")

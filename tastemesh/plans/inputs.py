@@ -16,9 +16,9 @@ def ratings(spark: SparkSession, data_dir: str, table: str = "ratings") -> DataF
     return current_ratings(read_table(spark, data_dir, table))
 
 
-def shared_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current ratings, computed once for several readers."""
-    return checkpoint(ratings(spark, data_dir))
+def shared_ratings(spark: SparkSession, data_dir: str, table: str = "ratings") -> DataFrame:
+    """The current ratings of a log, computed once for several readers."""
+    return checkpoint(ratings(spark, data_dir, table))
 
 
 def split(spark: SparkSession, data_dir: str, table: str = "ratings") -> tuple[DataFrame, DataFrame]:
