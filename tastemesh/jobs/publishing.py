@@ -39,7 +39,7 @@ def publish_model(
             return table.read_table() if table.versions() else table.write_table(build())
 
         means = stored("means", lambda: rating_means(ratings))
-        histories = stored("histories", lambda: pack_histories(ratings, min_overlap))
+        histories = stored("histories", lambda: pack_histories(ratings, means, min_overlap))
         lists = stored("neighbours", lambda: Comparison(histories, min_overlap).neighbour_lists(k))
     return NeighbourModel(means, histories, lists, k)
 

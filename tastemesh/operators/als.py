@@ -139,7 +139,7 @@ def _by_blocks(
 
     def movie_table(solved: np.ndarray) -> DataFrame:
         columns = {"movie_id": movie_ids, "features": arrays.to_vectors(solved)}
-        return spark.createDataFrame(pa.table(columns))
+        return checkpoint(spark.createDataFrame(pa.table(columns)))
 
     while True:
         solved, user_grams = _sweep(blocks, losses, vectors)

@@ -43,7 +43,9 @@ def vectors_for(ids: DataFrame, vectors: DataFrame, rank: int = RANK) -> DataFra
 
 def factor_rows(vectors: DataFrame) -> DataFrame:
     """Vectors as one row of ``factor_no`` and ``weight`` for each element."""
-    return vectors.selectExpr("* EXCEPT (features)", "posexplode(features) AS (factor_no, weight)")
+    # The inner form would make Spark compute every vector again, just to test that it is not empty.
+    elements = F.posexplode_outer("features").alias("factor_no", "weight")
+    return vectors.select("*", elements).drop("features")
 
 
 def both_sides(users: DataFrame, movies: DataFrame) -> DataFrame:

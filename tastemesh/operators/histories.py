@@ -3,15 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.keyed import lookup
+from tastemesh.operators.keyed import broadcast_if_few, lookup
 from tastemesh.operators.ratings import RATING, rating_means
 from tastemesh.settings import MIN_OVERLAP, Limits
+from tastemesh.sources.workspace import checkpoint
 
 
-def pack_histories(ratings: DataFrame, min_ratings: int = MIN_OVERLAP) -> DataFrame:
+def means_and_histories(
+    ratings: DataFrame, min_ratings: int = MIN_OVERLAP
+) -> tuple[DataFrame, DataFrame]:
+    """``rating_means`` and ``pack_histories``, both checkpointed."""
+    means = checkpoint(rating_means(ratings))
+    return means, checkpoint(pack_histories(ratings, means, min_ratings))
+
+
+def pack_histories(
+    ratings: DataFrame, means: DataFrame, min_ratings: int = MIN_OVERLAP
+) -> DataFrame:
     """Pack the ratings of every user who has enough of them to have a neighbour.
 
-    ``ratings`` must hold each user and movie once. The result has these columns:
+    ``ratings`` must hold each user and movie once. They and their ``means`` are read several times,
+    so both should be stored or checkpointed. The result has these columns:
 
     - ``user_id`` and ``mean_rating``.
     - ``whole``: true if the row is the user's entire history. A prolific user, one above
@@ -22,30 +34,30 @@ def pack_histories(ratings: DataFrame, min_ratings: int = MIN_OVERLAP) -> DataFr
       equal values tend to have the same partners, so it is cheap to process them together.
     """
     limit = Limits.of(ratings.sparkSession).history_ratings
-    active_users = (
-        rating_means(ratings)
-        .where(F.col("n_ratings") >= min_ratings)
-        .select("user_id", "mean_rating", F.ceil(F.col("n_ratings") / limit).alias("slices"))
+    active_users = means.where(F.col("n_ratings") >= min_ratings).selectExpr(
+        "user_id", "mean_rating", f"ceil(n_ratings / {limit}) AS slices"
     )
-    active = lookup(ratings.select(RATING), active_users, "user_id")
+    active = lookup(ratings.select(RATING), broadcast_if_few(active_users), "user_id")
     audiences = active.groupBy("movie_id").agg(
         F.count("*").alias("audience"),
         F.expr("min(if(slices = 1, xxhash64(user_id), NULL)) AS leader"),
     )
+    items = F.sort_array(F.collect_list(F.struct("audience", "movie_id", "rating", "leader")))
     packed = (
-        lookup(active, audiences, "movie_id")
+        lookup(active, broadcast_if_few(checkpoint(audiences)), "movie_id")
         .withColumn("slice", F.expr("pmod(xxhash64(movie_id), slices)"))
         .repartition("user_id", "slice")
         .groupBy("user_id", "slice", "slices", "mean_rating")
-        .agg(F.expr("sort_array(collect_list(struct(audience, movie_id, rating, leader))) AS items"))
+        .agg(items.alias("items"))
     )
+    less_popular = f"greatest(size(items) - {min_ratings - 1}, 0)"
     return packed.selectExpr(
         "user_id",
         "mean_rating",
         "slices = 1 AS whole",
         "items.movie_id AS movie_ids",
         "items.rating AS rating_values",
-        f"array_min(slice(items.leader, 1, greatest(size(items) - {min_ratings - 1}, 0))) AS circle",
+        f"array_min(slice(items.leader, 1, {less_popular})) AS circle",
     )
 
 

@@ -11,7 +11,7 @@ from tastemesh.settings import Limits
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows with a table that has one row for each value of an integer key.
+    """Join rows with a table that has one or few rows for each value of an integer key.
 
     Adaptive execution broadcasts that table if it proves small, and otherwise splits the
     partitions of hot keys. It only splits a join whose sides both come straight from a shuffle,
@@ -20,10 +20,15 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") ->
     return rows.join(per_key.withColumn(key, F.col(key) + 0), key, how)
 
 
-def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows whose key is in a one-column table, without shuffling them if the keys are few."""
-    few = keys.count() <= Limits.of(rows.sparkSession).broadcast_keys
-    return rows.join(F.broadcast(keys) if few else keys, keys.columns, "left_semi")
+def broadcast_if_few(per_key: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark a table of short rows for broadcast if their number is within ``Limits.broadcast_keys``.
+
+    Adaptive execution finds that out only after it has shuffled the large side of a join too. The
+    rows are counted unless ``n_rows`` is given.
+    """
+    n_rows = per_key.count() if n_rows is None else n_rows
+    few = n_rows <= Limits.of(per_key.sparkSession).broadcast_keys
+    return F.broadcast(per_key) if few else per_key
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

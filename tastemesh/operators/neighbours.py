@@ -8,18 +8,21 @@ many ratings or requests for one task is split by movie, which keeps every sum w
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions import arrays
-from tastemesh.operators.keyed import lookup, top_per_key
-from tastemesh.operators.ratings import PAIR, rating_means
+from tastemesh.operators.histories import means_and_histories
+from tastemesh.operators.keyed import lookup, stack, top_per_key
+from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.similarity import Comparison, list_entries
-from tastemesh.operators.tiles import count_parts, every_part, map_tiles, part_of
+from tastemesh.operators.tiles import Split, map_tiles, part_of
 from tastemesh.settings import LIST_LENGTH, MIN_OVERLAP, NEIGHBOURS, Limits
+from tastemesh.sources.workspace import checkpoint
 
 _SCORES = "user_id long, movie_id long, score double, weight double, support int"
 _VOTES = "user_id long, movie_id long, neighbour_id long, similarity double, rating double"
@@ -59,8 +62,9 @@ class NeighbourModel:
                 stored or checkpointed.
             users: find neighbours only for these ``user_id`` values. Anyone can be a neighbour.
         """
-        comparison = Comparison.of(ratings, min_overlap, users)
-        return cls(rating_means(ratings), comparison.histories, comparison.neighbour_lists(k), k)
+        means, histories = means_and_histories(ratings, min_overlap)
+        lists = Comparison(histories, min_overlap, users).neighbour_lists(k)
+        return cls(means, histories, lists, k)
 
     def nearest(self, k: int) -> "NeighbourModel":
         """The same model with only each user's first ``k`` neighbours."""
@@ -94,7 +98,7 @@ class NeighbourModel:
 
     def votes(self, pairs: DataFrame) -> DataFrame:
         """For each distinct pair, the neighbours who rated the movie, with similarity and rating."""
-        return self._map_tiles(_list_votes, _VOTES, pairs.select(PAIR).distinct())
+        return self._map_tiles(_list_votes, _VOTES, _asked(pairs))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Predict each row's rating from all of the user's neighbours; see ``predict_by_size``."""
@@ -113,7 +117,7 @@ class NeighbourModel:
         if sizes[-1] > self.k:
             raise ValueError(f"the model holds only {self.k} neighbours for each user")
         kernel = partial(_sum_votes, sizes=sizes)
-        shifts = self._map_tiles(kernel, _SHIFTS, pairs.select(PAIR).distinct())
+        shifts = self._map_tiles(kernel, _SHIFTS, _asked(pairs))
         levels = self.means.selectExpr("user_id", "mean_rating AS level")
         return (
             lookup(pairs, levels, "user_id", "left")
@@ -129,55 +133,56 @@ class NeighbourModel:
         )
 
     def _seen(self) -> DataFrame:
-        return self.histories.select("user_id", F.explode("movie_ids").alias("movie_id"))
-
-    def _map_tiles(self, kernel, schema: str, pairs: DataFrame | None) -> DataFrame:
-        """Bring together a block's lists, its neighbours' histories and its users' pairs."""
-        histories = (
-            self.lists.select("block", F.explode("neighbour_ids").alias("user_id"))
-            .distinct()
-            .join(self.histories, "user_id")
-        )
-        load = histories.selectExpr("block", "size(movie_ids) AS load")
-        if pairs is not None:
-            pairs = lookup(pairs, self.lists.select("user_id", "block"), "user_id")
-            load = load.unionByName(pairs.selectExpr("block", "1 AS load"))
-        parts = count_parts(load, Limits.of(load.sparkSession).tile_rows, "load")
-
-        # In a split block a history falls apart into single ratings, each bound for its own part.
-        piece = "start, if(parts = 1, size(movie_ids), 1)"
-        pieces = (
-            lookup(histories, parts, "block")
-            .selectExpr("*", "explode(sequence(1, if(parts = 1, 1, size(movie_ids)))) AS start")
-            .selectExpr(
-                "block",
-                "parts",
-                "user_id",
-                "mean_rating",
-                f"slice(movie_ids, {piece}) AS movie_ids",
-                f"slice(rating_values, {piece}) AS rating_values",
-            )
-        )
-        sides = {
-            "lists": lookup(self.lists, parts, "block").select(
-                "block", every_part(), "user_id", "neighbour_ids", "similarities"
-            ),
-            "histories": pieces.select("*", part_of(F.col("movie_ids")[0])).drop("parts"),
-        }
-        if pairs is not None:
-            sides["pairs"] = lookup(pairs, parts, "block").select("block", part_of("movie_id"), *PAIR)
-        return map_tiles(kernel, schema, **sides)
+        return self.histories.select("user_id", "movie_ids")
+
+    @cached_property
+    def _block_neighbours(self) -> DataFrame:
+        """(block, user_id) of everyone who is on a list of the block."""
+        listed = self.lists.select("block", F.explode("neighbour_ids").alias("user_id"))
+        return checkpoint(listed.distinct())
+
+    def _map_tiles(self, kernel, schema: str, marked: DataFrame | None) -> DataFrame:
+        """Bring together a block's lists, its neighbours' histories and its marked movies."""
+        histories = self.histories.drop("whole", "circle")
+        sides = {"histories": self._block_neighbours.join(histories, "user_id")}
+        loads = [self._block_neighbours.join(self.means, "user_id").select("block", "n_ratings")]
+        if marked is not None:
+            homes = self.lists.select("user_id", "block")
+            sides["marked"] = checkpoint(lookup(marked, homes, "user_id"))
+            loads.append(sides["marked"].selectExpr("block", "size(movie_ids) AS n_ratings"))
+        split = Split(stack(loads), Limits.of(histories.sparkSession).tile_rows, "n_ratings")
+        sides = {name: _by_movie(split.with_parts(side)) for name, side in sides.items()}
+        return map_tiles(kernel, schema, lists=split.replicate(self.lists.drop("overlaps")), **sides)
+
+
+def _asked(pairs: DataFrame) -> DataFrame:
+    return pairs.select(PAIR).distinct().selectExpr("user_id", "array(movie_id) AS movie_ids")
+
+
+def _by_movie(packed: DataFrame) -> DataFrame:
+    """Give packed rows a ``part``. In a split block they fall apart into one row for each movie."""
+    lists = [name for name in ("movie_ids", "rating_values") if name in packed.columns]
+    length = "if(parts = 1, size(movie_ids), 1)"
+    return (
+        packed.selectExpr("*", f"explode(sequence(1, size(movie_ids), {length})) AS start")
+        .withColumns({name: F.expr(f"slice({name}, start, {length})") for name in lists})
+        .withColumn("part", part_of("movie_ids[0]"))
+        .drop("start", "parts")
+    )
+
 
+def _marked_pairs(marked) -> tuple[np.ndarray, np.ndarray]:
+    row, movie = arrays.flatten(marked, "movie_ids")
+    return marked["user_id"].to_numpy()[row], movie
 
-def _score_movies(lists, histories, pairs=None, n: int | None = None):
-    """Score a tile's movies for its users, but not their ``pairs``; with ``n``, only the best."""
+
+def _score_movies(lists, histories, marked=None, n: int | None = None):
+    """Score a tile's movies for its users, except the marked ones; with ``n``, only the best."""
     lists = lists.sort_by("user_id")
     user_ids = lists["user_id"].to_numpy()
     row, movie, rating = arrays.flatten(histories, "movie_ids", "rating_values")
     rater = histories["user_id"].to_numpy()[row]
-    seen_user, seen_movie = (
-        (user_ids[:0], movie[:0]) if pairs is None else (pairs[name].to_numpy() for name in PAIR)
-    )
+    seen_user, seen_movie = (user_ids[:0], movie[:0]) if marked is None else _marked_pairs(marked)
     if n is not None:
         keep = _can_reach_top(rater, movie, rating, seen_movie, n)
         rater, movie, rating = rater[keep], movie[keep], rating[keep]
@@ -213,10 +218,10 @@ def _can_reach_top(rater, movie, rating, seen_movie, n: int) -> np.ndarray:
     return keep
 
 
-def _find_votes(lists, histories, pairs):
+def _find_votes(lists, histories, marked):
     """For a few pairs at a time, yield them and the votes of neighbours who rated their movies."""
     lists = lists.sort_by("user_id")
-    pairs = pairs.sort_by("movie_id")
+    pairs = pa.record_batch(list(_marked_pairs(marked)), names=PAIR).sort_by("movie_id")
     owner, neighbour, similarity = arrays.flatten(lists, "neighbour_ids", "similarities")
     neighbour_ids, neighbour_no = np.unique(neighbour, return_inverse=True)
     movie_ids, movie_no = np.unique(pairs["movie_id"].to_numpy(), return_inverse=True)
@@ -246,14 +251,14 @@ def _find_votes(lists, histories, pairs):
         }
 
 
-def _list_votes(lists, histories, pairs):
-    for asked, votes in _find_votes(lists, histories, pairs):
+def _list_votes(lists, histories, marked):
+    for asked, votes in _find_votes(lists, histories, marked):
         columns = (votes[name] for name in ("neighbour_id", "similarity", "rating"))
         yield *asked.take(votes["pair"]).columns, *columns
 
 
-def _sum_votes(lists, histories, pairs, sizes: Sequence[int]):
-    for asked, votes in _find_votes(lists, histories, pairs):
+def _sum_votes(lists, histories, marked, sizes: Sequence[int]):
+    for asked, votes in _find_votes(lists, histories, marked):
         cell = votes["pair"] * len(sizes) + np.searchsorted(sizes, votes["rank"])
         pull, weight, raters = (
             np.bincount(cell, values, len(asked) * len(sizes)).reshape(len(asked), -1).cumsum(axis=1)

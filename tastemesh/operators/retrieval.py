@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tastemesh.functions import arrays
 from tastemesh.functions.columns import is_rated
 from tastemesh.functions.vectors import norm
-from tastemesh.operators.keyed import lookup, top_per_key
+from tastemesh.operators.keyed import broadcast_if_few, lookup, top_per_key
 from tastemesh.operators.numbering import with_position
-from tastemesh.operators.tiles import count_parts, every_part, map_tiles, part_of
+from tastemesh.operators.tiles import Split, map_tiles
 from tastemesh.settings import HIGHEST_RATING, LIST_LENGTH, RANKING_DECIMALS, Limits
 from tastemesh.sources.workspace import checkpoint
 
@@ -118,7 +118,7 @@ def _map_blocks(kernel, schema: str, users: DataFrame, movies: DataFrame, rated:
     """Split each block's users, with what they rated there, over tiles that hold all its movies."""
     spark = users.sparkSession
     rated_there = (
-        lookup(rated, movies.select("movie_id", "block"), "movie_id")
+        lookup(rated, broadcast_if_few(movies.select("movie_id", "block")), "movie_id")
         .repartition("user_id", "block")
         .groupBy("user_id", "block")
         .agg(F.collect_set("movie_id").alias("rated"))
@@ -131,15 +131,13 @@ def _map_blocks(kernel, schema: str, users: DataFrame, movies: DataFrame, rated:
     load = users.agg(F.sum("load")).first()[0] or 1
     share = max(math.ceil(load / spark.sparkContext.defaultParallelism), _FEWEST_TILE_USERS)
     tile_load = min(share, Limits.of(spark).tile_vectors)
-    parts = count_parts(users, tile_load, "load")
+    split = Split(users, tile_load, "load")
     return map_tiles(
         kernel,
         schema,
         tasks=math.ceil(load / tile_load),
-        users=lookup(users, parts, "block").select(
-            "block", part_of("user_id"), "user_id", "features", "rated"
-        ),
-        movies=lookup(movies, parts, "block").select("block", every_part(), "movie_id", "features"),
+        users=split.divide(users.drop("load"), "user_id"),
+        movies=split.replicate(movies.select("block", "movie_id", "features")),
     )
 
 
@@ -187,9 +185,10 @@ def _pick_best(users, movies, n: int, penalty: float):
         searching = searching[x_length[searching] * y_length[slab].max() >= floor[searching]]
         if not len(searching):
             break
+        place, still_in = arrays.locate(searching, rated_row)
+        rated_row, rated_column = rated_row[still_in], rated_column[still_in]
         here = np.isin(rated_column, slab)
-        marked_row, still_in = arrays.locate(searching, rated_row[here])
-        marked_row, marked_column = marked_row[still_in], slab.searchsorted(rated_column[here][still_in])
+        marked_row, marked_column = place[still_in][here], slab.searchsorted(rated_column[here])
         vectors = y[slab].T
         for run in arrays.steps(np.full(len(searching), len(slab))):
             rows, marked = searching[run], slice(*marked_row.searchsorted([run.start, run.stop]))

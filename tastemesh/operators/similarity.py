@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions import arrays
-from tastemesh.operators.histories import pack_histories, unpack_histories
+from tastemesh.operators.histories import means_and_histories, unpack_histories
 from tastemesh.operators.keyed import lookup, top_per_key
-from tastemesh.operators.tiles import count_parts, every_part, map_tiles, part_of
+from tastemesh.operators.tiles import Split, map_tiles
 from tastemesh.settings import MIN_OVERLAP, NEIGHBOURS, Limits
 from tastemesh.sources.workspace import checkpoint
 
@@ -28,7 +28,7 @@ _HISTORY = ("user_id", "movie_ids", "rating_values")
 _SIMILARITIES = "user_a long, user_b long, similarity double, n_shared long"
 _CO_RATINGS = "user_a long, user_b long, movie_id long, rating_a double, rating_b double"
 _LISTS = (
-    "block long, parts long, user_id long, "
+    "block long, user_id long, "
     "neighbour_ids array<long>, similarities array<double>, overlaps array<long>"
 )
 
@@ -59,7 +59,8 @@ class Comparison:
         cls, ratings: DataFrame, min_overlap: int = MIN_OVERLAP, users: DataFrame | None = None
     ) -> "Comparison":
         """Compare the users of stored or checkpointed ratings, one row for each user and movie."""
-        return cls(checkpoint(pack_histories(ratings, min_overlap)), min_overlap, users)
+        _, histories = means_and_histories(ratings, min_overlap)
+        return cls(histories, min_overlap, users)
 
     def similarities(self) -> DataFrame:
         """(user_a, user_b, similarity, n_shared) once for each pair, the lower id first."""
@@ -96,9 +97,9 @@ class Comparison:
         ``overlaps``, most similar first; and ``block``, which groups users with like lists.
         """
         kernel = partial(_nearest_partners, min_overlap=self.min_overlap, k=k)
-        lists = checkpoint(self._map_tiles(kernel, _LISTS))
-        if not self._has_prolific_users and _largest(lists, "parts") in (None, 1):
-            return lists.drop("parts")
+        lists = self._map_tiles(kernel, _LISTS)
+        if not self._has_prolific_users and not self._partner_split.needed:
+            return checkpoint(lists)
         edges = list_entries(lists, "block").drop("rank")
         if self._has_prolific_users:
             extra = self._prolific_pairs().toDF("user_id", "neighbour_id", "similarity", "n_shared")
@@ -107,40 +108,42 @@ class Comparison:
 
     @cached_property
     def _has_prolific_users(self) -> bool:
-        return bool(_largest(self.histories, "NOT whole"))
+        return self.histories.where("NOT whole").count() > 0
+
+    @property
+    def _whole_histories(self) -> DataFrame:
+        return self.histories.where(f"whole AND size(movie_ids) >= {self.min_overlap}")
+
+    @cached_property
+    def _members(self) -> DataFrame:
+        """The chosen users' histories, each in a ``block``: a circle, or a part of a large one."""
+        members = self._chosen(self._whole_histories, "user_id").withColumnRenamed("circle", "block")
+        circles = Split(members, Limits.of(members.sparkSession).block_users)
+        divided = circles.divide(members, "user_id")
+        return divided.select(F.xxhash64("block", "part").alias("block"), *_HISTORY)
+
+    @cached_property
+    def _partners(self) -> DataFrame:
+        """(block, user_id) of everyone who shares a probe movie with a member of the block."""
+        n_probes = f"int(ceil((size(movie_ids) - {self.min_overlap - 1}) * {self.probe_share}))"
+        probes = f"explode(slice(movie_ids, 1, {n_probes})) AS movie_id"
+        wanted = self._members.selectExpr("block", probes).distinct()
+        raters = self._whole_histories.selectExpr("user_id", probes)
+        return checkpoint(lookup(raters, wanted, "movie_id").select("block", "user_id").distinct())
+
+    @cached_property
+    def _partner_split(self) -> Split:
+        return Split(self._partners, Limits.of(self.histories.sparkSession).tile_partners)
 
     def _chosen(self, rows: DataFrame, key: str) -> DataFrame:
         return rows if self.users is None else lookup(rows, self.users.toDF(key), key, "left_semi")
 
     def _map_tiles(self, kernel, schema: str) -> DataFrame:
-        """Bring each block of members together with everyone who shares a probe movie with it."""
-        limits = Limits.of(self.histories.sparkSession)
-        everyone = self.histories.where(f"whole AND size(movie_ids) >= {self.min_overlap}")
-        members = self._chosen(everyone, "user_id").withColumnRenamed("circle", "block")
-        members = (
-            lookup(members, count_parts(members, limits.block_users), "block")
-            .withColumn("block", F.xxhash64("block", part_of("user_id")))
-            .drop("parts")
-        )
-        n_probes = F.ceil((F.size("movie_ids") - self.min_overlap + 1) * self.probe_share)
-        probes = F.explode(F.slice("movie_ids", 1, n_probes.cast("int"))).alias("movie_id")
-        partners = (
-            members.select("block", probes)
-            .distinct()
-            .join(everyone.select("user_id", probes), "movie_id")
-            .select("block", "user_id")
-            .distinct()
-        )
-        parts = count_parts(partners, limits.tile_partners)
-        partners = lookup(partners, parts, "block").select("block", part_of("user_id"), "user_id")
-        return map_tiles(
-            kernel,
-            schema,
-            members=lookup(members, parts, "block").select(
-                "block", every_part(), F.col("block").alias("home"), "parts", *_HISTORY
-            ),
-            partners=partners.join(everyone.select(*_HISTORY), "user_id"),
-        )
+        """Bring each block's members together with their partners' histories."""
+        members = self._partner_split.replicate(self._members.withColumn("home", F.col("block")))
+        partners = self._partners.join(self._whole_histories.select(*_HISTORY), "user_id")
+        partners = self._partner_split.divide(partners, "user_id")
+        return map_tiles(kernel, schema, members=members, partners=partners)
 
     def _prolific_co_ratings(self) -> DataFrame:
         """The shared ratings of prolific users and their possible partners, the lower id first."""
@@ -231,10 +234,6 @@ def _merge_lists(edges: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _largest(rows: DataFrame, expression: str):
-    return rows.selectExpr(f"max({expression})").first()[0]
-
-
 def _compare(members, partners, min_overlap: int):
     """For a few members at a time, yield their terms, ids, overlaps and which pairs qualify."""
     partners = partners.sort_by("user_id")
@@ -275,6 +274,6 @@ def _nearest_partners(members, partners, min_overlap: int, k: int):
         similarity = _cosines(terms)
         best = arrays.top_cells(similarity, eligible, k)
         served, row = np.unique(best[0], return_inverse=True)
-        owners = members.select(["home", "parts", "user_id"]).take(served + terms.rows.start)
+        owners = members.select(["home", "user_id"]).take(served + terms.rows.start)
         lists = [arrays.to_lists(row, len(served), x[best]) for x in (user_b, similarity, overlap)]
         yield *owners.columns, *lists

@@ -12,26 +12,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemesh.operators.keyed import stack
+from tastemesh.operators.keyed import broadcast_if_few, lookup, stack
 from tastemesh.sources.tables import arrow_schema
+from tastemesh.sources.workspace import checkpoint
 
 TILE = ("block", "part")
 
 
-def count_parts(rows: DataFrame, limit: int, weight: str | None = None) -> DataFrame:
-    """(block, parts): how many parts keep a block's rows, or their total weight, within a limit."""
-    size = F.sum(weight) if weight else F.count("*")
-    return rows.groupBy("block").agg(F.ceil(size / limit).alias("parts"))
+class Split:
+    """How many parts each block needs to keep its rows, or their total weight, within a limit.
 
+    The blocks are measured at once, so ``rows`` should be cheap to read again. Usually none is too
+    large, and splitting then adds nothing to a plan.
 
-def part_of(key: Column | str) -> Column:
-    """The one part that a row goes to, on the side that is split."""
-    return F.pmod(F.xxhash64(key, F.lit("part")), F.col("parts")).alias("part")
-
+    Attributes:
+        needed: whether any block has more than one part.
+    """
 
-def every_part() -> Column:
-    """One copy of a row for each part, on the side that is not split."""
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    def __init__(self, rows: DataFrame, limit: int, weight: str | None = None):
+        size = F.sum(weight) if weight else F.count("*")
+        parts = rows.groupBy("block").agg(F.ceil(size / limit).alias("parts"))
+        oversized = checkpoint(parts.where("parts > 1"))
+        n_oversized = oversized.count()
+        self.needed = n_oversized > 0
+        self._oversized = broadcast_if_few(oversized, n_oversized)
+
+    def with_parts(self, rows: DataFrame) -> DataFrame:
+        """Add the number of ``parts`` of each row's block."""
+        if not self.needed:
+            return rows.withColumn("parts", F.lit(1).cast("long"))
+        return lookup(rows, self._oversized, "block", "left").fillna({"parts": 1})
+
+    def divide(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the one ``part`` that each row goes to, for the side that is split."""
+        return self.with_parts(rows).withColumn("part", part_of(key)).drop("parts")
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """One copy of each row for each ``part``, for the side that is not split."""
+        copies = self.with_parts(rows).selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
+        return copies.drop("parts")
+
+
+def part_of(key: str) -> Column:
+    """The part that the value of an expression goes to, given the column ``parts``."""
+    return F.expr(f"pmod(xxhash64({key}, 'part'), parts)")
 
 
 def map_tiles(

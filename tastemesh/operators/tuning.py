@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.columns import ranking_key, stable_hash
-from tastemesh.operators.histories import pack_histories
+from tastemesh.operators.histories import means_and_histories
 from tastemesh.operators.keyed import labels, lookup, stack
 from tastemesh.operators.metrics import accuracy
 from tastemesh.operators.neighbours import NeighbourModel
-from tastemesh.operators.ratings import rating_means
 from tastemesh.operators.similarity import Comparison
 from tastemesh.settings import MIN_OVERLAP, NEIGHBOURHOOD_SIZES
 from tastemesh.sources.workspace import checkpoint
@@ -45,7 +44,7 @@ def estimated_error_curve(
     theirs are searched for neighbours. The sample starts at about ``sample_ratings`` ratings and
     grows until four standard errors lie within the tolerance.
     """
-    means, histories = rating_means(train), checkpoint(pack_histories(train))
+    means, histories = means_and_histories(train)
     users = checkpoint(
         lookup(validation, means, "user_id", "left")
         .groupBy("user_id")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tastemesh.functions import arrays
 from tastemesh.functions.vectors import norm
 from tastemesh.operators.clustering import fit_centres, nearest_centre
-from tastemesh.operators.keyed import hash_sample, lookup
+from tastemesh.operators.keyed import hash_sample
 from tastemesh.operators.retrieval import rank_picks, search_blocks, top_movies
-from tastemesh.operators.tiles import count_parts, every_part, part_of
+from tastemesh.operators.tiles import Split
 from tastemesh.settings import LIST_LENGTH, Limits
 from tastemesh.sources.workspace import checkpoint
 
@@ -90,8 +90,7 @@ def _best_cells(centres: np.ndarray, depth: int) -> Column:
 
 def _split_full_cells(visits: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cut a cell that exceeds a tile into several blocks, and send its visitors to each."""
-    parts = count_parts(cells, Limits.of(cells.sparkSession).tile_vectors)
+    split = Split(cells, Limits.of(cells.sparkSession).tile_vectors)
     block = (F.col("block") + F.col("part") * _MOST_CELLS).alias("block")
-    visits = lookup(visits, parts, "block").select("*", every_part())
-    cells = lookup(cells, parts, "block").select("*", part_of("movie_id"))
+    visits, cells = split.replicate(visits), split.divide(cells, "movie_id")
     return visits.select(block, "user_id", "features"), cells.select(block, "movie_id", "features")

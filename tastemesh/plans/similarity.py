@@ -7,7 +7,7 @@ from tastemesh.functions.columns import pair_count
 from tastemesh.jobs import publishing
 from tastemesh.operators.approx_neighbours import approx_neighbour_lists
 from tastemesh.operators.graph import connected_groups, mutual_links
-from tastemesh.operators.histories import pack_histories
+from tastemesh.operators.histories import means_and_histories
 from tastemesh.operators.keyed import stack, top_per_key
 from tastemesh.operators.neighbours import NeighbourModel
 from tastemesh.operators.ratings import swap_roles
@@ -60,7 +60,7 @@ def user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all of ``user_neighbours``, from a narrower search whose recall is audited."""
-    histories = checkpoint(pack_histories(inputs.shared_ratings(spark, data_dir)))
+    _, histories = means_and_histories(inputs.shared_ratings(spark, data_dir))
     found = list_entries(approx_neighbour_lists(histories))
     return found.select("user_id", "neighbour_id", "rank", "similarity", "n_shared")
 

@@ -42,7 +42,7 @@ class Limits:
         tile_rows: ratings, requests or links that one task holds in memory.
         tile_vectors: vectors of either side in one tile of a search.
         broadcast_bytes: largest array of per-movie numbers that a training task holds whole.
-        broadcast_keys: most ids that are broadcast to filter a large table.
+        broadcast_keys: most ids, each with a few numbers or one vector, that a join broadcasts.
     """
 
     history_ratings: int = 2_048
@@ -51,7 +51,7 @@ class Limits:
     tile_rows: int = 1_000_000
     tile_vectors: int = 131_072
     broadcast_bytes: int = 128 << 20
-    broadcast_keys: int = 2_000_000
+    broadcast_keys: int = 500_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Limits":

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemesh.operators.keyed import last_per_key, only_keys
+from tastemesh.operators.keyed import broadcast_if_few, last_per_key
 from tastemesh.sources.versions import VersionedFolder
 
 
@@ -66,7 +66,9 @@ class UpsertTable:
         """
         snapshot, batches = self._stored(before)
         if only is not None:
-            snapshot, batches = only_keys(snapshot, only), only_keys(batches, only)
+            only = broadcast_if_few(only)
+            snapshot = snapshot.join(only, only.columns, "left_semi")
+            batches = batches.join(only, only.columns, "left_semi")
         touched = batches.select(self._key)
         contested = snapshot.join(touched, self._key, "left_semi").unionByName(batches)
         untouched = snapshot.join(touched, self._key, "left_anti")
