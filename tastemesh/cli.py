@@ -21,7 +21,7 @@ from tastemesh.plans import (
 )
 from tastemesh.settings import ITERATIONS, RANK, REGULARISATION
 from tastemesh.sources.csv_files import first_ratings, parse_ratings
-from tastemesh.sources.text import read_lines
+from tastemesh.sources.text import is_table, read_lines
 from tastemesh.sources.versions import VersionedFolder
 from tastemesh.sources.workspace import checkpoint, scratch_folder
 
@@ -99,7 +99,7 @@ def _model(options) -> tuple[AllCells, int]:
 
 
 def _read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    if path.rstrip("/").endswith(".parquet"):
+    if is_table(path):
         return checkpoint(current_ratings(spark.read.parquet(path)))
     return checkpoint(first_ratings(parse_ratings(read_lines(spark, path))))
 

@@ -1,5 +1,6 @@
 """NumPy helpers for the bounded pieces of data that Spark hands to a task."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -46,6 +47,13 @@ def locate(ascending: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
     return position, ascending.take(position, mode="clip") == values
 
 
+def positions_of(values: np.ndarray) -> defaultdict:
+    """The ascending positions at which each value occurs; none for other values."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return defaultdict(lambda: order[:0], zip(distinct, np.split(order, starts[1:])))
+
+
 def divide(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
     """Division in which a zero denominator gives 0."""
     quotient = np.zeros(numerator.shape)

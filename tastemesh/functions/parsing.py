@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tastemesh.functions.columns import is_finite
+from tastemesh.functions.vectors import all_finite
 
 # Possessive quantifiers keep matching linear, however long a line is.
 _INTEGER = r"\s*+[+-]?[0-9]++\s*+"
@@ -53,7 +54,4 @@ def parse_movie(line: Column) -> Column:
 def parse_cells(line: Column) -> Column:
     """The numbers of a matrix line; null unless every field is a finite decimal number."""
     cells = F.split(line, ",").try_cast("array<double>")
-    # A search for a value that is absent gives null, not false, if some field failed to cast.
-    all_parsed = ~F.array_contains(cells, float("nan"))
-    in_range = is_finite(F.array_min(cells)) & is_finite(F.array_max(cells))
-    return F.when(all_parsed & in_range & line.rlike(_MATRIX_CHARACTERS), cells)
+    return F.when(all_finite(cells) & line.rlike(_MATRIX_CHARACTERS), cells)

@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 from tastemesh.functions.columns import is_finite
 
 
+def all_finite(numbers: Column | str) -> Column:
+    """True for a non-empty array without null, NaN or infinite elements; else false or null."""
+    # A search that finds nothing gives null, not false, if the array holds a null.
+    only_numbers = ~F.array_contains(numbers, float("nan"))
+    return only_numbers & is_finite(F.array_min(numbers)) & is_finite(F.array_max(numbers))
+
+
 def is_vector(features: str, rank: int) -> Column:
     """True for an array of exactly ``rank`` finite numbers."""
-    return (F.size(features) == rank) & F.forall(features, lambda x: x.isNotNull() & is_finite(x))
+    return (F.size(features) == rank) & all_finite(features)
 
 
 def dot(left: str, right: str, rank: int) -> Column:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.functions.columns import is_rated
-from tastemesh.operators.keyed import stack
+from tastemesh.operators.keyed import stack_labelled
 from tastemesh.operators.ratings import RATING
 from tastemesh.sources import quarantine
 from tastemesh.sources.csv_files import parse_ratings, parse_titles
 from tastemesh.sources.matrix_files import MATRIX_KEY, DenseMatrix
-from tastemesh.sources.text import read_lines
+from tastemesh.sources.text import read_lines, read_numbered_lines
 from tastemesh.sources.versions import VersionedFolder, write_table
 
 
@@ -42,11 +42,12 @@ def quarantine_lines(
     spark: SparkSession, ratings_path: str, movies_path: str, matrix_path: str, output: str
 ) -> DataFrame:
     """Store every line that a loader rejects, partitioned by ``source``, and return the table."""
+    matrix_lines = read_numbered_lines(spark, matrix_path, MATRIX_KEY)
     rejected = {
-        "rating_lines": quarantine.rejected_rating_lines(read_lines(spark, ratings_path)),
-        "movie_lines": quarantine.rejected_movie_lines(read_lines(spark, movies_path)),
-        "matrix_lines": quarantine.rejected_matrix_lines(read_lines(spark, matrix_path, MATRIX_KEY)),
+        "rating_lines": quarantine.rejected_rating_lines(read_numbered_lines(spark, ratings_path)),
+        "movie_lines": quarantine.rejected_movie_lines(read_numbered_lines(spark, movies_path)),
+        "matrix_lines": quarantine.rejected_matrix_lines(matrix_lines),
     }
-    lines = stack([rows.select(F.lit(name).alias("source"), "*") for name, rows in rejected.items()])
+    lines = stack_labelled("source", rejected)
     with VersionedFolder(spark, output).writing() as folder:
         return write_table(lines, folder, partition_by="source")

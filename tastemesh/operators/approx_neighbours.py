@@ -1,11 +1,13 @@
 """Nearly all nearest neighbours, sought through each user's rarest movies only."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tastemesh.operators.keyed import hash_sample
 from tastemesh.operators.similarity import Comparison
+from tastemesh.parallel import side_by_side
 from tastemesh.settings import MIN_OVERLAP, NEIGHBOURS
 from tastemesh.sources.workspace import checkpoint
 
@@ -26,17 +28,26 @@ def approx_neighbour_lists(
     if it finds too few of their neighbours, or serves too few of them, the search is widened, in
     the end to the exact one.
     """
-    users = histories.select("user_id").distinct()
-    sample = checkpoint(hash_sample(users, "user_id", _AUDITED_USERS))
-    truth = Comparison(histories, min_overlap, sample).neighbour_lists(k)
-    truth = truth.selectExpr("user_id", "neighbour_ids AS true_ids")
-    for share in probe_shares:
-        lists = Comparison(histories, min_overlap, probe_share=share).neighbour_lists(k)
-        audit = truth.join(lists, "user_id", "left").selectExpr(
-            "sum(coalesce(array_size(array_intersect(true_ids, neighbour_ids)), 0))"
-            " / sum(size(true_ids)) AS neighbours_found",
-            "avg(int(neighbour_ids IS NOT NULL)) AS users_served",
-        )
-        if all(measured is not None and measured >= recall for measured in audit.first()):
-            return lists
-    return Comparison(histories, min_overlap).neighbour_lists(k)
+
+    def search(probe_share: float, users: DataFrame | None = None) -> DataFrame:
+        return Comparison(histories, min_overlap, users, probe_share).neighbour_lists(k)
+
+    def search_sample() -> DataFrame:
+        users = histories.where("slice = 0").select("user_id")
+        return search(1.0, checkpoint(hash_sample(users, "user_id", _AUDITED_USERS)))
+
+    narrowest, *wider = *probe_shares, 1.0
+    truth, lists = side_by_side(histories.sparkSession, search_sample, partial(search, narrowest))
+    for probe_share in wider:
+        if _recall(truth, lists) >= recall:
+            break
+        lists = search(probe_share)
+    return lists
+
+
+def _recall(truth: DataFrame, lists: DataFrame) -> float:
+    """The share of true neighbours found or of users served, whichever is lower; 0 if unknown."""
+    compared = truth.selectExpr("user_id", "neighbour_ids AS wanted").join(lists, "user_id", "left")
+    found = "sum(array_size(array_intersect(wanted, neighbour_ids))) / sum(size(wanted))"
+    served = "avg(int(neighbour_ids IS NOT NULL))"
+    return compared.selectExpr(f"least({found}, {served})").first()[0] or 0.0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastemesh.functions import arrays
 from tastemesh.functions.columns import stable_hash
 from tastemesh.functions.vectors import array_of, dot, is_vector, zeros
-from tastemesh.operators.keyed import labels, lookup, stack
+from tastemesh.operators.keyed import broadcast_if_few, labels, lookup, stack
 from tastemesh.operators.losses import AllCells, Gram, Loss
 from tastemesh.operators.ratings import has_ids
 from tastemesh.settings import RANK, REGULARISATION, SEED
@@ -99,7 +99,7 @@ def refit(
 
     sums = F.array(*map(F.sum, loss.terms(F.col("rating"), F.col("features"))))
     return (
-        lookup(ratings, fixed, fixed_key)
+        lookup(ratings, broadcast_if_few(fixed, gram.n_vectors), fixed_key)
         .groupBy(OTHER_SIDE[fixed_key])
         .agg(sums.alias("sums"))
         .select(OTHER_SIDE[fixed_key], solve("sums").alias("features"))

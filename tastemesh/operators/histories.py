@@ -27,7 +27,7 @@ def pack_histories(
 
     - ``user_id`` and ``mean_rating``.
     - ``whole``: true if the row is the user's entire history. A prolific user, one above
-      ``Limits.history_ratings``, has several slices instead.
+      ``Limits.history_ratings``, has several rows instead, told apart by ``slice``.
     - ``movie_ids`` and ``rating_values``, from the least to the most rated movie. All users share
       that order, which the search for similar users relies on.
     - ``circle``: a min-hash of the people who rated the user's less popular movies. Users with
@@ -54,6 +54,7 @@ def pack_histories(
     return packed.selectExpr(
         "user_id",
         "mean_rating",
+        "slice",
         "slices = 1 AS whole",
         "items.movie_id AS movie_ids",
         "items.rating AS rating_values",

@@ -17,7 +17,7 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") ->
     partitions of hot keys. It only splits a join whose sides both come straight from a shuffle,
     so the key is recomputed to hide any partitioning that an aggregation left on it.
     """
-    return rows.join(per_key.withColumn(key, F.col(key) + 0), key, how)
+    return rows.join(per_key.withColumn(key, F.col(key).bitwiseOR(0)), key, how)
 
 
 def broadcast_if_few(per_key: DataFrame, n_rows: int | None = None) -> DataFrame:
@@ -60,6 +60,11 @@ def stack(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def stack_labelled(name: str, tables: dict) -> DataFrame:
+    """``stack``, with each table's key in a first column."""
+    return stack([rows.select(F.lit(key).alias(name), "*") for key, rows in tables.items()])
+
+
 def labels(spark: SparkSession, name: str, values: Sequence) -> DataFrame:
     """A one-column table of constants, for reports that need a row even where data is absent."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))

@@ -136,23 +136,25 @@ class NeighbourModel:
         return self.histories.select("user_id", "movie_ids")
 
     @cached_property
-    def _block_neighbours(self) -> DataFrame:
-        """(block, user_id) of everyone who is on a list of the block."""
-        listed = self.lists.select("block", F.explode("neighbour_ids").alias("user_id"))
-        return checkpoint(listed.distinct())
+    def _needed_slices(self) -> DataFrame:
+        """(block, user_id, slice, load): the packed rows of everyone on a list of the block."""
+        listed = self.lists.select("block", F.explode("neighbour_ids").alias("user_id")).distinct()
+        slices = self.histories.selectExpr("user_id", "slice", "size(movie_ids) AS load")
+        return checkpoint(listed.join(slices, "user_id"))
 
     def _map_tiles(self, kernel, schema: str, marked: DataFrame | None) -> DataFrame:
         """Bring together a block's lists, its neighbours' histories and its marked movies."""
-        histories = self.histories.drop("whole", "circle")
-        sides = {"histories": self._block_neighbours.join(histories, "user_id")}
-        loads = [self._block_neighbours.join(self.means, "user_id").select("block", "n_ratings")]
+        histories = self._needed_slices.join(self.histories, ["user_id", "slice"])
+        sides = {"histories": histories.drop("slice", "load", "whole", "circle")}
+        loads = [self._needed_slices.select("block", "load")]
         if marked is not None:
             homes = self.lists.select("user_id", "block")
             sides["marked"] = checkpoint(lookup(marked, homes, "user_id"))
-            loads.append(sides["marked"].selectExpr("block", "size(movie_ids) AS n_ratings"))
-        split = Split(stack(loads), Limits.of(histories.sparkSession).tile_rows, "n_ratings")
+            loads.append(sides["marked"].selectExpr("block", "size(movie_ids) AS load"))
+        split = Split(stack(loads), Limits.of(histories.sparkSession).tile_rows, "load")
         sides = {name: _by_movie(split.with_parts(side)) for name, side in sides.items()}
-        return map_tiles(kernel, schema, lists=split.replicate(self.lists.drop("overlaps")), **sides)
+        lists = split.replicate(self.lists.drop("overlaps"))
+        return map_tiles(kernel, schema, lists=lists, **sides)
 
 
 def _asked(pairs: DataFrame) -> DataFrame:

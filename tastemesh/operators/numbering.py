@@ -13,10 +13,11 @@ from tastemesh.sources.workspace import checkpoint
 def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     """Number rows from 1, run by run, and within a run in the order in which they are read.
 
-    A run is a stored partition or a split of a file. The table of their sizes, which is collected
-    and broadcast, therefore has no more rows than Spark has already listed to plan the scan.
+    A run is a partition or a split of a file. The table of their sizes, which is collected and
+    broadcast, therefore has no more rows than Spark has already listed to plan the scan. The rows
+    are checkpointed, since a second scan could be cut into other runs.
     """
-    rows = rows.withColumn("_serial", F.monotonically_increasing_id())
+    rows = checkpoint(rows.withColumn("_serial", F.monotonically_increasing_id()))
     runs = rows.groupBy(*run).agg(F.min("_serial").alias("first"), F.count("*").alias("size"))
     runs = runs.toArrow().sort_by([(column, "ascending") for column in run])
     starts = accumulate(runs["size"].to_pylist(), initial=1)
@@ -32,4 +33,4 @@ def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
 def with_position(rows: DataFrame, order: Sequence, name: str) -> DataFrame:
     """Number rows from 1 in the given order, which should have no ties."""
     ordered = rows.orderBy(*order).withColumn("_partition", F.spark_partition_id())
-    return number_runs(checkpoint(ordered), ["_partition"], name)
+    return number_runs(ordered, ["_partition"], name)

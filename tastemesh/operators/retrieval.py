@@ -3,7 +3,7 @@
 No score can exceed the product of the two vectors' lengths. Movies are therefore tried from the
 longest vector down, and a user leaves the search once that bound falls below their worst pick
 (Teflioudi, Gemulla and Mykytiuk, 2015). The bound works twice: it decides which shards of a large
-catalogue a user is sent to, and where the scan of a shard stops.
+catalogue a user is sent to, and which movies of a shard are scored.
 """
 
 import math
@@ -26,7 +26,7 @@ _PICKS = "user_id long, movie_id long, score double, merit double"
 # A movie that could still tie after rounding must be tried, since it may have the lower id.
 _TIE_MARGIN = 2 * 10.0**-RANKING_DECIMALS
 _BOUND_MARGIN = 1 + 1e-12
-_FIRST_SLAB, _LARGEST_SLAB = 64, 1_024
+_FIRST_SLAB = 64
 _FEWEST_TILE_USERS = 1_000
 _RATINGS_PER_VECTOR = 16
 
@@ -46,9 +46,9 @@ def top_movies(
             them. The returned score never carries the penalty.
     """
     shard_size = Limits.of(users.sparkSession).tile_vectors
-    users = users.withColumn("block", F.lit(0).cast("long"))
+    users, movies = users.selectExpr("*", "0L AS block"), checkpoint(movies)
     if movies.count() <= shard_size:
-        shard = movies.withColumn("block", F.lit(0).cast("long"))
+        shard = movies.selectExpr("*", "0L AS block")
         return rank_picks(search_blocks(users, shard, rated, n, penalty), n)
 
     users = checkpoint(users)
@@ -71,12 +71,13 @@ def best_movies(users: DataFrame, movies: DataFrame, ratings: DataFrame) -> Data
 
 def all_scores(users: DataFrame, movies: DataFrame, rated: DataFrame) -> DataFrame:
     """(user_id, movie_id, score, rated) of every cell: the completed matrix, made tile by tile."""
+    movies = checkpoint(movies)
     shards = max(math.ceil(movies.count() / Limits.of(users.sparkSession).tile_vectors), 1)
     return _map_blocks(
         _score_cells,
         "user_id long, movie_id long, score double, rated boolean",
-        users.withColumn("block", F.expr(f"explode(sequence(0L, {shards - 1}))")),
-        movies.withColumn("block", F.pmod(F.xxhash64("movie_id"), F.lit(shards))),
+        users.selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS block"),
+        movies.selectExpr("*", f"pmod(xxhash64(movie_id), {shards}) AS block"),
         rated,
     )
 
@@ -86,7 +87,8 @@ def search_blocks(
 ) -> DataFrame:
     """Each user's best movies within each ``block`` that the user was sent to.
 
-    A movie lies in one block, which must fit a tile. ``merit`` is the score less any penalty.
+    A movie lies in one block, which must fit a tile. If the movies also have a ``cell``, a user is
+    scored only in the cells on their list ``cells``. ``merit`` is the score less any penalty.
     """
     return _map_blocks(partial(_pick_best, n=n, penalty=penalty), _PICKS, users, movies, rated)
 
@@ -119,13 +121,12 @@ def _map_blocks(kernel, schema: str, users: DataFrame, movies: DataFrame, rated:
     spark = users.sparkSession
     rated_there = (
         lookup(rated, broadcast_if_few(movies.select("movie_id", "block")), "movie_id")
-        .repartition("user_id", "block")
         .groupBy("user_id", "block")
         .agg(F.collect_set("movie_id").alias("rated"))
     )
     users = checkpoint(
         users.join(rated_there, ["user_id", "block"], "left")
-        .selectExpr("block", "user_id", "features", "coalesce(rated, array()) AS rated")
+        .withColumn("rated", F.expr("coalesce(rated, array())"))
         .withColumn("load", 1 + F.size("rated") / _RATINGS_PER_VECTOR)
     )
     load = users.agg(F.sum("load")).first()[0] or 1
@@ -137,7 +138,7 @@ def _map_blocks(kernel, schema: str, users: DataFrame, movies: DataFrame, rated:
         schema,
         tasks=math.ceil(load / tile_load),
         users=split.divide(users.drop("load"), "user_id"),
-        movies=split.replicate(movies.select("block", "movie_id", "features")),
+        movies=split.replicate(movies),
     )
 
 
@@ -161,14 +162,6 @@ def _score_cells(users, movies):
         yield *ids, scores.ravel(), rated.ravel()
 
 
-def _slabs(lengths: np.ndarray):
-    """Columns from the longest vector down, in ever larger slabs, each in ascending order."""
-    order, size = np.argsort(-lengths), _FIRST_SLAB
-    while len(order):
-        yield np.sort(order[:size])
-        order, size = order[size:], min(2 * size, _LARGEST_SLAB)
-
-
 def _pick_best(users, movies, n: int, penalty: float):
     if not len(users) or not len(movies):
         return
@@ -177,26 +170,24 @@ def _pick_best(users, movies, n: int, penalty: float):
     x, y = arrays.to_matrix(users["features"]), arrays.to_matrix(movies["features"])
     x_length, y_length = np.linalg.norm(x, axis=1) * _BOUND_MARGIN, np.linalg.norm(y, axis=1)
     rated_row, rated_column = _rated_cells(users, movie_ids)
+    slab, visitors = _slabs(users, movies, y_length)
+    columns_of, rated_in = arrays.positions_of(slab), arrays.positions_of(slab[rated_column])
 
     merits, picks = np.full((len(x), n), -np.inf), np.zeros((len(x), n), dtype=np.intp)
-    searching = np.arange(len(x))
-    for slab in _slabs(y_length):
-        floor = merits[:, -1] - _TIE_MARGIN
-        searching = searching[x_length[searching] * y_length[slab].max() >= floor[searching]]
-        if not len(searching):
-            break
-        place, still_in = arrays.locate(searching, rated_row)
-        rated_row, rated_column = rated_row[still_in], rated_column[still_in]
-        here = np.isin(rated_column, slab)
-        marked_row, marked_column = place[still_in][here], slab.searchsorted(rated_column[here])
-        vectors = y[slab].T
-        for run in arrays.steps(np.full(len(searching), len(slab))):
-            rows, marked = searching[run], slice(*marked_row.searchsorted([run.start, run.stop]))
-            offers = x[rows] @ vectors
+    for number, rows in visitors.items():
+        columns, rated = columns_of[number], rated_in[number]
+        bound = x_length[rows] * y_length[columns].max()
+        rows = rows[bound >= merits[rows, -1] - _TIE_MARGIN]
+        place, visits = arrays.locate(rows, rated_row[rated])
+        marked_row, marked_column = place[visits], columns.searchsorted(rated_column[rated[visits]])
+        vectors = y[columns].T
+        for run in arrays.steps(np.full(len(rows), len(columns))):
+            offers = x[rows[run]] @ vectors
+            marked = slice(*marked_row.searchsorted([run.start, run.stop]))
             offers[marked_row[marked] - run.start, marked_column[marked]] -= penalty
-            better = offers.max(axis=1) >= floor[rows]
-            rows = rows[better]
-            merits[rows], picks[rows] = _keep_best(merits[rows], picks[rows], offers[better], slab)
+            better = offers.max(axis=1) >= merits[rows[run], -1] - _TIE_MARGIN
+            at = rows[run][better]
+            merits[at], picks[at] = _keep_best(merits[at], picks[at], offers[better], columns)
 
     row, place = np.nonzero(merits > -np.inf)
     column = picks[row, place]
@@ -204,13 +195,25 @@ def _pick_best(users, movies, n: int, penalty: float):
     yield users["user_id"].to_numpy()[row], movie_ids[column], score, merits[row, place]
 
 
+def _slabs(users, movies, y_length: np.ndarray) -> tuple[np.ndarray, dict]:
+    """The slab that each movie is scored in, and each slab's visitors, in the order of search."""
+    if "cell" in movies.column_names:
+        row, visited = arrays.flatten(users, "cells")
+        cell, visits = movies["cell"].to_numpy(), arrays.positions_of(visited)
+        return cell, {number: row[visits[number]] for number in np.unique(cell)}
+    # Slabs grow as vectors get shorter, since ever fewer users are left to score them.
+    place = np.argsort(np.argsort(-y_length))
+    slab = np.sqrt(place / _FIRST_SLAB).astype(int)
+    return slab, dict.fromkeys(np.unique(slab), np.arange(len(users)))
+
+
 def _keep_best(merits: np.ndarray, picks: np.ndarray, offers: np.ndarray, columns: np.ndarray):
     """The best of each row's picks so far and of its new offers, best first."""
     n, row, keys = merits.shape[1], np.arange(len(offers)), arrays.ranking_keys(offers)
-    for _ in range(n):
+    merits, picks = np.tile(merits, 2), np.tile(picks, 2)
+    for place in range(n):
         best = keys.argmax(axis=1)
-        merits = np.column_stack([merits, offers[row, best]])
-        picks = np.column_stack([picks, columns[best]])
+        merits[:, place], picks[:, place] = offers[row, best], columns[best]
         keys[row, best] = offers[row, best] = -np.inf
     order = np.lexsort((picks, -arrays.ranking_keys(merits)))[:, :n]
     return np.take_along_axis(merits, order, 1), np.take_along_axis(picks, order, 1)

@@ -6,6 +6,7 @@ exact search for a sample of users shows how deep in their order of cells the tr
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from tastemesh.operators.clustering import fit_centres, nearest_centre
 from tastemesh.operators.keyed import hash_sample
 from tastemesh.operators.retrieval import rank_picks, search_blocks, top_movies
 from tastemesh.operators.tiles import Split
+from tastemesh.parallel import side_by_side
 from tastemesh.settings import LIST_LENGTH, Limits
 from tastemesh.sources.workspace import checkpoint
 
@@ -36,27 +38,25 @@ def approx_top_movies(
 ) -> DataFrame:
     """Like ``retrieval.top_movies``, finding about ``recall`` of its rows. Scores are exact.
 
-    All three tables are read several times.
+    A user for whom the visited cells hold too few movies gets an exact search instead.
     """
+    users, movies = checkpoint(users), checkpoint(movies)
     n_movies = movies.count()
     if n_movies < _SMALLEST_INDEX:
         return top_movies(users, movies, excluded, n)
-    n_cells = min(math.isqrt(n_movies), _MOST_CELLS)
-    training = hash_sample(movies, "movie_id", n_cells * _TRAINING_MOVIES_PER_CELL)
-    centres = fit_centres(checkpoint(training), n_cells, initMode="random", maxIter=4)
-    cells = checkpoint(movies.withColumn("block", nearest_centre(centres)))
-
-    sample = checkpoint(hash_sample(users, "user_id", _CALIBRATION_USERS))
-    (depth,) = (
-        top_movies(sample, cells.drop("block"), excluded.join(F.broadcast(sample), "user_id", "semi"), n)
-        .join(cells.select("movie_id", "block"), "movie_id")
-        .join(sample.withColumn("order", _best_cells(centres, len(centres))), "user_id")
-        .agg(F.ceil(F.percentile(F.array_position("order", F.col("block")), recall)))
-        .first()
+    (centres, cells), truth = side_by_side(
+        users.sparkSession,
+        partial(_build_cells, movies, min(math.isqrt(n_movies), _MOST_CELLS)),
+        partial(_sample_truth, users, movies, excluded, n),
     )
+    depths = truth.join(cells.drop("features"), "movie_id").select(
+        F.array_position(_best_cells(centres, len(centres)), F.col("cell")).alias("depth")
+    )
+    (depth,) = depths.agg(F.ceil(F.percentile("depth", recall))).first()
 
-    visits = users.withColumn("block", F.explode(_best_cells(centres, depth or 1)))
-    found = checkpoint(rank_picks(search_blocks(*_split_full_cells(visits, cells), excluded, n), n))
+    visitors = users.withColumn("cells", _best_cells(centres, depth or 1))
+    picks = search_blocks(*_into_blocks(visitors, cells, n_movies), excluded, n)
+    found = checkpoint(rank_picks(picks, n))
     short = checkpoint(users.join(found.where(F.col("rank") == n), "user_id", "left_anti"))
     if short.isEmpty():
         return found
@@ -67,10 +67,11 @@ def approx_top_movies(
 def approx_similar_vectors(movies: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """(movie_id, rank, similar_movie_id, similarity) by the cosine of vectors that are not zero."""
     lengths = movies.withColumn("length", norm("features")).where("length > 0")
-    units = checkpoint(lengths.selectExpr("movie_id", "transform(features, x -> x / length) features"))
+    scaled = "transform(features, x -> x / length) AS features"
+    units = checkpoint(lengths.selectExpr("movie_id", scaled))
     # Among equal vectors only the lowest ids can be listed, so their copies need not be searched.
     copy_no = F.row_number().over(Window.partitionBy("features").orderBy("movie_id"))
-    listable = checkpoint(units.withColumn("copy_no", copy_no).where(f"copy_no <= {n + 1}"))
+    listable = units.withColumn("copy_no", copy_no).where(f"copy_no <= {n + 1}")
     similar = approx_top_movies(
         units.toDF("user_id", "features"),
         listable.drop("copy_no"),
@@ -80,6 +81,20 @@ def approx_similar_vectors(movies: DataFrame, n: int = LIST_LENGTH) -> DataFrame
     return similar.toDF("movie_id", "rank", "similar_movie_id", "similarity")
 
 
+def _build_cells(movies: DataFrame, n_cells: int) -> tuple[np.ndarray, DataFrame]:
+    """The centres, learnt from a sample, and every movie with its ``cell``."""
+    training = hash_sample(movies, "movie_id", n_cells * _TRAINING_MOVIES_PER_CELL)
+    centres = fit_centres(checkpoint(training), n_cells, initMode="random", maxIter=4)
+    return centres, checkpoint(movies.withColumn("cell", nearest_centre(centres)))
+
+
+def _sample_truth(users: DataFrame, movies: DataFrame, excluded: DataFrame, n: int) -> DataFrame:
+    """The exact lists of a sample of users, with those users' ``features``."""
+    sample = checkpoint(hash_sample(users, "user_id", _CALIBRATION_USERS))
+    lists = top_movies(sample, movies, excluded.join(F.broadcast(sample), "user_id", "semi"), n)
+    return checkpoint(lists.join(sample, "user_id"))
+
+
 def _best_cells(centres: np.ndarray, depth: int) -> Column:
     @F.arrow_udf("array<long>")
     def best(features: pa.Array) -> pa.Array:
@@ -88,9 +103,15 @@ def _best_cells(centres: np.ndarray, depth: int) -> Column:
     return best("features")
 
 
-def _split_full_cells(visits: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cut a cell that exceeds a tile into several blocks, and send its visitors to each."""
-    split = Split(cells, Limits.of(cells.sparkSession).tile_vectors)
-    block = (F.col("block") + F.col("part") * _MOST_CELLS).alias("block")
-    visits, cells = split.replicate(visits), split.divide(cells, "movie_id")
-    return visits.select(block, "user_id", "features"), cells.select(block, "movie_id", "features")
+def _into_blocks(users: DataFrame, cells: DataFrame, n_movies: int) -> tuple[DataFrame, ...]:
+    """Deal the cells into blocks that fit a tile, and send each user to those of their cells."""
+    limit = Limits.of(cells.sparkSession).tile_vectors
+    shards = math.ceil(n_movies / limit)
+    cells = cells.selectExpr("*", f"cell % {shards} AS block")
+    visited = f"array_distinct(transform(cells, cell -> cell % {shards}))"
+    visits = users.selectExpr("*", f"explode({visited}) AS block")
+    split = Split(cells, limit)
+    return tuple(
+        rows.withColumn("block", F.col("block") + F.col("part") * shards).drop("part")
+        for rows in (split.replicate(visits), split.divide(cells, "movie_id"))
+    )

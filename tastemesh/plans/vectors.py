@@ -1,12 +1,11 @@
 """Queries on stored factor vectors, and the single steps of a factorisation."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastemesh.jobs import matrix_reports
 from tastemesh.operators import factors
 from tastemesh.operators.clustering import cluster_users
-from tastemesh.operators.keyed import stack
+from tastemesh.operators.keyed import stack_labelled
 from tastemesh.operators.ratings import usable_ratings
 from tastemesh.operators.vector_index import approx_similar_vectors, approx_top_movies
 from tastemesh.plans import inputs
@@ -25,7 +24,7 @@ def factor_gram(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each side, the regularised Gram matrix that all updates of the other side share."""
     sides = zip(("user", "movie"), inputs.vectors(spark, data_dir))
     grams = {side: factors.regularised_gram(vectors) for side, vectors in sides}
-    return stack([gram.select(F.lit(side).alias("side"), "*") for side, gram in grams.items()])
+    return stack_labelled("side", grams)
 
 
 def refit_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ class DenseMatrix:
         """Parse CSV text without a header, and infer its shape."""
         lines = read_counted_lines(spark, path, MATRIX_KEY)
         cells = parse_cells(F.col("line")).alias("cells")
-        parsed = checkpoint(lines.select(F.col("position").alias("user_id"), cells))
+        parsed = checkpoint(lines.select(F.col("line_no").alias("user_id"), cells))
         width = commonest_width(parsed.select(F.array_size("cells").alias("width")))
         return cls(parsed.where(F.array_size("cells") == width), width)
 

@@ -1,4 +1,8 @@
-"""Text files as tables of numbered lines."""
+"""Text files as tables of ordered lines.
+
+A path names a text file, or a folder of them in order of name. A path that ends in ``.parquet`` is
+text that was already landed as a table: one ``line`` in each row, in the order of a ``key`` column.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,30 +10,31 @@ from pyspark.sql import functions as F
 from tastemesh.operators.numbering import number_runs, with_position
 
 
-def read_lines(spark: SparkSession, path: str, key: str = "line_no") -> DataFrame:
-    """(line_no, line), where ``line_no`` gives the order of the lines.
+def is_table(path: str) -> bool:
+    """Whether a path names a Parquet table rather than text."""
+    return path.rstrip("/").endswith(".parquet")
 
-    ``path`` is a text file, or a folder of them in order of name; the lines are then numbered from
-    1, without a shuffle. A path that ends in ``.parquet`` is text that was already landed as a
-    table, one ``line`` in each row, in the order of its column ``key``.
-    """
-    if _is_table(path):
+
+def read_lines(spark: SparkSession, path: str, key: str = "line_no") -> DataFrame:
+    """(line_no, line) from a single scan. ``line_no`` sorts the lines but need not be a number."""
+    if is_table(path):
         return spark.read.schema(f"{key} long, line string").parquet(path).toDF("line_no", "line")
-    lines = spark.read.text(path).select(
-        # Spark pads part numbers to five digits only, which would misplace the later parts.
-        F.regexp_replace("_metadata.file_path", r"/part-(\d{5})-", "/part-0$1-").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
-    )
-    return number_runs(lines, ["file", "split"], "line_no").select("line_no", "line")
+    place = F.struct("file", "split", F.monotonically_increasing_id().alias("serial"))
+    return _read_splits(spark, path).select(place.alias("line_no"), "line")
+
+
+def read_numbered_lines(spark: SparkSession, path: str, key: str = "line_no") -> DataFrame:
+    """(line_no, line), with the number that a person finds the line by: a table's own key."""
+    return (read_lines if is_table(path) else read_counted_lines)(spark, path, key)
 
 
 def read_counted_lines(spark: SparkSession, path: str, key: str = "line_no") -> DataFrame:
-    """``read_lines`` with a ``position`` that counts the lines from 1 without gaps."""
-    lines = read_lines(spark, path, key)
-    if _is_table(path):
-        return with_position(lines, ["line_no"], "position")
-    return lines.withColumn("position", F.col("line_no"))
+    """(line_no, line), counted from 1 without gaps. Text is counted without a shuffle."""
+    if is_table(path):
+        counted = with_position(read_lines(spark, path, key), ["line_no"], "position")
+    else:
+        counted = number_runs(_read_splits(spark, path), ["file", "split"], "position")
+    return counted.selectExpr("position AS line_no", "line")
 
 
 def write_lines(rows: DataFrame, path: str) -> None:
@@ -37,5 +42,10 @@ def write_lines(rows: DataFrame, path: str) -> None:
     rows.select("line").write.text(path)
 
 
-def _is_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def _read_splits(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).select(
+        # Spark pads part numbers to five digits only, which would misplace the later parts.
+        F.regexp_replace("_metadata.file_path", r"/part-(\d{5})-", "/part-0$1-").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+    )

@@ -54,7 +54,8 @@ class UpsertTable:
             return
         folded = max(self._snapshots.versions(), default=0)
         if sum(number > folded for number in stored) >= self._fold_every:
-            self._snapshots.write_table(self._stamped(self.read(), 0), max(stored))
+            snapshot = self._stamped(self.read(), 0).orderBy(self._key)
+            self._snapshots.write_table(snapshot, max(stored))
         self._batches.write_table(self._stamped(rows, batch_no), batch_no)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
