@@ -47,6 +47,11 @@ def locate(ascending: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
     return position, ascending.take(position, mode="clip") == values
 
 
+def within(ascending: np.ndarray, run: slice) -> slice:
+    """The stretch of a sorted array whose values lie in a run."""
+    return slice(*ascending.searchsorted([run.start, run.stop]))
+
+
 def positions_of(values: np.ndarray) -> defaultdict:
     """The ascending positions at which each value occurs; none for other values."""
     order = np.argsort(values, kind="stable")
@@ -99,7 +104,7 @@ def product_terms(left: tuple, right: tuple, height: int, width: int) -> Iterato
     start = np.searchsorted(right_key, key)
     length = np.searchsorted(right_key, key, "right") - start
     for rows in steps(np.bincount(row, length, height) + width):
-        run = slice(*np.searchsorted(row, [rows.start, rows.stop]))
+        run = within(row, rows)
         match, times = ranges(start[run], length[run]), length[run]
         cell = np.repeat((row[run] - rows.start) * width, times) + column[match]
         yield Terms(
@@ -112,20 +117,12 @@ def ranking_keys(scores: np.ndarray) -> np.ndarray:
     return np.rint(scores * 10.0**RANKING_DECIMALS)
 
 
-def top_entries(
-    row: np.ndarray, key: np.ndarray, tie: np.ndarray, n: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Index and rank of each row's ``n`` highest keys, by row and rank. The lower tie wins."""
-    order = np.lexsort((tie, -key, row))
-    rank = np.arange(1, len(row) + 1) - np.searchsorted(row[order], row[order])
-    return order[rank <= n], rank[rank <= n]
-
-
 def top_cells(scores: np.ndarray, allowed: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of each row's ``n`` best allowed scores, best first. The lower column wins."""
     keys = np.where(allowed, ranking_keys(scores), -np.inf)
     if keys.shape[1] > n:
         allowed = allowed & (keys >= np.partition(keys, -n, axis=1)[:, [-n]])
     row, column = np.nonzero(allowed)
-    best, _ = top_entries(row, keys[row, column], column, n)
+    order = np.lexsort((column, -keys[row, column], row))
+    best = order[np.arange(len(row)) - row.searchsorted(row) < n]
     return row[best], column[best]

@@ -1,45 +1,32 @@
 """Alternating least squares: refit all users, then all movies, and repeat.
 
-There are two ways to run an iteration, with equal results:
-
-- If the per-movie numbers pass a check against ``Limits.broadcast_bytes``, the ratings are shuffled
-  once, into blocks of users. An iteration is then one pass over the blocks: each solves its users
-  and adds up their share of every movie's sums. Only those partial sums are shuffled, user vectors
-  never leave their task, and the same check bounds any one user's ratings.
-- Beyond that size, each half of an iteration is a join and an aggregation, and is checkpointed.
+There are two ways to run an iteration, with equal results. If the per-movie numbers pass a check
+against ``Limits.broadcast_bytes``, it is one pass over ``UserBlocks``. Beyond that size, each half
+of it is a join and an aggregation, and is checkpointed.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions import arrays
 from tastemesh.operators.factors import Reconstruction, gram_of, random_vectors, refit
 from tastemesh.operators.losses import AllCells, Gram, Loss
-from tastemesh.operators.ratings import RATING
+from tastemesh.operators.user_blocks import UserBlocks
 from tastemesh.settings import ITERATIONS, Limits
 from tastemesh.sources.workspace import checkpoint
 
 Start = Callable[[DataFrame, int], DataFrame]
 
-# A block is one row of arrays: its ids, and for each rating the indices into them.
-_BLOCK = {"user_ids": "i8", "movies": "i8", "row": "i4", "column": "i4", "rating": "f8"}
-_SHARES = "model int, first long, sums binary, gram binary, n_users long"
-_SOLVED = "model int, first long, vectors binary, gram binary, n_users long"
-_MOVIES_PER_SLAB = 1_024
-_FEWEST_BLOCK_TERMS = 500_000
-
 
 @dataclass(frozen=True)
 class Fit:
-    """A factorisation after some iteration. Its tables are only built when they are asked for."""
+    """A factorisation after some iteration. Its tables are only built when they are called for."""
 
     users: Callable[[], DataFrame]
     movies: Callable[[], DataFrame]
@@ -50,7 +37,7 @@ class Fit:
 
     @property
     def error(self) -> Reconstruction:
-        """The error of an ``AllCells`` fit, which its normal equations give without another pass."""
+        """The error of an ``AllCells`` fit. Its normal equations give it without another pass."""
         if not isinstance(self.loss, AllCells):
             raise TypeError("only a fit of all cells knows its error")
         system = self.user_gram.regularised(self.loss.reg)
@@ -60,6 +47,20 @@ class Fit:
         )
 
 
+def alternate(
+    ratings: DataFrame, loss: Loss = AllCells(), start: Start = random_vectors
+) -> Iterator[Fit]:
+    """Yield the fit after each iteration, for as long as the caller asks.
+
+    Args:
+        ratings: stored or checkpointed, one row for each user and movie. Their ids span the matrix,
+            so a user or movie without ratings needs an explicit zero to count.
+        start: gives every id of a table of ``movie_id`` its first vector of some rank. Users need
+            none, since they are fitted first.
+    """
+    return (fit for (fit,) in _alternate_many(ratings, [loss], start))
+
+
 def factorise(
     ratings: DataFrame,
     loss: Loss = AllCells(),
@@ -79,31 +80,18 @@ def factorise_many(
     """One fit for each loss. They share their passes over the ratings."""
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    return next(islice(_alternate(ratings, losses, start), iterations - 1, None))
-
-
-def alternate(
-    ratings: DataFrame, loss: Loss = AllCells(), start: Start = random_vectors
-) -> Iterator[Fit]:
-    """Yield the fit after each iteration, for as long as the caller asks.
-
-    Args:
-        ratings: stored or checkpointed, one row for each user and movie. Their ids span the matrix,
-            so a user or movie without ratings needs an explicit zero to count.
-        start: gives every id of a table of ``movie_id`` its first vector of some rank. Users need
-            none, since they are fitted first.
-    """
-    return (fit for (fit,) in _alternate(ratings, [loss], start))
+    return next(islice(_alternate_many(ratings, losses, start), iterations - 1, None))
 
 
-def _alternate(ratings: DataFrame, losses: Sequence[Loss], start: Start) -> Iterator[Sequence[Fit]]:
-    limits = Limits.of(ratings.sparkSession)
-    movies = checkpoint(
-        ratings.groupBy("movie_id").agg(F.expr("count(*) n"), F.expr("sum(rating * rating) squares"))
-    )
+def _alternate_many(
+    ratings: DataFrame, losses: Sequence[Loss], start: Start
+) -> Iterator[Sequence[Fit]]:
+    totals = F.expr("count(*) AS n"), F.expr("sum(rating * rating) AS squares")
+    movies = checkpoint(ratings.groupBy("movie_id").agg(*totals))
     n_movies, n_ratings, squares = movies.selectExpr("count(*)", "sum(n)", "sum(squares)").first()
     starts = [start(movies.select("movie_id"), loss.rank) for loss in losses]
-    if 0 < n_movies * sum(loss.n_sums for loss in losses) * 8 <= limits.broadcast_bytes:
+    movie_bytes = 8 * n_movies * sum(loss.n_sums for loss in losses)
+    if 0 < movie_bytes <= Limits.of(ratings.sparkSession).broadcast_bytes:
         return _by_blocks(ratings, losses, starts, n_ratings, squares)
     return zip(*[_by_joins(ratings, *model, squares or 0.0) for model in zip(losses, starts)])
 
@@ -127,133 +115,14 @@ def _by_blocks(
     n_ratings: int,
     squares: float,
 ) -> Iterator[Sequence[Fit]]:
-    spark = ratings.sparkSession
-    tables = [start.toArrow().sort_by("movie_id") for start in starts]
-    movie_ids = tables[0]["movie_id"].to_numpy()
-    vectors = [arrays.to_matrix(table["features"]) for table in tables]
-    blocks = _user_blocks(ratings, movie_ids, n_ratings, sum(loss.n_sums for loss in losses))
-
-    def user_table(loss: Loss, fixed: np.ndarray) -> DataFrame:
-        solve = partial(_user_vectors, loss=loss, fixed=spark.sparkContext.broadcast(fixed))
-        return blocks.mapInArrow(solve, "user_id long, features array<double>")
-
-    def movie_table(solved: np.ndarray) -> DataFrame:
-        columns = {"movie_id": movie_ids, "features": arrays.to_vectors(solved)}
-        return checkpoint(spark.createDataFrame(pa.table(columns)))
-
+    starts = [start.toArrow().sort_by("movie_id") for start in starts]
+    blocks = UserBlocks(ratings, n_ratings, starts[0]["movie_id"].to_numpy(), losses)
+    fixed = [arrays.to_matrix(start["features"]) for start in starts]
     while True:
-        solved, user_grams = _sweep(blocks, losses, vectors)
-        yield [
-            Fit(partial(user_table, loss, old), partial(movie_table, new), loss, gram, _gram(new), squares)
-            for loss, old, new, gram in zip(losses, vectors, solved, user_grams)
-        ]
-        vectors = solved
-
-
-def _user_blocks(ratings: DataFrame, movie_ids: np.ndarray, n_ratings: int, n_sums: int) -> DataFrame:
-    """The ratings as checkpointed blocks of whole users, read by one task on each core."""
-    spark = ratings.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, math.ceil(n_ratings * n_sums / _FEWEST_BLOCK_TERMS))
-    n_blocks = max(tasks, math.ceil(n_ratings / Limits.of(spark).tile_rows))
-    pack = partial(_pack_block, movie_ids=spark.sparkContext.broadcast(movie_ids))
-    schema = ", ".join(f"{name} binary" for name in _BLOCK)
-    blocks = ratings.select(RATING).repartition(n_blocks, "user_id").mapInArrow(pack, schema)
-    return checkpoint(blocks).coalesce(tasks)
-
-
-def _sweep(
-    blocks: DataFrame, losses: Sequence[Loss], vectors: Sequence[np.ndarray]
-) -> tuple[list[np.ndarray], list[Gram]]:
-    """One iteration: each model's new movie vectors, and the Gram matrix of its new users."""
-
-    def solve_slab(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _solve_movies(shares, losses)
-
-    fixed = blocks.sparkSession.sparkContext.broadcast(vectors)
-    shares = blocks.mapInArrow(partial(_movie_shares, losses=losses, fixed=fixed), _SHARES)
-    slabs = sorted(shares.groupBy("model", "first").applyInArrow(solve_slab, _SOLVED).collect())
-    fixed.destroy()
-    solved, user_grams = [], []
-    for model, loss in enumerate(losses):
-        own = [slab for slab in slabs if slab.model == model]
-        solved.append(np.frombuffer(b"".join(slab.vectors for slab in own)).reshape(-1, loss.rank))
-        user_grams.append(Gram(np.frombuffer(own[0].gram).reshape(-1, loss.rank), own[0].n_users))
-    return solved, user_grams
-
-
-def _gram(vectors: np.ndarray) -> Gram:
-    return Gram(vectors.T @ vectors, len(vectors))
-
-
-def _pack_block(batches, movie_ids):
-    batches = list(batches)
-    if batches:
-        user, movie, rating = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        user_ids, row = np.unique(user, return_inverse=True)
-        movies, column = np.unique(np.searchsorted(movie_ids.value, movie), return_inverse=True)
-        values = zip(_BLOCK.items(), (user_ids, movies, row, column, rating))
-        yield pa.record_batch({name: [x.astype(kind).tobytes()] for (name, kind), x in values})
-
-
-def _unpack_blocks(batches) -> Iterator[dict[str, np.ndarray]]:
-    for batch in batches:
-        for block in batch.to_pylist():
-            yield {name: np.frombuffer(block[name], kind) for name, kind in _BLOCK.items()}
-
-
-def _sums(loss: Loss, owner, rating, fixed: np.ndarray, other) -> np.ndarray:
-    """Each owner's sums over its ratings, whose fixed vectors are the rows ``other`` of ``fixed``."""
-    factors = np.ascontiguousarray(fixed.T).take(other, axis=1)
-    owner = owner.astype(np.intp)
-    return np.array([np.bincount(owner, term) for term in loss.terms(rating, factors)]).T
-
-
-def _solve_users(block: dict, loss: Loss, movies: np.ndarray, gram: Gram) -> np.ndarray:
-    sums = _sums(loss, block["row"], block["rating"], movies[block["movies"]], block["column"])
-    return loss.solve(sums, gram)
-
-
-def _user_vectors(batches, loss: Loss, fixed):
-    gram = _gram(fixed.value)
-    for block in _unpack_blocks(batches):
-        users = _solve_users(block, loss, fixed.value, gram)
-        yield pa.record_batch({"user_id": block["user_ids"], "features": arrays.to_vectors(users)})
-
-
-def _movie_shares(batches, losses: Sequence[Loss], fixed):
-    """What a task's users add to the movies' sums and to the Gram matrix, in slabs of movies."""
-    models = [
-        (loss, movies, _gram(movies), np.zeros((len(movies), loss.n_sums)), np.zeros([loss.rank] * 2))
-        for loss, movies in zip(losses, fixed.value)
-    ]
-    n_users = 0
-    for block in _unpack_blocks(batches):
-        n_users += len(block["user_ids"])
-        for loss, movies, movie_gram, sums, user_gram in models:
-            users = _solve_users(block, loss, movies, movie_gram)
-            sums[block["movies"]] += _sums(loss, block["column"], block["rating"], users, block["row"])
-            user_gram += users.T @ users
-    for model, (*_, sums, user_gram) in enumerate(models):
-        for first in range(0, len(sums), _MOVIES_PER_SLAB):
-            slab = sums[first : first + _MOVIES_PER_SLAB]
-            yield _slab_row(model, first, user_gram, n_users, sums=slab)
-
-
-def _solve_movies(shares, losses: Sequence[Loss]) -> pa.RecordBatch:
-    """Add up all tasks' shares of one slab as they stream by, and solve for its movies."""
-    sums = gram = n_users = 0
-    for batch in shares:
-        for share in batch.to_pylist():
-            sums = sums + np.frombuffer(share["sums"])
-            gram = gram + np.frombuffer(share["gram"])
-            n_users += share["n_users"]
-    loss = losses[share["model"]]
-    vectors = loss.solve(sums.reshape(-1, loss.n_sums), Gram(gram.reshape(-1, loss.rank), n_users))
-    return _slab_row(share["model"], share["first"], gram, n_users, vectors=vectors)
-
-
-def _slab_row(model: int, first: int, gram: np.ndarray, n_users: int, **slab) -> pa.RecordBatch:
-    matrices = {name: [matrix.tobytes()] for name, matrix in {**slab, "gram": gram}.items()}
-    place = {"model": pa.array([model], pa.int32()), "first": [first]}
-    return pa.record_batch({**place, **matrices, "n_users": [n_users]})
+        solved, user_grams = blocks.sweep(fixed)
+        fits = []
+        for loss, old, new, user_gram in zip(losses, fixed, solved, user_grams):
+            tables = partial(blocks.user_table, loss, old), partial(blocks.movie_table, new)
+            fits.append(Fit(*tables, loss, user_gram, Gram.of(new), squares))
+        yield fits
+        fixed = solved

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.vectors import array_of
+from tastemesh.sources.workspace import checkpoint
 
 # Directions this much weaker than the strongest are rounding noise of dependent inputs.
 _RANK_TOLERANCE = 1e-12
@@ -16,11 +17,13 @@ def blend(rows: DataFrame, inputs: Sequence[str], target: str = "rating") -> Dat
     """(term, weight, rmse): the weighted sum of input columns that is closest to the target.
 
     Spark reduces the rows to the normal equations. If several weightings are equally good, the one
-    with the smallest sum of squares is taken. ``rows`` is read twice; without rows there are none.
+    with the smallest sum of squares is taken. Without rows there are no weights.
     """
-    moments = array_of(f"coalesce(sum({a} * {b}), 0D)" for a in inputs for b in (*inputs, target))
+    rows = checkpoint(rows.select(*inputs, target))
+    moments = array_of(f"coalesce(sum({a} * {b}), 0D)" for a in inputs for b in rows.columns)
     equations = np.reshape(rows.agg(moments).first()[0], (len(inputs), -1))
-    weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=_RANK_TOLERANCE)[0].tolist()
+    solution, *_ = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=_RANK_TOLERANCE)
+    weights = solution.tolist()
     error = sum(F.col(name) * weight for name, weight in zip(inputs, weights)) - F.col(target)
     terms = F.explode(F.map_from_arrays(F.lit(list(inputs)), F.lit(weights)))
     return (

@@ -5,17 +5,44 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.keyed import lookup
+from tastemesh.functions.columns import ranking_key
+from tastemesh.operators.keyed import broadcast_if_few, lookup, stack, top_per_key
 from tastemesh.operators.similarity import both_directions
-from tastemesh.settings import Limits
+from tastemesh.settings import NEIGHBOURS, Limits
 from tastemesh.sources.workspace import checkpoint
 
 _FEWEST_TASK_LINKS = 2_000
 
 
+def degrees(users: DataFrame, similarities: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """How many others each user could choose, chooses, is chosen by, and has a mutual link with.
+
+    Each full list's last entry is a cutoff, so a pair can tell by itself who chooses whom.
+    """
+    pairs = checkpoint(similarities.select("user_a", "user_b", "similarity"))
+    last = top_per_key(both_directions(pairs), ["user_a"], "similarity", "user_b", k)
+    cutoffs = checkpoint(last.where(F.col("rank") == k).select("user_a", _standing("user_b")))
+    cutoffs = broadcast_if_few(cutoffs)
+    for own, other in (("a", "b"), ("b", "a")):
+        within_cutoff = F.isnull("cutoff") | (_standing(f"user_{other}") <= F.col("cutoff"))
+        pairs = lookup(pairs, cutoffs.toDF(f"user_{own}", "cutoff"), f"user_{own}", "left")
+        pairs = pairs.withColumn(own, within_cutoff).drop("cutoff")
+    ends = pairs.selectExpr("stack(2, user_a, a, b, user_b, b, a) AS (user_id, chooses, chosen)")
+    return (
+        stack([users, ends])
+        .groupBy("user_id")
+        .agg(
+            F.count("chooses").alias("n_eligible"),
+            F.count_if("chooses").alias("n_neighbours"),
+            F.count_if("chosen").alias("n_chosen_by"),
+            F.count_if(F.col("chooses") & F.col("chosen")).alias("n_mutual"),
+        )
+    )
+
+
 def mutual_links(neighbours: DataFrame) -> DataFrame:
     """(user_a, user_b), the lower id first, of users who are each other's neighbours."""
     ends = neighbours.selectExpr(
@@ -36,6 +63,11 @@ def connected_groups(users: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _standing(partner: str) -> Column:
+    """Sorts a user's partners as their list does."""
+    return F.struct((-ranking_key(F.col("similarity"))).alias("key"), F.col(partner).alias("id"))
+
+
 def _component_labels(links: DataFrame) -> DataFrame:
     """(user_id, label), equal labels for connected users, by randomised contraction.
 

@@ -69,9 +69,11 @@ def centre_histories(histories: DataFrame) -> DataFrame:
 
 
 def unpack_histories(histories: DataFrame) -> DataFrame:
-    """(user_id, whole, movie_id, rating, more_popular), the last counting within the packed row."""
+    """One row for each rating. ``more_popular`` counts the movies after it in its packed row."""
     return histories.selectExpr("*", "posexplode(movie_ids) AS (place, movie_id)").selectExpr(
         "user_id",
+        "mean_rating",
+        "slice",
         "whole",
         "movie_id",
         "rating_values[place] AS rating",

@@ -55,9 +55,10 @@ def hash_sample(rows: DataFrame, key: str, n: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(key, F.lit("sample"))).limit(n)
 
 
-def stack(tables: Sequence[DataFrame]) -> DataFrame:
-    """All rows of the tables, matched by column name. Missing columns are null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+def stack(tables: Sequence[DataFrame | None]) -> DataFrame:
+    """All rows of the tables that are given, matched by column name. Missing columns are null."""
+    given = [table for table in tables if table is not None]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), given)
 
 
 def stack_labelled(name: str, tables: dict) -> DataFrame:

@@ -23,6 +23,11 @@ class Gram(NamedTuple):
     matrix: np.ndarray
     n_vectors: int
 
+    @classmethod
+    def of(cls, vectors: np.ndarray) -> "Gram":
+        """The Gram matrix of vectors that are at hand."""
+        return cls(vectors.T @ vectors, len(vectors))
+
     def regularised(self, reg: float) -> np.ndarray:
         """``F'F + reg * n_vectors * I``."""
         return self.matrix + reg * self.n_vectors * np.eye(len(self.matrix))

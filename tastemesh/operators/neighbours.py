@@ -6,24 +6,24 @@ history is sent to a block once, and the weighted sums are formed in its tiles.
 many ratings or requests for one task is split by movie, which keeps every sum whole.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions import arrays
+from tastemesh.functions.votes import list_votes, score_movies, sum_votes
 from tastemesh.operators.histories import means_and_histories
 from tastemesh.operators.keyed import lookup, stack, top_per_key
+from tastemesh.operators.prolific import any_prolific, excerpts_for_requests, excerpts_for_top
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.similarity import Comparison, list_entries
 from tastemesh.operators.tiles import Split, map_tiles, part_of
 from tastemesh.settings import LIST_LENGTH, MIN_OVERLAP, NEIGHBOURS, Limits
 from tastemesh.sources.workspace import checkpoint
 
+_HISTORY = ("block", "user_id", "mean_rating", "movie_ids", "rating_values")
 _SCORES = "user_id long, movie_id long, score double, weight double, support int"
 _VOTES = "user_id long, movie_id long, neighbour_id long, similarity double, rating double"
 _SHIFTS = (
@@ -76,29 +76,31 @@ class NeighbourModel:
         """(user_id, rank, neighbour_id, similarity, n_shared), most similar first."""
         return list_entries(self.lists)
 
-    def candidate_scores(self, unseen: bool = False) -> DataFrame:
+    def seen(self) -> DataFrame:
+        """(user_id, movie_ids): what the users who can have neighbours have rated, in slices."""
+        return self.histories.select("user_id", "movie_ids")
+
+    def candidate_scores(self, excluded: DataFrame | None = None) -> DataFrame:
         """Score each movie that a user's neighbours rated by their similarity-weighted mean.
 
         ``weight`` is the sum of those neighbours' similarities and ``support`` their number. A
-        movie with no weight has no score. ``unseen`` leaves out what the user has rated.
+        movie with no weight has no score. ``excluded`` has the form of ``seen``.
         """
-        return self._map_tiles(_score_movies, _SCORES, self._seen() if unseen else None)
-
-    def proposals(self) -> DataFrame:
-        """(user_id, movie_id, support) of unseen movies that neighbours rated, however similar."""
-        alike = self.lists.withColumn("similarities", F.expr("array_repeat(1D, size(similarities))"))
-        return replace(self, lists=alike).candidate_scores(unseen=True).drop("score", "weight")
+        return self._map_tiles(score_movies, _SCORES, excluded)
 
     def recommend(self, n: int = LIST_LENGTH, unseen: bool = False) -> DataFrame:
-        """Each user's ``n`` best rows of ``candidate_scores``, with their ``rank``."""
-        kernel = partial(_score_movies, n=n)
-        best_of_parts = self._map_tiles(kernel, _SCORES, self._seen() if unseen else None)
+        """Each user's ``n`` best rows of ``candidate_scores``, with their ``rank``.
+
+        Movies that the user has rated take part unless ``unseen`` is set.
+        """
+        kernel, excerpts = partial(score_movies, n=n), partial(excerpts_for_top, n=n)
+        best_of_parts = self._map_tiles(kernel, _SCORES, self.seen() if unseen else None, excerpts)
         best = top_per_key(best_of_parts, ["user_id"], "score", "movie_id", n)
         return best.select("user_id", "rank", "movie_id", "score", "weight", "support")
 
     def votes(self, pairs: DataFrame) -> DataFrame:
-        """For each distinct pair, the neighbours who rated the movie, with similarity and rating."""
-        return self._map_tiles(_list_votes, _VOTES, _asked(pairs))
+        """For each distinct pair, the id, similarity and rating of each neighbour who rated it."""
+        return self._map_pairs(list_votes, _VOTES, pairs)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Predict each row's rating from all of the user's neighbours; see ``predict_by_size``."""
@@ -113,11 +115,10 @@ class NeighbourModel:
         similarities. Without weight the prediction is the user's mean, and for an unknown user it
         is 0. It is not clipped to the star scale.
         """
-        sizes = sorted(set(sizes))
-        if sizes[-1] > self.k:
+        if max(sizes) > self.k:
             raise ValueError(f"the model holds only {self.k} neighbours for each user")
-        kernel = partial(_sum_votes, sizes=sizes)
-        shifts = self._map_tiles(kernel, _SHIFTS, _asked(pairs))
+        sizes = sorted(set(sizes))
+        shifts = self._map_pairs(partial(sum_votes, sizes=sizes), _SHIFTS, pairs)
         levels = self.means.selectExpr("user_id", "mean_rating AS level")
         return (
             lookup(pairs, levels, "user_id", "left")
@@ -132,35 +133,44 @@ class NeighbourModel:
             )
         )
 
-    def _seen(self) -> DataFrame:
-        return self.histories.select("user_id", "movie_ids")
-
     @cached_property
     def _needed_slices(self) -> DataFrame:
-        """(block, user_id, slice, load): the packed rows of everyone on a list of the block."""
-        listed = self.lists.select("block", F.explode("neighbour_ids").alias("user_id")).distinct()
-        slices = self.histories.selectExpr("user_id", "slice", "size(movie_ids) AS load")
+        """(block, user_id, slice, whole, load): the packed rows of each block's neighbours."""
+        listed = self.lists.selectExpr("block", "explode(neighbour_ids) AS user_id").distinct()
+        slices = self.histories.selectExpr("user_id", "slice", "whole", "size(movie_ids) AS load")
         return checkpoint(listed.join(slices, "user_id"))
 
-    def _map_tiles(self, kernel, schema: str, marked: DataFrame | None) -> DataFrame:
-        """Bring together a block's lists, its neighbours' histories and its marked movies."""
-        histories = self._needed_slices.join(self.histories, ["user_id", "slice"])
-        sides = {"histories": histories.drop("slice", "load", "whole", "circle")}
-        loads = [self._needed_slices.select("block", "load")]
+    def _map_pairs(self, kernel: Callable, schema: str, pairs: DataFrame) -> DataFrame:
+        asked = pairs.select(PAIR).distinct().selectExpr("user_id", "array(movie_id) AS movie_ids")
+        return self._map_tiles(kernel, schema, asked, excerpts_for_requests)
+
+    def _map_tiles(
+        self,
+        kernel: Callable,
+        schema: str,
+        marked: DataFrame | None,
+        excerpts: Callable | None = None,
+    ) -> DataFrame:
+        """Bring together a block's lists, its neighbours' histories and its users' marked movies.
+
+        ``excerpts`` says which ratings of prolific neighbours the kernel needs; by default, all.
+        """
+        needed, sides = self._needed_slices, {}
         if marked is not None:
             homes = self.lists.select("user_id", "block")
             sides["marked"] = checkpoint(lookup(marked, homes, "user_id"))
-            loads.append(sides["marked"].selectExpr("block", "size(movie_ids) AS load"))
-        split = Split(stack(loads), Limits.of(histories.sparkSession).tile_rows, "load")
+        if excerpts and any_prolific(needed):
+            needed, sides["histories"] = excerpts(needed, self.histories, sides.get("marked"))
+
+        loads = [side.selectExpr("block", "size(movie_ids) AS load") for side in sides.values()]
+        split = Split(stack([needed, *loads]), Limits.of(needed.sparkSession).tile_rows, "load")
+        in_full = needed.join(self.histories, ["user_id", "slice"]).select(*_HISTORY)
+        sides["histories"] = stack([in_full, sides.get("histories")])
         sides = {name: _by_movie(split.with_parts(side)) for name, side in sides.items()}
         lists = split.replicate(self.lists.drop("overlaps"))
         return map_tiles(kernel, schema, lists=lists, **sides)
 
 
-def _asked(pairs: DataFrame) -> DataFrame:
-    return pairs.select(PAIR).distinct().selectExpr("user_id", "array(movie_id) AS movie_ids")
-
-
 def _by_movie(packed: DataFrame) -> DataFrame:
     """Give packed rows a ``part``. In a split block they fall apart into one row for each movie."""
     lists = [name for name in ("movie_ids", "rating_values") if name in packed.columns]
@@ -171,100 +181,3 @@ def _by_movie(packed: DataFrame) -> DataFrame:
         .withColumn("part", part_of("movie_ids[0]"))
         .drop("start", "parts")
     )
-
-
-def _marked_pairs(marked) -> tuple[np.ndarray, np.ndarray]:
-    row, movie = arrays.flatten(marked, "movie_ids")
-    return marked["user_id"].to_numpy()[row], movie
-
-
-def _score_movies(lists, histories, marked=None, n: int | None = None):
-    """Score a tile's movies for its users, except the marked ones; with ``n``, only the best."""
-    lists = lists.sort_by("user_id")
-    user_ids = lists["user_id"].to_numpy()
-    row, movie, rating = arrays.flatten(histories, "movie_ids", "rating_values")
-    rater = histories["user_id"].to_numpy()[row]
-    seen_user, seen_movie = (user_ids[:0], movie[:0]) if marked is None else _marked_pairs(marked)
-    if n is not None:
-        keep = _can_reach_top(rater, movie, rating, seen_movie, n)
-        rater, movie, rating = rater[keep], movie[keep], rating[keep]
-    movie_ids, column = np.unique(movie, return_inverse=True)
-    seen_column, is_candidate = arrays.locate(movie_ids, seen_movie)
-    seen = np.searchsorted(user_ids, seen_user) * len(movie_ids) + seen_column
-    seen = np.sort(seen[is_candidate])
-
-    edges = arrays.flatten(lists, "neighbour_ids", "similarities")
-    for terms in arrays.product_terms(edges, (column, rater, rating), len(lists), len(movie_ids)):
-        weight = terms.total(terms.left)
-        score = arrays.divide(terms.total(terms.left * terms.right), weight)
-        allowed = weight != 0
-        first = terms.rows.start * terms.width
-        allowed.put(seen[slice(*np.searchsorted(seen, [first, first + allowed.size]))] - first, False)
-        cells = np.nonzero(allowed) if n is None else arrays.top_cells(score, allowed, n)
-        ids = user_ids[terms.rows][cells[0]], movie_ids[cells[1]]
-        yield *ids, score[cells], weight[cells], terms.total()[cells]
-
-
-def _can_reach_top(rater, movie, rating, seen_movie, n: int) -> np.ndarray:
-    """Which ratings can matter to a top ``n``.
-
-    A movie that only one neighbour in the tile rated scores that rating for everyone. Of such
-    movies, none of which is excluded for anybody, a neighbour's first ``n`` beat all their others.
-    This keeps a prolific neighbour's history from being scored again for each follower.
-    """
-    _, column, audience = np.unique(movie, return_inverse=True, return_counts=True)
-    keep = (audience[column] > 1) | np.isin(movie, seen_movie)
-    lone = np.flatnonzero(~keep)
-    best, _ = arrays.top_entries(rater[lone], arrays.ranking_keys(rating[lone]), movie[lone], n)
-    keep[lone[best]] = True
-    return keep
-
-
-def _find_votes(lists, histories, marked):
-    """For a few pairs at a time, yield them and the votes of neighbours who rated their movies."""
-    lists = lists.sort_by("user_id")
-    pairs = pa.record_batch(list(_marked_pairs(marked)), names=PAIR).sort_by("movie_id")
-    owner, neighbour, similarity = arrays.flatten(lists, "neighbour_ids", "similarities")
-    neighbour_ids, neighbour_no = np.unique(neighbour, return_inverse=True)
-    movie_ids, movie_no = np.unique(pairs["movie_id"].to_numpy(), return_inverse=True)
-
-    row, movie, rating = arrays.flatten(histories, "movie_ids", "rating_values")
-    column, is_asked = arrays.locate(movie_ids, movie)
-    rater_no = np.searchsorted(neighbour_ids, histories["user_id"].to_numpy())[row]
-    cells = column * len(neighbour_ids) + rater_no
-    order = np.flatnonzero(is_asked)[np.argsort(cells[is_asked])]
-    cells, rating, mean = cells[order], rating[order], histories["mean_rating"].to_numpy()[row[order]]
-
-    member = np.searchsorted(lists["user_id"].to_numpy(), pairs["user_id"].to_numpy())
-    start = np.searchsorted(owner, member)
-    length = np.searchsorted(owner, member, "right") - start
-    for run in arrays.steps(length):
-        pair = np.repeat(np.arange(run.start, run.stop), length[run])
-        edge = arrays.ranges(start[run], length[run])
-        at, rated = arrays.locate(cells, movie_no[pair] * len(neighbour_ids) + neighbour_no[edge])
-        pair, edge, at = pair[rated], edge[rated], at[rated]
-        yield pairs[run], {
-            "pair": pair - run.start,
-            "rank": edge - start[pair] + 1,
-            "neighbour_id": neighbour[edge],
-            "similarity": similarity[edge],
-            "rating": rating[at],
-            "deviation": rating[at] - mean[at],
-        }
-
-
-def _list_votes(lists, histories, marked):
-    for asked, votes in _find_votes(lists, histories, marked):
-        columns = (votes[name] for name in ("neighbour_id", "similarity", "rating"))
-        yield *asked.take(votes["pair"]).columns, *columns
-
-
-def _sum_votes(lists, histories, marked, sizes: Sequence[int]):
-    for asked, votes in _find_votes(lists, histories, marked):
-        cell = votes["pair"] * len(sizes) + np.searchsorted(sizes, votes["rank"])
-        pull, weight, raters = (
-            np.bincount(cell, values, len(asked) * len(sizes)).reshape(len(asked), -1).cumsum(axis=1)
-            for values in (votes["similarity"] * votes["deviation"], abs(votes["similarity"]), None)
-        )
-        by_size = arrays.divide(pull, weight), weight, raters
-        yield *asked.columns, *map(arrays.to_vectors, by_size)

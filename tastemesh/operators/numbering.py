@@ -1,12 +1,13 @@
-"""Consecutive row numbers without moving the rows to one task."""
+"""Consecutive row numbers, and the gaps between them, without moving rows to one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemesh.operators.keyed import lookup
 from tastemesh.sources.workspace import checkpoint
 
 
@@ -34,3 +35,22 @@ def with_position(rows: DataFrame, order: Sequence, name: str) -> DataFrame:
     """Number rows from 1 in the given order, which should have no ties."""
     ordered = rows.orderBy(*order).withColumn("_partition", F.spark_partition_id())
     return number_runs(ordered, ["_partition"], name)
+
+
+def first_free_places(owners: DataFrame, taken: DataFrame, n: int) -> DataFrame:
+    """Each owner's ``n`` lowest values of ``place``, from 1, that they have not taken.
+
+    Such a place lies at most ``n`` after zero or after a taken place, so only those are tried.
+    ``turn`` numbers the free places from 1.
+
+    Args:
+        owners: a one-column table of distinct ids.
+        taken: stored or checkpointed rows of an owner and a ``place``.
+    """
+    (owner,) = owners.columns
+    early = lookup(taken, taken.groupBy(owner).count(), owner).where(f"place <= count + {n}")
+    starts = early.select(owner, "place").union(owners.selectExpr(owner, "0L"))
+    tried = starts.selectExpr(owner, f"posexplode(sequence(place, place + {n})) AS (gap, place)")
+    free = tried.groupBy(owner, "place").agg(F.min("gap").alias("gap")).where("gap > 0")
+    turn = F.row_number().over(Window.partitionBy(owner).orderBy("place"))
+    return free.select(owner, "place", turn.alias("turn")).where(F.col("turn") <= n)

@@ -89,7 +89,7 @@ def rating_means(ratings: DataFrame, key: str = "user_id") -> DataFrame:
     )
 
 
-def user_histories(ratings: DataFrame) -> DataFrame:
+def whole_histories(ratings: DataFrame) -> DataFrame:
     """Each user's movies in ascending order, and their ratings, as two parallel lists.
 
     This is an export format: a row is as long as the user's history. The models read the bounded

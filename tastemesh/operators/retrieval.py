@@ -87,12 +87,20 @@ def search_blocks(
 ) -> DataFrame:
     """Each user's best movies within each ``block`` that the user was sent to.
 
-    A movie lies in one block, which must fit a tile. If the movies also have a ``cell``, a user is
-    scored only in the cells on their list ``cells``. ``merit`` is the score less any penalty.
+    A block's movies must fit a tile. If they also have a ``cell``, a user is scored only in the
+    cells on their list ``cells``. ``merit`` is the score less any penalty.
     """
     return _map_blocks(partial(_pick_best, n=n, penalty=penalty), _PICKS, users, movies, rated)
 
 
+def fit_blocks_to_tiles(users: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut each block with more movies than fit a tile into several, and send its users to each."""
+    split = Split(movies, Limits.of(movies.sparkSession).tile_vectors)
+    block = F.xxhash64("block", "part")
+    users, movies = split.replicate(users), split.divide(movies, "movie_id")
+    return tuple(rows.withColumn("block", block).drop("part") for rows in (users, movies))
+
+
 def rank_picks(picks: DataFrame, n: int) -> DataFrame:
     """Merge the results of ``search_blocks`` into each user's ``n`` best."""
     best = top_per_key(picks, ["user_id"], "merit", "movie_id", n)
@@ -183,7 +191,7 @@ def _pick_best(users, movies, n: int, penalty: float):
         vectors = y[columns].T
         for run in arrays.steps(np.full(len(rows), len(columns))):
             offers = x[rows[run]] @ vectors
-            marked = slice(*marked_row.searchsorted([run.start, run.stop]))
+            marked = arrays.within(marked_row, run)
             offers[marked_row[marked] - run.start, marked_column[marked]] -= penalty
             better = offers.max(axis=1) >= merits[rows[run], -1] - _TIE_MARGIN
             at = rows[run][better]

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions import arrays
-from tastemesh.operators.histories import means_and_histories, unpack_histories
+from tastemesh.operators.histories import means_and_histories
 from tastemesh.operators.keyed import lookup, top_per_key
+from tastemesh.operators.prolific import any_prolific, prolific_co_ratings
 from tastemesh.operators.tiles import Split, map_tiles
 from tastemesh.settings import MIN_OVERLAP, NEIGHBOURS, Limits
 from tastemesh.sources.workspace import checkpoint
@@ -86,9 +87,10 @@ class Comparison:
         rows = self._map_tiles(partial(_shared_ratings, min_overlap=self.min_overlap), _CO_RATINGS)
         if not self._has_prolific_users:
             return rows
-        shared = checkpoint(self._chosen(self._prolific_co_ratings(), "user_a"))
-        eligible = cosine(shared).where(F.col("n_shared") >= self.min_overlap)
-        return rows.unionByName(shared.join(checkpoint(eligible), ["user_a", "user_b"], "left_semi"))
+        shared = prolific_co_ratings(self.histories, self.min_overlap)
+        shared = checkpoint(self._chosen(shared, "user_a"))
+        eligible = checkpoint(self._eligible(shared))
+        return rows.unionByName(shared.join(eligible, ["user_a", "user_b"], "left_semi"))
 
     def neighbour_lists(self, k: int = NEIGHBOURS) -> DataFrame:
         """Each user's ``k`` most similar partners, as one checkpointed row for each user.
@@ -108,7 +110,7 @@ class Comparison:
 
     @cached_property
     def _has_prolific_users(self) -> bool:
-        return self.histories.where("NOT whole").count() > 0
+        return any_prolific(self.histories)
 
     @property
     def _whole_histories(self) -> DataFrame:
@@ -117,7 +119,9 @@ class Comparison:
     @cached_property
     def _members(self) -> DataFrame:
         """The chosen users' histories, each in a ``block``: a circle, or a part of a large one."""
-        members = self._chosen(self._whole_histories, "user_id").withColumnRenamed("circle", "block")
+        members = self._whole_histories.withColumnRenamed("circle", "block")
+        if self.users is not None:
+            members = checkpoint(self._chosen(members, "user_id"))
         circles = Split(members, Limits.of(members.sparkSession).block_users)
         divided = circles.divide(members, "user_id")
         return divided.select(F.xxhash64("block", "part").alias("block"), *_HISTORY)
@@ -145,34 +149,14 @@ class Comparison:
         partners = self._partner_split.divide(partners, "user_id")
         return map_tiles(kernel, schema, members=members, partners=partners)
 
-    def _prolific_co_ratings(self) -> DataFrame:
-        """The shared ratings of prolific users and their possible partners, the lower id first."""
-        prolific = unpack_histories(self.histories.where("NOT whole")).selectExpr(
-            "user_id AS prolific_id", "movie_id", "rating AS prolific_rating"
-        )
-        others = unpack_histories(self.histories)
-        is_probe = F.expr(f"NOT whole OR more_popular >= {self.min_overlap - 1}")
-        on_probes = others.where(is_probe).join(prolific, "movie_id")
-        on_probes = on_probes.where("whole OR user_id < prolific_id")
-        on_hits = (
-            on_probes.select("user_id", "prolific_id")
-            .distinct()
-            .join(others.where(~is_probe), "user_id")
-            .join(prolific, ["prolific_id", "movie_id"])
-        )
-        return on_probes.unionByName(on_hits).selectExpr(
-            "least(user_id, prolific_id) AS user_a",
-            "greatest(user_id, prolific_id) AS user_b",
-            "movie_id",
-            "if(user_id < prolific_id, rating, prolific_rating) AS rating_a",
-            "if(user_id < prolific_id, prolific_rating, rating) AS rating_b",
-        )
-
     def _prolific_pairs(self) -> DataFrame:
         """Eligible pairs with a prolific user, once from the end of each chosen user."""
-        pairs = cosine(self._prolific_co_ratings()).where(F.col("n_shared") >= self.min_overlap)
+        pairs = self._eligible(prolific_co_ratings(self.histories, self.min_overlap))
         return self._chosen(both_directions(pairs), "user_a")
 
+    def _eligible(self, co_ratings: DataFrame) -> DataFrame:
+        return cosine(co_ratings).where(F.col("n_shared") >= self.min_overlap)
+
 
 def cosine(co_ratings: DataFrame) -> DataFrame:
     """Reduce aligned ratings to (user_a, user_b, similarity, n_shared). A zero norm gives 0."""
@@ -217,13 +201,11 @@ def list_entries(lists: DataFrame, *keep: str) -> DataFrame:
 
 def _merge_lists(edges: DataFrame, k: int) -> DataFrame:
     """One list for each user whose partners were found in several places."""
+    entries = F.collect_list(F.struct("rank", "neighbour_id", "similarity", "n_shared"))
     return (
         top_per_key(edges, ["user_id"], "similarity", "neighbour_id", k)
         .groupBy("user_id")
-        .agg(
-            F.max("block").alias("block"),
-            F.expr("sort_array(collect_list(struct(rank, neighbour_id, similarity, n_shared))) top"),
-        )
+        .agg(F.max("block").alias("block"), F.sort_array(entries).alias("top"))
         .selectExpr(
             "coalesce(block, xxhash64(user_id)) AS block",
             "user_id",

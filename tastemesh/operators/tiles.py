@@ -90,7 +90,7 @@ def map_tiles(
     if tasks is None:
         # Left to itself, Spark would keep a partitioning by block and give its parts to one task.
         return rows.repartition(*TILE).groupBy(*TILE).applyInArrow(run, schema)
-    task = F.pmod(F.col("block") + F.col("part"), F.lit(tasks)).cast("int")
+    task = F.expr(f"int((pmod(block, {tasks}) + part) % {tasks})")
     dealt = rows.withColumn("task", task).repartitionById(tasks, "task")
     return dealt.groupBy("task", *TILE).applyInArrow(run, schema)
 

@@ -1,0 +1,168 @@
+"""An iteration of alternating least squares as a single pass over blocks of users.
+
+The ratings are shuffled once. In each pass a task solves its users against the broadcast movie
+vectors, and adds up their share of every movie's sums. Only those shares are shuffled, by slab of
+movies, to the tasks that solve the movies. User vectors never leave their task, and a hit costs no
+more than any other movie.
+
+The caller must have checked that the per-movie numbers are few enough to broadcast. The same check
+bounds the ratings of any one user.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tastemesh.functions import arrays
+from tastemesh.operators.losses import Gram, Loss
+from tastemesh.operators.ratings import RATING
+from tastemesh.settings import Limits
+from tastemesh.sources.workspace import checkpoint
+
+# A slab holds some numbers for a run of movies, and beside them the users' Gram matrix.
+_SLAB = "model long, first long, numbers binary, gram binary, n_users long"
+_MOVIES_PER_SLAB = 1_024
+_FEWEST_TASK_TERMS = 500_000
+
+
+class UserBlocks:
+    """Ratings, checkpointed in blocks of whole users, for training one model for each loss."""
+
+    def __init__(
+        self, ratings: DataFrame, n_ratings: int, movie_ids: np.ndarray, losses: Sequence[Loss]
+    ):
+        self._spark = ratings.sparkSession
+        self._broadcast = self._spark.sparkContext.broadcast
+        self._movie_ids = movie_ids
+        self._losses = losses
+
+        # Each task sends out a full set of shares, so there is at most one task for each core.
+        n_terms = n_ratings * sum(loss.n_sums for loss in losses)
+        cores = self._spark.sparkContext.defaultParallelism
+        tasks = min(cores, math.ceil(n_terms / _FEWEST_TASK_TERMS))
+        n_blocks = max(tasks, math.ceil(n_ratings / Limits.of(self._spark).tile_rows))
+        pack = partial(_pack_block, movie_ids=self._broadcast(movie_ids))
+        schema = ", ".join(f"{name} binary" for name in _Block._fields)
+        blocks = ratings.select(RATING).repartition(n_blocks, "user_id").mapInArrow(pack, schema)
+        self._blocks = checkpoint(blocks).coalesce(tasks)
+
+    def sweep(self, movies: Sequence[np.ndarray]) -> tuple[list[np.ndarray], list[Gram]]:
+        """One iteration: each model's new movie vectors, and the Gram matrix of its new users."""
+        losses, fixed = self._losses, self._broadcast(movies)
+
+        def solve(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _solve_slab(shares, losses)
+
+        shares = self._blocks.mapInArrow(partial(_shares, losses=losses, fixed=fixed), _SLAB)
+        slabs = sorted(shares.groupBy("model", "first").applyInArrow(solve, _SLAB).collect())
+        fixed.destroy()
+        solved, grams = [], []
+        for model, loss in enumerate(losses):
+            own = [slab for slab in slabs if slab.model == model]
+            solved.append(np.vstack([_matrix(slab.numbers, loss.rank) for slab in own]))
+            grams.append(Gram(_matrix(own[0].gram, loss.rank), own[0].n_users))
+        return solved, grams
+
+    def user_table(self, loss: Loss, movies: np.ndarray) -> DataFrame:
+        """(user_id, features), solved against the given movie vectors."""
+        solve = partial(_user_vectors, loss=loss, fixed=self._broadcast(movies))
+        return self._blocks.mapInArrow(solve, "user_id long, features array<double>")
+
+    def movie_table(self, movies: np.ndarray) -> DataFrame:
+        """(movie_id, features) of the given movie vectors."""
+        columns = {"movie_id": self._movie_ids, "features": arrays.to_vectors(movies)}
+        return self._spark.createDataFrame(pa.table(columns))
+
+
+class _Block(NamedTuple):
+    """A block's users and its movies' places in the catalogue, and each rating's index in both."""
+
+    user_ids: np.ndarray
+    movies: np.ndarray
+    row: np.ndarray
+    column: np.ndarray
+    rating: np.ndarray
+
+    def solve_users(self, loss: Loss, movies: np.ndarray, gram: Gram) -> np.ndarray:
+        return loss.solve(self._sums(loss, self.row, movies[self.movies], self.column), gram)
+
+    def movie_sums(self, loss: Loss, users: np.ndarray) -> np.ndarray:
+        return self._sums(loss, self.column, users, self.row)
+
+    def _sums(self, loss: Loss, owner: np.ndarray, fixed: np.ndarray, other: np.ndarray):
+        terms = loss.terms(self.rating, np.ascontiguousarray(fixed.T).take(other, axis=1))
+        owner = owner.astype(np.intp)
+        return np.array([np.bincount(owner, term) for term in terms]).T
+
+
+_BLOCK_TYPES = (np.int64, np.int32, np.int32, np.int32, np.float64)
+
+
+def _pack_block(batches, movie_ids) -> Iterator[pa.RecordBatch]:
+    batches = list(batches)
+    if batches:
+        user, movie, rating = map(np.asarray, pa.Table.from_batches(batches).columns)
+        user_ids, row = np.unique(user, return_inverse=True)
+        movies, column = np.unique(movie, return_inverse=True)
+        block = _Block(user_ids, movie_ids.value.searchsorted(movies), row, column, rating)
+        fields = [[array.astype(kind).tobytes()] for array, kind in zip(block, _BLOCK_TYPES)]
+        yield pa.record_batch(fields, names=_Block._fields)
+
+
+def _unpack_blocks(batches) -> Iterator[_Block]:
+    for batch in batches:
+        for fields in batch.to_pylist():
+            yield _Block(*map(np.frombuffer, fields.values(), _BLOCK_TYPES))
+
+
+def _user_vectors(batches, loss: Loss, fixed) -> Iterator[pa.RecordBatch]:
+    gram = Gram.of(fixed.value)
+    for block in _unpack_blocks(batches):
+        users = block.solve_users(loss, fixed.value, gram)
+        yield pa.record_batch({"user_id": block.user_ids, "features": arrays.to_vectors(users)})
+
+
+def _shares(batches, losses: Sequence[Loss], fixed) -> Iterator[pa.RecordBatch]:
+    """What a task's users add to the movies' sums and to the users' Gram matrix."""
+    movie_grams = [Gram.of(movies) for movies in fixed.value]
+    sums = [np.zeros((len(fixed.value[0]), loss.n_sums)) for loss in losses]
+    grams = [np.zeros((loss.rank, loss.rank)) for loss in losses]
+    n_users = 0
+    for block in _unpack_blocks(batches):
+        n_users += len(block.user_ids)
+        for model, loss in enumerate(losses):
+            users = block.solve_users(loss, fixed.value[model], movie_grams[model])
+            sums[model][block.movies] += block.movie_sums(loss, users)
+            grams[model] += users.T @ users
+    for model, totals in enumerate(sums):
+        for first in range(0, len(totals), _MOVIES_PER_SLAB):
+            numbers = totals[first : first + _MOVIES_PER_SLAB]
+            yield _slab(model, first, numbers, Gram(grams[model], n_users))
+
+
+def _solve_slab(shares, losses: Sequence[Loss]) -> pa.RecordBatch:
+    """Add up all tasks' shares of one slab as they stream by, and solve for its movies."""
+    sums = products = n_users = 0
+    for batch in shares:
+        for share in batch.to_pylist():
+            loss = losses[share["model"]]
+            sums = sums + _matrix(share["numbers"], loss.n_sums)
+            products = products + _matrix(share["gram"], loss.rank)
+            n_users += share["n_users"]
+    gram = Gram(products, n_users)
+    return _slab(share["model"], share["first"], loss.solve(sums, gram), gram)
+
+
+def _slab(model: int, first: int, numbers: np.ndarray, gram: Gram) -> pa.RecordBatch:
+    place = {"model": model, "first": first, "numbers": numbers.tobytes()}
+    users = {"gram": gram.matrix.tobytes(), "n_users": gram.n_vectors}
+    return pa.RecordBatch.from_pylist([place | users])
+
+
+def _matrix(data: bytes, width: int) -> np.ndarray:
+    return np.frombuffer(data).reshape(-1, width)

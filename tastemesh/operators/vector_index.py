@@ -17,8 +17,7 @@ from tastemesh.functions import arrays
 from tastemesh.functions.vectors import norm
 from tastemesh.operators.clustering import fit_centres, nearest_centre
 from tastemesh.operators.keyed import hash_sample
-from tastemesh.operators.retrieval import rank_picks, search_blocks, top_movies
-from tastemesh.operators.tiles import Split
+from tastemesh.operators.retrieval import fit_blocks_to_tiles, rank_picks, search_blocks, top_movies
 from tastemesh.parallel import side_by_side
 from tastemesh.settings import LIST_LENGTH, Limits
 from tastemesh.sources.workspace import checkpoint
@@ -105,13 +104,9 @@ def _best_cells(centres: np.ndarray, depth: int) -> Column:
 
 def _into_blocks(users: DataFrame, cells: DataFrame, n_movies: int) -> tuple[DataFrame, ...]:
     """Deal the cells into blocks that fit a tile, and send each user to those of their cells."""
-    limit = Limits.of(cells.sparkSession).tile_vectors
-    shards = math.ceil(n_movies / limit)
-    cells = cells.selectExpr("*", f"cell % {shards} AS block")
+    shards = math.ceil(n_movies / Limits.of(cells.sparkSession).tile_vectors)
     visited = f"array_distinct(transform(cells, cell -> cell % {shards}))"
-    visits = users.selectExpr("*", f"explode({visited}) AS block")
-    split = Split(cells, limit)
-    return tuple(
-        rows.withColumn("block", F.col("block") + F.col("part") * shards).drop("part")
-        for rows in (split.replicate(visits), split.divide(cells, "movie_id"))
+    return fit_blocks_to_tiles(
+        users.selectExpr("*", f"explode({visited}) AS block"),
+        cells.selectExpr("*", f"cell % {shards} AS block"),
     )

@@ -3,128 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.functions.columns import is_finite, pair_count
-from tastemesh.operators import ratings as rating_ops
-from tastemesh.operators.keyed import stack
-from tastemesh.operators.ratings import PAIR, has_ids, is_training, rating_means, usable_ratings
+from tastemesh.operators import profiling
+from tastemesh.operators.ratings import is_training, rating_means, whole_histories
 from tastemesh.plans import inputs
-from tastemesh.settings import HIGHEST_RATING, LOWEST_RATING
 from tastemesh.sources.tables import read_table
 
-ACTIVITY_PERCENTILES = (10, 25, 50, 75, 90, 95, 99)
-
 
 def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with the numbers of ratings, users and movies, and the density of their matrix."""
-    usable = has_ids() & is_finite("rating")
-    pairs = (
-        read_table(spark, data_dir, "ratings")
-        .groupBy(*[F.when(usable, F.col(key)).alias(key) for key in PAIR])
-        .count()
-    )
-    counts = stack(
-        [
-            pairs.selectExpr(
-                "coalesce(sum(count), 0) AS n_rating_rows",
-                "count(user_id) AS n_ratings",
-                "count(DISTINCT user_id) AS n_users",
-                "count(DISTINCT movie_id) AS n_rated_movies",
-            ),
-            read_table(spark, data_dir, "movies").selectExpr(
-                "count(*) AS n_movie_rows", "count(DISTINCT movie_id) AS n_movies"
-            ),
-        ]
-    )
-    density = F.expr("try_divide(n_ratings, double(n_users) * n_rated_movies)")
-    return counts.select([F.max(c).alias(c) for c in counts.columns]).withColumn("density", density)
+    """The numbers of ratings, users and movies, and how sparse their matrix is."""
+    log = read_table(spark, data_dir, "ratings")
+    return profiling.count_dataset(log, read_table(spark, data_dir, "movies"))
 
 
 def ratings_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows, and what share of their table, break each assumption of the models."""
-    log, movies = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
-    on_scale = F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
-    rows = log.agg(
-        F.count("*").alias("total"),
-        F.count_if(F.isnull("user_id")).alias("null_user"),
-        F.count_if(F.isnull("movie_id")).alias("null_movie"),
-        F.count_if(F.isnull("rated_at")).alias("null_time"),
-        F.count_if(F.isnull("rating") | ~is_finite("rating")).alias("unusable_rating"),
-        F.count_if(is_finite("rating") & ~on_scale).alias("off_scale"),
-    )
-    repeats = F.sum(F.when(has_ids(), F.col("count") - 1)).alias("repeats")
-    keys = (
-        log.groupBy(PAIR)
-        .count()
-        .groupBy("movie_id")
-        .agg(F.sum("count").alias("n"), repeats)
-        .join(movies.selectExpr("movie_id", "true AS known").distinct(), "movie_id", "left")
-        .selectExpr(
-            "sum(n) AS total",
-            "sum(n) FILTER (WHERE movie_id IS NOT NULL AND known IS NULL) AS unknown_movie",
-            "sum(repeats) AS repeated_pair",
-        )
-    )
-    catalogue = movies.selectExpr(
-        "count(*) AS total",
-        "count(*) - count(DISTINCT movie_id) AS repeated_movie",
-        "count_if(title IS NULL OR trim(title) = '') AS missing_title",
-    )
-    checks = stack([t.unpivot("total", None, "check_name", "n") for t in (rows, keys, catalogue)])
-    return checks.selectExpr(
-        "check_name", "coalesce(n, 0) AS n_rows", "try_divide(coalesce(n, 0), total) AS share"
-    )
+    log = read_table(spark, data_dir, "ratings")
+    return profiling.audit_quality(log, read_table(spark, data_dir, "movies"))
 
 
 def duplicate_rating_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs that were rated more than once: how often, how differently, and which rating counts."""
-    by_value = (
-        usable_ratings(read_table(spark, data_dir, "ratings"))
-        .groupBy(*PAIR, "rating")
-        .agg(F.count("*").alias("copies"), F.max("rated_at").alias("rated_at"))
-    )
-    pairs = by_value.groupBy(PAIR).agg(
-        F.sum("copies").alias("n_rows"),
-        F.count("*").alias("n_values"),
-        F.min("rating").alias("min_rating"),
-        F.max("rating").alias("max_rating"),
-        F.max(F.struct("rated_at", "rating"))["rating"].alias("kept_rating"),
-    )
-    return pairs.where("n_rows > 1")
+    """Pairs that were rated more than once, harmless repeats as well as conflicts."""
+    return profiling.repeated_pairs(read_table(spark, data_dir, "ratings"))
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rated or catalogued movie's audience, its mean, and the pairs of users who share it."""
-    catalogue = inputs.titles(spark, data_dir).withColumn("listed", F.lit(True))
-    audiences = rating_means(inputs.ratings(spark, data_dir), "movie_id")
-    n_raters = F.coalesce("n_ratings", F.lit(0))
-    return catalogue.join(audiences, "movie_id", "full").select(
-        "movie_id",
-        "title",
-        F.isnotnull("listed").alias("in_catalogue"),
-        n_raters.alias("n_raters"),
-        "mean_rating",
-        pair_count(n_raters).alias("rater_pairs"),
-    )
+    """Each movie's audience and mean, and how many pairs of users it would bring together."""
+    ratings = inputs.ratings(spark, data_dir)
+    return profiling.movie_audiences(ratings, inputs.titles(spark, data_dir))
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of ratings for each user and for each movie, from mergeable sketches."""
-    pairs = usable_ratings(read_table(spark, data_dir, "ratings")).select(PAIR).distinct()
-    fractions = [pct / 100 for pct in ACTIVITY_PERCENTILES]
-
-    def summary(side: str) -> DataFrame:
-        counts = pairs.groupBy(f"{side}_id").count()
-        return counts.agg(
-            F.lit(side).alias("side"),
-            F.count("*").alias("n_ids"),
-            F.percentile_approx("count", fractions, accuracy=10_000).alias("quantiles"),
-        )
-
-    return (
-        stack([summary("user"), summary("movie")])
-        .select("*", F.posexplode(F.lit(list(ACTIVITY_PERCENTILES))).alias("place", "pct"))
-        .selectExpr("side", "pct", "n_ids", "quantiles[place] AS n_ratings")
-    )
+    """How ratings spread over users and movies, to choose an overlap and to foresee skew."""
+    return profiling.activity_quantiles(read_table(spark, data_dir, "ratings"))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,4 +50,4 @@ def user_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's movies and ratings as two parallel lists."""
-    return rating_ops.user_histories(inputs.ratings(spark, data_dir))
+    return whole_histories(inputs.ratings(spark, data_dir))

@@ -5,85 +5,72 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.jobs import neighbour_reports
-from tastemesh.operators.factors import score_pairs
-from tastemesh.operators.keyed import stack, top_per_key
+from tastemesh.jobs.neighbour_reports import recommend_from_files, write_title_report
+from tastemesh.operators.hybrid import hybrid_lists
+from tastemesh.operators.keyed import stack, stack_labelled
+from tastemesh.operators.lists import explain_lists, exposure, fill_with_popular, list_changes
 from tastemesh.operators.neighbours import NeighbourModel
-from tastemesh.operators.popular import fill_with_popular
 from tastemesh.operators.ratings import PAIR, apply_changes, has_ids
 from tastemesh.operators.titles import attach_titles
 from tastemesh.operators.tuning import best_size, error_curve
 from tastemesh.parallel import side_by_side
 from tastemesh.plans import inputs
-from tastemesh.settings import LIST_LENGTH
 from tastemesh.sources.tables import read_table, table_path
 from tastemesh.sources.workspace import checkpoint, scratch_folder
 
-REASONS = 3
 _LIST = ["user_id", "rank", "movie_id", "score"]
 
 
 def neighbour_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five titled recommendations for each user, from the raw ratings and movies files."""
     paths = table_path(data_dir, "rating_lines"), table_path(data_dir, "movie_lines")
-    return neighbour_reports.recommend_from_files(spark, *paths, scratch_folder(spark, "neighbours"))
+    return recommend_from_files(spark, *paths, scratch_folder(spark, "recommendations"))
 
 
 def predict_requested_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted rating for each request, and how many neighbours it rests on."""
     requests = read_table(spark, data_dir, "score_requests").where(has_ids())
-    requests = checkpoint(requests.select("request_id", *PAIR).distinct())
-    askers = requests.select("user_id").distinct()
-    model = NeighbourModel.fit(inputs.shared_ratings(spark, data_dir), users=askers)
-    return model.predict(requests).drop("weight")
+    model = _model(spark, data_dir, inputs.requesters(spark, data_dir))
+    return model.predict(requests.select("request_id", *PAIR).distinct()).drop("weight")
 
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every movie that any of a user's neighbours rated, with its evidence."""
-    return NeighbourModel.fit(inputs.shared_ratings(spark, data_dir)).candidate_scores()
+    return _model(spark, data_dir).candidate_scores()
 
 
 def unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's five best-scored titles among the movies that they have not rated."""
-    lists = NeighbourModel.fit(inputs.shared_ratings(spark, data_dir)).recommend(unseen=True)
+    lists = _model(spark, data_dir).recommend(unseen=True)
     return attach_titles(lists.drop("weight"), inputs.titles(spark, data_dir))
 
 
 def recommendations_for_requesters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five titles for each user who sent a request. Only their neighbours are searched for."""
-    chosen = checkpoint(inputs.requesters(spark, data_dir))
-    model = NeighbourModel.fit(inputs.shared_ratings(spark, data_dir), users=chosen)
-    return attach_titles(model.recommend().select(_LIST), inputs.titles(spark, data_dir))
+    lists = _model(spark, data_dir, inputs.requesters(spark, data_dir)).recommend()
+    return attach_titles(lists.select(_LIST), inputs.titles(spark, data_dir))
 
 
 def recommendations_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unseen movies for everyone, popular ones where the neighbours give too few."""
     ratings = inputs.shared_ratings(spark, data_dir)
-    lists = checkpoint(NeighbourModel.fit(ratings).recommend(unseen=True).select(_LIST))
+    lists = checkpoint(NeighbourModel.fit(ratings).recommend(unseen=True))
     users = stack([read_table(spark, data_dir, name) for name in ("ratings", "score_requests")])
     popular = fill_with_popular(users.select("user_id").dropna(), lists, ratings)
-    return stack(
-        [lists.withColumn("source", F.lit("neighbours")), popular.withColumn("source", F.lit("popular"))]
-    )
+    filled = stack_labelled("source", {"neighbours": lists, "popular": popular})
+    return filled.select(*_LIST, "source")
 
 
 def recommendation_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each recommendation, the three neighbours who contribute most to its score."""
-    model = NeighbourModel.fit(inputs.shared_ratings(spark, data_dir))
-    lists = checkpoint(model.recommend())
-    votes = model.votes(lists).join(lists, PAIR)
-    votes = votes.withColumn("contribution", F.expr("similarity * rating / weight"))
-    reasons = top_per_key(votes, PAIR, "contribution", "neighbour_id", REASONS, "reason_no")
-    return reasons.select(
-        "user_id", "rank", "reason_no", "movie_id", "neighbour_id", "similarity", "rating", "contribution"
-    )
+    model = _model(spark, data_dir)
+    return explain_lists(model, model.recommend())
 
 
 def recommendation_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's five titles, written as one line of a text report and read back."""
-    lists = NeighbourModel.fit(inputs.shared_ratings(spark, data_dir)).recommend()
-    titled = attach_titles(lists, inputs.titles(spark, data_dir))
-    return neighbour_reports.write_title_report(titled, scratch_folder(spark, "title-report"))
+    titled = attach_titles(_model(spark, data_dir).recommend(), inputs.titles(spark, data_dir))
+    return write_title_report(titled, scratch_folder(spark, "title-report"))
 
 
 def tuned_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +84,7 @@ def tuned_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unseen movies that the neighbours propose, ranked by the stored factor vectors."""
     users, movies = inputs.vectors(spark, data_dir)
-    model = NeighbourModel.fit(inputs.shared_ratings(spark, data_dir), users=users.select("user_id"))
-    scored = score_pairs(model.proposals(), users, movies).where("status = 'scored'")
-    return top_per_key(scored, ["user_id"], "score", "movie_id", LIST_LENGTH).select(*_LIST, "support")
+    return hybrid_lists(_model(spark, data_dir, users.select("user_id")), users, movies)
 
 
 def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,24 +92,17 @@ def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     before = inputs.shared_ratings(spark, data_dir)
     after = checkpoint(apply_changes(before, read_table(spark, data_dir, "rating_changes")))
 
-    def lists(ratings: DataFrame, is_new: bool) -> DataFrame:
-        listed = NeighbourModel.fit(ratings).recommend()
-        return checkpoint(listed.select(*PAIR, "rank", F.lit(is_new).alias("is_new")))
+    def lists(ratings: DataFrame) -> DataFrame:
+        return checkpoint(NeighbourModel.fit(ratings).recommend())
 
-    both = stack(side_by_side(spark, partial(lists, before, False), partial(lists, after, True)))
-    kind = F.when(F.max("is_new"), "added").otherwise("removed").alias("change_kind")
-    changes = both.groupBy(PAIR).agg(kind, F.max("rank").alias("rank"), F.count("*").alias("lists"))
-    return changes.where("lists = 1").drop("lists")
+    return list_changes(*side_by_side(spark, partial(lists, before), partial(lists, after)))
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each movie is listed, and how often first, already seen, or on one neighbour's word."""
+    """Which movies the lists promote or never show, and on how little evidence."""
     ratings = inputs.shared_ratings(spark, data_dir)
-    cells = ratings.join(NeighbourModel.fit(ratings).recommend(), PAIR, "full")
-    return cells.groupBy("movie_id").agg(
-        F.count("rating").alias("n_raters"),
-        F.count("rank").alias("n_listed"),
-        F.expr("count_if(rank = 1) AS n_first"),
-        F.expr("count(rank, rating) AS n_seen"),
-        F.expr("count_if(support = 1) AS n_single"),
-    )
+    return exposure(NeighbourModel.fit(ratings).recommend(), ratings)
+
+
+def _model(spark: SparkSession, data_dir: str, users: DataFrame | None = None) -> NeighbourModel:
+    return NeighbourModel.fit(inputs.shared_ratings(spark, data_dir), users=users)

@@ -1,27 +1,19 @@
 """Queries on who rates like whom."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tastemesh.functions.columns import pair_count
 from tastemesh.jobs import publishing
 from tastemesh.operators.approx_neighbours import approx_neighbour_lists
-from tastemesh.operators.graph import connected_groups, mutual_links
+from tastemesh.operators.graph import connected_groups, degrees, mutual_links
 from tastemesh.operators.histories import means_and_histories
-from tastemesh.operators.keyed import stack, top_per_key
 from tastemesh.operators.neighbours import NeighbourModel
+from tastemesh.operators.profiling import pair_census
 from tastemesh.operators.ratings import swap_roles
-from tastemesh.operators.similarity import (
-    Comparison,
-    both_directions,
-    list_entries,
-    similarity_to_user,
-)
+from tastemesh.operators.similarity import Comparison, list_entries, similarity_to_user
 from tastemesh.operators.titles import attach_titles
 from tastemesh.plans import inputs
-from tastemesh.settings import NEIGHBOURS
 from tastemesh.sources.tables import read_table
-from tastemesh.sources.workspace import checkpoint, scratch_folder
+from tastemesh.sources.workspace import scratch_folder
 
 CLOSE_NEIGHBOURS = 10
 
@@ -37,15 +29,9 @@ def user_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_pair_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of users by how many movies they share; those under ten stand together as 0.
-
-    Those are nearly all pairs, so they are counted by subtraction and never formed.
-    """
+    """All pairs of users by how many movies they share, which shows how few can be neighbours."""
     ratings = inputs.shared_ratings(spark, data_dir)
-    eligible = Comparison.of(ratings).similarities().groupBy("n_shared").count()
-    moved = eligible.selectExpr("stack(2, n_shared, count, 0L, -count) AS (n_shared, n)")
-    everyone = ratings.agg(F.lit(0).alias("n_shared"), pair_count(F.countDistinct("user_id")).alias("n"))
-    return moved.unionByName(everyone).groupBy("n_shared").agg(F.sum("n").alias("n_pairs"))
+    return pair_census(ratings, Comparison.of(ratings).similarities())
 
 
 def similarity_to_chosen_user(spark: SparkSession, data_dir: str, user_id: int = 3) -> DataFrame:
@@ -68,24 +54,15 @@ def approx_user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's 200 most similarly rated movies among those with ten raters in common."""
     model = NeighbourModel.fit(swap_roles(inputs.shared_ratings(spark, data_dir)))
-    similar = model.neighbours().toDF("movie_id", "rank", "similar_movie_id", "similarity", "n_shared")
+    names = {"user_id": "movie_id", "neighbour_id": "similar_movie_id"}
+    similar = model.neighbours().withColumnsRenamed(names)
     return attach_titles(similar, inputs.titles(spark, data_dir), "similar_movie_id")
 
 
 def neighbour_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users each user could choose, chooses and is chosen by: the isolated and the hubs."""
-    ratings = inputs.shared_ratings(spark, data_dir)
-    edges = both_directions(checkpoint(Comparison.of(ratings).similarities().drop("n_shared")))
-    chosen = top_per_key(edges, ["user_a"], "similarity", "user_b", NEIGHBOURS)
-    links = (
-        chosen.selectExpr("stack(2, user_a, user_b, 1, 0, user_b, user_a, 0, 1) AS (user_id, other, out, in)")
-        .groupBy("user_id", "other")
-        .agg(F.max("out").alias("n_neighbours"), F.max("in").alias("n_chosen_by"))
-        .withColumn("n_mutual", F.col("n_neighbours") * F.col("n_chosen_by"))
-    )
-    marks = [ratings.select("user_id"), edges.selectExpr("user_a AS user_id", "1 AS n_eligible"), links]
-    counts = ("n_eligible", "n_neighbours", "n_chosen_by", "n_mutual")
-    return stack(marks).groupBy("user_id").agg(*[F.expr(f"count_if({c} = 1) AS {c}") for c in counts])
+    """Each user's degrees in the neighbour graph, which show the isolated and the hubs."""
+    means, histories = means_and_histories(inputs.shared_ratings(spark, data_dir))
+    return degrees(means.select("user_id"), Comparison(histories).similarities())
 
 
 def taste_groups(spark: SparkSession, data_dir: str) -> DataFrame:

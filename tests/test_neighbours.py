@@ -2,11 +2,12 @@
 
 import pytest
 
+from tastemesh.operators.hybrid import hybrid_lists
 from tastemesh.operators.metrics import accuracy
 from tastemesh.operators.neighbours import NeighbourModel
 from tastemesh.operators.ratings import holdout_split
 from tastemesh.operators.similarity import Comparison, similarity_to_user
-from tastemesh.sources.tables import small_table
+from tastemesh.sources.tables import SCHEMAS, small_table
 from tests.support.compare import assert_same_rows, rows_of
 
 HISTORIES = {1: [4, 3], 2: [4, 3, 5], 3: [3, 4, 1, 2], 4: [5]}
@@ -82,7 +83,9 @@ def test_a_neighbour_without_weight_counts_but_does_not_score(spark):
     prediction = model.predict(ratings_of(spark, [(1, 3, 0.0)]))
     assert_same_rows(prediction.select("prediction", "weight", "n_raters"), [(3.0, 0.0, 1)])
     assert model.candidate_scores().isEmpty()
-    assert_same_rows(model.proposals(), [(1, 3, 1)])
+    users = small_table(spark, [(1, [2.0])], SCHEMAS["user_vectors"])
+    movies = small_table(spark, [(1, [9.0]), (3, [0.5])], SCHEMAS["movie_vectors"])
+    assert_same_rows(hybrid_lists(model, users, movies, rank=1), [(1, 1, 3, 1.0, 1)])
 
 
 def test_a_pair_keeps_its_side_of_the_split(spark):

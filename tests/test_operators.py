@@ -13,7 +13,7 @@ from tastemesh.functions import arrays
 from tastemesh.jobs.reports import with_best_movie_line
 from tastemesh.operators.feedback import first_feedback
 from tastemesh.operators.graph import connected_groups
-from tastemesh.operators.popular import fill_with_popular
+from tastemesh.operators.lists import fill_with_popular
 from tastemesh.operators.retrieval import best_movies, top_movies
 from tastemesh.sources.tables import SCHEMAS, small_table
 from tests.support.compare import assert_same_rows

@@ -96,6 +96,11 @@ SPLITTING = [
     vectors.best_movie_report,
     streams.stream_user_means,
 ]
+WITH_ONE_PROLIFIC_USER = [
+    recommendations.unseen_recommendations,
+    recommendations.recommendation_explanations,
+    recommendations.hybrid_recommendations,
+]
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
@@ -108,12 +113,24 @@ def test_splitting_the_work_changes_nothing(spark, built_dir, tight_limits, quer
     assert_matches_sql(query(spark, built_dir), built_dir, STATEMENTS[query])
 
 
+@pytest.mark.parametrize("query", WITH_ONE_PROLIFIC_USER)
+def test_excerpts_of_a_long_history_change_nothing(spark, built_dir, configure, query):
+    configure({"spark.tastemesh.history_ratings": 40})
+    assert_matches_sql(query(spark, built_dir), built_dir, STATEMENTS[query])
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_empty_tables(spark, tmp_path, query):
     empty = write_folder(tmp_path)
     assert_matches_sql(query(spark, empty), empty, STATEMENTS[query])
 
 
+def test_degrees_where_lists_are_cut(spark, medium_dir):
+    degrees = similarity.neighbour_degrees(spark, medium_dir)
+    assert not degrees.where("n_eligible > n_neighbours").isEmpty()
+    assert_matches_sql(degrees, medium_dir, similarity_sql.NEIGHBOUR_DEGREES)
+
+
 def test_text_report_reads_back_the_titles(spark, data_dir):
     report = recommendations.recommendation_text_report(spark, data_dir)
     assert_matches_sql(report.drop("line"), data_dir, recommendations_sql.REPORTED_TITLES)

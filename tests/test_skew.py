@@ -63,6 +63,15 @@ def test_a_prolific_neighbour_and_a_hot_requester_are_split(spark, ratings, conf
     assert max(tile_sizes["histories"] + tile_sizes["marked"]) < 1_200
 
 
+def test_a_prolific_neighbour_is_not_sent_whole_to_every_block(ratings, tile_sizes):
+    model = NeighbourModel.fit(ratings)
+    lists = model.recommend(unseen=True)
+    assert sum(tile_sizes["histories"]) < 1.5 * ratings.count()
+    assert lists.where("user_id >= 0 AND score > 4.99 AND support = 1").count() == 5 * USERS
+    model.predict(ratings)
+    assert sum(tile_sizes["histories"]) < 1.5 * ratings.count()
+
+
 def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark, configure):
     configure(
         {
