@@ -25,9 +25,19 @@ from tastemesh.sources.text import is_table, read_lines
 from tastemesh.sources.versions import VersionedFolder
 from tastemesh.sources.workspace import checkpoint, scratch_folder
 
-_PLANS = (ingestion, profiling, similarity, recommendations, evaluation, factorisation, vectors, streams)
+_PLANS = (
+    ingestion,
+    profiling,
+    similarity,
+    recommendations,
+    evaluation,
+    factorisation,
+    vectors,
+    streams,
+)
 _RATINGS_FILE = "CSV lines that begin with user, movie and rating"
 _RATINGS = f"{_RATINGS_FILE}, or a .parquet log of ratings"
+_MOVIES = "CSV lines that begin with movie and title"
 _MATRIX = "dense CSV without a header: a line for each user, a field for each movie"
 
 
@@ -85,7 +95,8 @@ def _factorise_ratings(spark, options):
 
 def _train(spark, options):
     """Factorise sparse ratings of any size, continuing from whatever the output folder holds."""
-    training.train_resumably(_read_ratings(spark, options.ratings), options.output, *_model(options))
+    ratings = _read_ratings(spark, options.ratings)
+    training.train_resumably(ratings, options.output, *_model(options))
 
 
 def _query(spark, options):
@@ -116,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(run=run)
         return own
 
-    recommend = command("recommend", _recommend, ratings=_RATINGS_FILE, movies="CSV lines of id and title")
+    recommend = command("recommend", _recommend, ratings=_RATINGS_FILE, movies=_MOVIES)
     recommend.add_argument(
         "--users",
         type=int,

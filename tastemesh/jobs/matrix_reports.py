@@ -74,7 +74,10 @@ def report_best_movies(
         return _write_picks(best_movies(users, movies, ratings), folder)
 
 
-def _train(matrix: DenseMatrix, loss: AllCells, iterations: int) -> tuple[DataFrame, Fit, DataFrame]:
+def _train(
+    matrix: DenseMatrix, loss: AllCells, iterations: int
+) -> tuple[DataFrame, Fit, DataFrame]:
+    """The matrix as ratings, the last fit, and the curve of errors."""
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     ratings = checkpoint(matrix.ratings_with_shape())

@@ -51,7 +51,9 @@ def load_model(spark: SparkSession, output: str, k: int = NEIGHBOURS) -> Neighbo
     return NeighbourModel(*tables, k).nearest(k)
 
 
-def publish_similarities(ratings: DataFrame, output: str, min_overlap: int = MIN_OVERLAP) -> DataFrame:
+def publish_similarities(
+    ratings: DataFrame, output: str, min_overlap: int = MIN_OVERLAP
+) -> DataFrame:
     """Store the similarity of every eligible pair of users, and return the stored table."""
     pairs = Comparison.of(ratings, min_overlap).similarities()
     return VersionedFolder(ratings.sparkSession, output).write_table(pairs)
@@ -78,7 +80,8 @@ def refresh_similarities(
 
 
 def _check_and_fingerprint(ratings: DataFrame) -> str:
-    pairs = ratings.groupBy(PAIR).agg(F.count("*").alias("n"), F.max(F.xxhash64(*RATING)).alias("hash"))
+    digest = F.max(F.xxhash64(*RATING)).alias("hash")
+    pairs = ratings.groupBy(PAIR).agg(F.count("*").alias("n"), digest)
     repeated, fingerprint = pairs.selectExpr("count_if(n > 1)", "hex(bit_xor(hash))").first()
     if repeated:
         raise ValueError(f"{repeated} user and movie pairs are rated more than once")

@@ -54,7 +54,11 @@ def train_resumably(
 
 
 def retrain(
-    ratings: DataFrame, movies: DataFrame, output: str, loss: AllCells = AllCells(), iterations: int = 3
+    ratings: DataFrame,
+    movies: DataFrame,
+    output: str,
+    loss: AllCells = AllCells(),
+    iterations: int = 3,
 ) -> DataFrame:
     """Train briefly from given movie vectors, and save the result as a new version.
 
@@ -83,7 +87,8 @@ def train_until_converged(
         if converged or rmse is None:
             break
         previous = rmse
-    return fit, small_table(ratings.sparkSession, curve, "iteration int, rmse double, converged boolean")
+    schema = "iteration int, rmse double, converged boolean"
+    return fit, small_table(ratings.sparkSession, curve, schema)
 
 
 def read_curve(spark: SparkSession, output: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tastemesh.sources.workspace import checkpoint
 
 
 def fit_centres(vectors: DataFrame, k: int, **options) -> np.ndarray:
-    """At most ``k`` centres of a non-empty table of vectors. The options are those of ``KMeans``."""
+    """At most ``k`` centres of a non-empty table of vectors. Options go to ``KMeans``."""
     points = vectors.select(array_to_vector("features").alias("features"))
     return np.array(KMeans(k=k, seed=SEED, **options).fit(points).clusterCenters())
 

@@ -66,7 +66,9 @@ def gram_rows(vectors: DataFrame, rank: int = RANK) -> DataFrame:
     )
 
 
-def regularised_gram(vectors: DataFrame, rank: int = RANK, reg: float = REGULARISATION) -> DataFrame:
+def regularised_gram(
+    vectors: DataFrame, rank: int = RANK, reg: float = REGULARISATION
+) -> DataFrame:
     """(row_no, col_no, entry) of ``F'F + reg * n_vectors * I``."""
     cells = gram_rows(vectors, rank).selectExpr("*", "posexplode(entries) AS (col_no, entry)")
     ridge = F.when(F.col("row_no") == F.col("col_no"), reg * F.col("n_vectors")).otherwise(0.0)
@@ -113,15 +115,15 @@ def score_pairs(
 
     The score is null unless the status is ``scored``; the others say what is missing.
     """
-    with_user = lookup(pairs, users.selectExpr("user_id", "features AS x"), "user_id", "left")
-    with_both = lookup(with_user, movies.selectExpr("movie_id", "features AS y"), "movie_id", "left")
+    rows = lookup(pairs, users.selectExpr("user_id", "features AS x"), "user_id", "left")
+    rows = lookup(rows, movies.selectExpr("movie_id", "features AS y"), "movie_id", "left")
     status = (
         F.when(~has_ids(), "invalid")
         .when(F.isnull("x"), "unknown_user")
         .when(F.isnull("y"), "unknown_movie")
         .otherwise("scored")
     )
-    return with_both.select(*pairs.columns, status.alias("status"), dot("x", "y", rank).alias("score"))
+    return rows.select(*pairs.columns, status.alias("status"), dot("x", "y", rank).alias("score"))
 
 
 @dataclass(frozen=True)
@@ -178,5 +180,6 @@ def reconstruction_report(
     return small_table(
         ratings.sparkSession,
         [(*counts, whole.rmse, rated.rmse, whole.objective)],
-        "n_users long, n_movies long, n_rated long, rmse double, rated_rmse double, objective double",
+        "n_users long, n_movies long, n_rated long, "
+        "rmse double, rated_rmse double, objective double",
     )

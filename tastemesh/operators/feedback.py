@@ -34,7 +34,8 @@ def first_feedback(
 
     later_slots = Window.partitionBy(PAIR).orderBy(F.desc("slot"))
     later_slots = later_slots.rowsBetween(Window.unboundedPreceding, -1)
-    carried = moments.groupBy(*PAIR, "slot").agg(F.min(F.min("answer")).over(later_slots).alias("next"))
+    slots = moments.groupBy(*PAIR, "slot").agg(F.min("answer").alias("first"))
+    carried = slots.withColumn("next", F.min("first").over(later_slots))
     rest_of_slot = Window.partitionBy(*PAIR, "slot").orderBy(F.desc("moment"))
     answers = moments.join(carried, [*PAIR, "slot"]).select(
         *PAIR,

@@ -56,7 +56,7 @@ def list_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def exposure(lists: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Each movie's raters and listings, and how many are first, seen, or on one neighbour's word."""
+    """Each movie's raters and listings, and how many are first, seen, or on a single vote."""
     return (
         ratings.join(lists, PAIR, "full")
         .groupBy("movie_id")

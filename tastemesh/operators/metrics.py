@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.keyed import lookup, stack
-from tastemesh.operators.ratings import PAIR, rating_means
+from tastemesh.operators.ratings import PAIR
 from tastemesh.settings import LIKED_RATING, LIST_LENGTH
 
 
@@ -37,7 +37,7 @@ def with_baselines(pairs: DataFrame, train: DataFrame) -> DataFrame:
     """
     rows = pairs.withColumn("global_mean", train.agg(F.avg("rating")).scalar())
     for side in ("user", "movie"):
-        means = rating_means(train, f"{side}_id").selectExpr(f"{side}_id", f"mean_rating {side}_mean")
+        means = train.groupBy(f"{side}_id").agg(F.avg("rating").alias(f"{side}_mean"))
         rows = lookup(rows, means, f"{side}_id", "left")
     return rows.withColumns(
         {

@@ -62,4 +62,5 @@ def _shift_level(rows: DataFrame, offsets: DataFrame, key: str) -> DataFrame:
 
 
 def _centred_vectors(ids: DataFrame, rank: int) -> DataFrame:
-    return random_vectors(ids, rank).withColumn("features", F.transform("features", lambda x: x - 0.5))
+    centred = F.transform("features", lambda x: x - 0.5)
+    return random_vectors(ids, rank).withColumn("features", centred)

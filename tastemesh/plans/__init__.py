@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder. Each takes (spark, data_dir) and returns a DataFrame.
 
 A query that has to write does so in a fresh folder under ``spark.checkpoint.dir``; to choose the
-folder, call its job. A module ``<name>_sql`` restates the queries of ``<name>`` in plain DuckDB SQL,
+folder, call its job. A module ``<name>_sql`` restates the queries of ``<name>`` in DuckDB SQL,
 which the tests hold them to.
 """

@@ -16,7 +16,9 @@ ERROR_CURVE = sql.with_tables(
     sql.model("train"),
     " sizes AS (SELECT range::INT AS k FROM range(10, 201, 10))",
     sql.predictions("(FROM held_out CROSS JOIN sizes)", counts="v.rank <= a.k"),
-    f"SELECT k, count(rating) AS n, {sql.RMSE} FROM sizes LEFT JOIN predictions USING (k) GROUP BY 1",
+    f"""
+    SELECT k, count(rating) AS n, {sql.RMSE}
+    FROM sizes LEFT JOIN predictions USING (k) GROUP BY 1""",
 )
 
 VALIDATION_ERRORS = sql.with_tables(
@@ -32,13 +34,16 @@ PREDICTIONS_AND_MEANS = sql.with_tables(
     SELECT rating, prediction, mean_rating AS user_mean, movie_mean,
            (SELECT avg(rating) FROM train) AS global_mean
     FROM predictions LEFT JOIN means USING (user_id)
-    LEFT JOIN (SELECT movie_id, avg(rating) AS movie_mean FROM train GROUP BY 1) USING (movie_id)""",
+    LEFT JOIN (SELECT movie_id, avg(rating) AS movie_mean FROM train GROUP BY 1)
+        USING (movie_id)""",
 )
 
 ACCURACY_BY_MODEL = sql.with_tables(
     f" inputs AS ({PREDICTIONS_AND_MEANS})",
     _union(
-        f"SELECT '{name}' AS model, {sql.ACCURACY} FROM (SELECT rating, {guess} AS prediction FROM inputs)"
+        f"""
+        SELECT '{name}' AS model, {sql.ACCURACY}
+        FROM (SELECT rating, {guess} AS prediction FROM inputs)"""
         for name, guess in {
             "neighbours": "prediction",
             "user_mean": "coalesce(user_mean, global_mean)",

@@ -81,7 +81,8 @@ def als_unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unrated titles for every user, from a factorisation of the whole rating log."""
     ratings = inputs.shared_ratings(spark, data_dir)
     fit = factorise(ratings)
-    return attach_titles(top_movies(fit.users(), fit.movies(), ratings), inputs.titles(spark, data_dir))
+    lists = top_movies(fit.users(), fit.movies(), ratings)
+    return attach_titles(lists, inputs.titles(spark, data_dir))
 
 
 def als_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,8 @@ def als_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     train, validation = inputs.split(spark, data_dir)
     fit = factorise(train)
     measured = fit.users().join(liked(validation).select("user_id").distinct(), "user_id")
-    return ranking_quality(top_movies(measured, fit.movies(), train), validation).drop("recall_at_5")
+    lists = top_movies(measured, fit.movies(), train)
+    return ranking_quality(lists, validation).drop("recall_at_5")
 
 
 def als_parameter_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ REJECTED_LINES = sql.with_tables(
         FROM matrix_lines ANTI JOIN matrix_rows USING (line_offset))""",
     """
     SELECT source, line_key,
-           if(regexp_full_match(coalesce(line, ''), '[[:space:]]*'), 'blank', reason) AS reason, line
+           if(regexp_full_match(coalesce(line, ''), '[[:space:]]*'), 'blank', reason) AS reason,
+           line
     FROM rejected""",
 )
 
@@ -50,4 +51,4 @@ DENSE_PANEL_MATRIX = sql.with_tables(
     GROUP BY user_id""",
 )
 
-MERGED_RATINGS = sql.with_tables(sql.current_ratings(), sql.CHANGED_RATINGS, "SELECT * FROM changed")
+MERGED_RATINGS = sql.with_tables(sql.current_ratings(), sql.CHANGED_RATINGS, "FROM changed")

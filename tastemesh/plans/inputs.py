@@ -21,7 +21,9 @@ def shared_ratings(spark: SparkSession, data_dir: str, table: str = "ratings") -
     return checkpoint(ratings(spark, data_dir, table))
 
 
-def split(spark: SparkSession, data_dir: str, table: str = "ratings") -> tuple[DataFrame, DataFrame]:
+def split(
+    spark: SparkSession, data_dir: str, table: str = "ratings"
+) -> tuple[DataFrame, DataFrame]:
     """The training and validation parts of a log's current ratings."""
     return holdout_split(ratings(spark, data_dir, table))
 
@@ -33,7 +35,8 @@ def file_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def matrix_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix file as ratings that span all of its kept lines and columns."""
-    return checkpoint(DenseMatrix.read(spark, table_path(data_dir, "matrix_lines")).ratings_with_shape())
+    matrix = DenseMatrix.read(spark, table_path(data_dir, "matrix_lines"))
+    return checkpoint(matrix.ratings_with_shape())
 
 
 def titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,4 +155,5 @@ MATRIX_ROWS = f"""
         FROM matrix_fields WHERE len(cells) = len(fields)),
     matrix_rows AS (
         SELECT * FROM numeric_rows WHERE len(cells) = (
-            SELECT len(cells) FROM numeric_rows GROUP BY 1 ORDER BY count(*) DESC, 1 DESC LIMIT 1))"""
+            SELECT len(cells) FROM numeric_rows
+            GROUP BY 1 ORDER BY count(*) DESC, 1 DESC LIMIT 1))"""

@@ -5,7 +5,8 @@ from tastemesh.plans.evaluation_sql import ERROR_CURVE
 
 _MODEL = (sql.current_ratings(), sql.model("latest"))
 _UNSEEN_LISTS = sql.lists("scores ANTI JOIN latest USING (user_id, movie_id)")
-_TITLED = "SELECT user_id, rank, movie_id, score, title FROM lists LEFT JOIN titles USING (movie_id)"
+_TITLED = """
+    SELECT user_id, rank, movie_id, score, title FROM lists LEFT JOIN titles USING (movie_id)"""
 
 TITLED_LISTS_FROM_FILES = sql.with_tables(
     sql.FILE_RATINGS,
@@ -60,7 +61,8 @@ EXPLANATIONS = sql.with_tables(
     """
     SELECT user_id, lists.rank, row_number() OVER (
                PARTITION BY user_id, movie_id
-               ORDER BY round(similarity * rating / weight, 9) DESC, neighbour_id)::INT AS reason_no,
+               ORDER BY round(similarity * rating / weight, 9) DESC, neighbour_id
+           )::INT AS reason_no,
            movie_id, neighbour_id, similarity, rating, similarity * rating / weight AS contribution
     FROM lists JOIN votes USING (user_id, movie_id) QUALIFY reason_no <= 3""",
 )
@@ -88,7 +90,8 @@ HYBRID_LISTS = sql.with_tables(
     proposed AS (
         SELECT user_id, movie_id, support, list_dot_product(x.features, y.features) AS score
         FROM (SELECT user_id, movie_id, count(*)::INT AS support FROM votes GROUP BY 1, 2)
-        ANTI JOIN latest USING (user_id, movie_id) JOIN x USING (user_id) JOIN y USING (movie_id))""",
+        ANTI JOIN latest USING (user_id, movie_id)
+        JOIN x USING (user_id) JOIN y USING (movie_id))""",
     sql.lists("proposed"),
     "SELECT user_id, rank, movie_id, score, support FROM lists",
 )
@@ -102,7 +105,8 @@ LIST_CHANGES = sql.with_tables(
     SELECT user_id, movie_id, 'added' AS change_kind, rank
     FROM later ANTI JOIN earlier USING (user_id, movie_id)
     UNION ALL
-    SELECT user_id, movie_id, 'removed', rank FROM earlier ANTI JOIN later USING (user_id, movie_id)""",
+    SELECT user_id, movie_id, 'removed', rank
+    FROM earlier ANTI JOIN later USING (user_id, movie_id)""",
 )
 
 EXPOSURE = sql.with_tables(

@@ -32,7 +32,8 @@ def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's rating count and mean, kept while ratings are added, corrected and withdrawn."""
-    return ratings.track_user_means(*_log_and_changes(spark, data_dir), scratch_folder(spark, "means"))
+    log, changes = _log_and_changes(spark, data_dir)
+    return ratings.track_user_means(log, changes, scratch_folder(spark, "means"))
 
 
 def stream_daily_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,5 +51,7 @@ DAILY_ACCURACY = sql.with_tables(
     sql.current_ratings(),
     sql.model("latest"),
     sql.predictions(_NEW_RATINGS),
-    f"SELECT {sql.utc_date('changed_at')} AS changed_on, {sql.ACCURACY} FROM predictions GROUP BY 1",
+    f"""
+    SELECT {sql.utc_date("changed_at")} AS changed_on, {sql.ACCURACY}
+    FROM predictions GROUP BY 1""",
 )

@@ -54,6 +54,7 @@ BEST_MOVIE_LINES = sql.with_tables(
         FROM cells GROUP BY 1)""",
     """
     SELECT *, printf('The movie predicted for user_id %d: for movie_id %d: Predicted rating is %s ',
-                     user_id, movie_id, replace(printf('%.6f', score), '-0.000000', '0.000000')) AS line
+                     user_id, movie_id, replace(printf('%.6f', score), '-0.000000', '0.000000')
+           ) AS line
     FROM best""",
 )

@@ -73,7 +73,8 @@ class UpsertTable:
         touched = batches.select(self._key)
         contested = snapshot.join(touched, self._key, "left_semi").unionByName(batches)
         untouched = snapshot.join(touched, self._key, "left_anti")
-        return untouched.unionByName(last_per_key(contested, self._key, self._order)).drop("batch_no")
+        winners = last_per_key(contested, self._key, self._order)
+        return untouched.unionByName(winners).drop("batch_no")
 
     def batch(self, batch_no: int) -> DataFrame:
         """The rows of one stored batch."""

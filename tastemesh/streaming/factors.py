@@ -4,7 +4,7 @@ Both start from a static log and follow a stream of changes. ``every`` is explai
 ``runner.run_streams``. Each job returns its vectors once it has ended.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.operators.factors import gram_of, refit, vectors_for
 from tastemesh.operators.losses import AllCells
@@ -26,7 +26,7 @@ def fold_in_users(
     """Refit a user's vector whenever their ratings change, with the movie vectors held fixed."""
     spark = log.sparkSession
     ratings = RatingTable(spark, f"{output}/ratings")
-    vectors = UpsertTable(spark, f"{output}/user_factors", SCHEMAS["user_vectors"], ["user_id"])
+    vectors = _vector_table(spark, output, "user")
     ratings.seed(log)
     gram = gram_of(movies, loss.rank)
 
@@ -57,10 +57,7 @@ def train_online(
     """
     spark = log.sparkSession
     ratings = RatingTable(spark, f"{output}/ratings")
-    tables = {
-        side: UpsertTable(spark, f"{output}/{side}_factors", SCHEMAS[f"{side}_vectors"], [f"{side}_id"])
-        for side in ("user", "movie")
-    }
+    tables = {side: _vector_table(spark, output, side) for side in ("user", "movie")}
     ratings.seed(log)
     tables["user"].seed(users)
     tables["movie"].seed(movies)
@@ -77,3 +74,8 @@ def train_online(
 
     run_batches(changes, update, output, every)
     return tables["user"].read(), tables["movie"].read()
+
+
+def _vector_table(spark: SparkSession, output: str, side: str) -> UpsertTable:
+    schema = SCHEMAS[f"{side}_vectors"]
+    return UpsertTable(spark, f"{output}/{side}_factors", schema, [f"{side}_id"])

@@ -21,7 +21,7 @@ from tastemesh.sources.upserts import UpsertTable
 from tastemesh.sources.workspace import checkpoint
 from tastemesh.streaming.runner import run_batches, run_streams
 
-LATEST_ARRIVAL_DAYS = 7
+LATEST_ARRIVAL_SECONDS = 7 * SECONDS_PER_DAY
 
 
 def ingest_lines(lines: DataFrame, output: str, every: str | None = None) -> tuple[DataFrame, ...]:
@@ -83,11 +83,12 @@ def count_daily_ratings(log: DataFrame, output: str, every: str | None = None) -
     the state: once a rating of some moment has arrived, none from over a week before it can count.
     """
     delay = F.unix_micros("received_at") - F.unix_micros("rated_at")
-    kept = usable_ratings(log).where(delay <= LATEST_ARRIVAL_DAYS * SECONDS_PER_DAY * MICROS_PER_SECOND)
+    kept = usable_ratings(log).where(delay <= LATEST_ARRIVAL_SECONDS * MICROS_PER_SECOND)
     # Ratings from clocks that run ahead count, but must not push the watermark past honest ones.
-    honest = kept.where(delay >= 0).withWatermark("rated_at", f"{LATEST_ARRIVAL_DAYS} days 1 second")
     daily = (
-        honest.unionByName(kept.where(delay < 0))
+        kept.where(delay >= 0)
+        .withWatermark("rated_at", f"{LATEST_ARRIVAL_SECONDS + 1} seconds")
+        .unionByName(kept.where(delay < 0))
         .select(*RATING, "rated_at")
         .dropDuplicates()
         .groupBy("movie_id", F.window("rated_at", "1 day"))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def run_streams(writers: dict[str, DataStreamWriter], output: str, every: str | None = None) -> None:
+def run_streams(
+    writers: dict[str, DataStreamWriter], output: str, every: str | None = None
+) -> None:
     """Run streams, each from where it last stopped, until all end or one fails.
 
     Args:

@@ -20,8 +20,12 @@ from tastemesh.sources.upserts import UpsertTable
 from tastemesh.sources.workspace import checkpoint
 from tastemesh.streaming.runner import run_batches
 
-_REQUESTS = "request_id long, user_id long, movie_id long"
+_ASKED = "request_id long, user_id long, movie_id long"
+_REQUESTS = f"{_ASKED}, requested_at timestamp"
+_ANSWERS = f"{_ASKED}, status string, score double"
+_MATCHES = f"{_ASKED}, change_id long, rating double, delay_seconds long"
 _FEEDBACK = "change_id long, user_id long, movie_id long, rating double, changed_at timestamp"
+_DAILY_ERRORS = "changed_on date, n long, squared double, absolute double"
 
 
 def answer_requests(
@@ -33,8 +37,7 @@ def answer_requests(
     rank: int = RANK,
 ) -> DataFrame:
     """Append one answer for each request id, scored from fixed vectors; see ``score_pairs``."""
-    schema = f"{_REQUESTS}, status string, score double"
-    answers = UpsertTable(users.sparkSession, f"{output}/answers", schema, ["request_id"])
+    answers = UpsertTable(users.sparkSession, f"{output}/answers", _ANSWERS, ["request_id"])
 
     def answer(rows: DataFrame, batch_no: int) -> None:
         answers.upsert(score_pairs(answers.absent(rows), users, movies, rank), batch_no)
@@ -52,30 +55,27 @@ def match_feedback(
     either stream. Only stored rows within a week of a batch's own times are read.
     """
     spark = requests.sparkSession
-    asked = UpsertTable(spark, f"{output}/requests", f"{_REQUESTS}, requested_at timestamp", ["request_id"])
+    asked = UpsertTable(spark, f"{output}/requests", _REQUESTS, ["request_id"])
     rated = UpsertTable(spark, f"{output}/feedback", _FEEDBACK, ["change_id"])
-    schema = f"{_REQUESTS}, change_id long, rating double, delay_seconds long"
-    matches = UpsertTable(spark, f"{output}/matches", schema, ["request_id"])
+    matches = UpsertTable(spark, f"{output}/matches", _MATCHES, ["request_id"])
 
     def match(rows: DataFrame, batch_no: int) -> None:
         rows = checkpoint(rows)
-        asked.upsert(asked.absent(rows.where("request_id IS NOT NULL")), batch_no)
-        rated.upsert(rated.absent(rows.where("change_id IS NOT NULL")), batch_no)
         moment = F.unix_seconds(F.coalesce("requested_at", "changed_at"))
-        first, last = rows.agg(F.min(moment), F.max(moment)).first()
-        if first is None:
+        start, end = rows.agg(F.min(moment) - FEEDBACK_SECONDS, F.max(moment) + 1).first()
+        if start is None:
             return
-        span = [
-            F.timestamp_seconds(F.lit(second))
-            for second in (first - FEEDBACK_SECONDS, last + 1, last + 1 + FEEDBACK_SECONDS)
-        ]
-        pairs = rows.select(PAIR).distinct()
-        affected = asked.appended().where(F.col("requested_at").between(span[0], span[1]))
-        feedback = rated.appended().where(F.col("changed_at").between(span[0], span[2]))
-        matches.upsert(
-            first_feedback(affected.join(pairs, PAIR, "left_semi"), feedback.join(pairs, PAIR, "left_semi")),
-            batch_no,
-        )
+        asked.upsert(asked.absent(rows.where("request_id IS NOT NULL")), batch_no)
+        rated.upsert(rated.absent(rows.where("change_id IS NOT NULL")), batch_no)
+
+        def nearby(table: UpsertTable, column: str, until: int) -> DataFrame:
+            span = [F.timestamp_seconds(F.lit(second)) for second in (start, until)]
+            stored = table.appended().where(F.col(column).between(*span))
+            return stored.join(pairs, PAIR, "left_semi")
+
+        pairs = checkpoint(rows.select(PAIR).distinct())
+        feedback = nearby(rated, "changed_at", end + FEEDBACK_SECONDS)
+        matches.upsert(first_feedback(nearby(asked, "requested_at", end), feedback), batch_no)
 
     run_batches(stack([requests.where(has_ids()), new_ratings(changes)]), match, output, every)
     return matches.read()
@@ -87,8 +87,7 @@ def watch_accuracy(
     """Keep a fixed model's ``n``, ``rmse`` and ``mae`` on new ratings, by their UTC day."""
     spark = model.lists.sparkSession
     seen = UpsertTable(spark, f"{output}/ratings", _FEEDBACK, ["change_id"])
-    schema = "changed_on date, n long, squared double, absolute double"
-    daily = UpsertTable(spark, f"{output}/daily", schema, ["changed_on"])
+    daily = UpsertTable(spark, f"{output}/daily", _DAILY_ERRORS, ["changed_on"])
 
     def score(rows: DataFrame, batch_no: int) -> None:
         seen.upsert(seen.absent(rows), batch_no)

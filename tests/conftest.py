@@ -10,19 +10,21 @@ from tastemesh.settings import Limits
 from tests.support import tables
 
 BUILT = "built"
+DEFAULT_TABLES = f"sf0.001,{BUILT}"
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default=f"sf0.001,{BUILT}",
+        default=DEFAULT_TABLES,
         help=f"folders under TEST_DATA_DIR to check the queries on; '{BUILT}' is the tests' own",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("tables").split(","), indirect=True)
+        names = metafunc.config.getoption("tables", DEFAULT_TABLES).split(",")
+        metafunc.parametrize("data_dir", names, indirect=True)
 
 
 @pytest.fixture(scope="session")

@@ -49,7 +49,8 @@ def _order(row: tuple) -> tuple:
 
 def _close(found, wanted, tolerance: float) -> bool:
     if isinstance(found, list | tuple) and isinstance(wanted, list | tuple):
-        return len(found) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(found, wanted))
+        elements = (_close(*pair, tolerance) for pair in zip(found, wanted))
+        return len(found) == len(wanted) and all(elements)
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return found == wanted

@@ -21,7 +21,7 @@ class Matrix:
 
     @classmethod
     def of(cls, cells: list[tuple], users=None, movies=None) -> "Matrix":
-        """From (user, movie, rating) rows. Those outside the given users and movies are left out."""
+        """From (user, movie, rating) rows, without those outside the given users and movies."""
         users = sorted({cell[0] for cell in cells} if users is None else users)
         movies = sorted({cell[1] for cell in cells} if movies is None else movies)
         row, column = ({key: no for no, key in enumerate(ids)} for ids in (users, movies))
@@ -81,7 +81,8 @@ class Matrix:
 
 def solve(values: np.ndarray, fixed: np.ndarray, reg: float = 0.001) -> np.ndarray:
     """One side's vectors, with the other side's fixed."""
-    return values @ fixed @ np.linalg.inv(fixed.T @ fixed + reg * len(fixed) * np.eye(fixed.shape[1]))
+    ridge = reg * len(fixed) * np.eye(fixed.shape[1])
+    return values @ fixed @ np.linalg.inv(fixed.T @ fixed + ridge)
 
 
 def random_start(ids, rank: int = 15) -> np.ndarray:
@@ -90,9 +91,9 @@ def random_start(ids, rank: int = 15) -> np.ndarray:
     return np.array([[int(d.hexdigest()[:8], 16) / 2**32 for d in row] for row in digests])
 
 
-def factor_rows(ids, vectors: np.ndarray, *prefix) -> list[tuple]:
+def factor_rows(ids, vectors, *prefix) -> list[tuple]:
     """(*prefix, id, factor_no, weight) for each element."""
-    return [(*prefix, key, *item) for key, row in zip(ids, vectors.tolist()) for item in enumerate(row)]
+    return [(*prefix, key, *item) for key, row in zip(ids, vectors) for item in enumerate(row)]
 
 
 def read_cells(data_dir: str, table: str = "latest", log: str = "ratings") -> list[tuple]:

@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. All of it, the corrupted lines included, is made up for the tests."""
+"""Small tables full of odd rows. All of it, corrupted lines too, is made up for the tests."""
 
 import math
 import random
@@ -93,11 +93,12 @@ def _cells(rng: random.Random) -> list[tuple]:
     """Two overlapping circles, twins, constant and negative raters, a critic, and casual users."""
     pools = [-2, *range(1, 31)], [HIT, *range(25, 55), LARGEST_ID]
     histories = {
-        user: {movie: rng.choice(STARS) for movie in rng.sample(pools[user % 2], rng.randint(9, 31))}
+        user: {no: rng.choice(STARS) for no in rng.sample(pools[user % 2], rng.randint(9, 31))}
         for user in [-5, *range(1, 41), LARGEST_ID]
     }
     histories |= {twin: dict(histories[2]) for twin in (41, 42)}
-    histories |= {50 + no: dict.fromkeys(pools[0], value) for no, value in enumerate([0.0, 4.0, -1.0])}
+    for user, constant in enumerate([0.0, 4.0, -1.0], 50):
+        histories[user] = dict.fromkeys(pools[0], constant)
     histories[CRITIC] = {movie: rng.choice([*STARS, 0.49, 3.7, 7.0]) for movie in range(1, 160)}
     histories |= {user: {HIT: rng.choice(STARS), user % 60: 3.0} for user in range(100, 220)}
     return [(user, *cell) for user, history in histories.items() for cell in history.items()]
@@ -176,7 +177,8 @@ def _rating_lines(cells: list[tuple]) -> list[tuple]:
 
 def _movie_lines() -> list[tuple]:
     header = "movieId,title,genres"
-    titles = ['"Harbour, The"', '"Say ""Hi"", Again",X', "", '""', ' "Spaced, Out"', 'In"side', "a\\,b"]
+    titles = ['"Harbour, The"', '"Say ""Hi"", Again",X', "", '""']
+    titles += [' "Spaced, Out"', 'In"side', "a\\,b"]
     lines = [f"{movie},Film {movie},Drama" for movie in range(1, 50)]
     lines += [f" +{movie} ,{title}" for movie, title in enumerate(titles * 3, 1)]
     return list(enumerate([header, *lines, *BAD_MOVIE_LINES, header], 1))

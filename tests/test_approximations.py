@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tastemesh.operators.approx_neighbours import approx_neighbour_lists
+from tastemesh.operators.ratings import RATING
 from tastemesh.operators.similarity import Comparison, list_entries
 from tastemesh.operators.tuning import estimated_error_curve
 from tastemesh.plans import (
@@ -40,10 +41,11 @@ def test_activity_quantiles(spark, any_dir):
 
 
 def test_approximate_neighbours(spark, any_dir):
-    pairs = {row[:2]: row[2:] for row in rows_of(run_sql(any_dir, similarity_sql.USER_SIMILARITIES))}
+    exact = rows_of(run_sql(any_dir, similarity_sql.USER_SIMILARITIES))
+    pairs = {frozenset(row[:2]): row[2:] for row in exact}
     truth = {(row[0], row[2]) for row in rows_of(run_sql(any_dir, similarity_sql.USER_NEIGHBOURS))}
     rows = rows_of(similarity.approx_user_neighbours(spark, any_dir))
-    assert np.allclose([row[3:] for row in rows], [pairs[min(row[:2]), max(row[:2])] for row in rows])
+    assert np.allclose([row[3:] for row in rows], [pairs[frozenset(row[:2])] for row in rows])
     assert len(truth & {row[:2] for row in rows}) >= 0.9 * len(truth)
     assert len({row[0] for row in rows}) >= 0.9 * len({user for user, _ in truth})
     _assert_ranked([(user, rank, other, value) for user, other, rank, value, _ in rows])
@@ -52,7 +54,7 @@ def test_approximate_neighbours(spark, any_dir):
 def test_neighbour_search_widens_when_rare_movies_find_nobody(spark):
     shared = [(user, movie, 1.0 + user * movie % 4) for user in range(12) for movie in range(10)]
     private = [(user, 100 * (user + 1) + no, 3.0) for user in range(12) for no in range(30)]
-    exact = Comparison.of(spark.createDataFrame(shared + private, ["user_id", "movie_id", "rating"]))
+    exact = Comparison.of(spark.createDataFrame(shared + private, RATING))
     found = rows_of(list_entries(approx_neighbour_lists(exact.histories)))
     assert len(found) == 12 * 11
     assert_same_rows(found, list_entries(exact.neighbour_lists()))
@@ -80,7 +82,7 @@ def test_index_copes_with_shapeless_vectors_copies_and_users_who_saw_nearly_all(
     rng = np.random.default_rng(3)
     movies = rng.normal(size=(1_200, 15))
     movies[::3] = movies[0]
-    seen = [(user, movie, 3.0, START, START) for user in range(3) for movie in range(user * 3, 1_200)]
+    seen = [(user, no, 3.0, START, START) for user in range(3) for no in range(user * 3, 1_200)]
     folder = write_folder(
         tmp_path,
         ratings=seen,
@@ -93,9 +95,11 @@ def test_index_copes_with_shapeless_vectors_copies_and_users_who_saw_nearly_all(
 
 def test_taste_clusters(spark, any_dir, medium_dir):
     users, x = read_vectors(any_dir, "user")
-    ids, cluster, distance = map(np.array, zip(*sorted(rows_of(vectors.user_taste_clusters(spark, any_dir)))))
+    rows = sorted(rows_of(vectors.user_taste_clusters(spark, any_dir)))
+    ids, cluster, distance = map(np.array, zip(*rows))
     assert ids.tolist() == users and set(cluster) <= set(range(12))
-    to_means = {no: np.linalg.norm(x - x[cluster == no].mean(axis=0), axis=1) for no in set(cluster)}
+    means = {no: x[cluster == no].mean(axis=0) for no in set(cluster)}
+    to_means = {no: np.linalg.norm(x - mean, axis=1) for no, mean in means.items()}
     assert np.allclose(distance, [to_means[no][row] for row, no in enumerate(cluster)])
     assert np.mean(distance <= np.min(list(to_means.values()), axis=0) + 1e-9) >= 0.98
     if any_dir == medium_dir:
@@ -110,7 +114,8 @@ def test_rated_cells_model(spark, any_dir, medium_dir):
         given = defaultdict(list)
         for user, _, rating in read_cells(any_dir, "train"):
             given[user].append(rating)
-        errors = [(p - r, np.mean(given[user]) - r) for user, _, r, p in rows if len(given[user]) >= 10]
+        means = {user: np.mean(values) for user, values in given.items() if len(values) >= 10}
+        errors = [(p - r, means[user] - r) for user, _, r, p in rows if user in means]
         model, baseline = np.linalg.norm(errors, axis=0)
         assert model <= 0.85 * baseline
 
@@ -121,7 +126,8 @@ def test_implicit_feedback_model(spark, any_dir, medium_dir):
         for side in ("train", "held_out")
     )
     matrix = Matrix.of(train)
-    popular = matrix.top_unseen(np.ones((len(matrix.users), 1)), matrix.present.sum(axis=0)[:, None])
+    audiences = matrix.present.sum(axis=0)[:, None]
+    popular = matrix.top_unseen(np.ones((len(matrix.users), 1)), audiences)
     rows = rows_of(factorisation.implicit_feedback_recommendations(spark, any_dir))
     _assert_ranked(rows)
     assert {row[:2] for row in rows} == {row[:2] for row in popular}
@@ -135,12 +141,10 @@ def test_implicit_feedback_model(spark, any_dir, medium_dir):
 def test_blend_is_the_least_squares_solution(spark, data_dir):
     rows = rows_of(run_sql(data_dir, evaluation_sql.PREDICTIONS_AND_MEANS))
     ratings = np.array([row[0] for row in rows])
-    terms = np.array(
-        [
-            [1, *([overall] * 2 if user is None else [guess, user]), overall if movie is None else movie]
-            for _, guess, user, movie, overall in rows
-        ]
-    )
+    terms = np.ones((len(rows), 4))
+    for row, (_, guess, user_mean, movie_mean, overall) in zip(terms, rows):
+        row[1:3] = overall if user_mean is None else (guess, user_mean)
+        row[3] = overall if movie_mean is None else movie_mean
     weights = np.linalg.lstsq(terms, ratings)[0]
     rmse = np.sqrt(np.mean((terms @ weights - ratings) ** 2))
     names = ("intercept", "neighbours", "user_mean", "movie_mean")
@@ -158,11 +162,13 @@ def test_blend_shares_weight_between_equal_inputs(spark, tmp_path):
 def _check_recommendations(spark, data_dir: str) -> None:
     (users, x), (movies, y) = read_vectors(data_dir, "user"), read_vectors(data_dir, "movie")
     matrix = Matrix.of(read_cells(data_dir), users, movies)
-    _assert_nearly_best(rows_of(vectors.approx_factor_recommendations(spark, data_dir)), matrix, x, y)
+    rows = rows_of(vectors.approx_factor_recommendations(spark, data_dir))
+    _assert_nearly_best(rows, matrix, x, y)
 
 
 def _check_similar_movies(spark, data_dir: str) -> None:
-    units = {key: v / np.linalg.norm(v) for key, v in zip(*read_vectors(data_dir, "movie")) if v.any()}
+    stored = zip(*read_vectors(data_dir, "movie"))
+    units = {key: vector / np.linalg.norm(vector) for key, vector in stored if vector.any()}
     matrix, y = Matrix.of([(key, key, 1.0) for key in units]), np.array(list(units.values()))
     _assert_nearly_best(rows_of(vectors.approx_similar_movies(spark, data_dir)), matrix, y, y)
 

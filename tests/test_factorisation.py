@@ -66,13 +66,15 @@ def test_resumed_run_equals_an_uninterrupted_one(spark, data_dir):
 def test_warm_start(spark, data_dir):
     matrix = Matrix.of(read_cells(data_dir, "changed"))
     stored = dict(zip(*read_vectors(data_dir, "movie")))
-    _, y = matrix.fit(3, start=np.array([stored.get(movie, np.zeros(15)) for movie in matrix.movies]))
+    start = np.array([stored.get(movie, np.zeros(15)) for movie in matrix.movies])
+    _, y = matrix.fit(3, start=start)
     assert_same_rows(factorisation.als_warm_start(spark, data_dir), factor_rows(matrix.movies, y))
 
 
 def test_unseen_recommendations(spark, data_dir):
     matrix = Matrix.of(read_cells(data_dir))
-    titles = dict(rows_of(run_sql(data_dir, "SELECT movie_id, title FROM movies ORDER BY entry_no")))
+    entries = run_sql(data_dir, "SELECT movie_id, title FROM movies ORDER BY entry_no")
+    titles = dict(rows_of(entries))
     expected = [(*row, titles.get(row[2])) for row in matrix.top_unseen(*matrix.fit())]
     assert_same_rows(factorisation.als_unseen_recommendations(spark, data_dir), expected)
 
@@ -80,7 +82,7 @@ def test_unseen_recommendations(spark, data_dir):
 def test_ranking_quality(spark, data_dir):
     matrix = Matrix.of(read_cells(data_dir, "train"))
     listed = {(user, movie) for user, _, movie, _ in matrix.top_unseen(*matrix.fit())}
-    liked = {(user, movie) for user, movie, rating in read_cells(data_dir, "held_out") if rating >= 4}
+    liked = {cell[:2] for cell in read_cells(data_dir, "held_out") if cell[2] >= 4}
     users, hits = {user for user, _ in liked}, len(listed & liked)
     expected = len(users), len(users & {user for user, _ in listed}), hits, hits / (5 * len(users))
     assert_same_rows(factorisation.als_ranking_quality(spark, data_dir), [expected])
@@ -107,8 +109,9 @@ def test_refit_users(spark, data_dir):
 
 def test_refit_movies(spark, data_dir):
     users, x = read_vectors(data_dir, "user")
-    cells, catalogued = read_cells(data_dir), rows_of(run_sql(data_dir, "SELECT movie_id FROM movies"))
-    matrix = Matrix.of(cells, users, {cell[1] for cell in cells} | {movie for (movie,) in catalogued})
+    cells = read_cells(data_dir)
+    catalogued = run_sql(data_dir, "FROM movies")["movie_id"].to_pylist()
+    matrix = Matrix.of(cells, users, {cell[1] for cell in cells}.union(catalogued))
     expected = factor_rows(matrix.movies, solve(matrix.values.T, x))
     assert_same_rows(vectors.refit_movie_factors(spark, data_dir), expected)
 
@@ -127,9 +130,10 @@ def test_stream_trains_both_sides(spark, data_dir):
     rows = Matrix.of(cells, {change[0] for change in changes}, movies)
     users |= zip(rows.users, solve(rows.values, np.array([movies[key] for key in rows.movies])))
     columns = Matrix.of(cells, users, {change[1] for change in changes})
-    movies |= zip(columns.movies, solve(columns.values.T, np.array([users[key] for key in columns.users])))
-    expected = factor_rows(users, np.array(list(users.values())), "user")
-    expected += factor_rows(movies, np.array(list(movies.values())), "movie")
+    x = np.array([users[key] for key in columns.users])
+    movies |= zip(columns.movies, solve(columns.values.T, x))
+    expected = factor_rows(users, users.values(), "user")
+    expected += factor_rows(movies, movies.values(), "movie")
     assert_same_rows(streams.stream_online_factor_training(spark, data_dir), expected)
 
 
@@ -138,10 +142,12 @@ def test_a_catalogue_too_large_to_broadcast_gives_the_same_scores(spark, built_d
     assert_same_rows(factorisation.als_score_matrix(spark, built_dir), expected)
 
 
-@pytest.mark.parametrize("limit", [{"broadcast_bytes": 1}, {"tile_rows": 50}], ids=["joins", "blocks"])
-@pytest.mark.parametrize("loss", [AllCells(3, 0.1), RatedCells(3, 2.0), ImplicitFeedback(3, 2.0, 4.0)], ids=repr)
-def test_each_loss_solves_its_weighted_least_squares(spark, built_dir, configure, loss, limit):
-    configure({f"spark.tastemesh.{name}": value for name, value in limit.items()})
+@pytest.mark.parametrize("limit, value", [("broadcast_bytes", 1), ("tile_rows", 50)])
+@pytest.mark.parametrize(
+    "loss", [AllCells(3, 0.1), RatedCells(3, 2.0), ImplicitFeedback(3, 2.0, 4.0)], ids=repr
+)
+def test_each_loss_solves_its_least_squares(spark, built_dir, configure, loss, limit, value):
+    configure({f"spark.tastemesh.{limit}": value})
     matrix = Matrix.of(read_cells(built_dir))
     weights = {
         AllCells: np.ones(matrix.values.shape),
@@ -151,8 +157,8 @@ def test_each_loss_solves_its_weighted_least_squares(spark, built_dir, configure
 
     def half_step(values, weights, fixed):
         ridge = loss.reg * (len(fixed) if isinstance(loss, AllCells) else 1) * np.eye(loss.rank)
-        systems = zip(values, weights)
-        return np.array([np.linalg.solve(fixed.T * w @ fixed + ridge, w * r @ fixed) for r, w in systems])
+        systems = [(fixed.T * w @ fixed + ridge, w * r @ fixed) for r, w in zip(values, weights)]
+        return np.array([np.linalg.solve(*system) for system in systems])
 
     y = random_start(matrix.movies, loss.rank)
     for _ in range(2):
@@ -166,7 +172,9 @@ def test_each_loss_solves_its_weighted_least_squares(spark, built_dir, configure
 def test_one_iteration_by_hand(spark):
     cells = [(1, 1, 5.0), (1, 2, 3.0), (2, 1, 4.0), (2, 3, 1.0)]
     ratings = spark.createDataFrame(cells, "user_id long, movie_id long, rating double")
-    fits = alternate(ratings, AllCells(1, 0.1), lambda ids, _: ids.selectExpr("*", "array(1D) features"))
+    fits = alternate(
+        ratings, AllCells(1, 0.1), lambda ids, _: ids.selectExpr("*", "array(1D) AS features")
+    )
     first, second, third = islice(fits, 3)
     assert_same_rows(first.users(), [(1, [8 / 3.3]), (2, [5 / 3.3])])
     assert_same_rows(first.movies(), [(1, [2.171576]), (2, [0.868631]), (3, [0.180965])], 1e-6)

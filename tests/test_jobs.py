@@ -6,12 +6,19 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tastemesh import cli
 from tastemesh.jobs import loading, neighbour_reports, publishing, training
 from tastemesh.operators.losses import AllCells
 from tastemesh.operators.similarity import Comparison
-from tastemesh.plans import evaluation_sql, ingestion_sql, inputs, recommendations_sql, similarity_sql
+from tastemesh.plans import (
+    evaluation_sql,
+    ingestion_sql,
+    inputs,
+    recommendations_sql,
+    similarity_sql,
+)
 from tastemesh.sources import versions
 from tastemesh.sources.rating_table import RatingTable
 from tastemesh.sources.tables import read_table
@@ -104,7 +111,8 @@ def test_query_stores_its_result(spark, built_dir, run):
 
 def test_loaders_and_quarantine_by_hand(spark, tmp_path):
     # The damaged lines are made up for the test.
-    ratings = ["userId,movieId,rating", "1,1,4.0,100", "userId,movieId,rating", "1,x,3", "", "2,2,3.5"]
+    header = "userId,movieId,rating"
+    ratings = [header, "1,1,4.0,100", header, "1,x,3", "", "2,2,3.5"]
     movies = ["id,title", '1,"Harbour, The (1999)",Drama', '2,"Say ""Hi"", Again"', '3,"Open']
     matrix = ["5,3,0", "1,2", "0,0,0", "0.49,0,0", "1,NaN,0"]
     paths = [_write(tmp_path / f"{no}.csv", x) for no, x in enumerate([ratings, movies, matrix])]
@@ -160,7 +168,9 @@ def test_training_ignores_a_half_written_iteration(spark, built_dir, tmp_path, m
         training.train_resumably(ratings, output, AllCells(rank=3))
 
 
-def test_publishing_resumes_and_shows_only_whole_models(spark, built_dir, tmp_path, monkeypatch, run):
+def test_publishing_resumes_and_shows_only_whole_models(
+    spark, built_dir, tmp_path, monkeypatch, run
+):
     ratings, output = inputs.shared_ratings(spark, built_dir), str(tmp_path / "output")
     for rows in (ratings.where("user_id > 10"), ratings):
         with monkeypatch.context() as patch, pytest.raises(RuntimeError):
@@ -184,7 +194,7 @@ def test_publishing_refuses_repeated_pairs(spark, built_dir, tmp_path):
 
 def test_refresh_keeps_the_pairs_of_unchanged_users_as_stored(spark, built_dir, tmp_path):
     ratings = inputs.shared_ratings(spark, built_dir)
-    marked = Comparison.of(ratings).similarities().selectExpr("* EXCEPT (similarity)", "9D similarity")
+    marked = Comparison.of(ratings).similarities().withColumn("similarity", F.lit(9.0))
     VersionedFolder(spark, tmp_path).write_table(marked)
     changes = read_table(spark, built_dir, "rating_changes")
     pairs = publishing.refresh_similarities(ratings, changes, str(tmp_path)).collect()
@@ -194,7 +204,8 @@ def test_refresh_keeps_the_pairs_of_unchanged_users_as_stored(spark, built_dir,
 
 
 def test_merging_is_atomic_and_repeatable(spark, built_dir, tmp_path, monkeypatch):
-    table, changes = RatingTable(spark, str(tmp_path)), read_table(spark, built_dir, "rating_changes")
+    changes = read_table(spark, built_dir, "rating_changes")
+    table = RatingTable(spark, str(tmp_path))
     table.seed(read_table(spark, built_dir, "ratings"))
     before = rows_of(table.read())
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):

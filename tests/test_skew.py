@@ -17,7 +17,8 @@ HITS = 9
 @pytest.fixture(scope="module")
 def ratings(spark):
     """Small circles with movies of their own, hits that all rated, and a user who rated all."""
-    regulars = spark.range(USERS).selectExpr("id AS user_id", f"explode(sequence(-{HITS}, 11)) AS no")
+    users = spark.range(USERS).toDF("user_id")
+    regulars = users.selectExpr("user_id", f"explode(sequence(-{HITS}, 11)) AS no")
     movie = f"if(no < 0, no, user_id div {CIRCLE} * 100 + no) AS movie_id"
     pairs = regulars.selectExpr("user_id", movie)
     pairs = pairs.union(pairs.selectExpr("-1L", "movie_id").distinct())

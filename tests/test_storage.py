@@ -54,7 +54,8 @@ def test_upserts_survive_replays_and_folding(spark, tmp_path):
         assert_same_rows(table.read(), expected.items())
         assert_same_rows(table.read(before=batch_no), earlier.items())
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
-    assert rows_of(table.absent(small_table(spark, [(11, 0), (50, 1), (50, 1)], schema))) == [(50, 1)]
+    offered = small_table(spark, [(11, 0), (50, 1), (50, 1)], schema)
+    assert rows_of(table.absent(offered)) == [(50, 1)]
 
 
 def test_scratch_folders_lie_in_the_configured_folder(spark):

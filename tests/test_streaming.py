@@ -1,4 +1,4 @@
-"""Streams give the same tables whatever the batches, and after being stopped at the worst moment."""
+"""Streams give the same tables whatever the batches, and after stops at the worst moments."""
 
 import os
 import random
@@ -34,7 +34,8 @@ class Arrivals:
     def deliver(self, no: int) -> None:
         for name, rows in self.rows.items():
             path = self.folder / f"{name}.parquet" / f"{no}.parquet"
-            write_table(path, name, rows[no * len(rows) // DELIVERIES : (no + 1) * len(rows) // DELIVERIES])
+            start, end = (part * len(rows) // DELIVERIES for part in (no, no + 1))
+            write_table(path, name, rows[start:end])
             os.utime(path, (1e9 + no, 1e9 + no))
 
     def streams(self) -> list:
@@ -46,7 +47,8 @@ class Arrivals:
         job(*self.streams(), self.output)
         self.deliver(1)
         for written in range(1, writes + 1):
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            stop = pytest.raises(StreamingQueryException, match="stopped for the test")
+            with monkeypatch.context() as patch, stop:
                 patch.setattr(UpsertTable, "upsert", _failing_after(written))
                 job(*self.streams(), self.output)
         self.deliver(2)
@@ -73,7 +75,8 @@ def test_lines_are_ingested_once(spark, built_dir, tmp_path):
         for record in Path(arrivals.output).glob(f"progress/*/commits/*{no}*"):
             record.unlink()
     accepted, rejected = ratings.ingest_lines(*arrivals.streams(), arrivals.output)
-    lines, text = rows_of(run_sql(built_dir, streams_sql.INGESTED_LINES)), dict(arrivals.rows["rating_lines"])
+    lines = rows_of(run_sql(built_dir, streams_sql.INGESTED_LINES))
+    text = dict(arrivals.rows["rating_lines"])
     assert_same_rows(accepted, [(no, *fields) for no, good, *fields in lines if good])
     assert_same_rows(rejected, [(no, text[no]) for no, good, *_ in lines if not good])
 
@@ -84,7 +87,9 @@ def test_current_ratings(spark, built_dir, tmp_path, monkeypatch):
     assert_matches_sql(table, built_dir, streams_sql.CURRENT_RATINGS)
 
 
-def test_daily_ratings_survive_fast_clocks_and_keep_little_state(spark, built_dir, tmp_path, monkeypatch):
+def test_daily_ratings_survive_fast_clocks_and_keep_little_state(
+    spark, built_dir, tmp_path, monkeypatch
+):
     arrivals = Arrivals(spark, tmp_path, "ratings", order=lambda row: row[4])
     table = arrivals.run_with_stops(ratings.count_daily_ratings, monkeypatch, 1)
     assert_matches_sql(table, built_dir, streams_sql.DAILY_MOVIE_RATINGS)
@@ -105,7 +110,9 @@ def test_each_request_is_answered_once(spark, built_dir, tmp_path, monkeypatch):
     users, movies = inputs.vectors(spark, built_dir)
     arrivals = Arrivals(spark, tmp_path, "score_requests")
     table = arrivals.run_with_stops(
-        lambda requests, output: serving.answer_requests(requests, users, movies, output), monkeypatch, 1
+        lambda stream, output: serving.answer_requests(stream, users, movies, output),
+        monkeypatch,
+        1,
     )
     assert_matches_sql(table, built_dir, streams_sql.ANSWERS)
     assert spark.read.parquet(f"{arrivals.output}/answers/batches/*").count() == table.count()
@@ -144,5 +151,6 @@ def test_online_training_does_not_train_twice_on_a_replay(spark, built_dir, tmp_
     calm = Arrivals(spark, tmp_path / "calm", "rating_changes")
     for no in range(DELIVERIES):
         calm.deliver(no)
-    stopped = Arrivals(spark, tmp_path / "stopped", "rating_changes").run_with_stops(train, monkeypatch, 3)
-    assert_same_rows(stopped, train(*calm.streams(), calm.output))
+    stopped = Arrivals(spark, tmp_path / "stopped", "rating_changes")
+    expected = train(*calm.streams(), calm.output)
+    assert_same_rows(stopped.run_with_stops(train, monkeypatch, 3), expected)
