@@ -8,7 +8,7 @@ of it is a join and an aggregation, and is checkpointed.
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import islice, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -93,7 +93,9 @@ def _alternate_many(
     movie_bytes = 8 * n_movies * sum(loss.n_sums for loss in losses)
     if 0 < movie_bytes <= Limits.of(ratings.sparkSession).broadcast_bytes:
         return _by_blocks(ratings, losses, starts, n_ratings, squares)
-    return zip(*[_by_joins(ratings, *model, squares or 0.0) for model in zip(losses, starts)])
+    fits = zip(*[_by_joins(ratings, *model, squares or 0.0) for model in zip(losses, starts)])
+    # Without ratings, no iteration differs from the first.
+    return fits if n_movies else repeat(next(fits))
 
 
 def _by_joins(ratings: DataFrame, loss: Loss, start: DataFrame, squares: float) -> Iterator[Fit]:

@@ -19,15 +19,22 @@ def fit_centres(vectors: DataFrame, k: int, **options) -> np.ndarray:
     return np.array(KMeans(k=k, seed=SEED, **options).fit(points).clusterCenters())
 
 
-def nearest_centre(centres: np.ndarray) -> Column:
-    """The number of the centre that is closest to each row's ``features``."""
-    half_squares = (centres**2).sum(axis=1) / 2
+def best_centres(centres: np.ndarray, n: int, offsets: np.ndarray | float = 0.0) -> Column:
+    """The numbers of the ``n`` centres with the highest dot product, plus offset, best first."""
+
+    @F.arrow_udf("array<long>")
+    def best(features: pa.Array) -> pa.Array:
+        x = arrays.to_matrix(features)
+        runs = arrays.steps(np.full(len(x), len(centres)))
+        orders = [np.argsort(-x[run] @ centres.T - offsets).take(range(n), axis=1) for run in runs]
+        return arrays.to_vectors(np.vstack(orders))
 
-    @F.arrow_udf("long")
-    def nearest(features: pa.Array) -> pa.Array:
-        return pa.array((arrays.to_matrix(features) @ centres.T - half_squares).argmax(axis=1))
+    return best("features")
 
-    return nearest("features")
+
+def nearest_centre(centres: np.ndarray) -> Column:
+    """The number of the centre that is closest to each row's ``features``."""
+    return best_centres(centres, 1, -(centres**2).sum(axis=1) / 2)[0]
 
 
 def cluster_users(users: DataFrame, k: int, rank: int = RANK, iterations: int = 50) -> DataFrame:

@@ -28,8 +28,8 @@ def pack_histories(
     - ``user_id`` and ``mean_rating``.
     - ``whole``: true if the row is the user's entire history. A prolific user, one above
       ``Limits.history_ratings``, has several rows instead, told apart by ``slice``.
-    - ``movie_ids`` and ``rating_values``, from the least to the most rated movie. All users share
-      that order, which the search for similar users relies on.
+    - ``movie_ids``, ``rating_values`` and ``audiences``, from the least to the most rated movie.
+      All users share that order, which the search for similar users relies on.
     - ``circle``: a min-hash of the people who rated the user's less popular movies. Users with
       equal values tend to have the same partners, so it is cheap to process them together.
     """
@@ -58,6 +58,7 @@ def pack_histories(
         "slices = 1 AS whole",
         "items.movie_id AS movie_ids",
         "items.rating AS rating_values",
+        "items.audience AS audiences",
         f"array_min(slice(items.leader, 1, {less_popular})) AS circle",
     )
 
@@ -77,5 +78,18 @@ def unpack_histories(histories: DataFrame) -> DataFrame:
         "whole",
         "movie_id",
         "rating_values[place] AS rating",
+        "audiences[place] AS audience",
         "size(rating_values) - place - 1 AS more_popular",
     )
+
+
+def meet_on_movies(raters: DataFrame, seekers: DataFrame) -> DataFrame:
+    """Join raters with those who seek the raters of a movie. Both have the movie's ``audience``.
+
+    The result can be far larger than its inputs, which Spark's skew handling does not foresee. A
+    large audience is therefore salted by ``user_id``, and each seeker is copied to every salt.
+    """
+    salts = f"ceil(audience / {Limits.of(raters.sparkSession).tile_partners})"
+    raters = raters.selectExpr("*", f"pmod(xxhash64(user_id), {salts}) AS salt")
+    seekers = seekers.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS salt")
+    return raters.join(seekers, ["movie_id", "salt"]).drop("audience", "salt")

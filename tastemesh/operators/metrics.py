@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions.columns import ranking_key
 from tastemesh.operators.keyed import lookup, stack
 from tastemesh.operators.ratings import PAIR
-from tastemesh.settings import LIKED_RATING, LIST_LENGTH
+from tastemesh.settings import LIKED_RATING, LIST_LENGTH, RANKING_DECIMALS
 
 
 def with_error(predictions: DataFrame) -> DataFrame:
@@ -30,6 +31,19 @@ def accuracy(predictions: DataFrame, *by: str, expected: DataFrame | None = None
     )
 
 
+def calibration(predictions: DataFrame) -> DataFrame:
+    """For each half star that predictions are nearest to: their number, mean, and the true mean.
+
+    Predictions beyond the star scale get rows of their own, since they are not clipped.
+    """
+    stars = F.floor(ranking_key(F.col("prediction")) / 10**RANKING_DECIMALS * 2 + 0.5) / 2
+    return predictions.groupBy(stars.alias("stars")).agg(
+        F.count("*").alias("n"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.avg("rating").alias("mean_rating"),
+    )
+
+
 def with_baselines(pairs: DataFrame, train: DataFrame) -> DataFrame:
     """Add the training ``global_mean``, ``user_mean`` and ``movie_mean``, and ``known_user``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.columns import ranking_key
-from tastemesh.operators.histories import unpack_histories
+from tastemesh.operators.histories import meet_on_movies, unpack_histories
 from tastemesh.operators.keyed import lookup, stack
 from tastemesh.operators.numbering import first_free_places, with_position
 from tastemesh.operators.ratings import PAIR
@@ -32,17 +32,18 @@ def prolific_co_ratings(histories: DataFrame, min_overlap: int) -> DataFrame:
     are then looked up for the pairs that were found.
     """
     prolific = prolific_ratings(histories).selectExpr(
-        "user_id AS prolific_id", "movie_id", "rating AS prolific_rating"
+        "user_id AS prolific_id", "movie_id", "audience", "rating AS prolific_rating"
     )
     others = unpack_histories(histories)
     is_probe = F.expr(f"NOT whole OR more_popular >= {min_overlap - 1}")
-    on_probes = others.where(is_probe).join(prolific, "movie_id")
+    on_probes = meet_on_movies(others.where(is_probe), prolific)
     on_probes = on_probes.where("whole OR user_id < prolific_id")
     on_hits = (
         on_probes.select("user_id", "prolific_id")
         .distinct()
         .join(others.where(~is_probe), "user_id")
         .join(prolific, ["prolific_id", "movie_id"])
+        .drop("audience")
     )
     return on_probes.unionByName(on_hits).selectExpr(
         "least(user_id, prolific_id) AS user_a",

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions import arrays
-from tastemesh.operators.histories import means_and_histories
+from tastemesh.operators.histories import means_and_histories, meet_on_movies
 from tastemesh.operators.keyed import lookup, top_per_key
 from tastemesh.operators.prolific import any_prolific, prolific_co_ratings
 from tastemesh.operators.tiles import Split, map_tiles
@@ -124,16 +124,21 @@ class Comparison:
             members = checkpoint(self._chosen(members, "user_id"))
         circles = Split(members, Limits.of(members.sparkSession).block_users)
         divided = circles.divide(members, "user_id")
-        return divided.select(F.xxhash64("block", "part").alias("block"), *_HISTORY)
+        return divided.withColumn("block", F.xxhash64("block", "part"))
 
     @cached_property
     def _partners(self) -> DataFrame:
         """(block, user_id) of everyone who shares a probe movie with a member of the block."""
         n_probes = f"int(ceil((size(movie_ids) - {self.min_overlap - 1}) * {self.probe_share}))"
-        probes = f"explode(slice(movie_ids, 1, {n_probes})) AS movie_id"
-        wanted = self._members.selectExpr("block", probes).distinct()
-        raters = self._whole_histories.selectExpr("user_id", probes)
-        return checkpoint(lookup(raters, wanted, "movie_id").select("block", "user_id").distinct())
+
+        def probes(histories: DataFrame, key: str) -> DataFrame:
+            movies = f"posexplode(slice(movie_ids, 1, {n_probes})) AS (place, movie_id)"
+            placed = histories.selectExpr(key, "audiences", movies)
+            return placed.selectExpr(key, "movie_id", "audiences[place] AS audience")
+
+        sought = probes(self._members, "block").distinct()
+        met = meet_on_movies(probes(self._whole_histories, "user_id"), sought)
+        return checkpoint(met.select("block", "user_id").distinct())
 
     @cached_property
     def _partner_split(self) -> Split:
@@ -144,7 +149,8 @@ class Comparison:
 
     def _map_tiles(self, kernel, schema: str) -> DataFrame:
         """Bring each block's members together with their partners' histories."""
-        members = self._partner_split.replicate(self._members.withColumn("home", F.col("block")))
+        members = self._members.selectExpr("block", "block AS home", *_HISTORY)
+        members = self._partner_split.replicate(members)
         partners = self._partners.join(self._whole_histories.select(*_HISTORY), "user_id")
         partners = self._partner_split.divide(partners, "user_id")
         return map_tiles(kernel, schema, members=members, partners=partners)

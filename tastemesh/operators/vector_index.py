@@ -9,17 +9,15 @@ import math
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemesh.functions import arrays
-from tastemesh.functions.vectors import norm
-from tastemesh.operators.clustering import fit_centres, nearest_centre
+from tastemesh.functions.vectors import array_of, dot
+from tastemesh.operators.clustering import best_centres, fit_centres, nearest_centre
 from tastemesh.operators.keyed import hash_sample
 from tastemesh.operators.retrieval import fit_blocks_to_tiles, rank_picks, search_blocks, top_movies
 from tastemesh.parallel import side_by_side
-from tastemesh.settings import LIST_LENGTH, Limits
+from tastemesh.settings import LIST_LENGTH, RANK, Limits
 from tastemesh.sources.workspace import checkpoint
 
 _SMALLEST_INDEX = 500
@@ -49,11 +47,11 @@ def approx_top_movies(
         partial(_sample_truth, users, movies, excluded, n),
     )
     depths = truth.join(cells.drop("features"), "movie_id").select(
-        F.array_position(_best_cells(centres, len(centres)), F.col("cell")).alias("depth")
+        F.array_position(best_centres(centres, len(centres)), F.col("cell")).alias("depth")
     )
     (depth,) = depths.agg(F.ceil(F.percentile("depth", recall))).first()
 
-    visitors = users.withColumn("cells", _best_cells(centres, depth or 1))
+    visitors = users.withColumn("cells", best_centres(centres, depth or 1))
     picks = search_blocks(*_into_blocks(visitors, cells, n_movies), excluded, n)
     found = checkpoint(rank_picks(picks, n))
     short = checkpoint(users.join(found.where(F.col("rank") == n), "user_id", "left_anti"))
@@ -63,11 +61,11 @@ def approx_top_movies(
     return served.unionByName(top_movies(short, movies, excluded, n))
 
 
-def approx_similar_vectors(movies: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+def approx_similar_vectors(movies: DataFrame, n: int = LIST_LENGTH, rank: int = RANK) -> DataFrame:
     """(movie_id, rank, similar_movie_id, similarity) by the cosine of vectors that are not zero."""
-    lengths = movies.withColumn("length", norm("features")).where("length > 0")
-    scaled = "transform(features, x -> x / length) AS features"
-    units = checkpoint(lengths.selectExpr("movie_id", scaled))
+    lengths = movies.withColumn("length", F.sqrt(dot("features", "features", rank)))
+    scaled = array_of(f"features[{p}] / length" for p in range(rank)).alias("features")
+    units = checkpoint(lengths.where("length > 0").select("movie_id", scaled))
     # Among equal vectors only the lowest ids can be listed, so their copies need not be searched.
     copy_no = F.row_number().over(Window.partitionBy("features").orderBy("movie_id"))
     listable = units.withColumn("copy_no", copy_no).where(f"copy_no <= {n + 1}")
@@ -94,14 +92,6 @@ def _sample_truth(users: DataFrame, movies: DataFrame, excluded: DataFrame, n: i
     return checkpoint(lists.join(sample, "user_id"))
 
 
-def _best_cells(centres: np.ndarray, depth: int) -> Column:
-    @F.arrow_udf("array<long>")
-    def best(features: pa.Array) -> pa.Array:
-        return arrays.to_vectors(np.argsort(-arrays.to_matrix(features) @ centres.T)[:, :depth])
-
-    return best("features")
-
-
 def _into_blocks(users: DataFrame, cells: DataFrame, n_movies: int) -> tuple[DataFrame, ...]:
     """Deal the cells into blocks that fit a tile, and send each user to those of their cells."""
     shards = math.ceil(n_movies / Limits.of(cells.sparkSession).tile_vectors)

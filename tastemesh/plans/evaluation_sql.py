@@ -135,3 +135,26 @@ ACCURACY_BY_MEASURE = sql.with_tables(
         for measure, shift in {"raw": "0", "centred": "level"}.items()
     ),
 )
+
+CALIBRATION = sql.with_tables(
+    *_SPLIT,
+    *_PREDICTIONS,
+    """
+    SELECT floor(round(prediction, 9) * 2 + 0.5) / 2 AS stars, count(*) AS n,
+           avg(prediction) AS mean_prediction, avg(rating) AS mean_rating
+    FROM predictions GROUP BY 1""",
+)
+
+ACCURACY_BY_ROLE = sql.with_tables(
+    *_SPLIT,
+    _union(
+        sql.with_tables(
+            f" known(user_id, movie_id, rating) AS (SELECT {ids}, rating FROM train)",
+            f" asked(user_id, movie_id, rating) AS (SELECT {ids}, rating FROM held_out)",
+            sql.model("known"),
+            sql.predictions("asked"),
+            f"SELECT '{role}' AS neighbours_of, {sql.ACCURACY} FROM predictions",
+        )
+        for role, ids in {"users": "user_id, movie_id", "movies": "movie_id, user_id"}.items()
+    ),
+)

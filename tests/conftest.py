@@ -12,6 +12,15 @@ from tests.support import tables
 BUILT = "built"
 DEFAULT_TABLES = f"sf0.001,{BUILT}"
 
+# The tests run thousands of tiny jobs, so fixed costs matter and peak speed does not.
+SMALL_JOBS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -35,7 +44,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config(map=SMALL_JOBS)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # Far from UTC, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tastemesh.cli import ready_made_queries
 from tastemesh.plans import (
     evaluation,
     evaluation_sql,
@@ -65,6 +66,8 @@ STATEMENTS = {
     evaluation.cross_validated_accuracy: evaluation_sql.ACCURACY_BY_FOLD,
     evaluation.temporal_backtest: evaluation_sql.ACCURACY_BY_LATER_MONTH,
     evaluation.centred_similarity_accuracy: evaluation_sql.ACCURACY_BY_MEASURE,
+    evaluation.prediction_calibration: evaluation_sql.CALIBRATION,
+    evaluation.movie_based_accuracy: evaluation_sql.ACCURACY_BY_ROLE,
     vectors.initial_factors: vectors_sql.INITIAL_FACTORS,
     vectors.factor_gram: vectors_sql.REGULARISED_GRAMS,
     vectors.reconstruction_error: vectors_sql.RECONSTRUCTION_ERROR,
@@ -125,6 +128,21 @@ def test_empty_tables(spark, tmp_path, query):
     assert_matches_sql(query(spark, empty), empty, STATEMENTS[query])
 
 
+@pytest.mark.parametrize("query", [q for q in ready_made_queries().values() if q not in STATEMENTS])
+def test_empty_tables_without_sql(spark, tmp_path, query):
+    rows_of_labels = {
+        "als_parameter_grid": 6,
+        "als_ranking_quality": 1,
+        "als_resume_job": 10,
+        "als_training_report_job": 10,
+        "als_until_converged": 1,
+        "approx_activity_quantiles": 14,
+        "approx_k_sweep": 20,
+    }
+    rows = query(spark, write_folder(tmp_path)).collect()
+    assert len(rows) == rows_of_labels.get(query.__name__, 0)
+
+
 def test_degrees_where_lists_are_cut(spark, medium_dir):
     degrees = similarity.neighbour_degrees(spark, medium_dir)
     assert not degrees.where("n_eligible > n_neighbours").isEmpty()
