@@ -16,7 +16,8 @@ from tastemesh.sources.workspace import checkpoint
 def fit_centres(vectors: DataFrame, k: int, **options) -> np.ndarray:
     """At most ``k`` centres of a non-empty table of vectors. Options go to ``KMeans``."""
     points = vectors.select(array_to_vector("features").alias("features"))
-    return np.array(KMeans(k=k, seed=SEED, **options).fit(points).clusterCenters())
+    # The default solver fails if there are fewer than k distinct vectors.
+    return np.array(KMeans(k=k, seed=SEED, solver="row", **options).fit(points).clusterCenters())
 
 
 def best_centres(centres: np.ndarray, n: int, offsets: np.ndarray | float = 0.0) -> Column:

@@ -28,4 +28,5 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, keep them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Fresh aliases keep a later join with the rows' own ancestors from looking like a self-join.
+    return rows.toDF(*rows.columns).checkpoint()

@@ -106,6 +106,14 @@ def test_taste_clusters(spark, any_dir, medium_dir):
         assert np.sum(distance**2) <= 0.45 * np.sum((x - x.mean(axis=0)) ** 2)
 
 
+def test_vectors_that_are_all_equal(spark, tmp_path):
+    copies = [(key, [0.5] * 15) for key in range(600)]
+    folder = write_folder(tmp_path, user_vectors=copies[:3], movie_vectors=copies)
+    assert_same_rows(vectors.user_taste_clusters(spark, folder), [(no, 0, 0.0) for no in range(3)])
+    _check_recommendations(spark, folder)
+    _check_similar_movies(spark, folder)
+
+
 def test_rated_cells_model(spark, any_dir, medium_dir):
     rows = rows_of(factorisation.rated_cells_factor_model(spark, any_dir))
     assert_same_rows([row[:3] for row in rows], read_cells(any_dir, "held_out"))

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes for it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tastemesh.cli import ready_made_queries
@@ -19,6 +21,7 @@ from tastemesh.plans import (
     vectors,
     vectors_sql,
 )
+from tastemesh.sources.workspace import checkpoint
 from tests.support.compare import assert_matches_sql
 from tests.support.tables import write_folder
 
@@ -106,9 +109,37 @@ WITH_ONE_PROLIFIC_USER = [
 ]
 
 
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def finished():
+    return {}
+
+
+@pytest.fixture
+def result(spark, request, finished):
+    """Gives a query's result. Small jobs mostly wait, so a test's queries all run at once."""
+
+    def result_of(query, folder):
+        if (query, folder) not in finished:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                for other in {case.callspec.params["query"] for case in cases}:
+                    finished[other, folder] = pool.submit(compute, other, folder)
+        return finished[query, folder].result()
+
+    def compute(query, folder):
+        return checkpoint(query(spark, folder))
+
+    return result_of
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+def test_query_matches_its_sql(result, data_dir, query):
+    assert_matches_sql(result(query, data_dir), data_dir, STATEMENTS[query])
 
 
 @pytest.mark.parametrize("query", SPLITTING)
@@ -123,13 +154,12 @@ def test_excerpts_of_a_long_history_change_nothing(spark, built_dir, configure,
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_empty_tables(spark, tmp_path, query):
-    empty = write_folder(tmp_path)
-    assert_matches_sql(query(spark, empty), empty, STATEMENTS[query])
+def test_empty_tables(result, empty_dir, query):
+    assert_matches_sql(result(query, empty_dir), empty_dir, STATEMENTS[query])
 
 
 @pytest.mark.parametrize("query", [q for q in ready_made_queries().values() if q not in STATEMENTS])
-def test_empty_tables_without_sql(spark, tmp_path, query):
+def test_empty_tables_without_sql(result, empty_dir, query):
     rows_of_labels = {
         "als_parameter_grid": 6,
         "als_ranking_quality": 1,
@@ -139,8 +169,7 @@ def test_empty_tables_without_sql(spark, tmp_path, query):
         "approx_activity_quantiles": 14,
         "approx_k_sweep": 20,
     }
-    rows = query(spark, write_folder(tmp_path)).collect()
-    assert len(rows) == rows_of_labels.get(query.__name__, 0)
+    assert result(query, empty_dir).count() == rows_of_labels.get(query.__name__, 0)
 
 
 def test_degrees_where_lists_are_cut(spark, medium_dir):

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tastemesh.operators.factors import both_sides
 from tastemesh.operators.neighbours import NeighbourModel
-from tastemesh.plans import inputs, streams_sql
+from tastemesh.plans import inputs, streams, streams_sql
 from tastemesh.sources.tables import read_table, stream_table
 from tastemesh.sources.upserts import UpsertTable
 from tastemesh.streaming import factors, ratings, serving
@@ -124,6 +124,12 @@ def test_feedback_matches_in_any_order_of_arrival(spark, built_dir, tmp_path, mo
     assert_matches_sql(table, built_dir, streams_sql.FIRST_FEEDBACK)
 
 
+def test_feedback_without_adaptive_execution(spark, built_dir, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    table = streams.stream_request_feedback(spark, built_dir)
+    assert_matches_sql(table, built_dir, streams_sql.FIRST_FEEDBACK)
+
+
 def test_live_accuracy(spark, built_dir, tmp_path, monkeypatch):
     model = NeighbourModel.fit(inputs.shared_ratings(spark, built_dir))
     table = Arrivals(spark, tmp_path, "rating_changes").run_with_stops(
