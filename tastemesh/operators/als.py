@@ -1,8 +1,8 @@
 """Alternating least squares: refit all users, then all movies, and repeat.
 
-There are two ways to run an iteration, with equal results. If the per-movie numbers pass a check
-against ``Limits.broadcast_bytes``, it is one pass over ``UserBlocks``. Beyond that size, each half
-of it is a join and an aggregation, and is checkpointed.
+There are two ways to run an iteration, with equal results. If the movies' vectors and sums pass a
+check against the ``Limits``, it is one pass over ``UserBlocks``. Beyond that size, each half of it
+is a join and an aggregation, and is checkpointed.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -90,14 +90,19 @@ def _alternate_many(
     movies = checkpoint(ratings.groupBy("movie_id").agg(*totals))
     n_movies, n_ratings, squares = movies.selectExpr("count(*)", "sum(n)", "sum(squares)").first()
     starts = [start(movies.select("movie_id"), loss.rank) for loss in losses]
-    movie_bytes = 8 * n_movies * sum(loss.n_sums for loss in losses)
-    if 0 < movie_bytes <= Limits.of(ratings.sparkSession).broadcast_bytes:
+    if n_movies and _fits_blocks(n_movies, losses, Limits.of(ratings.sparkSession)):
         return _by_blocks(ratings, losses, starts, n_ratings, squares)
     fits = zip(*[_by_joins(ratings, *model, squares or 0.0) for model in zip(losses, starts)])
     # Without ratings, no iteration differs from the first.
     return fits if n_movies else repeat(next(fits))
 
 
+def _fits_blocks(n_movies: int, losses: Sequence[Loss], limits: Limits) -> bool:
+    vector_bytes = 8 * n_movies * sum(loss.rank for loss in losses)
+    sum_bytes = 8 * n_movies * sum(loss.n_sums for loss in losses)
+    return vector_bytes <= limits.broadcast_bytes and sum_bytes <= limits.task_sum_bytes
+
+
 def _by_joins(ratings: DataFrame, loss: Loss, start: DataFrame, squares: float) -> Iterator[Fit]:
     movies = checkpoint(start)
     movie_gram = gram_of(movies, loss.rank)

@@ -25,9 +25,12 @@ def best_centres(centres: np.ndarray, n: int, offsets: np.ndarray | float = 0.0)
 
     @F.arrow_udf("array<long>")
     def best(features: pa.Array) -> pa.Array:
-        x = arrays.to_matrix(features)
-        runs = arrays.steps(np.full(len(x), len(centres)))
-        orders = [np.argsort(-x[run] @ centres.T - offsets).take(range(n), axis=1) for run in runs]
+        x, orders = arrays.to_matrix(features), []
+        for run in arrays.steps(np.full(len(x), len(centres))):
+            costs = -x[run] @ centres.T - offsets
+            chosen = costs.argpartition(n - 1)[:, :n]
+            order = np.take_along_axis(costs, chosen, 1).argsort()
+            orders.append(np.take_along_axis(chosen, order, 1))
         return arrays.to_vectors(np.vstack(orders))
 
     return best("features")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.columns import ranking_key
 from tastemesh.operators.keyed import broadcast_if_few, lookup, stack, top_per_key
-from tastemesh.operators.similarity import both_directions
+from tastemesh.operators.similarity import LOWER_ID_FIRST, both_directions
 from tastemesh.settings import NEIGHBOURS, Limits
 from tastemesh.sources.workspace import checkpoint
 
@@ -45,9 +45,8 @@ def degrees(users: DataFrame, similarities: DataFrame, k: int = NEIGHBOURS) -> D
 
 def mutual_links(neighbours: DataFrame) -> DataFrame:
     """(user_a, user_b), the lower id first, of users who are each other's neighbours."""
-    ends = neighbours.selectExpr(
-        "least(user_id, neighbour_id) AS user_a", "greatest(user_id, neighbour_id) AS user_b"
-    )
+    edges = neighbours.selectExpr("user_id AS user_a", "neighbour_id AS user_b")
+    ends = edges.selectExpr(*LOWER_ID_FIRST)
     return ends.groupBy("user_a", "user_b").count().where("count = 2").drop("count")
 
 
@@ -85,8 +84,7 @@ def _component_labels(links: DataFrame) -> DataFrame:
         for end in ("user_a", "user_b"):
             renamed = lookup(links, merges[-1].toDF(end, "label"), end)
             links = renamed.withColumn(end, F.col("label")).drop("label")
-        ends = "least(user_a, user_b) AS user_a", "greatest(user_a, user_b) AS user_b"
-        links = checkpoint(links.where("user_a != user_b").selectExpr(*ends).distinct())
+        links = checkpoint(links.where("user_a != user_b").selectExpr(*LOWER_ID_FIRST).distinct())
 
     labels = merges.pop() if merges else links.toDF("user_id", "label")
     for merge in reversed(merges):
@@ -112,6 +110,7 @@ def _merge_locally(links: DataFrame, n_links: int, step: int) -> DataFrame:
 
 
 def _label_links(batches):
+    """Give each user in a task's links the id and priority of the first user they connect to."""
     batches = list(batches)
     if not batches:
         return
@@ -122,6 +121,7 @@ def _label_links(batches):
     ids, first, index = np.unique(ends, return_index=True, return_inverse=True)
     by_priority = np.argsort(priorities[first])
     a, b = np.argsort(by_priority)[index].reshape(2, -1)
+    # Hang the later of two linked roots below the earlier, then flatten the trees.
     root = np.arange(len(ids))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.operators.factors import score_pairs
 from tastemesh.operators.histories import unpack_histories
-from tastemesh.operators.keyed import lookup, top_per_key
+from tastemesh.operators.keyed import broadcast_if_few, lookup, top_per_key
 from tastemesh.operators.neighbours import NeighbourModel
 from tastemesh.operators.prolific import any_prolific, prolific_ratings
 from tastemesh.operators.ratings import PAIR
@@ -34,7 +34,8 @@ def hybrid_lists(
         lists=model.lists.withColumn("similarities", F.expr("array_repeat(1D, size(overlaps))")),
     )
     proposals = ordinary.candidate_scores(model.seen()).select(*PAIR, "support")
-    lists = _best(score_pairs(proposals, users, movies, rank).where("status = 'scored'"), n)
+    scored = score_pairs(proposals, broadcast_if_few(users), broadcast_if_few(movies), rank)
+    lists = _best(scored.where("status = 'scored'"), n)
     if any_prolific(model.histories):
         picks = _prolific_picks(model, users, movies, n).drop("merit")
         picks = picks.unionByName(lists.select(picks.columns))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.votes import list_votes, score_movies, sum_votes
 from tastemesh.operators.histories import means_and_histories
-from tastemesh.operators.keyed import lookup, stack, top_per_key
+from tastemesh.operators.keyed import broadcast_if_few, lookup, stack, top_per_key
 from tastemesh.operators.prolific import any_prolific, excerpts_for_requests, excerpts_for_top
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.similarity import Comparison, list_entries
@@ -72,6 +72,11 @@ class NeighbourModel:
         lists = self.lists.withColumns({name: F.slice(name, 1, k) for name in columns})
         return replace(self, lists=lists, k=min(k, self.k))
 
+    def for_users(self, users: DataFrame) -> "NeighbourModel":
+        """The same model with only some users' lists, so that serving them moves less data."""
+        chosen = broadcast_if_few(users.select("user_id").distinct())
+        return replace(self, lists=checkpoint(self.lists.join(chosen, "user_id", "left_semi")))
+
     def neighbours(self) -> DataFrame:
         """(user_id, rank, neighbour_id, similarity, n_shared), most similar first."""
         return list_entries(self.lists)

@@ -18,6 +18,7 @@ from tastemesh.functions.columns import is_rated
 from tastemesh.functions.vectors import norm
 from tastemesh.operators.keyed import broadcast_if_few, lookup, top_per_key
 from tastemesh.operators.numbering import with_position
+from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.tiles import Split, map_tiles
 from tastemesh.settings import HIGHEST_RATING, LIST_LENGTH, RANKING_DECIMALS, Limits
 from tastemesh.sources.workspace import checkpoint
@@ -51,7 +52,7 @@ def top_movies(
         shard = movies.selectExpr("*", "0L AS block")
         return rank_picks(search_blocks(users, shard, rated, n, penalty), n)
 
-    users = checkpoint(users)
+    users, rated = checkpoint(users), checkpoint(rated.select(PAIR))
     by_length = with_position(movies, [norm("features").desc(), "movie_id"], "place")
     shards = by_length.selectExpr("movie_id", "features", f"(place - 1) div {shard_size} AS block")
     first = checkpoint(search_blocks(users, shards.where("block = 0"), rated, n, penalty))
@@ -140,11 +141,14 @@ def _map_blocks(kernel, schema: str, users: DataFrame, movies: DataFrame, rated:
     load = users.agg(F.sum("load")).first()[0] or 1
     share = max(math.ceil(load / spark.sparkContext.defaultParallelism), _FEWEST_TILE_USERS)
     tile_load = min(share, Limits.of(spark).tile_vectors)
-    split = Split(users, tile_load, "load")
+    split, tasks = Split(users, tile_load, "load"), math.ceil(load / tile_load)
+    if split.needed:
+        # The movies may be few but their copies are many, so many tasks must make them.
+        movies = movies.repartition(tasks, "movie_id")
     return map_tiles(
         kernel,
         schema,
-        tasks=math.ceil(load / tile_load),
+        tasks,
         users=split.divide(users.drop("load"), "user_id"),
         movies=split.replicate(movies),
     )

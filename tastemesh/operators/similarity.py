@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions import arrays
 from tastemesh.operators.histories import means_and_histories, meet_on_movies
-from tastemesh.operators.keyed import lookup, top_per_key
+from tastemesh.operators.keyed import broadcast_if_few, lookup, top_per_key
 from tastemesh.operators.prolific import any_prolific, prolific_co_ratings
 from tastemesh.operators.tiles import Split, map_tiles
 from tastemesh.settings import MIN_OVERLAP, NEIGHBOURS, Limits
 from tastemesh.sources.workspace import checkpoint
 
+LOWER_ID_FIRST = ("least(user_a, user_b) AS user_a", "greatest(user_a, user_b) AS user_b")
+
 _HISTORY = ("user_id", "movie_ids", "rating_values")
 _SIMILARITIES = "user_a long, user_b long, similarity double, n_shared long"
 _CO_RATINGS = "user_a long, user_b long, movie_id long, rating_a double, rating_b double"
@@ -40,7 +42,7 @@ class Comparison:
 
     Attributes:
         histories: a stored or checkpointed result of ``pack_histories``.
-        min_overlap: fewest movies that a pair must share.
+        min_overlap: fewest movies that a pair must share; at least the histories' ``min_ratings``.
         users: a table of the ``user_id`` values to find partners for; by default, everyone.
         probe_share: below 1, partners are sought through only this share of each user's probe
             movies, the rarest. That misses some pairs, but those found are exact.
@@ -73,11 +75,9 @@ class Comparison:
         if everyone:
             return pairs.where("user_a < user_b")
         # A pair of two chosen users was found from both ends.
-        reversed_pairs = pairs.where("user_a > user_b").selectExpr(
-            "user_b AS user_a", "user_a AS user_b", "similarity", "n_shared"
-        )
-        found_once = lookup(reversed_pairs, self.users.toDF("user_a"), "user_a", "left_anti")
-        return pairs.where("user_a < user_b").unionByName(found_once)
+        chosen = self.users.distinct().selectExpr("user_id AS user_b", "true AS twice")
+        once = lookup(pairs, chosen, "user_b", "left").where("user_a < user_b OR isnull(twice)")
+        return once.selectExpr(*LOWER_ID_FIRST, "similarity", "n_shared")
 
     def co_ratings(self) -> DataFrame:
         """(user_a, user_b, movie_id, rating_a, rating_b) for each movie that a pair shares.
@@ -183,8 +183,9 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 def similarity_to_user(ratings: DataFrame, user_id: int) -> DataFrame:
     """(other_id, similarity, n_shared) between one user and every other, whatever they share."""
     own = ratings.where(F.col("user_id") == user_id).selectExpr("movie_id", "rating AS rating_a")
-    others = ratings.where((F.col("user_id") != user_id) & own.exists())
-    aligned = lookup(others, own, "movie_id", "left").select(
+    n_own = own.count()
+    others = ratings.where(F.col("user_id") != user_id) if n_own else ratings.limit(0)
+    aligned = lookup(others, broadcast_if_few(own, n_own), "movie_id", "left").select(
         F.lit(user_id).alias("user_a"),
         F.col("user_id").alias("user_b"),
         "rating_a",
@@ -243,6 +244,7 @@ def _cosines(terms: arrays.Terms) -> np.ndarray:
 
 
 def _similar_pairs(members, partners, min_overlap: int, ascending: bool):
+    """A tile's rows of ``Comparison.similarities``; if ``ascending``, from the lower id only."""
     for terms, user_a, user_b, overlap, keep in _compare(members, partners, min_overlap):
         if ascending:
             keep &= user_a < user_b
@@ -250,6 +252,7 @@ def _similar_pairs(members, partners, min_overlap: int, ascending: bool):
 
 
 def _shared_ratings(members, partners, min_overlap: int):
+    """A tile's rows of ``Comparison.co_ratings``."""
     for terms, user_a, user_b, _, eligible in _compare(members, partners, min_overlap):
         keep = (eligible & (user_a < user_b)).take(terms.cell)
         cell = terms.cell[keep]
@@ -258,6 +261,7 @@ def _shared_ratings(members, partners, min_overlap: int):
 
 
 def _nearest_partners(members, partners, min_overlap: int, k: int):
+    """A tile's rows of ``Comparison.neighbour_lists``, for members who have a partner in it."""
     for terms, _, user_b, overlap, eligible in _compare(members, partners, min_overlap):
         similarity = _cosines(terms)
         best = arrays.top_cells(similarity, eligible, k)

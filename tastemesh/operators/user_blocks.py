@@ -89,7 +89,9 @@ class _Block(NamedTuple):
     rating: np.ndarray
 
     def solve_users(self, loss: Loss, movies: np.ndarray, gram: Gram) -> np.ndarray:
-        return loss.solve(self._sums(loss, self.row, movies[self.movies], self.column), gram)
+        sums = self._sums(loss, self.row, movies[self.movies], self.column)
+        runs = arrays.steps(np.full(len(sums), loss.n_sums))
+        return np.vstack([loss.solve(sums[run], gram) for run in runs])
 
     def movie_sums(self, loss: Loss, users: np.ndarray) -> np.ndarray:
         return self._sums(loss, self.column, users, self.row)
@@ -97,7 +99,10 @@ class _Block(NamedTuple):
     def _sums(self, loss: Loss, owner: np.ndarray, fixed: np.ndarray, other: np.ndarray):
         terms = loss.terms(self.rating, np.ascontiguousarray(fixed.T).take(other, axis=1))
         owner = owner.astype(np.intp)
-        return np.array([np.bincount(owner, term) for term in terms]).T
+        sums = np.empty((loss.n_sums, owner.max() + 1))
+        for place, term in enumerate(terms):
+            sums[place] = np.bincount(owner, term)
+        return sums.T
 
 
 _BLOCK_TYPES = (np.int64, np.int32, np.int32, np.int32, np.float64)

@@ -91,7 +91,8 @@ def watch_accuracy(
 
     def score(rows: DataFrame, batch_no: int) -> None:
         seen.upsert(seen.absent(rows), batch_no)
-        errors = with_error(model.predict(seen.batch(batch_no))).select(
+        fresh = seen.batch(batch_no)
+        errors = with_error(model.for_users(fresh).predict(fresh)).select(
             utc_date("changed_at").alias("changed_on"),
             F.lit(1).alias("n"),
             F.pow("error", 2).alias("squared"),

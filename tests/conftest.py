@@ -63,7 +63,7 @@ def built_dir(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    """Tables that are large enough to judge approximations and learnt models by."""
+    """Tables that are large enough to measure approximations and learnt models on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
