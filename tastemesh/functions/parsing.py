@@ -32,12 +32,11 @@ def parse_rating(line: Column) -> Column:
 
     Quotes mean nothing, and later fields are ignored.
     """
-    fields = F.split(line, ",", 4)
+    fields = F.when(line.rlike(_RATING_LINE), F.split(line, ",", 4))
     user, movie = F.get(fields, 0).try_cast("long"), F.get(fields, 1).try_cast("long")
     rating = F.get(fields, 2).try_cast("double")
     record = F.struct(user.alias("user_id"), movie.alias("movie_id"), rating.alias("rating"))
-    in_range = user.isNotNull() & movie.isNotNull() & is_finite(rating)
-    return F.when(line.rlike(_RATING_LINE), F.when(in_range, record))
+    return F.when(user.isNotNull() & movie.isNotNull() & is_finite(rating), record)
 
 
 def parse_movie(line: Column) -> Column:

@@ -23,7 +23,15 @@ def parse_titles(lines: DataFrame) -> DataFrame:
     return latest_titles(_good_lines(lines, parse_movie(F.col("line"))), "line_no")
 
 
+def bad_lines(lines: DataFrame, record: Column) -> DataFrame:
+    """The lines for which a parsed record is null."""
+    return _with_fields(lines, record).where("movie_id IS NULL").select(lines.columns)
+
+
 def _good_lines(lines: DataFrame, record: Column) -> DataFrame:
+    return _with_fields(lines, record).where("movie_id IS NOT NULL").drop("line")
+
+
+def _with_fields(lines: DataFrame, record: Column) -> DataFrame:
     # A filter cannot pass below the generator, so each line is parsed only once.
-    parsed = lines.select("line_no", record.alias("record"))
-    return parsed.selectExpr("line_no", "inline(array(record))").where("movie_id IS NOT NULL")
+    return lines.withColumn("record", record).selectExpr(*lines.columns, "inline(array(record))")

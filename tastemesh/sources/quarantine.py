@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.parsing import is_blank, parse_cells, parse_movie, parse_rating
+from tastemesh.sources.csv_files import bad_lines
 from tastemesh.sources.matrix_files import commonest_width
 from tastemesh.sources.workspace import checkpoint
 
@@ -27,7 +28,7 @@ def rejected_matrix_lines(lines: DataFrame) -> DataFrame:
 
 def _rejected_csv_lines(lines: DataFrame, record: Column) -> DataFrame:
     header = lines.orderBy("line_no").limit(1).select("line").scalar()
-    return _with_reason(lines.where(record.isNull()), "header", F.col("line") == header)
+    return _with_reason(bad_lines(lines, record), "header", F.col("line") == header)
 
 
 def _with_reason(rejected: DataFrame, name: str, applies: Column) -> DataFrame:

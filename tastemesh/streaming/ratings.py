@@ -15,7 +15,7 @@ from tastemesh.operators.ratings import (
     rating_means,
     usable_ratings,
 )
-from tastemesh.sources.csv_files import parse_ratings
+from tastemesh.sources.csv_files import bad_lines, parse_ratings
 from tastemesh.sources.rating_table import RatingTable
 from tastemesh.sources.upserts import UpsertTable
 from tastemesh.sources.workspace import checkpoint
@@ -28,7 +28,7 @@ def ingest_lines(lines: DataFrame, output: str, every: str | None = None) -> tup
     """Append each rating line exactly once, to the typed ``ratings`` or to the ``quarantine``."""
     streams = {
         "ratings": parse_ratings(lines),
-        "quarantine": lines.where(parse_rating(F.col("line")).isNull()),
+        "quarantine": bad_lines(lines, parse_rating(F.col("line"))),
     }
     writers = {
         name: rows.writeStream.format("parquet").option("path", f"{output}/{name}")
