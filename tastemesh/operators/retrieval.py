@@ -47,10 +47,10 @@ def top_movies(
             them. The returned score never carries the penalty.
     """
     shard_size = Limits.of(users.sparkSession).tile_vectors
-    users, movies = users.selectExpr("*", "0L AS block"), checkpoint(movies)
+    users = users.selectExpr("*", "0L AS block")
+    movies = checkpoint(movies.selectExpr("*", "0L AS block"))
     if movies.count() <= shard_size:
-        shard = movies.selectExpr("*", "0L AS block")
-        return rank_picks(search_blocks(users, shard, rated, n, penalty), n)
+        return rank_picks(search_blocks(users, movies, rated, n, penalty), n)
 
     users, rated = checkpoint(users), checkpoint(rated.select(PAIR))
     by_length = with_position(movies, [norm("features").desc(), "movie_id"], "place")

@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemesh.operators import neighbours, similarity, tiles
+from tastemesh.operators.factors import random_vectors
 from tastemesh.operators.keyed import broadcast_if_few, lookup, top_per_key
 from tastemesh.operators.neighbours import NeighbourModel
+from tastemesh.operators.ratings import PAIR
+from tastemesh.operators.retrieval import top_movies
 from tastemesh.plans import profiling
 from tastemesh.sources.workspace import checkpoint
 
@@ -73,6 +76,12 @@ def test_a_prolific_neighbour_is_not_sent_whole_to_every_block(ratings, tile_siz
     assert sum(tile_sizes["histories"]) < 1.5 * ratings.count()
 
 
+def test_a_search_in_several_tiles_uses_only_keyed_joins(ratings):
+    users, movies = (random_vectors(ratings.select(key).distinct(), 2) for key in PAIR)
+    plan = executed_plan(top_movies(users, movies, ratings))
+    assert not any(name in plan for name in ("Cartesian", "NestedLoop"))
+
+
 def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark, configure):
     configure(
         {
