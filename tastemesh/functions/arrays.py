@@ -126,3 +126,13 @@ def top_cells(scores: np.ndarray, allowed: np.ndarray, n: int) -> tuple[np.ndarr
     order = np.lexsort((column, -keys[row, column], row))
     best = order[np.arange(len(row)) - row.searchsorted(row) < n]
     return row[best], column[best]
+
+
+def join_trees(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node, given that so far and further links from a to b."""
+    root = root.copy()
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

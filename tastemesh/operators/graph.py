@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions.arrays import join_trees
 from tastemesh.functions.columns import ranking_key
 from tastemesh.operators.keyed import broadcast_if_few, lookup, stack, top_per_key
 from tastemesh.operators.similarity import LOWER_ID_FIRST, both_directions
@@ -55,7 +56,7 @@ def connected_groups(users: DataFrame, links: DataFrame) -> DataFrame:
 
     A group is named after its lowest id, and a user without links is a group of one.
     """
-    labelled = checkpoint(_component_labels(links))
+    labelled = checkpoint(component_labels(links))
     groups = labelled.groupBy("label").agg(F.min("user_id").alias("id"), F.count("*").alias("size"))
     return users.join(lookup(labelled, groups, "label"), "user_id", "left").selectExpr(
         "user_id", "coalesce(id, user_id) AS group_id", "coalesce(size, 1L) AS group_size"
@@ -67,7 +68,7 @@ def _standing(partner: str) -> Column:
     return F.struct((-ranking_key(F.col("similarity"))).alias("key"), F.col(partner).alias("id"))
 
 
-def _component_labels(links: DataFrame) -> DataFrame:
+def component_labels(links: DataFrame) -> DataFrame:
     """(user_id, label), equal labels for connected users, by randomised contraction.
 
     In each step every task merges the users that its share of the links connects, and the links
@@ -102,7 +103,7 @@ def _merge_locally(links: DataFrame, n_links: int, step: int) -> DataFrame:
     return (
         both_directions(links)
         .withColumns(priorities)
-        .repartition(tasks, "priority_a", "priority_b")
+        .repartition(tasks)
         .mapInArrow(_label_links, "user_id long, priority long, label long")
         .groupBy("user_id")
         .agg(F.min_by("label", "priority").alias("label"))
@@ -121,11 +122,6 @@ def _label_links(batches):
     ids, first, index = np.unique(ends, return_index=True, return_inverse=True)
     by_priority = np.argsort(priorities[first])
     a, b = np.argsort(by_priority)[index].reshape(2, -1)
-    # Hang the later of two linked roots below the earlier, then flatten the trees.
-    root = np.arange(len(ids))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = join_trees(np.arange(len(ids)), a, b)
     ids, priorities = ids[by_priority], priorities[first][by_priority]
     yield pa.record_batch({"user_id": ids, "priority": priorities[root], "label": ids[root]})
