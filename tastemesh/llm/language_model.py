@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastemesh.llm.ngram_trie import BOUNDARY, STEPS, TrieShard, Unigrams, shard_of
 from tastemesh.llm.packets import by_bucket, from_batches, pack, to_batch, unpack
-from tastemesh.llm.staging import releasing_shuffles, stored
+from tastemesh.llm.staging import stored
 from tastemesh.llm.words import Words, blocks, hashes, offsets, run_starts, run_sums
 from tastemesh.sources.workspace import scratch_folder
 
@@ -81,8 +81,7 @@ class TrigramModel:
             .repartitionById(n_shards, "shard")
             .mapInArrow(partial(_build_shard, unigrams, folder, shard_tokens), "shard int")
         )
-        with releasing_shuffles(spark):
-            filled = {row.shard for row in built.collect()}
+        filled = {row.shard for row in stored(built, "trigram-shards").collect()}
         return cls(unigrams, folder, n_shards, frozenset(range(n_shards)) - filled)
 
     @property

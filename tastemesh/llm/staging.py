@@ -14,7 +14,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop an action's shuffle files when it ends, not at some garbage collection."""
     earlier = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
@@ -28,7 +28,7 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """Compute rows once, into a Parquet table in the shared folder, which outlives any executor."""
     spark = rows.sparkSession
     path = scratch_folder(spark, name)
-    with releasing_shuffles(spark):
+    with _releasing_shuffles(spark):
         rows.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
