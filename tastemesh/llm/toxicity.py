@@ -16,6 +16,8 @@ THRESHOLD = 0.5
 EXAMPLES_PER_CLASS = 5_000
 MODEL_ENTRIES = 200_000
 
+# Margins beyond this many nats a token count logarithmically, lest short texts set the curve.
+_MARGIN_SCALE = 0.01
 _NEWTON_STEPS = 100
 _RIDGE = 1e-6
 
@@ -68,14 +70,15 @@ class ToxicityModel:
         seen = seen.sort_by([("margin", "ascending"), ("label", "ascending")])
         label = seen["label"].to_numpy()
         weights = np.divide(population, sizes)[label]
-        curve = _logistic_fit(seen["margin"].to_numpy(), label, weights / weights.mean())
-        return cls(models, toxic_share, *curve)
+        damped = np.arcsinh(seen["margin"].to_numpy() / _MARGIN_SCALE)
+        return cls(models, toxic_share, *_logistic_fit(damped, label, weights / weights.mean()))
 
     def score(self, text: Column) -> Column:
         """The chance, from 0 to 1, that a text would be labelled toxic."""
         if self.models is None:
             return F.lit(self.toxic_share)
-        return 1 / (1 + F.exp(-self.slope * _margin(self.models, text) - self.intercept))
+        damped = F.asinh(_margin(self.models, text) / _MARGIN_SCALE)
+        return 1 / (1 + F.exp(-self.slope * damped - self.intercept))
 
     def without_toxic(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows, with all their columns, whose text scores below the threshold."""

@@ -92,4 +92,4 @@ def test_held_out_accuracy_on_the_given_corpus(spark):
         for label in (1, 0)
     )
     # Some texts that are labelled toxic are junk without one toxic word, so recall cannot reach 1.
-    assert np.mean(toxic) >= 0.85 and np.mean(clean) <= 0.01
+    assert np.mean(toxic) >= 0.9 and np.mean(clean) <= 0.01
