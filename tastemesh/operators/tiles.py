@@ -5,6 +5,7 @@ factors into tiles, and the terms exist only as arrays inside a task. A tile is
 *block*; a block that would be too large for one task gets as many parts as it needs.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tastemesh.operators.keyed import broadcast_if_few, lookup, stack
 from tastemesh.sources.tables import arrow_schema
-from tastemesh.sources.workspace import checkpoint
+from tastemesh.sources.workspace import checkpoint_with
 
 TILE = ("block", "part")
 
@@ -23,19 +24,23 @@ class Split:
     """How many parts each block needs to keep its rows, or their total weight, within a limit.
 
     The blocks are measured at once, so ``rows`` should be cheap to read again. Usually none is too
-    large, and splitting then adds nothing to a plan.
+    large, and splitting then adds nothing to a plan. If the ``total`` of all blocks is known to be
+    within the limit, nothing is measured.
 
     Attributes:
         needed: whether any block has more than one part.
     """
 
-    def __init__(self, rows: DataFrame, limit: int, weight: str | None = None):
-        size = F.sum(weight) if weight else F.count("*")
-        parts = rows.groupBy("block").agg(F.ceil(size / limit).alias("parts"))
-        oversized = checkpoint(parts.where("parts > 1"))
-        n_oversized = oversized.count()
-        self.needed = n_oversized > 0
-        self._oversized = broadcast_if_few(oversized, n_oversized)
+    def __init__(
+        self, rows: DataFrame, limit: int, weight: str | None = None, total: float = math.inf
+    ):
+        self.needed = total > limit
+        if self.needed:
+            size = F.sum(weight) if weight else F.count("*")
+            parts = rows.groupBy("block").agg(F.ceil(size / limit).alias("parts"))
+            oversized, n_oversized = checkpoint_with(parts.where("parts > 1"), "count(*)")
+            self.needed = n_oversized > 0
+            self._oversized = broadcast_if_few(oversized, n_oversized)
 
     def with_parts(self, rows: DataFrame) -> DataFrame:
         """Add the number of ``parts`` of each row's block."""

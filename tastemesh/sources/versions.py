@@ -5,9 +5,10 @@ complete one, so a stopped job leaves the earlier output in force. Nothing is re
 which suits object stores; superseded subfolders are left to the store's retention rules.
 """
 
+import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemesh.parallel import side_by_side
 
 _MARKER = "_COMPLETE"
+_NOTES = "_NOTES.json"
 
 
 class VersionedFolder:
@@ -39,18 +41,37 @@ class VersionedFolder:
             raise FileNotFoundError(f"no complete version in {self.root}")
         return versions[max(versions)]
 
+    def notes(self, folder: str) -> dict:
+        """What was noted with a version; nothing if it was written without notes."""
+        path = self._path(f"{folder}/{_NOTES}")
+        if not self._files.exists(path):
+            return {}
+        with closing(self._files.open(path)) as file:
+            return json.loads(file.readAllBytes())
+
+    def subfolders(self, folder: str) -> list[str]:
+        """The names of the folders within a version."""
+        entries = self._files.listStatus(self._path(folder))
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
     @contextmanager
-    def writing(self, number: int | None = None, attempt: str | None = None) -> Iterator[str]:
+    def writing(
+        self, number: int | None = None, attempt: str | None = None, notes: dict | None = None
+    ) -> Iterator[str]:
         """Yield a folder to fill, and mark it complete unless filling it fails.
 
         Args:
             number: the version's number; by default, the next.
             attempt: a name under which a restarted job finds its unfinished folder again.
+            notes: a few facts to store with the version, as they stand once it is filled.
         """
         if number is None:
             number = max(self.versions(), default=0) + 1
         folder = f"{self.root}/v{number:010d}-{attempt or uuid.uuid4().hex[:12]}"
         yield folder
+        if notes is not None:
+            with closing(self._files.create(self._path(f"{folder}/{_NOTES}"), True)) as file:
+                file.write(json.dumps(notes).encode())
         self._files.create(self._path(f"{folder}/{_MARKER}"), False).close()
 
     def write_table(self, rows: DataFrame, number: int | None = None) -> DataFrame:
@@ -59,10 +80,10 @@ class VersionedFolder:
             return write_table(rows, folder)
 
     def write_tables(
-        self, tables: dict[str, DataFrame], number: int | None = None
+        self, tables: dict[str, DataFrame], number: int | None = None, notes: dict | None = None
     ) -> dict[str, DataFrame]:
         """Store tables under their names as one new version, and return them as read back."""
-        with self.writing(number) as folder:
+        with self.writing(number, notes=notes) as folder:
             writes = [partial(write_table, tables[name], f"{folder}/{name}") for name in tables]
             return dict(zip(tables, side_by_side(self.spark, *writes)))
 

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,3 +31,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     # Fresh aliases keep a later join with the rows' own ancestors from looking like a self-join.
     return rows.toDF(*rows.columns).checkpoint()
+
+
+def checkpoint_with(rows: DataFrame, *aggregates: str) -> tuple:
+    """``checkpoint``, and then the value of each SQL aggregate, taken in the same pass."""
+    observation = Observation()
+    figures = (F.expr(sql).alias(f"figure_{number}") for number, sql in enumerate(aggregates))
+    return checkpoint(rows.observe(observation, *figures)), *observation.get.values()
