@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tastemesh.functions.parsing import parse_cells
 from tastemesh.operators.keyed import lookup
 from tastemesh.operators.numbering import with_position
-from tastemesh.settings import Limits
 from tastemesh.sources.text import read_counted_lines, write_lines
 from tastemesh.sources.versions import write_table
 from tastemesh.sources.workspace import checkpoint
@@ -82,8 +81,6 @@ class MatrixExport:
         spark = ratings.sparkSession
         columns = with_position(ratings.select("movie_id").distinct(), ["movie_id"], "column_no")
         width = columns.count()
-        if width > Limits.of(spark).tile_rows:
-            raise ValueError(f"{width} movies do not fit a dense line; use the sparse ratings")
         cells = F.expr("sort_array(collect_list(struct(int(column_no) AS no, rating))) AS cells")
         users = lookup(ratings, columns, "movie_id").groupBy("user_id").agg(cells)
         users = with_position(users, ["user_id"], "row_no")
