@@ -28,11 +28,6 @@ def distance(left: str, right: str, rank: int) -> Column:
     return F.sqrt(F.expr(" + ".join(f"pow({left}[{p}] - {right}[{p}], 2)" for p in range(rank))))
 
 
-def norm(features: str) -> Column:
-    """Euclidean length of an array column of any size."""
-    return F.sqrt(F.aggregate(features, F.lit(0.0), lambda total, x: total + x * x))
-
-
 def zeros(rank: int) -> Column:
     """The zero vector."""
     return F.array_repeat(F.lit(0.0), rank)

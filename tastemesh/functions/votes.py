@@ -31,23 +31,32 @@ def score_movies(lists, histories, marked=None, n: int | None = None) -> Iterato
     """Yield user, movie, score, weight and support of unmarked movies; with ``n``, of the best."""
     lists = lists.sort_by("user_id")
     user_ids = lists["user_id"].to_numpy()
-    row, movie, rating = arrays.flatten(histories, "movie_ids", "rating_values")
-    movie_ids, column = np.unique(movie, return_inverse=True)
-    similarities = arrays.flatten(lists, "neighbour_ids", "similarities")
-    ratings = column, histories["user_id"].to_numpy()[row], rating
-    marked_row, marked_column = _marked_cells(marked, user_ids, movie_ids)
-
-    for terms in arrays.product_terms(similarities, ratings, len(user_ids), len(movie_ids)):
+    movie_ids = np.sort(histories["movie_ids"].flatten().unique())
+    for terms, unmarked in _all_votes(lists, histories, marked, movie_ids):
         weight = terms.total(terms.left)
         score = arrays.divide(terms.total(terms.left * terms.right), weight)
-        allowed = weight != 0
-        here = arrays.within(marked_row, terms.rows)
-        allowed[marked_row[here] - terms.rows.start, marked_column[here]] = False
+        allowed = unmarked & (weight != 0)
         cells = np.nonzero(allowed) if n is None else arrays.top_cells(score, allowed, n)
         ids = user_ids[terms.rows][cells[0]], movie_ids[cells[1]]
         yield *ids, score[cells], weight[cells], terms.total()[cells]
 
 
+def score_by_vectors(lists, histories, marked, vectors, n: int) -> Iterator[tuple]:
+    """Yield user, movie, dot product and support of each user's best unmarked movies with a vote.
+
+    ``lists`` also has each user's ``features``, and ``vectors`` is (movie_id, features).
+    """
+    if not len(vectors):
+        return
+    lists, vectors = lists.sort_by("user_id"), vectors.sort_by("movie_id")
+    user_ids, movie_ids = lists["user_id"].to_numpy(), vectors["movie_id"].to_numpy()
+    x, y = arrays.to_matrix(lists["features"]), arrays.to_matrix(vectors["features"])
+    for terms, unmarked in _all_votes(lists, histories, marked, movie_ids):
+        score, support = x[terms.rows] @ y.T, terms.total()
+        cells = arrays.top_cells(score, unmarked & (support > 0), n)
+        yield user_ids[terms.rows][cells[0]], movie_ids[cells[1]], score[cells], support[cells]
+
+
 def list_votes(lists, histories, marked) -> Iterator[tuple]:
     """Yield user, movie, neighbour, similarity and rating of each vote on a marked movie."""
     for pairs, votes in _find_votes(lists, histories, marked):
@@ -69,6 +78,20 @@ def sum_votes(lists, histories, marked, sizes: Sequence[int]) -> Iterator[tuple]
         yield *pairs.columns, *map(arrays.to_vectors, by_size)
 
 
+def _all_votes(lists, histories, marked, movie_ids: np.ndarray) -> Iterator[tuple]:
+    """For a few users at a time, the votes on the given movies, and which cells are not marked."""
+    row, movie, rating = arrays.flatten(histories, "movie_ids", "rating_values")
+    column, given = arrays.locate(movie_ids, movie)
+    ratings = column[given], histories["user_id"].to_numpy()[row[given]], rating[given]
+    similarities = arrays.flatten(lists, "neighbour_ids", "similarities")
+    marked_row, marked_column = _marked_cells(marked, lists["user_id"].to_numpy(), movie_ids)
+    for terms in arrays.product_terms(similarities, ratings, len(lists), len(movie_ids)):
+        unmarked = np.ones((terms.rows.stop - terms.rows.start, len(movie_ids)), dtype=bool)
+        here = arrays.within(marked_row, terms.rows)
+        unmarked[marked_row[here] - terms.rows.start, marked_column[here]] = False
+        yield terms, unmarked
+
+
 def _pairs(marked) -> pa.RecordBatch:
     row, movie = arrays.flatten(marked, "movie_ids")
     return pa.record_batch({"user_id": marked["user_id"].take(row), "movie_id": movie})

@@ -1,20 +1,26 @@
-"""Storing the neighbour model and the similarity table, and keeping the latter up to date."""
+"""Storing the neighbour model or the similarity table, and keeping either up to date.
+
+Both are stored with the ratings, means and histories that they came from, and with their
+parameters. A refresh reads nothing else, and writes only what its changes affect. The same changes
+a second time do nothing, so a refresh can be retried. A later refresh overrides an earlier one.
+"""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.operators.histories import pack_histories
-from tastemesh.operators.keyed import lookup
+from tastemesh.functions.columns import ranking_key
+from tastemesh.operators.histories import count_audiences, pack_histories
+from tastemesh.operators.keyed import checkpoint_for_lookups, fingerprint, lookup, stack
 from tastemesh.operators.neighbours import NeighbourModel
-from tastemesh.operators.ratings import PAIR, RATING, apply_changes, rating_means, valid_changes
-from tastemesh.operators.similarity import Comparison
+from tastemesh.operators.ratings import PAIR, RATING, apply_changes, last_changes, rating_means
+from tastemesh.operators.similarity import Comparison, both_directions, list_entries
 from tastemesh.settings import MIN_OVERLAP, NEIGHBOURS
-from tastemesh.sources.versions import VersionedFolder
+from tastemesh.sources.patches import PatchedTables, replace_users
 from tastemesh.sources.workspace import checkpoint
 
-_MODEL_TABLES = ("means", "histories", "neighbours")
 _ENDS = ["user_a", "user_b"]
 
 
@@ -30,59 +36,102 @@ def publish_model(
     Raises:
         ValueError: if a user and movie occur more than once.
     """
-    spark = ratings.sparkSession
-    attempt = f"{_check_and_fingerprint(ratings)}-{k}-{min_overlap}"
-    with VersionedFolder(spark, output).writing(attempt=attempt) as folder:
+    _publish(ratings, output, "neighbours", lambda c: c.neighbour_lists(k), min_overlap, k)
+    return load_model(ratings.sparkSession, output)
 
-        def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-            table = VersionedFolder(spark, f"{folder}/{name}")
-            return table.read_table() if table.versions() else table.write_table(build())
 
-        means = stored("means", lambda: rating_means(ratings))
-        histories = stored("histories", lambda: pack_histories(ratings, means, min_overlap))
-        lists = stored("neighbours", lambda: Comparison(histories, min_overlap).neighbour_lists(k))
-    return NeighbourModel(means, histories, lists, k)
+def load_model(spark: SparkSession, output: str, k: int | None = None) -> NeighbourModel:
+    """The newest complete model, with as many neighbours as it was published with, or ``k``."""
+    store = PatchedTables(spark, output)
+    tables = map(store.read, ("means", "histories", "neighbours"))
+    model = NeighbourModel(*tables, store.notes()["k"])
+    return model.nearest(k) if k else model
 
 
-def load_model(spark: SparkSession, output: str, k: int = NEIGHBOURS) -> NeighbourModel:
-    """The newest completely published model, with up to ``k`` neighbours for each user."""
-    folder = VersionedFolder(spark, output).latest()
-    tables = (VersionedFolder(spark, f"{folder}/{name}").read_table() for name in _MODEL_TABLES)
-    return NeighbourModel(*tables, k).nearest(k)
+def refresh_model(changes: DataFrame, output: str) -> DataFrame:
+    """Bring a published model up to date, redoing only the lists that the changes can affect.
+
+    Those are the changed users' own, the ones that hold a changed user, and the ones that a changed
+    user could now enter. Returns the stored model's ``neighbours``, with each ``neighbour_mean``
+    and the ``previous_rank`` that they had in that list, if any.
+    """
+    store = PatchedTables(changes.sparkSession, output)
+    k = store.notes()["k"]
+
+    def redo(changed: Comparison) -> tuple[DataFrame, DataFrame]:
+        lists = store.read("neighbours")
+        holding = lookup(list_entries(lists), changed.users.toDF("neighbour_id"), "neighbour_id")
+        weakest = ranking_key(F.get("similarities", k - 1)).alias("weakest")
+        offers = both_directions(changed.similarities()).withColumnRenamed("user_a", "user_id")
+        offers = offers.groupBy("user_id").agg(ranking_key(F.max("similarity")).alias("offer"))
+        offers = offers.join(lists.select("user_id", weakest), "user_id", "left")
+        reasons = changed.users, holding, offers.where("weakest IS NULL OR offer >= weakest")
+        affected = checkpoint_for_lookups(stack([r.select("user_id") for r in reasons]).distinct())
+        return affected, replace(changed, users=affected).neighbour_lists(k)
+
+    _refresh(store, changes, "neighbours", redo)
+    earlier = store.read("neighbours", earlier=True).selectExpr("user_id", "neighbour_ids AS old")
+    entries = list_entries(store.read("neighbours").join(earlier, "user_id", "left"), "old")
+    previous_rank = F.expr("int(nullif(array_position(old, neighbour_id), 0))")
+    means = store.read("means").selectExpr("user_id AS neighbour_id", "mean_rating neighbour_mean")
+    return lookup(entries.withColumn("previous_rank", previous_rank), means, "neighbour_id").select(
+        *entries.columns[1:], "neighbour_mean", "previous_rank"
+    )
 
 
 def publish_similarities(
     ratings: DataFrame, output: str, min_overlap: int = MIN_OVERLAP
 ) -> DataFrame:
-    """Store the similarity of every eligible pair of users, and return the stored table."""
-    pairs = Comparison.of(ratings, min_overlap).similarities()
-    return VersionedFolder(ratings.sparkSession, output).write_table(pairs)
+    """Store the similarity of every eligible pair of users, as ``publish_model`` stores lists."""
+    return _publish(ratings, output, "pairs", Comparison.similarities, min_overlap)
 
 
-def refresh_similarities(
-    ratings: DataFrame, changes: DataFrame, output: str, min_overlap: int = MIN_OVERLAP
-) -> DataFrame:
-    """Bring the stored similarities of ``ratings`` up to date with changes, and return them.
+def refresh_similarities(changes: DataFrame, output: str) -> DataFrame:
+    """Bring published similarities up to date with changes, and return them.
 
-    Only pairs with a changed user are computed again; all others are kept as stored. The new table
-    also has each pair's ``previous_similarity``, null for a pair that has just become eligible.
+    Only pairs with a changed user are computed and written again. The result also has each pair's
+    ``previous_similarity``, null for a pair that has just become eligible.
     """
-    table = VersionedFolder(ratings.sparkSession, output)
-    changed = checkpoint(valid_changes(changes).select("user_id").distinct())
-    updated = checkpoint(apply_changes(ratings, changes))
-    fresh = Comparison.of(updated, min_overlap, changed).similarities()
-
-    kept = stored = table.read_table().withColumn("previous_similarity", F.col("similarity"))
-    for end in _ENDS:
-        kept = lookup(kept, changed.toDF(end), end, "left_anti")
-    fresh = fresh.join(stored.select(*_ENDS, "previous_similarity"), _ENDS, "left")
-    return table.write_table(fresh.unionByName(kept))
-
-
-def _check_and_fingerprint(ratings: DataFrame) -> str:
-    digest = F.max(F.xxhash64(*RATING)).alias("hash")
-    pairs = ratings.groupBy(PAIR).agg(F.count("*").alias("n"), digest)
-    repeated, fingerprint = pairs.selectExpr("count_if(n > 1)", "hex(bit_xor(hash))").first()
-    if repeated:
+    store = PatchedTables(changes.sparkSession, output)
+    _refresh(store, changes, "pairs", lambda changed: (changed.users, changed.similarities()))
+    earlier = store.read("pairs", earlier=True).selectExpr(*_ENDS, "similarity previous_similarity")
+    return store.read("pairs").join(earlier, _ENDS, "left")
+
+
+def _publish(
+    ratings: DataFrame,
+    output: str,
+    name: str,
+    build: Callable[[Comparison], DataFrame],
+    min_overlap: int,
+    k: int | None = None,
+) -> DataFrame:
+    ratings = ratings.select(RATING)
+    if repeated := ratings.groupBy(PAIR).count().where("count > 1").count():
         raise ValueError(f"{repeated} user and movie pairs are rated more than once")
-    return fingerprint or "empty"
+    store, attempt = PatchedTables(ratings.sparkSession, output), fingerprint(ratings)
+    notes = {"k": k, "min_overlap": min_overlap, "applied": []}
+    with store.publishing(f"{attempt}-{k}-{min_overlap}", **notes) as stored:
+        ratings = stored("ratings", lambda: ratings)
+        means = stored("means", lambda: rating_means(ratings))
+        order = stored("audiences", lambda: count_audiences(ratings, means, min_overlap))
+        histories = stored("histories", lambda: pack_histories(ratings, means, min_overlap, order))
+        return stored(name, lambda: build(Comparison(histories, min_overlap)))
+
+
+def _refresh(
+    store: PatchedTables, changes: DataFrame, name: str, redo: Callable[[Comparison], tuple]
+) -> None:
+    """Patch the changed users' inputs, and the named table as ``redo`` of their comparison says."""
+    notes, changes = store.notes(), checkpoint(last_changes(changes))
+    mark = fingerprint(changes.select(*RATING, "is_delete", "change_id"))
+    if mark in notes["applied"]:
+        return
+    users = checkpoint_for_lookups(changes.select("user_id").distinct())
+    ratings = checkpoint(apply_changes(lookup(store.read("ratings"), users, "user_id"), changes))
+    means, order = checkpoint(rating_means(ratings)), store.read("audiences")
+    packed = checkpoint(pack_histories(ratings, means, notes["min_overlap"], order))
+    everyone = replace_users(store.read("histories"), users, packed)
+    patch = {"ratings": (users, ratings), "means": (users, means), "histories": (users, packed)}
+    patch[name] = redo(Comparison(everyone, notes["min_overlap"], users))
+    store.patch(patch, applied=[*notes["applied"], mark])

@@ -1,13 +1,17 @@
 """Long factorisations: resumable, warm-started, or run until the error settles."""
 
+from dataclasses import asdict
 from itertools import islice
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.operators.als import Fit, alternate, factorise
 from tastemesh.operators.factors import random_vectors, vectors_for
+from tastemesh.operators.keyed import fingerprint
 from tastemesh.operators.losses import AllCells
+from tastemesh.operators.ratings import RATING
 from tastemesh.settings import ITERATIONS
 from tastemesh.sources.tables import SCHEMAS, small_table
 from tastemesh.sources.versions import VersionedFolder
@@ -24,21 +28,27 @@ def train_resumably(
 ) -> DataFrame:
     """Train up to ``iterations``, continuing from the last one that ``output`` holds complete.
 
-    Each iteration is saved as a version of that number, with its ``movie_factors`` and the
-    ``curve`` so far. Those are all that the next needs, since it starts by refitting the users. The
-    far larger ``user_factors`` are saved with the last iteration of a run.
+    Each iteration is saved as a version of that number, with its ``user_factors``, its
+    ``movie_factors`` and the ``curve`` so far.
 
     Args:
-        ratings: stored or checkpointed, and the same in every run.
+        ratings: stored or checkpointed.
         stop_after: end this run early, after that iteration.
 
     Returns:
         The saved curve: (iteration, run_no, rmse, objective).
+
+    Raises:
+        ValueError: if ``output`` holds a training on other ratings or with another loss.
     """
     spark = ratings.sparkSession
     saved = VersionedFolder(spark, output)
+    trained_on = {"ratings": fingerprint(ratings.select(RATING)), **asdict(loss)}
     curve, start = [], random_vectors
     if saved.versions():
+        earlier = saved.notes(saved.latest())
+        if other := [f"{key} {value}" for key, value in trained_on.items() - earlier.items()]:
+            raise ValueError(f"the training in {output} cannot go on with {', '.join(other)}")
         curve = sorted(read_curve(spark, output).collect())
         start = _start_from(read_factors(spark, output, "movie"), loss.rank)
     run_no = curve[-1].run_no + 1 if curve else 1
@@ -46,10 +56,9 @@ def train_resumably(
 
     for iteration, fit in zip(range(len(curve) + 1, last + 1), alternate(ratings, loss, start)):
         curve.append((iteration, run_no, fit.error.rmse, fit.error.objective))
-        tables = {"curve": small_table(spark, curve, _CURVE), "movie_factors": fit.movies()}
-        if iteration == last:
-            tables["user_factors"] = fit.users()
-        saved.write_tables(tables, iteration)
+        tables = {"user_factors": fit.users(), "movie_factors": fit.movies()}
+        tables["curve"] = small_table(spark, curve, _CURVE)
+        saved.write_tables(tables, iteration, trained_on)
     return read_curve(spark, output)
 
 
@@ -69,6 +78,21 @@ def retrain(
     return VersionedFolder(ratings.sparkSession, output).write_tables(tables)["movie_factors"]
 
 
+def train_with_curve(
+    ratings: DataFrame, loss: AllCells = AllCells(), iterations: int = ITERATIONS
+) -> tuple[Fit, DataFrame]:
+    """The last fit of a fixed number of iterations, and the curve (iteration, rmse, mean_rmse)."""
+    if iterations < 1:
+        raise ValueError("at least one iteration is needed")
+    errors = []
+    for fit in islice(alternate(ratings, loss), iterations):
+        errors.append(fit.error.rmse)
+    mean = None if None in errors else fmean(errors)
+    rows = [(iteration, rmse, mean) for iteration, rmse in enumerate(errors, 1)]
+    schema = "iteration int, rmse double, mean_rmse double"
+    return fit, small_table(ratings.sparkSession, rows, schema)
+
+
 def train_until_converged(
     ratings: DataFrame,
     loss: AllCells = AllCells(),

@@ -1,25 +1,18 @@
-"""Alternating least squares: refit all users, then all movies, and repeat.
-
-There are two ways to run an iteration, with equal results. If the movies' vectors and sums pass a
-check against the ``Limits``, it is one pass over ``UserBlocks``. Beyond that size, each half of it
-is a join and an aggregation, and is checkpointed.
-"""
+"""Alternating least squares: refit all users, then all movies, and repeat."""
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import islice, repeat
+from functools import partial, reduce
+from itertools import accumulate, islice, pairwise, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions import arrays
-from tastemesh.operators.factors import Reconstruction, gram_of, random_vectors, refit
+from tastemesh.operators.factors import Reconstruction, random_vectors
 from tastemesh.operators.losses import AllCells, Gram, Loss
-from tastemesh.operators.user_blocks import UserBlocks
-from tastemesh.settings import ITERATIONS, Limits
-from tastemesh.sources.workspace import checkpoint
+from tastemesh.operators.rating_blocks import RatingBlocks
+from tastemesh.settings import ITERATIONS
 
 Start = Callable[[DataFrame, int], DataFrame]
 
@@ -86,50 +79,17 @@ def factorise_many(
 def _alternate_many(
     ratings: DataFrame, losses: Sequence[Loss], start: Start
 ) -> Iterator[Sequence[Fit]]:
-    totals = F.expr("count(*) AS n"), F.expr("sum(rating * rating) AS squares")
-    movies = checkpoint(ratings.groupBy("movie_id").agg(*totals))
-    n_movies, n_ratings, squares = movies.selectExpr("count(*)", "sum(n)", "sum(squares)").first()
-    starts = [start(movies.select("movie_id"), loss.rank) for loss in losses]
-    if n_movies and _fits_blocks(n_movies, losses, Limits.of(ratings.sparkSession)):
-        return _by_blocks(ratings, losses, starts, n_ratings, squares)
-    fits = zip(*[_by_joins(ratings, *model, squares or 0.0) for model in zip(losses, starts)])
-    # Without ratings, no iteration differs from the first.
-    return fits if n_movies else repeat(next(fits))
-
-
-def _fits_blocks(n_movies: int, losses: Sequence[Loss], limits: Limits) -> bool:
-    vector_bytes = 8 * n_movies * sum(loss.rank for loss in losses)
-    sum_bytes = 8 * n_movies * sum(loss.n_sums for loss in losses)
-    return vector_bytes <= limits.broadcast_bytes and sum_bytes <= limits.task_sum_bytes
-
-
-def _by_joins(ratings: DataFrame, loss: Loss, start: DataFrame, squares: float) -> Iterator[Fit]:
-    movies = checkpoint(start)
-    movie_gram = gram_of(movies, loss.rank)
-    while True:
-        users = checkpoint(refit(ratings, movies, loss, movie_gram))
-        user_gram = gram_of(users, loss.rank)
-        movies = checkpoint(refit(ratings, users, loss, user_gram))
-        movie_gram = gram_of(movies, loss.rank)
-        tables = partial(users.select, "*"), partial(movies.select, "*")
-        yield Fit(*tables, loss, user_gram, movie_gram, squares)
-
-
-def _by_blocks(
-    ratings: DataFrame,
-    losses: Sequence[Loss],
-    starts: Sequence[DataFrame],
-    n_ratings: int,
-    squares: float,
-) -> Iterator[Sequence[Fit]]:
-    starts = [start.toArrow().sort_by("movie_id") for start in starts]
-    blocks = UserBlocks(ratings, n_ratings, starts[0]["movie_id"].to_numpy(), losses)
-    fixed = [arrays.to_matrix(start["features"]) for start in starts]
-    while True:
-        solved, user_grams = blocks.sweep(fixed)
+    ids, names = ratings.select("movie_id").distinct(), [f"model_{n}" for n in range(len(losses))]
+    starts = (start(ids, loss.rank).toDF("movie_id", name) for name, loss in zip(names, losses))
+    joined = reduce(lambda a, b: a.join(b, "movie_id"), starts)
+    blocks = RatingBlocks(ratings, joined.withColumn("features", F.concat(*names)), losses)
+    ends = pairwise(accumulate((loss.rank for loss in losses), initial=0))
+    models = [(loss, slice(*own)) for loss, own in zip(losses, ends)]
+    for sweep in blocks.sweeps():
         fits = []
-        for loss, old, new, user_gram in zip(losses, fixed, solved, user_grams):
-            tables = partial(blocks.user_table, loss, old), partial(blocks.movie_table, new)
-            fits.append(Fit(*tables, loss, user_gram, Gram.of(new), squares))
-        yield fits
-        fixed = solved
+        for loss, own in models:
+            tables = partial(blocks.users, sweep, own), partial(blocks.movies, sweep, own)
+            grams = (Gram(matrix[own, own], n) for matrix, n in (sweep.user_gram, sweep.movie_gram))
+            fits.append(Fit(*tables, loss, *grams, blocks.squares))
+        # Without ratings, no iteration differs from the first.
+        yield from [fits] if sweep.user_gram.n_vectors else repeat(fits)

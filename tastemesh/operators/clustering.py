@@ -20,25 +20,16 @@ def fit_centres(vectors: DataFrame, k: int, **options) -> np.ndarray:
     return np.array(KMeans(k=k, seed=SEED, solver="row", **options).fit(points).clusterCenters())
 
 
-def best_centres(centres: np.ndarray, n: int, offsets: np.ndarray | float = 0.0) -> Column:
-    """The numbers of the ``n`` centres with the highest dot product, plus offset, best first."""
-
-    @F.arrow_udf("array<long>")
-    def best(features: pa.Array) -> pa.Array:
-        x, orders = arrays.to_matrix(features), []
-        for run in arrays.steps(np.full(len(x), len(centres))):
-            costs = -x[run] @ centres.T - offsets
-            chosen = costs.argpartition(n - 1)[:, :n]
-            order = np.take_along_axis(costs, chosen, 1).argsort()
-            orders.append(np.take_along_axis(chosen, order, 1))
-        return arrays.to_vectors(np.vstack(orders))
-
-    return best("features")
-
-
 def nearest_centre(centres: np.ndarray) -> Column:
     """The number of the centre that is closest to each row's ``features``."""
-    return best_centres(centres, 1, -(centres**2).sum(axis=1) / 2)[0]
+
+    @F.arrow_udf("long")
+    def nearest(features: pa.Array) -> pa.Array:
+        x, offsets = arrays.to_matrix(features), (centres**2).sum(axis=1) / 2
+        runs = arrays.steps(np.full(len(x), len(centres)))
+        return pa.array(np.concatenate([(x[run] @ centres.T - offsets).argmax(1) for run in runs]))
+
+    return nearest("features")
 
 
 def cluster_users(users: DataFrame, k: int, rank: int = RANK, iterations: int = 50) -> DataFrame:

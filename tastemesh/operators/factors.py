@@ -77,7 +77,12 @@ def regularised_gram(
 
 def gram_of(vectors: DataFrame, rank: int = RANK) -> Gram:
     """Reduce a table of vectors to its ``rank`` by ``rank`` Gram matrix."""
-    rows = sorted(gram_rows(vectors, rank).collect())
+    return collect_gram(gram_rows(vectors, rank))
+
+
+def collect_gram(gram: DataFrame) -> Gram:
+    """The matrix that a table of ``gram_rows`` holds."""
+    rows = sorted(gram.collect())
     return Gram(np.array([row.entries for row in rows]), rows[0].n_vectors)
 
 
@@ -92,20 +97,26 @@ def refit(
         fixed: valid movie vectors, to refit users; or valid user vectors, to refit movies.
         gram: the Gram matrix of ``fixed``, if it is already known.
     """
-    fixed_key = "movie_id" if "movie_id" in fixed.columns else "user_id"
     gram = gram or gram_of(fixed, loss.rank)
+    sums = rating_sums(ratings, broadcast_if_few(fixed, gram.n_vectors), loss)
+    return solve_sums(sums, loss, gram)
+
+
+def rating_sums(ratings: DataFrame, fixed: DataFrame, loss: Loss) -> DataFrame:
+    """The other side's ids with the ``sums`` of the loss over ratings that meet a fixed vector."""
+    fixed_key = "movie_id" if "movie_id" in fixed.columns else "user_id"
+    sums = F.array(*map(F.sum, loss.terms(F.col("rating"), F.col("features"))))
+    return lookup(ratings, fixed, fixed_key).groupBy(OTHER_SIDE[fixed_key]).agg(sums.alias("sums"))
+
+
+def solve_sums(rows: DataFrame, loss: Loss, gram: Gram) -> DataFrame:
+    """Turn ``sums`` into ``features``, given the Gram matrix of the fixed side."""
 
     @F.arrow_udf("array<double>")
     def solve(sums: pa.Array) -> pa.Array:
         return arrays.to_vectors(loss.solve(arrays.to_matrix(sums), gram))
 
-    sums = F.array(*map(F.sum, loss.terms(F.col("rating"), F.col("features"))))
-    return (
-        lookup(ratings, broadcast_if_few(fixed, gram.n_vectors), fixed_key)
-        .groupBy(OTHER_SIDE[fixed_key])
-        .agg(sums.alias("sums"))
-        .select(OTHER_SIDE[fixed_key], solve("sums").alias("features"))
-    )
+    return rows.withColumn("features", solve("sums")).drop("sums")
 
 
 def score_pairs(

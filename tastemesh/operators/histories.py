@@ -3,22 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.keyed import broadcast_if_few, lookup
+from tastemesh.operators.keyed import broadcast_if_few, checkpoint_for_lookups, lookup
 from tastemesh.operators.ratings import RATING, rating_means
 from tastemesh.settings import MIN_OVERLAP, Limits
-from tastemesh.sources.workspace import checkpoint
+from tastemesh.sources.workspace import checkpoint, checkpoint_with
 
 
 def means_and_histories(
     ratings: DataFrame, min_ratings: int = MIN_OVERLAP
 ) -> tuple[DataFrame, DataFrame]:
     """``rating_means`` and ``pack_histories``, both checkpointed."""
-    means = checkpoint(rating_means(ratings))
-    return means, checkpoint(pack_histories(ratings, means, min_ratings))
+    means, n_users = checkpoint_with(rating_means(ratings), f"count_if(n_ratings >= {min_ratings})")
+    active = _active_ratings(ratings, means, min_ratings, n_users)
+    return means, checkpoint(_pack(active, checkpoint_for_lookups(_audiences(active)), min_ratings))
+
+
+def count_audiences(ratings: DataFrame, means: DataFrame, min_ratings: int) -> DataFrame:
+    """(movie_id, audience, leader) among the users who can have a neighbour."""
+    return _audiences(_active_ratings(ratings, means, min_ratings))
 
 
 def pack_histories(
-    ratings: DataFrame, means: DataFrame, min_ratings: int = MIN_OVERLAP
+    ratings: DataFrame, means: DataFrame, min_ratings: int, audiences: DataFrame
 ) -> DataFrame:
     """Pack the ratings of every user who has enough of them to have a neighbour.
 
@@ -32,19 +38,36 @@ def pack_histories(
       All users share that order, which the search for similar users relies on.
     - ``circle``: a min-hash of the people who rated the user's less popular movies. Users with
       equal values tend to have the same partners, so it is cheap to process them together.
+
+    Histories can be compared if they were packed by the same stored ``count_audiences``. Those may
+    be out of date, which costs time but changes no result; a movie that they lack comes first.
     """
+    active = _active_ratings(ratings, means, min_ratings)
+    return _pack(active, broadcast_if_few(audiences), min_ratings)
+
+
+def _active_ratings(
+    ratings: DataFrame, means: DataFrame, min_ratings: int, n_users: int | None = None
+) -> DataFrame:
     limit = Limits.of(ratings.sparkSession).history_ratings
-    active_users = means.where(F.col("n_ratings") >= min_ratings).selectExpr(
+    users = means.where(F.col("n_ratings") >= min_ratings).selectExpr(
         "user_id", "mean_rating", f"ceil(n_ratings / {limit}) AS slices"
     )
-    active = lookup(ratings.select(RATING), broadcast_if_few(active_users), "user_id")
-    audiences = active.groupBy("movie_id").agg(
+    return lookup(ratings.select(RATING), broadcast_if_few(users, n_users), "user_id")
+
+
+def _audiences(active: DataFrame) -> DataFrame:
+    return active.groupBy("movie_id").agg(
         F.count("*").alias("audience"),
         F.expr("min(if(slices = 1, xxhash64(user_id), NULL)) AS leader"),
     )
+
+
+def _pack(active: DataFrame, audiences: DataFrame, min_ratings: int) -> DataFrame:
     items = F.sort_array(F.collect_list(F.struct("audience", "movie_id", "rating", "leader")))
     packed = (
-        lookup(active, broadcast_if_few(checkpoint(audiences)), "movie_id")
+        lookup(active, audiences, "movie_id", "left")
+        .fillna({"audience": 1})
         .withColumn("slice", F.expr("pmod(xxhash64(movie_id), slices)"))
         .repartition("user_id", "slice")
         .groupBy("user_id", "slice", "slices", "mean_rating")

@@ -5,37 +5,26 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.factors import score_pairs
 from tastemesh.operators.histories import unpack_histories
-from tastemesh.operators.keyed import broadcast_if_few, lookup, top_per_key
+from tastemesh.operators.keyed import lookup, top_per_key
 from tastemesh.operators.neighbours import NeighbourModel
 from tastemesh.operators.prolific import any_prolific, prolific_ratings
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.retrieval import fit_blocks_to_tiles, search_blocks
-from tastemesh.settings import LIST_LENGTH, RANK
+from tastemesh.settings import LIST_LENGTH
 from tastemesh.sources.workspace import checkpoint
 
 
 def hybrid_lists(
-    model: NeighbourModel,
-    users: DataFrame,
-    movies: DataFrame,
-    n: int = LIST_LENGTH,
-    rank: int = RANK,
+    model: NeighbourModel, users: DataFrame, movies: DataFrame, n: int = LIST_LENGTH
 ) -> DataFrame:
     """(user_id, rank, movie_id, score, support): the best proposed movies by dot product.
 
     A movie is proposed if the user has not rated it and ``support`` neighbours have, however
     similar they are. Proposals that lack either vector drop out.
     """
-    ordinary = replace(
-        model,
-        histories=model.histories.where("whole"),
-        lists=model.lists.withColumn("similarities", F.expr("array_repeat(1D, size(overlaps))")),
-    )
-    proposals = ordinary.candidate_scores(model.seen()).select(*PAIR, "support")
-    scored = score_pairs(proposals, broadcast_if_few(users), broadcast_if_few(movies), rank)
-    lists = _best(scored.where("status = 'scored'"), n)
+    ordinary = replace(model, histories=model.histories.where("whole"))
+    lists = ordinary.rank_by_vectors(users, movies, model.seen(), n)
     if any_prolific(model.histories):
         picks = _prolific_picks(model, users, movies, n).drop("merit")
         picks = picks.unionByName(lists.select(picks.columns))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.columns import ranking_key
 from tastemesh.settings import Limits
+from tastemesh.sources.workspace import checkpoint_with
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -31,6 +32,11 @@ def broadcast_if_few(per_key: DataFrame, n_rows: int | None = None) -> DataFrame
     return F.broadcast(per_key) if few else per_key
 
 
+def checkpoint_for_lookups(per_key: DataFrame) -> DataFrame:
+    """Checkpoint a table and ``broadcast_if_few``, counting it on the way."""
+    return broadcast_if_few(*checkpoint_with(per_key, "count(*)"))
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in the given order, nulls first. Copies collapse before the shuffle."""
     others = [name for name in rows.columns if name not in (*keys, *order)]
@@ -50,9 +56,10 @@ def top_per_key(
     return rows.withColumn(rank, F.row_number().over(best_first)).where(F.col(rank) <= n)
 
 
-def hash_sample(rows: DataFrame, key: str, n: int) -> DataFrame:
-    """A repeatable uniform sample of at most ``n`` rows with distinct keys."""
-    return rows.orderBy(F.xxhash64(key, F.lit("sample"))).limit(n)
+def fingerprint(rows: DataFrame) -> str:
+    """A short name for a table's distinct rows, whatever their order."""
+    n_rows, digest = rows.selectExpr("count(*)", "hex(bit_xor(xxhash64(*)))").first()
+    return f"{n_rows}x{digest or 0}"
 
 
 def stack(tables: Sequence[DataFrame | None]) -> DataFrame:

@@ -31,13 +31,21 @@ def accuracy(predictions: DataFrame, *by: str, expected: DataFrame | None = None
     )
 
 
-def calibration(predictions: DataFrame) -> DataFrame:
+def calibration(predictions: DataFrame, means: DataFrame) -> DataFrame:
     """For each half star that predictions are nearest to: their number, mean, and the true mean.
 
-    Predictions beyond the star scale get rows of their own, since they are not clipped.
+    ``source`` keeps what ``neighbours`` predicted apart from the fallbacks, the ``user_mean`` and
+    the 0 of an ``unknown_user``. Predictions beyond the star scale get rows of their own, since
+    they are not clipped.
     """
     stars = F.floor(ranking_key(F.col("prediction")) / 10**RANKING_DECIMALS * 2 + 0.5) / 2
-    return predictions.groupBy(stars.alias("stars")).agg(
+    source = (
+        F.when(F.col("weight") != 0, "neighbours")
+        .when(F.isnotnull("mean_rating"), "user_mean")
+        .otherwise("unknown_user")
+    )
+    rows = lookup(predictions, means, "user_id", "left")
+    return rows.groupBy(source.alias("source"), stars.alias("stars")).agg(
         F.count("*").alias("n"),
         F.avg("prediction").alias("mean_prediction"),
         F.avg("rating").alias("mean_rating"),

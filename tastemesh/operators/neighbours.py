@@ -13,18 +13,19 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.votes import list_votes, score_movies, sum_votes
+from tastemesh.functions.votes import list_votes, score_by_vectors, score_movies, sum_votes
 from tastemesh.operators.histories import means_and_histories
 from tastemesh.operators.keyed import broadcast_if_few, lookup, stack, top_per_key
-from tastemesh.operators.prolific import any_prolific, excerpts_for_requests, excerpts_for_top
+from tastemesh.operators.prolific import excerpts_for_requests, excerpts_for_top
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.similarity import Comparison, list_entries
-from tastemesh.operators.tiles import Split, map_tiles, part_of
+from tastemesh.operators.tiles import TILE, Split, map_tiles, part_of
 from tastemesh.settings import LIST_LENGTH, MIN_OVERLAP, NEIGHBOURS, Limits
-from tastemesh.sources.workspace import checkpoint
+from tastemesh.sources.workspace import checkpoint, checkpoint_with
 
 _HISTORY = ("block", "user_id", "mean_rating", "movie_ids", "rating_values")
 _SCORES = "user_id long, movie_id long, score double, weight double, support int"
+_PROPOSALS = "user_id long, movie_id long, score double, support int"
 _VOTES = "user_id long, movie_id long, neighbour_id long, similarity double, rating double"
 _SHIFTS = (
     "user_id long, movie_id long, shifts array<double>, weights array<double>, raters array<int>"
@@ -68,9 +69,11 @@ class NeighbourModel:
 
     def nearest(self, k: int) -> "NeighbourModel":
         """The same model with only each user's first ``k`` neighbours."""
+        if k >= self.k:
+            return self
         columns = ("neighbour_ids", "similarities", "overlaps")
         lists = self.lists.withColumns({name: F.slice(name, 1, k) for name in columns})
-        return replace(self, lists=lists, k=min(k, self.k))
+        return replace(self, lists=lists, k=k)
 
     def for_users(self, users: DataFrame) -> "NeighbourModel":
         """The same model with only some users' lists, so that serving them moves less data."""
@@ -103,6 +106,18 @@ class NeighbourModel:
         best = top_per_key(best_of_parts, ["user_id"], "score", "movie_id", n)
         return best.select("user_id", "rank", "movie_id", "score", "weight", "support")
 
+    def rank_by_vectors(
+        self, users: DataFrame, movies: DataFrame, excluded: DataFrame, n: int = LIST_LENGTH
+    ) -> DataFrame:
+        """(user_id, movie_id, score, support, rank): the neighbours' best movies by dot product.
+
+        Each tile scores its own candidates, and only the best ``n`` of each user leave it.
+        """
+        with_vectors = replace(self, lists=self.lists.join(users, "user_id"))
+        kernel = partial(score_by_vectors, n=n)
+        best_of_parts = with_vectors._map_tiles(kernel, _PROPOSALS, excluded, vectors=movies)
+        return top_per_key(best_of_parts, ["user_id"], "score", "movie_id", n)
+
     def votes(self, pairs: DataFrame) -> DataFrame:
         """For each distinct pair, the id, similarity and rating of each neighbour who rated it."""
         return self._map_pairs(list_votes, _VOTES, pairs)
@@ -139,11 +154,15 @@ class NeighbourModel:
         )
 
     @cached_property
-    def _needed_slices(self) -> DataFrame:
-        """(block, user_id, slice, whole, load): the packed rows of each block's neighbours."""
+    def _needed_slices(self) -> tuple[DataFrame, int, int]:
+        """The packed rows of each block's neighbours, their total load, and how many are slices.
+
+        The rows are (block, user_id, slice, whole, load).
+        """
         listed = self.lists.selectExpr("block", "explode(neighbour_ids) AS user_id").distinct()
         slices = self.histories.selectExpr("user_id", "slice", "whole", "size(movie_ids) AS load")
-        return checkpoint(listed.join(slices, "user_id"))
+        totals = "coalesce(sum(load), 0)", "count_if(NOT whole)"
+        return checkpoint_with(listed.join(slices, "user_id"), *totals)
 
     def _map_pairs(self, kernel: Callable, schema: str, pairs: DataFrame) -> DataFrame:
         asked = pairs.select(PAIR).distinct().selectExpr("user_id", "array(movie_id) AS movie_ids")
@@ -155,23 +174,30 @@ class NeighbourModel:
         schema: str,
         marked: DataFrame | None,
         excerpts: Callable | None = None,
+        vectors: DataFrame | None = None,
     ) -> DataFrame:
         """Bring together a block's lists, its neighbours' histories and its users' marked movies.
 
         ``excerpts`` says which ratings of prolific neighbours the kernel needs; by default, all.
+        Movie ``vectors`` come along for the movies in the tile.
         """
-        needed, sides = self._needed_slices, {}
+        (needed, load, n_slices), sides = self._needed_slices, {}
         if marked is not None:
-            homes = self.lists.select("user_id", "block")
-            sides["marked"] = checkpoint(lookup(marked, homes, "user_id"))
-        if excerpts and any_prolific(needed):
+            homed = lookup(marked, self.lists.select("user_id", "block"), "user_id")
+            sides["marked"], n_marked = checkpoint_with(homed, "coalesce(sum(size(movie_ids)), 0)")
+            load += n_marked
+        if excerpts and n_slices:
             needed, sides["histories"] = excerpts(needed, self.histories, sides.get("marked"))
 
         loads = [side.selectExpr("block", "size(movie_ids) AS load") for side in sides.values()]
-        split = Split(stack([needed, *loads]), Limits.of(needed.sparkSession).tile_rows, "load")
+        limit = Limits.of(needed.sparkSession).tile_rows
+        split = Split(stack([needed, *loads]), limit, "load", load)
         in_full = needed.join(self.histories, ["user_id", "slice"]).select(*_HISTORY)
         sides["histories"] = stack([in_full, sides.get("histories")])
         sides = {name: _by_movie(split.with_parts(side)) for name, side in sides.items()}
+        if vectors is not None:
+            present = sides["histories"].selectExpr(*TILE, "explode(movie_ids) AS movie_id")
+            sides["vectors"] = lookup(present.distinct(), vectors, "movie_id")
         lists = split.replicate(self.lists.drop("overlaps"))
         return map_tiles(kernel, schema, lists=lists, **sides)
 

@@ -44,9 +44,14 @@ def new_ratings(changes: DataFrame) -> DataFrame:
     return usable_ratings(changes).where(~F.col("is_delete"))
 
 
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The valid change that decides each pair: the latest, then the one with the highest id."""
+    return last_per_key(valid_changes(changes), PAIR, ["changed_at", "change_id"])
+
+
 def apply_changes(ratings: DataFrame, changes: DataFrame) -> DataFrame:
     """Ratings after each pair's last valid change has set or withdrawn its rating."""
-    last = last_per_key(valid_changes(changes), PAIR, ["changed_at", "change_id"])
+    last = last_changes(changes)
     untouched = ratings.join(last, PAIR, "left_anti").select(RATING)
     return untouched.unionByName(last.where(~F.col("is_delete")).select(RATING))
 

@@ -1,33 +1,29 @@
 """Exact search for each user's highest-scoring movies by dot product.
 
-No score can exceed the product of the two vectors' lengths. Movies are therefore tried from the
-longest vector down, and a user leaves the search once that bound falls below their worst pick
-(Teflioudi, Gemulla and Mykytiuk, 2015). The bound works twice: it decides which shards of a large
-catalogue a user is sent to, and which movies of a shard are scored.
+Movies with like vectors are grouped, and a user is sent only to groups whose bound could beat their
+last pick. That works twice: it decides which shards of a large catalogue a user visits, and which
+``cells`` of a shard are scored.
 """
 
 import math
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions import arrays
+from tastemesh.functions import arrays, cells
 from tastemesh.functions.columns import is_rated
-from tastemesh.functions.vectors import norm
+from tastemesh.operators.clustering import fit_centres, nearest_centre
 from tastemesh.operators.keyed import broadcast_if_few, lookup, top_per_key
-from tastemesh.operators.numbering import with_position
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.tiles import Split, map_tiles
-from tastemesh.settings import HIGHEST_RATING, LIST_LENGTH, RANKING_DECIMALS, Limits
-from tastemesh.sources.workspace import checkpoint
+from tastemesh.settings import HIGHEST_RATING, LIST_LENGTH, Limits
+from tastemesh.sources.workspace import checkpoint, checkpoint_with
 
 _PICKS = "user_id long, movie_id long, score double, merit double"
-# A movie that could still tie after rounding must be tried, since it may have the lower id.
-_TIE_MARGIN = 2 * 10.0**-RANKING_DECIMALS
-_BOUND_MARGIN = 1 + 1e-12
-_FIRST_SLAB = 64
+_OUTLINES = "block long, centre array<double>, axes array<array<double>>, longest double"
 _FEWEST_TILE_USERS = 1_000
 _RATINGS_PER_VECTOR = 16
 
@@ -38,6 +34,7 @@ def top_movies(
     rated: DataFrame,
     n: int = LIST_LENGTH,
     penalty: float = math.inf,
+    reach: float = 1.0,
 ) -> DataFrame:
     """(user_id, rank, movie_id, score): each user's ``n`` best movies.
 
@@ -45,19 +42,18 @@ def top_movies(
         users, movies: valid vectors of one rank.
         rated: (user_id, movie_id) pairs that are ranked ``penalty`` lower. By default that excludes
             them. The returned score never carries the penalty.
+        reach: below 1, the search may miss a few; see ``cells.Outline.bounds``.
     """
     shard_size = Limits.of(users.sparkSession).tile_vectors
-    users = users.selectExpr("*", "0L AS block")
-    movies = checkpoint(movies.selectExpr("*", "0L AS block"))
-    if movies.count() <= shard_size:
-        return rank_picks(search_blocks(users, movies, rated, n, penalty), n)
-
-    users, rated = checkpoint(users), checkpoint(rated.select(PAIR))
-    by_length = with_position(movies, [norm("features").desc(), "movie_id"], "place")
-    shards = by_length.selectExpr("movie_id", "features", f"(place - 1) div {shard_size} AS block")
-    first = checkpoint(search_blocks(users, shards.where("block = 0"), rated, n, penalty))
-    later = shards.where("block > 0")
-    rest = search_blocks(_send_on(users, first, later, n), later, rated, n, penalty)
+    search = partial(search_blocks, n=n, penalty=penalty, reach=reach)
+    movies, n_movies = checkpoint_with(movies.selectExpr("*", "0L AS block"), "count(*)")
+    if n_movies <= shard_size:
+        return rank_picks(search(users.selectExpr("*", "0L AS block"), movies, rated), n)
+
+    shards, rated = _Shards(movies, n_movies, shard_size), checkpoint(rated.select(PAIR))
+    users = checkpoint(shards.first_stop(users))
+    first = checkpoint(search(users, shards.movies, rated))
+    rest = search(shards.further_stops(users, first, n, reach), shards.movies, rated)
     return rank_picks(first.unionByName(rest), n)
 
 
@@ -72,8 +68,8 @@ def best_movies(users: DataFrame, movies: DataFrame, ratings: DataFrame) -> Data
 
 def all_scores(users: DataFrame, movies: DataFrame, rated: DataFrame) -> DataFrame:
     """(user_id, movie_id, score, rated) of every cell: the completed matrix, made tile by tile."""
-    movies = checkpoint(movies)
-    shards = max(math.ceil(movies.count() / Limits.of(users.sparkSession).tile_vectors), 1)
+    movies, n_movies = checkpoint_with(movies, "count(*)")
+    shards = max(math.ceil(n_movies / Limits.of(users.sparkSession).tile_vectors), 1)
     return _map_blocks(
         _score_cells,
         "user_id long, movie_id long, score double, rated boolean",
@@ -84,14 +80,13 @@ def all_scores(users: DataFrame, movies: DataFrame, rated: DataFrame) -> DataFra
 
 
 def search_blocks(
-    users: DataFrame, movies: DataFrame, rated: DataFrame, n: int, penalty: float = math.inf
+    users: DataFrame, movies: DataFrame, rated: DataFrame, n: int, **settings: float
 ) -> DataFrame:
     """Each user's best movies within each ``block`` that the user was sent to.
 
-    A block's movies must fit a tile. If they also have a ``cell``, a user is scored only in the
-    cells on their list ``cells``. ``merit`` is the score less any penalty.
+    A block's movies must fit a tile. ``merit`` and the settings are those of ``cells.Search``.
     """
-    return _map_blocks(partial(_pick_best, n=n, penalty=penalty), _PICKS, users, movies, rated)
+    return _map_blocks(partial(_pick_best, n=n, **settings), _PICKS, users, movies, rated)
 
 
 def fit_blocks_to_tiles(users: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -108,21 +103,53 @@ def rank_picks(picks: DataFrame, n: int) -> DataFrame:
     return best.select("user_id", "rank", "movie_id", "score")
 
 
-def _send_on(users: DataFrame, picks: DataFrame, later: DataFrame, n: int) -> DataFrame:
-    """Copy each user to the later shards whose longest vector could improve on their picks."""
-    longest = later.groupBy("block").agg(F.max(norm("features")).alias("longest")).toArrow()
-    floors = picks.groupBy("user_id").agg(F.when(F.count("*") == n, F.min("merit")).alias("floor"))
-    floor = F.coalesce("floor", F.lit(-math.inf)) - _TIE_MARGIN
-    reachable = F.filter(
-        F.lit(longest["longest"].to_numpy()),
-        lambda length: length * F.col("length") * _BOUND_MARGIN >= floor,
-    )
-    return (
-        users.join(floors, "user_id", "left")
-        .withColumn("length", norm("features"))
-        .select("user_id", "features", F.posexplode(reachable))
-        .selectExpr("user_id", "features", "pos + 1L AS block")
-    )
+class _Shards:
+    """A large catalogue in blocks of like vectors that fit a tile, with one outline for each."""
+
+    def __init__(self, movies: DataFrame, n_movies: int, size: int):
+        centres = fit_centres(movies, math.ceil(2 * n_movies / size), initMode="random", maxIter=4)
+        clustered = checkpoint(movies.withColumn("block", nearest_centre(centres)))
+        divided = Split(clustered, size).divide(clustered, "movie_id")
+        self.movies = divided.withColumn("block", F.xxhash64("block", "part")).drop("part")
+        found = self.movies.groupBy("block").applyInArrow(_outline, _OUTLINES).collect()
+        self._blocks = np.array([row.block for row in found])
+        self._outlines = [cells.Outline(*map(np.array, row[1:])) for row in found]
+
+    def first_stop(self, users: DataFrame) -> DataFrame:
+        """Add the ``block`` that promises each user most."""
+        blocks, outlines = self._blocks, self._outlines
+
+        @F.arrow_udf("long")
+        def best(features: pa.Array) -> pa.Array:
+            return pa.array(blocks[cells.most_promising(arrays.to_matrix(features), outlines)])
+
+        return users.withColumn("block", best("features"))
+
+    def further_stops(self, users: DataFrame, picks: DataFrame, n: int, reach: float) -> DataFrame:
+        """Copy each user to the other blocks that could improve on the picks of their first."""
+        blocks, outlines = self._blocks, self._outlines
+
+        @F.arrow_udf("array<long>")
+        def hopeful(features: pa.Array, floors: pa.Array) -> pa.Array:
+            x, needed = arrays.to_matrix(features), floors.to_numpy() - cells.TIE_MARGIN
+            could_win = [outline.bounds(x, reach) >= needed for outline in outlines]
+            row, shard = np.nonzero(np.transpose(could_win))
+            return arrays.to_lists(row, len(x), blocks[shard])
+
+        floor = F.when(F.count("*") == n, F.min("merit")).alias("floor")
+        stops = hopeful("features", F.coalesce("floor", F.lit(-math.inf)))
+        return (
+            users.join(picks.groupBy("user_id").agg(floor), "user_id", "left")
+            .withColumn("stop", F.explode_outer(stops))
+            .where("stop != block")
+            .selectExpr("user_id", "features", "stop AS block")
+        )
+
+
+def _outline(shard: pa.Table) -> pa.Table:
+    outline = cells.Outline.around(arrays.to_matrix(shard["features"]))
+    parts = {name: [part.tolist()] for name, part in outline._asdict().items()}
+    return pa.table({"block": shard["block"][:1], **parts})
 
 
 def _map_blocks(kernel, schema: str, users: DataFrame, movies: DataFrame, rated: DataFrame):
@@ -133,15 +160,15 @@ def _map_blocks(kernel, schema: str, users: DataFrame, movies: DataFrame, rated:
         .groupBy("user_id", "block")
         .agg(F.collect_set("movie_id").alias("rated"))
     )
-    users = checkpoint(
+    users, load = checkpoint_with(
         users.join(rated_there, ["user_id", "block"], "left")
         .withColumn("rated", F.expr("coalesce(rated, array())"))
-        .withColumn("load", 1 + F.size("rated") / _RATINGS_PER_VECTOR)
+        .withColumn("load", 1 + F.size("rated") / _RATINGS_PER_VECTOR),
+        "coalesce(sum(load), 1)",
     )
-    load = users.agg(F.sum("load")).first()[0] or 1
     share = max(math.ceil(load / spark.sparkContext.defaultParallelism), _FEWEST_TILE_USERS)
     tile_load = min(share, Limits.of(spark).tile_vectors)
-    split, tasks = Split(users, tile_load, "load"), math.ceil(load / tile_load)
+    split, tasks = Split(users, tile_load, "load", load), math.ceil(load / tile_load)
     if split.needed:
         # The movies may be few but their copies are many, so many tasks must make them.
         movies = movies.repartition(tasks, "movie_id")
@@ -174,58 +201,14 @@ def _score_cells(users, movies):
         yield *ids, scores.ravel(), rated.ravel()
 
 
-def _pick_best(users, movies, n: int, penalty: float):
+def _pick_best(users, movies, **settings):
     if not len(users) or not len(movies):
         return
     movies = movies.sort_by("movie_id")
     movie_ids = movies["movie_id"].to_numpy()
     x, y = arrays.to_matrix(users["features"]), arrays.to_matrix(movies["features"])
-    x_length, y_length = np.linalg.norm(x, axis=1) * _BOUND_MARGIN, np.linalg.norm(y, axis=1)
-    rated_row, rated_column = _rated_cells(users, movie_ids)
-    slab, visitors = _slabs(users, movies, y_length)
-    columns_of, rated_in = arrays.positions_of(slab), arrays.positions_of(slab[rated_column])
-
-    merits, picks = np.full((len(x), n), -np.inf), np.zeros((len(x), n), dtype=np.intp)
-    for number, rows in visitors.items():
-        columns, rated = columns_of[number], rated_in[number]
-        bound = x_length[rows] * y_length[columns].max()
-        rows = rows[bound >= merits[rows, -1] - _TIE_MARGIN]
-        place, visits = arrays.locate(rows, rated_row[rated])
-        marked_row, marked_column = place[visits], columns.searchsorted(rated_column[rated[visits]])
-        vectors = y[columns].T
-        for run in arrays.steps(np.full(len(rows), len(columns))):
-            offers = x[rows[run]] @ vectors
-            marked = arrays.within(marked_row, run)
-            offers[marked_row[marked] - run.start, marked_column[marked]] -= penalty
-            better = offers.max(axis=1) >= merits[rows[run], -1] - _TIE_MARGIN
-            at = rows[run][better]
-            merits[at], picks[at] = _keep_best(merits[at], picks[at], offers[better], columns)
-
-    row, place = np.nonzero(merits > -np.inf)
-    column = picks[row, place]
+    found = cells.Search(x, y, _rated_cells(users, movie_ids), **settings)
+    row, place = np.nonzero(found.merits > -np.inf)
+    column = found.columns[row, place]
     score = np.einsum("ij,ij->i", x[row], y[column])
-    yield users["user_id"].to_numpy()[row], movie_ids[column], score, merits[row, place]
-
-
-def _slabs(users, movies, y_length: np.ndarray) -> tuple[np.ndarray, dict]:
-    """The slab that each movie is scored in, and each slab's visitors, in the order of search."""
-    if "cell" in movies.column_names:
-        row, visited = arrays.flatten(users, "cells")
-        cell, visits = movies["cell"].to_numpy(), arrays.positions_of(visited)
-        return cell, {number: row[visits[number]] for number in np.unique(cell)}
-    # Slabs grow as vectors get shorter, since ever fewer users are left to score them.
-    place = np.argsort(np.argsort(-y_length))
-    slab = np.sqrt(place / _FIRST_SLAB).astype(int)
-    return slab, dict.fromkeys(np.unique(slab), np.arange(len(users)))
-
-
-def _keep_best(merits: np.ndarray, picks: np.ndarray, offers: np.ndarray, columns: np.ndarray):
-    """The best of each row's picks so far and of its new offers, best first."""
-    n, row, keys = merits.shape[1], np.arange(len(offers)), arrays.ranking_keys(offers)
-    merits, picks = np.tile(merits, 2), np.tile(picks, 2)
-    for place in range(n):
-        best = keys.argmax(axis=1)
-        merits[:, place], picks[:, place] = offers[row, best], columns[best]
-        keys[row, best] = offers[row, best] = -np.inf
-    order = np.lexsort((picks, -arrays.ranking_keys(merits)))[:, :n]
-    return np.take_along_axis(merits, order, 1), np.take_along_axis(picks, order, 1)
+    yield users["user_id"].to_numpy()[row], movie_ids[column], score, found.merits[row, place]

@@ -2,12 +2,8 @@
 
 All sums of the cosine, the norms included, cover only the movies that both users rated.
 
-Two users with ten movies in common must share one that is among neither's nine most popular
-(prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Only those *probe* movies are used to find
-partners, so a hit that everybody rated brings no pairs together, yet still counts in every sum.
-
-Users are compared a block at a time: a block of one circle meets its partners' packed histories in
-a tile. Prolific users, whose histories fit no tile, are compared by joins instead.
+Users are compared a block at a time: a block of one circle meets the packed histories of its
+``partners`` in a tile. Prolific users, whose histories fit no tile, are compared by joins instead.
 """
 
 from dataclasses import dataclass
@@ -18,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions import arrays
-from tastemesh.operators.histories import means_and_histories, meet_on_movies
+from tastemesh.operators.histories import means_and_histories
 from tastemesh.operators.keyed import broadcast_if_few, lookup, top_per_key
+from tastemesh.operators.partners import find_partners
 from tastemesh.operators.prolific import any_prolific, prolific_co_ratings
 from tastemesh.operators.tiles import Split, map_tiles
 from tastemesh.settings import MIN_OVERLAP, NEIGHBOURS, Limits
-from tastemesh.sources.workspace import checkpoint
+from tastemesh.sources.workspace import checkpoint, checkpoint_with
 
 LOWER_ID_FIRST = ("least(user_a, user_b) AS user_a", "greatest(user_a, user_b) AS user_b")
 
@@ -44,14 +41,14 @@ class Comparison:
         histories: a stored or checkpointed result of ``pack_histories``.
         min_overlap: fewest movies that a pair must share; at least the histories' ``min_ratings``.
         users: a table of the ``user_id`` values to find partners for; by default, everyone.
-        probe_share: below 1, partners are sought through only this share of each user's probe
-            movies, the rarest. That misses some pairs, but those found are exact.
+        miss_rate: above 0, partners are sought through a sample of each user's movies, which
+            overlooks any one partner with at most this chance. The pairs found are exact.
     """
 
     histories: DataFrame
     min_overlap: int = MIN_OVERLAP
     users: DataFrame | None = None
-    probe_share: float = 1.0
+    miss_rate: float = 0.0
 
     def __post_init__(self):
         if self.min_overlap < 1:
@@ -100,7 +97,7 @@ class Comparison:
         """
         kernel = partial(_nearest_partners, min_overlap=self.min_overlap, k=k)
         lists = self._map_tiles(kernel, _LISTS)
-        if not self._has_prolific_users and not self._partner_split.needed:
+        if not self._has_prolific_users and not self._partners[1].needed:
             return checkpoint(lists)
         edges = list_entries(lists, "block").drop("rank")
         if self._has_prolific_users:
@@ -127,32 +124,21 @@ class Comparison:
         return divided.withColumn("block", F.xxhash64("block", "part"))
 
     @cached_property
-    def _partners(self) -> DataFrame:
-        """(block, user_id) of everyone who shares a probe movie with a member of the block."""
-        n_probes = f"int(ceil((size(movie_ids) - {self.min_overlap - 1}) * {self.probe_share}))"
-
-        def probes(histories: DataFrame, key: str) -> DataFrame:
-            movies = f"posexplode(slice(movie_ids, 1, {n_probes})) AS (place, movie_id)"
-            placed = histories.selectExpr(key, "audiences", movies)
-            return placed.selectExpr(key, "movie_id", "audiences[place] AS audience")
-
-        sought = probes(self._members, "block").distinct()
-        met = meet_on_movies(probes(self._whole_histories, "user_id"), sought)
-        return checkpoint(met.select("block", "user_id").distinct())
-
-    @cached_property
-    def _partner_split(self) -> Split:
-        return Split(self._partners, Limits.of(self.histories.sparkSession).tile_partners)
+    def _partners(self) -> tuple[DataFrame, Split]:
+        """(block, user_id) of each block's possible partners, and the parts that they need."""
+        met = find_partners(self._members, self._whole_histories, self.min_overlap, self.miss_rate)
+        met, n_met = checkpoint_with(met, "count(*)")
+        return met, Split(met, Limits.of(met.sparkSession).tile_partners, total=n_met)
 
     def _chosen(self, rows: DataFrame, key: str) -> DataFrame:
         return rows if self.users is None else lookup(rows, self.users.toDF(key), key, "left_semi")
 
     def _map_tiles(self, kernel, schema: str) -> DataFrame:
         """Bring each block's members together with their partners' histories."""
-        members = self._members.selectExpr("block", "block AS home", *_HISTORY)
-        members = self._partner_split.replicate(members)
-        partners = self._partners.join(self._whole_histories.select(*_HISTORY), "user_id")
-        partners = self._partner_split.divide(partners, "user_id")
+        met, split = self._partners
+        members = split.replicate(self._members.selectExpr("block", "block AS home", *_HISTORY))
+        partners = met.join(self._whole_histories.select(*_HISTORY), "user_id")
+        partners = split.divide(partners, "user_id")
         return map_tiles(kernel, schema, members=members, partners=partners)
 
     def _prolific_pairs(self) -> DataFrame:
@@ -225,6 +211,8 @@ def _merge_lists(edges: DataFrame, k: int) -> DataFrame:
 
 def _compare(members, partners, min_overlap: int):
     """For a few members at a time, yield their terms, ids, overlaps and which pairs qualify."""
+    if not len(partners):
+        return
     partners = partners.sort_by("user_id")
     member_ids, partner_ids = members["user_id"].to_numpy(), partners["user_id"].to_numpy()
     for terms in arrays.product_terms(

@@ -12,7 +12,7 @@ from tastemesh.operators.metrics import accuracy
 from tastemesh.operators.neighbours import NeighbourModel
 from tastemesh.operators.similarity import Comparison
 from tastemesh.settings import MIN_OVERLAP, NEIGHBOURHOOD_SIZES
-from tastemesh.sources.workspace import checkpoint
+from tastemesh.sources.workspace import checkpoint, checkpoint_with
 
 _STANDARD_ERRORS = 4
 
@@ -35,51 +35,57 @@ def estimated_error_curve(
     validation: DataFrame,
     sizes: Sequence[int] = NEIGHBOURHOOD_SIZES,
     tolerance: float = 0.01,
-    sample_ratings: int = 12_000,
+    spread: float = 0.5,
 ) -> DataFrame:
     """(k, rmse) within a relative ``tolerance`` of ``error_curve``, from a sample of users.
 
     The error of predicting each user's mean is cheap, and is computed in full. Only what neighbours
     change about it is estimated. Users are drawn in proportion to their held-out ratings, and only
-    theirs are searched for neighbours. The sample starts at about ``sample_ratings`` ratings and
-    grows until four standard errors lie within the tolerance.
+    theirs are searched for neighbours. The sample grows until four standard errors lie within the
+    tolerance, and each step searches only the users that it adds.
+
+    Args:
+        spread: a guess at the standard deviation of what neighbours change about one squared error,
+            as a share of the mean squared error. With the tolerance it sizes the first sample.
     """
     means, histories = means_and_histories(train)
-    users = checkpoint(
+    users, plain, n, n_open = checkpoint_with(
         lookup(validation, means, "user_id", "left")
         .groupBy("user_id")
         .agg(
             F.expr("sum(pow(coalesce(mean_rating, 0) - rating, 2)) AS plain"),
             F.expr("count(*) AS n"),
             F.expr(f"count_if(n_ratings >= {MIN_OVERLAP}) AS n_open"),
-        )
+        ),
+        *(f"coalesce(sum({name}), 0)" for name in ("plain", "n", "n_open")),
     )
-    plain, n, n_open = users.agg(F.sum("plain"), F.sum("n"), F.sum("n_open")).first()
-    rate = sample_ratings / (n_open or 1)
+    # A square root halves a relative error.
+    margin = 2 * tolerance / _STANDARD_ERRORS
+    drawn, rate, measured = 0.0, (spread / margin) ** 2 / max(n_open, 1), []
+    luck = F.try_divide(stable_hash(F.col("user_id")) / 2**32, "n_open")
     while True:
-        sample = users.withColumn("chance", F.least(F.lit(1.0), F.col("n_open") * rate))
-        sample = sample.where(stable_hash(F.col("user_id")) / 2**32 < F.col("chance"))
-        chosen = sample.select("user_id")
+        chosen = users.where((drawn <= luck) & (luck < rate)).select("user_id")
         lists = Comparison(histories, users=chosen).neighbour_lists(max(sizes))
         model = NeighbourModel(means, histories, lists, max(sizes))
+        predictions = model.predict_by_size(lookup(validation, chosen, "user_id"), sizes)
+        squares = F.expr("sum(pow(prediction - rating, 2)) AS squares")
+        measured.append(checkpoint(predictions.groupBy("user_id", "k").agg(squares)))
         changes = (
-            model.predict_by_size(lookup(validation, chosen, "user_id"), sizes)
-            .groupBy("user_id", "k")
-            .agg(F.expr("sum(pow(prediction - rating, 2)) AS squares"))
-            .join(sample, "user_id")
+            stack(measured)
+            .join(users, "user_id")
+            .withColumn("chance", F.least(F.lit(1.0), F.col("n_open") * rate))
             .selectExpr("k", "chance", "(squares - plain) / chance AS change")
         )
-        curve = checkpoint(
+        curve, too_wide = checkpoint_with(
             stack([changes, labels(train.sparkSession, "k", sizes)])
             .groupBy("k")
             .agg(
-                (F.expr("coalesce(sum(change), 0)") + (plain or 0.0)).alias("squares"),
-                F.expr("sqrt(sum((1 - chance) * change * change)) AS spread"),
-            )
+                (F.expr("coalesce(sum(change), 0)") + plain).alias("squares"),
+                F.expr("sqrt(sum((1 - chance) * change * change)) AS standard_error"),
+            ),
+            f"count_if(standard_error > {margin} * squares)",
         )
-        # A square root halves a relative error.
-        too_wide = _STANDARD_ERRORS * F.col("spread") > 2 * tolerance * F.col("squares")
-        if rate >= 1 or curve.where(too_wide).isEmpty():
-            rmse = F.sqrt(F.try_divide(F.greatest("squares", F.lit(0.0)), F.lit(n or 0)))
+        if rate >= 1 or not too_wide:
+            rmse = F.sqrt(F.try_divide(F.greatest("squares", F.lit(0.0)), F.lit(n)))
             return curve.select("k", rmse.alias("rmse"))
-        rate *= 4
+        drawn, rate = rate, 4 * rate

@@ -1,29 +1,20 @@
 """Approximate search among movie vectors, for catalogues too large to score in full.
 
-The movies are divided into cells around k-means centres, and a user is scored only in the cells
-whose centres score best. How many cells that takes depends on the vectors, so it is measured: an
-exact search for a sample of users shows how deep in their order of cells the true answers lie.
+It is the search of ``retrieval`` on the same cells of all movies, at every size. The cells' bounds
+are drawn tighter than is certain, so each user stops sooner. A list that is not yet full prunes
+nothing, so it always fills up.
 """
 
-import math
-from functools import partial
-
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.functions.vectors import array_of, dot
-from tastemesh.operators.clustering import best_centres, fit_centres, nearest_centre
-from tastemesh.operators.keyed import hash_sample
-from tastemesh.operators.retrieval import fit_blocks_to_tiles, rank_picks, search_blocks, top_movies
-from tastemesh.parallel import side_by_side
-from tastemesh.settings import LIST_LENGTH, RANK, Limits
+from tastemesh.operators.retrieval import top_movies
+from tastemesh.settings import LIST_LENGTH, RANK
 from tastemesh.sources.workspace import checkpoint
 
-_SMALLEST_INDEX = 500
-_MOST_CELLS = 4_096
-_TRAINING_MOVIES_PER_CELL = 40
-_CALIBRATION_USERS = 500
+# The share of its size to which each cell's ellipsoid is shrunk; 1 is the exact search.
+REACH = 0.75
 
 
 def approx_top_movies(
@@ -31,34 +22,10 @@ def approx_top_movies(
     movies: DataFrame,
     excluded: DataFrame,
     n: int = LIST_LENGTH,
-    recall: float = 0.97,
+    reach: float = REACH,
 ) -> DataFrame:
-    """Like ``retrieval.top_movies``, finding about ``recall`` of its rows. Scores are exact.
-
-    A user for whom the visited cells hold too few movies gets an exact search instead.
-    """
-    users, movies = checkpoint(users), checkpoint(movies)
-    n_movies = movies.count()
-    if n_movies < _SMALLEST_INDEX:
-        return top_movies(users, movies, excluded, n)
-    (centres, cells), truth = side_by_side(
-        users.sparkSession,
-        partial(_build_cells, movies, min(math.isqrt(n_movies), _MOST_CELLS)),
-        partial(_sample_truth, users, movies, excluded, n),
-    )
-    depths = truth.join(cells.drop("features"), "movie_id").select(
-        F.array_position(best_centres(centres, len(centres)), F.col("cell")).alias("depth")
-    )
-    (depth,) = depths.agg(F.ceil(F.percentile("depth", recall))).first()
-
-    visitors = users.withColumn("cells", best_centres(centres, depth or 1))
-    picks = search_blocks(*_into_blocks(visitors, cells, n_movies), excluded, n)
-    found = checkpoint(rank_picks(picks, n))
-    short = checkpoint(users.join(found.where(F.col("rank") == n), "user_id", "left_anti"))
-    if short.isEmpty():
-        return found
-    served = found.join(short, "user_id", "left_anti")
-    return served.unionByName(top_movies(short, movies, excluded, n))
+    """Like ``retrieval.top_movies``, finding nearly all of its rows. Scores are exact."""
+    return top_movies(users, movies, excluded, n, reach=reach)
 
 
 def approx_similar_vectors(movies: DataFrame, n: int = LIST_LENGTH, rank: int = RANK) -> DataFrame:
@@ -76,27 +43,3 @@ def approx_similar_vectors(movies: DataFrame, n: int = LIST_LENGTH, rank: int =
         n,
     )
     return similar.toDF("movie_id", "rank", "similar_movie_id", "similarity")
-
-
-def _build_cells(movies: DataFrame, n_cells: int) -> tuple[np.ndarray, DataFrame]:
-    """The centres, learnt from a sample, and every movie with its ``cell``."""
-    training = hash_sample(movies, "movie_id", n_cells * _TRAINING_MOVIES_PER_CELL)
-    centres = fit_centres(checkpoint(training), n_cells, initMode="random", maxIter=4)
-    return centres, checkpoint(movies.withColumn("cell", nearest_centre(centres)))
-
-
-def _sample_truth(users: DataFrame, movies: DataFrame, excluded: DataFrame, n: int) -> DataFrame:
-    """The exact lists of a sample of users, with those users' ``features``."""
-    sample = checkpoint(hash_sample(users, "user_id", _CALIBRATION_USERS))
-    lists = top_movies(sample, movies, excluded.join(F.broadcast(sample), "user_id", "semi"), n)
-    return checkpoint(lists.join(sample, "user_id"))
-
-
-def _into_blocks(users: DataFrame, cells: DataFrame, n_movies: int) -> tuple[DataFrame, ...]:
-    """Deal the cells into blocks that fit a tile, and send each user to those of their cells."""
-    shards = math.ceil(n_movies / Limits.of(cells.sparkSession).tile_vectors)
-    visited = f"array_distinct(transform(cells, cell -> cell % {shards}))"
-    return fit_blocks_to_tiles(
-        users.selectExpr("*", f"explode({visited}) AS block"),
-        cells.selectExpr("*", f"cell % {shards} AS block"),
-    )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.jobs import publishing
-from tastemesh.operators.approx_neighbours import approx_neighbour_lists
 from tastemesh.operators.graph import connected_groups, degrees, mutual_links
 from tastemesh.operators.histories import means_and_histories
 from tastemesh.operators.neighbours import NeighbourModel
@@ -16,6 +15,7 @@ from tastemesh.sources.tables import read_table
 from tastemesh.sources.workspace import scratch_folder
 
 CLOSE_NEIGHBOURS = 10
+MISS_RATE = 0.05
 
 
 def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +45,9 @@ def user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all of ``user_neighbours``, from a narrower search whose recall is audited."""
+    """Nearly all of ``user_neighbours``, sought through a random draw of each user's movies."""
     _, histories = means_and_histories(inputs.shared_ratings(spark, data_dir))
-    found = list_entries(approx_neighbour_lists(histories))
+    found = list_entries(Comparison(histories, miss_rate=MISS_RATE).neighbour_lists())
     return found.select("user_id", "neighbour_id", "rank", "similarity", "n_shared")
 
 
@@ -90,4 +90,11 @@ def refresh_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings, output = inputs.shared_ratings(spark, data_dir), scratch_folder(spark, "similarities")
     publishing.publish_similarities(ratings, output)
     changes = read_table(spark, data_dir, "rating_changes")
-    return publishing.refresh_similarities(ratings, changes, output)
+    return publishing.refresh_similarities(changes, output)
+
+
+def refresh_neighbour_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the model, then redo only the lists that the feed of changes can affect."""
+    output = scratch_folder(spark, "neighbour-model")
+    publishing.publish_model(inputs.shared_ratings(spark, data_dir), output)
+    return publishing.refresh_model(read_table(spark, data_dir, "rating_changes"), output)

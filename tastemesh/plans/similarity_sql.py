@@ -106,3 +106,15 @@ REFRESHED_SIMILARITIES = sql.with_tables(
            earlier.similarity AS previous_similarity
     FROM later LEFT JOIN earlier USING (user_id, neighbour_id) WHERE user_id < neighbour_id""",
 )
+
+REFRESHED_NEIGHBOURS = sql.with_tables(
+    sql.current_ratings(),
+    sql.CHANGED_RATINGS,
+    f" earlier AS ({USER_NEIGHBOURS})",
+    sql.model("changed"),
+    """
+    SELECT n.user_id, n.rank, n.neighbour_id, n.similarity, n.n_shared,
+           means.mean_rating AS neighbour_mean, earlier.rank AS previous_rank
+    FROM neighbours n LEFT JOIN earlier USING (user_id, neighbour_id)
+    JOIN means ON means.user_id = n.neighbour_id""",
+)

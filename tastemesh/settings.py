@@ -41,8 +41,8 @@ class Limits:
         tile_partners: users that one tile compares with a block.
         tile_rows: ratings, requests or links that one task holds in memory.
         tile_vectors: vectors of either side in one tile of a search.
-        task_sum_bytes: largest array of per-movie sums that a training task holds.
-        broadcast_bytes: largest array of movie vectors that training broadcasts.
+        task_sum_bytes: largest array of sums that a training task holds.
+        bucket_rows: rows in one bucket of a table that takes upserts.
         broadcast_keys: most ids, each with a few numbers or one vector, that a join broadcasts.
     """
 
@@ -51,8 +51,8 @@ class Limits:
     tile_partners: int = 2_048
     tile_rows: int = 1_000_000
     tile_vectors: int = 131_072
-    task_sum_bytes: int = 512 << 20
-    broadcast_bytes: int = 128 << 20
+    task_sum_bytes: int = 256 << 20
+    bucket_rows: int = 1_000_000
     broadcast_keys: int = 500_000
 
     @classmethod

@@ -1,0 +1,99 @@
+"""Tables that change together, a few users at a time, without being written again."""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tastemesh.operators.keyed import broadcast_if_few, lookup, stack_labelled
+from tastemesh.parallel import side_by_side
+from tastemesh.sources.versions import VersionedFolder
+
+MOST_PATCHES = 16
+
+_OWNERS = ("user_id", "user_a", "user_b")
+
+
+class PatchedTables:
+    """A version that holds whole tables, and later versions that each replace some users' rows.
+
+    A row belongs to its ``user_id``, or to both its ``user_a`` and its ``user_b``. A patch to all
+    the tables becomes visible at once. After ``most_patches`` the tables are written whole again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, most_patches: int = MOST_PATCHES):
+        self.spark, self._most_patches = spark, most_patches
+        self._folder = VersionedFolder(spark, root)
+
+    @contextmanager
+    def publishing(self, attempt: str, **notes) -> Iterator[Callable]:
+        """Yield a function of a name and a builder, which stores a whole table and returns it.
+
+        A restart under the same ``attempt`` keeps the tables that were finished.
+        """
+        notes |= {"tables": [], "n_patches": 0, "published": True}
+        with self._folder.writing(attempt=attempt, notes=notes) as folder:
+
+            def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+                notes["tables"].append(name)
+                table = self._table(folder, name)
+                return table.read_table() if table.versions() else table.write_table(build())
+
+            yield stored
+
+    def notes(self) -> dict:
+        """What was noted with the newest version."""
+        return self._folder.notes(self._folder.latest())
+
+    def read(self, name: str, earlier: bool = False) -> DataFrame:
+        """A table as it is now, or as it was before the last patch."""
+        notes, folders = self.notes(), list(self._folder.versions().values())
+        if earlier and not notes["published"]:
+            folders.pop()
+            notes = self._folder.notes(folders[-1])
+        layers = dict(enumerate(folders[-1 - notes["n_patches"] :]))
+        rows = self._layered(layers, name)
+        columns = rows.columns[1:]
+        del layers[0]
+        if (replaced := self._layered(layers, f"{name}-replaced")) is not None:
+            latest = replaced.groupBy("user_id").agg(F.max("layer"))
+            latest = broadcast_if_few(latest, replaced.count())
+            for owner in _owners(rows):
+                rows = lookup(rows, latest.toDF(owner, "since"), owner, "left")
+                rows = rows.where("since IS NULL OR layer >= since").drop("since")
+        return rows.select(columns)
+
+    def patch(self, replacements: Mapping[str, tuple[DataFrame, DataFrame]], **notes) -> None:
+        """In each named table, replace all rows of a table of ``user_id`` by the given rows."""
+        notes = self.notes() | notes | {"published": False}
+        notes["n_patches"] = (notes["n_patches"] + 1) % (self._most_patches + 1)
+        tables = {} if notes["n_patches"] else {name: self.read(name) for name in notes["tables"]}
+        for name, (users, rows) in replacements.items():
+            if notes["n_patches"]:
+                tables |= {name: rows, f"{name}-replaced": users}
+            else:
+                tables[name] = replace_users(tables[name], users, rows)
+        with self._folder.writing(notes=notes) as folder:
+            writes = (partial(self._table(folder, n).write_table, t) for n, t in tables.items())
+            side_by_side(self.spark, *writes)
+
+    def _table(self, folder: str, name: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{folder}/{name}")
+
+    def _layered(self, layers: dict[int, str], name: str) -> DataFrame | None:
+        tables = {number: self._table(folder, name) for number, folder in layers.items()}
+        present = {number: t.read_table() for number, t in tables.items() if t.versions()}
+        return stack_labelled("layer", present) if present else None
+
+
+def replace_users(table: DataFrame, users: DataFrame, rows: DataFrame) -> DataFrame:
+    """A table in which the given rows stand for all that belonged to the users."""
+    for owner in _owners(table):
+        table = lookup(table, users.toDF(owner), owner, "left_anti")
+    return rows.unionByName(table)
+
+
+def _owners(table: DataFrame) -> Sequence[str]:
+    return [name for name in _OWNERS if name in table.columns]

@@ -22,6 +22,13 @@ SMALL_JOBS = {
 }
 
 
+def given_tables(name: str) -> str:
+    """One of the folders of ready-made tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
@@ -64,14 +71,14 @@ def built_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def medium_dir():
     """Tables that are large enough to measure approximations and learnt models on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture
 def data_dir(request):
     if request.param == BUILT:
         return request.getfixturevalue("built_dir")
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return given_tables(request.param)
 
 
 @pytest.fixture
@@ -101,7 +108,7 @@ def tight_limits(configure):
         tile_partners=9,
         tile_rows=200,
         tile_vectors=16,
-        broadcast_bytes=1,
+        bucket_rows=150,
         broadcast_keys=1,
     )
     configure({f"spark.tastemesh.{name}": value for name, value in asdict(limits).items()})

@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tastemesh.operators.approx_neighbours import approx_neighbour_lists
 from tastemesh.operators.ratings import RATING
 from tastemesh.operators.similarity import Comparison, list_entries
 from tastemesh.operators.tuning import estimated_error_curve
@@ -51,18 +50,25 @@ def test_approximate_neighbours(spark, any_dir):
     _assert_ranked([(user, rank, other, value) for user, other, rank, value, _ in rows])
 
 
-def test_neighbour_search_widens_when_rare_movies_find_nobody(spark):
+def test_sampled_probes_find_partners_whom_rare_movies_do_not(spark):
     shared = [(user, movie, 1.0 + user * movie % 4) for user in range(12) for movie in range(10)]
     private = [(user, 100 * (user + 1) + no, 3.0) for user in range(12) for no in range(30)]
     exact = Comparison.of(spark.createDataFrame(shared + private, RATING))
-    found = rows_of(list_entries(approx_neighbour_lists(exact.histories)))
+    found = rows_of(list_entries(Comparison(exact.histories, miss_rate=0.05).neighbour_lists()))
     assert len(found) == 12 * 11
     assert_same_rows(found, list_entries(exact.neighbour_lists()))
 
 
+def test_lone_pairs_with_the_least_overlap_are_missed_no_more_than_promised(spark):
+    couples = [(user, user // 2 * 10 + no, 3.0) for user in range(600) for no in range(10)]
+    private = [(user, -20 * user - no - 1, 3.0) for user in range(600) for no in range(20)]
+    histories = Comparison.of(spark.createDataFrame(couples + private, RATING)).histories
+    assert 0.75 * 600 < Comparison(histories, miss_rate=0.2).neighbour_lists().count() < 600
+
+
 def test_estimated_error_curve(spark, any_dir):
     exact = {k: rmse for k, _, rmse in rows_of(run_sql(any_dir, evaluation_sql.ERROR_CURVE))}
-    from_few = estimated_error_curve(*inputs.file_split(spark, any_dir), sample_ratings=150)
+    from_few = estimated_error_curve(*inputs.file_split(spark, any_dir), spread=0.06)
     for curve in (evaluation.approx_k_sweep(spark, any_dir), from_few):
         assert dict(rows_of(curve)) == pytest.approx(exact, rel=0.01)
 
@@ -75,6 +81,14 @@ def test_approximate_similar_movies(spark, any_dir):
     _check_similar_movies(spark, any_dir)
 
 
+@pytest.mark.parametrize("n_movies", [50, 499, 500])
+def test_the_index_keeps_its_bound_on_small_catalogues(spark, tmp_path, n_movies):
+    users, movies = np.split(np.random.default_rng(4).normal(size=(300 + n_movies, 15)), [300])
+    tables = {"user_vectors": users, "movie_vectors": movies}
+    tables = {name: list(enumerate(rows.tolist())) for name, rows in tables.items()}
+    _check_recommendations(spark, write_folder(tmp_path, **tables))
+
+
 def test_index_copes_with_shapeless_vectors_copies_and_users_who_saw_nearly_all(
     spark, tmp_path, configure
 ):

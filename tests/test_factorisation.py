@@ -137,12 +137,12 @@ def test_stream_trains_both_sides(spark, data_dir):
     assert_same_rows(streams.stream_online_factor_training(spark, data_dir), expected)
 
 
-def test_a_catalogue_too_large_to_broadcast_gives_the_same_scores(spark, built_dir, tight_limits):
+def test_a_catalogue_in_many_blocks_gives_the_same_scores(spark, built_dir, tight_limits):
     expected = _all_cells(Matrix.of_file(built_dir))
     assert_same_rows(factorisation.als_score_matrix(spark, built_dir), expected)
 
 
-@pytest.mark.parametrize("limit, value", [("broadcast_bytes", 1), ("tile_rows", 50)])
+@pytest.mark.parametrize("limit, value", [("task_sum_bytes", 10_000), ("tile_rows", 30)])
 @pytest.mark.parametrize(
     "loss", [AllCells(3, 0.1), RatedCells(3, 2.0), ImplicitFeedback(3, 2.0, 4.0)], ids=repr
 )

@@ -1,16 +1,25 @@
 """Hot movies, users and pairs make no task large and no work quadratic."""
 
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tastemesh.operators import neighbours, similarity, tiles
+from tastemesh.functions import arrays, cells
+from tastemesh.operators import neighbours, partners, similarity, tiles
+from tastemesh.operators.als import factorise
 from tastemesh.operators.factors import random_vectors
 from tastemesh.operators.keyed import broadcast_if_few, lookup, top_per_key
+from tastemesh.operators.losses import AllCells
 from tastemesh.operators.neighbours import NeighbourModel
+from tastemesh.operators.rating_blocks import RatingBlocks
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.retrieval import top_movies
-from tastemesh.plans import profiling
+from tastemesh.plans import inputs, profiling
 from tastemesh.sources.workspace import checkpoint
+from tests.conftest import given_tables
 
 USERS = 6_000
 CIRCLE = 20
@@ -30,7 +39,7 @@ def ratings(spark):
 
 @pytest.fixture
 def tile_sizes(monkeypatch):
-    """The number of ratings in each tile, for each side of each call of ``map_tiles``."""
+    """The ratings in each tile, for each side given to ``map_tiles``, and the pairs compared."""
     sizes = {}
 
     def measuring(kernel, schema, **sides):
@@ -38,6 +47,9 @@ def tile_sizes(monkeypatch):
             if "movie_ids" in side.columns:
                 loads = side.groupBy(*tiles.TILE).agg(F.sum(F.size("movie_ids")))
                 sizes[name] = [row[-1] for row in loads.collect()]
+        if "partners" in sides:
+            a, b = (sides[name].groupBy(*tiles.TILE).count() for name in ("members", "partners"))
+            sizes["pairs"] = sum(row[2] * row[3] for row in a.join(b, list(tiles.TILE)).collect())
         return tiles.map_tiles(kernel, schema, **sides)
 
     for module in (similarity, neighbours):
@@ -58,6 +70,36 @@ def test_hits_bring_no_users_together_yet_count_in_every_overlap(ratings, tile_s
     assert not any(name in executed_plan(census) for name in ("Cartesian", "NestedLoop"))
 
 
+def crowd(spark, n_users: int, n_popular: int, rated: range) -> tuple:
+    """Users with five movies of their own and some of the popular ones, and who has which."""
+    rng = np.random.default_rng(n_users)
+    chosen = rng.random((n_users, n_popular)).argsort(axis=1) < rng.choice(rated, (n_users, 1))
+    user, movie = np.nonzero(chosen)
+    own = np.arange(5 * n_users)
+    cells = pa.table([np.append(user, own // 5), np.append(movie, -1 - own)], PAIR)
+    return checkpoint(spark.createDataFrame(cells).withColumn("rating", F.lit(3.0))), chosen
+
+
+def test_users_with_ten_of_a_hundred_popular_movies_are_not_all_compared(spark, tile_sizes):
+    compared = []
+    for n_users in (4_000, 16_000):
+        ratings, _ = crowd(spark, n_users, 100, range(10, 11))
+        assert similarity.Comparison.of(ratings).similarities().isEmpty()
+        compared.append(tile_sizes["pairs"])
+    assert compared[1] <= 4 * compared[0] and compared[1] < 100 * 16_000
+
+
+@pytest.mark.parametrize("miss_rate, found", [(0, 1), (0.05, 0.95)])
+def test_signatures_lose_no_pair(spark, monkeypatch, miss_rate, found):
+    monkeypatch.setattr(partners, "_PROBERS_PER_SIGNATURE", 4)
+    ratings, chosen = crowd(spark, 900, 24, range(10, 14))
+    overlaps = np.triu(chosen.astype(int) @ chosen.T, 1)
+    expected = {(a, b, overlaps[a, b]) for a, b in np.argwhere(overlaps >= 10)}
+    comparison = replace(similarity.Comparison.of(ratings), miss_rate=miss_rate)
+    pairs = set(map(tuple, comparison.similarities().drop("similarity").collect()))
+    assert pairs <= expected and len(pairs) >= found * len(expected) > 100
+
+
 def test_a_prolific_neighbour_and_a_hot_requester_are_split(spark, ratings, configure, tile_sizes):
     configure({"spark.tastemesh.history_ratings": 500, "spark.tastemesh.tile_rows": 1_000})
     model = NeighbourModel.fit(ratings, users=spark.range(3).toDF("user_id"))
@@ -82,6 +124,31 @@ def test_a_search_in_several_tiles_uses_only_keyed_joins(ratings):
     assert not any(name in plan for name in ("Cartesian", "NestedLoop"))
 
 
+def test_the_exact_search_scores_far_from_all_cells_as_both_sides_grow(spark, medium_dir):
+    work = []
+    for data_dir in (medium_dir, given_tables("sf0.1")):
+        rated = inputs.shared_ratings(spark, data_dir)
+        fit = factorise(rated)
+        sides = [side.toArrow().sort_by(side.columns[0]) for side in (fit.users(), fit.movies())]
+        rated = rated.toArrow()
+        places = [np.searchsorted(side[key], rated[key]) for side, key in zip(sides, PAIR)]
+        x, y = (arrays.to_matrix(side["features"]) for side in sides)
+        search = cells.Search(x, y, places, 5)
+        work.append(search.n_scores + search.n_bounds)
+    assert work[1] < 20 * work[0] and work[1] < 0.03 * len(x) * len(y)
+
+
+def test_training_moves_only_touched_movies_and_splits_a_prolific_user(spark, ratings, configure):
+    configure({"spark.tastemesh.tile_rows": 3_000})
+    start = random_vectors(ratings.select("movie_id").distinct(), 2)
+    sweep = next(RatingBlocks(ratings, start, [AllCells(2)]).sweeps())
+    sizes = sweep.to_users.selectExpr("sender", "length(parts[2]) AS vectors", "parts")
+    blocks = sizes.where("sender < 0").selectExpr("count(*)", "max(length(parts[5])) / 8").first()
+    assert blocks[1] < 1.5 * 3_000
+    sent = sizes.where("sender >= 0").agg(F.sum("vectors")).first()[0] / (2 * 8)
+    assert sent < 0.5 * blocks[0] * start.count()
+
+
 def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark, configure):
     configure(
         {
