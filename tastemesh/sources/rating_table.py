@@ -41,6 +41,6 @@ class RatingTable:
         """The distinct users, or movies, that a merged batch named."""
         return self._table.batch(batch_no).select(key).distinct()
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """(user_id, movie_id, rating, rated_at), of all or of only some users or movies."""
-        return self._table.read(only=only).where("NOT is_delete").select(*RATING, "rated_at")
+    def read(self, users: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """(user_id, movie_id, rating, rated_at); see ``UpsertTable.read``."""
+        return self._table.read(before, users).where("NOT is_delete").select(*RATING, "rated_at")

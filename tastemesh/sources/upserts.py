@@ -1,13 +1,18 @@
 """A keyed Parquet table that takes batches of upserts at a cost that follows the batch."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemesh.operators.keyed import broadcast_if_few, last_per_key
+from tastemesh.settings import Limits
 from tastemesh.sources.versions import VersionedFolder
+from tastemesh.sources.workspace import checkpoint_with
+
+_NO_SNAPSHOT = {"number": 0, "n_buckets": 1, "n_rows": 0, "buckets": {}}
 
 
 class UpsertTable:
@@ -16,11 +21,15 @@ class UpsertTable:
     A batch becomes visible all at once, and writing its number again does nothing. A stream that
     is stopped and replays its last batch therefore neither loses nor doubles rows.
 
+    The snapshot is partitioned into buckets by a hash of the first key column. Reading some keys
+    opens only their buckets, and folding batches in rewrites only those that they touched. Only a
+    table that has doubled is written whole, into more buckets.
+
     Args:
         schema: the columns, as DDL.
         key: the columns that identify a row.
         order: the columns that decide which row of a key wins; on a tie, the later batch does.
-        fold_every: how many batches may pile up before they are folded into a new snapshot.
+        fold_every: how many batches may pile up before they are folded into the snapshot.
     """
 
     def __init__(
@@ -33,29 +42,31 @@ class UpsertTable:
         fold_every: int = 64,
     ):
         self.spark = spark
+        self._path = path
         self._schema = schema
         self._key = list(key)
         self._order = [*order, "batch_no"]
         self._fold_every = fold_every
         self._snapshots = VersionedFolder(spark, f"{path}/snapshots")
-        self._batches = VersionedFolder(spark, f"{path}/batches")
+        self._snapshot = _NO_SNAPSHOT
+        if self._snapshots.versions():
+            self._snapshot = self._snapshots.notes(self._snapshots.latest())
 
     def seed(self, rows: DataFrame) -> None:
         """Store the first snapshot, one row for each key, unless the table has one."""
-        if not self._snapshots.versions():
-            self._snapshots.write_table(self._stamped(rows, 0), 0)
+        if self._snapshot is _NO_SNAPSHOT:
+            self._write_whole(rows, 0)
 
     def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
-        """Store a batch under a number from 1 upward; by default, the next."""
+        """Store a batch under a rising number from 1 upward; by default, the next."""
         stored = self._batches.versions()
+        newest = max(stored, default=self._snapshot["number"])
         if batch_no is None:
-            batch_no = max(stored, default=0) + 1
-        if batch_no in stored:
+            batch_no = newest + 1
+        if batch_no <= newest:
             return
-        folded = max(self._snapshots.versions(), default=0)
-        if sum(number > folded for number in stored) >= self._fold_every:
-            snapshot = self._stamped(self.read(), 0).orderBy(self._key)
-            self._snapshots.write_table(snapshot, max(stored))
+        if len(stored) >= self._fold_every:
+            self._fold(newest)
         self._batches.write_table(self._stamped(rows, batch_no), batch_no)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
@@ -63,27 +74,27 @@ class UpsertTable:
 
         Args:
             before: leave out this batch, the newest, as its replay has to.
-            only: a one-column table of the values of a key column to read.
+            only: a table of the values of the first key column to read.
         """
-        snapshot, batches = self._stored(before)
+        batches = self._unfolded(before)
         if only is not None:
-            only = broadcast_if_few(only)
-            snapshot = snapshot.join(only, only.columns, "left_semi")
-            batches = batches.join(only, only.columns, "left_semi")
-        touched = batches.select(self._key)
+            only = only.withColumn("bucket", self._bucket(self._snapshot["n_buckets"]))
+            only, n_values, buckets = checkpoint_with(only, "count(*)", "collect_set(bucket)")
+            rows = self._folded(buckets).unionByName(batches)
+            rows = rows.join(broadcast_if_few(only, n_values), self._key[0], "left_semi")
+            return self._winners(rows)
+        snapshot, touched = self._folded(), batches.select(self._key)
         contested = snapshot.join(touched, self._key, "left_semi").unionByName(batches)
-        untouched = snapshot.join(touched, self._key, "left_anti")
-        winners = last_per_key(contested, self._key, self._order)
-        return untouched.unionByName(winners).drop("batch_no")
+        untouched = snapshot.join(touched, self._key, "left_anti").drop("batch_no")
+        return untouched.unionByName(self._winners(contested))
 
     def batch(self, batch_no: int) -> DataFrame:
-        """The rows of one stored batch."""
+        """The rows of the newest batch, or of another that is not folded yet."""
         return self._scan([self._batches.versions()[batch_no]]).drop("batch_no")
 
     def appended(self) -> DataFrame:
         """All stored rows, unmerged: the cheap way to read a table that only gets new keys."""
-        snapshot, batches = self._stored()
-        return snapshot.unionByName(batches).drop("batch_no")
+        return self._folded().unionByName(self._unfolded()).drop("batch_no")
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """One row for each key that the table lacks. Only stored keys in their range are read."""
@@ -92,19 +103,52 @@ class UpsertTable:
         known = self.appended().where(F.col(lead).between(low, high))
         return rows.dropDuplicates(self._key).join(known, self._key, "left_anti")
 
+    @property
+    def _batches(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self._path}/batches/after-{self._snapshot['number']}")
+
+    def _fold(self, number: int) -> None:
+        batches, n_buckets = self._unfolded(), self._snapshot["n_buckets"]
+        n_new, touched = batches.agg(F.count("*"), F.collect_set(self._bucket(n_buckets))).first()
+        at_most = self._snapshot["n_rows"] + n_new
+        if at_most > 2 * n_buckets * Limits.of(self.spark).bucket_rows:
+            self._write_whole(self.read(), number)
+        else:
+            rows = self._winners(self._folded(touched).unionByName(batches))
+            self._write(rows, self._snapshot | {"number": number, "n_rows": at_most})
+
+    def _write_whole(self, rows: DataFrame, number: int) -> None:
+        rows, n_rows = checkpoint_with(rows, "count(*)")
+        n_buckets = max(1, math.ceil(n_rows / Limits.of(self.spark).bucket_rows))
+        self._write(rows, dict(number=number, n_buckets=n_buckets, n_rows=n_rows, buckets={}))
+
+    def _write(self, rows: DataFrame, notes: dict) -> None:
+        """Store some buckets, and note for each bucket the folder with its newest rows."""
+        rows = self._stamped(rows, 0).withColumn("bucket", self._bucket(notes["n_buckets"]))
+        with self._snapshots.writing(notes["number"], notes=notes) as folder:
+            rows.orderBy("bucket", *self._key).write.partitionBy("bucket").parquet(folder)
+            written = self._snapshots.subfolders(folder)
+            notes["buckets"] = notes["buckets"] | dict.fromkeys(written, folder.rpartition("/")[2])
+        self._snapshot = notes
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._key[0]), F.lit(n_buckets))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self._key, self._order).drop("batch_no")
+
     def _stamped(self, rows: DataFrame, batch_no: int) -> DataFrame:
         columns = StructType.fromDDL(self._schema).names
         return rows.select(*columns, F.lit(batch_no).cast("long").alias("batch_no"))
 
-    def _stored(self, before: int | None = None) -> tuple[DataFrame, DataFrame]:
-        snapshots = self._snapshots.versions()
-        folded = max(snapshots, default=0)
-        batches = [
-            path
-            for number, path in self._batches.versions().items()
-            if number > folded and (before is None or number < before)
-        ]
-        return self._scan([snapshots[folded]] if snapshots else []), self._scan(batches)
+    def _folded(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        homes = self._snapshot["buckets"]
+        wanted = homes if buckets is None else homes.keys() & {f"bucket={b}" for b in buckets}
+        return self._scan([f"{self._snapshots.root}/{homes[name]}/{name}" for name in wanted])
+
+    def _unfolded(self, before: int | None = None) -> DataFrame:
+        stored = self._batches.versions().items()
+        return self._scan([path for number, path in stored if before is None or number < before])
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         rows = self.spark.read.schema(f"{self._schema}, batch_no long").parquet(*paths)

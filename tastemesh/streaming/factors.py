@@ -5,15 +5,27 @@ Both start from a static log and follow a stream of changes. ``every`` is explai
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tastemesh.operators.factors import gram_of, refit, vectors_for
-from tastemesh.operators.losses import AllCells
+from tastemesh.functions.vectors import array_of
+from tastemesh.operators.factors import (
+    collect_gram,
+    gram_of,
+    gram_rows,
+    rating_sums,
+    refit,
+    solve_sums,
+    vectors_for,
+)
+from tastemesh.operators.losses import AllCells, Gram
+from tastemesh.operators.ratings import PAIR
 from tastemesh.sources.rating_table import RatingTable
-from tastemesh.sources.tables import SCHEMAS
+from tastemesh.sources.tables import SCHEMAS, small_table
 from tastemesh.sources.upserts import UpsertTable
-from tastemesh.sources.workspace import checkpoint
 from tastemesh.streaming.runner import run_batches
 
+_GRAM_ROWS = "row_no int, n_vectors long, entries array<double>"
+
 
 def fold_in_users(
     log: DataFrame,
@@ -54,26 +66,60 @@ def train_online(
     The batch's users are refitted to all their ratings, then its movies to the new user vectors.
     Each step is the exact minimum of the training objective over those vectors, so there is no
     learning rate to tune. New users and movies get a vector, and all others keep theirs.
+
+    Each movie's sums and both Gram matrices are stored, and move by the difference that the batch
+    makes. A batch therefore reads its own users' ratings only, even if it touches a hit.
     """
     spark = log.sparkSession
     ratings = RatingTable(spark, f"{output}/ratings")
-    tables = {side: _vector_table(spark, output, side) for side in ("user", "movie")}
     ratings.seed(log)
-    tables["user"].seed(users)
-    tables["movie"].seed(movies)
-
-    def refit_changed(side: str, fixed: DataFrame, batch_no: int) -> None:
-        ids = ratings.changed(batch_no, f"{side}_id")
-        fitted = refit(ratings.read(ids), checkpoint(fixed), loss)
-        tables[side].upsert(vectors_for(ids, fitted, loss.rank), batch_no)
+    user_side, movie_side = _Side(users, output, "user", loss), _Side(movies, output, "movie", loss)
+    sums = UpsertTable(spark, f"{output}/sums", "movie_id long, sums array<double>", ["movie_id"])
+    sums.seed(rating_sums(ratings.read(), users, loss))
+    total = array_of(f"sum(sums[{p}])" for p in range(loss.n_sums)).alias("sums")
 
     def update(rows: DataFrame, batch_no: int) -> None:
         ratings.merge(rows, batch_no)
-        refit_changed("user", tables["movie"].read(before=batch_no), batch_no)
-        refit_changed("movie", tables["user"].read(), batch_no)
+        user_ids, movie_ids = (ratings.changed(batch_no, key) for key in PAIR)
+        withdrawn = ratings.read(user_ids, batch_no).withColumn("rating", -F.col("rating"))
+        given = ratings.read(user_ids)
+        rated = withdrawn.union(given).select("movie_id").distinct()
+        fixed = movie_side.table.read(batch_no, rated)
+        fitted = refit(given, fixed, loss, movie_side.gram(batch_no))
+        old, new = user_side.replace(user_ids, fitted, batch_no)
+
+        moves = rating_sums(withdrawn, old, loss).union(rating_sums(given, new, loss))
+        moved = sums.read(batch_no, rated).union(moves).groupBy("movie_id").agg(total)
+        sums.upsert(moved, batch_no)
+        fitted = solve_sums(sums.read(only=movie_ids), loss, user_side.gram())
+        movie_side.replace(movie_ids, fitted, batch_no)
 
     run_batches(changes, update, output, every)
-    return tables["user"].read(), tables["movie"].read()
+    return user_side.table.read(), movie_side.table.read()
+
+
+class _Side:
+    """One side's stored vectors, and their Gram matrix after each batch."""
+
+    def __init__(self, start: DataFrame, output: str, side: str, loss: AllCells):
+        spark, self._rank = start.sparkSession, loss.rank
+        self.table = _vector_table(spark, output, side)
+        self.table.seed(start)
+        self._grams = UpsertTable(spark, f"{output}/{side}_gram", _GRAM_ROWS, ["row_no"])
+        self._grams.seed(gram_rows(start, loss.rank))
+
+    def gram(self, before: int | None = None) -> Gram:
+        return collect_gram(self._grams.read(before))
+
+    def replace(self, ids: DataFrame, fitted: DataFrame, batch_no: int) -> tuple[DataFrame, ...]:
+        """Store the ids' new vectors, zeros where none was fitted. Returns the old and the new."""
+        self.table.upsert(vectors_for(ids, fitted, self._rank), batch_no)
+        old, new = self.table.read(batch_no, ids), self.table.batch(batch_no)
+        grams = self.gram(batch_no), gram_of(old, self._rank), gram_of(new, self._rank)
+        matrix, n_vectors = (whole - lost + won for whole, lost, won in zip(*grams))
+        rows = [(number, n_vectors, row) for number, row in enumerate(matrix.tolist())]
+        self._grams.upsert(small_table(self.table.spark, rows, _GRAM_ROWS), batch_no)
+        return old, new
 
 
 def _vector_table(spark: SparkSession, output: str, side: str) -> UpsertTable:

@@ -18,7 +18,6 @@ from tastemesh.operators.ratings import (
 from tastemesh.sources.csv_files import bad_lines, parse_ratings
 from tastemesh.sources.rating_table import RatingTable
 from tastemesh.sources.upserts import UpsertTable
-from tastemesh.sources.workspace import checkpoint
 from tastemesh.streaming.runner import run_batches, run_streams
 
 LATEST_ARRIVAL_SECONDS = 7 * SECONDS_PER_DAY
@@ -77,26 +76,29 @@ def track_user_means(
 
 
 def count_daily_ratings(log: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Count and average each movie's distinct ratings by UTC day, from a log in order of arrival.
+    """Count and average each movie's distinct ratings by UTC day, in any order of arrival.
 
-    A row is too late only if it was received more than a week after it was given. That rule bounds
-    the state: once a rating of some moment has arrived, none from over a week before it can count.
+    A row is too late only if it was received more than a week after it was given. The rows that
+    count are stored by day, and a batch recounts the days and movies that it touches from them. So
+    the stream keeps no state, and no watermark can drop a row whose file lands late.
     """
+    spark = log.sparkSession
+    day, key = ["rated_on", "movie_id"], ["rated_on", *RATING, "rated_at"]
+    schema = "rated_on date, user_id long, movie_id long, rating double, rated_at timestamp"
+    counted = UpsertTable(spark, f"{output}/ratings", schema, key)
+    schema = "movie_id long, rated_on date, n_ratings long, mean_rating double"
+    daily = UpsertTable(spark, f"{output}/daily", schema, day)
+
+    def update(rows: DataFrame, batch_no: int) -> None:
+        counted.upsert(rows, batch_no)
+        touched = counted.batch(batch_no).select(day).distinct()
+        of_those_days = counted.read(only=touched.select("rated_on").distinct())
+        figures = of_those_days.groupBy(day).agg(
+            F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
+        )
+        daily.upsert(figures.join(touched, day, "left_semi"), batch_no)
+
     delay = F.unix_micros("received_at") - F.unix_micros("rated_at")
     kept = usable_ratings(log).where(delay <= LATEST_ARRIVAL_SECONDS * MICROS_PER_SECOND)
-    # Ratings from clocks that run ahead count, but must not push the watermark past honest ones.
-    daily = (
-        kept.where(delay >= 0)
-        .withWatermark("rated_at", f"{LATEST_ARRIVAL_SECONDS + 1} seconds")
-        .unionByName(kept.where(delay < 0))
-        .select(*RATING, "rated_at")
-        .dropDuplicates()
-        .groupBy("movie_id", F.window("rated_at", "1 day"))
-        .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
-        .withColumn("rated_on", utc_date("window.start"))
-    )
-    schema = "movie_id long, rated_on date, n_ratings long, mean_rating double"
-    table = UpsertTable(log.sparkSession, f"{output}/daily", schema, ["movie_id", "rated_on"])
-    # Spark saves the state of a batch only if the batch is computed, even one that is a replay.
-    run_batches(daily, lambda rows, no: table.upsert(checkpoint(rows), no), output, every)
-    return table.read()
+    run_batches(kept.withColumn("rated_on", utc_date("rated_at")), update, output, every)
+    return daily.read().select("movie_id", "rated_on", "n_ratings", "mean_rating")

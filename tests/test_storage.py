@@ -5,6 +5,7 @@ from unittest.mock import MagicMock
 import pytest
 
 from tastemesh.operators.numbering import with_position
+from tastemesh.sources.patches import PatchedTables
 from tastemesh.sources.tables import small_table
 from tastemesh.sources.text import read_counted_lines, read_lines
 from tastemesh.sources.upserts import UpsertTable
@@ -58,6 +59,40 @@ def test_upserts_survive_replays_and_folding(spark, tmp_path):
     assert rows_of(table.absent(offered)) == [(50, 1)]
 
 
+def test_one_key_is_read_from_and_folded_into_one_bucket(spark, tmp_path, configure):
+    def opened():
+        return UpsertTable(spark, str(tmp_path), schema, ["key"], fold_every=1)
+
+    def buckets(version: int) -> int:
+        return len(list(tmp_path.glob(f"snapshots/v{version:010d}-*/bucket=*")))
+
+    configure({"spark.tastemesh.bucket_rows": 100})
+    schema, one = "key long, value long", spark.range(7, 8).toDF("key")
+    opened().seed(spark.range(1_000).selectExpr("id AS key", "0L AS value"))
+    assert len({path.rpartition("/")[0] for path in opened().read(only=one).inputFiles()}) == 1
+    opened().upsert(one.selectExpr("key", "1L AS value"))
+    opened().upsert(spark.range(1_000, 3_000).selectExpr("id AS key", "0L AS value"))
+    opened().upsert(small_table(spark, [], schema))
+    assert [buckets(version) for version in range(3)] == [10, 1, 30]
+    assert rows_of(opened().read(only=one)) == [(7, 1)]
+    assert_same_rows(opened().read(), [(key, int(key == 7)) for key in range(3_000)])
+
+
+def test_patches_replace_their_users_rows_and_are_folded_in_time(spark, tmp_path):
+    schema, store = "user_a long, user_b long, value long", PatchedTables(spark, tmp_path, 2)
+    pairs = [(a, b, 0) for b in range(4) for a in range(b)]
+    with store.publishing("first") as stored:
+        stored("pairs", lambda: small_table(spark, pairs, schema))
+    for step, user in enumerate([1, 2, 1, 3], 1):
+        earlier, fresh = pairs, [(0, user, step)]
+        users = small_table(spark, [(user,)], "user_id long")
+        store.patch({"pairs": (users, small_table(spark, fresh, schema))})
+        pairs = fresh + [pair for pair in pairs if user not in pair[:2]]
+        assert_same_rows(store.read("pairs"), pairs)
+        assert_same_rows(store.read("pairs", earlier=True), earlier)
+    assert store.notes()["n_patches"] == 1
+
+
 def test_scratch_folders_lie_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "example")
 

@@ -4,12 +4,14 @@ import os
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tastemesh.operators.factors import both_sides
 from tastemesh.operators.neighbours import NeighbourModel
 from tastemesh.plans import inputs, streams, streams_sql
+from tastemesh.sources.rating_table import RatingTable
 from tastemesh.sources.tables import read_table, stream_table
 from tastemesh.sources.upserts import UpsertTable
 from tastemesh.streaming import factors, ratings, serving
@@ -21,15 +23,13 @@ DELIVERIES = 3
 
 
 class Arrivals:
-    """Delivers the rows of the built tables in several files, shuffled or in a given order."""
+    """Delivers the rows of the built tables in several files, shuffled."""
 
-    def __init__(self, spark, folder: Path, *names: str, order=None):
+    def __init__(self, spark, folder: Path, *names: str):
         self.spark, self.folder, self.output = spark, folder, str(folder / "output")
         self.rows = {name: odd_tables()[name] for name in names}
         for rows in self.rows.values():
             random.Random(5).shuffle(rows)
-            if order:
-                rows.sort(key=order)
 
     def deliver(self, no: int) -> None:
         for name, rows in self.rows.items():
@@ -87,15 +87,11 @@ def test_current_ratings(spark, built_dir, tmp_path, monkeypatch):
     assert_matches_sql(table, built_dir, streams_sql.CURRENT_RATINGS)
 
 
-def test_daily_ratings_survive_fast_clocks_and_keep_little_state(
-    spark, built_dir, tmp_path, monkeypatch
-):
-    arrivals = Arrivals(spark, tmp_path, "ratings", order=lambda row: row[4])
-    table = arrivals.run_with_stops(ratings.count_daily_ratings, monkeypatch, 1)
+def test_daily_ratings_lose_no_row_to_files_out_of_order(spark, built_dir, tmp_path, monkeypatch):
+    arrivals = Arrivals(spark, tmp_path, "ratings")
+    table = arrivals.run_with_stops(ratings.count_daily_ratings, monkeypatch, 2)
     assert_matches_sql(table, built_dir, streams_sql.DAILY_MOVIE_RATINGS)
-    for operator in (0, 1):
-        reader = spark.read.format("statestore").option("operatorId", operator)
-        assert reader.load(f"{arrivals.output}/progress/batches").count() < table.count() / 10
+    assert not Path(arrivals.output, "progress/batches/state").exists()
 
 
 def test_user_means(spark, built_dir, tmp_path, monkeypatch):
@@ -115,7 +111,7 @@ def test_each_request_is_answered_once(spark, built_dir, tmp_path, monkeypatch):
         1,
     )
     assert_matches_sql(table, built_dir, streams_sql.ANSWERS)
-    assert spark.read.parquet(f"{arrivals.output}/answers/batches/*").count() == table.count()
+    assert spark.read.parquet(f"{arrivals.output}/answers/batches/*/*").count() == table.count()
 
 
 def test_feedback_matches_in_any_order_of_arrival(spark, built_dir, tmp_path, monkeypatch):
@@ -159,4 +155,12 @@ def test_online_training_does_not_train_twice_on_a_replay(spark, built_dir, tmp_
         calm.deliver(no)
     stopped = Arrivals(spark, tmp_path / "stopped", "rating_changes")
     expected = train(*calm.streams(), calm.output)
-    assert_same_rows(stopped.run_with_stops(train, monkeypatch, 3), expected)
+    assert_same_rows(stopped.run_with_stops(train, monkeypatch, 6), expected)
+
+    # After three batches of differences, the last one's movies still fit all users exactly.
+    trained = {(side, key): vector for side, key, vector in rows_of(expected)}
+    last = RatingTable(spark, f"{calm.output}/ratings").changed(DELIVERIES, "movie_id")
+    users = [key for side, key in trained if side == "user"]
+    matrix = Matrix.of(read_cells(built_dir, "changed"), users, [key for (key,) in rows_of(last)])
+    refitted = solve(matrix.values.T, np.array([trained["user", key] for key in matrix.users]))
+    assert np.allclose(refitted, [trained["movie", key] for key in matrix.movies], atol=1e-9)
