@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemesh.jobs import matrix_reports, neighbour_reports, publishing, training
+from tastemesh.jobs import comparison, matrix_reports, neighbour_reports, publishing, training
 from tastemesh.operators.losses import AllCells
 from tastemesh.operators.ratings import current_ratings
 from tastemesh.plans import (
@@ -19,7 +19,14 @@ from tastemesh.plans import (
     streams,
     vectors,
 )
-from tastemesh.settings import ITERATIONS, RANK, REGULARISATION
+from tastemesh.settings import (
+    ITERATIONS,
+    LIST_LENGTH,
+    NEIGHBOURHOOD_SIZES,
+    NEIGHBOURS,
+    RANK,
+    REGULARISATION,
+)
 from tastemesh.sources.csv_files import first_ratings, parse_ratings
 from tastemesh.sources.text import is_table, read_lines
 from tastemesh.sources.versions import VersionedFolder
@@ -65,20 +72,32 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _recommend(spark, options):
-    """Recommend five titles to each user from their most similar users."""
+    """Recommend titles to each user from their most similar users."""
+    paths = options.ratings, options.movies, options.output
     neighbour_reports.recommend_from_files(
-        spark, options.ratings, options.movies, options.output, options.users, options.unseen
+        spark, *paths, options.users, options.unseen, options.k, options.length, options.sizes
     )
 
 
+def _compare(spark, options):
+    """Train both recommenders on one split, and report their errors and each user's two lists."""
+    paths = options.ratings, options.movies, options.output
+    comparison.compare_recommenders(spark, *paths, options.k, options.length, options.sizes)
+
+
 def _evaluate(spark, options):
-    """Report the neighbour model's hold-out error for 10 to 200 neighbours."""
-    neighbour_reports.evaluate_file(spark, options.ratings, options.output)
+    """Report the neighbour model's hold-out errors by neighbourhood size."""
+    neighbour_reports.evaluate_file(spark, options.ratings, options.output, options.sizes)
 
 
 def _publish(spark, options):
     """Fit and store the neighbour model."""
-    publishing.publish_model(_read_ratings(spark, options.ratings), options.output)
+    publishing.publish_model(_read_ratings(spark, options.ratings), options.output, options.k)
+
+
+def _refresh(spark, options):
+    """Bring the neighbour model in the output folder up to date with changes."""
+    publishing.refresh_model(spark.read.parquet(options.changes), options.output)
 
 
 def _export_matrix(spark, options):
@@ -140,8 +159,22 @@ def _parser() -> argparse.ArgumentParser:
         help="whose titles the report shows",
     )
     recommend.add_argument("--unseen", action="store_true", help="leave out movies already rated")
-    command("evaluate", _evaluate, ratings=_RATINGS_FILE)
-    command("publish", _publish, ratings=_RATINGS)
+    compare = command("compare", _compare, ratings=_RATINGS_FILE, movies=_MOVIES)
+    evaluate = command("evaluate", _evaluate, ratings=_RATINGS_FILE)
+    publish = command("publish", _publish, ratings=_RATINGS)
+    for fitting in (recommend, compare, publish):
+        fitting.add_argument("--k", type=int, default=NEIGHBOURS, help="neighbours of each user")
+    for listing in (recommend, compare):
+        listing.add_argument("--length", type=int, default=LIST_LENGTH, help="movies in each list")
+    for measuring in (recommend, compare, evaluate):
+        measuring.add_argument(
+            "--sizes",
+            type=int,
+            nargs="+",
+            default=NEIGHBOURHOOD_SIZES,
+            help="the neighbourhood sizes to report errors for",
+        )
+    command("refresh", _refresh, changes="a .parquet feed of rating changes")
     command("export-matrix", _export_matrix, ratings=_RATINGS)
     for factorising in (
         command("factorise-matrix", _factorise_matrix, matrix=_MATRIX),

@@ -1,17 +1,14 @@
 """The factorisation from end to end: ratings to a dense matrix file, and that file to reports."""
 
-from itertools import islice
-from statistics import fmean
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.jobs import reports
-from tastemesh.operators.als import Fit, alternate
+from tastemesh.jobs.training import train_with_curve
+from tastemesh.operators.als import Fit
 from tastemesh.operators.losses import AllCells
 from tastemesh.operators.retrieval import best_movies
 from tastemesh.settings import ITERATIONS
 from tastemesh.sources.matrix_files import DenseMatrix, MatrixExport
-from tastemesh.sources.tables import small_table
 from tastemesh.sources.text import write_lines
 from tastemesh.sources.versions import VersionedFolder
 from tastemesh.sources.workspace import checkpoint
@@ -78,19 +75,11 @@ def _train(
     matrix: DenseMatrix, loss: AllCells, iterations: int
 ) -> tuple[DataFrame, Fit, DataFrame]:
     """The matrix as ratings, the last fit, and the curve of errors."""
-    if iterations < 1:
-        raise ValueError("at least one iteration is needed")
     ratings = checkpoint(matrix.ratings_with_shape())
-    errors = []
-    for fit in islice(alternate(ratings, loss), iterations):
-        errors.append(fit.error.rmse)
-    mean = None if None in errors else fmean(errors)
-    rows = [(iteration, rmse, mean) for iteration, rmse in enumerate(errors, 1)]
-    schema = "iteration int, rmse double, mean_rmse double"
-    return ratings, fit, small_table(ratings.sparkSession, rows, schema)
+    return ratings, *train_with_curve(ratings, loss, iterations)
 
 
 def _write_picks(picks: DataFrame, folder: str) -> DataFrame:
     picks = checkpoint(reports.with_best_movie_line(picks))
-    write_lines(picks, f"{folder}/recommendations")
+    write_lines(picks.orderBy("user_id"), f"{folder}/recommendations")
     return picks

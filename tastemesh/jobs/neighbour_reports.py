@@ -11,6 +11,7 @@ from tastemesh.operators.ratings import holdout_split
 from tastemesh.operators.titles import attach_titles
 from tastemesh.operators.tuning import error_curve
 from tastemesh.parallel import side_by_side
+from tastemesh.settings import LIST_LENGTH, NEIGHBOURHOOD_SIZES, NEIGHBOURS
 from tastemesh.sources.csv_files import first_ratings, parse_ratings, parse_titles
 from tastemesh.sources.text import read_lines, write_lines
 from tastemesh.sources.versions import VersionedFolder, write_table
@@ -26,41 +27,46 @@ def recommend_from_files(
     output: str,
     users: Sequence[int] = REPORTED_USERS,
     unseen: bool = False,
+    k: int = NEIGHBOURS,
+    n: int = LIST_LENGTH,
+    sizes: Sequence[int] = NEIGHBOURHOOD_SIZES,
 ) -> DataFrame:
-    """Fit the model to the training ratings of a file, and recommend five titles to each user.
+    """Recommend ``n`` titles to each user, from ``k`` neighbours by a file's training ratings.
 
     Writes the table ``recommendations``, which it returns, and a text ``report`` with the numbers
-    of ratings and movies loaded, the validation error by neighbourhood size, and the titles for the
-    chosen ``users``.
+    of ratings and movies loaded, the validation error for the neighbourhood ``sizes``, and the
+    titles for the chosen ``users``.
     """
-    loaded = checkpoint(parse_ratings(read_lines(spark, ratings_path)))
+    parsed = parse_ratings(read_lines(spark, ratings_path))
     titles = parse_titles(read_lines(spark, movies_path))
-    train, validation = holdout_split(first_ratings(loaded))
-    model = NeighbourModel.fit(train)
-    lists = attach_titles(model.recommend(unseen=unseen).drop("weight", "support"), titles)
+    train, validation = holdout_split(first_ratings(parsed, F.count("*").alias("n_lines")))
+    model = NeighbourModel.fit(train, max(k, *sizes))
+    lists = attach_titles(model.nearest(k).recommend(n, unseen).drop("weight", "support"), titles)
     with VersionedFolder(spark, output).writing() as folder:
         stored, curve = side_by_side(
             spark,
             lambda: write_table(lists, f"{folder}/recommendations"),
-            lambda: checkpoint(error_curve(model, validation)),
+            lambda: checkpoint(error_curve(model, validation, sizes)),
         )
         chosen = reports.title_lines(stored.where(F.col("user_id").isin(list(users))))
         sections = [
-            reports.count_section(loaded, "ratings"),
+            reports.count_section(train.union(validation), "ratings", "n_lines"),
             reports.count_section(titles, "movies"),
-            reports.size_section(curve),
+            *reports.size_sections(curve),
             reports.section(chosen, "user_id", "line"),
         ]
         reports.write_summary(sections, f"{folder}/report")
     return stored
 
 
-def evaluate_file(spark: SparkSession, ratings_path: str, output: str) -> DataFrame:
-    """Write the hold-out error by neighbourhood size as a text ``report``; return (k, n, rmse)."""
+def evaluate_file(
+    spark: SparkSession, ratings_path: str, output: str, sizes: Sequence[int] = NEIGHBOURHOOD_SIZES
+) -> DataFrame:
+    """Write the hold-out errors by size as a text ``report``; return (k, n, rmse, mae)."""
     train, validation = holdout_split(first_ratings(parse_ratings(read_lines(spark, ratings_path))))
-    curve = checkpoint(error_curve(NeighbourModel.fit(train), validation).drop("mae"))
+    curve = checkpoint(error_curve(NeighbourModel.fit(train, max(sizes)), validation, sizes))
     with VersionedFolder(spark, output).writing() as folder:
-        reports.write_summary([reports.size_section(curve)], f"{folder}/report")
+        reports.write_summary(reports.size_sections(curve), f"{folder}/report")
     return curve
 
 

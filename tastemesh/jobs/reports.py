@@ -12,7 +12,7 @@ from tastemesh.sources.text import write_lines
 BEST_MOVIE_LINE = "The movie predicted for user_id %d: for movie_id %d: Predicted rating is %s "
 ITERATION_LINE = "RMSE after iteration %d: %s"
 MEAN_LINE = "Mean RMSE: %s"
-SIZE_LINE = "Validation RMSE with %d neighbours: %s"
+SIZE_LINE = "Validation %s with %d neighbours: %s"
 COUNT_LINE = "Loaded %s: %d"
 
 
@@ -27,9 +27,19 @@ def title_lines(titled: DataFrame) -> DataFrame:
 
     JSON keeps any title on one line, and tells a missing title from an empty one.
     """
-    titles = F.sort_array(F.collect_list(F.struct("rank", "title")))["title"]
-    line = F.concat_ws("\t", F.col("user_id").cast("string"), F.to_json(titles))
-    return titled.groupBy("user_id").agg(line.alias("line"))
+    return _json_lines(titled, F.col("title"))
+
+
+def scored_title_lines(titled: DataFrame) -> DataFrame:
+    """``title_lines`` in which each entry is an object of the movie's id, title and score."""
+    return _json_lines(titled, F.struct("movie_id", "title", "score"))
+
+
+def _json_lines(ranked: DataFrame, entry: Column) -> DataFrame:
+    entries = F.sort_array(F.collect_list(F.struct("rank", entry.alias("entry"))))["entry"]
+    listed = F.to_json(entries, {"ignoreNullFields": "false"})
+    line = F.concat_ws("\t", F.col("user_id").cast("string"), listed)
+    return ranked.groupBy("user_id").agg(line.alias("line"))
 
 
 def parse_title_lines(lines: DataFrame) -> DataFrame:
@@ -44,14 +54,18 @@ def section(rows: DataFrame, order: Column | str, line: Column | str) -> DataFra
     return rows.select(order, line).toDF("order", "line")
 
 
-def count_section(rows: DataFrame, name: str) -> DataFrame:
-    """One line with the number of rows."""
-    return section(rows, F.lit(0), F.format_string(COUNT_LINE, F.lit(name), F.count("*")))
+def count_section(rows: DataFrame, name: str, weight: str = "1") -> DataFrame:
+    """One line with the number of rows, each counting as the value of an expression."""
+    count = F.expr(f"coalesce(sum({weight}), 0)")
+    return section(rows, F.lit(0), F.format_string(COUNT_LINE, F.lit(name), count))
 
 
-def size_section(curve: DataFrame) -> DataFrame:
-    """One line for each neighbourhood size."""
-    return section(curve, "k", F.format_string(SIZE_LINE, "k", "rmse"))
+def size_sections(curve: DataFrame) -> list[DataFrame]:
+    """A line with the RMSE for each neighbourhood size, then one with the MAE for each."""
+    return [
+        section(curve, "k", F.format_string(SIZE_LINE, F.lit(measure.upper()), "k", measure))
+        for measure in ("rmse", "mae")
+    ]
 
 
 def training_sections(curve: DataFrame) -> list[DataFrame]:

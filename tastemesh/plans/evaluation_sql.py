@@ -140,21 +140,34 @@ CALIBRATION = sql.with_tables(
     *_SPLIT,
     *_PREDICTIONS,
     """
-    SELECT floor(round(prediction, 9) * 2 + 0.5) / 2 AS stars, count(*) AS n,
+    SELECT CASE WHEN weight <> 0 THEN 'neighbours' WHEN n_ratings > 0 THEN 'user_mean'
+                ELSE 'unknown_user' END AS source,
+           floor(round(prediction, 9) * 2 + 0.5) / 2 AS stars, count(*) AS n,
            avg(prediction) AS mean_prediction, avg(rating) AS mean_rating
-    FROM predictions GROUP BY 1""",
+    FROM predictions LEFT JOIN means USING (user_id) GROUP BY 1, 2""",
+)
+
+_PREDICTIONS_BY_ROLE = _union(
+    sql.with_tables(
+        f" known(user_id, movie_id, rating) AS (SELECT {ids}, rating FROM train)",
+        f" asked(user_id, movie_id, rating) AS (SELECT {ids}, rating FROM held_out)",
+        sql.model("known"),
+        sql.predictions("asked"),
+        f"SELECT '{role}' AS neighbours_of, [{ids}] AS pair, * FROM predictions",
+    )
+    for role, ids in {"users": "user_id, movie_id", "movies": "movie_id, user_id"}.items()
 )
 
 ACCURACY_BY_ROLE = sql.with_tables(
     *_SPLIT,
-    _union(
-        sql.with_tables(
-            f" known(user_id, movie_id, rating) AS (SELECT {ids}, rating FROM train)",
-            f" asked(user_id, movie_id, rating) AS (SELECT {ids}, rating FROM held_out)",
-            sql.model("known"),
-            sql.predictions("asked"),
-            f"SELECT '{role}' AS neighbours_of, {sql.ACCURACY} FROM predictions",
-        )
-        for role, ids in {"users": "user_id, movie_id", "movies": "movie_id, user_id"}.items()
-    ),
+    f"""
+    by_role AS (
+        SELECT *, bool_and(weight <> 0) OVER (PARTITION BY pair) AS common
+        FROM ({_PREDICTIONS_BY_ROLE}))""",
+    f"""
+    SELECT neighbours_of, {sql.ACCURACY}, avg((weight <> 0)::INT) AS coverage,
+           count(*) FILTER (common) AS n_common,
+           sqrt(avg(pow(prediction - rating, 2)) FILTER (common)) AS common_rmse
+    FROM (VALUES ('users'), ('movies')) roles(neighbours_of)
+    LEFT JOIN by_role USING (neighbours_of) GROUP BY 1""",
 )

@@ -13,9 +13,9 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     return _good_lines(lines, parse_rating(F.col("line")))
 
 
-def first_ratings(parsed: DataFrame) -> DataFrame:
-    """(user_id, movie_id, rating) from each pair's first line."""
-    return parsed.groupBy(PAIR).agg(F.min_by("rating", "line_no").alias("rating"))
+def first_ratings(parsed: DataFrame, *more: Column) -> DataFrame:
+    """(user_id, movie_id, rating) from each pair's first line, and more aggregates of its lines."""
+    return parsed.groupBy(PAIR).agg(F.min_by("rating", "line_no").alias("rating"), *more)
 
 
 def parse_titles(lines: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tastemesh import cli
 from tastemesh.jobs import loading, neighbour_reports, publishing, training
 from tastemesh.operators.losses import AllCells
-from tastemesh.operators.similarity import Comparison
+from tastemesh.operators.neighbours import NeighbourModel
+from tastemesh.operators.ratings import RATING, apply_changes
 from tastemesh.plans import (
     evaluation_sql,
     ingestion_sql,
@@ -19,13 +19,14 @@ from tastemesh.plans import (
     recommendations_sql,
     similarity_sql,
 )
+from tastemesh.plans import inputs_sql as sql
 from tastemesh.sources import versions
 from tastemesh.sources.rating_table import RatingTable
-from tastemesh.sources.tables import read_table
+from tastemesh.sources.tables import SCHEMAS, read_table, small_table
 from tastemesh.sources.versions import VersionedFolder
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.support.dense import Matrix, random_start, read_cells
-from tests.support.tables import odd_tables
+from tests.support.tables import FEED_START, odd_tables
 
 
 @pytest.fixture
@@ -66,6 +67,42 @@ def test_evaluate_writes_the_curve_in_order(built_dir, files, run):
     _assert_curve(_read(run("evaluate", files[0]) / "report"), built_dir)
 
 
+def test_recommend_takes_k_a_length_and_sizes(spark, built_dir, files, run):
+    folder = run("recommend", *files[:2], "--k", "2", "--length", "3", "--sizes", "10", "30")
+    expected = NeighbourModel.fit(inputs.file_split(spark, built_dir)[0], k=2).recommend(3)
+    stored = spark.read.parquet(f"{folder}/recommendations")
+    assert_same_rows(stored.drop("title"), expected.drop("weight", "support"))
+    _assert_curve(_read(folder / "report")[2:-1], built_dir, [10, 30])
+
+
+def test_compare_reports_both_models(spark, built_dir, files, run):
+    def rows(query: str) -> list[tuple]:
+        tables = sql.FILE_RATINGS, sql.split("file_ratings"), sql.model("train"), sql.FILE_TITLES
+        unseen = sql.lists("scores ANTI JOIN train USING (user_id, movie_id)")
+        return rows_of(run_sql(built_dir, sql.with_tables(*tables, unseen, query)))
+
+    matrix, titles = Matrix.of(rows("FROM train")), dict(rows("FROM titles"))
+    held_out = {row[:2]: row[2] for row in rows("FROM held_out")}
+    lists = {
+        "neighbours": rows("SELECT user_id, rank, movie_id, score FROM lists ORDER BY 1, 2"),
+        "als": matrix.top_unseen(*matrix.fit()),
+    }
+    both = set.intersection(*({(row[0], row[2]) for row in own} for own in lists.values()))
+    expected = [
+        (user, name, rank, m, score, titles.get(m), held_out.get((user, m)), (user, m) in both)
+        for name, own in lists.items()
+        for user, rank, m, score in own
+    ]
+    folder = run("compare", *files[:2])
+    assert_same_rows(spark.read.parquet(f"{folder}/lists"), expected)
+    _assert_curve(_read(folder / "neighbours-errors"), built_dir)
+    assert len(_read(folder / "als-errors")) == 11
+    for name, own in lists.items():
+        lines = [line.split("\t") for line in _read(folder / f"{name}-lists")]
+        written = [(int(user), e["movie_id"]) for user, text in lines for e in json.loads(text)]
+        assert written == [(row[0], row[2]) for row in own]
+
+
 @pytest.mark.parametrize("paths", [[], ["a"], ["a", "b", "c"]])
 def test_recommend_takes_exactly_two_files(paths):
     with pytest.raises(SystemExit):
@@ -75,7 +112,7 @@ def test_recommend_takes_exactly_two_files(paths):
 def test_factorise_matrix_reports_picks_and_errors(built_dir, files, run):
     folder = run("factorise-matrix", files[2], "--rank", "4", "--iterations", "3")
     matrix = Matrix.of_file(built_dir)
-    assert sorted(_read(folder / "recommendations")) == _pick_lines(matrix, matrix.fit(3, rank=4))
+    assert _read(folder / "recommendations") == _pick_lines(matrix, matrix.fit(3, rank=4))
     errors = [matrix.rmse(x, y) for x, y in islice(matrix.iterations(rank=4), 3)]
     names, values = zip(*[line.split(": ") for line in _read(folder / "errors")])
     assert names == (*[f"RMSE after iteration {no}" for no in (1, 2, 3)], "Mean RMSE")
@@ -87,13 +124,14 @@ def test_factorise_ratings_reports_under_real_ids(built_dir, run):
     matrix = Matrix.of(read_cells(built_dir))
     fit = matrix.fit(2, start=random_start(range(1, len(matrix.movies) + 1)))
     assert np.array_equal(np.loadtxt(_read(folder / "matrix"), delimiter=","), matrix.values)
-    assert sorted(_read(folder / "recommendations")) == _pick_lines(matrix, fit)
+    assert _read(folder / "recommendations") == _pick_lines(matrix, fit)
 
 
 def test_export_keeps_its_order_over_many_files_and_a_rerun_replaces_it(
     spark, built_dir, tmp_path, run, configure
 ):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({"spark.tastemesh.tile_rows": 5})
     first = run("export-matrix", f"{built_dir}/ratings.parquet")
     assert len(list(first.glob("matrix/part-*"))) > 1
     expected = Matrix.of(read_cells(built_dir)).values
@@ -154,7 +192,7 @@ def test_training_ignores_a_half_written_iteration(spark, built_dir, tmp_path, m
     training.train_resumably(ratings, output, iterations=4, stop_after=2)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         _stop_after_writing(patch, "curve")
-        training.train_resumably(ratings.limit(50), output, iterations=4)
+        training.train_resumably(ratings, output, iterations=4)
 
     for _ in range(2):
         run("train", f"{built_dir}/ratings.parquet", "--iterations", "4")
@@ -166,6 +204,14 @@ def test_training_ignores_a_half_written_iteration(spark, built_dir, tmp_path, m
     assert_same_rows(training.read_factors(spark, output, "movie"), zip(matrix.movies, y.tolist()))
     with pytest.raises(ValueError, match="rank 3"):
         training.train_resumably(ratings, output, AllCells(rank=3))
+    with pytest.raises(ValueError, match="reg 0.5"):
+        training.train_resumably(ratings, output, AllCells(reg=0.5))
+    with pytest.raises(ValueError, match="with ratings"):
+        training.train_resumably(ratings.limit(50), output)
+    saved = VersionedFolder(spark, output).versions().values()
+    for folder, (x, _) in zip(saved, matrix.iterations()):
+        users = spark.read.parquet(f"{folder}/user_factors")
+        assert_same_rows(users, zip(matrix.users, x.tolist()))
 
 
 def test_publishing_resumes_and_shows_only_whole_models(
@@ -192,15 +238,57 @@ def test_publishing_refuses_repeated_pairs(spark, built_dir, tmp_path):
         publishing.publish_model(read_table(spark, built_dir, "ratings"), str(tmp_path))
 
 
-def test_refresh_keeps_the_pairs_of_unchanged_users_as_stored(spark, built_dir, tmp_path):
-    ratings = inputs.shared_ratings(spark, built_dir)
-    marked = Comparison.of(ratings).similarities().withColumn("similarity", F.lit(9.0))
-    VersionedFolder(spark, tmp_path).write_table(marked)
+def test_a_model_keeps_its_own_parameters_through_a_refresh(spark, built_dir, tmp_path):
+    ratings, output = inputs.shared_ratings(spark, built_dir), str(tmp_path)
+    changes = read_table(spark, built_dir, "rating_changes")
+    publishing.publish_model(ratings, output, k=5, min_overlap=7)
+    assert publishing.load_model(spark, output).k == publishing.load_model(spark, output, 9).k == 5
+    for part in range(2):
+        publishing.refresh_model(changes.where(f"pmod(movie_id, 2) = {part}"), output)
+    rebuilt = NeighbourModel.fit(apply_changes(ratings, changes), k=5, min_overlap=7)
+    model = publishing.load_model(spark, output)
+    assert_same_rows(model.means, rebuilt.means)
+    assert_same_rows(model.neighbours(), rebuilt.neighbours())
+    assert_same_rows(model.recommend(), rebuilt.recommend())
+
+
+def test_a_stopped_or_repeated_refresh_of_the_model_alters_nothing(
+    spark, built_dir, tmp_path, monkeypatch, run
+):
+    changes, output = read_table(spark, built_dir, "rating_changes"), str(tmp_path / "output")
+    before = publishing.publish_model(inputs.shared_ratings(spark, built_dir), output).means
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        _stop_after_writing(patch, "/neighbours/")
+        publishing.refresh_model(changes, output)
+    assert_same_rows(publishing.load_model(spark, output).means, before)
+    refreshed = run("refresh", f"{built_dir}/rating_changes.parquet")
+    again = publishing.refresh_model(changes.union(changes), output)
+    assert_matches_sql(again, built_dir, similarity_sql.REFRESHED_NEIGHBOURS)
+    assert VersionedFolder(spark, output).latest() == str(refreshed)
+
+
+def test_a_refresh_redoes_no_list_of_another_circle(spark, tmp_path):
+    cells = [(u, u // 3 * 100 + no, 1.0 + no * u % 4) for u in range(6) for no in range(10)]
+    publishing.publish_model(spark.createDataFrame(cells, RATING), str(tmp_path))
+    change = small_table(spark, [(1, 0, 0, 5.0, False, FEED_START)], SCHEMAS["rating_changes"])
+    publishing.refresh_model(change, str(tmp_path))
+    written = spark.read.parquet(f"{VersionedFolder(spark, tmp_path).latest()}/neighbours/*")
+    assert_same_rows(written.select("user_id"), [(0,), (1,), (2,)])
+
+
+def test_refreshing_similarities_writes_only_changed_users_and_only_once(
+    spark, built_dir, tmp_path
+):
+    publishing.publish_similarities(inputs.shared_ratings(spark, built_dir), str(tmp_path))
     changes = read_table(spark, built_dir, "rating_changes")
-    pairs = publishing.refresh_similarities(ratings, changes, str(tmp_path)).collect()
+    for _ in range(2):
+        pairs = publishing.refresh_similarities(changes, str(tmp_path))
+        assert_matches_sql(pairs, built_dir, similarity_sql.REFRESHED_SIMILARITIES)
+    _, patch = VersionedFolder(spark, tmp_path).versions().values()
     changed = {cell[0] for cell in read_cells(built_dir, "decided")}
-    outcomes = {(pair.similarity == 9, changed.isdisjoint(pair[:2])) for pair in pairs}
-    assert outcomes == {(True, True), (False, False)}
+    touched = [pair[:4] for pair in rows_of(pairs) if not changed.isdisjoint(pair[:2])]
+    assert 0 < len(touched) < pairs.count()
+    assert_same_rows(spark.read.parquet(f"{patch}/pairs/*"), touched)
 
 
 def test_merging_is_atomic_and_repeatable(spark, built_dir, tmp_path, monkeypatch):
@@ -230,19 +318,22 @@ def _stop_after_writing(patch, name: str) -> None:
     patch.setattr(versions, "write_table", failing)
 
 
-def _assert_curve(lines: list[str], data_dir: str) -> None:
-    sizes, _, errors = zip(*sorted(rows_of(run_sql(data_dir, evaluation_sql.ERROR_CURVE))))
+def _assert_curve(lines: list[str], data_dir: str, wanted=range(10, 201, 10)) -> None:
+    curve = {k: rmse for k, _, rmse in rows_of(run_sql(data_dir, evaluation_sql.ERROR_CURVE))}
     names, values = zip(*[line.split(": ") for line in lines])
-    assert list(names) == [f"Validation RMSE with {k} neighbours" for k in sizes]
-    assert [float(value) for value in values] == pytest.approx(errors)
+    measures = ("RMSE", "MAE")
+    assert list(names) == [f"Validation {m} with {k} neighbours" for m in measures for k in wanted]
+    rmse, mae = np.array(values, float).reshape(2, -1)
+    assert rmse == pytest.approx([curve[k] for k in wanted])
+    assert np.all((0 < mae) & (mae < rmse))
 
 
 def _pick_lines(matrix: Matrix, fit: tuple) -> list[str]:
-    return sorted(
+    return [
         f"The movie predicted for user_id {user}: for movie_id {movie}: "
         f"Predicted rating is {score:z.6f} "
         for user, movie, score in matrix.best(*fit)
-    )
+    ]
 
 
 def _write(path: Path, lines: list[str]) -> str:

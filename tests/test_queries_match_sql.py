@@ -49,6 +49,7 @@ STATEMENTS = {
     similarity.taste_groups: similarity_sql.TASTE_GROUPS,
     similarity.neighbour_model_publish_job: similarity_sql.MODEL_SUMMARY,
     similarity.refresh_similarities: similarity_sql.REFRESHED_SIMILARITIES,
+    similarity.refresh_neighbour_model: similarity_sql.REFRESHED_NEIGHBOURS,
     recommendations.neighbour_recommender_job: recommendations_sql.TITLED_LISTS_FROM_FILES,
     recommendations.predict_requested_ratings: recommendations_sql.REQUESTED_PREDICTIONS,
     recommendations.candidate_scores: recommendations_sql.CANDIDATE_SCORES,
@@ -86,12 +87,14 @@ STATEMENTS = {
 
 # Between them, these reach every place where work is split or a broadcast is refused.
 SPLITTING = [
+    ingestion.matrix_export_job,
     similarity.co_ratings,
     similarity.user_similarities,
     similarity.user_neighbours,
     similarity.movie_neighbours,
     similarity.taste_groups,
     similarity.refresh_similarities,
+    similarity.refresh_neighbour_model,
     recommendations.predict_requested_ratings,
     recommendations.candidate_scores,
     recommendations.unseen_recommendations,
