@@ -1,9 +1,8 @@
 """The corpora that all corpus operators are tried on."""
 
-import os
-
 import pytest
 
+from tests.conftest import given_tables
 from tests.llm import corpus
 
 
@@ -19,7 +18,7 @@ def nothing(spark):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")

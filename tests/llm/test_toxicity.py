@@ -1,6 +1,5 @@
 """The toxicity model: proper probabilities, held-out accuracy, and odd rows."""
 
-import os
 import random
 import zlib
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from tastemesh.llm import queries
 from tastemesh.llm.kneser_ney import ClassModels
 from tastemesh.llm.toxicity import ToxicityModel
+from tests.conftest import given_tables
 from tests.llm import corpus
 
 LABELS = "doc_id long, toxic int"
@@ -82,7 +82,7 @@ def test_training_on_odd_rows(spark, odd):
 
 
 def test_held_out_accuracy_on_the_given_corpus(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    data_dir = given_tables("sf0.1")
     truth = dict(corpus.stored_rows(data_dir, "labels", "doc_id", "toxic"))
     rows = queries.toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
