@@ -85,7 +85,7 @@ def test_a_neighbour_without_weight_counts_but_does_not_score(spark):
     assert model.candidate_scores().isEmpty()
     users = small_table(spark, [(1, [2.0])], SCHEMAS["user_vectors"])
     movies = small_table(spark, [(1, [9.0]), (3, [0.5])], SCHEMAS["movie_vectors"])
-    assert_same_rows(hybrid_lists(model, users, movies, rank=1), [(1, 1, 3, 1.0, 1)])
+    assert_same_rows(hybrid_lists(model, users, movies), [(1, 1, 3, 1.0, 1)])
 
 
 def test_a_pair_keeps_its_side_of_the_split(spark):
