@@ -38,7 +38,8 @@ def compared(spark, first: str | None, second: str | None, **settings):
 def test_odd_rows_keep_exactly_the_hashes_below_the_threshold(odd, nothing):
     result = fingerprints.fingerprint_documents(odd)
     expected = [(doc_id, sketch(text)) for doc_id, text in corpus.odd_texts()]
-    assert corpus.rows_of(result.select("doc_id", "fingerprint.hashes")) == corpus.in_order(expected)
+    retained = result.select("doc_id", "fingerprint.hashes")
+    assert corpus.rows_of(retained) == corpus.in_order(expected)
     assert not corpus.runs_python(result)
     assert fingerprints.fingerprint_documents(nothing).isEmpty()
 
@@ -59,7 +60,7 @@ def test_estimates_are_close_to_the_true_shares(spark, fraction, error):
     assert result.merged.hashes == sorted({h for text in texts for h in sketch(text, fraction)})
 
 
-@pytest.mark.parametrize("a, b, equal", [(None, " ", True), ("Hi", "hi\n", True), ("hi", "", False)])
+@pytest.mark.parametrize("a, b, equal", [(None, " ", True), ("A", "a\n", True), ("a", "", False)])
 def test_texts_without_hashes_are_alike_only_if_equal(spark, a, b, equal):
     result = compared(spark, a, b, fraction=1e-9)
     assert result[:3] == (equal,) * 3 and result.same_text == equal
