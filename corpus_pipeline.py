@@ -11,15 +11,18 @@ from tastemesh.llm import queries
 from tastemesh.llm.secret_scan import redact_secrets
 from tastemesh.llm.simhash import drop_near_duplicates
 from tastemesh.llm.staging import stored
+from tastemesh.llm.words import send_small_batches
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that the model of the folder's labels accepts. Null texts count as empty."""
+    send_small_batches(spark)
     return queries.toxicity_model(spark, sf_dir).without_toxic(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id among near duplicates. Repeats are a group, and so are wordless texts."""
+    send_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -38,6 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for a null text, with digests of them and of their decoding."""
+    send_small_batches(spark)
     return queries.round_trip(docs).select("doc_id", *queries.token_digests(), "ids")
 
 

@@ -13,12 +13,12 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.functions.arrays import ranges
-from tastemesh.llm.words import Words, nested, offsets, run_sums, text_blocks
+from tastemesh.llm.words import Words, nested, run_sums, text_blocks
 
-# Each Python worker remembers the ids of this many short pieces of text, at some 150 bytes each.
-REMEMBERED_PIECES = 600_000
-_LONGEST_REMEMBERED = 32
+# Each Python worker remembers pieces of text and their ids, some 40 bytes each, up to this size.
+REMEMBERED_BYTES = 48 << 20
+_PIECES = pa.schema({"piece": pa.string(), "ids": pa.list_(pa.int32())})
+_MOST_CHUNKS = 256
 
 # Options that change the result and are not implemented.
 _MODEL_OPTIONS = "dropout continuing_subword_prefix byte_fallback ignore_merges fuse_unk".split()
@@ -113,24 +113,35 @@ class _Encoder:
         self._normalise = rules.normalizer.normalize_str if rules.normalizer else str
         self._pre_tokenise = rules.pre_tokenizer.pre_tokenize_str
         self._drops_space = self._words(" a\tb.\n\x0b1\x0c, ,\r") == ["a", "b", ".", "1", ",", ","]
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = _PIECES.empty_table()
 
     def __call__(self, texts: pa.Array) -> Iterator[pa.Array]:
         return map(self._encode_block, text_blocks(texts))
 
     def _encode_block(self, texts: pa.Array) -> pa.Array:
         pieces = Words.of(texts) if self._drops_space else _whole_texts(texts)
-        distinct = pieces.vocabulary.to_numpy(zero_copy_only=False)
-        recall = self._remembered.get
-        encoded = [recall(piece) or self._encode_piece(piece) for piece in distinct]
-        ids = np.frombuffer(b"".join(encoded), np.int32)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ids.itemsize
-        used = lengths[pieces.codes]
-        ids = ids[ranges(offsets(lengths)[pieces.codes], used)]
-        return nested(ids, run_sums(used, pieces.counts))
-
-    def _encode_piece(self, piece: str) -> bytes:
-        ids = array("i")
+        ids = self._recall_or_encode(pieces.vocabulary).take(pieces.codes)
+        return nested(ids.flatten(), run_sums(ids.value_lengths().to_numpy(), pieces.counts))
+
+    def _recall_or_encode(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each piece. Frequent ones turn up early, so a full memory stays as it is."""
+        old = pc.index_in(self._remembered["piece"], distinct)
+        recalled = self._remembered["ids"].filter(old.is_valid())
+        old = old.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), old)
+        pieces, ids, ends = distinct.take(new), array("i"), array("i", [0])
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            self._append_ids(piece, ids)
+            ends.append(len(ids))
+        encoded = pa.ListArray.from_arrays(np.array(ends), np.array(ids))
+        if self._drops_space and self._remembered.nbytes < REMEMBERED_BYTES:
+            learnt = pa.table([pieces, encoded], schema=_PIECES)
+            self._remembered = pa.concat_tables([self._remembered, learnt])
+            if self._remembered["piece"].num_chunks > _MOST_CHUNKS:
+                self._remembered = self._remembered.combine_chunks()
+        return pa.concat_arrays([*recalled.chunks, encoded]).take(np.argsort(np.append(old, new)))
+
+    def _append_ids(self, piece: str, ids: array) -> None:
         for part in self._split_added(piece):
             if part in self._added:
                 ids.append(self._added[part])
@@ -141,11 +152,6 @@ class _Encoder:
                 if None in symbols:
                     symbols = [symbol for symbol in symbols if symbol is not None]
                 ids.extend(merge_symbols(symbols, self._merges))
-        encoded = ids.tobytes()
-        # Frequent pieces turn up early, so a full memory is simply left as it is.
-        if len(piece) <= _LONGEST_REMEMBERED and len(self._remembered) < REMEMBERED_PIECES:
-            self._remembered[piece] = encoded
-        return encoded
 
     def _words(self, text: str) -> list[str]:
         return [word for word, _ in self._pre_tokenise(self._normalise(text))]

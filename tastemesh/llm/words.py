@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -16,6 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Text that a task works on at once. Its arrays take some twenty times as much memory.
 BLOCK_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -29,6 +30,15 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a block of text at a time, unless it has a size of its own.
+
+    Spark's default is sixteen times that, and both sides of every task keep buffers to match.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, BLOCK_BYTES)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``limit`` bytes in their ``text`` column."""
     for batch in batches:
@@ -36,6 +46,8 @@ def blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Itera
         starts = run_starts((np.cumsum(sizes) - sizes) // limit)
         for start, length in zip(starts, np.diff(starts, append=len(batch)), strict=True):
             yield batch.slice(start, length)
+    # A worker lives on between tasks, and would hold what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
