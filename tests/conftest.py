@@ -1,12 +1,15 @@
 """One Spark session, and the data folders that the queries are checked on."""
 
 import os
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tastemesh.settings import Limits
+from tastemesh.sources.workspace import checkpoint
 from tests.support import tables
 
 BUILT = "built"
@@ -81,6 +84,30 @@ def data_dir(request):
     return given_tables(request.param)
 
 
+@pytest.fixture(scope="module")
+def finished():
+    return defaultdict(dict)
+
+
+@pytest.fixture
+def result(spark, request, finished):
+    """Gives a query's result. Small jobs mostly wait, so a test's queries all run at once."""
+
+    def result_of(query, folder):
+        results = finished[request.function, folder]
+        if query not in results:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                for other in {case.callspec.params["query"] for case in cases}:
+                    results[other] = pool.submit(compute, other, folder)
+        return results[query].result()
+
+    def compute(query, folder):
+        return checkpoint(query(spark, folder))
+
+    return result_of
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session options for one test."""

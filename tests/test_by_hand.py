@@ -109,13 +109,13 @@ ON_THE_LISTS = {
 
 
 @pytest.mark.parametrize("query", ON_THE_SPLIT)
-def test_errors_on_three_held_out_ratings(spark, split_dir, query):
-    assert_same_rows(query(spark, split_dir), ON_THE_SPLIT[query])
+def test_errors_on_three_held_out_ratings(result, split_dir, query):
+    assert_same_rows(result(query, split_dir), ON_THE_SPLIT[query])
 
 
 @pytest.mark.parametrize("query", ON_THE_LISTS)
-def test_lists_of_three_neighbours(spark, lists_dir, query):
-    assert_same_rows(query(spark, lists_dir), ON_THE_LISTS[query])
+def test_lists_of_three_neighbours(result, lists_dir, query):
+    assert_same_rows(result(query, lists_dir), ON_THE_LISTS[query])
 
 
 def test_explanations_of_one_list(spark, lists_dir):

@@ -1,7 +1,5 @@
 """Every query that SQL can state returns what DuckDB computes for it."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tastemesh.cli import ready_made_queries
@@ -21,7 +19,6 @@ from tastemesh.plans import (
     vectors,
     vectors_sql,
 )
-from tastemesh.sources.workspace import checkpoint
 from tests.support.compare import assert_matches_sql
 from tests.support.tables import write_folder
 
@@ -117,43 +114,20 @@ def empty_dir(spark, tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="module")
-def finished():
-    return {}
-
-
-@pytest.fixture
-def result(spark, request, finished):
-    """Gives a query's result. Small jobs mostly wait, so a test's queries all run at once."""
-
-    def result_of(query, folder):
-        if (query, folder) not in finished:
-            cases = [item for item in request.session.items if item.function is request.function]
-            with ThreadPoolExecutor(6) as pool:
-                for other in {case.callspec.params["query"] for case in cases}:
-                    finished[other, folder] = pool.submit(compute, other, folder)
-        return finished[query, folder].result()
-
-    def compute(query, folder):
-        return checkpoint(query(spark, folder))
-
-    return result_of
-
-
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(result, data_dir, query):
     assert_matches_sql(result(query, data_dir), data_dir, STATEMENTS[query])
 
 
 @pytest.mark.parametrize("query", SPLITTING)
-def test_splitting_the_work_changes_nothing(spark, built_dir, tight_limits, query):
-    assert_matches_sql(query(spark, built_dir), built_dir, STATEMENTS[query])
+def test_splitting_the_work_changes_nothing(result, built_dir, tight_limits, query):
+    assert_matches_sql(result(query, built_dir), built_dir, STATEMENTS[query])
 
 
 @pytest.mark.parametrize("query", WITH_ONE_PROLIFIC_USER)
-def test_excerpts_of_a_long_history_change_nothing(spark, built_dir, configure, query):
+def test_excerpts_of_a_long_history_change_nothing(result, built_dir, configure, query):
     configure({"spark.tastemesh.history_ratings": 40})
-    assert_matches_sql(query(spark, built_dir), built_dir, STATEMENTS[query])
+    assert_matches_sql(result(query, built_dir), built_dir, STATEMENTS[query])
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
