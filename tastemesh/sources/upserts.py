@@ -23,7 +23,8 @@ class UpsertTable:
 
     The snapshot is partitioned into buckets by a hash of the first key column. Reading some keys
     opens only their buckets, and folding batches in rewrites only those that they touched. Only a
-    table that has doubled is written whole, into more buckets.
+    table that has doubled is written whole, into more buckets. An instance sees the snapshot that
+    it was opened on or has written, so other readers should open the table anew.
 
     Args:
         schema: the columns, as DDL.
