@@ -3,6 +3,7 @@
 A row for each token would take several times the bytes of the text it came from.
 """
 
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -10,6 +11,8 @@ import pyarrow as pa
 
 from tastemesh.llm.words import run_starts
 
+_SHAPE = "<BI"
+
 
 def compress(data: bytes | pa.Buffer) -> bytes:
     """Zstandard, with the original size in front."""
@@ -23,20 +26,26 @@ def decompress(packet: bytes) -> bytes:
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress parallel integer arrays. Bytes of equal weight go together, so zeros cost little."""
-    table = np.stack(columns).astype("<i8", order="C", copy=False)
-    planes = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
-    return bytes([len(columns)]) + compress(np.ascontiguousarray(planes).tobytes())
+    """Compress parallel integer arrays.
+
+    Bytes of equal weight go together, so small values cost little. Values that need over four
+    bytes, such as hashes, are listed apart.
+    """
+    values = np.concatenate(columns).astype("<i8", copy=False)
+    wide = values.view("<u8") >= 2**32 - 1
+    planes = np.where(wide, 0, values + 1).astype("<u4").view(np.uint8).reshape(-1, 4).T
+    content = np.ascontiguousarray(planes).tobytes() + values[wide].tobytes()
+    return struct.pack(_SHAPE, len(columns), len(columns[0])) + compress(content)
 
 
 def unpack(packet: bytes) -> np.ndarray:
     """The arrays that were packed, as the rows of a matrix."""
-    planes = np.frombuffer(decompress(packet[1:]), np.uint8)
-    shape = packet[0], len(planes) // (8 * packet[0])
-    table = np.empty((*shape, 8), np.uint8)
-    for weight, plane in enumerate(planes.reshape(shape[0], 8, shape[1]).swapaxes(0, 1)):
-        table[:, :, weight] = plane
-    return table.view("<i8").reshape(shape)
+    shape = struct.unpack_from(_SHAPE, packet)
+    content = decompress(packet[struct.calcsize(_SHAPE) :])
+    planes = np.frombuffer(content, np.uint8, 4 * shape[0] * shape[1])
+    values = np.column_stack(np.split(planes, 4)).view("<u4").ravel().astype(np.int64) - 1
+    values[values < 0] = np.frombuffer(content, "<i8", offset=len(planes))
+    return values.reshape(shape)
 
 
 def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
