@@ -18,7 +18,7 @@ from tastemesh.llm.simhash import near_duplicate_groups
 from tastemesh.llm.substrings import remove_repeated_passages
 from tastemesh.llm.top_k import ImpactIndex, integer_vectors
 from tastemesh.llm.toxicity import THRESHOLD, ToxicityModel
-from tastemesh.llm.words import whole_text
+from tastemesh.llm.words import send_small_batches, whole_text
 from tastemesh.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -113,6 +113,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document loses to earlier passages, and a digest of the rest."""
+    send_small_batches(spark)
     return remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )

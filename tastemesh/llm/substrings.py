@@ -33,10 +33,9 @@ BUCKET_BYTES = 3 << 20
 
 # Loads are measured for slots, this many to a bucket. A slot with half a bucket's load is hot.
 _SLOTS_PER_BUCKET = 16
-_ROUTING_BYTES = 6 << 20
 _LAST_ID = 2**63 - 1
 
-_PACKETS = pa.schema({"bucket": "int64", "places": "binary", "texts": "binary"})
+_PACKETS = pa.schema({"bucket": "int32", "places": "binary", "texts": "binary"})
 _PLACES = pa.schema(dict.fromkeys(["rank", "digest", "start", "end"], "int64"))
 _RESULT = (
     "doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>, "
@@ -67,8 +66,6 @@ def remove_repeated_passages(
     )
     repeats = (
         super_kmers(texts, window, bucket_bytes)
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
         .mapInArrow(partial(_search_buckets, window, bucket_bytes), from_arrow_schema(_PLACES))
         .groupBy("rank", "digest")
         .agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
@@ -78,10 +75,12 @@ def remove_repeated_passages(
 
 
 def super_kmers(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    """(bucket, places, texts): packets of the runs in a table of (rank, digest, text)."""
+    """(bucket, places, texts): the runs of a table of (rank, digest, text), a bucket to a task."""
     router = _Router.measured(texts.select("text"), window, bucket_bytes)
-    named = texts.select("rank", "digest", "text")
-    return named.mapInArrow(router.send, from_arrow_schema(_PACKETS))
+    # A task that is run again must cut its rows into the same blocks, so their order is fixed.
+    named = texts.select("rank", "digest", "text").sortWithinPartitions("rank", "digest")
+    sent = named.mapInArrow(router.send, from_arrow_schema(_PACKETS))
+    return sent.repartitionById(router.n_buckets, "bucket")
 
 
 class _Runs(NamedTuple):
@@ -159,7 +158,7 @@ class _Router(NamedTuple):
 
     def send(self, batches: Batches) -> Batches:
         """Packets of runs. Copies within a block are settled here, and only their places travel."""
-        for block in blocks(batches, _ROUTING_BYTES):
+        for block in blocks(batches):
             runs, buckets = self._runs(block)
             originals, copies = runs.originals_and_copies()
             dealt = packets.by_bucket(buckets[originals])
