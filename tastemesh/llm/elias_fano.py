@@ -62,12 +62,17 @@ class EliasFano:
         bucket = self._select(places, ones=True) - places - 1
         return (bucket << self._low.width) | self._low[places]
 
-    def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of the first element that is at least each value, and whether it is equal."""
+    def successor(self, values: np.ndarray, *within: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of the first element that is at least each value, and whether it is equal.
+
+        ``within`` confines each search to the places from a start up to a stop.
+        """
         bucket = np.minimum(values >> self._low.width, self._spare_bucket)
         low = values & ((1 << self._low.width) - 1)
         start = self._select(bucket, ones=False) - bucket
         stop = self._select(bucket + 1, ones=False) - bucket - 1
+        if within:
+            start, stop = start.clip(*within), stop.clip(*within)
         equal = np.zeros(len(values), bool)
         searching = np.flatnonzero(start < stop)
         begin, end, wanted = start[searching], stop[searching], low[searching]
@@ -124,10 +129,12 @@ class TrieLevel:
         asked = np.flatnonzero(parents >= 0)
         (parents, words), repeats = _runs(parents[asked], words[asked])
         (contexts,), siblings = _runs(parents)
-        base = np.repeat(self._labels[self._pointers[contexts]], siblings)
-        stop = np.repeat(self._pointers[contexts + 1], siblings)
-        place, equal = self._labels.successor(base + words + 1)
-        children[asked] = np.repeat(np.where(equal & (place <= stop), place - 1, -1), repeats)
+        first, last = self._pointers[contexts], self._pointers[contexts + 1]
+        base, first, last = (np.repeat(x, siblings) for x in (self._labels[first], first, last))
+        # Word n has at most n elder siblings.
+        last = np.minimum(last, first + 1 + words)
+        place, equal = self._labels.successor(base + words + 1, first + 1, last + 1)
+        children[asked] = np.repeat(np.where(equal, place - 1, -1), repeats)
         return children
 
 

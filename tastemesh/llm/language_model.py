@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tastemesh.llm.ngram_trie import BOUNDARY, STEPS, TrieShard, Unigrams, shard_of
+from tastemesh.llm.ngram_trie import BOUNDARY, STEPS, TrieShard, Unigrams
 from tastemesh.llm.packets import by_bucket, from_batches, pack, to_batch, unpack
 from tastemesh.llm.staging import stored
 from tastemesh.llm.words import Words, blocks, hashes, offsets, run_starts, run_sums
@@ -72,7 +72,7 @@ class TrigramModel:
         """
         spark = documents.sparkSession
         texts = documents.select("text")
-        counted = _count_words(texts, common_words)
+        counted = _with_hot_pairs(texts, _count_words(texts, common_words), shard_tokens / 2)
         unigrams = spark.sparkContext.broadcast(tuple(counted))
         n_shards = max(1, math.ceil(counted.n_tokens / shard_tokens))
         folder = scratch_folder(spark, "trigram-model")
@@ -149,6 +149,30 @@ def _count_words(texts: DataFrame, common_words: int) -> Unigrams:
     )
 
 
+def _with_hot_pairs(texts: DataFrame, counted: Unigrams, limit: float) -> Unigrams:
+    """Add the pairs that occur over ``limit`` times; there are under N / limit of them.
+
+    Only pairs of words that are so frequent themselves need to be counted.
+    """
+    frequent = np.append(counted.counts[:-1] > limit, False)
+    if not frequent.any():
+        return counted
+    broadcast = texts.sparkSession.sparkContext.broadcast((frequent, *counted))
+
+    def count_blocks(batches: Batches) -> Batches:
+        is_frequent, unigrams = broadcast.value[0], Unigrams(*broadcast.value[1:])
+        for block in blocks(batches):
+            pairs = _grams(block["text"], unigrams)[0][:2]
+            pairs = pairs[:, is_frequent.take(pairs, mode="clip").all(axis=0)]
+            keys, counts = np.unique(unigrams.pair_key(*pairs), return_counts=True)
+            yield pa.record_batch({"pair": keys, "n": counts})
+
+    counts = texts.mapInArrow(count_blocks, "pair long, n long")
+    hot = counts.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") > limit)
+    hot = hot.toArrow().sort_by("pair")
+    return counted._replace(hot_pairs=hot["pair"].to_numpy(), hot_counts=hot["n"].to_numpy())
+
+
 def _grams(texts: pa.Array, unigrams: Unigrams) -> tuple[np.ndarray, np.ndarray]:
     """Rows v, w and u with a column for each token w, and the number of tokens in each text."""
     words = Words.of(pc.ascii_lower(texts))
@@ -167,11 +191,12 @@ def _combined(grams: np.ndarray) -> np.ndarray:
     return np.vstack([grams[:3].take(starts, axis=1), np.add.reduceat(grams[3], starts)])
 
 
-def _send_grams(unigrams: Broadcast, n_shards: int, batches: Batches) -> Batches:
+def _send_grams(broadcast: Broadcast, n_shards: int, batches: Batches) -> Batches:
+    unigrams = Unigrams(*broadcast.value)
     for block in blocks(batches):
-        grams, _ = _grams(block["text"], Unigrams(*unigrams.value))
+        grams, _ = _grams(block["text"], unigrams)
         grams = _combined(np.vstack([grams, np.ones(grams.shape[1], np.int64)]))
-        shards = by_bucket(shard_of(*grams[:2], n_shards))
+        shards = by_bucket(unigrams.shard_of(*grams[:3], n_shards))
         yield to_batch(((shard, pack(*grams.take(at, axis=1))) for shard, at in shards), _GRAMS)
 
 
@@ -196,8 +221,8 @@ def _unigram_terms(counts: np.ndarray) -> np.ndarray:
 def _send_tokens(broadcast: Broadcast, n_shards: int, batches: Batches) -> Batches:
     """For each block, a packet of tokens for each shard, and a header with what is known already.
 
-    Any task can open any shard. So a packet that a frequent pair has made large is salted on its
-    own, and the others by their partition, which bounds a group however many texts there are.
+    Any task can open any shard. So a packet that a frequent phrase has made large is salted on
+    its own, and the others by their partition, which bounds a group for any number of texts.
     """
     unigrams, partition = Unigrams(*broadcast.value), TaskContext.get().partitionId()
     common_terms = np.append(_unigram_terms(unigrams.counts[:-1]), 0)
@@ -208,7 +233,7 @@ def _send_tokens(broadcast: Broadcast, n_shards: int, batches: Batches) -> Batch
         header = pack(*ids, n_tokens, run_sums(terms > 0, n_tokens), run_sums(terms, n_tokens))
         packets = [(_HEADER, number, number, header)]
         text = np.repeat(np.arange(len(rows)), n_tokens)
-        for shard, at in by_bucket(shard_of(*grams[:2], n_shards)):
+        for shard, at in by_bucket(unigrams.shard_of(*grams, n_shards)):
             salt = number if len(at) > 2 * len(text) / n_shards + 8 else partition // n_shards
             packets.append((shard, salt, number, pack(*grams.take(at, axis=1), text[at])))
         yield to_batch(packets, _TOKENS)

@@ -9,7 +9,8 @@ A token ``w`` follows ``v``, which follows ``u``. With c for counts, the model i
 The prior strengths s grow with the unigram counts as vocabularies do, by Heaps' law. The last line
 equals ``(P(w | v) + c(u v w) / s(u v)) * b(u v)`` with the backoff weight ``b = s / (c + s)``. A
 pair's weight is charged where the pair ends, one token ahead of its use. Everything that a token
-needs then lies in the shard of its last two words, along the path v, w, u.
+needs then lies in the shard of its last two words, along the path v, w, u. A pair too frequent for
+one shard is spread over all by its u, and its count is known to every task.
 """
 
 import os
@@ -38,6 +39,9 @@ BIGRAM_STRENGTH = 10.0
 TRIGRAM_STRENGTH = 40.0
 HEAPS_EXPONENT = 0.75
 
+# Tokens that go down the trie together: few enough to stay in the processor's cache.
+_RUN_TOKENS = 1 << 14
+
 
 class Unigrams(NamedTuple):
     """The common words, which every task knows, and the totals of the training tokens.
@@ -46,6 +50,8 @@ class Unigrams(NamedTuple):
         hashes: the common words' hashes, ascending.
         numbers: the number of each of those words.
         counts: the count of each number; last, the mean count of the rare and unknown words.
+        hot_pairs: the ascending ``pair_key`` of each pair that is spread over the shards.
+        hot_counts: the count of each of those pairs.
     """
 
     hashes: np.ndarray
@@ -53,6 +59,8 @@ class Unigrams(NamedTuple):
     counts: np.ndarray
     n_tokens: int
     n_distinct: int
+    hot_pairs: np.ndarray = np.zeros(0, np.int64)
+    hot_counts: np.ndarray = np.zeros(0, np.int64)
 
     @property
     def n_common(self) -> int:
@@ -69,6 +77,15 @@ class Unigrams(NamedTuple):
     def count_of(self, w: np.ndarray) -> np.ndarray:
         return self.counts[np.minimum(w, self.n_common)]
 
+    def pair_key(self, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """A number that tells pairs of common words apart."""
+        return np.minimum(v, self.n_common) * len(self.counts) + np.minimum(w, self.n_common)
+
+    def hot_count(self, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """c(v w) if the pair is spread over the shards, else 0."""
+        place, hot = locate(self.hot_pairs, self.pair_key(v, w))
+        return np.append(self.hot_counts, 0)[np.where(hot, place, -1)]
+
     def bigram(self, w: np.ndarray, pair_count: np.ndarray, v_count: np.ndarray) -> np.ndarray:
         """P(w | v), from c(v w) and c(v)."""
         strength = BIGRAM_STRENGTH * (1 + v_count) ** HEAPS_EXPONENT
@@ -80,10 +97,15 @@ class Unigrams(NamedTuple):
         by_chance = self.count_of(u) * self.count_of(v) / self.n_tokens
         return TRIGRAM_STRENGTH * (1 + by_chance) ** HEAPS_EXPONENT
 
+    def backoff(self, u: np.ndarray, v: np.ndarray, pair_count: np.ndarray) -> np.ndarray:
+        """b(u v). Nothing follows the end of a text, so there it is 1."""
+        strength = self.pair_strength(u, v)
+        return np.where(v == BOUNDARY, 1, strength / (pair_count + strength))
 
-def shard_of(v: np.ndarray, w: np.ndarray, n_shards: int) -> np.ndarray:
-    """A common context is spread over all shards. A rare one stays whole, and is counted there."""
-    return (scrambled(v, np.where(v < RARE, w, 0)) % np.uint64(n_shards)).astype(np.int64)
+    def shard_of(self, v: np.ndarray, w: np.ndarray, u: np.ndarray, n_shards: int) -> np.ndarray:
+        """By v alone if it is rare, so that it is counted there; by all three for a hot pair."""
+        keys = v, np.where(v < RARE, w, 0), np.where(self.hot_count(v, w) > 0, u, 0)
+        return (scrambled(*keys) % np.uint64(n_shards)).astype(np.int64)
 
 
 class TrieShard:
@@ -119,7 +141,13 @@ class TrieShard:
         unigrams = self._unigrams
         v, w, u = (_renumbered(words, self._rare, unigrams) for words in (v, w, u))
         order = np.argsort(v * (unigrams.n_common + len(self._rare) + 1) + w)
-        v, w, u = v[order], w[order], u[order]
+        logs, rare_counts = np.empty((2, len(v)), np.int64)
+        for run in np.split(order, range(_RUN_TOKENS, len(v), _RUN_TOKENS)):
+            logs[run], rare_counts[run] = self._descend(v[run], w[run], u[run])
+        return logs, rare_counts
+
+    def _descend(self, v: np.ndarray, w: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, ...]:
+        unigrams = self._unigrams
         context = self._contexts.find(np.zeros_like(v), v)
         pair = self._pairs.find(context, w)
         triple = self._triples.find(pair, u)
@@ -129,13 +157,14 @@ class TrieShard:
         rare_counts[rare] = self._rare_counts[context[rare]]
         new, seen, whole = pair < 0, pair >= 0, triple >= 0
         counts = np.where(v[new] < unigrams.n_common, unigrams.count_of(v[new]), rare_counts[new])
-        logs[new] = _quantised(unigrams.bigram(w[new], 0, counts))
+        elsewhere = unigrams.hot_count(v[new], w[new])
+        logs[new] = _quantised(unigrams.bigram(w[new], elsewhere, counts))
+        hot = np.flatnonzero(new)[elsewhere > 0]
+        logs[hot] += _quantised(unigrams.backoff(v[hot], w[hot], elsewhere[elsewhere > 0]))
         logs[seen & ~whole] = self._pair_logs[pair[seen & ~whole]]
         logs[whole] = self._triple_logs[triple[whole]]
         logs[seen] += self._backoff_logs[pair[seen]]
-        unsorted = np.empty((2, len(v)), np.int64)
-        unsorted[0, order], unsorted[1, order] = logs, rare_counts
-        return unsorted[0], unsorted[1]
+        return logs, rare_counts
 
 
 def _encode(grams: np.ndarray, unigrams: Unigrams) -> dict[str, np.ndarray]:
@@ -147,13 +176,13 @@ def _encode(grams: np.ndarray, unigrams: Unigrams) -> dict[str, np.ndarray]:
     pairs, pair_of = np.unique(v * width + w, return_inverse=True)
     pair_v, pair_w = np.divmod(pairs, width)
     pair_counts = np.bincount(pair_of, grams[3], len(pairs))
+    pair_counts = np.maximum(pair_counts, unigrams.hot_count(pair_v, pair_w))
     contexts, context_of = np.unique(pair_v, return_inverse=True)
     common = contexts < unigrams.n_common
     rare_counts = np.where(common, 0, np.bincount(context_of, pair_counts, len(contexts)))
     context_counts = np.where(common, unigrams.count_of(contexts), rare_counts)
     bigrams = unigrams.bigram(pair_w, pair_counts, context_counts[context_of])
-    strengths = unigrams.pair_strength(pair_v, pair_w)
-    backoffs = np.where(pair_w == BOUNDARY, 1, strengths / (pair_counts + strengths))
+    backoffs = unigrams.backoff(pair_v, pair_w, pair_counts)
 
     inner = v != BOUNDARY
     triples, triple_of = np.unique(pair_of[inner] * width + u[inner], return_inverse=True)

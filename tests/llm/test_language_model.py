@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -102,6 +103,17 @@ def test_odd_rows_match_plain_counting(spark, odd, nothing, rare, shard_tokens):
     assert model.score(nothing).isEmpty()
 
 
+def test_pairs_in_every_text_are_spread_over_the_shards(spark):
+    texts = [(n, f"a{n} of the b{n} of the yours truly") for n in range(2_000)]
+    model = TrigramModel.fit(corpus.documents(spark, texts), shard_tokens=2_000)
+    sizes = [file.stat().st_size for file in Path(model.folder.removeprefix("file:")).iterdir()]
+    assert len(sizes) == 9 and max(sizes) < 1.3 * min(sizes)
+    plain = PlainModel([text for _, text in texts])
+    asked = {n: f"a{n} of the new{n} of the b{n} yours truly" for n in range(30)}
+    for row in model.score(corpus.documents(spark, list(asked.items()))).collect():
+        plain.check(asked[row.doc_id], *row[1:])
+
+
 def test_the_definition_is_a_distribution():
     plain = PlainModel([corpus.prose(seed, 30, 200) for seed in range(20)])
     for context in [(END, END), (END, "w1"), ("w1", "w1"), ("w2", "new"), ("new", "w3")]:
