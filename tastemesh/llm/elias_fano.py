@@ -8,9 +8,6 @@ import numpy as np
 
 from tastemesh.llm.words import offsets, run_starts
 
-_BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-_NTH_ONE_OF_BYTE = np.argsort(1 - _BYTE_BITS, axis=1, kind="stable").astype(np.uint8).ravel()
-
 
 class PackedInts:
     """Integers of a range below 2**56, each in as many bits as that range needs."""
@@ -39,14 +36,15 @@ class EliasFano:
     """An ascending sequence of n integers from 0 to u, in about ``2 + log2(u / n)`` bits each.
 
     Low bits are packed. The high bits name a bucket; in a bit vector, each bucket is a zero and
-    then a one for each of its values.
+    then a one for each of its values. Opening a sequence notes where those zeros and ones stand, so
+    that either is selected in one step; the low bits are read in place.
     """
 
     def __init__(self, words: np.ndarray):
-        low, self._high = _split(words[1:])
+        low, high = _split(words[1:])
         self._low, self._spare_bucket = PackedInts(low), int(words[0])
-        self._ones_before = offsets(np.bitwise_count(self._high.view(np.uint64)))[:-1]
-        self._zeros_before = 64 * np.arange(len(self._high)) - self._ones_before
+        bits = np.unpackbits(high.view(np.uint8), bitorder="little").view(bool)
+        self._ones, self._zeros = (np.flatnonzero(kind).astype(np.int32) for kind in (bits, ~bits))
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
@@ -59,7 +57,7 @@ class EliasFano:
         return np.concatenate([[spare_bucket], both])
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        bucket = self._select(places, ones=True) - places - 1
+        bucket = self._ones[places] - places - 1
         return (bucket << self._low.width) | self._low[places]
 
     def successor(self, values: np.ndarray, *within: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,8 +67,8 @@ class EliasFano:
         """
         bucket = np.minimum(values >> self._low.width, self._spare_bucket)
         low = values & ((1 << self._low.width) - 1)
-        start = self._select(bucket, ones=False) - bucket
-        stop = self._select(bucket + 1, ones=False) - bucket - 1
+        start = self._zeros[bucket] - bucket
+        stop = self._zeros[bucket + 1] - bucket - 1
         if within:
             start, stop = start.clip(*within), stop.clip(*within)
         equal = np.zeros(len(values), bool)
@@ -86,19 +84,6 @@ class EliasFano:
             searching, begin, end, wanted = searching[left], begin[left], end[left], wanted[left]
         return start, equal
 
-    def _select(self, nth: np.ndarray, ones: bool) -> np.ndarray:
-        """Where in the bit vector the nth one, or zero, stands."""
-        before = self._ones_before if ones else self._zeros_before
-        word_number = np.searchsorted(before, nth, "right") - 1
-        word = self._high[word_number] if ones else ~self._high[word_number]
-        rest, bit = (nth - before[word_number]).astype(np.uint8), np.zeros(len(nth), np.uint8)
-        for half in (32, 16, 8):
-            in_lower = np.bitwise_count((word >> bit) & ((1 << half) - 1))
-            in_upper = rest >= in_lower
-            rest -= in_lower * in_upper
-            bit += np.uint8(half) * in_upper
-        return 64 * word_number + bit + _NTH_ONE_OF_BYTE[8 * ((word >> bit) & 255) + rest]
-
 
 class TrieLevel:
     """The children of all nodes of the level above, each labelled with a word's number.

@@ -100,9 +100,11 @@ class TrigramModel:
         send = partial(_send_tokens, self.unigrams, self.n_shards)
         unigrams = Unigrams(*self.unigrams.value)
         log_total = math.log10(unigrams.n_tokens + unigrams.n_distinct + 1)
+        partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(self.n_shards, partitions)
         return (
             texts.mapInArrow(send, from_arrow_schema(_TOKENS))
-            .repartition("shard", "salt")
+            .repartitionById(tasks, F.expr(f"int(pmod(shard + bigint(hash(salt)), {tasks}))"))
             .sortWithinPartitions("shard")
             .mapInArrow(partial(_answer, self), from_arrow_schema(_SUMS))
             .groupBy("block")
