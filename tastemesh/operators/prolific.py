@@ -4,7 +4,7 @@ One such user can be everybody's partner and neighbour. Sending their history to
 cost its length times the number of blocks, so joins pick out just the ratings that are needed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.functions.columns import ranking_key
@@ -28,20 +28,19 @@ def prolific_ratings(histories: DataFrame) -> DataFrame:
 def prolific_co_ratings(histories: DataFrame, min_overlap: int) -> DataFrame:
     """(user_a, user_b, movie_id, rating_a, rating_b) of prolific users and possible partners.
 
-    An ordinary user meets a prolific one through their probe movies only. Their most popular movies
-    are then looked up for the pairs that were found.
+    A user, prolific or not, meets a prolific one through their probe movies only. Their most
+    popular movies are then looked up for the pairs that were found.
     """
     prolific = prolific_ratings(histories).selectExpr(
         "user_id AS prolific_id", "movie_id", "audience", "rating AS prolific_rating"
     )
-    others = unpack_histories(histories)
-    is_probe = F.expr(f"NOT whole OR more_popular >= {min_overlap - 1}")
-    on_probes = meet_on_movies(others.where(is_probe), prolific)
+    probes, hits = _probes_and_hits(histories, min_overlap - 1)
+    on_probes = meet_on_movies(probes, prolific)
     on_probes = on_probes.where("whole OR user_id < prolific_id")
     on_hits = (
         on_probes.select("user_id", "prolific_id")
         .distinct()
-        .join(others.where(~is_probe), "user_id")
+        .join(hits, "user_id")
         .join(prolific, ["prolific_id", "movie_id"])
         .drop("audience")
     )
@@ -91,6 +90,19 @@ def excerpts_for_top(
     return others, _pack(shared.unionByName(best))
 
 
+def _probes_and_hits(histories: DataFrame, n_hits: int) -> tuple[DataFrame, DataFrame]:
+    """All ratings, parted into each user's ``n_hits`` most popular movies and the others.
+
+    A prolific user's hits are among those of their slices, so only these are ranked again.
+    """
+    is_hit = F.col("more_popular") < n_hits
+    popular_first = Window.partitionBy("user_id").orderBy(F.desc("audience"), F.desc("movie_id"))
+    contenders = prolific_ratings(histories).where(is_hit)
+    ranked = contenders.withColumn("more_popular", F.row_number().over(popular_first) - 1)
+    ratings = unpack_histories(histories).where(F.col("whole") | ~is_hit).unionByName(ranked)
+    return ratings.where(~is_hit), ratings.where(is_hit)
+
+
 def _personal_charts(ratings: DataFrame) -> DataFrame:
     """Add each rating's ``place`` among those of its user, the highest first."""
     order = ["user_id", ranking_key(F.col("rating")).desc(), "movie_id"]

@@ -14,6 +14,7 @@ from tastemesh.operators.factors import random_vectors
 from tastemesh.operators.keyed import broadcast_if_few, lookup, top_per_key
 from tastemesh.operators.losses import AllCells
 from tastemesh.operators.neighbours import NeighbourModel
+from tastemesh.operators.prolific import prolific_co_ratings
 from tastemesh.operators.rating_blocks import RatingBlocks
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.retrieval import top_movies
@@ -70,6 +71,17 @@ def test_hits_bring_no_users_together_yet_count_in_every_overlap(ratings, tile_s
     assert not any(name in executed_plan(census) for name in ("Cartesian", "NestedLoop"))
 
 
+def test_hits_bring_no_two_prolific_users_together(spark, configure):
+    configure({"spark.tastemesh.history_ratings": 20})
+    rated = spark.range(200).selectExpr("id AS user_id", f"explode(sequence(-{HITS}, 50)) AS no")
+    # Beside the hits, each user shares one movie with one other user.
+    movie = "CASE WHEN no < 0 THEN no WHEN no = 0 THEN user_id div 2 ELSE no * 1000 + user_id END"
+    ratings = checkpoint(rated.selectExpr("user_id", f"{movie} AS movie_id", "3D AS rating"))
+    shared = prolific_co_ratings(similarity.Comparison.of(ratings).histories, HITS + 1)
+    pairs = sorted(shared.groupBy("user_a", "user_b").count().collect())
+    assert pairs == [(user, user + 1, HITS + 1) for user in range(0, 200, 2)]
+
+
 def crowd(spark, n_users: int, n_popular: int, rated: range) -> tuple:
     """Users with five movies of their own and some of the popular ones, and who has which."""
     rng = np.random.default_rng(n_users)
