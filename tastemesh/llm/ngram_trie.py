@@ -14,8 +14,6 @@ one shard is spread over all by its u, and its count is known to every task.
 """
 
 import os
-import shutil
-import tempfile
 import uuid
 from typing import NamedTuple
 
@@ -222,14 +220,12 @@ def _resolved(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _mapped(uri: str) -> dict[str, np.ndarray]:
-    """A file's arrays, mapped from a mounted folder or from a nameless copy of a remote file."""
+    """A file's arrays, mapped in place. A remote shard cannot be, and is small enough to read."""
     store, path = _resolved(uri)
     if isinstance(store, fs.LocalFileSystem):
-        content = np.memmap(path, mode="r")
+        content = pa.py_buffer(np.memmap(path, mode="r"))
     else:
-        with store.open_input_stream(path) as remote, tempfile.TemporaryFile() as copy:
-            shutil.copyfileobj(remote, copy)
-            copy.flush()
-            content = np.memmap(copy, mode="r")
-    batch = pa.ipc.open_file(pa.py_buffer(content)).get_batch(0)
+        with store.open_input_file(path) as remote:
+            content = remote.read_buffer()
+    batch = pa.ipc.open_file(content).get_batch(0)
     return {name: batch[name].values.to_numpy() for name in batch.schema.names}
