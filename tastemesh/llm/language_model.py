@@ -8,7 +8,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +16,22 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastemesh.llm.ngram_trie import BOUNDARY, STEPS, TrieShard, Unigrams
-from tastemesh.llm.packets import by_bucket, from_batches, pack, to_batch, unpack
+from tastemesh.llm.packets import (
+    Batches,
+    by_bucket,
+    delivered,
+    from_batches,
+    pack,
+    routed,
+    to_batch,
+    to_tasks,
+    unpack,
+    ways_to,
+)
 from tastemesh.llm.staging import stored
-from tastemesh.llm.words import Words, blocks, hashes, offsets, run_starts, run_sums
+from tastemesh.llm.words import Words, blocks, hashes, run_starts, run_sums, scrambled
 from tastemesh.sources.workspace import scratch_folder
 
 COMMON_WORDS = 1 << 19
@@ -29,16 +39,17 @@ SHARD_TOKENS = 800_000
 
 # Terms of the unigram score are summed as integers of this scale, so their order cannot matter.
 _FIXED_POINT = 2.0**32
-_LOOKUP_TOKENS = 400_000
+_BUNDLE_COLUMNS = 400_000
 _SORT_KEY_BITS = 21
 
-_GRAMS = pa.schema({"shard": "int32", "packet": "binary"})
-_TOKENS = pa.schema({"shard": "int32", "salt": "int64", "block": "int64", "packet": "binary"})
-_SUMS = pa.schema({"block": "int64", "is_header": "bool", "packet": "binary"})
-_SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
-_HEADER = -1
+# A task adds up the sums of at most about so many texts, or as many as so many shards send back.
+_COLLECTOR_TEXTS = 200_000
+_COLLECTOR_SHARDS = 8
+_NEIGHBOURING_TEXTS = 256
 
-Batches = Iterator[pa.RecordBatch]
+_PACKETS = pa.schema({"bucket": "int32", "packet": "binary"})
+_TOKENS = pa.schema({"bucket": "int32", "is_header": "bool", "salt": "int64", "packet": "binary"})
+_SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -76,11 +87,9 @@ class TrigramModel:
         unigrams = spark.sparkContext.broadcast(tuple(counted))
         n_shards = max(1, math.ceil(counted.n_tokens / shard_tokens))
         folder = scratch_folder(spark, "trigram-model")
-        built = (
-            texts.mapInArrow(partial(_send_grams, unigrams, n_shards), from_arrow_schema(_GRAMS))
-            .repartitionById(n_shards, "shard")
-            .mapInArrow(partial(_build_shard, unigrams, folder, shard_tokens), "shard int")
-        )
+        senders = (partial(send, unigrams, n_shards) for send in (_send_grams, _resend_grams))
+        grams = delivered(routed(texts, n_shards, *senders, _PACKETS), n_shards)
+        built = grams.mapInArrow(partial(_build_shard, unigrams, folder, shard_tokens), "shard int")
         filled = {row.shard for row in stored(built, "trigram-shards").collect()}
         return cls(unigrams, folder, n_shards, frozenset(range(n_shards)) - filled)
 
@@ -97,19 +106,15 @@ class TrigramModel:
         # A task that is run again must cut its rows into the same blocks, so their order is fixed.
         texts = documents.select(F.col("doc_id").cast("long"), "text")
         texts = texts.sortWithinPartitions("doc_id", "text")
-        send = partial(_send_tokens, self.unigrams, self.n_shards)
-        unigrams = Unigrams(*self.unigrams.value)
-        log_total = math.log10(unigrams.n_tokens + unigrams.n_distinct + 1)
-        partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tasks = max(self.n_shards, partitions)
-        return (
-            texts.mapInArrow(send, from_arrow_schema(_TOKENS))
-            .repartitionById(tasks, F.expr(f"int(pmod(shard + bigint(hash(salt)), {tasks}))"))
-            .sortWithinPartitions("shard")
-            .mapInArrow(partial(_answer, self), from_arrow_schema(_SUMS))
-            .groupBy("block")
-            .applyInArrow(lambda sums: _add_up(sums, log_total), _SCORES)
-        )
+        spark = documents.sparkSession
+        n_tasks = max(self.n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        n_collectors = max(n_tasks / _COLLECTOR_SHARDS, documents.count() / _COLLECTOR_TEXTS)
+        steps = _Scoring(self, ways_to(self.n_shards), math.ceil(n_collectors))
+        tokens = routed(texts, self.n_shards, steps.send_tokens, steps.resend_tokens, _TOKENS)
+        tokens = to_tasks(tokens, F.expr("bucket + bigint(hash(salt))"), n_tasks)
+        tokens = tokens.sortWithinPartitions("bucket", "is_header")
+        sums = routed(tokens, steps.n_collectors, steps.send_sums, steps.resend_sums, _PACKETS)
+        return delivered(sums, steps.n_collectors).mapInArrow(steps.add_up, _SCORES)
 
     def open_shard(self, shard: int) -> TrieShard:
         uri = None if shard in self.empty_shards else _shard_uri(self.folder, shard)
@@ -193,13 +198,37 @@ def _combined(grams: np.ndarray) -> np.ndarray:
     return np.vstack([grams[:3].take(starts, axis=1), np.add.reduceat(grams[3], starts)])
 
 
-def _send_grams(broadcast: Broadcast, n_shards: int, batches: Batches) -> Batches:
+def _dealt(columns: np.ndarray, buckets: np.ndarray, span: int) -> pa.RecordBatch:
+    """The columns of a matrix, in a packet for each span of their buckets."""
+    spans = by_bucket(buckets, span)
+    return to_batch(((bucket, pack(*columns.take(at, axis=1))) for bucket, at in spans), _PACKETS)
+
+
+def _bundles(rows: Iterable[tuple]) -> Iterator[np.ndarray]:
+    """The packets in the rows' last field, side by side in matrices of bounded size."""
+    held, waiting = [], 0
+    for *_, packet in rows:
+        held.append(unpack(packet))
+        waiting += held[-1].shape[1]
+        if waiting >= _BUNDLE_COLUMNS:
+            bundle, held, waiting = np.hstack(held), [], 0
+            yield bundle
+    if held:
+        yield np.hstack(held)
+
+
+def _send_grams(broadcast: Broadcast, n_shards: int, span: int, batches: Batches) -> Batches:
     unigrams = Unigrams(*broadcast.value)
     for block in blocks(batches):
         grams, _ = _grams(block["text"], unigrams)
         grams = _combined(np.vstack([grams, np.ones(grams.shape[1], np.int64)]))
-        shards = by_bucket(unigrams.shard_of(*grams[:3], n_shards))
-        yield to_batch(((shard, pack(*grams.take(at, axis=1))) for shard, at in shards), _GRAMS)
+        yield _dealt(grams, unigrams.shard_of(*grams[:3], n_shards), span)
+
+
+def _resend_grams(broadcast: Broadcast, n_shards: int, span: int, batches: Batches) -> Batches:
+    unigrams = Unigrams(*broadcast.value)
+    for grams in map(_combined, _bundles(from_batches(batches))):
+        yield _dealt(grams, unigrams.shard_of(*grams[:3], n_shards), span)
 
 
 def _build_shard(unigrams: Broadcast, folder: str, shard_tokens: int, batches: Batches) -> Batches:
@@ -220,73 +249,109 @@ def _unigram_terms(counts: np.ndarray) -> np.ndarray:
     return np.rint(_FIXED_POINT * np.log10(counts + 1)).astype(np.int64)
 
 
-def _send_tokens(broadcast: Broadcast, n_shards: int, batches: Batches) -> Batches:
-    """For each block, a packet of tokens for each shard, and a header with what is known already.
+@dataclass(frozen=True)
+class _Scoring:
+    """What the tasks do to score texts, in the order in which they do it.
 
-    Any task can open any shard. So a packet that a frequent phrase has made large is salted on
-    its own, and the others by their partition, which bounds a group for any number of texts.
+    A text's name is its partition and its number there. Tokens travel as rows v, w, u and the name.
+    Sums travel as the name, three rows that the shards add to (known tokens, unigram terms and
+    log probability), and three that only the text's header fills (tokens, id and lack of an id).
     """
-    unigrams, partition = Unigrams(*broadcast.value), TaskContext.get().partitionId()
-    common_terms = np.append(_unigram_terms(unigrams.counts[:-1]), 0)
-    for number, rows in enumerate(blocks(batches), partition << 32):
-        grams, n_tokens = _grams(rows["text"], unigrams)
-        terms = common_terms[np.minimum(grams[1], unigrams.n_common)]
-        ids = rows["doc_id"].fill_null(0), rows["doc_id"].is_null().cast(pa.int8())
-        header = pack(*ids, n_tokens, run_sums(terms > 0, n_tokens), run_sums(terms, n_tokens))
-        packets = [(_HEADER, number, number, header)]
-        text = np.repeat(np.arange(len(rows)), n_tokens)
-        for shard, at in by_bucket(unigrams.shard_of(*grams, n_shards)):
-            salt = number if len(at) > 2 * len(text) / n_shards + 8 else partition // n_shards
-            packets.append((shard, salt, number, pack(*grams.take(at, axis=1), text[at])))
-        yield to_batch(packets, _TOKENS)
-
-
-def _answer(model: TrigramModel, batches: Batches) -> Batches:
-    """Turn each packet of tokens into its texts' sums. Headers pass through."""
-    for shard, rows in groupby(from_batches(batches), lambda row: row[0]):
-        if shard == _HEADER:
-            yield from (to_batch([(block, True, packet)], _SUMS) for _, _, block, packet in rows)
-            continue
-        trie = model.open_shard(shard)
-        for packets in _bundles((block, unpack(packet)) for _, _, block, packet in rows):
-            logs, rare_counts = trie.look_up(*np.hstack([tokens[:3] for _, tokens in packets]))
-            # Every word is the context of one token, so a rare word is accounted for there.
-            terms = np.stack([rare_counts > 0, _unigram_terms(rare_counts), logs])
-            cuts = offsets([tokens.shape[1] for _, tokens in packets])[1:-1]
-            answers = []
-            for (block, tokens), own in zip(packets, np.hsplit(terms, cuts), strict=True):
-                starts = run_starts(tokens[3])
-                sums = np.add.reduceat(own, starts, axis=1)
-                answers.append((block, False, pack(tokens[3][starts], *sums)))
-            yield to_batch(answers, _SUMS)
-
-
-def _bundles(packets: Iterable[tuple[int, np.ndarray]]) -> Iterator[list]:
-    bundle, n_tokens = [], 0
-    for packet in packets:
-        bundle.append(packet)
-        n_tokens += packet[1].shape[1]
-        if n_tokens >= _LOOKUP_TOKENS:
-            yield bundle
-            bundle, n_tokens = [], 0
-    if bundle:
-        yield bundle
-
-
-def _add_up(rows: pa.Table, log_total: float) -> pa.Table:
-    (header,) = rows.filter(rows["is_header"])["packet"].to_pylist()
-    ids, unnamed, n_tokens, *known_here = unpack(header)
-    totals = np.stack([*known_here, np.zeros_like(ids)])
-    for packet in rows.filter(pc.invert(rows["is_header"]))["packet"]:
-        sums = unpack(packet.as_py())
-        totals[:, sums[0]] += sums[1:]
-    return pa.table(
-        {
-            "doc_id": pa.array(ids, mask=unnamed > 0),
-            "n_tokens": n_tokens,
-            "n_known": totals[0],
-            "unigram_score": totals[1] / _FIXED_POINT - n_tokens * log_total,
-            # Rounding could lift a text that is all but certain a step above probability 1.
-            "score": np.minimum(totals[2], 0) / STEPS,
-        }
-    )
+
+    model: TrigramModel
+    ways: int
+    n_collectors: int
+
+    @property
+    def _unigrams(self) -> Unigrams:
+        return Unigrams(*self.model.unigrams.value)
+
+    def send_tokens(self, span: int, batches: Batches) -> Batches:
+        """For each block, packets of its tokens, and a header with the sums known already."""
+        unigrams, partition = self._unigrams, TaskContext.get().partitionId()
+        common_terms = np.append(_unigram_terms(unigrams.counts[:-1]), 0)
+        n_texts = 0
+        for number, rows in enumerate(blocks(batches), partition << 32):
+            grams, n_tokens = _grams(rows["text"], unigrams)
+            names = np.stack([np.full(len(rows), partition), n_texts + np.arange(len(rows))])
+            n_texts += len(rows)
+            terms = common_terms[np.minimum(grams[1], unigrams.n_common)]
+            sums = run_sums(terms > 0, n_tokens), run_sums(terms, n_tokens), np.zeros_like(n_tokens)
+            ids = rows["doc_id"].fill_null(0), rows["doc_id"].is_null().cast(pa.int8())
+            anywhere = partition * span % self.model.n_shards // span * span
+            yield to_batch([(anywhere, True, number, pack(*names, *sums, n_tokens, *ids))], _TOKENS)
+            grams = np.vstack([grams, np.repeat(names, n_tokens, axis=1)])
+            yield self._salted(grams, span, number)
+
+    def resend_tokens(self, span: int, batches: Batches) -> Batches:
+        """Deal tokens again. Headers pass through."""
+        numbers = count(TaskContext.get().partitionId() << 32)
+        for (_, is_header), rows in groupby(from_batches(batches), lambda row: row[:2]):
+            if is_header:
+                yield from (to_batch([row], _TOKENS) for row in rows)
+            else:
+                yield from (self._salted(tokens, span, next(numbers)) for tokens in _bundles(rows))
+
+    def send_sums(self, span: int, batches: Batches) -> Batches:
+        """Look tokens up in their shards. Headers are sums already."""
+        for (shard, is_header), rows in groupby(from_batches(batches), lambda row: row[:2]):
+            bundles = _bundles(rows)
+            if not is_header:
+                bundles = map(partial(_looked_up, self.model.open_shard(shard)), bundles)
+            yield from (self._to_collectors(sums, span) for sums in bundles)
+
+    def resend_sums(self, span: int, batches: Batches) -> Batches:
+        return (self._to_collectors(sums, span) for sums in _bundles(from_batches(batches)))
+
+    def add_up(self, batches: Batches) -> Batches:
+        """Each text's result, from all its sums."""
+        log_total = math.log10(self._unigrams.n_tokens + self._unigrams.n_distinct + 1)
+        for _, rows in groupby(from_batches(batches), lambda row: row[0]):
+            totals = []
+            for sums in _bundles(rows):
+                totals = [_by_text(np.hstack([*totals, sums]))]
+            n_known, terms, logs, n_tokens, ids, unnamed = totals[0][2:]
+            yield pa.record_batch(
+                {
+                    "doc_id": pa.array(ids, mask=unnamed > 0),
+                    "n_tokens": n_tokens,
+                    "n_known": n_known,
+                    "unigram_score": terms / _FIXED_POINT - n_tokens * log_total,
+                    # Rounding could lift a text that is all but certain a step above probability 1.
+                    "score": np.minimum(logs, 0) / STEPS,
+                }
+            )
+
+    def _salted(self, tokens: np.ndarray, span: int, number: int) -> pa.RecordBatch:
+        """Packets of a numbered block of tokens.
+
+        Any task can open any shard. So a packet that a frequent phrase has made large is salted on
+        its own, and the others by their partition, which spreads many texts over a small model.
+        """
+        n_shards, large = self.model.n_shards, 2 * tokens.shape[1] / self.ways + 8
+        usual = TaskContext.get().partitionId() // n_shards
+        packets = (
+            (bucket, False, number if len(at) > large else usual, pack(*tokens.take(at, axis=1)))
+            for bucket, at in by_bucket(self._unigrams.shard_of(*tokens[:3], n_shards), span)
+        )
+        return to_batch(packets, _TOKENS)
+
+    def _to_collectors(self, sums: np.ndarray, span: int) -> pa.RecordBatch:
+        """Neighbouring texts go together, because their numbers then compress well."""
+        hashed = scrambled(sums[0], sums[1] // _NEIGHBOURING_TEXTS)
+        return _dealt(sums, (hashed % np.uint64(self.n_collectors)).astype(np.int64), span)
+
+
+def _looked_up(trie: TrieShard, tokens: np.ndarray) -> np.ndarray:
+    logs, rare_counts = trie.look_up(*tokens[:3])
+    # Every word is the context of one token, so a rare word is accounted for there.
+    terms = np.stack([rare_counts > 0, _unigram_terms(rare_counts), logs])
+    starts = run_starts(*tokens[3:])
+    sums = np.add.reduceat(terms, starts, axis=1)
+    return np.vstack([tokens[3:].take(starts, axis=1), sums, np.zeros_like(sums)])
+
+
+def _by_text(sums: np.ndarray) -> np.ndarray:
+    sums = sums.take(np.argsort(sums[0] << 32 | sums[1]), axis=1)
+    starts = run_starts(*sums[:2])
+    return np.vstack([sums[:2].take(starts, axis=1), np.add.reduceat(sums[2:], starts, axis=1)])

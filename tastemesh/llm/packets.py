@@ -1,18 +1,73 @@
 """Compressed packets, in which all that one block has for one bucket crosses a shuffle as a row.
 
-A row for each token would take several times the bytes of the text it came from.
+A row for each token would take several times the bytes of the text it came from. So would a packet
+for each bucket once the buckets are many; ``routed`` then reaches them in several hops.
 """
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastemesh.llm.words import run_starts
 
+# Most packets that a block is cut into, and most tasks that a shuffle of packets has.
+MOST_WAYS = 512
+MOST_TASKS = 1 << 17
+
 _SHAPE = "<BI"
 
+Batches = Iterator[pa.RecordBatch]
+
+# Given a span, makes rows of packets whose ``bucket`` is the first of that many consecutive ones.
+Sender = Callable[[int, Batches], Batches]
+
+
+def ways_to(n_buckets: int) -> int:
+    """The packets that each hop cuts a block into, to reach the buckets in the fewest hops."""
+    hops = next(hops for hops in count(1) if MOST_WAYS**hops >= n_buckets)
+    return next(ways for ways in count(1) if ways**hops >= n_buckets)
+
+
+def routed(
+    rows: DataFrame, n_buckets: int, send: Sender, resend: Sender, schema: pa.Schema
+) -> DataFrame:
+    """Packets for single buckets, which stay large however many buckets there are.
+
+    ``send`` makes packets of the rows. While these span several buckets, as many tasks gather them
+    and ``resend`` cuts them finer, as in a radix sort. A task that is run again must cut alike, so
+    its packets come in a fixed order.
+    """
+    ways, span = ways_to(n_buckets), 1
+    while span * ways < n_buckets:
+        span *= ways
+    sent = rows.mapInArrow(partial(send, span), from_arrow_schema(schema))
+    while span > 1:
+        task = F.expr(f"bucket + spark_partition_id() % least({span}, {n_buckets} - bucket)")
+        gathered = to_tasks(sent, task, n_buckets).sortWithinPartitions(*schema.names)
+        span //= ways
+        sent = gathered.mapInArrow(partial(resend, span), sent.schema)
+    return sent
+
+
+def to_tasks(sent: DataFrame, task: Column, n_tasks: int) -> DataFrame:
+    """Shuffle rows to the task of a given number, modulo the number of tasks."""
+    n_tasks = min(n_tasks, MOST_TASKS)
+    numbered = sent.withColumn("task", F.pmod(task, F.lit(n_tasks)).cast("int"))
+    return numbered.repartitionById(n_tasks, "task").drop("task")
+
+
+def delivered(sent: DataFrame, n_buckets: int) -> DataFrame:
+    """Bring each bucket's packets together: a bucket to a task, or else one after another."""
+    gathered = to_tasks(sent, F.col("bucket"), n_buckets)
+    return gathered if n_buckets <= MOST_TASKS else gathered.sortWithinPartitions("bucket")
+
 
 def compress(data: bytes | pa.Buffer) -> bytes:
     """Zstandard, with the original size in front."""
@@ -48,12 +103,13 @@ def unpack(packet: bytes) -> np.ndarray:
     return values.reshape(shape)
 
 
-def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each bucket number that occurs, with its rows in their order."""
+def by_bucket(buckets: np.ndarray, span: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The first bucket of each span of them that occurs, with its rows in their order."""
     if len(buckets):
-        order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
-        for members in np.split(order, run_starts(buckets[order])[1:]):
-            yield int(buckets[members[0]]), members
+        spans = buckets // span
+        order = np.argsort(spans.astype(np.min_scalar_type(spans.max())), kind="stable")
+        for members in np.split(order, run_starts(spans[order])[1:]):
+            yield int(spans[members[0]]) * span, members
 
 
 def to_batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -7,7 +7,7 @@ the text about three times instead of ``k`` times (Li and others, 2013; Deorowic
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 from itertools import groupby
 from typing import NamedTuple
@@ -22,8 +22,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastemesh.functions.arrays import locate, ranges
 from tastemesh.llm import packets
+from tastemesh.llm.packets import Batches
 from tastemesh.llm.staging import stored
-from tastemesh.llm.words import Words, blocks, hashes, nested, run_starts, run_sums, scrambled
+from tastemesh.llm.words import (
+    BLOCK_BYTES,
+    Words,
+    blocks,
+    hashes,
+    nested,
+    run_starts,
+    run_sums,
+    scrambled,
+)
 
 WINDOW_WORDS = 20
 MINIMISER_WORDS = 3
@@ -42,8 +52,6 @@ _RESULT = (
     "kept_text string"
 )
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def remove_repeated_passages(
     documents: DataFrame, window: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES
@@ -75,35 +83,47 @@ def remove_repeated_passages(
 
 
 def super_kmers(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    """(bucket, places, texts): the runs of a table of (rank, digest, text), a bucket to a task."""
+    """(bucket, places, texts): the runs of a table of (rank, digest, text), bucket by bucket."""
     router = _Router.measured(texts.select("text"), window, bucket_bytes)
     # A task that is run again must cut its rows into the same blocks, so their order is fixed.
     named = texts.select("rank", "digest", "text").sortWithinPartitions("rank", "digest")
-    sent = named.mapInArrow(router.send, from_arrow_schema(_PACKETS))
-    return sent.repartitionById(router.n_buckets, "bucket")
+    sent = packets.routed(named, router.n_buckets, router.send, _resend, _PACKETS)
+    return packets.delivered(sent, router.n_buckets)
 
 
 class _Runs(NamedTuple):
-    """Super-k-mers: their texts, and rows rank, digest, start and end that say where they stand."""
+    """Super-k-mers: their texts, rows rank, digest, start and end of their places, and buckets."""
 
     texts: pa.Array
     places: np.ndarray
+    buckets: np.ndarray
 
     @classmethod
     def joined(cls, parts: list["_Runs"]) -> "_Runs":
-        return cls(pa.concat_arrays([p.texts for p in parts]), np.hstack([p.places for p in parts]))
+        texts, places, buckets = zip(*parts, strict=True)
+        return cls(pa.concat_arrays(texts), np.hstack(places), np.hstack(buckets))
 
     @classmethod
     def unpacked(cls, places: bytes, texts: bytes) -> "_Runs":
-        lines = packets.decompress(texts).split(b"\n")
-        return cls(pa.array(lines, pa.binary()).view(pa.string()), packets.unpack(places))
+        lines, numbers = packets.decompress(texts).split(b"\n"), packets.unpack(places)
+        return cls(pa.array(lines, pa.binary()).view(pa.string()), numbers[:-1], numbers[-1])
 
     def packed(self) -> tuple[bytes, bytes]:
         (lines,) = pc.binary_join(nested(self.texts, [len(self.texts)]), "\n")
-        return packets.pack(*self.places), packets.compress(lines.as_buffer())
+        return packets.pack(*self.places, self.buckets), packets.compress(lines.as_buffer())
 
     def take(self, chosen: np.ndarray) -> "_Runs":
-        return _Runs(self.texts.take(chosen), self.places[:, chosen])
+        return _Runs(self.texts.take(chosen), self.places[:, chosen], self.buckets[chosen])
+
+    def dealt(self, span: int) -> pa.RecordBatch:
+        """A packet for each span of buckets. Copies are settled here; only their places travel."""
+        originals, copies = self.originals_and_copies()
+        spans = packets.by_bucket(self.buckets[originals], span)
+        rows = [(bucket, *self.take(originals[at]).packed()) for bucket, at in spans]
+        if copies.size:
+            anywhere = rows[copies[0, 0] % len(rows)][0]
+            rows.append((anywhere, packets.pack(*_merged(copies)), None))
+        return packets.to_batch(rows, _PACKETS)
 
     def originals_and_copies(self) -> tuple[np.ndarray, np.ndarray]:
         """Which run is the earliest of each set of equal ones, and the places of the later ones."""
@@ -156,17 +176,9 @@ class _Router(NamedTuple):
         hot = loads.where(F.col("load") > (n_windows or 0) / even.n_buckets / 2).toArrow()
         return even._replace(hot_slots=np.sort(hot["slot"].to_numpy()))
 
-    def send(self, batches: Batches) -> Batches:
-        """Packets of runs. Copies within a block are settled here, and only their places travel."""
-        for block in blocks(batches):
-            runs, buckets = self._runs(block)
-            originals, copies = runs.originals_and_copies()
-            dealt = packets.by_bucket(buckets[originals])
-            rows = [(bucket, *runs.take(originals[at]).packed()) for bucket, at in dealt]
-            if copies.size:
-                anywhere = int(copies[0, 0]) % self.n_buckets
-                rows.append((anywhere, packets.pack(*_merged(copies)), None))
-            yield packets.to_batch(rows, _PACKETS)
+    def send(self, span: int, batches: Batches) -> Batches:
+        """Packets of each block's runs."""
+        return (self._runs(block).dealt(span) for block in blocks(batches))
 
     def loads(self, batches: Batches) -> Batches:
         """How many windows each block has for each slot."""
@@ -188,7 +200,7 @@ class _Router(NamedTuple):
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return (scrambled(keys) % np.uint64(self.n_buckets * _SLOTS_PER_BUCKET)).astype(np.int64)
 
-    def _runs(self, block: pa.RecordBatch) -> tuple[_Runs, np.ndarray]:
+    def _runs(self, block: pa.RecordBatch) -> _Runs:
         words = Words.of(block["text"])
         hashed = hashes(words.vocabulary)[words.codes]
         starts, keys = self._minimisers(words, hashed)
@@ -202,7 +214,23 @@ class _Router(NamedTuple):
         texts = pa.array(list(words.passages(begins, ends)), pa.binary()).view(pa.string())
         names = (block[name].to_numpy()[text] for name in ("rank", "digest"))
         places = np.stack([*names, begins - words.starts()[text], ends - words.starts()[text]])
-        return _Runs(texts, places), self._slots(keys[firsts]) % self.n_buckets
+        return _Runs(texts, places, self._slots(keys[firsts]) % self.n_buckets)
+
+
+def _resend(span: int, batches: Batches) -> Batches:
+    """Gather packets into blocks and deal them again. Places of settled copies pass through."""
+    held, waiting = [], 0
+    for bucket, places, texts in packets.from_batches(batches):
+        if texts is None:
+            yield packets.to_batch([(bucket, places, None)], _PACKETS)
+            continue
+        held.append(_Runs.unpacked(places, texts))
+        waiting += held[-1].texts.nbytes
+        if waiting > 3 * BLOCK_BYTES:
+            yield _Runs.joined(held).dealt(span)
+            held, waiting = [], 0
+    if held:
+        yield _Runs.joined(held).dealt(span)
 
 
 def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:

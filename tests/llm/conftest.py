@@ -2,6 +2,7 @@
 
 import pytest
 
+from tastemesh.llm import packets
 from tests.conftest import given_tables
 from tests.llm import corpus
 
@@ -16,6 +17,13 @@ def nothing(spark):
     return corpus.documents(spark, [])
 
 
+@pytest.fixture
+def several_hops(monkeypatch):
+    """Limits so low that a small corpus is routed like a huge one."""
+    monkeypatch.setattr(packets, "MOST_WAYS", 3)
+    monkeypatch.setattr(packets, "MOST_TASKS", 7)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return given_tables("sf0.001")

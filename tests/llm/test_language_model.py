@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 
-from tastemesh.llm import ngram_trie, queries
+from tastemesh.llm import language_model, ngram_trie, queries
 from tastemesh.llm.elias_fano import EliasFano, PackedInts, TrieLevel
 from tastemesh.llm.language_model import TrigramModel
 from tests.llm import corpus
@@ -103,6 +104,32 @@ def test_odd_rows_match_plain_counting(spark, odd, nothing, rare, shard_tokens):
     assert model.score(nothing).isEmpty()
 
 
+def test_several_hops_lose_no_token(odd, several_hops, monkeypatch):
+    monkeypatch.setattr(language_model, "_COLLECTOR_TEXTS", 6)
+    monkeypatch.setattr(language_model, "_BUNDLE_COLUMNS", 500)
+    plain = PlainModel([text for _, text in corpus.odd_texts()])
+    texts = {(doc_id, len(tokens(text))): text for doc_id, text in corpus.odd_texts()}
+    rows = TrigramModel.fit(odd, shard_tokens=3_000).score(odd).collect()
+    assert len(rows) == len(corpus.odd_texts())
+    for row in rows:
+        plain.check(texts[row[:2]], *row[1:])
+
+
+def test_a_shard_in_a_remote_store_answers_like_a_mapped_one(tmp_path, monkeypatch):
+    counts = np.array([4.0, 9.0, 7.0, 1.0])
+    unigrams = ngram_trie.Unigrams(np.arange(2), np.arange(1, 3), counts, 20, 3)
+    grams = np.array([[1, 2, 1], [2, 1, 0], [0, 1, 2], [4, 5, 4]])
+    answers = []
+    for store in (fs.LocalFileSystem(), fs.SubTreeFileSystem("/", fs.LocalFileSystem())):
+        monkeypatch.setattr(ngram_trie, "_resolved", lambda uri, store=store: (store, uri))
+        uri = str(tmp_path / store.type_name / "shard.arrow")
+        uri = uri if store.type_name == "local" else uri.lstrip("/")
+        ngram_trie.TrieShard.write(uri, grams, unigrams)
+        answers.append(ngram_trie.TrieShard(uri, unigrams).look_up(*grams[:3])[0].tolist())
+    unseen = ngram_trie.TrieShard(None, unigrams).look_up(*grams[:3])[0].tolist()
+    assert answers[0] == answers[1] != unseen
+
+
 def test_pairs_in_every_text_are_spread_over_the_shards(spark):
     texts = [(n, f"a{n} of the b{n} of the yours truly") for n in range(2_000)]
     model = TrigramModel.fit(corpus.documents(spark, texts), shard_tokens=2_000)

@@ -41,6 +41,20 @@ def test_odd_rows_match_brute_force(odd, window, bucket_bytes):
     assert_matches(odd, window=window, bucket_bytes=bucket_bytes)
 
 
+def test_several_hops_lose_no_window(odd, several_hops):
+    assert_matches(odd, bucket_bytes=9_000)
+
+
+def test_packets_grow_with_the_buckets_not_with_buckets_times_blocks(spark, monkeypatch):
+    monkeypatch.setattr(packets, "MOST_WAYS", 4)
+    texts = [(n, corpus.prose(n, 1_000)) for n in range(64)]
+    documents = corpus.documents(spark, texts).repartition(16)
+    named = documents.selectExpr("doc_id AS rank", "0L AS digest", "text")
+    bucket_bytes = sum(len(text) for _, text in texts) // 16 + 1
+    received = super_kmers(named, 20, bucket_bytes).groupBy("bucket").count()
+    assert dict(received.collect()) == dict.fromkeys(range(16), 4)
+
+
 def test_tables_without_a_window(spark, nothing):
     assert_matches(nothing)
     assert_matches(corpus.documents(spark, [(1, None), (2, "too short"), (3, "too short")]))
