@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.functions.arrays import ranges
-from tastemesh.llm.packets import pack, unpack
+from tastemesh.llm.packets import MOST_TASKS, pack, unpack
 from tastemesh.llm.staging import stored
 from tastemesh.llm.words import offsets, run_starts
 
 SCALE = 256
 SHARD_VECTORS = 8_192
-BLOCK_QUERIES = 256
+BLOCK_QUERIES = 8_192
 
 # Impact levels on either side of zero.
 IMPACT_LEVELS = 32
@@ -30,6 +30,8 @@ _PROOF_AFTER = (0.4, 0.55, 0.7, 0.85)
 _RESCORED_SHARE = 1 / 8
 
 _TASKS_PER_CORE = 4
+_TASK_TILES = 16
+_FEWEST_QUERIES = 256
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _ROUNDING = 1e-9
 _HITS = "query_row long, query_id long, vec_id long, score long"
@@ -68,7 +70,8 @@ class ImpactIndex:
         for a query leave a task.
         """
         queries = _numbered(queries, "index-queries")
-        n_blocks = max(1, math.ceil(queries.count() / block_queries))
+        wanted = _TASKS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
+        n_blocks = query_blocks(queries.count(), self._n_shards, wanted, block_queries)
         shards = self._shards.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block")
         asked = queries.selectExpr(
             "*",
@@ -76,8 +79,8 @@ class ImpactIndex:
             f"pmod(xxhash64(row), {n_blocks}) AS block",
         )
         # The tiles are small to move and slow to search, so their number sets the parallelism.
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        tasks = min(self._n_shards * n_blocks, _TASKS_PER_CORE * cores)
+        n_tiles = self._n_shards * n_blocks
+        tasks = min(n_tiles, max(wanted, n_tiles // _TASK_TILES), MOST_TASKS)
         asked, shards = (
             side.repartition(tasks, "shard", "block").groupBy("shard", "block")
             for side in (asked, shards)
@@ -88,6 +91,12 @@ class ImpactIndex:
         return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def query_blocks(n_queries: int, n_shards: int, n_tasks: int, block_queries: int) -> int:
+    """Each block costs a copy of the index, so there are only as many as fill the tasks, or fit."""
+    busy = min(n_tasks / n_shards, n_queries / _FEWEST_QUERIES)
+    return math.ceil(max(1, busy, n_queries / block_queries))
+
+
 class Shard(NamedTuple):
     """Vectors and their postings.
 

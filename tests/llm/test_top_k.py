@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemesh.llm import queries
-from tastemesh.llm.top_k import ImpactIndex, Searcher, Shard, integer_vectors
+from tastemesh.llm.top_k import ImpactIndex, Searcher, Shard, integer_vectors, query_blocks
 from tests.llm import corpus
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -51,6 +51,13 @@ def test_fewer_candidates_than_asked_for(spark, rows):
     assert corpus.rows_of(ImpactIndex(vectors).search(vectors, 5)) == by_brute_force(rows, 5, 1)
 
 
+@pytest.mark.parametrize(
+    "n_queries, n_shards, copies", [(0, 1, 1), (1_000, 1, 4), (8_000, 8, 4), (200_000, 1_200, 25)]
+)
+def test_the_index_is_copied_no_more_often_than_needed(n_queries, n_shards, copies):
+    assert query_blocks(n_queries, n_shards, n_tasks=32, block_queries=8_000) == copies
+
+
 def test_the_proof_spares_postings_and_most_rescoring():
     vectors = np.floor(32 * np.random.default_rng(2).normal(size=(4_000, 64))).astype(np.int64)
     shard = Shard.of(np.arange(len(vectors)), vectors)
