@@ -1,9 +1,9 @@
 """A pair of interpolated Kneser-Ney bigram models, one for each class, with a shared backoff.
 
 Two models fitted apart differ by chance on every rare word, and that noise drowns the few
-expressions that do tell the classes apart. Here a class keeps a discounted count only for a
-*telling* expression. All other counts, and the discounts, go down a level: from pairs to the
-class's tokens, and from there to one distribution that both classes share.
+expressions that do tell the classes apart. Here a class keeps a discounted count only as far as the
+expression is trusted to be *telling*. The rest, and the discounts, go down a level: from pairs to
+the class's tokens, and from there to one distribution that both classes share.
 """
 
 import math
@@ -24,11 +24,15 @@ from tastemesh.llm.words import Words, blocks, hashes, offsets, run_sums, scramb
 DISCOUNT = 0.75
 STEM_LETTERS = 4
 
-# A telling expression is this many times likelier in one class, and its G statistic is at least
-# this multiple of the logarithm of the number of examples.
+# A telling expression is seen this many times more often in one class. It is half trusted when its
+# G statistic is this multiple of the logarithm of the number of examples.
 TELLING_RATIO = 4.0
 TELLING_EVIDENCE = 2.5
 
+# Words come in bursts, so n uses within a text count as n to this power.
+REPEAT_POWER = 0.4
+
+_LEAST_TRUST = 1e-3
 _CLASSES = (0, 1)
 _BOUNDARY = " "
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
@@ -83,20 +87,23 @@ class ClassModels(NamedTuple):
         At most ``max_entries`` tokens and as many pairs are listed, the most telling first. The
         counts of the rest are not lost: they go to the backoff.
         """
-        pairs = stored(_pair_counts(examples), "class-pairs")
+        pairs = stored(_pair_counts(examples).withColumn("trust", _trust(sizes)), "class-pairs")
         tokens = pairs.groupBy("token").agg(
             *(F.count_if(F.col(f"count_{k}") > 0).alias(f"count_{k}") for k in _CLASSES),
             *(F.sum(f"token_texts_{k}").alias(f"texts_{k}") for k in _CLASSES),
+            F.max("trust").alias("as_second"),
         )
         contexts = pairs.groupBy(F.col("context").alias("token")).agg(
-            *(F.sum(f"count_{k}").alias(f"following_{k}") for k in _CLASSES)
+            *(F.sum(f"count_{k}").alias(f"following_{k}") for k in _CLASSES),
+            F.max("trust").alias("as_first"),
         )
-        tokens = tokens.join(contexts, "token").withColumn("evidence", _evidence(sizes))
+        tokens = tokens.join(contexts, "token").withColumn("trust", _trust(sizes))
         tokens = stored(tokens, "class-tokens")
         totals = tokens.agg(*(F.sum(f"count_{k}") for k in _CLASSES)).first()
-        listed = tokens.orderBy(F.desc("evidence"), F.expr("-count_0 - count_1"), "token")
-        telling = pairs.withColumn("evidence", _evidence(sizes)).where("evidence > 0")
-        telling = telling.orderBy(F.desc("evidence"), "context", "token")
+        # A pair can be listed only if both its tokens are, however harmless they are alone.
+        needed = F.greatest("trust", "as_first", "as_second")
+        listed = tokens.orderBy(needed.desc(), F.expr("-count_0 - count_1"), "token")
+        telling = pairs.where("trust > 0").orderBy(F.desc("trust"), "context", "token")
         return cls._smoothed(
             listed.limit(max_entries).toArrow().sort_by("token"),
             np.array(list(totals), float)[:, None],
@@ -107,7 +114,7 @@ class ClassModels(NamedTuple):
     def _smoothed(cls, tokens: pa.Table, totals: np.ndarray, pairs: pa.Table) -> "ClassModels":
         vocabulary = tokens["token"].to_numpy()
         counts = _by_class(tokens, "count", padding=1)
-        own = np.maximum(counts - DISCOUNT, 0) * np.append(tokens["evidence"].to_numpy() > 0, False)
+        own = np.maximum(counts - DISCOUNT, 0) * np.append(tokens["trust"].to_numpy(), 0)
         shared = (counts - own).sum(axis=0)
         shared[-1] = totals.sum() - counts.sum() + 1
         unigrams = (own + (totals - own.sum(axis=1)[:, None]) * shared / shared.sum()) / totals
@@ -119,6 +126,7 @@ class ClassModels(NamedTuple):
         context, token = context[listed], token[listed]
         following = np.maximum(_by_class(tokens, "following"), 1)[:, context]
         own = np.maximum(_by_class(pairs, "count")[:, listed] - DISCOUNT, 0) / following
+        own *= pairs["trust"].to_numpy()[listed]
         backoff = 1 - np.stack([np.bincount(context, row, len(shared)) for row in own])
         bigrams = own + backoff[:, context] * unigrams[:, token]
         return cls(vocabulary, np.log(unigrams), np.log(backoff), keys[listed], np.log(bigrams))
@@ -180,20 +188,29 @@ def _is_first(*keys: np.ndarray) -> np.ndarray:
     return first
 
 
-def _evidence(sizes: list[int]) -> Column:
-    """The G statistic of an expression's spread over the classes if it is telling, else 0.
+def _trust(sizes: list[int]) -> Column:
+    """How surely, from 0 to 1, an expression is telling, by the G statistic of its spread.
 
-    An expression is seen as often as the fewer of its texts and its distinct contexts, so neither
-    one text that repeats it nor many copies of one text make it telling.
+    It must occur in several texts and after several contexts, so neither one text that repeats it
+    nor many copies of one text make it telling. A frequent word runs out of new contexts, which
+    makes it look rarer in the larger class; so the shares of texts must differ too.
     """
-    seen = [F.least(f"count_{k}", f"texts_{k}") for k in _CLASSES]
+    apart = [F.least(f"count_{k}", f"texts_{k}") for k in _CLASSES]
+    seen = [apart[k] ** (1 - REPEAT_POWER) * F.pow(f"count_{k}", REPEAT_POWER) for k in _CLASSES]
     rates = [seen[k] / sizes[k] for k in _CLASSES]
+    shares = [F.col(f"texts_{k}") / sizes[k] for k in _CLASSES]
     overall = (seen[0] + seen[1]) / sum(sizes)
     g = 2 * sum(
         F.when(seen[k] > 0, seen[k] * F.log(rates[k] / overall)).otherwise(0) for k in _CLASSES
     )
-    lopsided = F.greatest(*rates) >= TELLING_RATIO * F.least(*rates)
-    return F.when(lopsided & (g >= TELLING_EVIDENCE * math.log(sum(sizes))), g).otherwise(0.0)
+    ordinary, toxic = (
+        (rates[k] >= TELLING_RATIO * rates[1 - k])
+        & (shares[k] >= math.sqrt(TELLING_RATIO) * shares[1 - k])
+        for k in _CLASSES
+    )
+    trust = 1 / (1 + F.exp((TELLING_EVIDENCE * math.log(sum(sizes)) - g) / 2))
+    telling = (apart[0] + apart[1] > 1) & (ordinary | toxic) & (trust >= _LEAST_TRUST)
+    return F.when(telling, trust).otherwise(0.0)
 
 
 def _by_class(table: pa.Table, name: str, padding: int = 0) -> np.ndarray:

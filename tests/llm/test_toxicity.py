@@ -49,6 +49,21 @@ def test_an_unseen_inflection_is_caught_by_its_stem(spark, model):
     assert row.chance > 0.5
 
 
+def test_everyday_words_do_not_turn_toxic_when_toxic_examples_are_few(spark):
+    def text(n: int) -> str:
+        insults = [f"w{n % 19 + 1} snarfle w{n % 17 + 1} snarfle"] * (n % 25 == 0)
+        return " ".join([corpus.prose(n, 150, vocabulary=20), *insults])
+
+    documents = corpus.documents(spark, [(n, text(n)) for n in range(1_200)])
+    labels = corpus.table(spark, [(n, int(n % 25 == 0)) for n in range(1_000)], LABELS)
+    model = ToxicityModel.fit(documents, labels)
+    ordinary, toxic = ClassModels(*model.models.value).token_logs
+    # Only the insult's stem stands out; its ending has no other context than that stem.
+    assert np.count_nonzero(np.abs(toxic - ordinary - np.median(toxic - ordinary)) > 0.01) == 1
+    flagged = {row.doc_id for row in scores(model, documents) if row.chance >= 0.5}
+    assert flagged == set(range(0, 1_200, 25))
+
+
 def test_both_classes_give_a_distribution_after_every_context(model):
     both = ClassModels(*model.models.value)
     tokens = np.arange(len(both.vocabulary) + 1)
@@ -81,6 +96,16 @@ def test_training_on_odd_rows(spark, odd):
     assert all(0 <= row.chance < 0.5 for row in scores(model, odd))
 
 
+def test_some_dozens_of_toxic_examples_teach_most_of_it(spark, medium_dir):
+    data_dir = given_tables("sf0.1")
+    truth = dict(corpus.stored_rows(data_dir, "labels", "doc_id", "toxic"))
+    taught = queries.read_documents(spark, medium_dir)
+    unseen = queries.read_documents(spark, data_dir).join(taught, "text", "anti")
+    rows = scores(queries.toxicity_model(spark, medium_dir), unseen)
+    toxic, clean = ([r.chance >= 0.5 for r in rows if truth.get(r.doc_id) == k] for k in (1, 0))
+    assert np.mean(toxic) >= 0.7 and np.mean(clean) <= 0.015
+
+
 def test_held_out_accuracy_on_the_given_corpus(spark):
     data_dir = given_tables("sf0.1")
     truth = dict(corpus.stored_rows(data_dir, "labels", "doc_id", "toxic"))
