@@ -78,7 +78,7 @@ class TrigramModel:
 
         Args:
             common_words: bound on the words that are broadcast. The others are counted, just as
-                exactly, in the shards.
+                exactly, in the shards, so no score depends on it.
             shard_tokens: training tokens that one shard is meant to hold.
         """
         spark = documents.sparkSession
@@ -90,7 +90,9 @@ class TrigramModel:
         senders = (partial(send, unigrams, n_shards) for send in (_send_grams, _resend_grams))
         grams = delivered(routed(texts, n_shards, *senders, _PACKETS), n_shards)
         built = grams.mapInArrow(partial(_build_shard, unigrams, folder, shard_tokens), "shard int")
-        filled = {row.shard for row in stored(built, "trigram-shards").collect()}
+        built = stored(built, "trigram-shards")
+        _RareCounts(unigrams, folder, n_shards).share(built)
+        filled = {row.shard for row in built.collect()}
         return cls(unigrams, folder, n_shards, frozenset(range(n_shards)) - filled)
 
     @property
@@ -146,11 +148,10 @@ def _count_words(texts: DataFrame, common_words: int) -> Unigrams:
     common = common.sort_by([("n", "descending"), ("word", "ascending")])
     by_hash = np.argsort(common["word"].to_numpy())
     n_texts = texts.count()
-    rare_mean = times[rare] @ n_words[rare] / (n_words[rare].sum() + 1)
     return Unigrams(
         hashes=common["word"].to_numpy()[by_hash],
         numbers=(by_hash + 1).astype(np.int32),
-        counts=np.concatenate([[n_texts], common["n"].to_numpy(), [rare_mean]]),
+        counts=np.concatenate([[n_texts], common["n"].to_numpy()]),
         n_tokens=int(times @ n_words) + n_texts,
         n_distinct=int(n_words.sum()) + (n_texts > 0),
     )
@@ -161,7 +162,7 @@ def _with_hot_pairs(texts: DataFrame, counted: Unigrams, limit: float) -> Unigra
 
     Only pairs of words that are so frequent themselves need to be counted.
     """
-    frequent = np.append(counted.counts[:-1] > limit, False)
+    frequent = np.append(counted.counts > limit, False)
     if not frequent.any():
         return counted
     broadcast = texts.sparkSession.sparkContext.broadcast((frequent, *counted))
@@ -245,6 +246,53 @@ def _build_shard(unigrams: Broadcast, folder: str, shard_tokens: int, batches: B
         yield pa.record_batch({"shard": pa.array([shard], pa.int32())})
 
 
+@dataclass(frozen=True)
+class _RareCounts:
+    """How each shard gets the counts of its rare words from their homes.
+
+    Questions travel as rows home, asking shard, the word's place there and the word. Answers travel
+    as rows asking shard, place and count. No task holds more than one shard's words.
+    """
+
+    unigrams: Broadcast
+    folder: str
+    n_shards: int
+
+    def share(self, shards: DataFrame) -> None:
+        """Complete every shard in a table of ``shard``."""
+        rows = shards
+        for send in (self.ask, self.answer):
+            sent = routed(rows, self.n_shards, send, self.resend, _PACKETS)
+            rows = delivered(sent, self.n_shards)
+        stored(rows.mapInArrow(self.keep, "shard int"), "counted-shards")
+
+    def ask(self, span: int, batches: Batches) -> Batches:
+        unigrams = Unigrams(*self.unigrams.value)
+        for (shard,) in from_batches(batches):
+            words = TrieShard.rare_words(_shard_uri(self.folder, shard))
+            ends = np.full_like(words, BOUNDARY)
+            homes = unigrams.shard_of(words, ends, ends, self.n_shards)
+            questions = np.stack([homes, np.full_like(words, shard), np.arange(len(words)), words])
+            yield _dealt(questions, homes, span)
+
+    def answer(self, span: int, batches: Batches) -> Batches:
+        for home, rows in groupby(from_batches(batches), lambda row: row[0]):
+            for _, shards, places, words in _bundles(rows):
+                counts = TrieShard.home_counts(_shard_uri(self.folder, home), words)
+                yield _dealt(np.stack([shards, places, counts]), shards, span)
+
+    def resend(self, span: int, batches: Batches) -> Batches:
+        return (_dealt(columns, columns[0], span) for columns in _bundles(from_batches(batches)))
+
+    def keep(self, batches: Batches) -> Batches:
+        for shard, rows in groupby(from_batches(batches), lambda row: row[0]):
+            _, places, counts = np.hstack(list(_bundles(rows)))
+            in_order = np.empty_like(counts)
+            in_order[places] = counts
+            TrieShard.write_rare_counts(_shard_uri(self.folder, shard), in_order)
+            yield pa.record_batch({"shard": pa.array([shard], pa.int32())})
+
+
 def _unigram_terms(counts: np.ndarray) -> np.ndarray:
     return np.rint(_FIXED_POINT * np.log10(counts + 1)).astype(np.int64)
 
@@ -269,7 +317,7 @@ class _Scoring:
     def send_tokens(self, span: int, batches: Batches) -> Batches:
         """For each block, packets of its tokens, and a header with the sums known already."""
         unigrams, partition = self._unigrams, TaskContext.get().partitionId()
-        common_terms = np.append(_unigram_terms(unigrams.counts[:-1]), 0)
+        common_terms = np.append(_unigram_terms(unigrams.counts), 0)
         n_texts = 0
         for number, rows in enumerate(blocks(batches), partition << 32):
             grams, n_tokens = _grams(rows["text"], unigrams)

@@ -2,7 +2,7 @@
 
 A token ``w`` follows ``v``, which follows ``u``. With c for counts, the model interpolates
 
-    P(w)       = (c(w) + 1) / (N + V + 1), averaged over the rare and the unknown words
+    P(w)       = (c(w) + 1) / (N + V + 1)
     P(w | v)   = (c(v w) + s(v) P(w)) / (c(v) + s(v))
     P(w | u v) = (c(u v w) + s(u v) P(w | v)) / (c(u v) + s(u v))
 
@@ -11,6 +11,11 @@ equals ``(P(w | v) + c(u v w) / s(u v)) * b(u v)`` with the backoff weight ``b =
 pair's weight is charged where the pair ends, one token ahead of its use. Everything that a token
 needs then lies in the shard of its last two words, along the path v, w, u. A pair too frequent for
 one shard is spread over all by its u, and its count is known to every task.
+
+A rare word is counted in its home, the one shard where it is a context. Every shard that holds the
+word gets that count from there, and keeps it in a second file. A shard may lack the w of a new
+pair, but then c(w) + 1 is a mere factor of the probability. So that factor is always charged where
+the word is the context, which each token of a text is once.
 """
 
 import os
@@ -47,7 +52,7 @@ class Unigrams(NamedTuple):
     Attributes:
         hashes: the common words' hashes, ascending.
         numbers: the number of each of those words.
-        counts: the count of each number; last, the mean count of the rare and unknown words.
+        counts: the count of each number.
         hot_pairs: the ascending ``pair_key`` of each pair that is spread over the shards.
         hot_counts: the count of each of those pairs.
     """
@@ -62,7 +67,7 @@ class Unigrams(NamedTuple):
 
     @property
     def n_common(self) -> int:
-        return len(self.counts) - 1
+        return len(self.counts)
 
     def number(self, vocabulary: pa.Array) -> np.ndarray:
         hashed = hashes(vocabulary).view(np.int64)
@@ -72,34 +77,26 @@ class Unigrams(NamedTuple):
         numbers[order[common]] = self.numbers[place[common]]
         return numbers
 
-    def count_of(self, w: np.ndarray) -> np.ndarray:
-        return self.counts[np.minimum(w, self.n_common)]
-
     def pair_key(self, v: np.ndarray, w: np.ndarray) -> np.ndarray:
         """A number that tells pairs of common words apart."""
-        return np.minimum(v, self.n_common) * len(self.counts) + np.minimum(w, self.n_common)
+        return np.minimum(v, self.n_common) * (self.n_common + 1) + np.minimum(w, self.n_common)
 
     def hot_count(self, v: np.ndarray, w: np.ndarray) -> np.ndarray:
         """c(v w) if the pair is spread over the shards, else 0."""
         place, hot = locate(self.hot_pairs, self.pair_key(v, w))
         return np.append(self.hot_counts, 0)[np.where(hot, place, -1)]
 
-    def bigram(self, w: np.ndarray, pair_count: np.ndarray, v_count: np.ndarray) -> np.ndarray:
-        """P(w | v), from c(v w) and c(v)."""
+    def bigram(self, v_count: np.ndarray, w_count: np.ndarray, together: np.ndarray) -> np.ndarray:
+        """P(w | v), from c(v), c(w) and c(v w)."""
         strength = BIGRAM_STRENGTH * (1 + v_count) ** HEAPS_EXPONENT
-        unigram = (self.count_of(w) + 1) / (self.n_tokens + self.n_distinct + 1)
-        return (pair_count + strength * unigram) / (v_count + strength)
+        unigram = (w_count + 1) / (self.n_tokens + self.n_distinct + 1)
+        return (together + strength * unigram) / (v_count + strength)
 
-    def pair_strength(self, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    def pair_strength(self, u_count: np.ndarray, v_count: np.ndarray) -> np.ndarray:
         """s(u v), from how often the two words would meet by chance."""
-        by_chance = self.count_of(u) * self.count_of(v) / self.n_tokens
+        by_chance = u_count / self.n_tokens * v_count
         return TRIGRAM_STRENGTH * (1 + by_chance) ** HEAPS_EXPONENT
 
-    def backoff(self, u: np.ndarray, v: np.ndarray, pair_count: np.ndarray) -> np.ndarray:
-        """b(u v). Nothing follows the end of a text, so there it is 1."""
-        strength = self.pair_strength(u, v)
-        return np.where(v == BOUNDARY, 1, strength / (pair_count + strength))
-
     def shard_of(self, v: np.ndarray, w: np.ndarray, u: np.ndarray, n_shards: int) -> np.ndarray:
         """By v alone if it is rare, so that it is counted there; by all three for a hot pair."""
         keys = v, np.where(v < RARE, w, 0), np.where(self.hot_count(v, w) > 0, u, 0)
@@ -116,23 +113,35 @@ class TrieShard:
         self._contexts, self._pairs, self._triples = (
             TrieLevel(parts[name]) for name in ("contexts", "pairs", "triples")
         )
-        self._rare_counts, self._pair_logs, self._backoff_logs, self._triple_logs = (
-            PackedInts(parts[name])
-            for name in ("rare_counts", "pair_logs", "backoff_logs", "triple_logs")
+        self._pair_counts, self._triple_counts = (
+            PackedInts(parts[name]) for name in ("pair_counts", "triple_counts")
         )
+        rare_counts = np.zeros(len(self._rare) + 1, np.int64)
+        if len(self._rare):
+            packed = PackedInts(_mapped(_counts_uri(uri))["rare_counts"])
+            rare_counts[:-1] = packed[np.arange(len(self._rare))]
+        self._word_counts = np.concatenate([unigrams.counts, rare_counts])
 
     @staticmethod
     def write(uri: str, grams: np.ndarray, unigrams: Unigrams) -> None:
-        """Build a shard from rows v, w, u and count. The file appears whole or not at all."""
-        parts = _encode(grams, unigrams)
-        columns = {n: pa.LargeListArray.from_arrays([0, len(p)], p) for n, p in parts.items()}
-        batch = pa.record_batch(columns)
-        store, path = _resolved(uri)
-        store.create_dir(os.path.dirname(path))
-        attempt = f"{path}.{uuid.uuid4().hex}"
-        with store.open_output_stream(attempt) as file, pa.ipc.new_file(file, batch.schema) as out:
-            out.write_batch(batch)
-        store.move(attempt, path)
+        """Build a shard from rows v, w, u and count. Rare words then need ``write_rare_counts``."""
+        _write(uri, _encode(grams, unigrams))
+
+    @staticmethod
+    def rare_words(uri: str) -> np.ndarray:
+        """The rare words anywhere in a shard's trigrams, ascending."""
+        return _mapped(uri)["rare"]
+
+    @staticmethod
+    def home_counts(uri: str, words: np.ndarray) -> np.ndarray:
+        """The counts of rare training words whose home is this shard."""
+        parts = _mapped(uri)
+        return PackedInts(parts["home_counts"])[np.searchsorted(parts["rare"], words)]
+
+    @staticmethod
+    def write_rare_counts(uri: str, counts: np.ndarray) -> None:
+        """Complete a shard with the count in the whole corpus of each of its ``rare_words``."""
+        _write(_counts_uri(uri), {"rare_counts": PackedInts.encode(counts)})
 
     def look_up(self, v: np.ndarray, w: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's term of its text's score, in steps, and the count of ``v`` if it is rare."""
@@ -150,19 +159,21 @@ class TrieShard:
         pair = self._pairs.find(context, w)
         triple = self._triples.find(pair, u)
 
-        rare_counts, logs = np.zeros((2, len(v)), np.int64)
-        rare = (v >= unigrams.n_common) & (context >= 0)
-        rare_counts[rare] = self._rare_counts[context[rare]]
-        new, seen, whole = pair < 0, pair >= 0, triple >= 0
-        counts = np.where(v[new] < unigrams.n_common, unigrams.count_of(v[new]), rare_counts[new])
-        elsewhere = unigrams.hot_count(v[new], w[new])
-        logs[new] = _quantised(unigrams.bigram(w[new], elsewhere, counts))
-        hot = np.flatnonzero(new)[elsewhere > 0]
-        logs[hot] += _quantised(unigrams.backoff(v[hot], w[hot], elsewhere[elsewhere > 0]))
-        logs[seen & ~whole] = self._pair_logs[pair[seen & ~whole]]
-        logs[whole] = self._triple_logs[triple[whole]]
-        logs[seen] += self._backoff_logs[pair[seen]]
-        return logs, rare_counts
+        seen, whole = pair >= 0, triple >= 0
+        pair_counts = unigrams.hot_count(v, w)
+        pair_counts[seen] = np.maximum(pair_counts[seen], self._pair_counts[pair[seen]])
+        v_counts = self._word_counts[v]
+        w_counts = np.where(pair_counts > 0, self._word_counts[w], 0)
+        terms = unigrams.bigram(v_counts, w_counts, pair_counts)
+        strengths = unigrams.pair_strength(self._word_counts[u[whole]], v_counts[whole])
+        terms[whole] += self._triple_counts[triple[whole]] / strengths
+
+        # b(v w) is 1 for a new pair, and at the end of a text, where nothing follows.
+        weighted = (pair_counts > 0) & (w != BOUNDARY)
+        strengths = unigrams.pair_strength(v_counts[weighted], w_counts[weighted])
+        terms[weighted] *= strengths / (pair_counts[weighted] + strengths)
+        terms *= (v_counts + 1) / (w_counts + 1)
+        return _quantised(terms), np.where(v < unigrams.n_common, 0, v_counts)
 
 
 def _encode(grams: np.ndarray, unigrams: Unigrams) -> dict[str, np.ndarray]:
@@ -174,28 +185,21 @@ def _encode(grams: np.ndarray, unigrams: Unigrams) -> dict[str, np.ndarray]:
     pairs, pair_of = np.unique(v * width + w, return_inverse=True)
     pair_v, pair_w = np.divmod(pairs, width)
     pair_counts = np.bincount(pair_of, grams[3], len(pairs))
-    pair_counts = np.maximum(pair_counts, unigrams.hot_count(pair_v, pair_w))
     contexts, context_of = np.unique(pair_v, return_inverse=True)
-    common = contexts < unigrams.n_common
-    rare_counts = np.where(common, 0, np.bincount(context_of, pair_counts, len(contexts)))
-    context_counts = np.where(common, unigrams.count_of(contexts), rare_counts)
-    bigrams = unigrams.bigram(pair_w, pair_counts, context_counts[context_of])
-    backoffs = unigrams.backoff(pair_v, pair_w, pair_counts)
+    home_counts = np.bincount(pair_v, pair_counts, width)[unigrams.n_common :]
 
     inner = v != BOUNDARY
     triples, triple_of = np.unique(pair_of[inner] * width + u[inner], return_inverse=True)
     parents, triple_u = np.divmod(triples, width)
     triple_counts = np.bincount(triple_of, grams[3][inner], len(triples))
-    trigrams = bigrams[parents] + triple_counts / unigrams.pair_strength(triple_u, pair_v[parents])
     return {
         "rare": rare,
         "contexts": TrieLevel.encode(np.zeros_like(contexts), contexts, 1),
         "pairs": TrieLevel.encode(context_of, pair_w, len(contexts)),
         "triples": TrieLevel.encode(parents, triple_u, len(pairs)),
-        "rare_counts": PackedInts.encode(rare_counts.astype(np.int64)),
-        "pair_logs": PackedInts.encode(_quantised(bigrams)),
-        "backoff_logs": PackedInts.encode(_quantised(backoffs)),
-        "triple_logs": PackedInts.encode(_quantised(trigrams)),
+        "home_counts": PackedInts.encode(home_counts.astype(np.int64)),
+        "pair_counts": PackedInts.encode(pair_counts.astype(np.int64)),
+        "triple_counts": PackedInts.encode(triple_counts.astype(np.int64)),
     }
 
 
@@ -219,6 +223,23 @@ def _resolved(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def _counts_uri(uri: str) -> str:
+    folder, _, name = uri.rpartition("/")
+    return f"{folder}-word-counts/{name}"
+
+
+def _write(uri: str, parts: dict[str, np.ndarray]) -> None:
+    """Store arrays in a file that appears whole or not at all."""
+    columns = {n: pa.LargeListArray.from_arrays([0, len(p)], p) for n, p in parts.items()}
+    batch = pa.record_batch(columns)
+    store, path = _resolved(uri)
+    store.create_dir(os.path.dirname(path))
+    attempt = f"{path}.{uuid.uuid4().hex}"
+    with store.open_output_stream(attempt) as file, pa.ipc.new_file(file, batch.schema) as out:
+        out.write_batch(batch)
+    store.move(attempt, path)
+
+
 def _mapped(uri: str) -> dict[str, np.ndarray]:
     """A file's arrays, mapped in place. A remote shard cannot be, and is small enough to read."""
     store, path = _resolved(uri)

@@ -25,30 +25,25 @@ def tokens(text: str | None) -> list:
 
 
 class PlainModel:
-    """The model's definition, on dictionaries. Words that occur up to ``rare`` times are rare."""
+    """The model's definition, on dictionaries."""
 
-    def __init__(self, texts, rare: int = 1):
+    def __init__(self, texts):
         self.words, self.pairs, self.triples = Counter(), Counter(), Counter()
         for text in texts:
             run = [END, *tokens(text)]
             self.words.update(run[1:])
             self.pairs.update(zip(run, run[1:]))
             self.triples.update(zip(run, run[1:], run[2:]))
-        self.n, self.rare = self.words.total(), rare
+        self.n = self.words.total()
         self.total = self.n + len(self.words) + 1
-        counts = [count for word, count in self.words.items() if word is not END and count <= rare]
-        self.rare_mean = sum(counts) / (len(counts) + 1)
-
-    def weight(self, word) -> float:
-        return self.words[word] if word is END or self.words[word] > self.rare else self.rare_mean
 
     def probability(self, u, v, w) -> float:
         strength = ngram_trie.BIGRAM_STRENGTH * (1 + self.words[v]) ** ngram_trie.HEAPS_EXPONENT
-        unigram = (self.weight(w) + 1) / self.total
+        unigram = (self.words[w] + 1) / self.total
         bigram = (self.pairs[v, w] + strength * unigram) / (self.words[v] + strength)
         if v is END:
             return bigram
-        by_chance = self.weight(u) * self.weight(v) / self.n
+        by_chance = self.words[u] * self.words[v] / self.n
         strength = ngram_trie.TRIGRAM_STRENGTH * (1 + by_chance) ** ngram_trie.HEAPS_EXPONENT
         return (self.triples[u, v, w] + strength * bigram) / (self.pairs[u, v] + strength)
 
@@ -93,7 +88,7 @@ def test_a_level_finds_children_only_under_their_own_parent(children):
 @pytest.mark.parametrize("rare, shard_tokens", [(1, 10**6), (6, 9_000)])
 def test_odd_rows_match_plain_counting(spark, odd, nothing, rare, shard_tokens):
     training = corpus.odd_texts()[1::2]
-    plain = PlainModel([text for _, text in training], rare)
+    plain = PlainModel([text for _, text in training])
     common = sum(count > rare for word, count in plain.words.items() if word is not END)
     model = TrigramModel.fit(corpus.documents(spark, training), common, shard_tokens)
     texts = {(doc_id, len(tokens(text))): text for doc_id, text in corpus.odd_texts()}
@@ -104,6 +99,21 @@ def test_odd_rows_match_plain_counting(spark, odd, nothing, rare, shard_tokens):
     assert model.score(nothing).isEmpty()
 
 
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark):
+    texts = [corpus.prose(seed, 60, 200) for seed in range(30)] + ["often"] * 36 + ["once"]
+    asked = [*texts, corpus.prose(99, 60, 300), "new often", "new once", "new never"]
+    training, documents = (corpus.documents(spark, list(enumerate(t))) for t in (texts, asked))
+    tiny, huge = (
+        sorted(TrigramModel.fit(training, common_words, 500).score(documents).collect())
+        for common_words in (1, 10**6)
+    )
+    assert tiny == huge
+    assert tiny[-3].score > tiny[-2].score > tiny[-1].score
+    plain = PlainModel(texts)
+    for text, row in zip(asked, tiny, strict=True):
+        plain.check(text, *row[1:])
+
+
 def test_several_hops_lose_no_token(odd, several_hops, monkeypatch):
     monkeypatch.setattr(language_model, "_COLLECTOR_TEXTS", 6)
     monkeypatch.setattr(language_model, "_BUNDLE_COLUMNS", 500)
