@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastemesh.llm.words import words
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 8
+FRACTION = 1.0
 
 _HASH_BITS = 63
 
@@ -22,8 +22,11 @@ def fingerprint(
     """A struct of ``hashes``, the ascending retained shingle hashes, and a ``digest`` of all words.
 
     Shingles are runs of lower-cased words; a text with fewer words is one shingle. A null text
-    counts as empty, and has no hashes. Neither may a short one, and then only the digest tells
-    whether it equals another.
+    counts as empty, and has no hashes.
+
+    By default every hash is retained, so comparisons are exact but for hash collisions. A lower
+    ``fraction`` gives smaller fingerprints and mere estimates. It may leave a short text without a
+    hash, and then only the digest tells whether it equals another.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"the fraction must be above 0 and at most 1: {fraction}")

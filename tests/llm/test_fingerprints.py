@@ -35,18 +35,32 @@ def compared(spark, first: str | None, second: str | None, **settings):
     ).first()
 
 
-def test_odd_rows_keep_exactly_the_hashes_below_the_threshold(odd, nothing):
-    result = fingerprints.fingerprint_documents(odd)
-    expected = [(doc_id, sketch(text)) for doc_id, text in corpus.odd_texts()]
+@pytest.mark.parametrize("settings", [{}, {"fraction": 1 / 8}])
+def test_odd_rows_keep_exactly_the_hashes_below_the_threshold(odd, nothing, settings):
+    result = fingerprints.fingerprint_documents(odd, **settings)
+    expected = [(doc_id, sketch(text, **settings)) for doc_id, text in corpus.odd_texts()]
     retained = result.select("doc_id", "fingerprint.hashes")
     assert corpus.rows_of(retained) == corpus.in_order(expected)
     assert not corpus.runs_python(result)
     assert fingerprints.fingerprint_documents(nothing).isEmpty()
 
 
-def test_a_short_text_is_found_in_a_very_long_one(spark):
+def test_short_texts_get_their_true_shares(spark):
+    texts = [" ".join(f"t{n}w{i}" for i in range(n)) for n in range(5, 25)]
+    pairs = [(text, f"{text[:kept]} and more") for text in texts for kept in (30, None)]
+    a, b = (fingerprints.fingerprint(F.col(name)) for name in "ab")
+    shares = fingerprints.containment(a, b), fingerprints.resemblance(a, b)
+    rows = corpus.table(spark, pairs, "a string, b string").select("a", "b", *shares).collect()
+    assert len(rows) == len(pairs)
+    for row in rows:
+        own, other = shingles(row.a), shingles(row.b)
+        assert row[2:] == tuple(len(own & other) / len(whole) for whole in (own, own | other))
+
+
+@pytest.mark.parametrize("settings", [{}, {"fraction": 1 / 8}])
+def test_a_short_text_is_found_in_a_very_long_one(spark, settings):
     short = corpus.prose(1, 150)
-    result = compared(spark, short, f"{corpus.prose(2, 30_000)} {short}")
+    result = compared(spark, short, f"{corpus.prose(2, 30_000)} {short}", **settings)
     assert result.a_in_b == 1 and 0 < result.b_in_a == result.resemblance < 0.02
 
 
