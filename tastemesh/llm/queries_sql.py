@@ -33,3 +33,30 @@ HIGHEST_INNER_PRODUCTS = """
            row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
            vec_id, score
     FROM scores QUALIFY rank <= 5"""
+
+BEST_MATCHES = r"""
+    WITH texts AS (
+        SELECT false AS asked, doc_id AS id, text FROM documents
+        UNION ALL SELECT DISTINCT true, item_id, text FROM benchmark),
+    terms AS (
+        SELECT asked, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts),
+    counts AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT asked GROUP BY ALL),
+    corpus AS (SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM counts),
+    postings AS (
+        SELECT doc_id, term, tf,
+               25 + 75 * sum(tf) OVER (PARTITION BY doc_id) * n_documents // n_terms AS m,
+               floor(1000 * ln(
+                   (2 * n_documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)
+               ))::BIGINT AS w
+        FROM counts, corpus),
+    scores AS (
+        SELECT id AS item_id, doc_id,
+               sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+        FROM terms JOIN postings USING (term) WHERE asked GROUP BY ALL)
+    SELECT item_id,
+           row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+           doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= 10"""

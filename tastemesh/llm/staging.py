@@ -24,12 +24,15 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, earlier)
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Compute rows once, into a Parquet table in the shared folder, which outlives any executor."""
+def stored(rows: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
+    """Compute rows once, into a Parquet table in the shared folder, which outlives any executor.
+
+    Spark reads thousands of a file's rows at once, so very large rows need ``rows_per_file``.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, name)
     with _releasing_shuffles(spark):
-        rows.write.option("compression", "zstd").parquet(path)
+        rows.write.options(compression="zstd", maxRecordsPerFile=rows_per_file).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

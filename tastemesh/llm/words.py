@@ -55,6 +55,12 @@ def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
     return (block["text"] for block in blocks([pa.record_batch({"text": texts})]))
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of several texts, one after another, and how many each has; none if it is null."""
+    values = texts.cast(pa.binary()).fill_null(b"")
+    return b"".join(values.to_pylist()), pc.binary_length(values).to_numpy().astype(np.int64)
+
+
 class Words(NamedTuple):
     """The words of several texts, one text after another.
 
