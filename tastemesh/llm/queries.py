@@ -1,7 +1,8 @@
 """Ready-made corpus queries, each a function of a session and a folder of Parquet tables.
 
-They read ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic) and
-``embeddings`` (vec_id, embedding), and report digests in place of long texts.
+They read ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding), and report digests in place of
+long texts.
 """
 
 import os
@@ -9,8 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemesh.llm import quality
 from tastemesh.llm.bpe import BytePairCodec
 from tastemesh.llm.language_model import TrigramModel
+from tastemesh.llm.lexical_search import LexicalIndex
 from tastemesh.llm.mixing import Mix, mix_sources, repeating_weights
 from tastemesh.llm.secret_scan import BASE_RULES, find_secrets
 from tastemesh.llm.sharding import assign_shards
@@ -150,6 +153,21 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its words best."""
+    items = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return LexicalIndex(read_documents(spark, data_dir)).search(items)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality from 0 to 1, learnt from four fifths of those labelled good."""
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    trusted = labels.where((F.col("quality") == 1) & ~_in_fold(0, 5))
+    scores = quality.QualityModel.fit(read_documents(spark, data_dir), trusted).corpus_scores()
+    predicted = (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", predicted)
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """A repeatable split by id. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)

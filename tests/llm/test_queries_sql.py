@@ -10,13 +10,14 @@ from tests.support.compare import assert_same_rows
 STATEMENTS = {
     queries.repeated_passages: queries_sql.REPEATED_WORDS,
     queries.nearest_embeddings: queries_sql.HIGHEST_INNER_PRODUCTS,
+    queries.benchmark_matches: queries_sql.BEST_MATCHES,
 }
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(spark, medium_dir, query):
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "benchmark"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(medium_dir, name)}'")
         expected = connection.sql(STATEMENTS[query]).to_arrow_table()
     result = query(spark, medium_dir).toArrow()
