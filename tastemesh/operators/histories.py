@@ -82,7 +82,7 @@ def _pack(active: DataFrame, audiences: DataFrame, min_ratings: int) -> DataFram
         "items.movie_id AS movie_ids",
         "items.rating AS rating_values",
         "items.audience AS audiences",
-        f"array_min(slice(items.leader, 1, {less_popular})) AS circle",
+        f"coalesce(array_min(slice(items.leader, 1, {less_popular})), 0) AS circle",
     )
 
 

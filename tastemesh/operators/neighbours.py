@@ -19,7 +19,7 @@ from tastemesh.operators.keyed import broadcast_if_few, lookup, stack, top_per_k
 from tastemesh.operators.prolific import excerpts_for_requests, excerpts_for_top
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.similarity import Comparison, list_entries
-from tastemesh.operators.tiles import TILE, Split, map_tiles, part_of
+from tastemesh.operators.tiles import TILE, Split, draw, map_tiles, part_at
 from tastemesh.settings import LIST_LENGTH, MIN_OVERLAP, NEIGHBOURS, Limits
 from tastemesh.sources.workspace import checkpoint, checkpoint_with
 
@@ -209,6 +209,6 @@ def _by_movie(packed: DataFrame) -> DataFrame:
     return (
         packed.selectExpr("*", f"explode(sequence(1, size(movie_ids), {length})) AS start")
         .withColumns({name: F.expr(f"slice({name}, start, {length})") for name in lists})
-        .withColumn("part", part_of("movie_ids[0]"))
+        .withColumn("part", F.expr(part_at(draw("movie_ids[0]"))))
         .drop("start", "parts")
     )

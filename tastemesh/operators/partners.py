@@ -1,113 +1,70 @@
-"""Finding who could share enough movies with a block's users, without trying all pairs.
+"""A size-aware overlap join: who could share enough movies, found without moving any rating.
 
-Histories run from the least to the most rated movie. Of ten movies that two users share, the first
-has nine more after it in both histories (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
-Only such *probe* movies are used to find partners, so a hit that everybody rated brings no pairs
-together.
+Users are dealt into *blocks* of people with like tastes. Blocks have an order, and a pair belongs
+to the earlier of its two, so that it is compared once. A block's *partners* are the users of later
+blocks who pass a test against at least one of its members. The test follows the histories' sizes
+(Deng, Tao and Li, 2018): ``signatures`` for two short ones, and ``postings`` if either is long.
 
-Users who rated ten or more popular movies still have a popular probe. Around such a *crowded* movie
-they meet on signatures instead: the movie together with the next few that the pair would share.
+Long histories have the first blocks, so that of an unequal pair it is the short one that travels.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.histories import meet_on_movies
-from tastemesh.operators.keyed import broadcast_if_few, lookup
-from tastemesh.sources.workspace import checkpoint, checkpoint_with
+from tastemesh.operators.keyed import checkpoint_for_lookups, lookup, stack
+from tastemesh.operators.postings import posting_partners
+from tastemesh.operators.signatures import signature_partners
+from tastemesh.operators.tiles import Split
+from tastemesh.parallel import side_by_side
+from tastemesh.settings import Limits
+from tastemesh.sources.workspace import checkpoint
 
-# A movie's probers may make one signature each for every so many of them, up to a limit.
-_PROBERS_PER_SIGNATURE = 128
-_MOST_SIGNATURES = 256
-_MOST_FURTHER_MOVIES = 9
+# The block of those who were not chosen. Long histories have negative ones, and short ones between.
+_LAST_BLOCK = 2**62
 
 
-def find_partners(
-    members: DataFrame, histories: DataFrame, min_overlap: int, miss_rate: float = 0.0
-) -> DataFrame:
-    """Distinct (block, user_id), with all who share ``min_overlap`` movies with a block's member.
+class Blocks:
+    """Whole histories, dealt into blocks.
 
     Args:
-        members: whole histories, each with a ``block``.
-        histories: everybody's whole histories.
-        miss_rate: the highest chance that a member overlooks any one of their partners.
-    """
-    skipped = min_overlap - 1
-    raters = _places(histories)
-    probers = raters.where(f"after >= {skipped}")
-    if miss_rate:
-        probes = _sampled_probes(members, min_overlap, miss_rate)
-    else:
-        probes = _places(members).withColumn("needs", F.lit(skipped)).where("after >= needs")
-        raters = probers
-    seekers = probes.select("block", "user_id", "movie_id", "audience", "needs")
-    raters = raters.select("user_id", "movie_id", "audience", "after")
-
-    crowded, n_crowded = checkpoint_with(_crowded(probers, skipped), "count(*)")
-    if n_crowded:
-        crowded = broadcast_if_few(crowded, n_crowded)
-        signed = _shared_signatures(lookup(probers, crowded, "movie_id"), skipped)
-        seekers = lookup(seekers, crowded, "movie_id", "left")
-        in_crowd = F.expr(f"depth IS NOT NULL AND needs = {skipped}")
-        signing = seekers.where(in_crowd).select("block", "user_id", "needs").distinct()
-        seekers = seekers.where(~in_crowd).drop("depth")
-        seekers = seekers.unionByName(signed.join(signing, "user_id"))
-        raters = raters.unionByName(signed.withColumn("after", F.lit(skipped)))
-
-    sought = seekers.groupBy("block", "movie_id", "audience").agg(
-        F.min("needs").alias("needs"),
-        F.expr("if(min(user_id) = max(user_id), min(user_id), NULL) AS only_seeker"),
-    )
-    met = meet_on_movies(raters, sought).where("after >= needs AND NOT user_id <=> only_seeker")
-    return met.select("block", "user_id").distinct()
-
-
-def _places(histories: DataFrame) -> DataFrame:
-    """A row for each movie of a history, with its ``audience`` and how many come ``after`` it."""
-    placed = histories.selectExpr("*", "posexplode(movie_ids) AS (place, movie_id)")
-    after = "size(audiences) - place - 1 AS after"
-    return placed.selectExpr("*", "audiences[place] AS audience", after)
-
+        users: a table of the ``user_id`` values whose partners are wanted; by default, everyone.
 
-def _sampled_probes(members: DataFrame, min_overlap: int, miss_rate: float) -> DataFrame:
-    """Random probes, each with the number of movies that it ``needs`` after it in a partner.
-
-    If a user skips only their h most popular movies, each partner shares ``min_overlap - h`` of the
-    others, and one of those must be drawn. A longer list therefore allows a thinner draw. Each user
-    takes the h at which they expect to meet the fewest raters; the largest is the exact search.
-    """
-    rates = [1 - miss_rate ** (1 / (min_overlap - h)) for h in range(min_overlap - 1)] + [1.0]
-    rates = f"array({', '.join(f'{rate}D' for rate in rates)})"
-    met = "aggregate(slice(audiences, 1, size(audiences) - h), 0L, (sum, next) -> sum + next)"
-    costed = members.selectExpr("*", f"transform({rates}, (rate, h) -> rate * {met}) AS costs")
-    planned = costed.selectExpr("*", "int(array_position(costs, array_min(costs)) - 1) AS needs")
-    drawn = f"pmod(xxhash64(user_id, movie_id), {2**30}) < {rates}[needs] * {2**30}"
-    return _places(planned).where(f"after >= needs AND {drawn}")
-
-
-def _crowded(probers: DataFrame, skipped: int) -> DataFrame:
-    """(movie_id, depth): the most further movies for which a movie's signatures are worth making.
-
-    A prober who can spare s of their later movies has (s + d choose d) signatures of depth d.
+    Attributes:
+        everyone: the histories, each with its ``block``. The chosen ones also have a ``home``: a
+            circle, or a part of a large one, whose long and short histories are a block each.
+        members: the chosen ones.
     """
-    allowed = f"count(*) * least(count(*) / {_PROBERS_PER_SIGNATURE}, {_MOST_SIGNATURES})"
-    n_signatures, affordable = "1D", ["0 * count(*)"]
-    for depth in range(1, min(skipped, _MOST_FURTHER_MOVIES) + 1):
-        n_signatures += f" * (after - {skipped - depth}) / {depth}"
-        affordable.append(f"int(sum({n_signatures}) <= {allowed})")
-    popular = probers.where(f"audience >= {_PROBERS_PER_SIGNATURE}").groupBy("movie_id")
-    return popular.agg(F.expr(f"{' + '.join(affordable)} AS depth")).where("depth > 0")
-
 
-def _shared_signatures(probers: DataFrame, skipped: int) -> DataFrame:
-    """Signatures that several users have, as (user_id, movie_id, audience) of made-up movies."""
-    rows = probers.select("user_id", "movie_ids", "depth", "place", "movie_id")
-    for taken in range(1, min(skipped, _MOST_FURTHER_MOVIES) + 1):
-        choices = f"sequence(place + 1, size(movie_ids) - 1 - {skipped - taken})"
-        choices = f"if(depth < {taken}, array(place), {choices})"
-        rows = rows.selectExpr("*", f"explode({choices}) AS next")
-        signature = "xxhash64(movie_id, movie_ids[next]) AS movie_id"
-        rows = rows.selectExpr("user_id", "movie_ids", "depth", "next AS place", signature)
-    rows = checkpoint(rows.select("user_id", "movie_id"))
-    shared = rows.groupBy("movie_id").agg(F.count("*").alias("audience")).where("audience > 1")
-    return lookup(rows, shared, "movie_id")
+    def __init__(self, histories: DataFrame, users: DataFrame | None = None):
+        limits, self._all_chosen = Limits.of(histories.sparkSession), users is None
+        self._is_short = f"size(movie_ids) <= {limits.short_history}"
+        if users is None:
+            rows = histories.withColumn("chosen", F.lit(True))
+        else:
+            chosen = checkpoint_for_lookups(users.distinct().withColumn("chosen", F.lit(True)))
+            rows = lookup(histories, chosen, "user_id", "left")
+        circles = Split(rows.where("chosen"), limits.block_users, key="circle")
+        home = f"if(chosen, pmod(xxhash64(circle, part), {_LAST_BLOCK}), NULL) AS home"
+        block = f"coalesce(home - if({self._is_short}, 0, {_LAST_BLOCK}), {_LAST_BLOCK}) AS block"
+        homed = circles.divide(rows, "user_id").selectExpr(*histories.columns, home)
+        self.everyone = homed.selectExpr("*", block)
+        self.members = self.everyone.where("home IS NOT NULL")
+
+    def partners(self, min_overlap: int, miss_rate: float = 0.0) -> DataFrame:
+        """Distinct (block, user_id), with all later users who share enough with a block's member.
+
+        Args:
+            miss_rate: the highest chance that a pair of two short histories is overlooked.
+        """
+        everyone = checkpoint(self.everyone.select("block", "user_id", "movie_ids", "audiences"))
+        chosen, short = f"block < {_LAST_BLOCK}", everyone.where(self._is_short)
+        # A short history counts postings only to find long ones that were not chosen.
+        counting = "block < 0" if self._all_chosen else chosen
+        found = side_by_side(
+            short.sparkSession,
+            partial(signature_partners, short, chosen, min_overlap, miss_rate),
+            partial(posting_partners, everyone, counting, self._is_short, min_overlap),
+        )
+        return stack(found).distinct()

@@ -113,12 +113,11 @@ def activity_quantiles(log: DataFrame, percents: Sequence[int] = ACTIVITY_PERCEN
     )
 
 
-def pair_census(ratings: DataFrame, similarities: DataFrame) -> DataFrame:
-    """(n_shared, n_pairs) of all pairs of users. Those without a similarity stand together as 0.
+def pair_census(ratings: DataFrame, overlap_counts: DataFrame) -> DataFrame:
+    """(n_shared, n_pairs) of all pairs of users, given those of the pairs that share enough.
 
-    They are nearly all pairs, so they are counted by subtraction and never formed.
+    The others stand together as 0. They are nearly all pairs, so they are counted by subtraction.
     """
-    eligible = similarities.groupBy("n_shared").count()
-    moved = eligible.selectExpr("stack(2, n_shared, count, 0L, -count) AS (n_shared, n)")
+    moved = overlap_counts.selectExpr("stack(2, n_shared, n_pairs, 0L, -n_pairs) AS (n_shared, n)")
     all_pairs = ratings.agg(F.lit(0), pair_count(F.countDistinct("user_id")))
     return moved.union(all_pairs).groupBy("n_shared").agg(F.sum("n").alias("n_pairs"))

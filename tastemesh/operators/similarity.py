@@ -2,29 +2,31 @@
 
 All sums of the cosine, the norms included, cover only the movies that both users rated.
 
-Users are compared a block at a time: a block of one circle meets the packed histories of its
-``partners`` in a tile. Prolific users, whose histories fit no tile, are compared by joins instead.
+A block of users meets the packed histories of its ``partners`` in a tile. There each pair's overlap
+is counted once, on bitsets, and only the pairs that share enough have their ratings aligned.
+Prolific users, whose histories fit no tile, are compared by joins instead.
 """
 
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions import arrays
+from tastemesh.functions import overlaps
 from tastemesh.operators.histories import means_and_histories
-from tastemesh.operators.keyed import broadcast_if_few, lookup, top_per_key
-from tastemesh.operators.partners import find_partners
+from tastemesh.operators.keyed import broadcast_if_few, lookup, stack, top_per_key
+from tastemesh.operators.partners import Blocks
 from tastemesh.operators.prolific import any_prolific, prolific_co_ratings
 from tastemesh.operators.tiles import Split, map_tiles
+from tastemesh.parallel import side_by_side
 from tastemesh.settings import MIN_OVERLAP, NEIGHBOURS, Limits
 from tastemesh.sources.workspace import checkpoint, checkpoint_with
 
 LOWER_ID_FIRST = ("least(user_a, user_b) AS user_a", "greatest(user_a, user_b) AS user_b")
 
-_HISTORY = ("user_id", "movie_ids", "rating_values")
+_ENDS = ["user_a", "user_b"]
 _SIMILARITIES = "user_a long, user_b long, similarity double, n_shared long"
 _CO_RATINGS = "user_a long, user_b long, movie_id long, rating_a double, rating_b double"
 _LISTS = (
@@ -33,6 +35,15 @@ _LISTS = (
 )
 
 
+class _Routes(NamedTuple):
+    """Which histories go to which tiles, and about the most tiles that one of them goes to."""
+
+    blocks: Blocks
+    partners: DataFrame
+    split: Split
+    most_tiles: float
+
+
 @dataclass(frozen=True)
 class Comparison:
     """A comparison of users with everyone who shares at least ``min_overlap`` of their movies.
@@ -41,8 +52,9 @@ class Comparison:
         histories: a stored or checkpointed result of ``pack_histories``.
         min_overlap: fewest movies that a pair must share; at least the histories' ``min_ratings``.
         users: a table of the ``user_id`` values to find partners for; by default, everyone.
-        miss_rate: above 0, partners are sought through a sample of each user's movies, which
-            overlooks any one partner with at most this chance. The pairs found are exact.
+            Results cover every pair with at least one of them.
+        miss_rate: above 0, short histories seek their partners through a sample of their movies,
+            which overlooks any one pair with at most this chance. The pairs found are exact.
     """
 
     histories: DataFrame
@@ -64,90 +76,117 @@ class Comparison:
 
     def similarities(self) -> DataFrame:
         """(user_a, user_b, similarity, n_shared) once for each pair, the lower id first."""
-        everyone = self.users is None
-        kernel = partial(_similar_pairs, min_overlap=self.min_overlap, ascending=everyone)
-        pairs = self._map_tiles(kernel, _SIMILARITIES)
+        pairs = self._map_tiles(overlaps.score_pairs, _SIMILARITIES, "rating_values")
+        return stack([pairs, self._prolific_pairs() if self._has_prolific_users else None])
+
+    def overlap_counts(self) -> DataFrame:
+        """(n_shared, n_pairs) for each overlap that occurs. No rating is read or moved."""
+        counts = self._map_tiles(overlaps.count_overlaps, "n_shared long, n_pairs long")
         if self._has_prolific_users:
-            pairs = pairs.unionByName(self._prolific_pairs())
-        if everyone:
-            return pairs.where("user_a < user_b")
-        # A pair of two chosen users was found from both ends.
-        chosen = self.users.distinct().selectExpr("user_id AS user_b", "true AS twice")
-        once = lookup(pairs, chosen, "user_b", "left").where("user_a < user_b OR isnull(twice)")
-        return once.selectExpr(*LOWER_ID_FIRST, "similarity", "n_shared")
+            pairs = self._prolific_overlaps(prolific_co_ratings(self.histories, self.min_overlap))
+            counts = counts.union(pairs.selectExpr("n_shared", "1L"))
+        return counts.groupBy("n_shared").agg(F.sum("n_pairs").alias("n_pairs"))
 
     def co_ratings(self) -> DataFrame:
         """(user_a, user_b, movie_id, rating_a, rating_b) for each movie that a pair shares.
 
-        ``user_a`` is the lower id, and is one of ``users``.
+        ``user_a`` is the lower id.
         """
-        rows = self._map_tiles(partial(_shared_ratings, min_overlap=self.min_overlap), _CO_RATINGS)
+        rows = self._map_tiles(overlaps.align_ratings, _CO_RATINGS, "rating_values").selectExpr(
+            *LOWER_ID_FIRST,
+            "movie_id",
+            "if(user_a < user_b, rating_a, rating_b) AS rating_a",
+            "if(user_a < user_b, rating_b, rating_a) AS rating_b",
+        )
         if not self._has_prolific_users:
             return rows
-        shared = prolific_co_ratings(self.histories, self.min_overlap)
-        shared = checkpoint(self._chosen(shared, "user_a"))
-        eligible = checkpoint(self._eligible(shared))
-        return rows.unionByName(shared.join(eligible, ["user_a", "user_b"], "left_semi"))
+        shared = checkpoint(prolific_co_ratings(self.histories, self.min_overlap))
+        eligible = checkpoint(self._prolific_overlaps(shared))
+        return rows.unionByName(shared.join(eligible, _ENDS, "left_semi"))
 
     def neighbour_lists(self, k: int = NEIGHBOURS) -> DataFrame:
         """Each user's ``k`` most similar partners, as one checkpointed row for each user.
 
         The columns are ``user_id``; the parallel lists ``neighbour_ids``, ``similarities`` and
         ``overlaps``, most similar first; and ``block``, which groups users with like lists.
-        """
-        kernel = partial(_nearest_partners, min_overlap=self.min_overlap, k=k)
-        lists = self._map_tiles(kernel, _LISTS)
-        if not self._has_prolific_users and not self._partners[1].needed:
-            return checkpoint(lists)
-        edges = list_entries(lists, "block").drop("rank")
-        if self._has_prolific_users:
-            extra = self._prolific_pairs().toDF("user_id", "neighbour_id", "similarity", "n_shared")
-            edges = edges.unionByName(extra, allowMissingColumns=True)
-        return checkpoint(_merge_lists(edges, k))
 
-    @cached_property
-    def _has_prolific_users(self) -> bool:
-        return any_prolific(self.histories)
+        Every tile offers each of its users a list, and a user's offers are merged. Those of a user
+        who is in very many tiles are first merged in parts.
+        """
+        offers = self._map_tiles(partial(overlaps.offer_neighbours, k=k), _LISTS, "rating_values")
+        blocks, partners, split, most_tiles = self._routes
+        visits = stack([partners, split.replicate(blocks.members.select("block", "user_id"))])
+        at_once = max(Limits.of(offers.sparkSession).tile_rows // k, 2)
+        hubs = Split(visits, at_once, total=most_tiles, key="user_id")
+        if hubs.needed:
+            offers = _merged(hubs.divide(offers, "neighbour_ids[0]"), k, "part")
+        return checkpoint(_merged(stack([offers, self._prolific_offers(k)]), k))
 
     @property
-    def _whole_histories(self) -> DataFrame:
-        return self.histories.where(f"whole AND size(movie_ids) >= {self.min_overlap}")
+    def _routes(self) -> _Routes:
+        return self._plan[0]
 
-    @cached_property
-    def _members(self) -> DataFrame:
-        """The chosen users' histories, each in a ``block``: a circle, or a part of a large one."""
-        members = self._whole_histories.withColumnRenamed("circle", "block")
-        if self.users is not None:
-            members = checkpoint(self._chosen(members, "user_id"))
-        circles = Split(members, Limits.of(members.sparkSession).block_users)
-        divided = circles.divide(members, "user_id")
-        return divided.withColumn("block", F.xxhash64("block", "part"))
+    @property
+    def _has_prolific_users(self) -> bool:
+        return self._plan[1]
 
     @cached_property
-    def _partners(self) -> tuple[DataFrame, Split]:
-        """(block, user_id) of each block's possible partners, and the parts that they need."""
-        met = find_partners(self._members, self._whole_histories, self.min_overlap, self.miss_rate)
-        met, n_met = checkpoint_with(met, "count(*)")
-        return met, Split(met, Limits.of(met.sparkSession).tile_partners, total=n_met)
-
-    def _chosen(self, rows: DataFrame, key: str) -> DataFrame:
-        return rows if self.users is None else lookup(rows, self.users.toDF(key), key, "left_semi")
-
-    def _map_tiles(self, kernel, schema: str) -> DataFrame:
-        """Bring each block's members together with their partners' histories."""
-        met, split = self._partners
-        members = split.replicate(self._members.selectExpr("block", "block AS home", *_HISTORY))
-        partners = met.join(self._whole_histories.select(*_HISTORY), "user_id")
-        partners = split.divide(partners, "user_id")
-        return map_tiles(kernel, schema, members=members, partners=partners)
+    def _plan(self) -> list:
+        steps = self._find_routes, partial(any_prolific, self.histories)
+        return side_by_side(self.histories.sparkSession, *steps)
+
+    def _find_routes(self) -> _Routes:
+        whole = self.histories.where(f"whole AND size(movie_ids) >= {self.min_overlap}")
+        blocks, limit = Blocks(whole, self.users), Limits.of(whole.sparkSession).tile_partners
+        partners, n_rows, n_blocks = checkpoint_with(
+            blocks.partners(self.min_overlap, self.miss_rate),
+            "count(*)",
+            "approx_count_distinct(block, 0.2)",
+        )
+        split = Split(partners, limit, total=n_rows)
+        return _Routes(blocks, partners, split, n_blocks + n_rows / limit)
+
+    def _map_tiles(self, kernel, schema: str, *carried: str) -> DataFrame:
+        """Bring each block's members together with their partners, as movies and ``carried``."""
+        (blocks, partners, split, _), columns = self._routes, ["user_id", "home", "movie_ids"]
+        members = split.replicate(blocks.members.select("block", *columns, *carried))
+        partners = partners.join(blocks.everyone.select(*columns, *carried), "user_id")
+        return map_tiles(
+            partial(kernel, min_overlap=self.min_overlap),
+            schema,
+            members=members.selectExpr("*", "part = 0 AS first_copy"),
+            partners=split.divide(partners, "user_id"),
+        )
 
     def _prolific_pairs(self) -> DataFrame:
-        """Eligible pairs with a prolific user, once from the end of each chosen user."""
-        pairs = self._eligible(prolific_co_ratings(self.histories, self.min_overlap))
-        return self._chosen(both_directions(pairs), "user_a")
+        return self._wanted(cosine(prolific_co_ratings(self.histories, self.min_overlap)))
+
+    def _prolific_overlaps(self, co_ratings: DataFrame) -> DataFrame:
+        return self._wanted(co_ratings.groupBy(_ENDS).agg(F.count("*").alias("n_shared")))
+
+    def _prolific_offers(self, k: int) -> DataFrame | None:
+        """The best pairs with a prolific user, as lists of one neighbour."""
+        if not self._has_prolific_users:
+            return None
+        edges = self._chosen(both_directions(self._prolific_pairs()), "user_a")
+        return top_per_key(edges, ["user_a"], "similarity", "user_b", k).selectExpr(
+            "user_a AS user_id",
+            "array(user_b) AS neighbour_ids",
+            "array(similarity) AS similarities",
+            "array(n_shared) AS overlaps",
+        )
+
+    def _wanted(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that share enough and have a chosen user."""
+        pairs = pairs.where(F.col("n_shared") >= self.min_overlap)
+        if self.users is None:
+            return pairs
+        pairs = checkpoint(pairs)
+        by_the_second = self._chosen(self._chosen(pairs, "user_a", "left_anti"), "user_b")
+        return self._chosen(pairs, "user_a").unionByName(by_the_second)
 
-    def _eligible(self, co_ratings: DataFrame) -> DataFrame:
-        return cosine(co_ratings).where(F.col("n_shared") >= self.min_overlap)
+    def _chosen(self, rows: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+        return rows if self.users is None else lookup(rows, self.users.toDF(key), key, how)
 
 
 def cosine(co_ratings: DataFrame) -> DataFrame:
@@ -192,68 +231,13 @@ def list_entries(lists: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _merge_lists(edges: DataFrame, k: int) -> DataFrame:
-    """One list for each user whose partners were found in several places."""
-    entries = F.collect_list(F.struct("rank", "neighbour_id", "similarity", "n_shared"))
-    return (
-        top_per_key(edges, ["user_id"], "similarity", "neighbour_id", k)
-        .groupBy("user_id")
-        .agg(F.max("block").alias("block"), F.sort_array(entries).alias("top"))
-        .selectExpr(
-            "coalesce(block, xxhash64(user_id)) AS block",
-            "user_id",
-            "top.neighbour_id AS neighbour_ids",
-            "top.similarity AS similarities",
-            "top.n_shared AS overlaps",
-        )
+def _merged(offers: DataFrame, k: int, *apart: str) -> DataFrame:
+    """The best ``k`` entries of each user's lists, as one list."""
+    lists, keys = ("neighbour_ids", "similarities", "overlaps"), ("user_id", *apart)
+    gathered = F.max("block").alias("block"), F.collect_list(F.struct(*lists)).alias("offers")
+    joined = offers.repartition(*keys).groupBy(*keys).agg(*gathered).selectExpr(
+        "coalesce(block, xxhash64(user_id)) AS block",
+        "user_id",
+        *(f"flatten(offers.{name}) AS {name}" for name in lists),
     )
-
-
-def _compare(members, partners, min_overlap: int):
-    """For a few members at a time, yield their terms, ids, overlaps and which pairs qualify."""
-    if not len(partners):
-        return
-    partners = partners.sort_by("user_id")
-    member_ids, partner_ids = members["user_id"].to_numpy(), partners["user_id"].to_numpy()
-    for terms in arrays.product_terms(
-        arrays.flatten(members, "movie_ids", "rating_values"),
-        arrays.flatten(partners, "movie_ids", "rating_values"),
-        len(members),
-        len(partners),
-    ):
-        user_a, user_b = np.broadcast_arrays(member_ids[terms.rows, None], partner_ids)
-        overlap = terms.total()
-        yield terms, user_a, user_b, overlap, (overlap >= min_overlap) & (user_a != user_b)
-
-
-def _cosines(terms: arrays.Terms) -> np.ndarray:
-    norms = np.sqrt(terms.total(terms.left**2)) * np.sqrt(terms.total(terms.right**2))
-    return arrays.divide(terms.total(terms.left * terms.right), norms)
-
-
-def _similar_pairs(members, partners, min_overlap: int, ascending: bool):
-    """A tile's rows of ``Comparison.similarities``; if ``ascending``, from the lower id only."""
-    for terms, user_a, user_b, overlap, keep in _compare(members, partners, min_overlap):
-        if ascending:
-            keep &= user_a < user_b
-        yield user_a[keep], user_b[keep], _cosines(terms)[keep], overlap[keep]
-
-
-def _shared_ratings(members, partners, min_overlap: int):
-    """A tile's rows of ``Comparison.co_ratings``."""
-    for terms, user_a, user_b, _, eligible in _compare(members, partners, min_overlap):
-        keep = (eligible & (user_a < user_b)).take(terms.cell)
-        cell = terms.cell[keep]
-        ratings = terms.left[keep], terms.right[keep]
-        yield user_a.take(cell), user_b.take(cell), terms.key[keep], *ratings
-
-
-def _nearest_partners(members, partners, min_overlap: int, k: int):
-    """A tile's rows of ``Comparison.neighbour_lists``, for members who have a partner in it."""
-    for terms, _, user_b, overlap, eligible in _compare(members, partners, min_overlap):
-        similarity = _cosines(terms)
-        best = arrays.top_cells(similarity, eligible, k)
-        served, row = np.unique(best[0], return_inverse=True)
-        owners = members.select(["home", "user_id"]).take(served + terms.rows.start)
-        lists = [arrays.to_lists(row, len(served), x[best]) for x in (user_b, similarity, overlap)]
-        yield *owners.columns, *lists
+    return joined.mapInArrow(partial(overlaps.cut_lists, k=k), _LISTS)

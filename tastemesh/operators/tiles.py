@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,25 +19,31 @@ from tastemesh.sources.workspace import checkpoint_with
 
 TILE = ("block", "part")
 
+_EVERY_PART = "explode(sequence(0L, parts - 1))"
+
 
 class Split:
     """How many parts each block needs to keep its rows, or their total weight, within a limit.
 
     The blocks are measured at once, so ``rows`` should be cheap to read again. Usually none is too
-    large, and splitting then adds nothing to a plan. If the ``total`` of all blocks is known to be
-    within the limit, nothing is measured.
+    large, and splitting then adds nothing to a plan. If a ``total`` that no block exceeds is within
+    the limit, nothing is measured. Blocks are told apart by the integer column ``key``.
 
     Attributes:
         needed: whether any block has more than one part.
     """
 
     def __init__(
-        self, rows: DataFrame, limit: int, weight: str | None = None, total: float = math.inf
+        self,
+        rows: DataFrame,
+        limit: int,
+        weight: str | None = None,
+        total: float = math.inf,
+        key: str = "block",
     ):
-        self.needed = total > limit
+        self.needed, self._key = total > limit, key
         if self.needed:
-            size = F.sum(weight) if weight else F.count("*")
-            parts = rows.groupBy("block").agg(F.ceil(size / limit).alias("parts"))
+            parts = rows.groupBy(key).agg(F.expr(f"ceil(sum({weight or 1}) / {limit}) AS parts"))
             oversized, n_oversized = checkpoint_with(parts.where("parts > 1"), "count(*)")
             self.needed = n_oversized > 0
             self._oversized = broadcast_if_few(oversized, n_oversized)
@@ -45,22 +51,38 @@ class Split:
     def with_parts(self, rows: DataFrame) -> DataFrame:
         """Add the number of ``parts`` of each row's block."""
         if not self.needed:
-            return rows.withColumn("parts", F.lit(1).cast("long"))
-        return lookup(rows, self._oversized, "block", "left").fillna({"parts": 1})
+            return rows.selectExpr("*", "1L AS parts")
+        return lookup(rows, self._oversized, self._key, "left").fillna({"parts": 1})
 
     def divide(self, rows: DataFrame, key: str) -> DataFrame:
         """Add the one ``part`` that each row goes to, for the side that is split."""
-        return self.with_parts(rows).withColumn("part", part_of(key)).drop("parts")
+        return self._placed(rows, part=part_at(draw(key)))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """One copy of each row for each ``part``, for the side that is not split."""
-        copies = self.with_parts(rows).selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
-        return copies.drop("parts")
+        return self._placed(rows, part=_EVERY_PART)
+
+    def down(self, rows: DataFrame, key: str) -> DataFrame:
+        """Where both sides are split, into a square grid: one ``part`` in every ``lane``."""
+        return self._placed(rows, part=part_at(draw(key)), lane=_EVERY_PART)
+
+    def across(self, rows: DataFrame, key: str) -> DataFrame:
+        """Every ``part`` of one ``lane``, where each row meets each row of ``down`` once."""
+        return self._placed(rows, part=_EVERY_PART, lane=part_at(draw(key)))
+
+    def _placed(self, rows: DataFrame, **places: str) -> DataFrame:
+        added = (f"{place if self.needed else '0L'} AS {name}" for name, place in places.items())
+        return self.with_parts(rows).selectExpr(*rows.columns, *added)
+
+
+def draw(key: str) -> str:
+    """SQL for a repeatable random number below 2^32, which follows from an expression."""
+    return f"shiftrightunsigned(xxhash64({key}, 'part'), 32)"
 
 
-def part_of(key: str) -> Column:
-    """The part that the value of an expression goes to, given the column ``parts``."""
-    return F.expr(f"pmod(xxhash64({key}, 'part'), parts)")
+def part_at(drawn: str) -> str:
+    """SQL for the part of a ``draw``, given the column ``parts``. Parts keep the draws' order."""
+    return f"shiftright({drawn} * parts, 32)"
 
 
 def map_tiles(
@@ -93,8 +115,10 @@ def map_tiles(
 
     rows = _in_one_table(sides)
     if tasks is None:
-        # Left to itself, Spark would keep a partitioning by block and give its parts to one task.
-        return rows.repartition(*TILE).groupBy(*TILE).applyInArrow(run, schema)
+        # Left to itself, Spark would give a block's parts to one task, and pack tasks by their
+        # bytes, although a tile's work far exceeds them.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(tasks, *TILE).groupBy(*TILE).applyInArrow(run, schema)
     task = F.expr(f"int((pmod(block, {tasks}) + part) % {tasks})")
     dealt = rows.withColumn("task", task).repartitionById(tasks, "task")
     return dealt.groupBy("task", *TILE).applyInArrow(run, schema)

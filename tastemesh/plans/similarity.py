@@ -31,7 +31,7 @@ def user_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_pair_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of users by how many movies they share, which shows how few can be neighbours."""
     ratings = inputs.shared_ratings(spark, data_dir)
-    return pair_census(ratings, Comparison.of(ratings).similarities())
+    return pair_census(ratings, Comparison.of(ratings).overlap_counts())
 
 
 def similarity_to_chosen_user(spark: SparkSession, data_dir: str, user_id: int = 3) -> DataFrame:

@@ -37,6 +37,7 @@ class Limits:
 
     Attributes:
         history_ratings: ratings packed into one row; a longer history is cut into slices.
+        short_history: most ratings of a history that seeks its partners by signatures.
         block_users: users whose neighbours are found and read together.
         tile_partners: users that one tile compares with a block.
         tile_rows: ratings, requests or links that one task holds in memory.
@@ -47,6 +48,7 @@ class Limits:
     """
 
     history_ratings: int = 2_048
+    short_history: int = 32
     block_users: int = 256
     tile_partners: int = 2_048
     tile_rows: int = 1_000_000

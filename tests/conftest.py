@@ -4,10 +4,13 @@ import os
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
+from math import comb
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from tastemesh.operators import neighbours, similarity, tiles
 from tastemesh.settings import Limits
 from tastemesh.sources.workspace import checkpoint
 from tests.support import tables
@@ -131,6 +134,7 @@ def tight_limits(configure):
     """Limits so low that small tables take the paths of huge and skewed ones."""
     limits = Limits(
         history_ratings=21,
+        short_history=15,
         block_users=4,
         tile_partners=9,
         tile_rows=200,
@@ -139,3 +143,28 @@ def tight_limits(configure):
         broadcast_keys=1,
     )
     configure({f"spark.tastemesh.{name}": value for name, value in asdict(limits).items()})
+
+
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The ratings in each tile for each side of ``map_tiles``, and the partners and pairs met."""
+    sizes = {}
+
+    def measuring(kernel, schema, **sides):
+        rows = {}
+        for name, side in sides.items():
+            if "movie_ids" in side.columns:
+                loads = side.groupBy(*tiles.TILE).agg(F.count("*"), F.sum(F.size("movie_ids")))
+                loads = loads.collect()
+                sizes[name] = [row[3] for row in loads]
+                rows[name] = {row[:2]: row[2] for row in loads}
+        if "partners" in sides:
+            members, partners = rows["members"], rows["partners"]
+            sizes["shipped"] = sum(partners.values())
+            sizes["pairs"] = sum(members[tile] * n for tile, n in partners.items())
+            sizes["pairs within"] = sum(comb(n, 2) for (_, part), n in members.items() if not part)
+        return tiles.map_tiles(kernel, schema, **sides)
+
+    for module in (similarity, neighbours):
+        monkeypatch.setattr(module, "map_tiles", measuring)
+    return sizes

@@ -63,6 +63,8 @@ def test_lone_pairs_with_the_least_overlap_are_missed_no_more_than_promised(spar
     couples = [(user, user // 2 * 10 + no, 3.0) for user in range(600) for no in range(10)]
     private = [(user, -20 * user - no - 1, 3.0) for user in range(600) for no in range(20)]
     histories = Comparison.of(spark.createDataFrame(couples + private, RATING)).histories
+    # Users of one block always meet, so each gets a block of their own.
+    histories = histories.withColumn("circle", histories.user_id)
     assert 0.75 * 600 < Comparison(histories, miss_rate=0.2).neighbour_lists().count() < 600
 
 
