@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions.letters import MOVIES, USERS
 from tastemesh.operators.factors import Reconstruction, random_vectors
 from tastemesh.operators.losses import AllCells, Gram, Loss
 from tastemesh.operators.rating_blocks import RatingBlocks
@@ -79,17 +80,20 @@ def factorise_many(
 def _alternate_many(
     ratings: DataFrame, losses: Sequence[Loss], start: Start
 ) -> Iterator[Sequence[Fit]]:
-    ids, names = ratings.select("movie_id").distinct(), [f"model_{n}" for n in range(len(losses))]
-    starts = (start(ids, loss.rank).toDF("movie_id", name) for name, loss in zip(names, losses))
-    joined = reduce(lambda a, b: a.join(b, "movie_id"), starts)
-    blocks = RatingBlocks(ratings, joined.withColumn("features", F.concat(*names)), losses)
+    def start_all(ids: DataFrame) -> DataFrame:
+        names = [f"model_{number}" for number in range(len(losses))]
+        starts = (start(ids, loss.rank).toDF("movie_id", name) for name, loss in zip(names, losses))
+        joined = reduce(lambda a, b: a.join(b, "movie_id"), starts)
+        return joined.withColumn("features", F.concat(*names))
+
+    blocks = RatingBlocks(ratings, start_all, losses)
     ends = pairwise(accumulate((loss.rank for loss in losses), initial=0))
     models = [(loss, slice(*own)) for loss, own in zip(losses, ends)]
     for sweep in blocks.sweeps():
         fits = []
         for loss, own in models:
-            tables = partial(blocks.users, sweep, own), partial(blocks.movies, sweep, own)
-            grams = (Gram(matrix[own, own], n) for matrix, n in (sweep.user_gram, sweep.movie_gram))
+            tables = (partial(sweep.vectors, side, own) for side in (USERS, MOVIES))
+            grams = (Gram(matrix[own, own], n_vectors) for matrix, n_vectors in sweep.grams)
             fits.append(Fit(*tables, loss, *grams, blocks.squares))
         # Without ratings, no iteration differs from the first.
-        yield from [fits] if sweep.user_gram.n_vectors else repeat(fits)
+        yield from [fits] if sweep.grams[USERS].n_vectors else repeat(fits)

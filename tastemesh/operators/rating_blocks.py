@@ -1,263 +1,189 @@
-"""Alternating least squares with both sides partitioned, whatever their size.
+"""Alternating least squares on a grid of rating blocks that never move.
 
-Users and movies are hashed into blocks. A rating is kept in its user's block, or in its movie's if
-the user has too many for one task. In a half-step each block of one side solves its own vectors
-and writes to each block of the other side:
-
-- its ratings' share of the sums of the ids there that it touches, so a hit costs one row;
-- the vectors that block needs, which are those for which it sent sums;
-- its share of this side's Gram matrix.
-
-Only Gram matrices leave the executors.
+The ratings are shuffled once, into the cells of a ``Grid``, and stored bucketed by cell. In a
+half-step each cell gets the fixed side's vectors for its own ratings and sends sums to the solvers
+of the other side, so a hit costs one row for each cell. The solvers' shares of the Gram matrix are
+added up once, in a tree, and only that sum leaves the executors.
 """
 
-import io
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastemesh.functions import arrays
-from tastemesh.operators.keyed import broadcast_if_few, lookup, stack
+from tastemesh.functions.letters import (
+    GRAMS,
+    LETTERS,
+    MOVIES,
+    USERS,
+    VECTORS,
+    Cell,
+    Letter,
+    Models,
+    pack_cell,
+    read_letters,
+    to_solvers,
+    write_letters,
+)
+from tastemesh.operators.grid import Grid
 from tastemesh.operators.losses import Gram, Loss
+from tastemesh.operators.ratings import PAIR, RATING
+from tastemesh.operators.reduction import FAN_IN, root_sum, tree_sum
 from tastemesh.parallel import side_by_side
 from tastemesh.settings import Limits
-from tastemesh.sources.workspace import checkpoint, checkpoint_with
-
-_LETTERS = "block int, sender int, parts array<binary>"
-_LETTER = pa.schema({"block": "int32", "sender": "int32", "parts": pa.list_(pa.binary())})
+from tastemesh.sources.buckets import bucketed, evenly_spread_keys
+from tastemesh.sources.workspace import checkpoint_with
 
-# Senders that are no block; they sort first. And addresses that are none.
-_RATINGS, _START = -2, -1
-_VECTORS, _GRAMS = -2, -1
+_FEWEST_TASK_TERMS = 900_000
 
-_FEWEST_TASK_TERMS = 2_000_000
-_USER_BLOCKS_PER_MOVIE_BLOCK = 8
 
+class Sweep(NamedTuple):
+    """An iteration: for users and for movies, what builds the letters of solvers, and the Gram."""
 
-class _Layout(NamedTuple):
-    """The models that are trained side by side, and the block numbers and ids of either side."""
-
-    losses: Sequence[Loss]
-    user_blocks: range
-    movie_blocks: range
-    n_users: int
-    n_movies: int
-
-    def models(self) -> Iterator[tuple[Loss, slice, slice]]:
-        """Each loss with its columns among the vectors and among the sums."""
-        widths = [loss.rank for loss in self.losses], [loss.n_sums for loss in self.losses]
-        columns = ([slice(*ends) for ends in pairwise(accumulate(w, initial=0))] for w in widths)
-        return zip(self.losses, *columns, strict=True)
+    letters: tuple[Callable[[], DataFrame], Callable[[], DataFrame]]
+    grams: tuple[Gram, Gram]
 
+    def vectors(self, side: int, columns: slice) -> DataFrame:
+        """(user_id, features) or (movie_id, features) of the model in some columns."""
+        key = PAIR[side]
 
-class Sweep(NamedTuple):
-    """The letters that an iteration's users were solved from, and those that its movies wrote."""
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for letter in read_letters(batches):
+                features = arrays.to_vectors(letter.rows[:, columns])
+                yield pa.record_batch({key: letter.ids, "features": features})
 
-    to_users: DataFrame
-    from_movies: DataFrame
-    user_gram: Gram
-    movie_gram: Gram
+        kept = self.letters[side]().where(f"to = {VECTORS}")
+        return kept.mapInArrow(unpack, f"{key} long, features array<double>")
 
 
 class RatingBlocks:
-    """Ratings, checkpointed in blocks, for training one model for each loss.
+    """Ratings, stored in cells, for training one model for each loss.
 
     Args:
-        start: (movie_id, features) of every rated movie, the models' vectors end to end.
+        start: gives each id of a table of ``movie_id`` its ``features``, the models' end to end.
+
+    Attributes:
+        cells: the bucketed table of (address, packed); see ``Cell``.
+        squares: the sum of the squared ratings.
     """
 
-    def __init__(self, ratings: DataFrame, start: DataFrame, losses: Sequence[Loss]):
+    def __init__(
+        self, ratings: DataFrame, start: Callable[[DataFrame], DataFrame], losses: Sequence[Loss]
+    ):
         spark, limits = ratings.sparkSession, Limits.of(ratings.sparkSession)
+        sides = side_by_side(spark, *(partial(_count_ratings, ratings, key) for key in PAIR))
+        counts, n_ids, most_ratings, (n_ratings, _), (self.squares, _) = zip(*sides, strict=True)
         n_sums = sum(loss.n_sums for loss in losses)
-        size = max(min(limits.tile_rows, limits.task_sum_bytes // (8 * n_sums)), 1)
-        users = ratings.selectExpr("user_id", "1L AS n", "rating * rating AS squares")
-        users = users.groupBy("user_id").sum("n", "squares").toDF("user_id", "n", "squares")
-        totals = (f"coalesce(sum({x}), 0)" for x in (1, "n", "squares", f"if(n > {size}, n, 0)"))
-        (users, n_users, n_ratings, self.squares, n_moved), (start, n_movies) = side_by_side(
-            spark,
-            partial(checkpoint_with, users, *totals),
-            partial(checkpoint_with, start.select("movie_id", "features"), "count(*)"),
-        )
+        solver_rows = max(limits.task_sum_bytes // (8 * n_sums), 1)
+        size = min(limits.tile_rows, solver_rows)
         busy = min(spark.sparkContext.defaultParallelism, n_ratings * n_sums // _FEWEST_TASK_TERMS)
-        first = max(1, busy, math.ceil(n_ratings / size))
-        more = math.ceil(max(first / _USER_BLOCKS_PER_MOVIE_BLOCK, (n_movies + n_moved) / size))
-        self._layout = _Layout(losses, range(first), range(first, first + more), n_users, n_movies)
-
-        user = "user_id", f"int(pmod(xxhash64(user_id), {first}))"
-        movie = "movie_id", f"int(pmod(xxhash64(movie_id), {more}) + {first})"
-        rows = [start.selectExpr(*movie, "features").toDF("own", "block", "features")]
-        names = "own", "block", "other", "other_block", "rating"
-        if n_moved:
-            prolific = users.where(f"n > {size}").select("user_id")
-            rows.append(prolific.selectExpr(*user).toDF("own", "block"))
-            prolific = broadcast_if_few(prolific, n_moved // size)
-            moved = lookup(ratings, prolific, "user_id", "left_semi")
-            rows.append(moved.selectExpr(*movie, *user, "rating").toDF(*names))
-            ratings = lookup(ratings, prolific, "user_id", "left_anti")
-        rows.append(ratings.selectExpr(*user, *movie, "rating").toDF(*names))
-        rows = stack(rows).selectExpr(*names, "coalesce(features, array()) AS features")
-        packed = checkpoint(rows.repartitionById(first + more, "block").mapInArrow(_pack, _LETTERS))
-        self._user_blocks = packed.where(f"sender = {_RATINGS} AND block < {first}")
-        self._movie_blocks = packed.where(f"sender = {_RATINGS} AND block >= {first}")
-        self._opening = packed.where(f"block >= {first}")
+        n_cells = max(1, busy, math.ceil(n_ratings / size))
+
+        self.grid = Grid.cheapest(n_cells, n_ids, most_ratings, size, solver_rows)
+        self._models = Models(losses, n_ids)
+        self.cells = _store_cells(ratings, self.grid, counts)
+        self._start = start(counts[MOVIES].select("movie_id"))
 
     def sweeps(self) -> Iterator[Sweep]:
         """One checkpointed iteration after another."""
-        layout = self._layout
-        width = sum(loss.rank for loss in layout.losses)
-        step = partial(_half_step, layout=layout)
-        from_movies = _deliver(self._opening, layout.movie_blocks).mapInArrow(step, _LETTERS)
+        from_movies, grams = self._settle(self._opening())
         while True:
-            to_users = from_movies.where("block >= 0").union(self._user_blocks)
-            to_users = _deliver(to_users, layout.user_blocks)
-            to_movies = to_users.mapInArrow(step, _LETTERS).union(self._movie_blocks)
-            from_movies, grams = checkpoint_with(
-                _deliver(to_movies, layout.movie_blocks).mapInArrow(step, _LETTERS),
-                f"sort_array(collect_list(if(block = {_GRAMS}, parts, NULL)))",
-            )
-            grams = [list(map(_load, parts)) for parts in grams] or [[np.zeros((width, width))] * 2]
-            movie_gram = Gram(sum(share for _, share in grams), layout.n_movies)
-            yield Sweep(to_users, from_movies, Gram(grams[0][0], layout.n_users), movie_gram)
-
-    def users(self, sweep: Sweep, columns: slice) -> DataFrame:
-        """(user_id, features). They are solved again, since training never stores them."""
-        layout = self._layout
-
-        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if solved := _solve(batches, layout):
-                yield _vector_rows("user_id", solved.block.own, solved.vectors[:, columns])
-
-        return sweep.to_users.mapInArrow(solve, "user_id long, features array<double>")
-
-    def movies(self, sweep: Sweep, columns: slice) -> DataFrame:
-        """(movie_id, features)."""
-
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, _, (ids, vectors) in _read(batches):
-                yield _vector_rows("movie_id", ids, vectors[:, columns])
-
-        kept = sweep.from_movies.where(f"block = {_VECTORS}")
-        return kept.mapInArrow(unpack, "movie_id long, features array<double>")
-
-
-class _Block(NamedTuple):
-    """A block's ids; the other side's that it touches, by their block; each rating's two places."""
-
-    own: np.ndarray
-    others: np.ndarray
-    other_blocks: np.ndarray
-    row: np.ndarray
-    column: np.ndarray
-    rating: np.ndarray
-
-
-class _Solved(NamedTuple):
-    """A block after its half-step, with the rows that each other block needs."""
-
-    number: int
-    block: _Block
-    vectors: np.ndarray
-    other_gram: np.ndarray
-    needs: dict[int, np.ndarray]
-
-
-def _deliver(letters: DataFrame, blocks: range) -> DataFrame:
-    return letters.repartitionById(len(blocks), "block").sortWithinPartitions("sender")
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A block's ratings, its starting vectors if it has any, and requests for those it needs."""
-    if not (batches := list(batches)):
-        return
-    rows = pa.Table.from_batches(batches)
-    number, own = rows["block"][0].as_py(), np.sort(rows["own"].unique())
-    rated = rows.filter(rows["other"].is_valid())
-    others, first, column = np.unique(rated["other"], return_index=True, return_inverse=True)
-    homes = rated["other_block"].to_numpy()[first]
-    order = np.argsort(homes, kind="stable")
-    places = own.searchsorted(rated["own"]), np.argsort(order)[column]
-    places = (place.astype(np.int32) for place in places)
-    yield _letter(number, _RATINGS, own, others[order], homes[order], *places, rated["rating"])
-    for home, wanted in arrays.positions_of(homes).items():
-        yield _letter(int(home), number, others[wanted], 0.0, [], 0.0)
-    start = rows.filter(rows["other"].is_null()).sort_by("own")["features"]
-    if len(start) and len(start[0]):
-        yield _letter(number, _START, arrays.to_matrix(start))
-
-
-def _solve(batches: Iterator[pa.RecordBatch], layout: _Layout) -> _Solved | None:
-    """Add up a block's letters as they stream by. A block without ids has nothing to solve."""
-    block, start, gram, fixed, needs = None, None, 0.0, [], {}
-    for number, sender, parts in _read(batches):
-        if sender == _RATINGS:
-            block = _Block(*parts)
-            sums = np.zeros((len(block.own), sum(loss.n_sums for loss in layout.losses)))
-        elif sender == _START:
-            (start,) = parts
-        elif block:
-            ids, shares, vectors, gram_share = parts
-            needs[sender] = block.own.searchsorted(ids)
-            sums[needs[sender]] += shares
-            fixed.append(vectors)
-            gram = gram + gram_share
-    if not block or start is not None:
-        return block and _Solved(number, block, start, gram, needs)
-    sums += _sums(layout, block.rating, block.row, len(sums), np.vstack(fixed), block.column)
-    n_fixed = layout.n_movies if number in layout.user_blocks else layout.n_users
-    runs = list(arrays.steps(np.full(len(sums), sums.shape[1])))
-    vectors = [
-        np.vstack([loss.solve(sums[run, own], Gram(gram[at, at], n_fixed)) for run in runs])
-        for loss, at, own in layout.models()
-    ]
-    return _Solved(number, block, np.hstack(vectors), gram, needs)
-
-
-def _half_step(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
-    if not (solved := _solve(batches, layout)):
-        return
-    number, block, vectors, other_gram, needs = solved
-    shares = _sums(layout, block.rating, block.column, len(block.others), vectors, block.row)
-    gram, of_users = vectors.T @ vectors, number in layout.user_blocks
-    for other in layout.movie_blocks if of_users else layout.user_blocks:
-        there = arrays.within(block.other_blocks, slice(other, other + 1))
-        needed = vectors[needs.get(other, [])]
-        yield _letter(other, number, block.others[there], shares[there], needed, gram)
-    if not of_users:
-        yield _letter(_VECTORS, number, block.own, vectors)
-        yield _letter(_GRAMS, number, other_gram, gram)
-
-
-def _sums(layout: _Layout, rating, owner, n_owners: int, fixed: np.ndarray, other) -> np.ndarray:
-    """What ratings add to the sums of their owners, given the other side's ``fixed`` vectors."""
-    owner, sums = owner.astype(np.intp), []
-    for loss, columns, _ in layout.models():
-        factors = np.ascontiguousarray(fixed[:, columns].T).take(other, axis=1)
-        sums += [np.bincount(owner, term, n_owners) for term in loss.terms(rating, factors)]
-    return np.array(sums, float).T
-
-
-def _letter(block: int, sender: int, *parts) -> pa.RecordBatch:
-    saved = [io.BytesIO() for _ in parts]
-    for file, part in zip(saved, parts, strict=True):
-        np.save(file, part)
-    return pa.record_batch([[block], [sender], [[f.getvalue() for f in saved]]], schema=_LETTER)
-
-
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, list[np.ndarray]]]:
-    for batch in batches:
-        for block, sender, parts in zip(*batch.columns, strict=True):
-            yield block.as_py(), sender.as_py(), list(map(_load, parts.as_py()))
-
-
-def _load(part: bytes) -> np.ndarray:
-    return np.load(io.BytesIO(part))
-
-
-def _vector_rows(key: str, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({key: ids, "features": arrays.to_vectors(vectors)})
+            from_users, to_movies, user_grams = self._refit_users(from_movies, grams)
+            solve = partial(self._models.solve, side=MOVIES, grams=user_grams)
+            from_movies, grams = self._settle(self._at_solvers(to_movies, MOVIES, solve))
+            both = map(Gram, user_grams + grams, self._models.n_ids)
+            yield Sweep((from_users, partial(from_movies.select, "*")), tuple(both))
+
+    def _refit_users(self, from_movies: DataFrame, grams: np.ndarray) -> tuple:
+        """What builds the users' letters, the sums for the movies, and the users' Gram so far."""
+        models = self._models
+        if not self.grid.users_in_place:
+            to_users = self._at_cells(from_movies, partial(models.add_up, side=USERS))
+            solve = partial(models.solve, side=USERS, grams=grams)
+            from_users, grams = self._settle(self._at_solvers(to_users, USERS, solve))
+            to_movies = self._at_cells(from_users, partial(models.add_up, side=MOVIES))
+            return partial(from_users.select, "*"), to_movies, grams
+        # The users' vectors are neither sent nor stored, and are solved again if they are wanted.
+        again = partial(self._at_cells, from_movies, partial(models.solve_in_place, grams=grams))
+        to_movies = self._at_cells(from_movies, partial(models.there_and_back, grams=grams))
+        if self.grid.n_solvers(MOVIES) > 1 or self.grid.n_cells > FAN_IN:
+            return again, *self._settle(to_movies)
+        # The tree has one level, and the only solver can be its root.
+        return again, to_movies, models.no_grams
+
+    def _opening(self) -> DataFrame:
+        """The letters that bring the cells their movies' first vectors."""
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                yield from write_letters(to_solvers(Cell.load(**row), MOVIES)).to_batches()
+
+        def give(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                ids, vectors = batch["movie_id"].to_numpy(), arrays.to_matrix(batch["features"])
+                rows = arrays.positions_of(batch["to"].to_numpy()).items()
+                letters = (Letter(to, VECTORS, ids[own], vectors[own]) for to, own in rows)
+                yield from write_letters(letters).to_batches()
+
+        given = self._start.select("movie_id", "features", self.grid.solver(MOVIES).alias("to"))
+        letters = self.cells.mapInArrow(ask, LETTERS).union(given.mapInArrow(give, LETTERS))
+        return self._at_solvers(letters, MOVIES, self._models.start)
+
+    def _at_cells(self, letters: DataFrame, step: Callable) -> DataFrame:
+        def run(cells: pa.Table, received: pa.Table) -> pa.Table:
+            (cell,) = cells.to_pylist()
+            return write_letters(step(Cell.load(**cell), read_letters(received.to_batches())))
+
+        addressed = letters.where("to >= 0").groupBy("to")
+        return self.cells.groupBy("address").cogroup(addressed).applyInArrow(run, LETTERS)
+
+    def _at_solvers(self, letters: DataFrame, side: int, step: Callable) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if received := read_letters(batches):
+                yield from write_letters(step(received)).to_batches()
+
+        return letters.repartitionById(self.grid.n_solvers(side), "to").mapInArrow(run, LETTERS)
+
+    def _settle(self, letters: DataFrame) -> tuple[DataFrame, np.ndarray]:
+        """Checkpoint letters, and take the Gram shares out of them as their sum."""
+        n_places, zeros = max(map(self.grid.n_solvers, (USERS, MOVIES))), self._models.no_grams
+        at_hand = f"collect_list(if(to = {GRAMS} AND sender < {FAN_IN}, (sender, share), NULL))"
+        letters, shares = checkpoint_with(letters, at_hand)
+        if n_places <= FAN_IN:
+            total = root_sum(shares)
+        else:
+            shares = letters.where(f"to = {GRAMS}").selectExpr("sender AS place", "share")
+            total = tree_sum(shares, n_places)
+        return letters.where(f"to <> {GRAMS}"), (zeros.ravel() + total).reshape(zeros.shape)
+
+
+def _count_ratings(ratings: DataFrame, key: str) -> tuple:
+    """Each id's ``n`` ratings; the number of ids; the highest and the total n; and the squares."""
+    counts = ratings.groupBy(key).agg(F.expr("count(*) n"), F.expr("sum(rating * rating) squares"))
+    totals = (f"coalesce({total}, 0)" for total in ("max(n)", "sum(n)", "sum(squares)"))
+    return checkpoint_with(counts, "count(*)", *totals)
+
+
+def _store_cells(ratings: DataFrame, grid: Grid, counts: Sequence[DataFrame]) -> DataFrame:
+    """(address, packed) of each cell with ratings. A side has fewer hot ids than stripes."""
+    addresses, hot_ids = evenly_spread_keys(ratings.sparkSession, grid.n_cells), [[], []]
+    for side in (USERS, MOVIES):
+        if grid.most_ratings[side] > (limit := grid.hot_above(side)):
+            hot_ids[side] = [row[0] for row in counts[side].where(f"n > {limit}").collect()]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.Table.from_batches(batches)
+            address = addresses[[rows["cell"][0].as_py()]]
+            yield pa.record_batch({"address": address, "packed": [pack_cell(rows)]})
+
+    solvers = grid.solver(USERS).alias("user_solver"), grid.solver(MOVIES).alias("movie_solver")
+    placed = ratings.select(*RATING, *solvers, grid.cell(hot_ids).alias("cell"))
+    cells = placed.repartitionById(grid.n_cells, "cell")
+    return bucketed(cells.mapInArrow(pack, "address int, packed binary"), "address", grid.n_cells)

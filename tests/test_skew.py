@@ -3,12 +3,12 @@
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tastemesh.functions import arrays, cells
-from tastemesh.operators import neighbours, partners, similarity, tiles
+from tastemesh.functions.letters import MOVIES, Cell
+from tastemesh.operators import signatures, similarity
 from tastemesh.operators.als import factorise
 from tastemesh.operators.factors import random_vectors
 from tastemesh.operators.keyed import broadcast_if_few, lookup, top_per_key
@@ -21,6 +21,7 @@ from tastemesh.operators.retrieval import top_movies
 from tastemesh.plans import inputs, profiling
 from tastemesh.sources.workspace import checkpoint
 from tests.conftest import given_tables
+from tests.support.crowds import crowd
 
 USERS = 6_000
 CIRCLE = 20
@@ -38,26 +39,6 @@ def ratings(spark):
     return checkpoint(pairs.selectExpr("*", "1D + pmod(hash(user_id, movie_id), 5) AS rating"))
 
 
-@pytest.fixture
-def tile_sizes(monkeypatch):
-    """The ratings in each tile, for each side given to ``map_tiles``, and the pairs compared."""
-    sizes = {}
-
-    def measuring(kernel, schema, **sides):
-        for name, side in sides.items():
-            if "movie_ids" in side.columns:
-                loads = side.groupBy(*tiles.TILE).agg(F.sum(F.size("movie_ids")))
-                sizes[name] = [row[-1] for row in loads.collect()]
-        if "partners" in sides:
-            a, b = (sides[name].groupBy(*tiles.TILE).count() for name in ("members", "partners"))
-            sizes["pairs"] = sum(row[2] * row[3] for row in a.join(b, list(tiles.TILE)).collect())
-        return tiles.map_tiles(kernel, schema, **sides)
-
-    for module in (similarity, neighbours):
-        monkeypatch.setattr(module, "map_tiles", measuring)
-    return sizes
-
-
 def executed_plan(rows) -> str:
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -82,16 +63,6 @@ def test_hits_bring_no_two_prolific_users_together(spark, configure):
     assert pairs == [(user, user + 1, HITS + 1) for user in range(0, 200, 2)]
 
 
-def crowd(spark, n_users: int, n_popular: int, rated: range) -> tuple:
-    """Users with five movies of their own and some of the popular ones, and who has which."""
-    rng = np.random.default_rng(n_users)
-    chosen = rng.random((n_users, n_popular)).argsort(axis=1) < rng.choice(rated, (n_users, 1))
-    user, movie = np.nonzero(chosen)
-    own = np.arange(5 * n_users)
-    cells = pa.table([np.append(user, own // 5), np.append(movie, -1 - own)], PAIR)
-    return checkpoint(spark.createDataFrame(cells).withColumn("rating", F.lit(3.0))), chosen
-
-
 def test_users_with_ten_of_a_hundred_popular_movies_are_not_all_compared(spark, tile_sizes):
     compared = []
     for n_users in (4_000, 16_000):
@@ -103,7 +74,7 @@ def test_users_with_ten_of_a_hundred_popular_movies_are_not_all_compared(spark,
 
 @pytest.mark.parametrize("miss_rate, found", [(0, 1), (0.05, 0.95)])
 def test_signatures_lose_no_pair(spark, monkeypatch, miss_rate, found):
-    monkeypatch.setattr(partners, "_PROBERS_PER_SIGNATURE", 4)
+    monkeypatch.setattr(signatures, "TESTS_PER_SIGNATURE", 4)
     ratings, chosen = crowd(spark, 900, 24, range(10, 14))
     overlaps = np.triu(chosen.astype(int) @ chosen.T, 1)
     expected = {(a, b, overlaps[a, b]) for a, b in np.argwhere(overlaps >= 10)}
@@ -152,13 +123,12 @@ def test_the_exact_search_scores_far_from_all_cells_as_both_sides_grow(spark, me
 
 def test_training_moves_only_touched_movies_and_splits_a_prolific_user(spark, ratings, configure):
     configure({"spark.tastemesh.tile_rows": 3_000})
-    start = random_vectors(ratings.select("movie_id").distinct(), 2)
-    sweep = next(RatingBlocks(ratings, start, [AllCells(2)]).sweeps())
-    sizes = sweep.to_users.selectExpr("sender", "length(parts[2]) AS vectors", "parts")
-    blocks = sizes.where("sender < 0").selectExpr("count(*)", "max(length(parts[5])) / 8").first()
-    assert blocks[1] < 1.5 * 3_000
-    sent = sizes.where("sender >= 0").agg(F.sum("vectors")).first()[0] / (2 * 8)
-    assert sent < 0.5 * blocks[0] * start.count()
+    blocks = RatingBlocks(ratings, lambda ids: random_vectors(ids, 2), [AllCells(2)])
+    loads = [len(Cell.load(*row).ratings) for row in blocks.cells.collect()]
+    assert max(loads) < 1.5 * 3_000
+    to_cells = next(blocks.sweeps()).letters[MOVIES]().where("to >= 0")
+    sent = to_cells.agg(F.sum(F.length("rows"))).first()[0] / (2 * 8)
+    assert sent < 0.5 * len(loads) * ratings.select("movie_id").distinct().count()
 
 
 def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark, configure):
