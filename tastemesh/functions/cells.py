@@ -6,16 +6,23 @@ starts in the cell that promises most, and then enters only cells that could bea
 """
 
 import math
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from tastemesh.functions import arrays
-from tastemesh.settings import RANKING_DECIMALS
+from tastemesh.settings import RANKING_DECIMALS, SEED
 
 # A movie that could still tie after rounding must be tried, since it may have the lower id.
 TIE_MARGIN = 2 * 10.0**-RANKING_DECIMALS
 
+# An audit tries these reaches in turn on so many users. It passes one that is too short with at
+# most this chance.
+AUDITED_REACHES = (0.75, 0.85, 0.95)
+AUDITED_USERS = 300
+AUDIT_DOUBT = 0.01
+
 _LIKELY_REACH = 0.5
 _BOUND_MARGIN = 1e-9
 _THINNEST_AXIS = 1e-4
@@ -74,7 +81,7 @@ class Search:
     """The ``n`` best rows of ``y`` for each row of ``x``; the lower row wins a tie.
 
     A merit is the dot product, less the ``penalty`` at the ``rated`` (rows, columns). ``reach`` is
-    explained at ``Outline.bounds``.
+    explained at ``Outline.bounds``. ``whole`` is the cell of all of ``y``, if it is already built.
 
     Attributes:
         merits, columns: each user's picks, best first. An empty place has the merit minus infinity.
@@ -89,6 +96,7 @@ class Search:
         n: int,
         penalty: float = math.inf,
         reach: float = 1.0,
+        whole: Cell | None = None,
     ):
         self._x, self._y, self._penalty, self._reach = x, y, penalty, reach
         by_column = np.argsort(rated[1], kind="stable")
@@ -99,7 +107,7 @@ class Search:
         self.n_scores = self.n_bounds = 0
 
         self._start = np.zeros(len(x), dtype=np.intp)
-        whole, everyone = Cell.of(y, np.arange(len(y))), np.arange(len(x))
+        whole, everyone = whole or Cell.of(y, np.arange(len(y))), np.arange(len(x))
         self._descend(whole, everyone)
         self._explore(whole, everyone)
 
@@ -140,6 +148,31 @@ class Search:
             self.merits[at], self.columns[at] = best
 
 
+def audited_search(x, y, rated, n: int, penalty: float = math.inf, recall: float = 1.0) -> Search:
+    """A ``Search`` at the shortest reach that is shown to find the share ``recall`` of the picks.
+
+    A random sample of the users is searched both ways. If no reach passes, or the users are too few
+    for sampling to save anything, the search is exact.
+    """
+    whole = Cell.of(y, np.arange(len(y)))
+    if recall < 1 and len(x) > 2 * AUDITED_USERS:
+        sample = np.sort(np.random.default_rng(SEED).choice(len(x), AUDITED_USERS, replace=False))
+        row, drawn = arrays.locate(sample, rated[0])
+        trial = partial(Search, x[sample], y, (row[drawn], rated[1][drawn]), n, penalty, whole=whole)
+        floors = trial().merits[:, -1:]
+        for reach in AUDITED_REACHES:
+            if _surely_above(recall, np.mean(trial(reach).merits >= floors - TIE_MARGIN)):
+                return Search(x, y, rated, n, penalty, reach, whole)
+    return Search(x, y, rated, n, penalty, whole=whole)
+
+
+def _surely_above(wanted: float, found: float) -> bool:
+    """Whether a sample's mean share rules out a true one below ``wanted`` (Hoeffding, 1963)."""
+    outcomes = (found, wanted), (1 - found, 1 - wanted)
+    divergence = sum(p * math.log(p / q) for p, q in outcomes if p)
+    return found > wanted and math.exp(-AUDITED_USERS * divergence) <= AUDIT_DOUBT
+
+
 def most_promising(users: np.ndarray, outlines: list[Outline]) -> np.ndarray:
     """For each user, the number of the outline in which a high score is likeliest."""
     choice, best = np.zeros(len(users), np.intp), np.full(len(users), -np.inf)

@@ -34,7 +34,7 @@ def top_movies(
     rated: DataFrame,
     n: int = LIST_LENGTH,
     penalty: float = math.inf,
-    reach: float = 1.0,
+    recall: float = 1.0,
 ) -> DataFrame:
     """(user_id, rank, movie_id, score): each user's ``n`` best movies.
 
@@ -42,10 +42,13 @@ def top_movies(
         users, movies: valid vectors of one rank.
         rated: (user_id, movie_id) pairs that are ranked ``penalty`` lower. By default that excludes
             them. The returned score never carries the penalty.
-        reach: below 1, the search may miss a few; see ``cells.Outline.bounds``.
+        recall: below 1, the search of a user's most promising shard may miss the rest of that
+            shard's best; see ``cells.audited_search``. No other shard loses anything.
     """
+    if not 0 < recall <= 1:
+        raise ValueError("recall must be above 0 and at most 1")
     shard_size = Limits.of(users.sparkSession).tile_vectors
-    search = partial(search_blocks, n=n, penalty=penalty, reach=reach)
+    search = partial(search_blocks, n=n, penalty=penalty, recall=recall)
     movies, n_movies = checkpoint_with(movies.selectExpr("*", "0L AS block"), "count(*)")
     if n_movies <= shard_size:
         return rank_picks(search(users.selectExpr("*", "0L AS block"), movies, rated), n)
@@ -53,7 +56,7 @@ def top_movies(
     shards, rated = _Shards(movies, n_movies, shard_size), checkpoint(rated.select(PAIR))
     users = checkpoint(shards.first_stop(users))
     first = checkpoint(search(users, shards.movies, rated))
-    rest = search(shards.further_stops(users, first, n, reach), shards.movies, rated)
+    rest = search(shards.further_stops(users, first, n), shards.movies, rated, recall=1.0)
     return rank_picks(first.unionByName(rest), n)
 
 
@@ -84,7 +87,7 @@ def search_blocks(
 ) -> DataFrame:
     """Each user's best movies within each ``block`` that the user was sent to.
 
-    A block's movies must fit a tile. ``merit`` and the settings are those of ``cells.Search``.
+    A block's movies must fit a tile. For ``merit`` and the settings, see ``cells.audited_search``.
     """
     return _map_blocks(partial(_pick_best, n=n, **settings), _PICKS, users, movies, rated)
 
@@ -125,14 +128,14 @@ class _Shards:
 
         return users.withColumn("block", best("features"))
 
-    def further_stops(self, users: DataFrame, picks: DataFrame, n: int, reach: float) -> DataFrame:
+    def further_stops(self, users: DataFrame, picks: DataFrame, n: int) -> DataFrame:
         """Copy each user to the other blocks that could improve on the picks of their first."""
         blocks, outlines = self._blocks, self._outlines
 
         @F.arrow_udf("array<long>")
         def hopeful(features: pa.Array, floors: pa.Array) -> pa.Array:
             x, needed = arrays.to_matrix(features), floors.to_numpy() - cells.TIE_MARGIN
-            could_win = [outline.bounds(x, reach) >= needed for outline in outlines]
+            could_win = [outline.bounds(x) >= needed for outline in outlines]
             row, shard = np.nonzero(np.transpose(could_win))
             return arrays.to_lists(row, len(x), blocks[shard])
 
@@ -204,10 +207,10 @@ def _score_cells(users, movies):
 def _pick_best(users, movies, **settings):
     if not len(users) or not len(movies):
         return
-    movies = movies.sort_by("movie_id")
+    users, movies = users.sort_by("user_id"), movies.sort_by("movie_id")
     movie_ids = movies["movie_id"].to_numpy()
     x, y = arrays.to_matrix(users["features"]), arrays.to_matrix(movies["features"])
-    found = cells.Search(x, y, _rated_cells(users, movie_ids), **settings)
+    found = cells.audited_search(x, y, _rated_cells(users, movie_ids), **settings)
     row, place = np.nonzero(found.merits > -np.inf)
     column = found.columns[row, place]
     score = np.einsum("ij,ij->i", x[row], y[column])

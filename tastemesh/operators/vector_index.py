@@ -1,8 +1,8 @@
 """Approximate search among movie vectors, for catalogues too large to score in full.
 
 It is the search of ``retrieval`` on the same cells of all movies, at every size. The cells' bounds
-are drawn tighter than is certain, so each user stops sooner. A list that is not yet full prunes
-nothing, so it always fills up.
+are drawn tighter than is certain, so each user stops sooner; how much tighter, each task finds out
+by an audit against the exact search. A list that is not yet full prunes nothing, so it fills up.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,8 +13,8 @@ from tastemesh.operators.retrieval import top_movies
 from tastemesh.settings import LIST_LENGTH, RANK
 from tastemesh.sources.workspace import checkpoint
 
-# The share of its size to which each cell's ellipsoid is shrunk; 1 is the exact search.
-REACH = 0.75
+# The least share of the exact search's rows to find.
+RECALL = 0.9
 
 
 def approx_top_movies(
@@ -22,10 +22,10 @@ def approx_top_movies(
     movies: DataFrame,
     excluded: DataFrame,
     n: int = LIST_LENGTH,
-    reach: float = REACH,
+    recall: float = RECALL,
 ) -> DataFrame:
     """Like ``retrieval.top_movies``, finding nearly all of its rows. Scores are exact."""
-    return top_movies(users, movies, excluded, n, reach=reach)
+    return top_movies(users, movies, excluded, n, recall=recall)
 
 
 def approx_similar_vectors(movies: DataFrame, n: int = LIST_LENGTH, rank: int = RANK) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tastemesh.functions import cells
 from tastemesh.operators.ratings import RATING
 from tastemesh.operators.similarity import Comparison, list_entries
 from tastemesh.operators.tuning import estimated_error_curve
@@ -91,6 +92,29 @@ def test_the_index_keeps_its_bound_on_small_catalogues(spark, tmp_path, n_movies
     _check_recommendations(spark, write_folder(tmp_path, **tables))
 
 
+@pytest.mark.parametrize("shard_size", [131_072, 8_000])
+def test_the_index_widens_its_search_where_the_best_movies_lie_in_corners(
+    spark, tmp_path, configure, shard_size
+):
+    configure({"spark.tastemesh.tile_vectors": shard_size})
+    tables = zip(("user_vectors", "movie_vectors"), _users_and_a_cube_of_movies())
+    tables = {name: list(enumerate(rows.tolist())) for name, rows in tables}
+    _check_recommendations(spark, write_folder(tmp_path, **tables))
+
+
+def test_an_audit_shortens_the_reach_only_where_that_is_safe():
+    def share_found(search, exact) -> float:
+        return np.mean(search.merits >= exact.merits[:, -1:] - 1e-9)
+
+    (x, cube), nothing = _users_and_a_cube_of_movies(), (np.zeros(0, int), np.zeros(0, int))
+    exact = cells.Search(x, cube, nothing, 5)
+    assert share_found(cells.Search(x, cube, nothing, 5, reach=0.75), exact) < 0.9
+    assert share_found(cells.audited_search(x, cube, nothing, 5, recall=0.9), exact) >= 0.9
+    cloud = np.random.default_rng(1).normal(size=(3_000, 15))
+    exact, audited = (cells.audited_search(x, cloud, nothing, 5, recall=r) for r in (1, 0.9))
+    assert share_found(audited, exact) >= 0.9 and audited.n_scores < 0.8 * exact.n_scores
+
+
 def test_index_copes_with_shapeless_vectors_copies_and_users_who_saw_nearly_all(
     spark, tmp_path, configure
 ):
@@ -183,6 +207,12 @@ def test_blend_shares_weight_between_equal_inputs(spark, tmp_path):
     assert weights["neighbours"] == pytest.approx(weights["user_mean"])
 
 
+def _users_and_a_cube_of_movies() -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(0)
+    axes = np.linalg.qr(rng.normal(size=(15, 15)))[0][:3]
+    return rng.normal(size=(1_000, 15)), rng.uniform(-1, 1, (20_000, 3)) @ axes
+
+
 def _check_recommendations(spark, data_dir: str) -> None:
     (users, x), (movies, y) = read_vectors(data_dir, "user"), read_vectors(data_dir, "movie")
     matrix = Matrix.of(read_cells(data_dir), users, movies)
