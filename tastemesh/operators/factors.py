@@ -119,6 +119,11 @@ def solve_sums(rows: DataFrame, loss: Loss, gram: Gram) -> DataFrame:
     return rows.withColumn("features", solve("sums")).drop("sums")
 
 
+def pulls(fixed: DataFrame, loss: AllCells, gram: Gram) -> DataFrame:
+    """For each fixed vector, as ``features``, what one star given to it adds to a fitted vector."""
+    return solve_sums(fixed.withColumnRenamed("features", "sums"), loss, gram)
+
+
 def score_pairs(
     pairs: DataFrame, users: DataFrame, movies: DataFrame, rank: int = RANK
 ) -> DataFrame:

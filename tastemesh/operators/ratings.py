@@ -12,6 +12,7 @@ from tastemesh.sources.workspace import checkpoint
 
 PAIR = ["user_id", "movie_id"]
 RATING = [*PAIR, "rating"]
+CHANGE_ORDER = ["changed_at", "change_id"]
 
 
 def has_ids() -> Column:
@@ -46,7 +47,7 @@ def new_ratings(changes: DataFrame) -> DataFrame:
 
 def last_changes(changes: DataFrame) -> DataFrame:
     """The valid change that decides each pair: the latest, then the one with the highest id."""
-    return last_per_key(valid_changes(changes), PAIR, ["changed_at", "change_id"])
+    return last_per_key(valid_changes(changes), PAIR, CHANGE_ORDER)
 
 
 def apply_changes(ratings: DataFrame, changes: DataFrame) -> DataFrame:

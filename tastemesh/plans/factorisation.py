@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tastemesh.functions.columns import is_rated
 from tastemesh.jobs import matrix_reports, training
 from tastemesh.operators.als import Fit, factorise, factorise_many
+from tastemesh.operators.attribution import recommend_with_reasons
 from tastemesh.operators.factors import both_sides, factor_rows
 from tastemesh.operators.losses import AllCells
 from tastemesh.operators.metrics import liked, ranking_quality
@@ -85,6 +86,16 @@ def als_unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_titles(lists, inputs.titles(spark, data_dir))
 
 
+def als_explanation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of a user's five unrated titles, the three own ratings that lead to it most."""
+    reasons = recommend_with_reasons(inputs.shared_ratings(spark, data_dir))
+    titles = checkpoint(inputs.titles(spark, data_dir))
+    reasons = attach_titles(reasons, titles, "reason_movie_id")
+    reasons = attach_titles(reasons.withColumnRenamed("title", "reason_title"), titles)
+    listed = "user_id", "rank", "reason_no", "movie_id", "title", "score"
+    return reasons.select(*listed, "reason_movie_id", "reason_title", "rating", "contribution")
+
+
 def als_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision of the factorisation's five unseen movies, on the neighbour model's hold-out."""
     train, validation = inputs.split(spark, data_dir)

@@ -7,6 +7,7 @@ from tastemesh.operators import factors
 from tastemesh.operators.clustering import cluster_users
 from tastemesh.operators.keyed import stack_labelled
 from tastemesh.operators.ratings import usable_ratings
+from tastemesh.operators.replay import replay_requests
 from tastemesh.operators.vector_index import approx_similar_vectors, approx_top_movies
 from tastemesh.plans import inputs
 from tastemesh.sources.tables import read_table
@@ -53,6 +54,13 @@ def best_movie_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix_reports.report_best_movies(*inputs.vectors(spark, data_dir), ratings, output)
 
 
+def request_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's score from what its user had rated by then, beside one never refreshed."""
+    requests, changes = (read_table(spark, data_dir, t) for t in ("score_requests", "rating_changes"))
+    movies = inputs.movie_vectors(spark, data_dir)
+    return replay_requests(requests, inputs.ratings(spark, data_dir), changes, movies)
+
+
 def approx_factor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five high-scoring unseen movies for each user, without scoring the whole catalogue."""
     seen = usable_ratings(read_table(spark, data_dir, "ratings"))

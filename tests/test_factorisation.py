@@ -79,6 +79,23 @@ def test_unseen_recommendations(spark, data_dir):
     assert_same_rows(factorisation.als_unseen_recommendations(spark, data_dir), expected)
 
 
+def test_explanations(spark, data_dir):
+    matrix, expected = Matrix.of(read_cells(data_dir)), []
+    titles = dict(rows_of(run_sql(data_dir, "SELECT movie_id, title FROM movies ORDER BY entry_no")))
+    (_, before), (x, y) = islice(matrix.iterations(), 8, 10)
+    effects = solve(np.eye(len(before)), before) @ y.T
+    for user, rank, movie, score in matrix.top_unseen(x, y):
+        row = matrix.users.index(user)
+        shares = matrix.values[row] * effects[:, matrix.movies.index(movie)]
+        assert shares.sum() == pytest.approx(score, abs=1e-9)
+        rated = sorted(np.flatnonzero(matrix.present[row]), key=lambda c: -round(shares[c], 9))
+        for no, column in enumerate(rated[:3], 1):
+            reason = matrix.movies[column]
+            figures = reason, titles.get(reason), matrix.values[row, column], shares[column]
+            expected.append((user, rank, no, movie, titles.get(movie), score, *figures))
+    assert_same_rows(factorisation.als_explanation_job(spark, data_dir), expected)
+
+
 def test_ranking_quality(spark, data_dir):
     matrix = Matrix.of(read_cells(data_dir, "train"))
     listed = {(user, movie) for user, _, movie, _ in matrix.top_unseen(*matrix.fit())}
