@@ -102,7 +102,7 @@ def unpack_histories(histories: DataFrame) -> DataFrame:
         "movie_id",
         "rating_values[place] AS rating",
         "audiences[place] AS audience",
-        "size(rating_values) - place - 1 AS more_popular",
+        "size(audiences) - place - 1 AS more_popular",
     )
 
 
