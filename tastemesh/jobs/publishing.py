@@ -1,12 +1,16 @@
 """Storing the neighbour model or the similarity table, and keeping either up to date.
 
-Both are stored with the ratings, means and histories that they came from, and with their
-parameters. A refresh reads nothing else, and writes only what its changes affect. The same changes
-a second time do nothing, so a refresh can be retried. A later refresh overrides an earlier one.
+Both are stored as plain Parquet tables, with the ratings, means and histories that they came from
+and with their parameters. A refresh reads nothing else. It computes only what its changes affect,
+and writes a new version into which all other rows are copied.
+
+Each pair's last change is stored too. Changes may therefore come in any order, and those that are
+no news do nothing, so a refresh can be retried.
 """
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +21,11 @@ from tastemesh.operators.keyed import checkpoint_for_lookups, fingerprint, looku
 from tastemesh.operators.neighbours import NeighbourModel
 from tastemesh.operators.ratings import PAIR, RATING, apply_changes, last_changes, rating_means
 from tastemesh.operators.similarity import Comparison, both_directions, list_entries
+from tastemesh.parallel import side_by_side
 from tastemesh.settings import MIN_OVERLAP, NEIGHBOURS
-from tastemesh.sources.patches import PatchedTables, replace_users
-from tastemesh.sources.workspace import checkpoint
+from tastemesh.sources.tables import SCHEMAS, small_table
+from tastemesh.sources.versions import VersionedFolder
+from tastemesh.sources.workspace import checkpoint, checkpoint_with
 
 _ENDS = ["user_a", "user_b"]
 
@@ -36,15 +42,19 @@ def publish_model(
     Raises:
         ValueError: if a user and movie occur more than once.
     """
-    _publish(ratings, output, "neighbours", lambda c: c.neighbour_lists(k), min_overlap, k)
+
+    def build(comparison: Comparison) -> DataFrame:
+        return _unchanged_lists(comparison.neighbour_lists(k))
+
+    _publish(ratings, output, "neighbours", build, min_overlap, k)
     return load_model(ratings.sparkSession, output)
 
 
 def load_model(spark: SparkSession, output: str, k: int | None = None) -> NeighbourModel:
     """The newest complete model, with as many neighbours as it was published with, or ``k``."""
-    store = PatchedTables(spark, output)
-    tables = map(store.read, ("means", "histories", "neighbours"))
-    model = NeighbourModel(*tables, store.notes()["k"])
+    version = _Version(spark, output)
+    means, histories, lists = map(version.read, ("means", "histories", "neighbours"))
+    model = NeighbourModel(means, histories, lists.drop("previous_ids"), version.notes["k"])
     return model.nearest(k) if k else model
 
 
@@ -55,27 +65,14 @@ def refresh_model(changes: DataFrame, output: str) -> DataFrame:
     user could now enter. Returns the stored model's ``neighbours``, with each ``neighbour_mean``
     and the ``previous_rank`` that they had in that list, if any.
     """
-    store = PatchedTables(changes.sparkSession, output)
-    k = store.notes()["k"]
-
-    def redo(changed: Comparison) -> tuple[DataFrame, DataFrame]:
-        lists = store.read("neighbours")
-        holding = lookup(list_entries(lists), changed.users.toDF("neighbour_id"), "neighbour_id")
-        weakest = ranking_key(F.get("similarities", k - 1)).alias("weakest")
-        offers = both_directions(changed.similarities()).withColumnRenamed("user_a", "user_id")
-        offers = offers.groupBy("user_id").agg(ranking_key(F.max("similarity")).alias("offer"))
-        offers = offers.join(lists.select("user_id", weakest), "user_id", "left")
-        reasons = changed.users, holding, offers.where("weakest IS NULL OR offer >= weakest")
-        affected = checkpoint_for_lookups(stack([r.select("user_id") for r in reasons]).distinct())
-        return affected, replace(changed, users=affected).neighbour_lists(k)
-
-    _refresh(store, changes, "neighbours", redo)
-    earlier = store.read("neighbours", earlier=True).selectExpr("user_id", "neighbour_ids AS old")
-    entries = list_entries(store.read("neighbours").join(earlier, "user_id", "left"), "old")
-    previous_rank = F.expr("int(nullif(array_position(old, neighbour_id), 0))")
-    means = store.read("means").selectExpr("user_id AS neighbour_id", "mean_rating neighbour_mean")
-    return lookup(entries.withColumn("previous_rank", previous_rank), means, "neighbour_id").select(
-        *entries.columns[1:], "neighbour_mean", "previous_rank"
+    version = _refresh(changes, output, "neighbours", _redo_lists)
+    entries = list_entries(version.read("neighbours"), "previous_ids")
+    place = "int(nullif(array_position(previous_ids, neighbour_id), 0))"
+    means = version.read("means").selectExpr("user_id AS neighbour_id", "mean_rating")
+    return lookup(entries, means, "neighbour_id").selectExpr(
+        *entries.columns[1:],
+        "mean_rating AS neighbour_mean",
+        f"if(previous_ids IS NULL, rank, {place}) AS previous_rank",
     )
 
 
@@ -83,19 +80,29 @@ def publish_similarities(
     ratings: DataFrame, output: str, min_overlap: int = MIN_OVERLAP
 ) -> DataFrame:
     """Store the similarity of every eligible pair of users, as ``publish_model`` stores lists."""
-    return _publish(ratings, output, "pairs", Comparison.similarities, min_overlap)
+    _publish(ratings, output, "pairs", lambda c: _unchanged_pairs(c.similarities()), min_overlap)
+    return _Version(ratings.sparkSession, output).read("pairs").drop("previous_similarity")
 
 
 def refresh_similarities(changes: DataFrame, output: str) -> DataFrame:
     """Bring published similarities up to date with changes, and return them.
 
-    Only pairs with a changed user are computed and written again. The result also has each pair's
+    Only pairs with a changed user are computed again. The result also has each pair's
     ``previous_similarity``, null for a pair that has just become eligible.
     """
-    store = PatchedTables(changes.sparkSession, output)
-    _refresh(store, changes, "pairs", lambda changed: (changed.users, changed.similarities()))
-    earlier = store.read("pairs", earlier=True).selectExpr(*_ENDS, "similarity previous_similarity")
-    return store.read("pairs").join(earlier, _ENDS, "left")
+    return _refresh(changes, output, "pairs", _redo_pairs).read("pairs")
+
+
+class _Version:
+    """The newest complete version of an output: its ``notes`` and its tables."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        versions = VersionedFolder(spark, output)
+        self._spark, self._folder = spark, versions.latest()
+        self.notes = versions.notes(self._folder)
+
+    def read(self, name: str) -> DataFrame:
+        return VersionedFolder(self._spark, f"{self._folder}/{name}").read_table()
 
 
 def _publish(
@@ -105,33 +112,83 @@ def _publish(
     build: Callable[[Comparison], DataFrame],
     min_overlap: int,
     k: int | None = None,
-) -> DataFrame:
-    ratings = ratings.select(RATING)
+) -> None:
+    spark, ratings = ratings.sparkSession, ratings.select(RATING)
     if repeated := ratings.groupBy(PAIR).count().where("count > 1").count():
         raise ValueError(f"{repeated} user and movie pairs are rated more than once")
-    store, attempt = PatchedTables(ratings.sparkSession, output), fingerprint(ratings)
-    notes = {"k": k, "min_overlap": min_overlap, "applied": []}
-    with store.publishing(f"{attempt}-{k}-{min_overlap}", **notes) as stored:
+    attempt, notes = f"{fingerprint(ratings)}-{k}-{min_overlap}", dict(k=k, min_overlap=min_overlap)
+    with VersionedFolder(spark, output).writing(attempt=attempt, notes=notes) as folder:
+
+        def stored(table_name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+            table = VersionedFolder(spark, f"{folder}/{table_name}")
+            return table.read_table() if table.versions() else table.write_table(rows())
+
+        stored("changes", lambda: small_table(spark, [], SCHEMAS["rating_changes"]))
         ratings = stored("ratings", lambda: ratings)
         means = stored("means", lambda: rating_means(ratings))
         order = stored("audiences", lambda: count_audiences(ratings, means, min_overlap))
         histories = stored("histories", lambda: pack_histories(ratings, means, min_overlap, order))
-        return stored(name, lambda: build(Comparison(histories, min_overlap)))
+        stored(name, lambda: build(Comparison(histories, min_overlap)))
 
 
 def _refresh(
-    store: PatchedTables, changes: DataFrame, name: str, redo: Callable[[Comparison], tuple]
-) -> None:
-    """Patch the changed users' inputs, and the named table as ``redo`` of their comparison says."""
-    notes, changes = store.notes(), checkpoint(last_changes(changes))
-    mark = fingerprint(changes.select(*RATING, "is_delete", "change_id"))
-    if mark in notes["applied"]:
-        return
-    users = checkpoint_for_lookups(changes.select("user_id").distinct())
-    ratings = checkpoint(apply_changes(lookup(store.read("ratings"), users, "user_id"), changes))
-    means, order = checkpoint(rating_means(ratings)), store.read("audiences")
-    packed = checkpoint(pack_histories(ratings, means, notes["min_overlap"], order))
-    everyone = replace_users(store.read("histories"), users, packed)
-    patch = {"ratings": (users, ratings), "means": (users, means), "histories": (users, packed)}
-    patch[name] = redo(Comparison(everyone, notes["min_overlap"], users))
-    store.patch(patch, applied=[*notes["applied"], mark])
+    changes: DataFrame, output: str, name: str, redo: Callable[[_Version, Comparison], DataFrame]
+) -> _Version:
+    """Write the next version, with the named table as ``redo`` makes it for the changed users."""
+    spark, old = changes.sparkSession, _Version(changes.sparkSession, output)
+    known, min_overlap = old.read("changes"), old.notes["min_overlap"]
+    deciding = checkpoint(last_changes(known.unionByName(changes.select(known.columns))))
+    news, n_news = checkpoint_with(deciding.subtract(known), "count(*)")
+    if not n_news:
+        return old
+
+    users, order = checkpoint_for_lookups(news.select("user_id").distinct()), old.read("audiences")
+    ratings = checkpoint(apply_changes(lookup(old.read("ratings"), users, "user_id"), news))
+    means = checkpoint(rating_means(ratings))
+    histories = checkpoint(pack_histories(ratings, means, min_overlap, order))
+    tables = {"changes": deciding, "audiences": order}
+    for table, rows in {"ratings": ratings, "means": means, "histories": histories}.items():
+        tables[table] = rows.unionByName(_without(old.read(table), users, "user_id"))
+    tables[name] = redo(old, Comparison(tables["histories"], min_overlap, users))
+
+    with VersionedFolder(spark, output).writing(notes=old.notes) as folder:
+        homes = ((VersionedFolder(spark, f"{folder}/{table}"), tables[table]) for table in tables)
+        side_by_side(spark, *(partial(home.write_table, rows) for home, rows in homes))
+    return _Version(spark, output)
+
+
+def _redo_lists(old: _Version, changed: Comparison) -> DataFrame:
+    lists, k = old.read("neighbours"), old.notes["k"]
+    holding = lookup(list_entries(lists), changed.users.toDF("neighbour_id"), "neighbour_id")
+    weakest = ranking_key(F.get("similarities", k - 1)).alias("weakest")
+    offers = both_directions(changed.similarities()).withColumnRenamed("user_a", "user_id")
+    offers = offers.groupBy("user_id").agg(ranking_key(F.max("similarity")).alias("offer"))
+    offers = offers.join(lists.select("user_id", weakest), "user_id", "left")
+    reasons = changed.users, holding, offers.where("weakest IS NULL OR offer >= weakest")
+    affected = checkpoint_for_lookups(stack([r.select("user_id") for r in reasons]).distinct())
+
+    previous = lookup(lists, affected, "user_id").selectExpr("user_id", "neighbour_ids previous_ids")
+    redone = replace(changed, users=affected).neighbour_lists(k).join(previous, "user_id", "left")
+    return _unchanged_lists(_without(lists, affected, "user_id")).unionByName(redone)
+
+
+def _redo_pairs(old: _Version, changed: Comparison) -> DataFrame:
+    pairs, users = _unchanged_pairs(old.read("pairs")), changed.users
+    rest = _without(pairs, users, "user_a")
+    touched = (lookup(rows, users.toDF(end), end) for rows, end in zip((pairs, rest), _ENDS))
+    previous = stack(list(touched)).select(*_ENDS, "previous_similarity")
+    redone = changed.similarities().join(previous, _ENDS, "left")
+    return redone.unionByName(_without(rest, users, "user_b"))
+
+
+def _without(rows: DataFrame, users: DataFrame, key: str) -> DataFrame:
+    return lookup(rows, users.toDF(key), key, "left_anti")
+
+
+def _unchanged_lists(lists: DataFrame) -> DataFrame:
+    """Only a list that the last refresh has redone keeps its ``previous_ids``."""
+    return lists.withColumn("previous_ids", F.lit(None).cast("array<long>"))
+
+
+def _unchanged_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("previous_similarity", F.col("similarity"))

@@ -43,7 +43,6 @@ class Limits:
         tile_rows: ratings, requests or links that one task holds in memory.
         tile_vectors: vectors of either side in one tile of a search.
         task_sum_bytes: largest array of sums that a training task holds.
-        bucket_rows: rows in one bucket of a table that takes upserts.
         broadcast_keys: most ids, each with a few numbers or one vector, that a join broadcasts.
     """
 
@@ -54,7 +53,6 @@ class Limits:
     tile_rows: int = 1_000_000
     tile_vectors: int = 131_072
     task_sum_bytes: int = 256 << 20
-    bucket_rows: int = 1_000_000
     broadcast_keys: int = 500_000
 
     @classmethod

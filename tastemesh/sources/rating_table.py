@@ -1,46 +1,69 @@
-"""The stored table of current ratings, kept up to date by the feed of changes."""
+"""Stored current ratings, kept up to date by the feed of changes.
 
-from pyspark.sql import DataFrame, SparkSession
+Changes may come in any order and any number of times. A withdrawal is remembered, so that an older
+change that arrives later cannot revive the rating.
+"""
 
-from tastemesh.operators.keyed import last_per_key
-from tastemesh.operators.ratings import PAIR, RATING, dated_current_ratings, valid_changes
-from tastemesh.sources.upserts import UpsertTable
+from pyspark.sql import DataFrame, SparkSession
 
-_SCHEMA = (
-    "user_id long, movie_id long, rating double, rated_at timestamp, "
-    "from_feed boolean, change_id long, is_delete boolean"
+from tastemesh.operators.keyed import lookup
+from tastemesh.operators.ratings import (
+    CHANGE_ORDER,
+    PAIR,
+    RATING,
+    apply_changes,
+    current_ratings,
+    dated_current_ratings,
+    last_changes,
 )
-# Any change overrides the log. Among changes the later action wins, then the higher id.
-_ORDER = ("from_feed", "rated_at", "change_id")
+from tastemesh.sources.keyed_table import KeyedTable
+from tastemesh.sources.tables import SCHEMAS
+from tastemesh.sources.workspace import checkpoint
 
+_RATINGS = "user_id long, movie_id long, rating double"
 
-class RatingTable:
-    """Current ratings that accept changes in any order and any number of times.
 
-    A withdrawal stays in the table as a marker, so an older change that arrives later cannot revive
-    the rating.
-    """
+class RatingTable:
+    """One table of all current ratings, into which changes are merged now and then."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = UpsertTable(spark, path, _SCHEMA, PAIR, _ORDER)
+        origin = "from_feed boolean, rated_at timestamp, change_id long, is_delete boolean"
+        # Any change overrides the log. Among changes the later action wins, then the higher id.
+        order = "from_feed", "rated_at", "change_id"
+        self._table = KeyedTable(spark, path, f"{_RATINGS}, {origin}", PAIR, order)
 
     def seed(self, log: DataFrame) -> None:
         """Start from the current ratings of a log, unless the table was started before."""
-        self._table.seed(
-            dated_current_ratings(log).selectExpr(
-                "*", "false AS from_feed", "bigint(NULL) AS change_id", "false AS is_delete"
-            )
-        )
+        origin = "false AS from_feed", "bigint(NULL) AS change_id", "false AS is_delete"
+        self._table.seed(dated_current_ratings(log).selectExpr("*", *origin))
 
-    def merge(self, changes: DataFrame, batch_no: int | None = None) -> None:
+    def merge(self, changes: DataFrame) -> None:
         """Insert, correct and withdraw ratings. Changes that can do none of these are ignored."""
-        rows = valid_changes(changes).selectExpr("*", "changed_at AS rated_at", "true AS from_feed")
-        self._table.upsert(last_per_key(rows, PAIR, _ORDER), batch_no)
+        origin = "true AS from_feed", "changed_at AS rated_at"
+        self._table.upsert(last_changes(changes).selectExpr("*", *origin))
+
+    def read(self) -> DataFrame:
+        """(user_id, movie_id, rating, rated_at)."""
+        return self._table.read().where("NOT is_delete").select(*RATING, "rated_at")
+
+
+class FollowedRatings:
+    """What a stream of changes keeps: a log's ratings, written once, and each pair's last change."""
+
+    def __init__(self, log: DataFrame, output: str):
+        spark, schema = log.sparkSession, SCHEMAS["rating_changes"]
+        self._changes = KeyedTable(spark, f"{output}/changes", schema, PAIR, CHANGE_ORDER)
+        table = KeyedTable(spark, f"{output}/ratings", _RATINGS, PAIR)
+        table.seed(current_ratings(log))
+        self.at_start = table.read()
 
-    def changed(self, batch_no: int, key: str) -> DataFrame:
-        """The distinct users, or movies, that a merged batch named."""
-        return self._table.batch(batch_no).select(key).distinct()
+    def follow(self, changes: DataFrame, batch_no: int) -> DataFrame:
+        """Take in a batch of changes, and return the (user_id, movie_id) that it names."""
+        changes = checkpoint(last_changes(changes))
+        self._changes.upsert(changes, batch_no)
+        return changes.select(PAIR)
 
-    def read(self, users: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """(user_id, movie_id, rating, rated_at); see ``UpsertTable.read``."""
-        return self._table.read(before, users).where("NOT is_delete").select(*RATING, "rated_at")
+    def of(self, users: DataFrame, before: int | None = None) -> DataFrame:
+        """Some users' ratings as they are, or as the batch ``before`` found them."""
+        tables = self.at_start, self._changes.read(before)
+        return apply_changes(*(lookup(rows, users, "user_id", "left_semi") for rows in tables))

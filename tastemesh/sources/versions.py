@@ -49,11 +49,6 @@ class VersionedFolder:
         with closing(self._files.open(path)) as file:
             return json.loads(file.readAllBytes())
 
-    def subfolders(self, folder: str) -> list[str]:
-        """The names of the folders within a version."""
-        entries = self._files.listStatus(self._path(folder))
-        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
-
     @contextmanager
     def writing(
         self, number: int | None = None, attempt: str | None = None, notes: dict | None = None

@@ -17,11 +17,13 @@ from tastemesh.operators.factors import (
     solve_sums,
     vectors_for,
 )
+from tastemesh.operators.keyed import checkpoint_for_lookups
 from tastemesh.operators.losses import AllCells, Gram
 from tastemesh.operators.ratings import PAIR
-from tastemesh.sources.rating_table import RatingTable
+from tastemesh.sources.keyed_table import KeyedTable
+from tastemesh.sources.rating_table import FollowedRatings
 from tastemesh.sources.tables import SCHEMAS, small_table
-from tastemesh.sources.upserts import UpsertTable
+from tastemesh.sources.workspace import checkpoint
 from tastemesh.streaming.runner import run_batches
 
 _GRAM_ROWS = "row_no int, n_vectors long, entries array<double>"
@@ -36,16 +38,12 @@ def fold_in_users(
     loss: AllCells = AllCells(),
 ) -> DataFrame:
     """Refit a user's vector whenever their ratings change, with the movie vectors held fixed."""
-    spark = log.sparkSession
-    ratings = RatingTable(spark, f"{output}/ratings")
-    vectors = _vector_table(spark, output, "user")
-    ratings.seed(log)
-    gram = gram_of(movies, loss.rank)
+    ratings, gram = FollowedRatings(log, output), gram_of(movies, loss.rank)
+    vectors = _vector_table(log.sparkSession, output, "user")
 
     def update(rows: DataFrame, batch_no: int) -> None:
-        ratings.merge(rows, batch_no)
-        users = ratings.changed(batch_no, "user_id")
-        fitted = refit(ratings.read(users), movies, loss, gram)
+        users = ratings.follow(rows, batch_no).select("user_id").distinct()
+        fitted = refit(ratings.of(checkpoint_for_lookups(users)), movies, loss, gram)
         vectors.upsert(vectors_for(users, fitted, loss.rank), batch_no)
 
     run_batches(changes, update, output, every)
@@ -68,30 +66,29 @@ def train_online(
     learning rate to tune. New users and movies get a vector, and all others keep theirs.
 
     Each movie's sums and both Gram matrices are stored, and move by the difference that the batch
-    makes. A batch therefore reads its own users' ratings only, even if it touches a hit.
+    makes. A batch therefore sums its own users' ratings only, even if it touches a hit.
     """
-    spark = log.sparkSession
-    ratings = RatingTable(spark, f"{output}/ratings")
-    ratings.seed(log)
+    spark, ratings = log.sparkSession, FollowedRatings(log, output)
     user_side, movie_side = _Side(users, output, "user", loss), _Side(movies, output, "movie", loss)
-    sums = UpsertTable(spark, f"{output}/sums", "movie_id long, sums array<double>", ["movie_id"])
-    sums.seed(rating_sums(ratings.read(), users, loss))
+    sums = KeyedTable(spark, f"{output}/sums", "movie_id long, sums array<double>", ["movie_id"])
+    sums.seed(rating_sums(ratings.at_start, users, loss))
     total = array_of(f"sum(sums[{p}])" for p in range(loss.n_sums)).alias("sums")
 
     def update(rows: DataFrame, batch_no: int) -> None:
-        ratings.merge(rows, batch_no)
-        user_ids, movie_ids = (ratings.changed(batch_no, key) for key in PAIR)
-        withdrawn = ratings.read(user_ids, batch_no).withColumn("rating", -F.col("rating"))
-        given = ratings.read(user_ids)
-        rated = withdrawn.union(given).select("movie_id").distinct()
-        fixed = movie_side.table.read(batch_no, rated)
+        named = ratings.follow(rows, batch_no)
+        user_ids, movie_ids = (named.select(key).distinct() for key in PAIR)
+        changed = checkpoint_for_lookups(user_ids)
+        withdrawn = checkpoint(ratings.of(changed, batch_no).withColumn("rating", -F.col("rating")))
+        given = checkpoint(ratings.of(changed))
+        rated = checkpoint_for_lookups(withdrawn.union(given).select("movie_id").distinct())
+        fixed = _only(movie_side.table.read(batch_no), rated)
         fitted = refit(given, fixed, loss, movie_side.gram(batch_no))
         old, new = user_side.replace(user_ids, fitted, batch_no)
 
         moves = rating_sums(withdrawn, old, loss).union(rating_sums(given, new, loss))
-        moved = sums.read(batch_no, rated).union(moves).groupBy("movie_id").agg(total)
+        moved = _only(sums.read(batch_no), rated).union(moves).groupBy("movie_id").agg(total)
         sums.upsert(moved, batch_no)
-        fitted = solve_sums(sums.read(only=movie_ids), loss, user_side.gram())
+        fitted = solve_sums(_only(sums.read(), movie_ids), loss, user_side.gram())
         movie_side.replace(movie_ids, fitted, batch_no)
 
     run_batches(changes, update, output, every)
@@ -105,7 +102,7 @@ class _Side:
         spark, self._rank = start.sparkSession, loss.rank
         self.table = _vector_table(spark, output, side)
         self.table.seed(start)
-        self._grams = UpsertTable(spark, f"{output}/{side}_gram", _GRAM_ROWS, ["row_no"])
+        self._grams = KeyedTable(spark, f"{output}/{side}_gram", _GRAM_ROWS, ["row_no"])
         self._grams.seed(gram_rows(start, loss.rank))
 
     def gram(self, before: int | None = None) -> Gram:
@@ -113,8 +110,9 @@ class _Side:
 
     def replace(self, ids: DataFrame, fitted: DataFrame, batch_no: int) -> tuple[DataFrame, ...]:
         """Store the ids' new vectors, zeros where none was fitted. Returns the old and the new."""
-        self.table.upsert(vectors_for(ids, fitted, self._rank), batch_no)
-        old, new = self.table.read(batch_no, ids), self.table.batch(batch_no)
+        old = checkpoint(_only(self.table.read(batch_no), ids))
+        new = checkpoint(vectors_for(ids, fitted, self._rank))
+        self.table.upsert(new, batch_no)
         grams = self.gram(batch_no), gram_of(old, self._rank), gram_of(new, self._rank)
         matrix, n_vectors = (whole - lost + won for whole, lost, won in zip(*grams))
         rows = [(number, n_vectors, row) for number, row in enumerate(matrix.tolist())]
@@ -122,6 +120,10 @@ class _Side:
         return old, new
 
 
-def _vector_table(spark: SparkSession, output: str, side: str) -> UpsertTable:
+def _vector_table(spark: SparkSession, output: str, side: str) -> KeyedTable:
     schema = SCHEMAS[f"{side}_vectors"]
-    return UpsertTable(spark, f"{output}/{side}_factors", schema, [f"{side}_id"])
+    return KeyedTable(spark, f"{output}/{side}_factors", schema, [f"{side}_id"])
+
+
+def _only(table: DataFrame, ids: DataFrame) -> DataFrame:
+    return table.join(ids, ids.columns, "left_semi")

@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.columns import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_date
 from tastemesh.functions.parsing import parse_rating
-from tastemesh.operators.ratings import (
-    PAIR,
-    RATING,
-    dated_current_ratings,
-    rating_means,
-    usable_ratings,
-)
+from tastemesh.operators.keyed import checkpoint_for_lookups
+from tastemesh.operators.ratings import PAIR, dated_current_ratings, rating_means, usable_ratings
 from tastemesh.sources.csv_files import bad_lines, parse_ratings
-from tastemesh.sources.rating_table import RatingTable
-from tastemesh.sources.upserts import UpsertTable
-from tastemesh.streaming.runner import run_batches, run_streams
+from tastemesh.sources.keyed_table import KeyedTable
+from tastemesh.sources.rating_table import FollowedRatings
+from tastemesh.streaming.runner import append_to_tables, run_batches
 
 LATEST_ARRIVAL_SECONDS = 7 * SECONDS_PER_DAY
 
@@ -29,15 +24,7 @@ def ingest_lines(lines: DataFrame, output: str, every: str | None = None) -> tup
         "ratings": parse_ratings(lines),
         "quarantine": bad_lines(lines, parse_rating(F.col("line"))),
     }
-    writers = {
-        name: rows.writeStream.format("parquet").option("path", f"{output}/{name}")
-        for name, rows in streams.items()
-    }
-    run_streams(writers, output, every)
-    return tuple(
-        lines.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
-        for name, rows in streams.items()
-    )
+    return append_to_tables(streams, output, every)
 
 
 def track_current_ratings(log: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -46,7 +33,7 @@ def track_current_ratings(log: DataFrame, output: str, every: str | None = None)
     The table itself prefers the later rating, so no row is too late and the stream needs no state.
     """
     schema = "user_id long, movie_id long, rating double, rated_at timestamp"
-    table = UpsertTable(log.sparkSession, f"{output}/ratings", schema, PAIR, ["rated_at", "rating"])
+    table = KeyedTable(log.sparkSession, f"{output}/ratings", schema, PAIR, ["rated_at", "rating"])
     run_batches(log, lambda rows, no: table.upsert(dated_current_ratings(rows), no), output, every)
     return table.read()
 
@@ -58,47 +45,36 @@ def track_user_means(
 
     The figures of a batch's users are taken afresh from their ratings, so no error accumulates.
     """
-    spark = log.sparkSession
-    ratings = RatingTable(spark, f"{output}/ratings")
+    ratings = FollowedRatings(log, output)
     schema = "user_id long, n_ratings long, mean_rating double"
-    means = UpsertTable(spark, f"{output}/means", schema, ["user_id"])
-    ratings.seed(log)
-    means.seed(rating_means(ratings.read()))
+    means = KeyedTable(log.sparkSession, f"{output}/means", schema, ["user_id"])
+    means.seed(rating_means(ratings.at_start))
 
     def update(rows: DataFrame, batch_no: int) -> None:
-        ratings.merge(rows, batch_no)
-        users = ratings.changed(batch_no, "user_id")
-        # A user with no rating left gets a row of nulls, which hides the earlier figures.
-        means.upsert(users.join(rating_means(ratings.read(users)), "user_id", "left"), batch_no)
+        users = ratings.follow(rows, batch_no).select("user_id").distinct()
+        figures = rating_means(ratings.of(checkpoint_for_lookups(users)))
+        means.upsert(users.join(figures, "user_id", "left"), batch_no, remove="n_ratings IS NULL")
 
     run_batches(changes, update, output, every)
-    return means.read().where("n_ratings IS NOT NULL")
+    return means.read()
 
 
 def count_daily_ratings(log: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Count and average each movie's distinct ratings by UTC day, in any order of arrival.
 
-    A row is too late only if it was received more than a week after it was given. The rows that
-    count are stored by day, and a batch recounts the days and movies that it touches from them. So
-    the stream keeps no state, and no watermark can drop a row whose file lands late.
+    A row is too late only if it was received more than a week after it was given. The rows seen and
+    the running figures are in Spark's state store, so a batch computes only the days and movies
+    that it touches. There is no watermark, since it would drop a timely row whose file lands late.
     """
-    spark = log.sparkSession
-    day, key = ["rated_on", "movie_id"], ["rated_on", *RATING, "rated_at"]
-    schema = "rated_on date, user_id long, movie_id long, rating double, rated_at timestamp"
-    counted = UpsertTable(spark, f"{output}/ratings", schema, key)
-    schema = "movie_id long, rated_on date, n_ratings long, mean_rating double"
-    daily = UpsertTable(spark, f"{output}/daily", schema, day)
-
-    def update(rows: DataFrame, batch_no: int) -> None:
-        counted.upsert(rows, batch_no)
-        touched = counted.batch(batch_no).select(day).distinct()
-        of_those_days = counted.read(only=touched.select("rated_on").distinct())
-        figures = of_those_days.groupBy(day).agg(
-            F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
-        )
-        daily.upsert(figures.join(touched, day, "left_semi"), batch_no)
-
+    day, schema = ["movie_id", "rated_on"], "movie_id long, rated_on date"
+    schema += ", n_ratings long, mean_rating double"
+    daily = KeyedTable(log.sparkSession, f"{output}/daily", schema, day)
     delay = F.unix_micros("received_at") - F.unix_micros("rated_at")
     kept = usable_ratings(log).where(delay <= LATEST_ARRIVAL_SECONDS * MICROS_PER_SECOND)
-    run_batches(kept.withColumn("rated_on", utc_date("rated_at")), update, output, every)
-    return daily.read().select("movie_id", "rated_on", "n_ratings", "mean_rating")
+    # The state store compares bytes. Adding zero gives both signs of zero the same ones.
+    counted = kept.selectExpr(*PAIR, "rating + 0D AS rating", "rated_at").dropDuplicates()
+    figures = counted.groupBy("movie_id", utc_date("rated_at").alias("rated_on")).agg(
+        F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
+    )
+    run_batches(figures, daily.upsert, output, every, stateful=True)
+    return daily.read()

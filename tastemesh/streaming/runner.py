@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tastemesh.sources.workspace import checkpoint
+
 
 def run_streams(
     writers: dict[str, DataStreamWriter], output: str, every: str | None = None
@@ -30,16 +32,32 @@ def run_streams(
             query.stop()
 
 
+def append_to_tables(
+    streams: dict[str, DataFrame], output: str, every: str | None = None
+) -> tuple[DataFrame, ...]:
+    """Append each stream's rows exactly once to a Parquet table of its name; see ``run_streams``."""
+    paths = {name: f"{output}/{name}" for name in streams}
+    writers = {name: rows.writeStream.format("parquet") for name, rows in streams.items()}
+    run_streams({name: writers[name].option("path", paths[name]) for name in streams}, output, every)
+    readers = {name: rows.sparkSession.read.schema(rows.schema) for name, rows in streams.items()}
+    return tuple(reader.parquet(paths[name]) for name, reader in readers.items())
+
+
 def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     output: str,
     every: str | None = None,
+    stateful: bool = False,
 ) -> None:
     """Pass each micro-batch, with its number from 1, to a function; see ``run_streams``.
 
-    After a stop the last batch may be passed again, with the same rows and number.
+    After a stop the last batch may be passed again, with the same rows and number. The batches of a
+    ``stateful`` stream are computed first, since its state is saved only if all their rows are read.
     """
-    writer = stream.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
+
+    def pass_on(rows: DataFrame, batch_id: int) -> None:
+        handle(checkpoint(rows) if stateful else rows, batch_id + 1)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(pass_on)
     run_streams({"batches": writer}, output, every)

@@ -1,30 +1,27 @@
 """Streams around a served model: answering requests, and watching how the answers fare.
 
-Retries and feedback may come any time later, so what was seen is looked up in the stored tables
-instead of being kept in a state that could never expire. ``every`` is explained at
-``runner.run_streams``. Each job returns its table once it has ended.
+A retry may come any time later, so the ids seen stay in Spark's state store without a watermark.
+``every`` is explained at ``runner.run_streams``. Each job returns its table once it has ended.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.columns import utc_date
+from tastemesh.functions.columns import SECONDS_PER_DAY, time_slot, utc_date
 from tastemesh.operators.factors import score_pairs
 from tastemesh.operators.feedback import FEEDBACK_SECONDS, first_feedback
-from tastemesh.operators.keyed import stack
+from tastemesh.operators.keyed import checkpoint_for_lookups, stack
 from tastemesh.operators.metrics import with_error
 from tastemesh.operators.neighbours import NeighbourModel
 from tastemesh.operators.ratings import PAIR, has_ids, new_ratings
 from tastemesh.settings import RANK
-from tastemesh.sources.upserts import UpsertTable
-from tastemesh.sources.workspace import checkpoint
-from tastemesh.streaming.runner import run_batches
+from tastemesh.sources.keyed_table import KeyedTable
+from tastemesh.sources.workspace import checkpoint, checkpoint_with
+from tastemesh.streaming.runner import append_to_tables, run_batches
 
-_ASKED = "request_id long, user_id long, movie_id long"
-_REQUESTS = f"{_ASKED}, requested_at timestamp"
-_ANSWERS = f"{_ASKED}, status string, score double"
-_MATCHES = f"{_ASKED}, change_id long, rating double, delay_seconds long"
-_FEEDBACK = "change_id long, user_id long, movie_id long, rating double, changed_at timestamp"
+_MATCHES = (
+    "request_id long, user_id long, movie_id long, change_id long, rating double, delay_seconds long"
+)
 _DAILY_ERRORS = "changed_on date, n long, squared double, absolute double"
 
 
@@ -37,13 +34,8 @@ def answer_requests(
     rank: int = RANK,
 ) -> DataFrame:
     """Append one answer for each request id, scored from fixed vectors; see ``score_pairs``."""
-    answers = UpsertTable(users.sparkSession, f"{output}/answers", _ANSWERS, ["request_id"])
-
-    def answer(rows: DataFrame, batch_no: int) -> None:
-        answers.upsert(score_pairs(answers.absent(rows), users, movies, rank), batch_no)
-
-    run_batches(requests, answer, output, every)
-    return answers.read()
+    asked = requests.select("request_id", *PAIR).dropDuplicates(["request_id"])
+    return append_to_tables({"answers": score_pairs(asked, users, movies, rank)}, output, every)[0]
 
 
 def match_feedback(
@@ -52,30 +44,26 @@ def match_feedback(
     """Keep, for each request, the first rating that followed it within a week, if any.
 
     A request is stored unmatched at once, and matched again whenever news of its pair arrives from
-    either stream. Only stored rows within a week of a batch's own times are read.
+    either stream. Both are appended to one table that is partitioned by day, of which a batch reads
+    only the days within a week of its own. A replay appends its rows twice, which changes no match.
     """
-    spark = requests.sparkSession
-    asked = UpsertTable(spark, f"{output}/requests", _REQUESTS, ["request_id"])
-    rated = UpsertTable(spark, f"{output}/feedback", _FEEDBACK, ["change_id"])
-    matches = UpsertTable(spark, f"{output}/matches", _MATCHES, ["request_id"])
+    spark, path = requests.sparkSession, f"{output}/events"
+    matches = KeyedTable(spark, f"{output}/matches", _MATCHES, ["request_id"])
+    week = FEEDBACK_SECONDS // SECONDS_PER_DAY
 
     def match(rows: DataFrame, batch_no: int) -> None:
-        rows = checkpoint(rows)
-        moment = F.unix_seconds(F.coalesce("requested_at", "changed_at"))
-        start, end = rows.agg(F.min(moment) - FEEDBACK_SECONDS, F.max(moment) + 1).first()
-        if start is None:
+        day = time_slot(F.coalesce("requested_at", "changed_at"), SECONDS_PER_DAY)
+        rows, first, last = checkpoint_with(rows.withColumn("day", day), "min(day)", "max(day)")
+        if first is None:
             return
-        asked.upsert(asked.absent(rows.where("request_id IS NOT NULL")), batch_no)
-        rated.upsert(rated.absent(rows.where("change_id IS NOT NULL")), batch_no)
-
-        def nearby(table: UpsertTable, column: str, until: int) -> DataFrame:
-            span = [F.timestamp_seconds(F.lit(second)) for second in (start, until)]
-            stored = table.appended().where(F.col(column).between(*span))
-            return stored.join(pairs, PAIR, "left_semi")
-
-        pairs = checkpoint(rows.select(PAIR).distinct())
-        feedback = nearby(rated, "changed_at", end + FEEDBACK_SECONDS)
-        matches.upsert(first_feedback(nearby(asked, "requested_at", end), feedback), batch_no)
+        rows.hint("rebalance", "day").write.parquet(path, "append", "day")
+        events = spark.read.schema(rows.schema).parquet(path)
+        events = events.where(F.col("day").between(first - week, last + week))
+        pairs = checkpoint_for_lookups(rows.select(PAIR).distinct())
+        events = checkpoint(events.join(pairs, PAIR, "left_semi"))
+        asked = events.where(f"request_id IS NOT NULL AND day <= {last}")
+        asked = asked.select("request_id", *PAIR, "requested_at").distinct()
+        matches.upsert(first_feedback(asked, events.where("change_id IS NOT NULL")), batch_no)
 
     run_batches(stack([requests.where(has_ids()), new_ratings(changes)]), match, output, every)
     return matches.read()
@@ -85,13 +73,9 @@ def watch_accuracy(
     model: NeighbourModel, changes: DataFrame, output: str, every: str | None = None
 ) -> DataFrame:
     """Keep a fixed model's ``n``, ``rmse`` and ``mae`` on new ratings, by their UTC day."""
-    spark = model.lists.sparkSession
-    seen = UpsertTable(spark, f"{output}/ratings", _FEEDBACK, ["change_id"])
-    daily = UpsertTable(spark, f"{output}/daily", _DAILY_ERRORS, ["changed_on"])
+    daily = KeyedTable(model.lists.sparkSession, f"{output}/daily", _DAILY_ERRORS, ["changed_on"])
 
-    def score(rows: DataFrame, batch_no: int) -> None:
-        seen.upsert(seen.absent(rows), batch_no)
-        fresh = seen.batch(batch_no)
+    def score(fresh: DataFrame, batch_no: int) -> None:
         errors = with_error(model.for_users(fresh).predict(fresh)).select(
             utc_date("changed_at").alias("changed_on"),
             F.lit(1).alias("n"),
@@ -102,5 +86,5 @@ def watch_accuracy(
         totals = stack([daily.read(before=batch_no), errors]).groupBy("changed_on").agg(*sums)
         daily.upsert(totals, batch_no)
 
-    run_batches(new_ratings(changes), score, output, every)
+    run_batches(new_ratings(changes).dropDuplicates(["change_id"]), score, output, every, True)
     return daily.read().selectExpr("changed_on", "n", "sqrt(squared / n) rmse", "absolute / n mae")

@@ -139,7 +139,6 @@ def tight_limits(configure):
         tile_partners=9,
         tile_rows=200,
         tile_vectors=16,
-        bucket_rows=150,
         broadcast_keys=1,
     )
     configure({f"spark.tastemesh.{name}": value for name, value in asdict(limits).items()})

@@ -1,6 +1,7 @@
 """The batch jobs on real text files: their reports, reruns and restarts, and the command line."""
 
 import json
+from datetime import timedelta
 from itertools import islice
 from pathlib import Path
 
@@ -9,9 +10,12 @@ import pytest
 
 from tastemesh import cli
 from tastemesh.jobs import loading, neighbour_reports, publishing, training
+from tastemesh.operators.keyed import stack
 from tastemesh.operators.losses import AllCells
 from tastemesh.operators.neighbours import NeighbourModel
 from tastemesh.operators.ratings import RATING, apply_changes
+from tastemesh.operators.similarity import Comparison
+from tastemesh.parallel import side_by_side
 from tastemesh.plans import (
     evaluation_sql,
     ingestion_sql,
@@ -273,22 +277,53 @@ def test_a_refresh_redoes_no_list_of_another_circle(spark, tmp_path):
     change = small_table(spark, [(1, 0, 0, 5.0, False, FEED_START)], SCHEMAS["rating_changes"])
     publishing.refresh_model(change, str(tmp_path))
     written = spark.read.parquet(f"{VersionedFolder(spark, tmp_path).latest()}/neighbours/*")
-    assert_same_rows(written.select("user_id"), [(0,), (1,), (2,)])
+    redone = written.selectExpr("user_id", "previous_ids IS NOT NULL")
+    assert_same_rows(redone, [(user, user < 3) for user in range(6)])
 
 
-def test_refreshing_similarities_writes_only_changed_users_and_only_once(
-    spark, built_dir, tmp_path
+def test_refreshing_similarities_computes_only_changed_users_and_only_once(
+    spark, built_dir, tmp_path, monkeypatch
 ):
     publishing.publish_similarities(inputs.shared_ratings(spark, built_dir), str(tmp_path))
-    changes = read_table(spark, built_dir, "rating_changes")
+    changes, similarities = read_table(spark, built_dir, "rating_changes"), Comparison.similarities
+    computed = []
+
+    def recording(comparison):
+        computed.append(similarities(comparison))
+        return computed[-1]
+
+    monkeypatch.setattr(Comparison, "similarities", recording)
     for _ in range(2):
         pairs = publishing.refresh_similarities(changes, str(tmp_path))
         assert_matches_sql(pairs, built_dir, similarity_sql.REFRESHED_SIMILARITIES)
-    _, patch = VersionedFolder(spark, tmp_path).versions().values()
+    assert len(VersionedFolder(spark, tmp_path).versions()) == 2
     changed = {cell[0] for cell in read_cells(built_dir, "decided")}
     touched = [pair[:4] for pair in rows_of(pairs) if not changed.isdisjoint(pair[:2])]
     assert 0 < len(touched) < pairs.count()
-    assert_same_rows(spark.read.parquet(f"{patch}/pairs/*"), touched)
+    assert_same_rows(*computed, touched)
+
+
+def test_late_changes_neither_revive_nor_undo_what_newer_ones_decided(spark, tmp_path):
+    cells = [(user, no, 1.0 + no * user % 4) for user in range(3) for no in range(10)]
+    ratings, later = spark.createDataFrame(cells, RATING), FEED_START + timedelta(days=5)
+    newer = [(1, 0, 0, None, True, later), (2, 1, 1, 5.0, False, later)]
+    older = [(no + 3, no, no, 0.5, False, FEED_START) for no in range(3)]
+    feeds = [small_table(spark, rows, SCHEMAS["rating_changes"]) for rows in (newer, older)]
+
+    def refreshed(publish, refresh, output: str) -> list[tuple]:
+        publish(ratings, output)
+        return [rows_of(refresh(feed, output)) for feed in feeds][-1]
+
+    lists, pairs, rebuilt = side_by_side(
+        spark,
+        lambda: refreshed(publishing.publish_model, publishing.refresh_model, f"{tmp_path}/model"),
+        lambda: refreshed(
+            publishing.publish_similarities, publishing.refresh_similarities, f"{tmp_path}/pairs"
+        ),
+        lambda: rows_of(NeighbourModel.fit(apply_changes(ratings, stack(feeds))).neighbours()),
+    )
+    assert_same_rows([row[:5] for row in lists], rebuilt)
+    assert_same_rows([row[:4] for row in pairs], [(1, 2, rebuilt[0][3], 10)])
 
 
 def test_merging_is_atomic_and_repeatable(spark, built_dir, tmp_path, monkeypatch):
@@ -297,7 +332,7 @@ def test_merging_is_atomic_and_repeatable(spark, built_dir, tmp_path, monkeypatc
     table.seed(read_table(spark, built_dir, "ratings"))
     before = rows_of(table.read())
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        _stop_after_writing(patch, "/batches/")
+        _stop_after_writing(patch, str(tmp_path))
         table.merge(changes)
     assert_same_rows(table.read(), before)
     for _ in range(2):

@@ -1,17 +1,16 @@
-"""Line order, versioned folders, the upsert table and the shared folder."""
+"""Line order, versioned folders, keyed tables and the shared folder."""
 
 from unittest.mock import MagicMock
 
 import pytest
 
 from tastemesh.operators.numbering import with_position
-from tastemesh.sources.patches import PatchedTables
+from tastemesh.sources.keyed_table import KeyedTable
 from tastemesh.sources.tables import small_table
 from tastemesh.sources.text import read_counted_lines, read_lines
-from tastemesh.sources.upserts import UpsertTable
 from tastemesh.sources.versions import VersionedFolder
 from tastemesh.sources.workspace import scratch_folder, shared_folder
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows
 
 
 def test_lines_keep_their_order_over_splits_and_files(spark, tmp_path, configure):
@@ -41,9 +40,9 @@ def test_an_unfinished_version_stays_hidden(spark, tmp_path):
     assert (list(folder.versions()), folder.read_table().count()) == ([1, 2], 3)
 
 
-def test_upserts_survive_replays_and_folding(spark, tmp_path):
+def test_upserts_survive_replays(spark, tmp_path):
     schema = "key long, value long"
-    table, expected = UpsertTable(spark, str(tmp_path), schema, ["key"], fold_every=2), {0: 0}
+    table, expected = KeyedTable(spark, str(tmp_path), schema, ["key"]), {0: 0}
     assert table.read().isEmpty()
     table.seed(small_table(spark, expected.items(), schema))
     for batch_no in range(1, 7):
@@ -54,43 +53,16 @@ def test_upserts_survive_replays_and_folding(spark, tmp_path):
         expected |= rows
         assert_same_rows(table.read(), expected.items())
         assert_same_rows(table.read(before=batch_no), earlier.items())
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
-    offered = small_table(spark, [(11, 0), (50, 1), (50, 1)], schema)
-    assert rows_of(table.absent(offered)) == [(50, 1)]
-
-
-def test_one_key_is_read_from_and_folded_into_one_bucket(spark, tmp_path, configure):
-    def opened():
-        return UpsertTable(spark, str(tmp_path), schema, ["key"], fold_every=1)
-
-    def buckets(version: int) -> int:
-        return len(list(tmp_path.glob(f"snapshots/v{version:010d}-*/bucket=*")))
-
-    configure({"spark.tastemesh.bucket_rows": 100})
-    schema, one = "key long, value long", spark.range(7, 8).toDF("key")
-    opened().seed(spark.range(1_000).selectExpr("id AS key", "0L AS value"))
-    assert len({path.rpartition("/")[0] for path in opened().read(only=one).inputFiles()}) == 1
-    opened().upsert(one.selectExpr("key", "1L AS value"))
-    opened().upsert(spark.range(1_000, 3_000).selectExpr("id AS key", "0L AS value"))
-    opened().upsert(small_table(spark, [], schema))
-    assert [buckets(version) for version in range(3)] == [10, 1, 30]
-    assert rows_of(opened().read(only=one)) == [(7, 1)]
-    assert_same_rows(opened().read(), [(key, int(key == 7)) for key in range(3_000)])
-
-
-def test_patches_replace_their_users_rows_and_are_folded_in_time(spark, tmp_path):
-    schema, store = "user_a long, user_b long, value long", PatchedTables(spark, tmp_path, 2)
-    pairs = [(a, b, 0) for b in range(4) for a in range(b)]
-    with store.publishing("first") as stored:
-        stored("pairs", lambda: small_table(spark, pairs, schema))
-    for step, user in enumerate([1, 2, 1, 3], 1):
-        earlier, fresh = pairs, [(0, user, step)]
-        users = small_table(spark, [(user,)], "user_id long")
-        store.patch({"pairs": (users, small_table(spark, fresh, schema))})
-        pairs = fresh + [pair for pair in pairs if user not in pair[:2]]
-        assert_same_rows(store.read("pairs"), pairs)
-        assert_same_rows(store.read("pairs", earlier=True), earlier)
-    assert store.notes()["n_patches"] == 1
+    assert_same_rows(spark.read.parquet(VersionedFolder(spark, tmp_path).latest()), expected.items())
+
+
+def test_an_upsert_can_lose_to_a_stored_row_or_remove_its_key(spark, tmp_path):
+    schema = "key long, at long, gone boolean"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["at"])
+    table.seed(small_table(spark, [(key, 5, False) for key in range(4)], schema))
+    news = [(0, 4, False), (1, 6, False), (2, 6, True), (4, None, False), (5, 1, True)]
+    table.upsert(small_table(spark, news, schema), remove="gone")
+    assert_same_rows(table.read().drop("gone"), [(0, 5), (1, 6), (3, 5), (4, None)])
 
 
 def test_scratch_folders_lie_in_the_configured_folder(spark):

@@ -10,14 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from tastemesh.operators.factors import both_sides
 from tastemesh.operators.neighbours import NeighbourModel
+from tastemesh.operators.ratings import valid_changes
 from tastemesh.plans import inputs, streams, streams_sql
-from tastemesh.sources.rating_table import RatingTable
+from tastemesh.sources.keyed_table import KeyedTable
 from tastemesh.sources.tables import read_table, stream_table
-from tastemesh.sources.upserts import UpsertTable
 from tastemesh.streaming import factors, ratings, serving
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.support.dense import Matrix, read_cells, read_vectors, solve
-from tests.support.tables import odd_tables, write_table
+from tests.support.tables import START, odd_tables, write_table
 
 DELIVERIES = 3
 
@@ -42,24 +42,34 @@ class Arrivals:
         return [stream_table(self.spark, str(self.folder), name, 1) for name in self.rows]
 
     def run_with_stops(self, job, monkeypatch, writes: int):
-        """Run one delivery; fail after each of the next batch's ``writes`` in turn; then finish."""
+        """Run one delivery; fail before and after each of the next batch's ``writes``; finish."""
         self.deliver(0)
         job(*self.streams(), self.output)
         self.deliver(1)
-        for written in range(1, writes + 1):
+        for written in range(writes + 1):
             stop = pytest.raises(StreamingQueryException, match="stopped for the test")
             with monkeypatch.context() as patch, stop:
-                patch.setattr(UpsertTable, "upsert", _failing_after(written))
+                patch.setattr(KeyedTable, "upsert", _failing_after(written))
                 job(*self.streams(), self.output)
         self.deliver(2)
         return job(*self.streams(), self.output)
 
+    def run_with_replays(self, job):
+        """Run each delivery, and lose the record of its end, as a crash would; then finish."""
+        for no in range(DELIVERIES):
+            self.deliver(no)
+            job(*self.streams(), self.output)
+            for record in Path(self.output).glob(f"progress/*/commits/*{no}*"):
+                record.unlink()
+        return job(*self.streams(), self.output)
+
 
 def _failing_after(writes: int):
-    upsert, calls = UpsertTable.upsert, []
+    upsert, calls = KeyedTable.upsert, []
 
-    def failing(*arguments):
-        calls.append(upsert(*arguments))
+    def failing(*arguments, **options):
+        if writes:
+            calls.append(upsert(*arguments, **options))
         if len(calls) == writes:
             raise RuntimeError("stopped for the test")
 
@@ -68,13 +78,7 @@ def _failing_after(writes: int):
 
 def test_lines_are_ingested_once(spark, built_dir, tmp_path):
     arrivals = Arrivals(spark, tmp_path, "rating_lines")
-    for no in range(DELIVERIES):
-        arrivals.deliver(no)
-        ratings.ingest_lines(*arrivals.streams(), arrivals.output)
-        # Without the record of its end, the batch is replayed as it is after a crash.
-        for record in Path(arrivals.output).glob(f"progress/*/commits/*{no}*"):
-            record.unlink()
-    accepted, rejected = ratings.ingest_lines(*arrivals.streams(), arrivals.output)
+    accepted, rejected = arrivals.run_with_replays(ratings.ingest_lines)
     lines = rows_of(run_sql(built_dir, streams_sql.INGESTED_LINES))
     text = dict(arrivals.rows["rating_lines"])
     assert_same_rows(accepted, [(no, *fields) for no, good, *fields in lines if good])
@@ -89,9 +93,24 @@ def test_current_ratings(spark, built_dir, tmp_path, monkeypatch):
 
 def test_daily_ratings_lose_no_row_to_files_out_of_order(spark, built_dir, tmp_path, monkeypatch):
     arrivals = Arrivals(spark, tmp_path, "ratings")
-    table = arrivals.run_with_stops(ratings.count_daily_ratings, monkeypatch, 2)
+    table = arrivals.run_with_stops(ratings.count_daily_ratings, monkeypatch, 1)
     assert_matches_sql(table, built_dir, streams_sql.DAILY_MOVIE_RATINGS)
-    assert not Path(arrivals.output, "progress/batches/state").exists()
+
+
+def test_a_batch_recounts_only_its_own_days_and_movies(spark, tmp_path, monkeypatch):
+    arrivals, upsert, batches = Arrivals(spark, tmp_path, "ratings"), KeyedTable.upsert, []
+
+    def recording(table, rows, batch_no):
+        batches.append(sorted(rows_of(rows.select("movie_id", "n_ratings"))))
+        upsert(table, rows, batch_no)
+
+    monkeypatch.setattr(KeyedTable, "upsert", recording)
+    cells = (1, 1, 0.0), (1, 2, 3.0), (1, 1, -0.0), (2, 2, 4.0), (1, 2, 3.0), (1, 3, 5.0)
+    arrivals.rows["ratings"] = [(*cell, START, START) for cell in cells]
+    for no in range(DELIVERIES):
+        arrivals.deliver(no)
+    ratings.count_daily_ratings(*arrivals.streams(), arrivals.output)
+    assert batches == [[(1, 1), (2, 1)], [(2, 2)], [(3, 1)]]
 
 
 def test_user_means(spark, built_dir, tmp_path, monkeypatch):
@@ -104,19 +123,15 @@ def test_user_means(spark, built_dir, tmp_path, monkeypatch):
 
 def test_each_request_is_answered_once(spark, built_dir, tmp_path, monkeypatch):
     users, movies = inputs.vectors(spark, built_dir)
-    arrivals = Arrivals(spark, tmp_path, "score_requests")
-    table = arrivals.run_with_stops(
-        lambda stream, output: serving.answer_requests(stream, users, movies, output),
-        monkeypatch,
-        1,
+    table = Arrivals(spark, tmp_path, "score_requests").run_with_replays(
+        lambda stream, output: serving.answer_requests(stream, users, movies, output)
     )
     assert_matches_sql(table, built_dir, streams_sql.ANSWERS)
-    assert spark.read.parquet(f"{arrivals.output}/answers/batches/*/*").count() == table.count()
 
 
 def test_feedback_matches_in_any_order_of_arrival(spark, built_dir, tmp_path, monkeypatch):
     arrivals = Arrivals(spark, tmp_path, "score_requests", "rating_changes")
-    table = arrivals.run_with_stops(serving.match_feedback, monkeypatch, 3)
+    table = arrivals.run_with_stops(serving.match_feedback, monkeypatch, 1)
     assert_matches_sql(table, built_dir, streams_sql.FIRST_FEEDBACK)
 
 
@@ -129,7 +144,7 @@ def test_feedback_without_adaptive_execution(spark, built_dir, configure):
 def test_live_accuracy(spark, built_dir, tmp_path, monkeypatch):
     model = NeighbourModel.fit(inputs.shared_ratings(spark, built_dir))
     table = Arrivals(spark, tmp_path, "rating_changes").run_with_stops(
-        lambda changes, output: serving.watch_accuracy(model, changes, output), monkeypatch, 2
+        lambda changes, output: serving.watch_accuracy(model, changes, output), monkeypatch, 1
     )
     assert_matches_sql(table, built_dir, streams_sql.DAILY_ACCURACY)
 
@@ -159,7 +174,8 @@ def test_online_training_does_not_train_twice_on_a_replay(spark, built_dir, tmp_
 
     # After three batches of differences, the last one's movies still fit all users exactly.
     trained = {(side, key): vector for side, key, vector in rows_of(expected)}
-    last = RatingTable(spark, f"{calm.output}/ratings").changed(DELIVERIES, "movie_id")
+    last = spark.read.parquet(f"{calm.folder}/rating_changes.parquet/{DELIVERIES - 1}.parquet")
+    last = valid_changes(last).select("movie_id").distinct()
     users = [key for side, key in trained if side == "user"]
     matrix = Matrix.of(read_cells(built_dir, "changed"), users, [key for (key,) in rows_of(last)])
     refitted = solve(matrix.values.T, np.array([trained["user", key] for key in matrix.users]))
