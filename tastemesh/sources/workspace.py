@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,19 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """Make a new ``scratch_folder`` for one piece of work, and remove it afterwards."""
+    folder = scratch_folder(spark, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        files.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, keep them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
