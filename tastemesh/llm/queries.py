@@ -18,10 +18,11 @@ from tastemesh.llm.mixing import Mix, mix_sources, repeating_weights
 from tastemesh.llm.secret_scan import BASE_RULES, find_secrets
 from tastemesh.llm.sharding import assign_shards
 from tastemesh.llm.simhash import near_duplicate_groups
+from tastemesh.llm.staging import in_small_batches
 from tastemesh.llm.substrings import remove_repeated_passages
 from tastemesh.llm.top_k import ImpactIndex, integer_vectors
 from tastemesh.llm.toxicity import THRESHOLD, ToxicityModel
-from tastemesh.llm.words import send_small_batches, whole_text
+from tastemesh.llm.words import whole_text
 from tastemesh.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -50,14 +51,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = read_documents(spark, data_dir).select(
         "doc_id", _in_fold(0, 5).alias("held_out"), score.alias("score")
     )
-    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return in_small_batches(scored, "toxicity").withColumn("predicted", predicted)
 
 
 def round_trip(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """(doc_id, ids, decoded) for each row. The folder defaults to that in ``TOKENIZER_DIR``."""
+    """Turn ``text`` into ``ids`` and ``decoded``. The folder defaults to ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     both = BytePairCodec(documents.sparkSession, path).round_trip(F.col("text"))
-    return documents.select("doc_id", both.alias("both")).select("doc_id", "both.*")
+    return documents.withColumn("text", both).select("*", "text.*").drop("text")
 
 
 def token_digests() -> list[Column]:
@@ -71,7 +73,8 @@ def token_digests() -> list[Column]:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    return round_trip(read_documents(spark, data_dir)).select("doc_id", *token_digests())
+    encoded = round_trip(read_documents(spark, data_dir).select("doc_id", "text"))
+    return in_small_batches(encoded.select("doc_id", *token_digests()), "token-digests")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +106,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under trigram and unigram models of six sevenths of all."""
     documents = read_documents(spark, data_dir)
     model = TrigramModel.fit(documents.where(~_in_fold(2, 7)))
-    return model.score(documents).select(
+    return in_small_batches(model.score(documents), "text-scores").select(
         "doc_id",
         _in_fold(2, 7).alias("held_out"),
         "n_tokens",
@@ -116,10 +119,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document loses to earlier passages, and a digest of the rest."""
-    send_small_batches(spark)
-    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+    losses = remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+    return in_small_batches(losses, "passage-losses")
 
 
 def standard_mix(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Mix:

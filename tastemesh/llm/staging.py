@@ -1,27 +1,64 @@
 """Steps that several operators share: stored intermediate tables and running totals."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tastemesh.llm.words import BLOCK_BYTES
+from tastemesh.operators.keyed import broadcast_if_few
+from tastemesh.operators.numbering import number_runs
 from tastemesh.sources.workspace import scratch_folder
 
 PIECE_BITS = 12
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# What a session for corpus work should be started with. Python then gets a block of text at a time
+# instead of sixteen, and an action's shuffle files go when it ends, not at some garbage collection.
+SESSION_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+
+class _Loans(Counter):
+    """How many threads have lent each setting to each session."""
+
+    def __init__(self):
+        super().__init__()
+        self.lock = Lock()
+
+    def __reduce__(self):
+        # Classes travel to the executors with all that their methods mention, and a lock cannot.
+        return _Loans, ()
+
+
+_loans = _Loans()
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop an action's shuffle files when it ends, not at some garbage collection."""
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def lent_settings(spark: SparkSession) -> Iterator[bool]:
+    """Give a session those ``SESSION_SETTINGS`` that it lacks, until the last thread is done.
+
+    Yields whether it lacked any. A setting that the session has is never touched.
+    """
+    with _loans.lock:
+        lent = [k for k in SESSION_SETTINGS if _loans[spark, k] or spark.conf.get(k, None) is None]
+        for key in lent:
+            _loans[spark, key] += 1
+            spark.conf.set(key, SESSION_SETTINGS[key])
     try:
-        yield
+        yield bool(lent)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+        with _loans.lock:
+            for key in lent:
+                _loans[spark, key] -= 1
+                if not _loans[spark, key]:
+                    del _loans[spark, key]
+                    spark.conf.unset(key)
 
 
 def stored(rows: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
@@ -31,11 +68,36 @@ def stored(rows: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, name)
-    with _releasing_shuffles(spark):
+    with lent_settings(spark):
         rows.write.options(compression="zstd", maxRecordsPerFile=rows_per_file).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def in_small_batches(rows: DataFrame, name: str) -> DataFrame:
+    """Rows whose texts pass through Python: ``stored`` at once if the session lacks a setting."""
+    with lent_settings(rows.sparkSession) as lacking:
+        return stored(rows, name) if lacking else rows
+
+
+def with_stored_position(table: DataFrame, *columns: str) -> DataFrame:
+    """Some columns, and each row's ``position`` from 0 in the order in which it was written.
+
+    Spark reads files in any order, so a Parquet table is numbered by its files' names and sizes,
+    without moving a row. Any other rows are numbered as they come.
+    """
+    try:
+        origin = table.metadataColumn("_metadata")
+        rows = table.select(*columns, origin["file_path"].alias("file"), origin["row_index"])
+    except AnalysisException:
+        rows = table.select(*columns, F.spark_partition_id().alias("file"))
+        return number_runs(rows, ["file"], "no").selectExpr(*columns, "no - 1 AS position")
+    rows = rows.toDF(*columns, "file", "row_index")
+    sizes = rows.groupBy("file").count()
+    starts = with_total_before(sizes, "start", F.col("count"), [], F.length("file"), ["file"])
+    rows = rows.join(broadcast_if_few(stored(starts, "file-starts")), "file")
+    return rows.selectExpr(*columns, "start + row_index AS position")
+
+
 def hash_piece(hashed: str) -> Column:
     """The leading bits of a 64-bit hash: pieces of equal size that keep the order of the hash."""
     return F.shiftright(hashed, 64 - PIECE_BITS)

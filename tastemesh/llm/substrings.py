@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tastemesh.functions.arrays import locate, ranges
 from tastemesh.llm import packets
 from tastemesh.llm.packets import Batches
-from tastemesh.llm.staging import stored
+from tastemesh.llm.staging import lent_settings, stored
 from tastemesh.llm.words import (
     BLOCK_BYTES,
     Words,
@@ -65,7 +65,8 @@ def remove_repeated_passages(
 
     A null text has no words, and a text shorter than a window loses none. Null ids come last. Rows
     with one id and different texts are ordered by a hash of the text; rows that agree in both are
-    one document, and each gets its result.
+    one document, and each gets its result. A very long text is cut into runs by one task, in time
+    and memory that follow its length.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word: {window}")
@@ -84,7 +85,8 @@ def remove_repeated_passages(
 
 def super_kmers(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     """(bucket, places, texts): the runs of a table of (rank, digest, text), bucket by bucket."""
-    router = _Router.measured(texts.select("text"), window, bucket_bytes)
+    with lent_settings(texts.sparkSession):
+        router = _Router.measured(texts.select("text"), window, bucket_bytes)
     # A task that is run again must cut its rows into the same blocks, so their order is fixed.
     named = texts.select("rank", "digest", "text").sortWithinPartitions("rank", "digest")
     sent = packets.routed(named, router.n_buckets, router.send, _resend, _PACKETS)

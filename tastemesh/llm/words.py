@@ -1,14 +1,14 @@
 """Words, the runs of characters between ASCII white space, in columns and in Arrow blocks."""
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -16,7 +16,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Text that a task works on at once. Its arrays take some twenty times as much memory.
 BLOCK_BYTES = 4 << 20
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -30,13 +29,9 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def send_small_batches(spark: SparkSession) -> None:
-    """Have the session hand Python a block of text at a time, unless it has a size of its own.
-
-    Spark's default is sixteen times that, and both sides of every task keep buffers to match.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, BLOCK_BYTES)
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed and fetched once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
 
 
 def blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
