@@ -1,7 +1,8 @@
 """From a raw corpus to token ids: filter, deduplicate, redact, mix and encode.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the data
-folder. All but the last return the columns that they were given, and no rows give no rows.
+folder. All but the last return the columns that they were given, whatever the names of extra ones,
+and no rows give no rows. A very long text is handled whole, at a cost that follows its length.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,24 +11,27 @@ from pyspark.sql import functions as F
 from tastemesh.llm import queries
 from tastemesh.llm.secret_scan import redact_secrets
 from tastemesh.llm.simhash import drop_near_duplicates
-from tastemesh.llm.staging import stored
-from tastemesh.llm.words import send_small_batches
+from tastemesh.llm.staging import in_small_batches, stored, with_stored_position
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that the model of the folder's labels accepts. Null texts count as empty."""
-    send_small_batches(spark)
-    return queries.toxicity_model(spark, sf_dir).without_toxic(docs)
+    """Keep the rows that the model of the folder's labels accepts.
+
+    Null texts count as empty, and repeated rows stay or go together.
+    """
+    return in_small_batches(queries.toxicity_model(spark, sf_dir).without_toxic(docs), "accepted")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id among near duplicates. Repeats are a group, and so are wordless texts."""
-    send_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder and recount ``n_chars``. Null texts stay as they are."""
+    """Replace each secret by a placeholder and recount ``n_chars``.
+
+    Every row stays, repeated ones too, and null texts stay as they are.
+    """
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -35,14 +39,21 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents to meet the sources' targets. Wordless ones go."""
+    """Repeat or leave out whole documents to meet the sources' targets, and put them in order.
+
+    Wordless texts go, null is a source like any other, and a repeated row is a document of its own.
+    """
     return queries.standard_mix(docs, keep=("*",)).whole_documents()
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, none for a null text, with digests of them and of their decoding."""
-    send_small_batches(spark)
-    return queries.round_trip(docs).select("doc_id", *queries.token_digests(), "ids")
+    """Each row's token ids, none for a null text, with digests of them and of their decoding.
+
+    ``position`` is the row's place in the stored order of the mix; repeated rows get one each.
+    """
+    encoded = queries.round_trip(with_stored_position(docs, "doc_id", "text"))
+    columns = "doc_id", *queries.token_digests(), "ids", "position"
+    return in_small_batches(encoded.select(*columns), "token-ids")
 
 
 STAGES = [
