@@ -81,48 +81,34 @@ class ClassModels(NamedTuple):
     pair_logs: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, sizes: list[int], max_entries: int) -> "ClassModels":
+    def fit(cls, examples: DataFrame, sizes: list[int]) -> "ClassModels":
         """Count a table of (label, text), which has ``sizes[label]`` rows of labels 0 and 1.
 
-        At most ``max_entries`` tokens and as many pairs are listed, the most telling first. The
-        counts of the rest are not lost: they go to the backoff.
+        Every token and every telling pair is listed, so only the examples bound the models' size.
         """
         pairs = stored(_pair_counts(examples).withColumn("trust", _trust(sizes)), "class-pairs")
         tokens = pairs.groupBy("token").agg(
             *(F.count_if(F.col(f"count_{k}") > 0).alias(f"count_{k}") for k in _CLASSES),
             *(F.sum(f"token_texts_{k}").alias(f"texts_{k}") for k in _CLASSES),
-            F.max("trust").alias("as_second"),
         )
         contexts = pairs.groupBy(F.col("context").alias("token")).agg(
-            *(F.sum(f"count_{k}").alias(f"following_{k}") for k in _CLASSES),
-            F.max("trust").alias("as_first"),
+            *(F.sum(f"count_{k}").alias(f"following_{k}") for k in _CLASSES)
         )
         tokens = tokens.join(contexts, "token").withColumn("trust", _trust(sizes))
-        tokens = stored(tokens, "class-tokens")
-        totals = tokens.agg(*(F.sum(f"count_{k}") for k in _CLASSES)).first()
-        # A pair can be listed only if both its tokens are, however harmless they are alone.
-        needed = F.greatest("trust", "as_first", "as_second")
-        listed = tokens.orderBy(needed.desc(), F.expr("-count_0 - count_1"), "token")
-        telling = pairs.where("trust > 0").orderBy(F.desc("trust"), "context", "token")
-        return cls._smoothed(
-            listed.limit(max_entries).toArrow().sort_by("token"),
-            np.array(list(totals), float)[:, None],
-            telling.limit(max_entries).toArrow(),
-        )
+        return cls._smoothed(tokens.toArrow().sort_by("token"), pairs.where("trust > 0").toArrow())
 
     @classmethod
-    def _smoothed(cls, tokens: pa.Table, totals: np.ndarray, pairs: pa.Table) -> "ClassModels":
+    def _smoothed(cls, tokens: pa.Table, pairs: pa.Table) -> "ClassModels":
         vocabulary = tokens["token"].to_numpy()
         counts = _by_class(tokens, "count", padding=1)
         own = np.maximum(counts - DISCOUNT, 0) * np.append(tokens["trust"].to_numpy(), 0)
-        shared = (counts - own).sum(axis=0)
-        shared[-1] = totals.sum() - counts.sum() + 1
+        totals, shared = counts.sum(axis=1)[:, None], (counts - own).sum(axis=0)
+        shared[-1] = 1
         unigrams = (own + (totals - own.sum(axis=1)[:, None]) * shared / shared.sum()) / totals
 
         context, token = (_places(vocabulary, pairs[c].to_numpy()) for c in ("context", "token"))
         keys = context * len(shared) + token
-        listed = np.flatnonzero(np.maximum(context, token) < len(vocabulary))
-        listed = listed[np.argsort(keys[listed])]
+        listed = np.argsort(keys)
         context, token = context[listed], token[listed]
         following = np.maximum(_by_class(tokens, "following"), 1)[:, context]
         own = np.maximum(_by_class(pairs, "count")[:, listed] - DISCOUNT, 0) / following

@@ -14,7 +14,6 @@ from tastemesh.llm.words import text_blocks, whole_text
 
 THRESHOLD = 0.5
 EXAMPLES_PER_CLASS = 5_000
-MODEL_ENTRIES = 200_000
 
 # Margins beyond this many nats a token count logarithmically, lest short texts set the curve.
 _MARGIN_SCALE = 0.01
@@ -28,7 +27,8 @@ class ToxicityModel:
 
     The margin is the toxic minus the ordinary log-likelihood of a whole text, each divided by its
     number of tokens. Only the text decides, so repeated rows score alike. A null text counts as
-    empty, and an empty one has one token, its end.
+    empty, and an empty one has one token, its end. A very long text is scored whole by one task,
+    in time and memory that follow its length.
     """
 
     models: Broadcast | None
@@ -38,21 +38,16 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls,
-        documents: DataFrame,
-        labels: DataFrame,
-        examples_per_class: int = EXAMPLES_PER_CLASS,
-        max_entries: int = MODEL_ENTRIES,
+        cls, documents: DataFrame, labels: DataFrame, examples_per_class: int = EXAMPLES_PER_CLASS
     ) -> "ToxicityModel":
         """Learn from the documents that ``labels`` (doc_id, toxic) marks 0 or 1.
 
         Other labels and null ids are ignored. A document with both labels is toxic, and copies of
         a text count once. With fewer than two classes there is nothing to compare: every text then
-        scores the share of toxic labels, or 0 without labels.
+        scores the share of toxic labels, or 0 without labels or documents.
 
         Args:
             examples_per_class: bound on the training sample, which is drawn by a hash of the id.
-            max_entries: bound on the tokens, and on the pairs, that the broadcast models list.
         """
         labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
         labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("label"))
@@ -64,7 +59,7 @@ class ToxicityModel:
 
         examples = stored(_sample(documents, labels, examples_per_class), "examples")
         sizes = _class_sizes(examples)
-        fitted = ClassModels.fit(examples, sizes, max_entries)
+        fitted = ClassModels.fit(examples, sizes)
         models = documents.sparkSession.sparkContext.broadcast(tuple(fitted))
         seen = examples.select("label", _margin(models, F.col("text")).alias("margin")).toArrow()
         seen = seen.sort_by([("margin", "ascending"), ("label", "ascending")])

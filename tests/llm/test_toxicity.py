@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from tastemesh.llm.kneser_ney import ClassModels
 from tastemesh.llm.toxicity import ToxicityModel
 from tests.conftest import given_tables
 from tests.llm import corpus
+from tests.llm.plain_kneser_ney import PlainModels
 
 LABELS = "doc_id long, toxic int"
 
@@ -35,7 +37,7 @@ def scores(model, documents):
 def model(spark):
     documents = corpus.documents(spark, [(n, example(n)) for n in range(600)])
     labels = corpus.table(spark, [(n, int(n % 4 == 0)) for n in range(600)], LABELS)
-    return ToxicityModel.fit(documents, labels, examples_per_class=300, max_entries=800)
+    return ToxicityModel.fit(documents, labels, examples_per_class=300)
 
 
 def test_words_and_phrases_are_caught_in_unseen_documents(spark, model):
@@ -67,12 +69,28 @@ def test_everyday_words_do_not_turn_toxic_when_toxic_examples_are_few(spark):
 def test_both_classes_give_a_distribution_after_every_context(model):
     both = ClassModels(*model.models.value)
     tokens = np.arange(len(both.vocabulary) + 1)
-    assert len(both.pairs) and len(both.vocabulary) == 800
+    assert len(both.pairs) and len(both.vocabulary) > 800
     for context in [0, len(both.vocabulary), *(both.pairs // len(tokens))]:
         logs = both.log_probabilities(np.full_like(tokens, context), tokens)
         assert np.exp(logs).sum(axis=1) == pytest.approx([1, 1])
 
 
+def test_likelihoods_match_models_on_dictionaries(spark):
+    examples = [(int(n % 4 == 0), example(n)) for n in range(400)] + [(0, ""), (1, "¡Éclair…")]
+    plain = PlainModels(examples)
+    both = ClassModels.fit(corpus.table(spark, examples, "label int, text string"), plain.sizes)
+    assert len(both.vocabulary) == len(plain.vocabulary)
+    assert len(both.pairs) == sum(trust > 0 for trust in plain.pair_trust.values()) > 2
+    texts = [*map(example, range(990, 1_010)), "", "wet turnip", "neverseen grobniks ÉCLAIR ..."]
+    expected = [[plain.mean_log_likelihood(label, text) for text in texts] for label in (0, 1)]
+    assert both.log_likelihoods(pa.array(texts)) == pytest.approx(np.array(expected), rel=1e-9)
+
+
+def test_a_model_of_no_documents_accepts_everything(spark, odd, nothing):
+    model = ToxicityModel.fit(nothing, corpus.table(spark, [(1, 0), (2, 1)], LABELS))
+    assert {row.chance for row in scores(model, odd)} == {0.0}
+
+
 def test_odd_rows_are_scored_by_their_text_and_kept(model, odd, nothing):
     rows = scores(model, odd)
     assert all(0 <= row.chance < 0.5 for row in rows)
