@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tastemesh.llm import trigram_index
 from tastemesh.llm.staging import stored
+from tastemesh.llm.words import once
 from tastemesh.operators.keyed import broadcast_if_few
 
 PLACEHOLDER = "[REDACTED]"
 
+_STRETCH_CHARACTERS = 256
 _NO_SPANS = "cast(array() AS array<struct<start: int, rule: int, end: int>>)"
 
 
@@ -40,11 +42,19 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+# A private key runs to its closing marker. If that is lost, it runs over every line that is a
+# header or Base64, however the lines are escaped or quoted; a short word before others is prose.
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_GAP = r"""(?:[\s"',>#]|\\+[nrt]|\+\s)*+"""
+_KEY_HEADER = r"(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*"
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\/)"
+_KEY_LINE = rf"{_KEY_GAP}(?:{_KEY_HEADER}|{_BASE64}{{16,}}+|{_BASE64}++(?:(?<==)|(?!\x20\w)))"
+
 # Published formats of private keys, access tokens and passwords in URLs.
 FORMAT_RULES = (
     Rule(
         "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----)?",
+        rf"-----BEGIN {_KEY_LABEL}(?:(?>[\s\S]*?-----)END {_KEY_LABEL}|(?:{_KEY_LINE})*+)",
     ),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[0-9]{8,}-[A-Za-z0-9-]{10,}"),
@@ -63,7 +73,7 @@ def find_secrets(
     Offsets count code points from 0, the end exclusive. Spans of different rules may overlap. A
     rule is tried only on the documents that its trigram query selects, or on all if it has no
     mandatory trigram. Null and empty texts have no spans. Repeated rows and null ids are scanned
-    like any other.
+    like any other. A very long text is scanned whole, at the cost of as many bytes of short ones.
 
     Args:
         index: stored ``trigram_index.postings`` of these documents, for a corpus that is searched
@@ -130,22 +140,25 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
         found = F.struct(start, F.lit(number).alias("rule"), end.alias("end"))
         return F.when(match.rlike(rule.keep), found) if rule.keep else found
 
-    return _once(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)
+    return once(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)
 
 
 def _redacted(text: Column, spans: Column, placeholder: str) -> Column:
-    """The stretches that no span covers, joined by the placeholder."""
+    """The parts that no span covers, joined by the placeholder."""
     covered_to = _running(F.transform(spans, lambda span: span["end"]), F.greatest)
     starts = F.concat(F.array(F.lit(0)), covered_to)
     ends = F.concat(F.transform(spans, lambda span: span["start"]), F.array(F.length(text)))
 
-    def joined(letters: Column) -> Column:
-        def stretch(start: Column, end: Column) -> Column:
-            return F.when(start <= end, F.array_join(F.slice(letters, start + 1, end - start), ""))
+    # A substring is found by counting characters from the start, so it is taken from short stretches.
+    def joined(stretches: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first, last = (F.floor(at / _STRETCH_CHARACTERS).cast("int") for at in (start, end))
+            around = F.array_join(F.slice(stretches, first + 1, last - first + 1), "")
+            return F.when(start <= end, around.substr(start % _STRETCH_CHARACTERS + 1, end - start))
 
-        return F.array_join(F.zip_with(starts, ends, stretch), placeholder)
+        return F.array_join(F.zip_with(starts, ends, between), placeholder)
 
-    return _once(F.split(text, ""), joined)
+    return once(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_STRETCH_CHARACTERS}}}+"), 0), joined)
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -161,9 +174,4 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         levels = F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int"))
         return F.aggregate(levels, array.cast("array<int>"), doubled)
 
-    return _once(values, scan)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is mentioned."""
-    return F.transform(F.array(value), use)[0]
+    return once(values, scan)

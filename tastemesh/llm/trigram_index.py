@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.llm.words import whole_text
+from tastemesh.llm.words import once, whole_text
 
 # A part of a pattern is spelled out as alternatives only while they are this few.
 _MOST_SPELLINGS = 16
@@ -49,11 +49,16 @@ def postings(documents: DataFrame, only: Iterable[str] | None = None) -> DataFra
     makes no large group. Rows with one ``doc_id`` share a bit, and null ids that of id 0: this can
     add candidates but never loses one. ``only`` limits the index to the trigrams of known queries.
     """
-    texts = documents.select("doc_id", F.lower(whole_text()).cast("binary").alias("text"))
-    starts = F.sequence(F.lit(1), F.length("text") - 2, F.lit(_STRETCH_BYTES))
-    stretches = F.transform(starts, lambda at: F.substring("text", at, F.lit(_STRETCH_BYTES + 2)))
+
+    def stretches(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(data) - 2, F.lit(_STRETCH_BYTES))
+        each = F.transform(starts, lambda at: F.substring(data, at, F.lit(_STRETCH_BYTES + 2)))
+        return F.when(F.length(data) > 2, each)
+
+    # A binary column would be copied whole for every stretch that mentions it.
+    cut = once(F.lower(whole_text()).cast("binary"), stretches)
     found = (
-        texts.select("doc_id", F.explode(F.when(F.length("text") > 2, stretches)).alias("text"))
+        documents.select("doc_id", F.explode(cut).alias("text"))
         .selectExpr("*", "explode(sequence(1, length(text) - 2)) AS at")
         .select("doc_id", F.expr("string(substring(text, at, 3))").alias("trigram"))
     )
