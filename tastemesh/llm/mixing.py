@@ -18,6 +18,9 @@ BLOCK_TOKENS = 2_048
 # Points of the schedule find their source through cells of this many consecutive points.
 _CELL_POINTS = 256
 
+# Tokens of whole documents that one task joins or sorts.
+_TASK_TOKENS = 3_000_000
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -29,11 +32,13 @@ class Mix:
         pieces: (slot, source_id, row_id, epoch, position, start, length). The blocks are read in
             order of ``slot``, which has gaps. From its ``position``, a block holds ``length``
             tokens of a document, beginning with token ``start``.
+        n_tasks: as many as keep each task's share of the documents, or of the mix, bounded.
     """
 
     documents: DataFrame
     sources: DataFrame
     pieces: DataFrame
+    n_tasks: int
 
     def usage(self) -> DataFrame:
         """(doc_id, size, source_size, target, taken, source, first_slot) for every input row."""
@@ -48,13 +53,22 @@ class Mix:
         )
 
     def whole_documents(self) -> DataFrame:
-        """The kept columns of each document, once for every time that the mix takes it.
+        """The kept columns of each document, once for every time it is taken, in training order.
 
-        The one document at which a source reaches its target counts if at least half is taken.
+        A copy stands where the schedule puts its first token. The one document at which a source
+        reaches its target counts if at least half is taken. Written as a table, the files and their
+        rows keep this order; see ``staging.with_stored_position``.
         """
-        passes = self.pieces.groupBy("row_id", "epoch").agg(F.sum("length").alias("taken"))
-        passes = broadcast_if_few(stored(passes, "mix-passes"))
-        return self.documents.join(passes, "row_id").where("2 * taken >= size").select("row.*")
+        copies = self.pieces.groupBy("row_id", "epoch").agg(
+            F.sum("length").alias("taken"),
+            F.min("slot").alias("slot"),
+            F.min_by("position", "slot").alias("position"),
+        )
+        sides = self.documents, stored(copies, "mix-copies")
+        documents, copies = (side.repartition(self.n_tasks, "row_id") for side in sides)
+        taken = documents.join(copies.hint("shuffle_hash"), "row_id").where("2 * taken >= size")
+        in_order = taken.repartitionByRange(self.n_tasks, "slot", "position")
+        return in_order.sortWithinPartitions("slot", "position").select("row.*")
 
 
 def repeating_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -84,7 +98,8 @@ def mix_sources(
 
     Null is a source like any other. One without a positive weight gets nothing, and neither does a
     document without tokens. Repeated rows are documents of their own. Reruns agree, except that
-    rows with the same id, source and size may change places.
+    rows with the same id, source and size may change places. A very long text is counted whole, and
+    spreads over as many blocks as it fills.
 
     Args:
         weights: (source, weight). Weights of one source add up.
@@ -101,7 +116,8 @@ def mix_sources(
     )
     rows = stored(rows.withColumn("luck", F.xxhash64("luck", "size")), "mix-documents")
     sources = stored(_quotas(rows, weights, total, max_epochs, block_tokens), "mix-sources")
-    n_sources, n_blocks = sources.agg(F.count("*"), F.sum("n_blocks")).first()
+    totals = "count(*)", "sum(n_blocks)", "greatest(sum(source_size), sum(quota), 1)"
+    n_sources, n_blocks, n_tokens = sources.selectExpr(*totals).first()
     named = sources.select(F.col("source").alias("name"), "source_id", "source_size", "quota")
     rows = rows.join(broadcast_if_few(named, n_sources), F.col("source").eqNullSafe(F.col("name")))
     schedule = source_schedule(sources, n_blocks or 0)
@@ -110,6 +126,7 @@ def mix_sources(
         rows.select("row_id", "row", "size", "source_id"),
         sources.select("source_id", "source", "source_size", "target"),
         pieces.select("slot", "source_id", "row_id", "epoch", "position", "start", "length"),
+        math.ceil(n_tokens / _TASK_TOKENS),
     )
 
 

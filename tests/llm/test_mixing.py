@@ -5,8 +5,8 @@ from itertools import accumulate, cycle
 
 import pytest
 
-from tastemesh.llm import queries
-from tastemesh.llm.mixing import mix_sources
+from tastemesh.llm import mixing, queries
+from tastemesh.llm.mixing import mix_sources, source_schedule
 from tests.llm import corpus
 
 
@@ -57,7 +57,23 @@ def test_the_query_meets_its_targets_however_rows_are_partitioned(spark, small_d
     assert corpus.rows_of(again) == corpus.rows_of(usage)
 
 
-def test_blocks_are_full_and_every_prefix_is_close_to_the_weights(spark):
+def test_the_schedule_matches_a_plain_van_der_corput_loop(spark):
+    n_blocks = [700, 0, 3, 290, 41]
+    starts = list(accumulate(n_blocks, initial=0))
+    expected, dealt = [], Counter()
+    for slot in range(2_048):
+        point = sum((slot >> digit & 1) / 2 ** (digit + 1) for digit in range(11)) * 2_048
+        for source in (s for s in range(len(n_blocks)) if starts[s] <= point < starts[s + 1]):
+            expected.append((slot, source, dealt[source]))
+            dealt[source] += 1
+    rows = [(source, n, starts[source]) for source, n in enumerate(n_blocks)]
+    sources = corpus.table(spark, rows, "source_id long, n_blocks long, blocks_before long")
+    schedule = source_schedule(sources, starts[-1]).select("slot", "source_id", "block")
+    assert sorted(map(tuple, schedule.collect())) == expected
+
+
+def test_blocks_are_full_and_every_prefix_is_close_to_the_weights(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_TASK_TOKENS", 3_000)
     rows = [(n, corpus.prose(n, 5 + n % 40), "aaabcd"[n % 6]) for n in range(600)]
     documents = corpus.table(spark, rows, "doc_id long, text string, source string")
     shares = {"a": 0.5, "b": 0.3, "c": 0.2, "absent": 9.0}
@@ -83,3 +99,10 @@ def test_blocks_are_full_and_every_prefix_is_close_to_the_weights(spark):
     for name in "abc":
         taken = sum(len(corpus.split(row.text)) for row in whole if row.source == name)
         assert abs(taken - shares[name] * total) <= 23
+    words_so_far = Counter()
+    for row in whole:
+        words_so_far[row.source] += len(corpus.split(row.text))
+        assert all(abs(words_so_far[s] - shares[s] * words_so_far.total()) < 110 for s in "abc")
+    openings = mix.pieces.where("start = 0").join(mix.documents, "row_id")
+    scheduled = iter(openings.orderBy("slot", "position").select("row.*").collect())
+    assert all(row in scheduled for row in whole)

@@ -1,11 +1,12 @@
 """Every stage's decisions take effect, and every stage copes with odd rows."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 import corpus_pipeline
-from tastemesh.llm import queries
+from tastemesh.llm import mixing, queries
 from tastemesh.llm.staging import stored
 from tests.llm import corpus
 
@@ -22,7 +23,9 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, odd, nothing, small_dir, name
     assert stage(spark, nothing, small_dir).isEmpty()
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, medium_dir):
+def test_each_stage_works_on_what_the_one_before_kept(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(mixing, "_TASK_TOKENS", 50_000)
+    settings = spark.conf.getAll
     tables = [queries.read_documents(spark, medium_dir)]
     for name, stage in corpus_pipeline.STAGES:
         tables.append(stored(stage(spark, tables[-1], medium_dir), name))
@@ -40,3 +43,19 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, medium_dir):
     assert after == pytest.approx(1.5 * before, rel=0.02)
     assert Counter(row.doc_id for row in encoded) == Counter(row.doc_id for row in mixed)
     assert corpus.rows_of(corpus_pipeline.run(spark, medium_dir)) == corpus.rows_of(tables[-1])
+    assert spark.conf.getAll == settings
+
+    documents = {row.doc_id: (row.source, len(corpus.split(row.text))) for row in redacted}
+    assert sorted(row.position for row in encoded) == list(range(len(mixed)))
+    in_order = [row.doc_id for row in sorted(encoded, key=lambda row: row.position)]
+    assert sum(a == b for a, b in pairwise(in_order)) < 0.01 * len(in_order)
+    targets = dict(queries.standard_mix(tables[3]).sources.select("source", "target").collect())
+    # A source can be ahead by one whole document and a few blocks.
+    slack, so_far = Counter(), Counter()
+    for source, size in documents.values():
+        slack[source] = max(slack[source], size + 3 * mixing.BLOCK_TOKENS)
+    for source, size in map(documents.get, in_order):
+        so_far[source] += size
+        for name, target in targets.items():
+            due, share = target * so_far.total() / after, target / after
+            assert abs(so_far[name] - due) <= slack[name] + share * max(slack.values())
