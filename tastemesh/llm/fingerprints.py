@@ -5,15 +5,20 @@ sketch of several texts is the union of theirs (Broder, 1997; Irber and others,
 here is built-in functions.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemesh.llm.words import words
+from tastemesh.llm.staging import stored
+from tastemesh.llm.words import once, whole_text, words
 
 SHINGLE_WORDS = 5
-FRACTION = 1.0
+FRACTION = 1 / 4
+RANGE_BYTES = 16 << 20
 
 _HASH_BITS = 63
+_ROWS_PER_PARTITION = 2**33
 
 
 def fingerprint(
@@ -22,11 +27,10 @@ def fingerprint(
     """A struct of ``hashes``, the ascending retained shingle hashes, and a ``digest`` of all words.
 
     Shingles are runs of lower-cased words; a text with fewer words is one shingle. A null text
-    counts as empty, and has no hashes.
+    counts as empty, and has no hashes. Time and memory follow a text's length, however long.
 
-    By default every hash is retained, so comparisons are exact but for hash collisions. A lower
-    ``fraction`` gives smaller fingerprints and mere estimates. It may leave a short text without a
-    hash, and then only the digest tells whether it equals another.
+    Comparisons are estimates, unless ``fraction`` is 1. A text of n shingles is left without a hash
+    with the chance ``(1 - fraction) ** n``, and then only the digest tells whether it equals another.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"the fraction must be above 0 and at most 1: {fraction}")
@@ -45,7 +49,7 @@ def fingerprint(
             F.sort_array(F.array_distinct(retained)).alias("hashes"),
         )
 
-    return F.transform(F.array(words(F.lower(F.coalesce(text, F.lit(""))))), sketch)[0]
+    return once(words(F.lower(F.coalesce(text, F.lit("")))), sketch)
 
 
 def fingerprint_documents(documents: DataFrame, **settings) -> DataFrame:
@@ -53,6 +57,53 @@ def fingerprint_documents(documents: DataFrame, **settings) -> DataFrame:
     return documents.select("doc_id", fingerprint(F.col("text"), **settings).alias("fingerprint"))
 
 
+def with_next_document(documents: DataFrame, range_bytes: int = RANGE_BYTES, **settings) -> DataFrame:
+    """(doc_id, text, fingerprint, next_text, near_next): each row beside its successor by id.
+
+    ``near_next`` is the row's ``containment`` in that successor, and the first row follows the last.
+    Null ids come last, rows with one id are ordered by a hash of their text, and a repeated row is
+    followed by its copy. A null text counts as empty, and no rows give no rows.
+
+    The order is cut into ranges of about ``range_bytes``, and a range's first row also visits the
+    range before, so each text is fingerprinted about once.
+    """
+    texts = documents.select("doc_id", whole_text()).withColumn("digest", F.xxhash64("text"))
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    # The origin lets very many copies of one row fall into several ranges.
+    order = F.asc_nulls_last("doc_id"), "digest", "origin"
+    texts = texts.withColumn("origin", F.spark_partition_id())
+    ranges = texts.repartitionByRange(math.ceil(n_bytes / range_bytes), *order)
+    opens = f"monotonically_increasing_id() % {_ROWS_PER_PARTITION} = 0 AS opens"
+    ranges = ranges.sortWithinPartitions(*order).selectExpr("*", "spark_partition_id() range", opens)
+    ranges = stored(ranges, "id-ranges")
+
+    n_ranges = (ranges.agg(F.max("range")).first()[0] or 0) + 1
+    within = Window.partitionBy("range").orderBy("visiting", *order)
+    return (
+        ranges.withColumn("visiting", F.expr("explode(sequence(0, int(opens)))"))
+        .withColumn("range", F.expr(f"pmod(range - visiting, {n_ranges})"))
+        .repartitionById(n_ranges, "range")
+        .withColumn("fingerprint", fingerprint(F.col("text"), **settings))
+        .withColumns({f"next_{name}": F.lead(name).over(within) for name in ("text", "fingerprint")})
+        .where("visiting = 0")
+        .withColumn("near_next", containment(F.col("fingerprint"), F.col("next_fingerprint")))
+        .select("doc_id", "text", "fingerprint", "next_text", "near_next")
+    )
+
+
+def compare_with_edits(rows: DataFrame, **settings) -> DataFrame:
+    """For rows with a ``fingerprint`` and an ``edited_text``, how much of the original survives.
+
+    Adds the ``edited_fingerprint``, the original's ``containment`` in it as ``near_edited``, and
+    their ``resemblance_edited``.
+    """
+    both = F.col("fingerprint"), F.col("edited_fingerprint")
+    rows = rows.withColumn("edited_fingerprint", fingerprint(F.col("edited_text"), **settings))
+    return rows.withColumns(
+        {"near_edited": containment(*both), "resemblance_edited": resemblance(*both)}
+    )
+
+
 def containment(part: Column, whole: Column) -> Column:
     """The estimated share, from 0 to 1, of one text's shingles that another has too."""
     return _shared_among(F.size(part["hashes"]), part, whole)

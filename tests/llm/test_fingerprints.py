@@ -45,10 +45,10 @@ def test_odd_rows_keep_exactly_the_hashes_below_the_threshold(odd, nothing, sett
     assert fingerprints.fingerprint_documents(nothing).isEmpty()
 
 
-def test_short_texts_get_their_true_shares(spark):
+def test_short_texts_get_their_true_shares_if_every_hash_is_kept(spark):
     texts = [" ".join(f"t{n}w{i}" for i in range(n)) for n in range(5, 25)]
     pairs = [(text, f"{text[:kept]} and more") for text in texts for kept in (30, None)]
-    a, b = (fingerprints.fingerprint(F.col(name)) for name in "ab")
+    a, b = (fingerprints.fingerprint(F.col(name), fraction=1) for name in "ab")
     shares = fingerprints.containment(a, b), fingerprints.resemblance(a, b)
     rows = corpus.table(spark, pairs, "a string, b string").select("a", "b", *shares).collect()
     assert len(rows) == len(pairs)
@@ -64,7 +64,7 @@ def test_a_short_text_is_found_in_a_very_long_one(spark, settings):
     assert result.a_in_b == 1 and 0 < result.b_in_a == result.resemblance < 0.02
 
 
-@pytest.mark.parametrize("fraction, error", [(1, 1e-12), (1 / 8, 0.06)])
+@pytest.mark.parametrize("fraction, error", [(1, 1e-12), (fingerprints.FRACTION, 0.04), (1 / 8, 0.06)])
 def test_estimates_are_close_to_the_true_shares(spark, fraction, error):
     shared = corpus.prose(1, 2_000)
     texts = f"{shared} {corpus.prose(2, 2_000)}", f"{corpus.prose(3, 6_000)} {shared}"
@@ -78,3 +78,27 @@ def test_estimates_are_close_to_the_true_shares(spark, fraction, error):
 def test_texts_without_hashes_are_alike_only_if_equal(spark, a, b, equal):
     result = compared(spark, a, b, fraction=1e-9)
     assert result[:3] == (equal,) * 3 and result.same_text == equal
+
+
+def contained(part: str, whole: str) -> float:
+    own, others = set(sketch(part)), set(sketch(whole))
+    equal = corpus.split(part.lower()) == corpus.split(whole.lower())
+    return len(own & others) / len(own) if own else float(equal)
+
+
+@pytest.mark.parametrize("range_bytes", [fingerprints.RANGE_BYTES, 9_000])
+def test_likeness_to_the_next_and_to_an_edit_matches_sets_row_by_row(odd, nothing, range_bytes):
+    def place(row: tuple) -> tuple:
+        digest = xxhash.xxh64_digest(row[1].encode(), 42)
+        return row[0] is None, row[0] or 0, int.from_bytes(digest, signed=True)
+
+    texts, expected = sorted(((i, text or "") for i, text in corpus.odd_texts()), key=place), []
+    for (doc_id, text), (_, following) in zip(texts, texts[1:] + texts[:1], strict=True):
+        shares = contained(text, following), contained(text, text[:150] + following)
+        expected.append((doc_id, text, following, *shares))
+    rows = fingerprints.with_next_document(odd, range_bytes)
+    edited = rows.withColumn("edited_text", F.expr("concat(left(text, 150), next_text)"))
+    result = fingerprints.compare_with_edits(edited)
+    result = result.select("doc_id", "text", "next_text", "near_next", "near_edited")
+    assert corpus.rows_of(result) == corpus.in_order(expected) and not corpus.runs_python(result)
+    assert fingerprints.with_next_document(nothing).isEmpty()
