@@ -8,6 +8,9 @@ import numpy as np
 
 from tastemesh.llm.words import offsets, run_starts
 
+# The position of every so many ones, and zeros, is stored with a bit vector.
+SELECT_SAMPLE = 2_048
+
 
 class PackedInts:
     """Integers of a range below 2**56, each in as many bits as that range needs."""
@@ -32,19 +35,41 @@ class PackedInts:
         return (rests & ((1 << self.width) - 1)) + self._lowest
 
 
+class BitVector:
+    """Bits with sampled positions, from which the nth one or zero is found by a short scan."""
+
+    def __init__(self, words: np.ndarray):
+        self._words, samples = _split(words)
+        self._samples = [PackedInts(own) for own in _split(samples)]
+
+    @staticmethod
+    def encode(bits: np.ndarray) -> np.ndarray:
+        positions = (np.flatnonzero(bits == bit)[::SELECT_SAMPLE] for bit in (0, 1))
+        samples = (PackedInts.encode(np.append(own, len(bits))) for own in positions)
+        return _joined(_to_words(bits), _joined(*samples))
+
+    def select(self, bit: int, numbers: np.ndarray) -> np.ndarray:
+        """Where the given occurrences of a bit stand. One scan serves all, so keep them close."""
+        if not numbers.size:
+            return numbers
+        first, last = numbers.min() // SELECT_SAMPLE, numbers.max() // SELECT_SAMPLE
+        begin, end = self._samples[bit][np.array([first, last + 1])]
+        stretch = self._words.view(np.uint8)[begin >> 3 : (end + 7) >> 3]
+        bits = np.unpackbits(stretch if bit else ~stretch, bitorder="little").view(bool)
+        return begin + np.flatnonzero(bits[begin & 7 :])[numbers - first * SELECT_SAMPLE]
+
+
 class EliasFano:
     """An ascending sequence of n integers from 0 to u, in about ``2 + log2(u / n)`` bits each.
 
     Low bits are packed. The high bits name a bucket; in a bit vector, each bucket is a zero and
-    then a one for each of its values. Opening a sequence notes where those zeros and ones stand, so
-    that either is selected in one step; the low bits are read in place.
+    then a one for each of its values. Both are read in place, and opening them copies nothing.
     """
 
     def __init__(self, words: np.ndarray):
-        low, high = _split(words[1:])
-        self._low, self._spare_bucket = PackedInts(low), int(words[0])
-        bits = np.unpackbits(high.view(np.uint8), bitorder="little").view(bool)
-        self._ones, self._zeros = (np.flatnonzero(kind).astype(np.int32) for kind in (bits, ~bits))
+        low, high = _split(words[2:])
+        self._low, self._high = PackedInts(low), BitVector(high)
+        self._length, self._spare_bucket = map(int, words[:2])
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
@@ -53,13 +78,16 @@ class EliasFano:
         spare_bucket = (top >> width) + 1
         bits = np.zeros(len(values) + spare_bucket + 2, np.uint8)
         bits[(values >> width) + np.arange(1, len(values) + 1)] = 1
-        both = _joined(PackedInts.encode(values, width), _to_words(bits))
-        return np.concatenate([[spare_bucket], both])
+        both = _joined(PackedInts.encode(values, width), BitVector.encode(bits))
+        return np.concatenate([[len(values), spare_bucket], both])
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        bucket = self._ones[places] - places - 1
+        bucket = self._high.select(1, places) - places - 1
         return (bucket << self._low.width) | self._low[places]
 
+    def values(self) -> np.ndarray:
+        return self[np.arange(self._length)]
+
     def successor(self, values: np.ndarray, *within: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first element that is at least each value, and whether it is equal.
 
@@ -67,8 +95,8 @@ class EliasFano:
         """
         bucket = np.minimum(values >> self._low.width, self._spare_bucket)
         low = values & ((1 << self._low.width) - 1)
-        start = self._zeros[bucket] - bucket
-        stop = self._zeros[bucket + 1] - bucket - 1
+        ends = np.stack([bucket, bucket + 1])
+        start, stop = self._high.select(0, ends) - ends
         if within:
             start, stop = start.clip(*within), stop.clip(*within)
         equal = np.zeros(len(values), bool)
@@ -105,6 +133,12 @@ class TrieLevel:
         steps[eldest] = words[eldest] + 1
         return _joined(EliasFano.encode(pointers), EliasFano.encode(offsets(steps)))
 
+    def children(self) -> tuple[np.ndarray, np.ndarray]:
+        """The parents and words that the level was encoded from."""
+        pointers, labels = self._pointers.values(), self._labels.values()
+        parents = np.arange(len(pointers) - 1).repeat(np.diff(pointers))
+        return parents, labels[1:] - labels[pointers[parents]] - 1
+
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The number of each parent's child with that word; -1 if either does not exist.
 
@@ -114,7 +148,7 @@ class TrieLevel:
         asked = np.flatnonzero(parents >= 0)
         (parents, words), repeats = _runs(parents[asked], words[asked])
         (contexts,), siblings = _runs(parents)
-        first, last = self._pointers[contexts], self._pointers[contexts + 1]
+        first, last = self._pointers[np.stack([contexts, contexts + 1])]
         base, first, last = (np.repeat(x, siblings) for x in (self._labels[first], first, last))
         # Word n has at most n elder siblings.
         last = np.minimum(last, first + 1 + words)

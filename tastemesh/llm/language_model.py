@@ -17,7 +17,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.llm.ngram_trie import BOUNDARY, STEPS, TrieShard, Unigrams
+from tastemesh.llm.ngram_trie import BOUNDARY, STEPS, Draft, TrieShard, Unigrams
 from tastemesh.llm.packets import (
     Batches,
     by_bucket,
@@ -30,9 +30,9 @@ from tastemesh.llm.packets import (
     unpack,
     ways_to,
 )
-from tastemesh.llm.staging import stored
+from tastemesh.llm.staging import lent_settings, stored
 from tastemesh.llm.words import Words, blocks, hashes, run_starts, run_sums, scrambled
-from tastemesh.sources.workspace import scratch_folder
+from tastemesh.sources.workspace import passing_folder, scratch_folder
 
 COMMON_WORDS = 1 << 19
 SHARD_TOKENS = 800_000
@@ -57,13 +57,13 @@ class TrigramModel:
     """The model that ``ngram_trie`` describes.
 
     Tokens are a text's words with A to Z lower-cased, and then its end. Words are told apart by
-    62-bit hashes. A null text counts as empty, so it has one token.
+    62-bit hashes. A null text counts as empty, so it has one token. A very long text is cut into
+    tokens by one task, in time and memory that follow its length, and looked up in all shards.
     """
 
     unigrams: Broadcast
     folder: str
     n_shards: int
-    empty_shards: frozenset[int]
 
     @classmethod
     def fit(
@@ -83,17 +83,14 @@ class TrigramModel:
         """
         spark = documents.sparkSession
         texts = documents.select("text")
-        counted = _with_hot_pairs(texts, _count_words(texts, common_words), shard_tokens / 2)
+        with lent_settings(spark):
+            counted = _with_hot_pairs(texts, _count_words(texts, common_words), shard_tokens / 2)
         unigrams = spark.sparkContext.broadcast(tuple(counted))
         n_shards = max(1, math.ceil(counted.n_tokens / shard_tokens))
-        folder = scratch_folder(spark, "trigram-model")
-        senders = (partial(send, unigrams, n_shards) for send in (_send_grams, _resend_grams))
-        grams = delivered(routed(texts, n_shards, *senders, _PACKETS), n_shards)
-        built = grams.mapInArrow(partial(_build_shard, unigrams, folder, shard_tokens), "shard int")
-        built = stored(built, "trigram-shards")
-        _RareCounts(unigrams, folder, n_shards).share(built)
-        filled = {row.shard for row in built.collect()}
-        return cls(unigrams, folder, n_shards, frozenset(range(n_shards)) - filled)
+        model = cls(unigrams, scratch_folder(spark, "trigram-model"), n_shards)
+        with passing_folder(spark, "trigram-drafts") as drafts:
+            _Training(model, drafts, shard_tokens).run(texts)
+        return model
 
     @property
     def train_tokens(self) -> int:
@@ -119,8 +116,7 @@ class TrigramModel:
         return delivered(sums, steps.n_collectors).mapInArrow(steps.add_up, _SCORES)
 
     def open_shard(self, shard: int) -> TrieShard:
-        uri = None if shard in self.empty_shards else _shard_uri(self.folder, shard)
-        return TrieShard(uri, Unigrams(*self.unigrams.value))
+        return TrieShard(_shard_uri(self.folder, shard), Unigrams(*self.unigrams.value))
 
 
 def _shard_uri(folder: str, shard: int) -> str:
@@ -208,7 +204,7 @@ def _dealt(columns: np.ndarray, buckets: np.ndarray, span: int) -> pa.RecordBatc
 def _bundles(rows: Iterable[tuple]) -> Iterator[np.ndarray]:
     """The packets in the rows' last field, side by side in matrices of bounded size."""
     held, waiting = [], 0
-    for *_, packet in rows:
+    for packet in filter(None, (row[-1] for row in rows)):
         held.append(unpack(packet))
         waiting += held[-1].shape[1]
         if waiting >= _BUNDLE_COLUMNS:
@@ -218,80 +214,86 @@ def _bundles(rows: Iterable[tuple]) -> Iterator[np.ndarray]:
         yield np.hstack(held)
 
 
-def _send_grams(broadcast: Broadcast, n_shards: int, span: int, batches: Batches) -> Batches:
-    unigrams = Unigrams(*broadcast.value)
-    for block in blocks(batches):
-        grams, _ = _grams(block["text"], unigrams)
-        grams = _combined(np.vstack([grams, np.ones(grams.shape[1], np.int64)]))
-        yield _dealt(grams, unigrams.shard_of(*grams[:3], n_shards), span)
+@dataclass(frozen=True)
+class _Training:
+    """What the tasks do to build the shards, in the order in which they do it.
 
+    Trigrams travel as rows v, w, u and count, and make each shard's draft. A draft then asks the
+    homes of its rare words for their counts: questions are rows home, asking shard, the word's place
+    there and the word, and answers are rows asking shard, place and count.
+    """
 
-def _resend_grams(broadcast: Broadcast, n_shards: int, span: int, batches: Batches) -> Batches:
-    unigrams = Unigrams(*broadcast.value)
-    for grams in map(_combined, _bundles(from_batches(batches))):
-        yield _dealt(grams, unigrams.shard_of(*grams[:3], n_shards), span)
+    model: TrigramModel
+    drafts: str
+    shard_tokens: int
 
+    @property
+    def _unigrams(self) -> Unigrams:
+        return Unigrams(*self.model.unigrams.value)
 
-def _build_shard(unigrams: Broadcast, folder: str, shard_tokens: int, batches: Batches) -> Batches:
-    for shard, rows in groupby(from_batches(batches), lambda row: row[0]):
-        held, waiting = [], 0
-        for _, packet in rows:
-            held.append(unpack(packet))
-            waiting += held[-1].shape[1]
-            # A frequent phrase comes from every block; folding keeps it from filling the memory.
-            if waiting > shard_tokens:
-                held, waiting = [_combined(np.hstack(held))], 0
-        grams, held = np.hstack(held), None
-        TrieShard.write(_shard_uri(folder, shard), grams, Unigrams(*unigrams.value))
-        yield pa.record_batch({"shard": pa.array([shard], pa.int32())})
+    def run(self, texts: DataFrame) -> None:
+        n_shards = self.model.n_shards
+        # A row without a packet has a shard written even if nothing else is sent to it.
+        calls = texts.sparkSession.range(n_shards).selectExpr("int(id) AS bucket", "X'' AS packet")
 
+        def sent(rows: DataFrame, send, resend) -> DataFrame:
+            return delivered(routed(rows, n_shards, send, resend, _PACKETS).union(calls), n_shards)
 
-@dataclass(frozen=True)
-class _RareCounts:
-    """How each shard gets the counts of its rare words from their homes.
+        grams = sent(texts, self.send_grams, self.resend_grams)
+        shards = stored(grams.mapInArrow(self.draft, "shard int"), "drafted-shards")
+        answers = sent(sent(shards, self.ask, self.resend), self.answer, self.resend)
+        stored(answers.mapInArrow(self.finish, "shard int"), "finished-shards")
 
-    Questions travel as rows home, asking shard, the word's place there and the word. Answers travel
-    as rows asking shard, place and count. No task holds more than one shard's words.
-    """
+    def send_grams(self, span: int, batches: Batches) -> Batches:
+        for block in blocks(batches):
+            grams, _ = _grams(block["text"], self._unigrams)
+            yield self._to_shards(np.vstack([grams, np.ones(grams.shape[1], np.int64)]), span)
 
-    unigrams: Broadcast
-    folder: str
-    n_shards: int
+    def resend_grams(self, span: int, batches: Batches) -> Batches:
+        return (self._to_shards(grams, span) for grams in _bundles(from_batches(batches)))
 
-    def share(self, shards: DataFrame) -> None:
-        """Complete every shard in a table of ``shard``."""
-        rows = shards
-        for send in (self.ask, self.answer):
-            sent = routed(rows, self.n_shards, send, self.resend, _PACKETS)
-            rows = delivered(sent, self.n_shards)
-        stored(rows.mapInArrow(self.keep, "shard int"), "counted-shards")
+    def draft(self, batches: Batches) -> Batches:
+        for shard, rows in groupby(from_batches(batches), lambda row: row[0]):
+            grams, n_folded = np.zeros((4, 0), np.int64), 0
+            for bundle in _bundles(rows):
+                grams = np.hstack([grams, bundle])
+                # A frequent phrase comes from every block; folding keeps it from filling the memory.
+                if grams.shape[1] > n_folded + self.shard_tokens:
+                    grams = _combined(grams)
+                    n_folded = grams.shape[1]
+            Draft.write(_shard_uri(self.drafts, shard), grams, self._unigrams)
+            yield pa.record_batch({"shard": pa.array([shard], pa.int32())})
 
     def ask(self, span: int, batches: Batches) -> Batches:
-        unigrams = Unigrams(*self.unigrams.value)
         for (shard,) in from_batches(batches):
-            words = TrieShard.rare_words(_shard_uri(self.folder, shard))
+            words = Draft(_shard_uri(self.drafts, shard)).rare_words
             ends = np.full_like(words, BOUNDARY)
-            homes = unigrams.shard_of(words, ends, ends, self.n_shards)
+            homes = self._unigrams.shard_of(words, ends, ends, self.model.n_shards)
             questions = np.stack([homes, np.full_like(words, shard), np.arange(len(words)), words])
             yield _dealt(questions, homes, span)
 
     def answer(self, span: int, batches: Batches) -> Batches:
         for home, rows in groupby(from_batches(batches), lambda row: row[0]):
+            draft = Draft(_shard_uri(self.drafts, home))
             for _, shards, places, words in _bundles(rows):
-                counts = TrieShard.home_counts(_shard_uri(self.folder, home), words)
-                yield _dealt(np.stack([shards, places, counts]), shards, span)
+                yield _dealt(np.stack([shards, places, draft.home_counts(words)]), shards, span)
 
     def resend(self, span: int, batches: Batches) -> Batches:
         return (_dealt(columns, columns[0], span) for columns in _bundles(from_batches(batches)))
 
-    def keep(self, batches: Batches) -> Batches:
+    def finish(self, batches: Batches) -> Batches:
         for shard, rows in groupby(from_batches(batches), lambda row: row[0]):
-            _, places, counts = np.hstack(list(_bundles(rows)))
-            in_order = np.empty_like(counts)
-            in_order[places] = counts
-            TrieShard.write_rare_counts(_shard_uri(self.folder, shard), in_order)
+            draft = Draft(_shard_uri(self.drafts, shard))
+            rare_counts = np.zeros(len(draft.rare_words), np.int64)
+            for _, places, counts in _bundles(rows):
+                rare_counts[places] = counts
+            draft.finish(_shard_uri(self.model.folder, shard), rare_counts, self._unigrams)
             yield pa.record_batch({"shard": pa.array([shard], pa.int32())})
 
+    def _to_shards(self, grams: np.ndarray, span: int) -> pa.RecordBatch:
+        grams = _combined(grams)
+        return _dealt(grams, self._unigrams.shard_of(*grams[:3], self.model.n_shards), span)
+
 
 def _unigram_terms(counts: np.ndarray) -> np.ndarray:
     return np.rint(_FIXED_POINT * np.log10(counts + 1)).astype(np.int64)

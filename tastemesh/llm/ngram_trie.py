@@ -12,10 +12,14 @@ pair's weight is charged where the pair ends, one token ahead of its use. Everyt
 needs then lies in the shard of its last two words, along the path v, w, u. A pair too frequent for
 one shard is spread over all by its u, and its count is known to every task.
 
-A rare word is counted in its home, the one shard where it is a context. Every shard that holds the
-word gets that count from there, and keeps it in a second file. A shard may lack the w of a new
-pair, but then c(w) + 1 is a mere factor of the probability. So that factor is always charged where
-the word is the context, which each token of a text is once.
+Each pair and each triple holds its smoothed probability, times the pair's backoff weight, as a
+quantised logarithm. A token takes the value of the deepest node on its path. If even its pair is
+new, it takes the backoff of v to the unigrams.
+
+A shard is first written as a draft with counts. A rare word is counted in its home, the one shard
+where it is a context, and every shard that holds the word needs that count to be finished. A shard
+may lack the w of a new pair, but then c(w) + 1 is a mere factor of the probability. So that factor
+is always charged where the word is the context, which each token of a text is once.
 """
 
 import os
@@ -44,6 +48,7 @@ HEAPS_EXPONENT = 0.75
 
 # Tokens that go down the trie together: few enough to stay in the processor's cache.
 _RUN_TOKENS = 1 << 14
+_LEVELS = ("contexts", "pairs", "triples")
 
 
 class Unigrams(NamedTuple):
@@ -94,54 +99,70 @@ class Unigrams(NamedTuple):
 
     def pair_strength(self, u_count: np.ndarray, v_count: np.ndarray) -> np.ndarray:
         """s(u v), from how often the two words would meet by chance."""
-        by_chance = u_count / self.n_tokens * v_count
+        by_chance = u_count / max(self.n_tokens, 1) * v_count
         return TRIGRAM_STRENGTH * (1 + by_chance) ** HEAPS_EXPONENT
 
+    def term(self, probability, v_count, w_count, together, goes_on) -> np.ndarray:
+        """What a token of some probability adds to its text's score, in steps.
+
+        b(v w) is 1 for a new pair, and unless the text ``goes_on`` after the token.
+        """
+        strength = self.pair_strength(v_count, w_count)
+        charged = strength / (together * goes_on + strength) * (v_count + 1) / (w_count + 1)
+        return np.rint(STEPS * np.log10(probability * charged)).astype(np.int64)
+
     def shard_of(self, v: np.ndarray, w: np.ndarray, u: np.ndarray, n_shards: int) -> np.ndarray:
         """By v alone if it is rare, so that it is counted there; by all three for a hot pair."""
         keys = v, np.where(v < RARE, w, 0), np.where(self.hot_count(v, w) > 0, u, 0)
         return (scrambled(*keys) % np.uint64(n_shards)).astype(np.int64)
 
 
-class TrieShard:
-    """The three levels of a shard, read in place from its file."""
+class Draft:
+    """A shard's levels with counts, which become probabilities once its rare words' are known."""
 
-    def __init__(self, uri: str | None, unigrams: Unigrams):
-        """Without a file, the shard is empty."""
-        parts = _mapped(uri) if uri else _encode(np.zeros((4, 0), np.int64), unigrams)
-        self._unigrams, self._rare = unigrams, parts["rare"]
-        self._contexts, self._pairs, self._triples = (
-            TrieLevel(parts[name]) for name in ("contexts", "pairs", "triples")
-        )
-        self._pair_counts, self._triple_counts = (
-            PackedInts(parts[name]) for name in ("pair_counts", "triple_counts")
-        )
-        rare_counts = np.zeros(len(self._rare) + 1, np.int64)
-        if len(self._rare):
-            packed = PackedInts(_mapped(_counts_uri(uri))["rare_counts"])
-            rare_counts[:-1] = packed[np.arange(len(self._rare))]
-        self._word_counts = np.concatenate([unigrams.counts, rare_counts])
+    def __init__(self, uri: str):
+        self._parts = _mapped(uri)
+        self.rare_words = self._parts["rare"]
 
     @staticmethod
     def write(uri: str, grams: np.ndarray, unigrams: Unigrams) -> None:
-        """Build a shard from rows v, w, u and count. Rare words then need ``write_rare_counts``."""
+        """Build the levels from rows v, w, u and count."""
         _write(uri, _encode(grams, unigrams))
 
-    @staticmethod
-    def rare_words(uri: str) -> np.ndarray:
-        """The rare words anywhere in a shard's trigrams, ascending."""
-        return _mapped(uri)["rare"]
-
-    @staticmethod
-    def home_counts(uri: str, words: np.ndarray) -> np.ndarray:
+    def home_counts(self, words: np.ndarray) -> np.ndarray:
         """The counts of rare training words whose home is this shard."""
-        parts = _mapped(uri)
-        return PackedInts(parts["home_counts"])[np.searchsorted(parts["rare"], words)]
+        return PackedInts(self._parts["home_counts"])[np.searchsorted(self.rare_words, words)]
 
-    @staticmethod
-    def write_rare_counts(uri: str, counts: np.ndarray) -> None:
-        """Complete a shard with the count in the whole corpus of each of its ``rare_words``."""
-        _write(_counts_uri(uri), {"rare_counts": PackedInts.encode(counts)})
+    def finish(self, uri: str, rare_counts: np.ndarray, unigrams: Unigrams) -> None:
+        """Write the ``TrieShard``, given the count in the whole corpus of each of ``rare_words``."""
+        (_, contexts), (context, w), (pair, u) = (
+            TrieLevel(self._parts[name]).children() for name in _LEVELS
+        )
+        v, counts = contexts[context], np.concatenate([unigrams.counts, rare_counts])
+        together = PackedInts(self._parts["pair_counts"])[np.arange(len(w))]
+        of_pairs = counts[v], counts[w], np.maximum(together, unigrams.hot_count(v, w)), w != BOUNDARY
+        bigrams = unigrams.bigram(*of_pairs[:3])
+        all_three = PackedInts(self._parts["triple_counts"])[np.arange(len(u))]
+        trigrams = bigrams[pair] + all_three / unigrams.pair_strength(counts[u], of_pairs[0][pair])
+        values = {
+            "rare_counts": np.append(rare_counts, 0),
+            "pair_terms": unigrams.term(bigrams, *of_pairs),
+            "triple_terms": unigrams.term(trigrams, *(figures[pair] for figures in of_pairs)),
+        }
+        kept = {name: self._parts[name] for name in ("rare", *_LEVELS)}
+        _write(uri, kept | {name: PackedInts.encode(own) for name, own in values.items()})
+
+
+class TrieShard:
+    """The three levels of a shard and their quantised terms, read in place from its file."""
+
+    def __init__(self, uri: str, unigrams: Unigrams):
+        parts = _mapped(uri)
+        self._unigrams, self._rare = unigrams, parts["rare"]
+        self._contexts, self._pairs, self._triples = (TrieLevel(parts[name]) for name in _LEVELS)
+        self._rare_counts, self._pair_terms, self._triple_terms = (
+            PackedInts(parts[name]) for name in ("rare_counts", "pair_terms", "triple_terms")
+        )
 
     def look_up(self, v: np.ndarray, w: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's term of its text's score, in steps, and the count of ``v`` if it is rare."""
@@ -159,21 +180,17 @@ class TrieShard:
         pair = self._pairs.find(context, w)
         triple = self._triples.find(pair, u)
 
-        seen, whole = pair >= 0, triple >= 0
-        pair_counts = unigrams.hot_count(v, w)
-        pair_counts[seen] = np.maximum(pair_counts[seen], self._pair_counts[pair[seen]])
-        v_counts = self._word_counts[v]
-        w_counts = np.where(pair_counts > 0, self._word_counts[w], 0)
-        terms = unigrams.bigram(v_counts, w_counts, pair_counts)
-        strengths = unigrams.pair_strength(self._word_counts[u[whole]], v_counts[whole])
-        terms[whole] += self._triple_counts[triple[whole]] / strengths
-
-        # b(v w) is 1 for a new pair, and at the end of a text, where nothing follows.
-        weighted = (pair_counts > 0) & (w != BOUNDARY)
-        strengths = unigrams.pair_strength(v_counts[weighted], w_counts[weighted])
-        terms[weighted] *= strengths / (pair_counts[weighted] + strengths)
-        terms *= (v_counts + 1) / (w_counts + 1)
-        return _quantised(terms), np.where(v < unigrams.n_common, 0, v_counts)
+        rare, rare_counts = v >= unigrams.n_common, np.zeros_like(v)
+        rare_counts[rare] = self._rare_counts[v[rare] - unigrams.n_common]
+        new, whole, terms = pair < 0, triple >= 0, np.empty_like(v)
+        v_counts = np.where(rare, rare_counts, unigrams.counts.take(v, mode="clip"))[new]
+        # A pair that is spread over the shards may have no node in this one.
+        together = unigrams.hot_count(v[new], w[new])
+        counts = v_counts, unigrams.counts.take(w[new], mode="clip") * (together > 0), together
+        terms[new] = unigrams.term(unigrams.bigram(*counts), *counts, w[new] != BOUNDARY)
+        terms[~new] = self._pair_terms[pair[~new]]
+        terms[whole] = self._triple_terms[triple[whole]]
+        return terms, rare_counts
 
 
 def _encode(grams: np.ndarray, unigrams: Unigrams) -> dict[str, np.ndarray]:
@@ -203,10 +220,6 @@ def _encode(grams: np.ndarray, unigrams: Unigrams) -> dict[str, np.ndarray]:
     }
 
 
-def _quantised(probabilities: np.ndarray) -> np.ndarray:
-    return np.rint(STEPS * np.log10(probabilities)).astype(np.int64)
-
-
 def _renumbered(words: np.ndarray, rare: np.ndarray, unigrams: Unigrams) -> np.ndarray:
     """Small numbers: the shard's rare words follow the common ones, and unknown words come last."""
     words = words.copy()
@@ -223,11 +236,6 @@ def _resolved(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _counts_uri(uri: str) -> str:
-    folder, _, name = uri.rpartition("/")
-    return f"{folder}-word-counts/{name}"
-
-
 def _write(uri: str, parts: dict[str, np.ndarray]) -> None:
     """Store arrays in a file that appears whole or not at all."""
     columns = {n: pa.LargeListArray.from_arrays([0, len(p)], p) for n, p in parts.items()}

@@ -1,11 +1,13 @@
 """The trigram model against plain counting, and its Elias-Fano structures against plain lists."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,6 +59,12 @@ class PlainModel:
         assert score == pytest.approx(exact, abs=len(own) / ngram_trie.STEPS)
 
 
+def finished_shard(uri: str, grams: np.ndarray, unigrams) -> ngram_trie.TrieShard:
+    ngram_trie.Draft.write(f"{uri}-draft", grams, unigrams)
+    ngram_trie.Draft(f"{uri}-draft").finish(uri, np.zeros(0, np.int64), unigrams)
+    return ngram_trie.TrieShard(uri, unigrams)
+
+
 @settings(deadline=None)
 @given(VALUES, VALUES)
 def test_sequences_give_their_elements_and_successors(values, asked):
@@ -76,6 +84,16 @@ def test_a_sequence_takes_about_two_bits_more_than_its_gaps():
     assert 64 * len(EliasFano.encode(values)) / len(values) < 12.1
 
 
+def test_a_long_uneven_sequence_is_read_from_its_sampled_positions():
+    rng = np.random.default_rng(2)
+    values = np.sort(np.append(rng.integers(0, 2**30, 9_000), rng.integers(0, 99, 9_000)))
+    sequence = EliasFano(EliasFano.encode(values))
+    for places in np.array_split(np.arange(len(values)), 37):
+        assert np.array_equal(sequence[places], values[places])
+        asked = values[places] + 1
+        assert np.array_equal(sequence.successor(asked)[0], values.searchsorted(asked))
+
+
 @settings(deadline=None)
 @given(st.sets(st.tuples(st.integers(0, 5), st.integers(0, 9))))
 def test_a_level_finds_children_only_under_their_own_parent(children):
@@ -83,6 +101,7 @@ def test_a_level_finds_children_only_under_their_own_parent(children):
     level = TrieLevel(TrieLevel.encode(*np.array(list(numbers), np.int64).reshape(-1, 2).T, 6))
     asked = [(parent, word) for parent in range(-1, 6) for word in range(25)]
     assert level.find(*np.array(asked).T).tolist() == [numbers.get(child, -1) for child in asked]
+    assert list(zip(*level.children(), strict=True)) == list(numbers)
 
 
 @pytest.mark.parametrize("rare, shard_tokens", [(1, 10**6), (6, 9_000)])
@@ -134,12 +153,26 @@ def test_a_shard_in_a_remote_store_answers_like_a_mapped_one(tmp_path, monkeypat
         monkeypatch.setattr(ngram_trie, "_resolved", lambda uri, store=store: (store, uri))
         uri = str(tmp_path / store.type_name / "shard.arrow")
         uri = uri if store.type_name == "local" else uri.lstrip("/")
-        ngram_trie.TrieShard.write(uri, grams, unigrams)
-        answers.append(ngram_trie.TrieShard(uri, unigrams).look_up(*grams[:3])[0].tolist())
-    unseen = ngram_trie.TrieShard(None, unigrams).look_up(*grams[:3])[0].tolist()
+        answers.append(finished_shard(uri, grams, unigrams).look_up(*grams[:3])[0].tolist())
+    unseen = finished_shard(f"{uri}-empty", grams[:, :0], unigrams).look_up(*grams[:3])[0].tolist()
     assert answers[0] == answers[1] != unseen
 
 
+def test_a_shard_holds_quantised_terms_and_is_searched_in_place(tmp_path):
+    grams = np.vstack([np.random.default_rng(1).zipf(1.2, (3, 300_000)) % 5_000, [1] * 300_000])
+    counts, numbers = np.bincount(grams[1], minlength=5_000), np.arange(1, 5_000)
+    unigrams, file = ngram_trie.Unigrams(numbers, numbers, counts, 300_000, 5_000), tmp_path / "one"
+    finished_shard(str(file), grams, unigrams)
+    names = pa.ipc.open_file(file).schema.names
+    assert {"pair_terms", "triple_terms"} < set(names) and "pair_counts" not in names
+    tracemalloc.start()
+    try:
+        ngram_trie.TrieShard(str(file), unigrams).look_up(*grams[:3, :1])
+        assert tracemalloc.get_traced_memory()[1] < file.stat().st_size / 5
+    finally:
+        tracemalloc.stop()
+
+
 def test_pairs_in_every_text_are_spread_over_the_shards(spark):
     texts = [(n, f"a{n} of the b{n} of the yours truly") for n in range(2_000)]
     model = TrigramModel.fit(corpus.documents(spark, texts), shard_tokens=2_000)
