@@ -33,6 +33,7 @@ class BytePairCodec:
     Unicode rules; the merging and the decoding are done here. A special token spelled out in a text
     gets its id. A null text has no tokens, like an empty one, and null ids decode to the empty
     text. Ids outside the vocabulary are skipped. Rows are independent, and nothing is shuffled.
+    A very long text is encoded whole by one task, in time and memory that follow its length.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):

@@ -35,6 +35,7 @@ def assign_shards(
     ``group``, by default those with equal texts, share a shard; null and empty texts are equal. A
     group above a shard's fair share therefore overfills its shard, and the others share the rest.
     Slots number a shard's rows from 0 in a repeatable shuffled order; repeated rows get one each.
+    A text of any length is only measured and hashed, and is never split between shards.
     """
     if n_shards < 1:
         raise ValueError(f"there must be at least one shard: {n_shards}")

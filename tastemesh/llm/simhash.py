@@ -52,7 +52,8 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``radius`` bits are linked, and ``component_id`` is the
     lowest id that links lead to. No link is missed. Texts without words link like any other, and
-    repeated rows each get their result. A null id names a component only if it has no other.
+    repeated rows each get their result. A null id names a component only if it has no other. A
+    very long text is hashed whole by one task, in time and memory that follow its length.
     """
     prints = documents.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint"))
     prints = stored(prints, "simhash")

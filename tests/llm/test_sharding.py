@@ -2,6 +2,7 @@
 
 import zlib
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -33,6 +34,28 @@ def test_differencing_gives_the_textbook_partitions():
     assert largest_differencing([3, 1], [5, 0, 2]).tolist() == [1, 2]
 
 
+@pytest.mark.parametrize("n_shards", [2, 3, 7])
+def test_differencing_matches_a_plain_loop_on_lists_of_sums(n_shards):
+    rng = np.random.default_rng(n_shards)
+    for n_items in (1, 2, 5, 40, 200):
+        sizes = rng.integers(1, 10**12, n_items).tolist()
+        partitions = [[size] + [0] * (n_shards - 1) for size in sizes]
+        while len(partitions) > 1:
+            *partitions, a, b = sorted(partitions, key=np.ptp)
+            partitions.append([x + y for x, y in zip(sorted(a), sorted(b, reverse=True))])
+        loads = np.bincount(largest_differencing(sizes, [0] * n_shards), sizes, n_shards)
+        assert sorted(loads) == sorted(partitions[0])
+
+
+@pytest.mark.parametrize("n_shards", [2, 3])
+def test_differencing_keeps_its_bound_on_the_exhaustive_optimum(n_shards):
+    every_way, ratios = np.eye(n_shards)[list(product(range(n_shards), repeat=8))], []
+    for sizes in np.random.default_rng(5).integers(1, 1_000, (60, 8)):
+        fullest = np.bincount(largest_differencing(sizes.tolist(), [0] * n_shards), sizes).max()
+        ratios.append(fullest / (sizes @ every_way).max(axis=1).min())
+    assert 1 == min(ratios) and max(ratios) <= 4 / 3 - 1 / (3 * n_shards) and np.mean(ratios) < 1.02
+
+
 def test_differencing_is_tighter_than_filling_the_emptiest_shard():
     sizes, greedy = np.random.default_rng(1).integers(10**5, 10**6, 300).tolist(), np.zeros(4)
     for size in sorted(sizes, reverse=True):
