@@ -30,7 +30,7 @@ def fingerprint(
     counts as empty, and has no hashes. Time and memory follow a text's length, however long.
 
     Comparisons are estimates, unless ``fraction`` is 1. A text of n shingles is left without a hash
-    with the chance ``(1 - fraction) ** n``, and then only the digest tells whether it equals another.
+    with the chance ``(1 - fraction) ** n``; only the digest then tells whether it equals another.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"the fraction must be above 0 and at most 1: {fraction}")
@@ -57,10 +57,12 @@ def fingerprint_documents(documents: DataFrame, **settings) -> DataFrame:
     return documents.select("doc_id", fingerprint(F.col("text"), **settings).alias("fingerprint"))
 
 
-def with_next_document(documents: DataFrame, range_bytes: int = RANGE_BYTES, **settings) -> DataFrame:
+def with_next_document(
+    documents: DataFrame, range_bytes: int = RANGE_BYTES, **settings
+) -> DataFrame:
     """(doc_id, text, fingerprint, next_text, near_next): each row beside its successor by id.
 
-    ``near_next`` is the row's ``containment`` in that successor, and the first row follows the last.
+    ``near_next`` is the row's ``containment`` in that successor. The first row follows the last.
     Null ids come last, rows with one id are ordered by a hash of their text, and a repeated row is
     followed by its copy. A null text counts as empty, and no rows give no rows.
 
@@ -74,17 +76,18 @@ def with_next_document(documents: DataFrame, range_bytes: int = RANGE_BYTES, **s
     texts = texts.withColumn("origin", F.spark_partition_id())
     ranges = texts.repartitionByRange(math.ceil(n_bytes / range_bytes), *order)
     opens = f"monotonically_increasing_id() % {_ROWS_PER_PARTITION} = 0 AS opens"
-    ranges = ranges.sortWithinPartitions(*order).selectExpr("*", "spark_partition_id() range", opens)
-    ranges = stored(ranges, "id-ranges")
+    ranges = ranges.sortWithinPartitions(*order)
+    ranges = stored(ranges.selectExpr("*", "spark_partition_id() AS range", opens), "id-ranges")
 
     n_ranges = (ranges.agg(F.max("range")).first()[0] or 0) + 1
     within = Window.partitionBy("range").orderBy("visiting", *order)
+    following = {f"next_{name}": F.lead(name).over(within) for name in ("text", "fingerprint")}
     return (
         ranges.withColumn("visiting", F.expr("explode(sequence(0, int(opens)))"))
         .withColumn("range", F.expr(f"pmod(range - visiting, {n_ranges})"))
         .repartitionById(n_ranges, "range")
         .withColumn("fingerprint", fingerprint(F.col("text"), **settings))
-        .withColumns({f"next_{name}": F.lead(name).over(within) for name in ("text", "fingerprint")})
+        .withColumns(following)
         .where("visiting = 0")
         .withColumn("near_next", containment(F.col("fingerprint"), F.col("next_fingerprint")))
         .select("doc_id", "text", "fingerprint", "next_text", "near_next")

@@ -219,8 +219,8 @@ class _Training:
     """What the tasks do to build the shards, in the order in which they do it.
 
     Trigrams travel as rows v, w, u and count, and make each shard's draft. A draft then asks the
-    homes of its rare words for their counts: questions are rows home, asking shard, the word's place
-    there and the word, and answers are rows asking shard, place and count.
+    homes of its rare words for their counts: questions are rows home, asking shard, the word's
+    place there and the word, and answers are rows asking shard, place and count.
     """
 
     model: TrigramModel
@@ -257,7 +257,7 @@ class _Training:
             grams, n_folded = np.zeros((4, 0), np.int64), 0
             for bundle in _bundles(rows):
                 grams = np.hstack([grams, bundle])
-                # A frequent phrase comes from every block; folding keeps it from filling the memory.
+                # A frequent phrase comes from every block; folding keeps it from filling memory.
                 if grams.shape[1] > n_folded + self.shard_tokens:
                     grams = _combined(grams)
                     n_folded = grams.shape[1]

@@ -134,13 +134,14 @@ class Draft:
         return PackedInts(self._parts["home_counts"])[np.searchsorted(self.rare_words, words)]
 
     def finish(self, uri: str, rare_counts: np.ndarray, unigrams: Unigrams) -> None:
-        """Write the ``TrieShard``, given the count in the whole corpus of each of ``rare_words``."""
+        """Write the ``TrieShard``, given the whole corpus's count of each of ``rare_words``."""
         (_, contexts), (context, w), (pair, u) = (
             TrieLevel(self._parts[name]).children() for name in _LEVELS
         )
         v, counts = contexts[context], np.concatenate([unigrams.counts, rare_counts])
         together = PackedInts(self._parts["pair_counts"])[np.arange(len(w))]
-        of_pairs = counts[v], counts[w], np.maximum(together, unigrams.hot_count(v, w)), w != BOUNDARY
+        together = np.maximum(together, unigrams.hot_count(v, w))
+        of_pairs = counts[v], counts[w], together, w != BOUNDARY
         bigrams = unigrams.bigram(*of_pairs[:3])
         all_three = PackedInts(self._parts["triple_counts"])[np.arange(len(u))]
         trigrams = bigrams[pair] + all_three / unigrams.pair_strength(counts[u], of_pairs[0][pair])

@@ -149,7 +149,7 @@ def _redacted(text: Column, spans: Column, placeholder: str) -> Column:
     starts = F.concat(F.array(F.lit(0)), covered_to)
     ends = F.concat(F.transform(spans, lambda span: span["start"]), F.array(F.length(text)))
 
-    # A substring is found by counting characters from the start, so it is taken from short stretches.
+    # A substring is found by counting characters from the start, so it is cut from short pieces.
     def joined(stretches: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             first, last = (F.floor(at / _STRETCH_CHARACTERS).cast("int") for at in (start, end))

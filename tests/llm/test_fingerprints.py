@@ -64,7 +64,7 @@ def test_a_short_text_is_found_in_a_very_long_one(spark, settings):
     assert result.a_in_b == 1 and 0 < result.b_in_a == result.resemblance < 0.02
 
 
-@pytest.mark.parametrize("fraction, error", [(1, 1e-12), (fingerprints.FRACTION, 0.04), (1 / 8, 0.06)])
+@pytest.mark.parametrize("fraction, error", [(1, 1e-12), (1 / 4, 0.04), (1 / 8, 0.06)])
 def test_estimates_are_close_to_the_true_shares(spark, fraction, error):
     shared = corpus.prose(1, 2_000)
     texts = f"{shared} {corpus.prose(2, 2_000)}", f"{corpus.prose(3, 6_000)} {shared}"

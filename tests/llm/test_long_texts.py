@@ -43,7 +43,8 @@ def test_toxicity_and_quality_weigh_the_ending(spark, documents, small_dir):
     score = queries.toxicity_model(spark, small_dir).score(F.col("text"))
     a, b = texts.select(score, text_features(F.col("text"))).collect()
     assert a[0] == pytest.approx(b[0], abs=0.01) and a[0] < 0.5 and a[1] != b[1]
-    assert of_the_long_text(corpus_pipeline.drop_toxic(spark, documents, small_dir), "text") == (LONG,)
+    accepted = corpus_pipeline.drop_toxic(spark, documents, small_dir)
+    assert of_the_long_text(accepted, "text") == (LONG,)
 
 
 def test_near_duplicates_are_judged_by_all_their_words(spark, small_dir):
@@ -83,7 +84,8 @@ def test_mixing_and_sharding_measure_all_of_it(spark, documents, small_dir):
 def test_encoding_matches_the_tokenizer(spark, documents, small_dir):
     file = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
     expected = Tokenizer.from_file(file).encode(LONG, add_special_tokens=False).ids
-    assert of_the_long_text(corpus_pipeline.encode(spark, documents, small_dir), "ids") == (expected,)
+    encoded = corpus_pipeline.encode(spark, documents, small_dir)
+    assert of_the_long_text(encoded, "ids") == (expected,)
 
 
 def test_the_language_model_counts_and_scores_every_word(documents):

@@ -30,7 +30,7 @@ def test_a_session_with_its_own_settings_is_left_alone_and_stays_lazy(spark, con
 
 
 def test_positions_follow_the_written_order_over_files_of_any_size(spark):
-    rows = spark.range(900, numPartitions=12).selectExpr("id", "repeat(md5(string(id)), id) AS file")
+    rows = spark.range(900, numPartitions=12).selectExpr("id", "repeat(md5(string(id)), id) file")
     for table in (rows, stored(rows, "example", rows_per_file=40)):
         numbered = with_stored_position(table, "id").collect()
         assert sorted(map(tuple, numbered)) == [(no, no) for no in range(900)]
