@@ -26,6 +26,7 @@ from tastemesh.settings import (
     NEIGHBOURS,
     RANK,
     REGULARISATION,
+    SESSION_SETTINGS,
 )
 from tastemesh.sources.csv_files import first_ratings, parse_ratings
 from tastemesh.sources.text import is_table, read_lines
@@ -51,11 +52,8 @@ _MATRIX = "dense CSV without a header: a line for each user, a field for each mo
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print the folder that holds its results."""
     options = _parser().parse_args(arguments)
-    spark = (
-        SparkSession.builder.appName(f"tastemesh {options.command}")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(f"tastemesh {options.command}")
+    spark = builder.config(map=SESSION_SETTINGS).getOrCreate()
     options.output = options.output or scratch_folder(spark, options.command)
     options.run(spark, options)
     print(VersionedFolder(spark, options.output).latest())

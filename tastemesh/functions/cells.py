@@ -158,7 +158,8 @@ def audited_search(x, y, rated, n: int, penalty: float = math.inf, recall: float
     if recall < 1 and len(x) > 2 * AUDITED_USERS:
         sample = np.sort(np.random.default_rng(SEED).choice(len(x), AUDITED_USERS, replace=False))
         row, drawn = arrays.locate(sample, rated[0])
-        trial = partial(Search, x[sample], y, (row[drawn], rated[1][drawn]), n, penalty, whole=whole)
+        their_cells = row[drawn], rated[1][drawn]
+        trial = partial(Search, x[sample], y, their_cells, n, penalty, whole=whole)
         floors = trial().merits[:, -1:]
         for reach in AUDITED_REACHES:
             if _surely_above(recall, np.mean(trial(reach).merits >= floors - TIE_MARGIN)):

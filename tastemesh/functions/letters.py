@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tastemesh.functions import arrays
+from tastemesh.functions.arrays import steps
 from tastemesh.operators.losses import Gram, Loss
 
 USERS, MOVIES = 0, 1
@@ -75,7 +75,7 @@ class Cell(NamedTuple):
 
 
 def pack_cell(rows: pa.Table) -> bytes:
-    """The stored form of a ``Cell``, from ratings with their ``user_solver`` and ``movie_solver``."""
+    """The stored form of a ``Cell``, from ratings with a ``user_solver`` and ``movie_solver``."""
     parts, file = [rows["rating"]], io.BytesIO()
     for side in ("user", "movie"):
         ids, first, place = np.unique(rows[f"{side}_id"], return_index=True, return_inverse=True)
@@ -120,7 +120,7 @@ class Models(NamedTuple):
         for letter in letters:
             sums[ids.searchsorted(letter.ids)] += letter.rows
         gram, n_fixed = (grams + shares)[1 - side], self.n_ids[1 - side]
-        runs = list(arrays.steps(np.full(len(sums), sums.shape[1])))
+        runs = list(steps(np.full(len(sums), sums.shape[1])))
         vectors = [
             np.vstack([loss.solve(sums[run, own], Gram(gram[at, at], n_fixed)) for run in runs])
             for loss, at, own in self._spans()

@@ -167,7 +167,8 @@ def _redo_lists(old: _Version, changed: Comparison) -> DataFrame:
     reasons = changed.users, holding, offers.where("weakest IS NULL OR offer >= weakest")
     affected = checkpoint_for_lookups(stack([r.select("user_id") for r in reasons]).distinct())
 
-    previous = lookup(lists, affected, "user_id").selectExpr("user_id", "neighbour_ids previous_ids")
+    previous = lists.selectExpr("user_id", "neighbour_ids AS previous_ids")
+    previous = lookup(previous, affected, "user_id")
     redone = replace(changed, users=affected).neighbour_lists(k).join(previous, "user_id", "left")
     return _unchanged_lists(_without(lists, affected, "user_id")).unionByName(redone)
 

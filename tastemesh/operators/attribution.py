@@ -27,7 +27,7 @@ def recommend_with_reasons(
     n: int = LIST_LENGTH,
     n_reasons: int = REASONS,
 ) -> DataFrame:
-    """Factorise stored or checkpointed ratings, and ``explain_scores`` of the best unseen movies."""
+    """Factorise stored or checkpointed ratings, and ``explain_scores`` of the unseen lists."""
     if iterations < 2:
         raise ValueError("at least two iterations are needed")
     # The last users were fitted to the movies of the iteration before.
@@ -48,9 +48,9 @@ def explain_scores(
 ) -> DataFrame:
     """For each (user_id, rank, movie_id, score), the user's ratings that contribute most to it.
 
-    They are numbered by ``reason_no``, and have a ``reason_movie_id``, its ``rating`` and the signed
-    ``contribution``. A user's list travels as one row, so a prolific user's ratings can be split
-    over tasks, each of which passes on only its best.
+    They are numbered by ``reason_no``, and have a ``reason_movie_id``, its ``rating`` and the
+    signed ``contribution``. A user's list travels as one row, so a prolific user's ratings can be
+    split over tasks, each of which passes on only its best.
 
     Args:
         movies: the vectors that the scores were made with.
@@ -59,7 +59,8 @@ def explain_scores(
     entry = F.struct("rank", "movie_id", "score", F.col("features").alias("listed"))
     packed = lookup(lists, movies, "movie_id").groupBy("user_id")
     packed = packed.agg(F.collect_list(entry).alias("entries"))
-    rated = lookup(ratings, movie_pulls, "movie_id").withColumnRenamed("movie_id", "reason_movie_id")
+    rated = lookup(ratings, movie_pulls, "movie_id")
+    rated = rated.withColumnRenamed("movie_id", "reason_movie_id")
     shares = lookup(rated, packed, "user_id").selectExpr("*", "inline(entries)")
     reason = "movie_id", "score", "reason_movie_id", "rating"
     contribution = (F.col("rating") * dot("features", "listed", rank)).alias("contribution")

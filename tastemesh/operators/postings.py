@@ -61,12 +61,13 @@ def _postings(rated: DataFrame, seeking: str, movies: Split) -> DataFrame:
     raters = rated.selectExpr("movie_id", "user_id", "short", rater)
     kinds = "explode(if(short, array(false), array(false, true))) AS short"
     seekers = rated.where(seeking).selectExpr("movie_id", "block", kinds)
+    wanted_by = F.collect_set("block").alias("blocks")
     return (
         stack([movies.down(raters, "user_id"), movies.across(seekers, "block")])
         .repartition("movie_id", "short", "part", "lane")
         .groupBy("movie_id", "short", "part", "lane")
-        .agg(F.expr("sort_array(collect_list(rater)) AS raters"), F.expr("collect_set(block) AS to"))
-        .selectExpr("movie_id", "raters", "explode(to) AS block")
+        .agg(F.sort_array(F.collect_list("rater")).alias("raters"), wanted_by)
+        .selectExpr("movie_id", "raters", "explode(blocks) AS block")
         .selectExpr("block", "movie_id", "filter(raters, rater -> rater.block > block) AS raters")
     )
 
@@ -81,9 +82,8 @@ def _by_rater(postings: DataFrame) -> DataFrame:
     return (
         postings.withColumn("starts", F.expr(starts))
         .selectExpr("block", "parts", "movie_id", f"explode({pieces}) AS piece")
-        .selectExpr(
-            "block", f"{part_at('piece[0].draw')} AS part", "movie_id", "piece.user_id", "piece.n_hits"
-        )
+        .withColumn("part", F.expr(part_at("piece[0].draw")))
+        .select("block", "part", "movie_id", "piece.user_id", "piece.n_hits")
     )
 
 

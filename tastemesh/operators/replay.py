@@ -56,8 +56,9 @@ def replay_requests(
     totals = (F.sum(name).alias(f"stale_{name}") for name in ("n", *sums))
     stale = terms(ratings, "1", "rating", "user_id").groupBy("user_id").agg(*totals)
     rows = requests.join(steps, [*PAIR, "moment"]).join(checkpoint(moved), ["user_id", "moment"])
-    rows = lookup(rows, stale, "user_id", "left")
-    rows = lookup(rows, broadcast_if_few(pulls(movies, loss, gram), gram.n_vectors), "movie_id", "left")
+    # The system is symmetric, so solving it for the movie does for all its requests' histories.
+    solved = broadcast_if_few(pulls(movies, loss, gram), gram.n_vectors)
+    rows = lookup(lookup(rows, stale, "user_id", "left"), solved, "movie_id", "left")
     return rows.selectExpr(
         "request_id",
         *PAIR,
@@ -93,7 +94,7 @@ def so_far(events: DataFrame, keys: Sequence[str], combine: Callable[[str], Colu
 def _rating_steps(ratings: DataFrame, changes: DataFrame, requests: DataFrame) -> DataFrame:
     """A pair's ``old`` and ``new`` rating, null for none, at each moment of a change or request."""
     change = F.max(F.struct(*CHANGE_ORDER, F.expr("if(is_delete, NULL, rating) AS rating")))
-    changes = changes.groupBy(*PAIR, F.col("changed_at").alias("moment")).agg(change.alias("change"))
+    changes = changes.groupBy(*PAIR, F.expr("changed_at AS moment")).agg(change.alias("change"))
     before = so_far(stack([changes, requests.drop("request_id")]), PAIR, F.max)
     steps = before.withColumnRenamed("change", "last").join(changes, [*PAIR, "moment"], "left")
     return steps.join(ratings, PAIR, "left").selectExpr(

@@ -56,7 +56,8 @@ def best_movie_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's score from what its user had rated by then, beside one never refreshed."""
-    requests, changes = (read_table(spark, data_dir, t) for t in ("score_requests", "rating_changes"))
+    requests = read_table(spark, data_dir, "score_requests")
+    changes = read_table(spark, data_dir, "rating_changes")
     movies = inputs.movie_vectors(spark, data_dir)
     return replay_requests(requests, inputs.ratings(spark, data_dir), changes, movies)
 

@@ -27,6 +27,16 @@ ITERATIONS = 10
 LIST_LENGTH = 5
 RANKING_DECIMALS = 9
 
+# What the command line starts its session with. The jobs consist of many steps, so these lower the
+# fixed cost of a step; no result depends on them.
+SESSION_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @dataclass(frozen=True)
 class Limits:

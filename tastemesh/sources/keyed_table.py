@@ -63,7 +63,7 @@ class KeyedTable:
         self._folder.write_table(rows.where(f"NOT ({remove})").unionByName(untouched), batch_no)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as the batch ``before`` found it, which is what its replay needs."""
+        """The table as it is, or as the batch ``before`` found it, which its replay needs."""
         versions = self._folder.versions().items()
         paths = [path for number, path in versions if before is None or number < before]
         if not paths:

@@ -48,7 +48,7 @@ class RatingTable:
 
 
 class FollowedRatings:
-    """What a stream of changes keeps: a log's ratings, written once, and each pair's last change."""
+    """What a stream keeps: a log's ratings, written once, and each pair's last change."""
 
     def __init__(self, log: DataFrame, output: str):
         spark, schema = log.sparkSession, SCHEMAS["rating_changes"]

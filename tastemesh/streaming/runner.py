@@ -35,12 +35,16 @@ def run_streams(
 def append_to_tables(
     streams: dict[str, DataFrame], output: str, every: str | None = None
 ) -> tuple[DataFrame, ...]:
-    """Append each stream's rows exactly once to a Parquet table of its name; see ``run_streams``."""
-    paths = {name: f"{output}/{name}" for name in streams}
-    writers = {name: rows.writeStream.format("parquet") for name, rows in streams.items()}
-    run_streams({name: writers[name].option("path", paths[name]) for name in streams}, output, every)
-    readers = {name: rows.sparkSession.read.schema(rows.schema) for name, rows in streams.items()}
-    return tuple(reader.parquet(paths[name]) for name, reader in readers.items())
+    """Append each stream's rows once to a Parquet table of its name; see ``run_streams``."""
+    writers = {
+        name: rows.writeStream.format("parquet").option("path", f"{output}/{name}")
+        for name, rows in streams.items()
+    }
+    run_streams(writers, output, every)
+    return tuple(
+        rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
+        for name, rows in streams.items()
+    )
 
 
 def run_batches(
@@ -53,7 +57,7 @@ def run_batches(
     """Pass each micro-batch, with its number from 1, to a function; see ``run_streams``.
 
     After a stop the last batch may be passed again, with the same rows and number. The batches of a
-    ``stateful`` stream are computed first, since its state is saved only if all their rows are read.
+    ``stateful`` stream are computed first, since its state is saved only if every row is read.
     """
 
     def pass_on(rows: DataFrame, batch_id: int) -> None:

@@ -73,15 +73,14 @@ def test_warm_start(spark, data_dir):
 
 def test_unseen_recommendations(spark, data_dir):
     matrix = Matrix.of(read_cells(data_dir))
-    entries = run_sql(data_dir, "SELECT movie_id, title FROM movies ORDER BY entry_no")
-    titles = dict(rows_of(entries))
+    titles = _titles(data_dir)
     expected = [(*row, titles.get(row[2])) for row in matrix.top_unseen(*matrix.fit())]
     assert_same_rows(factorisation.als_unseen_recommendations(spark, data_dir), expected)
 
 
 def test_explanations(spark, data_dir):
     matrix, expected = Matrix.of(read_cells(data_dir)), []
-    titles = dict(rows_of(run_sql(data_dir, "SELECT movie_id, title FROM movies ORDER BY entry_no")))
+    titles = _titles(data_dir)
     (_, before), (x, y) = islice(matrix.iterations(), 8, 10)
     effects = solve(np.eye(len(before)), before) @ y.T
     for user, rank, movie, score in matrix.top_unseen(x, y):
@@ -208,6 +207,10 @@ def test_regularisation_is_required():
         AllCells(reg=0.0)
 
 
+def _titles(data_dir: str) -> dict:
+    return dict(rows_of(run_sql(data_dir, "SELECT movie_id, title FROM movies ORDER BY entry_no")))
+
+
 def _all_cells(matrix: Matrix) -> list[tuple]:
     x, y = matrix.fit()
     return [

@@ -1,4 +1,4 @@
-"""Training on a grid: every shape gives one model, ratings stay put, and letters grow with cells."""
+"""Training on a grid: every shape gives one model, ratings stay put, and letters are few."""
 
 from itertools import islice
 
@@ -38,7 +38,7 @@ def force_shape(monkeypatch, shape: tuple[int, int]) -> None:
 
 
 def random_ratings(spark, n_ratings: int):
-    """Ten ratings for each user and forty for each movie, so that both sides grow with the table."""
+    """Ten ratings for each user and forty for each movie, so both sides grow with the table."""
     movie = f"pmod(hash(id), {n_ratings // 40}) + 0L AS movie_id"
     pairs = spark.range(n_ratings).selectExpr("id div 10 AS user_id", movie).distinct()
     return checkpoint(pairs.withColumn("rating", F.lit(3.0)))

@@ -59,7 +59,8 @@ def test_all_results_match_dense_algebra(spark, configure, every, tile_rows, til
     assert_same_rows(counts, np.transpose(sizes).tolist())
     cells = [(a, b, m, *matrix[[a, b], m].tolist()) for a, b, *_ in pairs for m in range(56)]
     assert_same_rows(co_ratings, [cell for cell in cells if not np.isnan(cell).any()])
-    edges = sorted((a, -round(s, 9), b, s, n) for *ends, s, n in pairs for a, b in (ends, ends[::-1]))
+    mirrored = [(b, a, similarity, n_shared) for a, b, similarity, n_shared in pairs]
+    edges = sorted((a, -round(s, 9), b, s, n) for a, b, s, n in pairs + mirrored)
     own = {user: [edge[2:] for edge in edges if edge[0] == user][:K] for user in chosen}
     assert_same_rows(lists, [(u, no, *edge) for u in own for no, edge in enumerate(own[u], 1)])
 
@@ -117,7 +118,8 @@ def test_the_census_reads_no_rating(spark, configure):
 def test_signatures_grow_only_where_they_part_a_crowd(spark, monkeypatch, n_popular, grows):
     monkeypatch.setattr(signatures, "TESTS_PER_SIGNATURE", 16)
     histories = Comparison.of(crowd(spark, 1_000, n_popular, range(13, 14))[0]).histories
-    single = places_with_bitmaps(histories).where("after >= 9").selectExpr("*", "movie_id signature")
+    single = places_with_bitmaps(histories).where("after >= 9")
+    single = single.withColumnRenamed("movie_id", "signature")
 
     def n_tests(*tables) -> int:
         return sum(n * n for rows in tables for _, n in rows_of(rows.groupBy("signature").count()))

@@ -16,7 +16,8 @@ NAMED = "user_id IS NOT NULL AND movie_id IS NOT NULL"
 
 
 def replayed_one_by_one(data_dir: str) -> list[tuple]:
-    (movies, y), stale, changes = read_vectors(data_dir, "movie"), defaultdict(dict), defaultdict(list)
+    movies, y = read_vectors(data_dir, "movie")
+    stale, changes = defaultdict(dict), defaultdict(list)
     for user, movie, rating in read_cells(data_dir):
         stale[user][movie] = rating
     feed = f"""
@@ -31,7 +32,7 @@ def replayed_one_by_one(data_dir: str) -> list[tuple]:
 
     rows, requests = [], run_sql(data_dir, f"SELECT DISTINCT * FROM score_requests WHERE {NAMED}")
     for request, user, movie, moment in rows_of(requests):
-        history = stale[user] | {other: rating for at, other, rating in changes[user] if at < moment}
+        history = stale[user] | {key: rating for at, key, rating in changes[user] if at < moment}
         n_ratings = sum(rating is not None for rating in history.values())
         scores = score(history, movie), score(stale[user], movie)
         rows.append((request, user, movie, n_ratings, history.get(movie), *scores))
@@ -51,7 +52,7 @@ def test_a_change_counts_only_after_its_moment_and_the_higher_id_wins_a_tie(spar
     folder = write_folder(
         tmp_path,
         ratings=[(1, 7, 2.0, hours[-1] + timedelta(days=9), START), (1, 8, 5.0, START, START)],
-        rating_changes=[(no, 1, 7, rating, gone, hours[at]) for no, rating, gone, at in changes] * 2,
+        rating_changes=[(no, 1, 7, *change, hours[at]) for no, *change, at in changes] * 2,
         score_requests=[(no, 1, 7, at) for no, at in enumerate(moments)] * 2,
         movie_vectors=[(7, [1.0] + [0.0] * 14)],
     )

@@ -53,7 +53,8 @@ def test_upserts_survive_replays(spark, tmp_path):
         expected |= rows
         assert_same_rows(table.read(), expected.items())
         assert_same_rows(table.read(before=batch_no), earlier.items())
-    assert_same_rows(spark.read.parquet(VersionedFolder(spark, tmp_path).latest()), expected.items())
+    newest = VersionedFolder(spark, tmp_path).latest()
+    assert_same_rows(spark.read.parquet(newest), expected.items())
 
 
 def test_an_upsert_can_lose_to_a_stored_row_or_remove_its_key(spark, tmp_path):
