@@ -170,6 +170,7 @@ def _redo_lists(old: _Version, changed: Comparison) -> DataFrame:
     previous = lists.selectExpr("user_id", "neighbour_ids AS previous_ids")
     previous = lookup(previous, affected, "user_id")
     redone = replace(changed, users=affected).neighbour_lists(k).join(previous, "user_id", "left")
+    redone = redone.withColumn("previous_ids", F.expr("coalesce(previous_ids, array())"))
     return _unchanged_lists(_without(lists, affected, "user_id")).unionByName(redone)
 
 
