@@ -18,6 +18,7 @@ from tastemesh.operators.ratings import PAIR
 
 # Fetching one more letter from a shuffle takes about as long as moving this many of its rows.
 _ROWS_PER_LETTER = 1_000
+_FEWEST_SOLVER_ROWS = 100_000
 
 
 class Grid(NamedTuple):
@@ -26,6 +27,7 @@ class Grid(NamedTuple):
     Attributes:
         most_ratings: the ratings of the busiest id.
         solver_rows: the rows of sums that one solver can hold.
+        n_cores: solvers are made smaller than that to keep so many cores busy.
     """
 
     n_stripes: tuple[int, int]
@@ -33,6 +35,7 @@ class Grid(NamedTuple):
     most_ratings: tuple[int, int]
     cell_ratings: int
     solver_rows: int
+    n_cores: int = 1
 
     @classmethod
     def cheapest(cls, n_cells: int, *sizes) -> "Grid":
@@ -88,4 +91,7 @@ class Grid(NamedTuple):
         return min(self.n_ids[side] // self.n_stripes[side] + 1, self.cell_ratings)
 
     def _solvers_per_stripe(self, side: int) -> int:
-        return math.ceil(self.n_stripes[1 - side] * self._ids_per_cell(side) / self.solver_rows)
+        load = self.n_stripes[1 - side] * self._ids_per_cell(side)
+        worthwhile = min(load // _FEWEST_SOLVER_ROWS, self._ids_per_cell(side) // _ROWS_PER_LETTER)
+        busy = min(worthwhile, self.n_cores // self.n_stripes[side])
+        return max(math.ceil(load / self.solver_rows), busy)

@@ -81,11 +81,11 @@ class RatingBlocks:
         counts, n_ids, most_ratings, (n_ratings, _), (self.squares, _) = zip(*sides, strict=True)
         n_sums = sum(loss.n_sums for loss in losses)
         solver_rows = max(limits.task_sum_bytes // (8 * n_sums), 1)
-        size = min(limits.tile_rows, solver_rows)
-        busy = min(spark.sparkContext.defaultParallelism, n_ratings * n_sums // _FEWEST_TASK_TERMS)
+        size, n_cores = min(limits.tile_rows, solver_rows), spark.sparkContext.defaultParallelism
+        busy = min(n_cores, n_ratings * n_sums // _FEWEST_TASK_TERMS)
         n_cells = max(1, busy, math.ceil(n_ratings / size))
 
-        self.grid = Grid.cheapest(n_cells, n_ids, most_ratings, size, solver_rows)
+        self.grid = Grid.cheapest(n_cells, n_ids, most_ratings, size, solver_rows, n_cores)
         self._models = Models(losses, n_ids)
         self.cells = _store_cells(ratings, self.grid, counts)
         self._start = start(counts[MOVIES].select("movie_id"))

@@ -82,11 +82,16 @@ def test_letters_grow_with_the_blocks_and_not_with_their_square(spark, configure
 
 
 def test_the_plan_for_a_hundred_billion_ratings():
-    sizes = (10**10, 2 * 10**9), (10**4, 10**10), 10**6, 2 * 10**6
+    sizes = (10**10, 2 * 10**9), (10**4, 10**10), 10**6, 2 * 10**6, 4_000
     grid = Grid.cheapest(10**5, *sizes)
     assert grid.n_letters < 1_000 * grid.n_cells and grid.n_rows > 1_000 * grid.n_letters
     narrow = Grid.cheapest(10**5, (3 * 10**9, 400), (400, 10**9), *sizes[2:])
-    assert narrow.users_in_place and narrow.n_rows < 10**8
+    assert narrow.users_in_place and narrow.n_rows < 10**8 and narrow.n_solvers(MOVIES) < 30
+
+
+def test_a_catalogue_that_fits_one_solver_still_keeps_all_cores_busy():
+    grid = Grid.cheapest(8, (400_000, 200_000), (20, 80), 10**6, 2 * 10**6, 8)
+    assert grid.n_solvers(MOVIES) == 8
 
 
 @pytest.mark.parametrize("shape", [(4, 1), (2, 2)])
