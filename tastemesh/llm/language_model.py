@@ -41,6 +41,7 @@ SHARD_TOKENS = 800_000
 _FIXED_POINT = 2.0**32
 _BUNDLE_COLUMNS = 400_000
 _SORT_KEY_BITS = 21
+_SHARDS_PER_BUILDER = 4
 
 # A task adds up the sums of at most about so many texts, or as many as so many shards send back.
 _COLLECTOR_TEXTS = 200_000
@@ -237,7 +238,8 @@ class _Training:
         calls = texts.sparkSession.range(n_shards).selectExpr("int(id) AS bucket", "X'' AS packet")
 
         def sent(rows: DataFrame, send, resend) -> DataFrame:
-            return delivered(routed(rows, n_shards, send, resend, _PACKETS).union(calls), n_shards)
+            packets = routed(rows, n_shards, send, resend, _PACKETS).union(calls)
+            return delivered(packets, n_shards, _SHARDS_PER_BUILDER)
 
         grams = sent(texts, self.send_grams, self.resend_grams)
         shards = stored(grams.mapInArrow(self.draft, "shard int"), "drafted-shards")

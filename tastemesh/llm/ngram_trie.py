@@ -102,14 +102,13 @@ class Unigrams(NamedTuple):
         by_chance = u_count / max(self.n_tokens, 1) * v_count
         return TRIGRAM_STRENGTH * (1 + by_chance) ** HEAPS_EXPONENT
 
-    def term(self, probability, v_count, w_count, together, goes_on) -> np.ndarray:
-        """What a token of some probability adds to its text's score, in steps.
+    def charge(self, v_count, w_count, together, goes_on) -> np.ndarray:
+        """The factor by which a token's term differs from its probability.
 
         b(v w) is 1 for a new pair, and unless the text ``goes_on`` after the token.
         """
         strength = self.pair_strength(v_count, w_count)
-        charged = strength / (together * goes_on + strength) * (v_count + 1) / (w_count + 1)
-        return np.rint(STEPS * np.log10(probability * charged)).astype(np.int64)
+        return strength / (together * goes_on + strength) * (v_count + 1) / (w_count + 1)
 
     def shard_of(self, v: np.ndarray, w: np.ndarray, u: np.ndarray, n_shards: int) -> np.ndarray:
         """By v alone if it is rare, so that it is counted there; by all three for a hot pair."""
@@ -141,14 +140,14 @@ class Draft:
         v, counts = contexts[context], np.concatenate([unigrams.counts, rare_counts])
         together = PackedInts(self._parts["pair_counts"])[np.arange(len(w))]
         together = np.maximum(together, unigrams.hot_count(v, w))
-        of_pairs = counts[v], counts[w], together, w != BOUNDARY
-        bigrams = unigrams.bigram(*of_pairs[:3])
+        of_pairs = counts[v], counts[w], together
+        bigrams, charges = unigrams.bigram(*of_pairs), unigrams.charge(*of_pairs, w != BOUNDARY)
         all_three = PackedInts(self._parts["triple_counts"])[np.arange(len(u))]
         trigrams = bigrams[pair] + all_three / unigrams.pair_strength(counts[u], of_pairs[0][pair])
         values = {
             "rare_counts": np.append(rare_counts, 0),
-            "pair_terms": unigrams.term(bigrams, *of_pairs),
-            "triple_terms": unigrams.term(trigrams, *(figures[pair] for figures in of_pairs)),
+            "pair_terms": _quantised(bigrams * charges),
+            "triple_terms": _quantised(trigrams * charges[pair]),
         }
         kept = {name: self._parts[name] for name in ("rare", *_LEVELS)}
         _write(uri, kept | {name: PackedInts.encode(own) for name, own in values.items()})
@@ -169,7 +168,7 @@ class TrieShard:
         """Each token's term of its text's score, in steps, and the count of ``v`` if it is rare."""
         unigrams = self._unigrams
         v, w, u = (_renumbered(words, self._rare, unigrams) for words in (v, w, u))
-        order = np.argsort(v * (unigrams.n_common + len(self._rare) + 1) + w)
+        order = _sort_order(v * (unigrams.n_common + len(self._rare) + 1) + w)
         logs, rare_counts = np.empty((2, len(v)), np.int64)
         for run in np.split(order, range(_RUN_TOKENS, len(v), _RUN_TOKENS)):
             logs[run], rare_counts[run] = self._descend(v[run], w[run], u[run])
@@ -188,7 +187,8 @@ class TrieShard:
         # A pair that is spread over the shards may have no node in this one.
         together = unigrams.hot_count(v[new], w[new])
         counts = v_counts, unigrams.counts.take(w[new], mode="clip") * (together > 0), together
-        terms[new] = unigrams.term(unigrams.bigram(*counts), *counts, w[new] != BOUNDARY)
+        charges = unigrams.charge(*counts, w[new] != BOUNDARY)
+        terms[new] = _quantised(unigrams.bigram(*counts) * charges)
         terms[~new] = self._pair_terms[pair[~new]]
         terms[whole] = self._triple_terms[triple[whole]]
         return terms, rare_counts
@@ -200,14 +200,14 @@ def _encode(grams: np.ndarray, unigrams: Unigrams) -> dict[str, np.ndarray]:
     v, w, u = (_renumbered(words, rare, unigrams) for words in grams[:3])
     width = unigrams.n_common + len(rare)
 
-    pairs, pair_of = np.unique(v * width + w, return_inverse=True)
+    pairs, pair_of = _distinct(v * width + w)
     pair_v, pair_w = np.divmod(pairs, width)
     pair_counts = np.bincount(pair_of, grams[3], len(pairs))
-    contexts, context_of = np.unique(pair_v, return_inverse=True)
+    contexts, context_of = _distinct(pair_v)
     home_counts = np.bincount(pair_v, pair_counts, width)[unigrams.n_common :]
 
     inner = v != BOUNDARY
-    triples, triple_of = np.unique(pair_of[inner] * width + u[inner], return_inverse=True)
+    triples, triple_of = _distinct(pair_of[inner] * width + u[inner])
     parents, triple_u = np.divmod(triples, width)
     triple_counts = np.bincount(triple_of, grams[3][inner], len(triples))
     return {
@@ -221,6 +221,27 @@ def _encode(grams: np.ndarray, unigrams: Unigrams) -> dict[str, np.ndarray]:
     }
 
 
+def _quantised(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(STEPS * np.log10(probabilities)).astype(np.int64)
+
+
+def _sort_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort`` of keys from 0. Sorting them with their places in the low bits is much faster."""
+    bits = len(keys).bit_length()
+    if keys.max(initial=0) >> (63 - bits):
+        return np.argsort(keys)
+    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and where each key stands among them."""
+    order, places = _sort_order(keys), np.empty_like(keys)
+    keys = keys[order]
+    starts = run_starts(keys)
+    places[order] = np.arange(len(starts)).repeat(np.diff(starts, append=len(keys)))
+    return keys[starts], places
+
+
 def _renumbered(words: np.ndarray, rare: np.ndarray, unigrams: Unigrams) -> np.ndarray:
     """Small numbers: the shard's rare words follow the common ones, and unknown words come last."""
     words = words.copy()

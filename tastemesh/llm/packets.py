@@ -4,6 +4,7 @@ A row for each token would take several times the bytes of the text it came from
 for each bucket once the buckets are many; ``routed`` then reaches them in several hops.
 """
 
+import math
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -63,10 +64,11 @@ def to_tasks(sent: DataFrame, task: Column, n_tasks: int) -> DataFrame:
     return numbered.repartitionById(n_tasks, "task").drop("task")
 
 
-def delivered(sent: DataFrame, n_buckets: int) -> DataFrame:
-    """Bring each bucket's packets together: a bucket to a task, or else one after another."""
-    gathered = to_tasks(sent, F.col("bucket"), n_buckets)
-    return gathered if n_buckets <= MOST_TASKS else gathered.sortWithinPartitions("bucket")
+def delivered(sent: DataFrame, n_buckets: int, per_task: int = 1) -> DataFrame:
+    """Bring each bucket's packets together. A task with several gets them one after another."""
+    n_tasks = min(math.ceil(n_buckets / per_task), MOST_TASKS)
+    gathered = to_tasks(sent, F.col("bucket"), n_tasks)
+    return gathered if n_tasks == n_buckets else gathered.sortWithinPartitions("bucket")
 
 
 def compress(data: bytes | pa.Buffer) -> bytes:
