@@ -60,6 +60,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config(map=SMALL_JOBS)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        # Some tests lose every shuffle file many times over.
+        .config("spark.stage.maxConsecutiveAttempts", "1000")
         # Far from UTC, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
