@@ -92,9 +92,18 @@ def centre_histories(histories: DataFrame) -> DataFrame:
     return histories.withColumn("rating_values", centred)
 
 
-def unpack_histories(histories: DataFrame) -> DataFrame:
-    """One row for each rating. ``more_popular`` counts the movies after it in its packed row."""
+def with_chosen(histories: DataFrame, users: DataFrame | None) -> DataFrame:
+    """Add whether a row's user is ``chosen``: in a table of ``user_id``, or anyone without one."""
+    if users is None:
+        return histories.withColumn("chosen", F.lit(True))
+    chosen = checkpoint_for_lookups(users.distinct().withColumn("chosen", F.lit(True)))
+    return lookup(histories, chosen, "user_id", "left").fillna({"chosen": False})
+
+
+def unpack_histories(histories: DataFrame, *keep: str) -> DataFrame:
+    """One row for each rating."""
     return histories.selectExpr("*", "posexplode(movie_ids) AS (place, movie_id)").selectExpr(
+        *keep,
         "user_id",
         "mean_rating",
         "slice",
@@ -102,17 +111,4 @@ def unpack_histories(histories: DataFrame) -> DataFrame:
         "movie_id",
         "rating_values[place] AS rating",
         "audiences[place] AS audience",
-        "size(audiences) - place - 1 AS more_popular",
     )
-
-
-def meet_on_movies(raters: DataFrame, seekers: DataFrame) -> DataFrame:
-    """Join raters with those who seek the raters of a movie. Both have the movie's ``audience``.
-
-    The result can be far larger than its inputs, which Spark's skew handling does not foresee. A
-    large audience is therefore salted by ``user_id``, and each seeker is copied to every salt.
-    """
-    salts = f"ceil(audience / {Limits.of(raters.sparkSession).tile_partners})"
-    raters = raters.selectExpr("*", f"pmod(xxhash64(user_id), {salts}) AS salt")
-    seekers = seekers.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS salt")
-    return raters.join(seekers, ["movie_id", "salt"]).drop("audience", "salt")

@@ -11,9 +11,9 @@ Long histories have the first blocks, so that of an unequal pair it is the short
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tastemesh.operators.keyed import checkpoint_for_lookups, lookup, stack
+from tastemesh.operators.histories import with_chosen
+from tastemesh.operators.keyed import stack
 from tastemesh.operators.postings import posting_partners
 from tastemesh.operators.signatures import signature_partners
 from tastemesh.operators.tiles import Split
@@ -40,11 +40,7 @@ class Blocks:
     def __init__(self, histories: DataFrame, users: DataFrame | None = None):
         limits, self._all_chosen = Limits.of(histories.sparkSession), users is None
         self._is_short = f"size(movie_ids) <= {limits.short_history}"
-        if users is None:
-            rows = histories.withColumn("chosen", F.lit(True))
-        else:
-            chosen = checkpoint_for_lookups(users.distinct().withColumn("chosen", F.lit(True)))
-            rows = lookup(histories, chosen, "user_id", "left")
+        rows = with_chosen(histories, users)
         circles = Split(rows.where("chosen"), limits.block_users, key="circle")
         home = f"if(chosen, pmod(xxhash64(circle, part), {_LAST_BLOCK}), NULL) AS home"
         block = f"coalesce(home - if({self._is_short}, 0, {_LAST_BLOCK}), {_LAST_BLOCK}) AS block"

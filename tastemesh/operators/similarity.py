@@ -4,7 +4,7 @@ All sums of the cosine, the norms included, cover only the movies that both user
 
 A block of users meets the packed histories of its ``partners`` in a tile. There each pair's overlap
 is counted once, on bitsets, and only the pairs that share enough have their ratings aligned.
-Prolific users, whose histories fit no tile, are compared by joins instead.
+Prolific users, whose histories fit no tile, are compared by the joins of ``ProlificPairs`` instead.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,8 @@ from tastemesh.functions import overlaps
 from tastemesh.operators.histories import means_and_histories
 from tastemesh.operators.keyed import broadcast_if_few, lookup, stack, top_per_key
 from tastemesh.operators.partners import Blocks
-from tastemesh.operators.prolific import any_prolific, prolific_co_ratings
+from tastemesh.operators.prolific import any_prolific
+from tastemesh.operators.prolific_pairs import ProlificPairs
 from tastemesh.operators.tiles import Split, map_tiles
 from tastemesh.parallel import side_by_side
 from tastemesh.settings import MIN_OVERLAP, NEIGHBOURS, Limits
@@ -26,7 +27,8 @@ from tastemesh.sources.workspace import checkpoint, checkpoint_with
 
 LOWER_ID_FIRST = ("least(user_a, user_b) AS user_a", "greatest(user_a, user_b) AS user_b")
 
-_ENDS = ["user_a", "user_b"]
+_PRODUCTS = {"ab": "rating_a * rating_b", "aa": "rating_a * rating_a", "bb": "rating_b * rating_b"}
+_COSINE = "coalesce(try_divide(ab, sqrt(aa) * sqrt(bb)), 0D) AS similarity"
 _SIMILARITIES = "user_a long, user_b long, similarity double, n_shared long"
 _CO_RATINGS = "user_a long, user_b long, movie_id long, rating_a double, rating_b double"
 _LISTS = (
@@ -83,8 +85,7 @@ class Comparison:
         """(n_shared, n_pairs) for each overlap that occurs. No rating is read or moved."""
         counts = self._map_tiles(overlaps.count_overlaps, "n_shared long, n_pairs long")
         if self._has_prolific_users:
-            pairs = self._prolific_overlaps(prolific_co_ratings(self.histories, self.min_overlap))
-            counts = counts.union(pairs.selectExpr("n_shared", "1L"))
+            counts = counts.union(self._prolific.sums().selectExpr("n_shared", "1L"))
         return counts.groupBy("n_shared").agg(F.sum("n_pairs").alias("n_pairs"))
 
     def co_ratings(self) -> DataFrame:
@@ -92,17 +93,14 @@ class Comparison:
 
         ``user_a`` is the lower id.
         """
-        rows = self._map_tiles(overlaps.align_ratings, _CO_RATINGS, "rating_values").selectExpr(
+        rows = self._map_tiles(overlaps.align_ratings, _CO_RATINGS, "rating_values")
+        rows = stack([rows, self._prolific.co_ratings() if self._has_prolific_users else None])
+        return rows.selectExpr(
             *LOWER_ID_FIRST,
             "movie_id",
             "if(user_a < user_b, rating_a, rating_b) AS rating_a",
             "if(user_a < user_b, rating_b, rating_a) AS rating_b",
         )
-        if not self._has_prolific_users:
-            return rows
-        shared = checkpoint(prolific_co_ratings(self.histories, self.min_overlap))
-        eligible = checkpoint(self._prolific_overlaps(shared))
-        return rows.unionByName(shared.join(eligible, _ENDS, "left_semi"))
 
     def neighbour_lists(self, k: int = NEIGHBOURS) -> DataFrame:
         """Each user's ``k`` most similar partners, as one checkpointed row for each user.
@@ -135,6 +133,10 @@ class Comparison:
         steps = self._find_routes, partial(any_prolific, self.histories)
         return side_by_side(self.histories.sparkSession, *steps)
 
+    @cached_property
+    def _prolific(self) -> ProlificPairs:
+        return ProlificPairs(self.histories, self.min_overlap, self.users)
+
     def _find_routes(self) -> _Routes:
         whole = self.histories.where(f"whole AND size(movie_ids) >= {self.min_overlap}")
         blocks, limit = Blocks(whole, self.users), Limits.of(whole.sparkSession).tile_partners
@@ -159,16 +161,15 @@ class Comparison:
         )
 
     def _prolific_pairs(self) -> DataFrame:
-        return self._wanted(cosine(prolific_co_ratings(self.histories, self.min_overlap)))
-
-    def _prolific_overlaps(self, co_ratings: DataFrame) -> DataFrame:
-        return self._wanted(co_ratings.groupBy(_ENDS).agg(F.count("*").alias("n_shared")))
+        return self._prolific.sums(**_PRODUCTS).selectExpr(*LOWER_ID_FIRST, _COSINE, "n_shared")
 
     def _prolific_offers(self, k: int) -> DataFrame | None:
         """The best pairs with a prolific user, as lists of one neighbour."""
         if not self._has_prolific_users:
             return None
-        edges = self._chosen(both_directions(self._prolific_pairs()), "user_a")
+        edges = both_directions(self._prolific_pairs())
+        if self.users is not None:
+            edges = lookup(edges, self.users.toDF("user_a"), "user_a", "left_semi")
         return top_per_key(edges, ["user_a"], "similarity", "user_b", k).selectExpr(
             "user_a AS user_id",
             "array(user_b) AS neighbour_ids",
@@ -176,26 +177,12 @@ class Comparison:
             "array(n_shared) AS overlaps",
         )
 
-    def _wanted(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that share enough and have a chosen user."""
-        pairs = pairs.where(F.col("n_shared") >= self.min_overlap)
-        if self.users is None:
-            return pairs
-        pairs = checkpoint(pairs)
-        by_the_second = self._chosen(self._chosen(pairs, "user_a", "left_anti"), "user_b")
-        return self._chosen(pairs, "user_a").unionByName(by_the_second)
-
-    def _chosen(self, rows: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
-        return rows if self.users is None else lookup(rows, self.users.toDF(key), key, how)
-
 
 def cosine(co_ratings: DataFrame) -> DataFrame:
     """Reduce aligned ratings to (user_a, user_b, similarity, n_shared). A zero norm gives 0."""
-    norms = "sqrt(sum(rating_a * rating_a)) * sqrt(sum(rating_b * rating_b))"
-    return co_ratings.groupBy("user_a", "user_b").agg(
-        F.expr(f"coalesce(try_divide(sum(rating_a * rating_b), {norms}), 0D) AS similarity"),
-        F.count("rating_a").alias("n_shared"),
-    )
+    totals = (F.expr(f"sum({sql}) AS {name}") for name, sql in _PRODUCTS.items())
+    sums = co_ratings.groupBy("user_a", "user_b").agg(F.expr("count(rating_a) n_shared"), *totals)
+    return sums.selectExpr("user_a", "user_b", _COSINE, "n_shared")
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:

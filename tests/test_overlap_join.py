@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.bitmaps import most_shared, places_with_bitmaps
 from tastemesh.operators import signatures
+from tastemesh.operators.prolific_pairs import ProlificPairs
 from tastemesh.operators.similarity import Comparison, list_entries
 from tastemesh.parallel import side_by_side
 from tastemesh.settings import Limits
@@ -97,6 +98,32 @@ def test_chance_meetings_of_long_histories_ship_nothing(spark, tile_sizes):
     assert tile_sizes["shipped"] == 0
 
 
+def test_chance_meetings_with_prolific_users_look_up_no_hits(spark, configure):
+    configure({"spark.tastemesh.history_ratings": 100})
+    rng, n_prolific, n_hits = np.random.default_rng(5), 30, 3
+    appetite = np.where(np.arange(400) < n_prolific, 0.1, 0.015)[:, None]
+    ordinary, hits = rng.random((400, 2_000)) < appetite, rng.random((400, n_hits)) < 0.8
+    matrix = np.where(np.hstack([ordinary, hits]), rng.integers(1, 11, (400, 2_003)) / 2, np.nan)
+    comparison = Comparison.of(ratings_of(spark, matrix))
+    assert_same_rows(comparison.similarities(), eligible_pairs(matrix, set(range(400))))
+
+    met = np.triu(ordinary.astype(np.float32) @ ordinary.T, 1)[:n_prolific]
+    likely = ProlificPairs(comparison.histories, 10).likely()
+    assert likely.count() <= (met >= 10 - n_hits).sum() < 0.1 * np.count_nonzero(met)
+
+
+def test_only_the_chosen_meet_prolific_users_who_were_not_chosen(spark, configure):
+    configure({"spark.tastemesh.history_ratings": 40})
+    matrix = mixed_matrix()
+    lengths = np.count_nonzero(~np.isnan(matrix), axis=1)
+    chosen = {int(np.argmax(lengths)), int(np.argmin(abs(lengths - 25)))}
+    users = spark.createDataFrame([(user,) for user in [*chosen, *chosen]], "user_id long")
+    prolific = ProlificPairs(Comparison.of(ratings_of(spark, matrix)).histories, 10, users)
+    assert all(chosen & {*pair} for pair in rows_of(prolific.meetings.select("user_a", "user_b")))
+    pairs = [(a, b, n) for a, b, _, n in eligible_pairs(matrix, chosen) if max(lengths[[a, b]]) > 40]
+    assert sorted((*sorted(ends), n) for *ends, n in rows_of(prolific.sums())) == pairs
+
+
 def test_users_who_all_qualify_are_compared_once_for_both_lists(spark, configure, tile_sizes):
     configure({"spark.tastemesh.block_users": 50, "spark.tastemesh.tile_partners": 100})
     matrix = np.random.default_rng(4).integers(1, 6, (400, 40)).astype(float)

@@ -14,7 +14,7 @@ from tastemesh.operators.factors import random_vectors
 from tastemesh.operators.keyed import broadcast_if_few, lookup, top_per_key
 from tastemesh.operators.losses import AllCells
 from tastemesh.operators.neighbours import NeighbourModel
-from tastemesh.operators.prolific import prolific_co_ratings
+from tastemesh.operators.prolific_pairs import ProlificPairs
 from tastemesh.operators.rating_blocks import RatingBlocks
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.retrieval import top_movies
@@ -58,8 +58,9 @@ def test_hits_bring_no_two_prolific_users_together(spark, configure):
     # Beside the hits, each user shares one movie with one other user.
     movie = "CASE WHEN no < 0 THEN no WHEN no = 0 THEN user_id div 2 ELSE no * 1000 + user_id END"
     ratings = checkpoint(rated.selectExpr("user_id", f"{movie} AS movie_id", "3D AS rating"))
-    shared = prolific_co_ratings(similarity.Comparison.of(ratings).histories, HITS + 1)
-    pairs = sorted(shared.groupBy("user_a", "user_b").count().collect())
+    prolific = ProlificPairs(similarity.Comparison.of(ratings).histories, HITS + 1)
+    assert prolific.meetings.count() == 100
+    pairs = sorted(prolific.co_ratings().groupBy("user_a", "user_b").count().collect())
     assert pairs == [(user, user + 1, HITS + 1) for user in range(0, 200, 2)]
 
 
