@@ -1,16 +1,27 @@
 """What a task does with one tile of histories: count overlaps, then align the eligible pairs.
 
 A tile's rows are the members of a block and then their partners. A member meets the partners and
-the members after them, a triangle, so each pair is met once.
+the members after them, a triangle, so each pair is met once. Where many of a tile's pairs prove
+eligible, as in a close circle, three matrix products give their sums faster than aligning would.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
 from tastemesh.functions import arrays
 
+# Matrix products are used only if at least this share of their cells are eligible pairs.
+DENSE_SHARE = 1 / 8
+
+# Aligning one rating takes about as long as this many terms of all three products.
+_TERMS_PER_RATING = 128
+_MOST_DENSE_CELLS = 1 << 22
+
+_Eligible = tuple[int, np.ndarray, np.ndarray]
+
 
 class _Tile:
     """Histories, cut down to the movies that some member rated."""
@@ -26,7 +37,7 @@ class _Tile:
         self._row, self._column = row[self._kept], column[self._kept]
         self._starts = self._row.searchsorted(np.arange(len(self.rows) + 1))
 
-    def eligible(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def eligible(self) -> Iterator[_Eligible]:
         """(member, others, overlaps) of the pairs that share enough, counted on bitsets."""
         word, bit = np.divmod(self._column.astype(np.uint64), 64)
         bitsets = np.zeros((len(self.movie_ids) // 64 + 1, len(self.rows)), np.uint64)
@@ -40,11 +51,11 @@ class _Tile:
             if len(enough):
                 yield member, first + enough, overlaps[enough]
 
-    def aligned(self) -> Iterator[tuple]:
+    def aligned(self, eligible: Iterable[_Eligible]) -> Iterator[tuple]:
         """``eligible``, followed by the column and both ratings of each movie, pair after pair."""
-        ratings = self.rows["rating_values"].flatten().to_numpy()[self._kept]
-        lengths, own_entry = np.diff(self._starts), np.full(len(self.movie_ids), -1)
-        for member, others, overlaps in self.eligible():
+        ratings, lengths = self._ratings, np.diff(self._starts)
+        own_entry = np.full(len(self.movie_ids), -1)
+        for member, others, overlaps in eligible:
             own = np.arange(*self._starts[member : member + 2])
             own_entry[self._column[own]] = own
             theirs = arrays.ranges(self._starts[others], lengths[others])
@@ -56,13 +67,50 @@ class _Tile:
 
     def cosines(self) -> list[np.ndarray]:
         """The two rows, the similarity and the overlap of each eligible pair."""
-        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0, int))]
-        for member, others, overlaps, _, a, b in self.aligned():
+        if not (eligible := list(self.eligible())):
+            return [np.zeros(0, kind) for kind in (int, int, float, int)]
+        members, others, overlaps = zip(*eligible, strict=True)
+        ends = np.repeat(members, list(map(len, others))), np.concatenate(others)
+        ab, aa, bb = self._dense_sums(*ends) or self._aligned_sums(eligible)
+        return [*ends, arrays.divide(ab, np.sqrt(aa) * np.sqrt(bb)), np.concatenate(overlaps)]
+
+    @cached_property
+    def _ratings(self) -> np.ndarray:
+        return self.rows["rating_values"].flatten().to_numpy()[self._kept]
+
+    def _aligned_sums(self, eligible: Iterable[_Eligible]) -> list[np.ndarray]:
+        """Each pair's sum of products and both its sums of squares."""
+        sums = []
+        for _, _, overlaps, _, a, b in self.aligned(eligible):
             starts = np.cumsum(overlaps) - overlaps
-            ab, aa, bb = (np.add.reduceat(terms, starts) for terms in (a * b, a * a, b * b))
-            similarities = arrays.divide(ab, np.sqrt(aa) * np.sqrt(bb))
-            found.append((np.full(len(others), member), others, similarities, overlaps))
-        return [np.concatenate(column) for column in zip(*found, strict=True)]
+            sums.append([np.add.reduceat(terms, starts) for terms in (a * b, a * a, b * b)])
+        return [np.concatenate(column) for column in zip(*sums, strict=True)]
+
+    def _dense_sums(self, *ends: np.ndarray) -> list[np.ndarray] | None:
+        """``_aligned_sums`` by matrix products, unless those are dearer, too large or overflow."""
+        rows = [np.bincount(end, minlength=len(self.rows)) > 0 for end in ends]
+        columns = np.bincount(self._column, minlength=len(self.movie_ids)) > 1
+        n_members, n_others, n_movies = (int(used.sum()) for used in (*rows, columns))
+        n_cells, n_aligned = n_members * n_others, np.diff(self._starts)[ends[1]].sum()
+        if (
+            len(ends[0]) < DENSE_SHARE * n_cells
+            or n_cells * n_movies > _TERMS_PER_RATING * n_aligned
+            or (n_members + n_others) * n_movies > _MOST_DENSE_CELLS
+            or abs(self._ratings).max() >= np.finfo(float).max ** 0.5
+        ):
+            return None
+        a, b = (self._matrix(own, columns, self._ratings) for own in rows)
+        in_a, in_b = (self._matrix(own, columns, np.ones(len(self._row))) for own in rows)
+        cells = tuple(own.cumsum()[end] - 1 for own, end in zip(rows, ends, strict=True))
+        return [(left @ right.T)[cells] for left, right in ((a, b), (a * a, in_b), (in_a, b * b))]
+
+    def _matrix(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """A value for each rating, laid out over the marked rows and columns; 0 elsewhere."""
+        matrix = np.zeros((rows.sum(), columns.sum()))
+        inside = rows[self._row] & columns[self._column]
+        cells = rows.cumsum()[self._row[inside]] - 1, columns.cumsum()[self._column[inside]] - 1
+        matrix[cells] = values[inside]
+        return matrix
 
 
 def count_overlaps(members, partners, min_overlap: int):
@@ -74,7 +122,7 @@ def count_overlaps(members, partners, min_overlap: int):
 def align_ratings(members, partners, min_overlap: int):
     """(user_a, user_b, movie_id, rating_a, rating_b) of a tile, the member first."""
     tile = _Tile(members, partners, min_overlap)
-    for member, others, overlaps, column, a, b in tile.aligned():
+    for member, others, overlaps, column, a, b in tile.aligned(tile.eligible()):
         ends = np.full(len(a), tile.user_ids[member]), tile.user_ids[others].repeat(overlaps)
         yield *ends, tile.movie_ids[column], a, b
 
@@ -111,9 +159,25 @@ def cut_lists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
 
 def _best_lists(owners: pa.RecordBatch, k: int, owner, ids, similarities, overlaps) -> list:
     """The owners who have entries, with their best ones as three lists. The lower id wins a tie."""
-    order = np.lexsort((ids, -arrays.ranking_keys(similarities), owner))
+    order = _best_first(owner, similarities, ids)
     owner = owner[order]
     listed = np.arange(len(owner)) - owner.searchsorted(owner) < k
     served, row = np.unique(owner[listed], return_inverse=True)
     entries = (values[order[listed]] for values in (ids, similarities, overlaps))
     return [*owners.take(served).columns, *(arrays.to_lists(row, len(served), x) for x in entries)]
+
+
+def _best_first(owner: np.ndarray, similarities: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The order by owner, falling similarity and id; a similarity that overflowed comes last.
+
+    A cosine's ranking key fits half a word, so one sort of integers leaves only the ties to settle.
+    """
+    lowest = 1 - 2**31
+    ranking_keys = np.nan_to_num(arrays.ranking_keys(similarities), nan=lowest)
+    keys = (owner.astype(np.int64) << 32) - ranking_keys.clip(lowest, -lowest).astype(np.int64)
+    order = np.argsort(keys)
+    keys, tied = keys[order], np.zeros(len(keys), bool)
+    tied[1:] = keys[1:] == keys[:-1]
+    tied[:-1] |= tied[1:]
+    order[tied] = order[tied][np.lexsort((ids[order[tied]], keys[tied]))]
+    return order
