@@ -17,6 +17,7 @@ from tastemesh.operators.keyed import stack
 from tastemesh.operators.tiles import Split, draw, map_tiles, part_at
 from tastemesh.parallel import side_by_side
 from tastemesh.settings import Limits
+from tastemesh.sources.workspace import checkpoint_with
 
 
 def posting_partners(
@@ -33,18 +34,20 @@ def posting_partners(
     spark, limits = histories.sparkSession, Limits.of(histories.sparkSession)
     posted = _without_hits(histories.withColumn("short", F.expr(is_short)), min_overlap, limits)
     rated = posted.selectExpr("*", "posexplode(movie_ids) AS (place, movie_id)")
-    sought = rated.where(seeking).selectExpr("block", "movie_id", "audiences[place] AS audience")
-    movies, blocks = side_by_side(
-        spark,
-        partial(Split, rated, limits.tile_partners, key="movie_id"),
-        partial(Split, sought.distinct(), limits.tile_rows, "audience"),
-    )
+
+    def plan_blocks() -> tuple[DataFrame, Split]:
+        wanted = rated.where(seeking).selectExpr("block", "short", "movie_id", "audiences[place] n")
+        wanted, load = checkpoint_with(wanted.distinct(), "coalesce(sum(n), 0)")
+        return wanted, Split(wanted, limits.tile_rows, "n", load)
+
+    plan_movies = partial(Split, rated, limits.tile_partners, key="movie_id")
+    (sought, blocks), movies = side_by_side(spark, plan_blocks, plan_movies)
     members = posted.where(seeking).selectExpr("block", "block AS home", "n_hits", "movie_ids")
     return map_tiles(
         partial(_count_postings, min_overlap=min_overlap),
         "block long, user_id long",
         members=blocks.replicate(members),
-        postings=_by_rater(blocks.with_parts(_postings(rated, seeking, movies))),
+        postings=_by_rater(blocks.with_parts(_postings(rated, sought, movies))),
     )
 
 
@@ -55,12 +58,12 @@ def _without_hits(histories: DataFrame, min_overlap: int, limits: Limits) -> Dat
     return counted.withColumn("movie_ids", F.expr("slice(movie_ids, 1, size(movie_ids) - n_hits)"))
 
 
-def _postings(rated: DataFrame, seeking: str, movies: Split) -> DataFrame:
+def _postings(rated: DataFrame, sought: DataFrame, movies: Split) -> DataFrame:
     """(block, movie_id, raters): a block's movies with their raters in later blocks, in pieces."""
     rater = f"struct({draw('user_id')} AS draw, user_id, block, n_hits) AS rater"
     raters = rated.selectExpr("movie_id", "user_id", "short", rater)
     kinds = "explode(if(short, array(false), array(false, true))) AS short"
-    seekers = rated.where(seeking).selectExpr("movie_id", "block", kinds)
+    seekers = sought.selectExpr("movie_id", "block", kinds)
     wanted_by = F.collect_set("block").alias("blocks")
     return (
         stack([movies.down(raters, "user_id"), movies.across(seekers, "block")])
