@@ -2,8 +2,8 @@
 
 An audit lists edits by their initials: Delete, Insert, Keep and Rerole. The programme's state is
 the role initial of the last repaired turn. Of equally cheap audits the least in ASCII order wins,
-so every tie compares two audits. They share their prefixes as linked nodes, so extending one and
-comparing two both take time logarithmic in their length.
+so every tie compares two audits. They share their prefixes as linked nodes, so extending one takes
+constant time, and comparing two takes steps logarithmic in how far back they part.
 """
 
 from collections.abc import Sequence
@@ -28,39 +28,47 @@ _HASH_MODULUS = 2**61 - 1
 class Trail:
     """An audit as a node: its last edit, a rolling hash, and its ancestors 1, 2, 4... edits back.
 
-    Trails that are compared must have one root, below which each audit was made only once.
+    A node looks up its far ancestors when it is first asked for them, since most never are. Trails
+    that are compared must have one root, below which each audit was made only once.
     """
 
-    __slots__ = ("ancestors", "digest", "edit", "length")
+    __slots__ = ("_ancestors", "digest", "edit", "length")
 
     def __init__(self, parent: "Trail | None" = None, edit: str = ""):
-        self.edit, self.length, self.digest, self.ancestors = edit, 0, 0, []
+        self.edit, self.length, self.digest, self._ancestors = edit, 0, 0, [parent]
         if parent is not None:
             self.length = parent.length + 1
             self.digest = (parent.digest * _HASH_BASE + ord(edit)) % _HASH_MODULUS
-            self.ancestors = [parent]
-            for level in range(self.length.bit_length() - 1):
-                self.ancestors.append(self.ancestors[level].ancestors[level])
+
+    def ancestor(self, level: int) -> "Trail":
+        """The node ``2 ** level`` edits back, which must exist."""
+        known = self._ancestors
+        while len(known) <= level:
+            known.append(known[-1].ancestor(len(known) - 1))
+        return known[level]
 
     def prefix(self, length: int) -> "Trail":
         """The node of the first ``length`` edits, or of all if there are fewer."""
         node = self
         while node.length > length:
-            node = node.ancestors[(node.length - length).bit_length() - 1]
+            node = node.ancestor((node.length - length).bit_length() - 1)
         return node
 
     def common_length(self, other: "Trail") -> int:
         """The length of the longest common prefix.
 
-        Both climb as far as their hashes differ. Equal hashes are then verified, since equal
-        prefixes are the same node; after a collision the climb goes on.
+        Both climb in jumps that double while the hashes up there differ, and halve while they
+        agree. Equal hashes are verified, since equal prefixes are the same node; after a collision
+        the climb goes on.
         """
-        a, b = self.prefix(other.length), other.prefix(self.length)
+        a, b, level = self.prefix(other.length), other.prefix(self.length), 0
         while a is not b:
-            for level in reversed(range(len(a.ancestors))):
-                if a.length >> level and a.ancestors[level].digest != b.ancestors[level].digest:
-                    a, b = a.ancestors[level], b.ancestors[level]
-            a, b = a.ancestors[0], b.ancestors[0]
+            level = min(level, a.length.bit_length() - 1)
+            above_a, above_b = a.ancestor(level), b.ancestor(level)
+            if level and above_a.digest == above_b.digest:
+                level -= 1
+            else:
+                a, b, level = above_a, above_b, level + 1
         return a.length
 
     def __lt__(self, other: "Trail") -> bool:
@@ -73,7 +81,7 @@ class Trail:
         edits, node = [], self
         while node.length:
             edits.append(node.edit)
-            node = node.ancestors[0]
+            node = node.ancestor(0)
         return "".join(reversed(edits))
 
 

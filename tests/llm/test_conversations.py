@@ -2,6 +2,7 @@
 
 import os.path
 import random
+from functools import reduce
 from hashlib import sha256
 from itertools import product
 
@@ -67,6 +68,16 @@ def test_trails_compare_like_strings_even_if_hashes_collide(monkeypatch, modulus
         assert (trails[a] < trails[b]) == (a < b) and str(trails[a]) == a
 
 
+@pytest.mark.parametrize("n_own, most_jumps", [(2, 12), (20_000, 120)])
+def test_a_comparison_costs_the_logarithm_of_the_unshared_edits(monkeypatch, n_own, most_jumps):
+    fork = reduce(Trail, "K" * 20_000, Trail())
+    a, b = (reduce(Trail, edit * n_own, fork) for edit in "DR")
+    assert a < b
+    jumps, jump = [], Trail.ancestor
+    monkeypatch.setattr(Trail, "ancestor", lambda *asked: jumps.append(asked) or jump(*asked))
+    assert a.common_length(b) == fork.length and len(jumps) <= most_jumps
+
+
 @pytest.mark.parametrize("size", [1, 4])
 def test_every_short_conversation_gets_its_least_cheapest_audit(size):
     kinds = [*product("sua?", "-t"), ("u", "b")]
