@@ -6,8 +6,8 @@ conversation may therefore hold any share of all turns.
 """
 
 import hashlib
-from collections.abc import Iterator
-from functools import cache
+import json
+from collections.abc import Callable, Iterator
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
@@ -28,7 +28,7 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _OPENING_CHARACTERS = 64
 _DIGESTS_PER_BATCH = 10_000
 _PASSAGES = "array<struct<entry string, exit string, cost long, n_turns long, audit string>>"
-_LEGS = "array<struct<first_seq long, choice int, start long, total long, ending string>>"
+_LEGS = "array<struct<choice int, start long, total long, ending string>>"
 _STEPS = "conv_id long, total long, position long, seq long, edit byte"
 
 
@@ -168,47 +168,53 @@ def _solved_runs(rows: DataFrame, run_turns: int) -> DataFrame:
     runs = runs.selectExpr("conv_id", "first_seq", "first", "last", "n_numbers", *shapes)
     # Any other run begins where its conversation does.
     at_a_cut = F.expr(f"first_seq % {run_turns} = 0 OR first_seq % {2**33} = 0")
-    return runs.withColumn("passages", _passages(F.col("initials"), F.col("faults"), at_a_cut))
+    shape = F.struct("initials", "faults", at_a_cut.alias("at_a_cut"))
+    return runs.withColumn("passages", _once_for_each(shape, _passages, _PASSAGES))
 
 
-def _passages(*shape: Column) -> Column:
-    kind = arrow_schema(f"passages {_PASSAGES}").types[0]
+def _passages(initials: str, faults: str, at_a_cut: bool) -> list[Passage]:
+    entries = audit_trails.FOLLOWERS if at_a_cut else [audit_trails.START]
+    return [p for entry in entries for p in audit_trails.passages(initials, faults, entry)]
 
-    @F.arrow_udf(_PASSAGES)
-    def solve(initials: pa.Array, faults: pa.Array, at_a_cut: pa.Array) -> pa.Array:
-        @cache
-        def of_shape(own_initials: str, own_faults: str, anywhere: bool) -> list[Passage]:
-            entries = audit_trails.FOLLOWERS if anywhere else [audit_trails.START]
-            return [p for s in entries for p in audit_trails.passages(own_initials, own_faults, s)]
 
-        columns = (column.to_pylist() for column in (initials, faults, at_a_cut))
-        return pa.array(list(map(of_shape, *columns)), kind)
+def _legs(runs: list[list[dict]]) -> list[tuple]:
+    """One of the ``_LEGS`` for each run of a conversation, given their passages."""
+    options = [[Passage(**passage) for passage in run] for run in runs]
+    choices = audit_trails.route(options)
+    taken = [passages[choice] for passages, choice in zip(options, choices, strict=True)]
+    endings = [""] * (len(taken) - 1) + [audit_trails.ENDINGS[taken[-1].exit]]
+    *starts, end = accumulate((passage.n_turns for passage in taken), initial=0)
+    return list(zip(choices, starts, [end + len(endings[-1])] * len(runs), endings, strict=True))
 
-    return solve(*shape)
+
+def _once_for_each(shape: Column, function: Callable, result: str) -> Column:
+    """A function of a struct's fields, called once for each distinct struct of a batch.
+
+    Most conversations are short and have one of a few shapes.
+    """
+    kind = arrow_schema(f"result {result}").types[0]
+
+    @F.arrow_udf(result)
+    def apply(shapes: pa.Array) -> pa.Array:
+        shapes = shapes.dictionary_encode()
+        results = [function(**json.loads(fields)) for fields in shapes.dictionary.to_pylist()]
+        return pa.array(results, kind).take(shapes.indices)
+
+    return apply(F.to_json(shape))
 
 
 def _routed(runs: DataFrame) -> DataFrame:
     """Runs with their part of the best audit, and their ``start`` among the ``total`` turns."""
-    kind = arrow_schema(f"legs {_LEGS}").types[0]
-
-    def legs_of(own_runs: list[dict]) -> list[tuple]:
-        options = [[Passage(**passage) for passage in run["passages"]] for run in own_runs]
-        choices = audit_trails.route(options)
-        taken = [passages[choice] for passages, choice in zip(options, choices, strict=True)]
-        endings = [""] * (len(taken) - 1) + [audit_trails.ENDINGS[taken[-1].exit]]
-        *starts, end = accumulate((passage.n_turns for passage in taken), initial=0)
-        return [
-            (run["first_seq"], choice, start, end + len(endings[-1]), ending)
-            for run, choice, start, ending in zip(own_runs, choices, starts, endings, strict=True)
-        ]
-
-    @F.arrow_udf(_LEGS)
-    def legs(conversations: pa.Array) -> pa.Array:
-        return pa.array([legs_of(own_runs.as_py()) for own_runs in conversations], kind)
-
     costs = F.transform("passages", lambda passage: passage.dropFields("audit")).alias("passages")
     in_order = F.sort_array(F.collect_list(F.struct("first_seq", costs))).alias("runs")
-    chosen = runs.groupBy("conv_id").agg(in_order).select(F.inline_outer(legs("runs")))
+    legs = _once_for_each(F.expr("struct(runs.passages AS runs)"), _legs, _LEGS).alias("legs")
+    chosen = (
+        runs.groupBy("conv_id")
+        .agg(in_order)
+        .select("runs.first_seq", legs)
+        .selectExpr("inline_outer(arrays_zip(first_seq, legs)) AS (first_seq, leg)")
+        .select("first_seq", "leg.*")
+    )
     insertions = f"{audit_trails.COSTS['I']} * length(ending)"
     return (
         runs.join(chosen, "first_seq")
