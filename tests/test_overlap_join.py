@@ -120,7 +120,8 @@ def test_only_the_chosen_meet_prolific_users_who_were_not_chosen(spark, configur
     users = spark.createDataFrame([(user,) for user in [*chosen, *chosen]], "user_id long")
     prolific = ProlificPairs(Comparison.of(ratings_of(spark, matrix)).histories, 10, users)
     assert all(chosen & {*pair} for pair in rows_of(prolific.meetings.select("user_a", "user_b")))
-    pairs = [(a, b, n) for a, b, _, n in eligible_pairs(matrix, chosen) if max(lengths[[a, b]]) > 40]
+    eligible = eligible_pairs(matrix, chosen)
+    pairs = [(a, b, n) for a, b, _, n in eligible if max(lengths[[a, b]]) > 40]
     assert sorted((*sorted(ends), n) for *ends, n in rows_of(prolific.sums())) == pairs
 
 
