@@ -3,9 +3,11 @@
 A long history has too many subsets to sign and too many movies for a bitmap. A block of them gets
 the *postings* of its movies instead, the ids of their raters, and counts for each member how often
 each rater occurs. A user's few hits are not posted, since everybody would meet there; the count
-takes them for shared.
+takes them for shared. One member who shares enough makes a rater a partner, so that rater's
+postings are then dropped; among like tastes, the first few members settle nearly everyone.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -98,14 +100,26 @@ def _count_postings(members, postings, min_overlap: int):
     piece, user_ids, hits = arrays.flatten(postings, "user_id", "n_hits")
     user_ids, first, rater = np.unique(user_ids, return_index=True, return_inverse=True)
     posted_movies, hits = postings["movie_id"].to_numpy()[piece], hits[first]
+
+    likely, n_counted = np.zeros(len(user_ids), bool), 0
+    while n_counted < len(members) and len(rater):
+        # Turns double in length, so the postings are sifted only a logarithmic number of times.
+        turn = members[n_counted : 2 * n_counted + 1]
+        for own_hits, met, counts in _meetings(turn, posted_movies, rater):
+            # Both users' hits end the same order, so the shared ones are all among one user's.
+            likely[met[counts + np.maximum(hits[met], own_hits) >= min_overlap]] = True
+        unsettled = ~likely[rater]
+        posted_movies, rater = posted_movies[unsettled], rater[unsettled]
+        n_counted += len(turn)
+    yield np.full(likely.sum(), members["home"][0].as_py()), user_ids[likely]
+
+
+def _meetings(members, posted_movies: np.ndarray, rater: np.ndarray) -> Iterator[tuple]:
+    """For each member: their number of hits, the raters of their movies, and each one's count."""
     row, movie = arrays.flatten(members, "movie_ids")
     starts = posted_movies.searchsorted(movie)
     lengths = posted_movies.searchsorted(movie, "right") - starts
-
-    likely = np.zeros(len(user_ids), bool)
-    for member, own_hits in enumerate(members["n_hits"].to_pylist()):
+    for member, n_hits in enumerate(members["n_hits"].to_pylist()):
         own = arrays.within(row, slice(member, member + 1))
-        met, counts = np.unique(rater[arrays.ranges(starts[own], lengths[own])], return_counts=True)
-        # Both users' hits end the same order, so the shared ones are all among one user's.
-        likely[met[counts + np.maximum(hits[met], own_hits) >= min_overlap]] = True
-    yield np.full(likely.sum(), members["home"][0].as_py()), user_ids[likely]
+        met = rater[arrays.ranges(starts[own], lengths[own])]
+        yield n_hits, *np.unique(met, return_counts=True)

@@ -4,11 +4,12 @@ from dataclasses import replace
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tastemesh.functions.bitmaps import most_shared, places_with_bitmaps
-from tastemesh.operators import signatures
+from tastemesh.operators import postings, signatures
 from tastemesh.operators.prolific_pairs import ProlificPairs
 from tastemesh.operators.similarity import Comparison, list_entries
 from tastemesh.parallel import side_by_side
@@ -98,6 +99,28 @@ def test_chance_meetings_of_long_histories_ship_nothing(spark, tile_sizes):
     assert tile_sizes["shipped"] == 0
 
 
+@pytest.mark.parametrize("appetite, counted", [(0.12, 1), (0.3, 0.02)])
+def test_a_rater_is_counted_only_until_one_member_shares_enough(monkeypatch, appetite, counted):
+    rated = np.random.default_rng(6).random((1_200, 200)) < appetite
+    own, theirs = rated[:200], rated[200:]
+    movies, raters = (list(map(np.flatnonzero, side)) for side in (own, theirs.T))
+    members = pa.record_batch({"home": [7] * 200, "n_hits": [0] * 200, "movie_ids": movies})
+    no_hits = [0 * ids for ids in raters]
+    posted = pa.record_batch({"movie_id": range(200), "user_id": raters, "n_hits": no_hits})
+    meetings, counts = postings._meetings, []
+
+    def counting(*arguments):
+        for meeting in meetings(*arguments):
+            counts.append(meeting[-1].sum())
+            yield meeting
+
+    monkeypatch.setattr(postings, "_meetings", counting)
+    ((_, partners),) = postings._count_postings(members, posted, 10)
+    overlaps = own.astype(int) @ theirs.T
+    assert partners.tolist() == np.flatnonzero(overlaps.max(axis=0) >= 10).tolist() != []
+    assert sum(counts) < counted * overlaps.sum()
+
+
 def test_chance_meetings_with_prolific_users_look_up_no_hits(spark, configure):
     configure({"spark.tastemesh.history_ratings": 100})
     rng, n_prolific, n_hits = np.random.default_rng(5), 30, 3
