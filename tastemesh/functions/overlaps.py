@@ -19,6 +19,7 @@ DENSE_SHARE = 1 / 8
 # Aligning one rating takes about as long as this many terms of all three products.
 _TERMS_PER_RATING = 128
 _MOST_DENSE_CELLS = 1 << 22
+_LOWEST_KEY = 1 - 2**31
 
 _Eligible = tuple[int, np.ndarray, np.ndarray]
 
@@ -138,15 +139,29 @@ def score_pairs(members, partners, min_overlap: int):
 def offer_neighbours(members, partners, min_overlap: int, k: int):
     """Each user's ``k`` best pairs in a tile, as a neighbour list. A pair serves both its users.
 
-    Users without a ``home`` want no list.
+    Users without a ``home`` want no list. Those who come with the ``floor`` and ``floor_id`` of a
+    full list, its last similarity and neighbour, are offered only what ranks before that entry.
     """
     tile = _Tile(members, partners, min_overlap)
     a, b, similarities, overlaps = tile.cosines()
-    owner = np.append(a, b)
-    entries = tile.user_ids[np.append(b, a)], np.tile(similarities, 2), np.tile(overlaps, 2)
-    wanted = np.asarray(tile.rows["home"].is_valid())[owner]
-    owners = tile.rows.select(["home", "user_id"])
-    yield _best_lists(owners, k, owner[wanted], *(values[wanted] for values in entries))
+    keys, (floors, floor_ids), offers = _ranking_keys(similarities), _floors(tile.rows), []
+    for owner, other in (a, b), (b, a):
+        pairs = np.flatnonzero(keys >= floors[owner])
+        owner, ids = owner[pairs], tile.user_ids[other[pairs]]
+        wanted = (keys[pairs] > floors[owner]) | (ids < floor_ids[owner])
+        offers.append([x[wanted] for x in (owner, ids, similarities[pairs], overlaps[pairs])])
+    entries = map(np.concatenate, zip(*offers, strict=True))
+    yield _best_lists(tile.rows.select(["home", "user_id"]), k, *entries)
+
+
+def _floors(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """For each user, the ranking key and the neighbour's id that an entry must beat."""
+    keys, ids = np.full(len(rows), _LOWEST_KEY - 1), np.zeros(len(rows), np.int64)
+    if "floor" in rows.schema.names:
+        full = np.asarray(rows["floor_id"].is_valid())
+        keys[full] = _ranking_keys(rows["floor"].filter(full).to_numpy())
+        ids[full] = rows["floor_id"].filter(full).to_numpy()
+    return np.where(rows["home"].is_valid(), keys, 1 - _LOWEST_KEY), ids
 
 
 def cut_lists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -172,12 +187,15 @@ def _best_first(owner: np.ndarray, similarities: np.ndarray, ids: np.ndarray) ->
 
     A cosine's ranking key fits half a word, so one sort of integers leaves only the ties to settle.
     """
-    lowest = 1 - 2**31
-    ranking_keys = np.nan_to_num(arrays.ranking_keys(similarities), nan=lowest)
-    keys = (owner.astype(np.int64) << 32) - ranking_keys.clip(lowest, -lowest).astype(np.int64)
+    keys = (owner.astype(np.int64) << 32) - _ranking_keys(similarities)
     order = np.argsort(keys)
     keys, tied = keys[order], np.zeros(len(keys), bool)
     tied[1:] = keys[1:] == keys[:-1]
     tied[:-1] |= tied[1:]
     order[tied] = order[tied][np.lexsort((ids[order[tied]], keys[tied]))]
     return order
+
+
+def _ranking_keys(similarities: np.ndarray) -> np.ndarray:
+    keys = np.nan_to_num(arrays.ranking_keys(similarities), nan=_LOWEST_KEY)
+    return keys.clip(_LOWEST_KEY, -_LOWEST_KEY).astype(np.int64)

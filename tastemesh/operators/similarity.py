@@ -7,8 +7,9 @@ is counted once, on bitsets, and only the pairs that share enough have their rat
 Prolific users, whose histories fit no tile, are compared by the joins of ``ProlificPairs`` instead.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,8 @@ from tastemesh.operators.keyed import broadcast_if_few, lookup, stack, top_per_k
 from tastemesh.operators.partners import Blocks
 from tastemesh.operators.prolific import any_prolific
 from tastemesh.operators.prolific_pairs import ProlificPairs
-from tastemesh.operators.tiles import Split, map_tiles
+from tastemesh.operators.tiles import Split, draw, map_tiles
+from tastemesh.operators.waves import waves
 from tastemesh.parallel import side_by_side
 from tastemesh.settings import MIN_OVERLAP, NEIGHBOURS, Limits
 from tastemesh.sources.workspace import checkpoint, checkpoint_with
@@ -38,12 +40,13 @@ _LISTS = (
 
 
 class _Routes(NamedTuple):
-    """Which histories go to which tiles, and about the most tiles that one of them goes to."""
+    """Which histories go to which tiles, and about how many tiles a travelling one goes to."""
 
     blocks: Blocks
     partners: DataFrame
     split: Split
     most_tiles: float
+    mean_tiles: float
 
 
 @dataclass(frozen=True)
@@ -109,16 +112,23 @@ class Comparison:
         ``overlaps``, most similar first; and ``block``, which groups users with like lists.
 
         Every tile offers each of its users a list, and a user's offers are merged. Those of a user
-        who is in very many tiles are first merged in parts.
+        who is in very many tiles are first merged in parts. Where users have far more partners than
+        ``k``, the tiles run in ``waves``, and offer only what beats the lists so far.
         """
-        offers = self._map_tiles(partial(overlaps.offer_neighbours, k=k), _LISTS, "rating_values")
-        blocks, partners, split, most_tiles = self._routes
+        blocks, partners, split, most_tiles, mean_tiles = self._routes
+        limits, kernel = Limits.of(partners.sparkSession), partial(overlaps.offer_neighbours, k=k)
         visits = stack([partners, split.replicate(blocks.members.select("block", "user_id"))])
-        at_once = max(Limits.of(offers.sparkSession).tile_rows // k, 2)
-        hubs = Split(visits, at_once, total=most_tiles, key="user_id")
-        if hubs.needed:
-            offers = _merged(hubs.divide(offers, "neighbour_ids[0]"), k, "part")
-        return checkpoint(_merged(stack([offers, self._prolific_offers(k)]), k))
+        hubs = Split(visits, max(limits.tile_rows // k, 2), total=most_tiles, key="user_id")
+
+        def improved(lists: DataFrame | None, wave: str, *others: DataFrame | None) -> DataFrame:
+            floors = None if lists is None else _floors(lists, k)
+            offers = self._map_tiles(kernel, _LISTS, "rating_values", wave=wave, floors=floors)
+            if hubs.needed:
+                offers = _merged(hubs.divide(offers, "neighbour_ids[0]"), k, "part")
+            return checkpoint(_merged(stack([offers, lists, *others]), k))
+
+        *earlier, last = waves(draw("block, part"), mean_tiles * min(limits.block_users / k, 1))
+        return improved(reduce(improved, earlier, None), last, self._prolific_offers(k))
 
     @property
     def _routes(self) -> _Routes:
@@ -140,24 +150,35 @@ class Comparison:
     def _find_routes(self) -> _Routes:
         whole = self.histories.where(f"whole AND size(movie_ids) >= {self.min_overlap}")
         blocks, limit = Blocks(whole, self.users), Limits.of(whole.sparkSession).tile_partners
-        partners, n_rows, n_blocks = checkpoint_with(
+        partners, n_rows, n_blocks, n_users = checkpoint_with(
             blocks.partners(self.min_overlap, self.miss_rate),
             "count(*)",
             "approx_count_distinct(block, 0.2)",
+            "approx_count_distinct(user_id, 0.2)",
         )
         split = Split(partners, limit, total=n_rows)
-        return _Routes(blocks, partners, split, n_blocks + n_rows / limit)
-
-    def _map_tiles(self, kernel, schema: str, *carried: str) -> DataFrame:
-        """Bring each block's members together with their partners, as movies and ``carried``."""
-        (blocks, partners, split, _), columns = self._routes, ["user_id", "home", "movie_ids"]
-        members = split.replicate(blocks.members.select("block", *columns, *carried))
-        partners = partners.join(blocks.everyone.select(*columns, *carried), "user_id")
+        return _Routes(blocks, partners, split, n_blocks + n_rows / limit, n_rows / max(n_users, 1))
+
+    def _map_tiles(
+        self,
+        kernel: Callable,
+        schema: str,
+        *carried: str,
+        wave: str = "true",
+        floors: DataFrame | None = None,
+    ) -> DataFrame:
+        """Bring members and partners together in the tiles of a wave, as movies and ``carried``."""
+        blocks, partners, split, *_ = self._routes
+        users = blocks.everyone.select("block", "user_id", "home", "movie_ids", *carried)
+        if floors is not None:
+            users = users.join(floors, "user_id", "left")
+        members = split.replicate(users.where("home IS NOT NULL")).where(wave)
+        partners = split.divide(partners, "user_id").where(wave)
         return map_tiles(
             partial(kernel, min_overlap=self.min_overlap),
             schema,
             members=members.selectExpr("*", "part = 0 AS first_copy"),
-            partners=split.divide(partners, "user_id"),
+            partners=partners.join(users.drop("block"), "user_id"),
         )
 
     def _prolific_pairs(self) -> DataFrame:
@@ -218,6 +239,12 @@ def list_entries(lists: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _floors(lists: DataFrame, k: int) -> DataFrame:
+    """(user_id, floor, floor_id): the last similarity and neighbour of each full list."""
+    last = f"similarities[{k - 1}] AS floor", f"neighbour_ids[{k - 1}] AS floor_id"
+    return lists.where(F.size("neighbour_ids") == k).selectExpr("user_id", *last)
+
+
 def _merged(offers: DataFrame, k: int, *apart: str) -> DataFrame:
     """The best ``k`` entries of each user's lists, as one list."""
     lists, keys = ("neighbour_ids", "similarities", "overlaps"), ("user_id", *apart)
