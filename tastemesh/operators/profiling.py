@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.columns import is_finite, pair_count
 from tastemesh.operators.keyed import stack, stack_labelled
-from tastemesh.operators.ratings import PAIR, has_ids, rating_means, usable_ratings
+from tastemesh.operators.ratings import PAIR, has_ids, rated_pairs, rating_means, usable_ratings
 from tastemesh.settings import HIGHEST_RATING, LOWEST_RATING
 
 ACTIVITY_PERCENTILES = (10, 25, 50, 75, 90, 95, 99)
@@ -102,7 +102,7 @@ def activity_quantiles(log: DataFrame, percents: Sequence[int] = ACTIVITY_PERCEN
 
     They come from mergeable sketches, and are off by at most a ten-thousandth of the ids in rank.
     """
-    pairs = usable_ratings(log).select(PAIR).distinct()
+    pairs = rated_pairs(log)
     quantiles = F.percentile_approx("count", [pct / 100 for pct in percents], accuracy=10_000)
     summary = F.count("*").alias("n_ids"), quantiles.alias("quantiles")
     sides = {side: pairs.groupBy(f"{side}_id").count().agg(*summary) for side in ("user", "movie")}

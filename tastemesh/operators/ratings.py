@@ -25,6 +25,11 @@ def usable_ratings(log: DataFrame) -> DataFrame:
     return log.where(has_ids() & is_finite("rating"))
 
 
+def rated_pairs(log: DataFrame) -> DataFrame:
+    """The distinct (user_id, movie_id) with a usable rating. No rating goes beyond the scan."""
+    return usable_ratings(log).select(PAIR).distinct()
+
+
 def dated_current_ratings(log: DataFrame) -> DataFrame:
     """Each pair's latest usable rating with its time. No time is oldest; ties go to the highest."""
     return last_per_key(usable_ratings(log).select(*RATING, "rated_at"), PAIR, ["rated_at"])

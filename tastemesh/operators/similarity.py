@@ -199,6 +199,12 @@ class Comparison:
         )
 
 
+def count_overlaps(pairs: DataFrame, min_overlap: int = MIN_OVERLAP) -> DataFrame:
+    """``Comparison.overlap_counts`` from nothing but stored, distinct (user_id, movie_id)."""
+    unrated = pairs.withColumn("rating", F.lit(None).cast("double"))
+    return Comparison.of(unrated, min_overlap).overlap_counts()
+
+
 def cosine(co_ratings: DataFrame) -> DataFrame:
     """Reduce aligned ratings to (user_a, user_b, similarity, n_shared). A zero norm gives 0."""
     totals = (F.expr(f"sum({sql}) AS {name}") for name, sql in _PRODUCTS.items())

@@ -7,12 +7,17 @@ from tastemesh.operators.graph import connected_groups, degrees, mutual_links
 from tastemesh.operators.histories import means_and_histories
 from tastemesh.operators.neighbours import NeighbourModel
 from tastemesh.operators.profiling import pair_census
-from tastemesh.operators.ratings import swap_roles
-from tastemesh.operators.similarity import Comparison, list_entries, similarity_to_user
+from tastemesh.operators.ratings import rated_pairs, swap_roles
+from tastemesh.operators.similarity import (
+    Comparison,
+    count_overlaps,
+    list_entries,
+    similarity_to_user,
+)
 from tastemesh.operators.titles import attach_titles
 from tastemesh.plans import inputs
 from tastemesh.sources.tables import read_table
-from tastemesh.sources.workspace import scratch_folder
+from tastemesh.sources.workspace import checkpoint, scratch_folder
 
 CLOSE_NEIGHBOURS = 10
 MISS_RATE = 0.05
@@ -30,8 +35,8 @@ def user_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_pair_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of users by how many movies they share, which shows how few can be neighbours."""
-    ratings = inputs.shared_ratings(spark, data_dir)
-    return pair_census(ratings, Comparison.of(ratings).overlap_counts())
+    pairs = checkpoint(rated_pairs(read_table(spark, data_dir, "ratings")))
+    return pair_census(pairs, count_overlaps(pairs))
 
 
 def similarity_to_chosen_user(spark: SparkSession, data_dir: str, user_id: int = 3) -> DataFrame:

@@ -1,5 +1,6 @@
 """The overlap join finds what dense algebra finds, meets each pair once and ships few histories."""
 
+from collections import Counter
 from dataclasses import replace
 from math import comb
 
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from tastemesh.functions.bitmaps import most_shared, places_with_bitmaps
 from tastemesh.operators import postings, signatures
 from tastemesh.operators.prolific_pairs import ProlificPairs
-from tastemesh.operators.similarity import Comparison, list_entries
+from tastemesh.operators.ratings import rated_pairs
+from tastemesh.operators.similarity import Comparison, count_overlaps, list_entries
 from tastemesh.parallel import side_by_side
 from tastemesh.settings import Limits
+from tastemesh.sources.workspace import checkpoint
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.crowds import crowd, ratings_of
 
@@ -165,6 +168,17 @@ def test_the_census_reads_no_rating(spark, configure):
     assert_same_rows(blind.overlap_counts(), comparison.similarities().groupBy("n_shared").count())
 
 
+def test_overlaps_are_counted_from_ids_alone(spark, configure):
+    configure({"spark.tastemesh.history_ratings": 40, "spark.tastemesh.short_history": 16})
+    matrix = mixed_matrix()
+    log = ratings_of(spark, matrix)
+    unusable = log.selectExpr("user_id", "-1 - movie_id", "double('nan')")
+    pairs = checkpoint(rated_pairs(log.union(log).union(unusable)))
+    overlaps = Counter(n_shared for *_, n_shared in eligible_pairs(matrix, set(range(len(matrix)))))
+    assert pairs.columns == ["user_id", "movie_id"]
+    assert dict(rows_of(count_overlaps(pairs))) == overlaps
+
+
 @pytest.mark.parametrize("n_popular, grows", [(60, True), (13, False)])
 def test_signatures_grow_only_where_they_part_a_crowd(spark, monkeypatch, n_popular, grows):
     monkeypatch.setattr(signatures, "TESTS_PER_SIGNATURE", 16)
