@@ -3,10 +3,11 @@
 Terms are the runs of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased.
 The index is cut by document into small segments, so indexing shuffles nothing and the postings of
 a frequent term never meet. Corpus statistics are summed over the segments before any is searched.
+A large index is searched in ``waves`` of its files, each of which must beat the earlier ones' hits.
+The hits that meet for a query therefore grow only with the logarithm of the corpus.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from tastemesh.llm.postings import SEGMENT, OpenSegment, Ranking, invert
 from tastemesh.llm.staging import stored
 from tastemesh.llm.words import blocks, offsets
+from tastemesh.operators.keyed import stack
+from tastemesh.operators.tiles import draw
+from tastemesh.operators.waves import waves
 from tastemesh.sources.tables import arrow_schema
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -73,6 +77,8 @@ class LexicalIndex:
         texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
         segments = texts.mapInArrow(index, SEGMENT).where("n_terms > 0")
         segments = segments.withColumn("number", F.monotonically_increasing_id())
+        # A file's segments share their draw, so that a wave's scan skips all other files.
+        segments = segments.withColumn("draw", F.expr(draw(f"number div {_SEGMENTS_PER_FILE}")))
         self._segments = stored(segments, "lexical-index", _SEGMENTS_PER_FILE)
         self._n_segments, self.n_documents, self.n_terms = self._segments.selectExpr(
             "count(*)", "coalesce(sum(n_documents), 0)", "coalesce(sum(n_terms), 0)"
@@ -99,11 +105,22 @@ class LexicalIndex:
             raise ValueError("k must be positive, k1 not negative, and b from 0 to 100 per cent")
         scoring = _Scoring(self.n_documents, self.n_terms, k1_tenths, b_percent)
         search = partial(_search, scoring=scoring, k=k, schema=arrow_schema(_HITS))
-        tiles = self._tiles(stored(self._weighted_terms(queries), "query-terms"))
+        terms = stored(self._weighted_terms(queries), "query-terms")
+        size = terms.agg(F.sum(F.octet_length("term") + _BYTES_BESIDE_A_TERM)).first()[0]
+        n_blocks = math.ceil((size or 1) / QUERY_BLOCK_BYTES)
         order = F.desc("score"), F.asc_nulls_last("doc_id")
         rank = F.row_number().over(Window.partitionBy("item_id").orderBy(*order)).alias("rank")
-        hits = tiles.mapInArrow(search, _HITS).select("item_id", rank, "doc_id", "score")
-        return hits.where(F.col("rank") <= k)
+
+        def improved(best: DataFrame, wave: str) -> DataFrame:
+            asked = _with_last_hits(terms, best.where(F.col("rank") == k))
+            hits = stack([self._tiles(asked, n_blocks, wave).mapInArrow(search, _HITS), best])
+            return hits.select("item_id", rank, "doc_id", "score").where(F.col("rank") <= k)
+
+        best = queries.sparkSession.createDataFrame([], f"{_HITS}, rank int").limit(0)
+        *earlier, last = waves("draw", self._n_segments / _SEGMENTS_PER_FILE)
+        for wave in earlier:
+            best = stored(improved(best, wave), "best-hits")
+        return improved(best, last)
 
     def _weighted_terms(self, queries: DataFrame) -> DataFrame:
         """(item_id, term, weight) of the terms that can add to a score, repeats folded in."""
@@ -117,23 +134,19 @@ class LexicalIndex:
         weighted = asked.join(dfs, "term").selectExpr("item_id", "term", f"count * {rarity} weight")
         return weighted.where("weight > 0")
 
-    def _tiles(self, terms: DataFrame) -> DataFrame:
-        """Each segment once with every block of ``queries``.
+    def _tiles(self, asked: DataFrame, n_blocks: int, wave: str) -> DataFrame:
+        """Each segment of a wave once with every block of ``queries``.
 
         A few blocks are broadcast. More are joined, each copied to every *lane* of some segments.
         """
-        size = terms.agg(F.sum(F.octet_length("term") + _BYTES_BESIDE_A_TERM)).first()[0]
-        n_blocks = math.ceil((size or 1) / QUERY_BLOCK_BYTES)
         few = n_blocks <= _MOST_BROADCAST_BLOCKS
         n_lanes = 1 if few else math.ceil(self._n_segments / _SEGMENTS_PER_LANE)
         packed = (
-            terms.groupBy("item_id")
-            .agg(F.collect_list(F.struct("term", "weight")).alias("terms"))
-            .groupBy(F.expr(f"int(pmod(xxhash64(item_id), {n_blocks})) AS block"))
-            .agg(F.collect_list(F.struct("item_id", "terms")).alias("queries"))
+            asked.groupBy(F.expr(f"int(pmod(xxhash64(item_id), {n_blocks})) AS block"))
+            .agg(F.collect_list(F.struct("item_id", "terms", "last_hit")).alias("queries"))
             .selectExpr("*", f"explode(sequence(0, {n_lanes - 1})) AS lane")
         )
-        segments = self._segments.selectExpr(
+        segments = self._segments.where(wave).selectExpr(
             "*",
             f"int(pmod(xxhash64(number), {n_lanes})) AS lane",
             f"explode(sequence(0, {n_blocks - 1})) AS block",
@@ -141,18 +154,28 @@ class LexicalIndex:
         return segments.join(packed.hint("broadcast" if few else "merge"), ["block", "lane"])
 
 
+def _with_last_hits(terms: DataFrame, last_hits: DataFrame) -> DataFrame:
+    """(item_id, terms, last_hit): each query, with the hit to beat if its list is full."""
+    terms = terms.selectExpr("item_id", "struct(term, weight) AS term")
+    last_hits = last_hits.selectExpr("item_id", "struct(score, doc_id) AS last_hit")
+    gathered = F.collect_list("term").alias("terms"), F.max("last_hit").alias("last_hit")
+    return stack([terms, last_hits]).groupBy("item_id").agg(*gathered)
+
+
 def _search(
     batches: Iterator[pa.RecordBatch], scoring: _Scoring, k: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """Search a task's tiles. The score to beat carries over from one segment to the next."""
-    rankings = defaultdict(partial(Ranking, k))
+    rankings = {}
     for tile in (row for batch in batches for row in batch.to_struct_array()):
-        item_ids, lists = tile["queries"].values.flatten()
+        item_ids, lists, last_hits = tile["queries"].values.flatten()
         terms, weights = lists.flatten().flatten()
         terms, cuts = terms.dictionary_encode(), offsets(lists.value_lengths().to_numpy())[1:-1]
         segment = OpenSegment(tile, terms.dictionary, scoring.dampers(tile["lengths"].as_py()))
         by_query = (np.split(values.to_numpy(), cuts) for values in (terms.indices, weights))
-        for item_id, *query in zip(item_ids.to_pylist(), *by_query, strict=True):
+        for item_id, last, *query in zip(item_ids.to_pylist(), last_hits, *by_query, strict=True):
+            if item_id not in rankings:
+                rankings[item_id] = Ranking(k, **(last.as_py() or {}))
             segment.search(*query, rankings[item_id])
     hits = [(item_id, *hit) for item_id, ranking in rankings.items() for hit in ranking.entries()]
     if hits:

@@ -57,23 +57,31 @@ def invert(documents: pa.RecordBatch) -> list:
 
 
 class Ranking:
-    """A query's best documents so far. The lower id wins a tie, and a null id loses."""
+    """A query's best documents so far. The lower id wins a tie, and a null id loses.
 
-    def __init__(self, k: int):
-        self.k, self._heap = k, []
+    Given the ``score`` and ``doc_id`` of the last of ``k`` documents found elsewhere, it holds only
+    those that beat that one.
+    """
+
+    def __init__(self, k: int, score: int = 0, doc_id: int | None = None):
+        self.k, self._heap, self._to_beat = k, [], _merit(score, doc_id)
 
     @property
     def is_full(self) -> bool:
-        return len(self._heap) == self.k
+        """Whether ``k`` documents are known, here or elsewhere."""
+        return self._to_beat[0] > 0
 
     @property
     def floor(self) -> int:
         """The least score with which a document can still enter."""
-        return self._heap[0][0] if self.is_full else 1
+        return max(self._to_beat[0], 1)
 
     def offer(self, score: int, doc_id: int | None) -> None:
-        push = heapq.heappushpop if self.is_full else heapq.heappush
-        push(self._heap, (score, -math.inf if doc_id is None else -doc_id))
+        if (merit := _merit(score, doc_id)) > self._to_beat:
+            push = heapq.heappushpop if len(self._heap) == self.k else heapq.heappush
+            push(self._heap, merit)
+            if len(self._heap) == self.k:
+                self._to_beat = self._heap[0]
 
     def entries(self) -> list[tuple[int | None, int]]:
         """(doc_id, score), in no order."""
@@ -176,6 +184,10 @@ class OpenSegment:
                 n_passive = bisect_left(reach, floor)
 
 
+def _merit(score: int, doc_id: int | None) -> tuple[int, float]:
+    return score, -math.inf if doc_id is None else -doc_id
+
+
 def _narrowed(values: np.ndarray) -> bytes:
     return values.astype(np.min_scalar_type(values.max(initial=0))).tobytes()
 

@@ -88,6 +88,33 @@ def test_ties_among_many_copies_go_to_the_lowest_ids(spark):
     assert [row.doc_id for row in found] == sorted(ids[::3])[:10]
 
 
+def test_later_waves_pass_on_only_hits_that_beat_the_earlier_ones(spark, monkeypatch):
+    texts = [(n, corpus.prose(n if n % 3 else 0, 30)) for n in range(1_200)]
+    texts += [(None, texts[0][1]), *texts[:9]]
+    items = [(n or None, corpus.prose(n, 12)) for n in range(8)] + [(8, "nowhere")]
+    index = LexicalIndex(corpus.documents(spark, texts), segment_bytes=400)
+    stack, waves = lexical_search.stack, []
+
+    def recording(tables):
+        if tables[0].columns == ["item_id", "doc_id", "score"]:
+            waves.append([table.collect() for table in tables])
+        return stack(tables)
+
+    monkeypatch.setattr(lexical_search, "stack", recording)
+    found = index.search(items_table(spark, items))
+    assert corpus.rows_of(found) == best_by_brute_force(texts, items)
+    hits, earlier = waves[-1]
+    floors = {hit.item_id: hit.score for hit in earlier if hit.rank == 10}
+    assert len(waves) > 2 and hits and all(hit.score >= floors[hit.item_id] for hit in hits)
+
+
+def test_a_ranking_holds_only_what_beats_the_last_hit_from_elsewhere():
+    ranking = postings.Ranking(3, score=50, doc_id=7)
+    for hit in (49, 1), (50, 7), (50, 8), (50, None), (50, 6), (51, None):
+        ranking.offer(*hit)
+    assert ranking.floor == 50 and set(ranking.entries()) == {(6, 50), (None, 51)}
+
+
 def test_a_term_of_every_document_weighs_nothing(spark):
     texts = [(doc_id, "same") for doc_id in range(600)]
     index = LexicalIndex(corpus.documents(spark, texts))
