@@ -135,6 +135,24 @@ def route(runs: Sequence[Sequence[Passage]]) -> list[int]:
     return taken
 
 
+def chained(runs: Sequence[Sequence[Passage]]) -> list[tuple[Passage, tuple[int, ...]]]:
+    """The best passages through consecutive runs, each with the passage that it takes in each run.
+
+    As in a single run, the least audit of those with one entry comes first. The result can
+    therefore be chained or routed like a run's own passages.
+    """
+    best = {(passage.entry, passage.entry): (0, (), 0) for passage in runs[0]}
+    for run in runs:
+        before, best = best, {}
+        for (entry, state), (cost, choices, n_turns) in before.items():
+            for number, passage in enumerate(run):
+                if passage.entry == state:
+                    offer = cost + passage.cost, (*choices, number), n_turns + passage.n_turns
+                    best[entry, passage.exit] = min(offer, best.get((entry, passage.exit), offer))
+    in_order = sorted((choices, *ends, cost, n) for ends, (cost, choices, n) in best.items())
+    return [(Passage(*passage), choices) for choices, *passage in in_order]
+
+
 def _offer(best: dict, state: str, cost: int, trail: Trail, edit: str) -> None:
     cost += COSTS[edit]
     if state not in best or cost < best[state][0]:

@@ -1,8 +1,8 @@
 """Repairing conversations into an optional system turn and then pairs of user and assistant turns.
 
 Turns are sorted without their texts and cut into runs of bounded length. Each run is solved for
-every state in which it can be entered, and only those few costs meet by conversation. One
-conversation may therefore hold any share of all turns.
+every state in which it can be entered, and only those few costs meet by conversation, in a tree if
+there are many. One conversation may therefore hold any share of all turns.
 """
 
 import hashlib
@@ -23,11 +23,16 @@ from tastemesh.llm.words import offsets, utf8_bytes
 from tastemesh.sources.tables import arrow_schema
 
 RUN_TURNS = 2_048
+CHAIN_RUNS = 256
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _OPENING_CHARACTERS = 64
 _DIGESTS_PER_BATCH = 10_000
 _PASSAGES = "array<struct<entry string, exit string, cost long, n_turns long, audit string>>"
+_CHAINS = (
+    "array<struct<entry string, exit string, cost long, n_turns long, "
+    "choices array<int>, starts array<long>>>"
+)
 _LEGS = "array<struct<choice int, start long, total long, ending string>>"
 _STEPS = "conv_id long, total long, position long, seq long, edit byte"
 
@@ -53,7 +58,7 @@ class ConversationRepair:
         self._rows = rows.withColumn("digest", F.unhex(F.sha2(content, 256)))
         self._ordered = stored(_in_order(self._rows), "turn-order")
         runs = stored(_solved_runs(_with_duplicates(self._ordered), run_turns), "turn-runs")
-        self._runs = stored(_routed(runs), "turn-edits")
+        self._runs = stored(_routed(runs, run_turns), "turn-edits")
 
     def report(self) -> DataFrame:
         """One row for each conversation, with its faults and the edits that mend them.
@@ -187,6 +192,16 @@ def _legs(runs: list[list[dict]]) -> list[tuple]:
     return list(zip(choices, starts, [end + len(endings[-1])] * len(runs), endings, strict=True))
 
 
+def _chains(runs: list[list[dict]]) -> list[tuple]:
+    """The ``_CHAINS`` through some consecutive runs, given their passages."""
+    options, chains = [[Passage(**passage) for passage in run] for run in runs], []
+    for whole, choices in audit_trails.chained(options):
+        n_turns = [run[choice].n_turns for run, choice in zip(options, choices, strict=True)]
+        starts = list(accumulate(n_turns[:-1], initial=0))
+        chains.append((whole.entry, whole.exit, whole.cost, whole.n_turns, choices, starts))
+    return chains
+
+
 def _once_for_each(shape: Column, function: Callable, result: str) -> Column:
     """A function of a struct's fields, called once for each distinct struct of a batch.
 
@@ -203,21 +218,47 @@ def _once_for_each(shape: Column, function: Callable, result: str) -> Column:
     return apply(F.to_json(shape))
 
 
-def _routed(runs: DataFrame) -> DataFrame:
-    """Runs with their part of the best audit, and their ``start`` among the ``total`` turns."""
-    costs = F.transform("passages", lambda passage: passage.dropFields("audit")).alias("passages")
-    in_order = F.sort_array(F.collect_list(F.struct("first_seq", costs))).alias("runs")
-    legs = _once_for_each(F.expr("struct(runs.passages AS runs)"), _legs, _LEGS).alias("legs")
-    chosen = (
-        runs.groupBy("conv_id")
-        .agg(in_order)
-        .select("runs.first_seq", legs)
-        .selectExpr("inline_outer(arrays_zip(first_seq, legs)) AS (first_seq, leg)")
-        .select("first_seq", "leg.*")
+def _chosen(runs: DataFrame, run_turns: int) -> DataFrame:
+    """Each run's ``first_seq`` with the fields of its leg of the best route.
+
+    While a conversation has more than ``CHAIN_RUNS`` runs, so many at a time are chained into a
+    longer one. The choice that is made for a chain then decides those of its runs.
+    """
+    costs = F.transform("passages", lambda p: p.dropFields("audit", "choices", "starts"))
+    in_order = F.sort_array(F.collect_list(F.struct("first_seq", costs.alias("passages"))))
+    shape = F.expr("struct(runs.passages AS runs)")
+    if runs.groupBy("conv_id").count().where(F.col("count") > CHAIN_RUNS).isEmpty():
+        return (
+            runs.groupBy("conv_id")
+            .agg(in_order.alias("runs"))
+            .select("runs.first_seq", _once_for_each(shape, _legs, _LEGS).alias("legs"))
+            .selectExpr("inline_outer(arrays_zip(first_seq, legs)) AS (first_seq, leg)")
+            .select("first_seq", "leg.*")
+        )
+    chain_turns = run_turns * CHAIN_RUNS
+    chains = runs.groupBy("conv_id", F.expr(f"first_seq div {chain_turns} AS stretch"))
+    chains = chains.agg(F.min("first_seq").alias("first_seq"), in_order.alias("runs"))
+    chains = chains.withColumn("passages", _once_for_each(shape, _chains, _CHAINS))
+    chains = stored(chains, "turn-chains")
+    return (
+        chains.join(_chosen(chains, chain_turns), "first_seq")
+        .selectExpr(
+            "runs.first_seq AS run_seqs",
+            "passages[choice].choices AS choices",
+            "transform(passages[choice].starts, offset -> start + offset) AS starts",
+            "array_append(array_repeat('', size(runs) - 1), ending) AS endings",
+            "total",
+        )
+        .selectExpr("inline(arrays_zip(run_seqs, choices, starts, endings))", "total")
+        .toDF("first_seq", "choice", "start", "ending", "total")
     )
+
+
+def _routed(runs: DataFrame, run_turns: int) -> DataFrame:
+    """Runs with their part of the best audit, and their ``start`` among the ``total`` turns."""
     insertions = f"{audit_trails.COSTS['I']} * length(ending)"
     return (
-        runs.join(chosen, "first_seq")
+        runs.join(_chosen(runs, run_turns), "first_seq")
         .withColumn("audit", F.expr("concat(passages[choice].audit, ending)"))
         .withColumn("cost", F.expr(f"passages[choice].cost + {insertions}"))
         .drop("passages", "choice", "ending")

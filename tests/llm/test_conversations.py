@@ -9,8 +9,8 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tastemesh.llm import audit_trails
-from tastemesh.llm.audit_trails import ENDINGS, FOLLOWERS, Trail, passages, route
+from tastemesh.llm import audit_trails, conversations
+from tastemesh.llm.audit_trails import ENDINGS, FOLLOWERS, Trail, chained, passages, route
 from tastemesh.llm.conversations import ConversationRepair, transcript_digests
 from tests.llm import corpus, repairs
 
@@ -102,8 +102,33 @@ def test_audits_worked_out_by_hand(initials, faults, expected):
     assert audit_in_runs(initials, faults, 2) == expected
 
 
-@pytest.mark.parametrize("run_turns", [7, 2_048])
-def test_odd_and_long_conversations_are_repaired_as_in_plain_python(spark, run_turns):
+@pytest.mark.parametrize("n_runs", [1, 2, 5])
+def test_a_chain_of_runs_has_the_passages_of_one_long_run(n_runs):
+    rng, cuts = random.Random(n_runs), [slice(3 * no, 3 * no + 3) for no in range(n_runs)]
+    for _ in range(200):
+        initials, faults = ("".join(rng.choices(own, k=3 * n_runs)) for own in ("sua?", "---tbd"))
+        runs = [[p for s in FOLLOWERS for p in passages(initials[c], faults[c], s)] for c in cuts]
+        chains = [
+            whole._replace(audit="".join(run[choice].audit for run, choice in zip(runs, choices)))
+            for whole, choices in chained(runs)
+        ]
+        for entry in FOLLOWERS:
+            assert [p for p in chains if p.entry == entry] == passages(initials, faults, entry)
+
+
+@pytest.mark.parametrize("run_turns, chain_runs", [(7, 256), (7, 5), (2_048, 256)])
+def test_odd_and_long_conversations_are_repaired_as_in_plain_python(
+    spark, monkeypatch, run_turns, chain_runs
+):
+    legs = conversations._legs
+
+    def bounded(runs):
+        if len(runs) > chain_runs:
+            raise ValueError(f"{len(runs)} runs met in one row")
+        return legs(runs)
+
+    monkeypatch.setattr(conversations, "CHAIN_RUNS", chain_runs)
+    monkeypatch.setattr(conversations, "_legs", bounded)
     repair = ConversationRepair(turns_table(spark, ROWS), run_turns)
     reports, turns, digests = [], [], []
     for conv_id, rows in repairs.by_conversation(ROWS).items():
