@@ -4,6 +4,8 @@ Users are dealt into *blocks* of people with like tastes. Blocks have an order,
 to the earlier of its two, so that it is compared once. A block's *partners* are the users of later
 blocks who pass a test against at least one of its members. The test follows the histories' sizes
 (Deng, Tao and Li, 2018): ``signatures`` for two short ones, and ``postings`` if either is long.
+A close-knit block of short histories would repeat its tests many times over, so it too counts
+postings.
 
 Long histories have the first blocks, so that of an unequal pair it is the short one that travels.
 """
@@ -11,18 +13,20 @@ Long histories have the first blocks, so that of an unequal pair it is the short
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastemesh.operators.histories import with_chosen
-from tastemesh.operators.keyed import stack
-from tastemesh.operators.postings import posting_partners
+from tastemesh.operators.keyed import checkpoint_for_lookups, lookup, stack
+from tastemesh.operators.postings import TESTS_PER_POSTING, close_knit_blocks, posting_partners
 from tastemesh.operators.signatures import signature_partners
 from tastemesh.operators.tiles import Split
 from tastemesh.parallel import side_by_side
 from tastemesh.settings import Limits
-from tastemesh.sources.workspace import checkpoint
+from tastemesh.sources.workspace import checkpoint_with
 
 # The block of those who were not chosen. Long histories have negative ones, and short ones between.
 _LAST_BLOCK = 2**62
+_CHOSEN = f"block < {_LAST_BLOCK}"
 
 
 class Blocks:
@@ -54,13 +58,31 @@ class Blocks:
         Args:
             miss_rate: the highest chance that a pair of two short histories is overlooked.
         """
-        everyone = checkpoint(self.everyone.select("block", "user_id", "movie_ids", "audiences"))
-        chosen, short = f"block < {_LAST_BLOCK}", everyone.where(self._is_short)
-        # A short history counts postings only to find long ones that were not chosen.
-        counting = "block < 0" if self._all_chosen else chosen
+        everyone = self._with_methods(min_overlap)
+        short = everyone.where(self._is_short)
+        # Those who sign count postings only to find long histories that were not chosen.
+        counting = "NOT signs" if self._all_chosen else _CHOSEN
         found = side_by_side(
             short.sparkSession,
-            partial(signature_partners, short, chosen, min_overlap, miss_rate),
-            partial(posting_partners, everyone, counting, self._is_short, min_overlap),
+            partial(signature_partners, short, f"signs AND {_CHOSEN}", min_overlap, miss_rate),
+            partial(posting_partners, everyone, counting, "signs", min_overlap),
         )
         return stack(found).distinct()
+
+    def _with_methods(self, min_overlap: int) -> DataFrame:
+        """Everyone's movies, checkpointed, and whether their block ``signs`` to seek partners.
+
+        The blocks' costs are not compared if the tests cost no more than posting each rating once.
+        """
+        signed = f"slice(audiences, 1, size(audiences) - {min_overlap - 1})"
+        everyone, n_tests, n_ratings = checkpoint_with(
+            self.everyone.select("block", "user_id", "movie_ids", "audiences"),
+            f"sum(if({self._is_short}, aggregate({signed}, 0D, (sum, next) -> sum + next), 0))",
+            "sum(size(movie_ids))",
+        )
+        if not n_ratings or n_tests <= TESTS_PER_POSTING * n_ratings:
+            return everyone.withColumn("signs", F.expr(self._is_short))
+        close = close_knit_blocks(everyone.where(f"{self._is_short} AND {_CHOSEN}"), min_overlap)
+        close = checkpoint_for_lookups(close.withColumn("signs", F.lit(False)))
+        signs = F.coalesce("signs", F.expr(self._is_short))
+        return lookup(everyone, close, "block", "left").withColumn("signs", signs)

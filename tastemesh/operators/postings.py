@@ -21,6 +21,9 @@ from tastemesh.parallel import side_by_side
 from tastemesh.settings import Limits
 from tastemesh.sources.workspace import checkpoint_with
 
+# Sending one posting to a block takes about as long as this many tests of a pair by signature.
+TESTS_PER_POSTING = 32
+
 
 def posting_partners(
     histories: DataFrame, seeking: str, is_short: str, min_overlap: int
@@ -53,6 +56,25 @@ def posting_partners(
     )
 
 
+def close_knit_blocks(histories: DataFrame, min_overlap: int) -> DataFrame:
+    """Each ``block`` of short histories for which postings cost less than signatures would.
+
+    By signature, a movie's raters are tested once for each member who starts one with it. As
+    postings they come only once, which pays where the members rate mostly the same movies.
+    """
+    sized = histories.withColumn("n_signatures", F.size("movie_ids") - (min_overlap - 1))
+    posted = _without_hits(sized, min_overlap, Limits.of(histories.sparkSession))
+    return (
+        posted.selectExpr("*", "posexplode(movie_ids) AS (place, movie_id)")
+        .groupBy("block", "movie_id", F.expr("audiences[place] AS audience"))
+        .agg(F.expr("count_if(place < n_signatures) AS n_testing"))
+        .groupBy("block")
+        .agg(F.expr(f"sum(audience * (n_testing - {TESTS_PER_POSTING})) AS saving"))
+        .where("saving > 0")
+        .select("block")
+    )
+
+
 def _without_hits(histories: DataFrame, min_overlap: int, limits: Limits) -> DataFrame:
     """Histories less their ``n_hits`` last movies: fewer than the overlap, and far more popular."""
     bar = f"greatest(2 * element_at(audiences, -{min_overlap}), {limits.tile_partners})"

@@ -33,10 +33,11 @@ def signature_partners(
         miss_rate: the highest chance that any one pair is overlooked.
     """
     more = min_overlap - 1
-    places = places_with_bitmaps(_with_draws(histories, min_overlap, miss_rate)).selectExpr(
-        "block", "user_id", "needs", "rate", "movie_ids", "after", "movie_id AS signature", *BITMAP
-    )
-    (single, *longer), most_raters = grow_signatures(places.where(f"after >= {more}"), more)
+    user = "block", "user_id", f"{seeking} AS seeks", "needs", "rate", "movie_ids"
+    places = places_with_bitmaps(_with_draws(histories, min_overlap, miss_rate))
+    places = places.selectExpr(*user, "after", "movie_id AS signature", *BITMAP)
+    firsts = places.where(f"after >= {more}")
+    (single, *longer), most_raters = grow_signatures(firsts, more, "seeks")
     seekers = raters = stack([single, *longer])
     if miss_rate:
         drawn = f"pmod(xxhash64(user_id, signature), {2**30}) < rate * {2**30}"
@@ -46,7 +47,7 @@ def signature_partners(
 
     limit = Limits.of(histories.sparkSession).tile_partners
     crowds = Split(raters, limit, total=most_raters, key="signature")
-    a = crowds.across(seekers.where(seeking), "user_id").alias("a")
+    a = crowds.across(seekers.where("seeks"), "user_id").alias("a")
     b = crowds.down(raters, "user_id").alias("b")
     met = a.join(b.hint("merge"), ["signature", "part", "lane"]).where("a.block < b.block")
     return met.where(most_shared("a", "b") >= F.col("a.needs")).select("a.block", "b.user_id")
@@ -70,15 +71,17 @@ def _with_draws(histories: DataFrame, min_overlap: int, miss_rate: float) -> Dat
     return planned.selectExpr(*histories.columns, "needs", f"{rates}[needs] AS rate")
 
 
-def grow_signatures(rows: DataFrame, more: int) -> tuple[list[DataFrame], float]:
+def grow_signatures(
+    rows: DataFrame, more: int, seeking: str = "true"
+) -> tuple[list[DataFrame], float]:
     """The signatures of each length, and a number of users that none of them exceeds.
 
     A signature is replaced by longer ones where that saves work. The saving is measured, since
-    users with nearly the same movies stay together at any length.
+    users with nearly the same movies stay together at any length. Only ``seeking`` rows test others.
     """
-    settled, largest = [], []
+    settled, largest, n_tests = [], [], f"double(count(*)) * count_if({seeking})"
     for missing in range(more, 0, -1):
-        budget = f"pow(count(*), 2) - {TESTS_PER_SIGNATURE} * sum(after - {missing - 1}) AS budget"
+        budget = f"{n_tests} - {TESTS_PER_SIGNATURE} * sum(after - {missing - 1}) AS budget"
         groups = rows.groupBy("signature").agg(F.expr(budget), F.expr("count(*) AS n"))
         groups, n_crowds, most = checkpoint_with(groups, "count_if(budget > 0)", "max(n)")
         largest.append(most or 0)
@@ -86,15 +89,16 @@ def grow_signatures(rows: DataFrame, more: int) -> tuple[list[DataFrame], float]
             break
         crowds = groups.where("budget > 0").drop("n")
         longer = _lengthened(lookup(rows, broadcast_if_few(crowds, n_crowds), "signature"), missing)
-        sizes = checkpoint(longer.groupBy("shorter", "budget", "signature").count())
-        tests = sizes.groupBy("shorter", "budget").agg(F.expr("sum(pow(count, 2)) AS n_tests"))
+        sizes = longer.groupBy("shorter", "budget", "signature")
+        sizes = checkpoint(sizes.agg(F.expr("count(*) AS n"), F.expr(f"{n_tests} AS n_tests")))
+        tests = sizes.groupBy("shorter", "budget").agg(F.sum("n_tests").alias("n_tests"))
         replaced = tests.where("n_tests < budget").select("shorter")
         replaced, n_replaced = checkpoint_with(replaced, "count(*)")
         if not n_replaced:
             break
         replaced = broadcast_if_few(replaced, n_replaced)
         settled.append(lookup(rows, replaced.toDF("signature"), "signature", "left_anti"))
-        shared = lookup(sizes.where("count > 1"), replaced, "shorter").select("signature")
+        shared = lookup(sizes.where("n > 1"), replaced, "shorter").select("signature")
         rows = checkpoint(lookup(longer, shared, "signature", "left_semi").select(rows.columns))
     return [*settled, rows], max(largest, default=math.inf)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.bitmaps import most_shared, places_with_bitmaps
 from tastemesh.operators import postings, signatures
+from tastemesh.operators.partners import Blocks
 from tastemesh.operators.prolific_pairs import ProlificPairs
 from tastemesh.operators.ratings import rated_pairs
 from tastemesh.operators.similarity import Comparison, count_overlaps, list_entries
@@ -94,6 +95,25 @@ def test_a_crowd_ships_little_beyond_the_histories_of_eligible_pairs(spark, tile
         assert tile_sizes["pairs"] < 0.01 * comb(n_users, 2)
 
 
+@pytest.mark.parametrize("every", [1, 2])
+def test_a_close_knit_audience_counts_postings_and_a_scattered_one_signs(spark, every):
+    rng, n_close = np.random.default_rng(7), 400
+    close = rng.random((n_close, 400)) < np.where(np.arange(400) < 36, 0.7, 0)
+    scattered = rng.random((300, 400)) < np.where(np.arange(400) < 36, 0.25, 0.04)
+    matrix = np.where(np.vstack([close, scattered]), rng.integers(1, 6, (700, 400)), np.nan)
+    users = spark.range(0, 700, every).toDF("user_id") if every > 1 else None
+    histories = Comparison.of(ratings_of(spark, matrix)).histories
+    circles = F.expr(f"if(user_id < {n_close}, 0, user_id div 50)")
+    histories = histories.withColumn("circle", circles)
+
+    methods = Blocks(histories, users)._with_methods(10)
+    methods = methods.where(f"size(movie_ids) <= {Limits.short_history} AND user_id % {every} = 0")
+    assert all(row.signs == (row.user_id >= n_close) for row in methods.collect())
+    pairs = eligible_pairs(matrix, set(range(0, 700, every)))
+    assert any(a < n_close <= b for a, b, *_ in pairs)
+    assert_same_rows(Comparison(histories, users=users).similarities(), pairs)
+
+
 def test_chance_meetings_of_long_histories_ship_nothing(spark, tile_sizes):
     ratings, chosen = crowd(spark, 1_500, 6_000, range(60, 80))
     overlaps = np.triu(chosen.astype(np.float32) @ chosen.T, 1)
