@@ -77,7 +77,7 @@ def grow_signatures(
     """The signatures of each length, and a number of users that none of them exceeds.
 
     A signature is replaced by longer ones where that saves work. The saving is measured, since
-    users with nearly the same movies stay together at any length. Only ``seeking`` rows test others.
+    users with nearly the same movies stay together at any length. Only ``seeking`` rows run tests.
     """
     settled, largest, n_tests = [], [], f"double(count(*)) * count_if({seeking})"
     for missing in range(more, 0, -1):
