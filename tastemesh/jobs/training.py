@@ -54,7 +54,8 @@ def train_resumably(
     run_no = curve[-1].run_no + 1 if curve else 1
     last = iterations if stop_after is None else min(stop_after, iterations)
 
-    for iteration, fit in zip(range(len(curve) + 1, last + 1), alternate(ratings, loss, start)):
+    fits = alternate(ratings, loss, start, keep=1)
+    for iteration, fit in zip(range(len(curve) + 1, last + 1), fits):
         curve.append((iteration, run_no, fit.error.rmse, fit.error.objective))
         tables = {"user_factors": fit.users(), "movie_factors": fit.movies()}
         tables["curve"] = small_table(spark, curve, _CURVE)
@@ -85,7 +86,7 @@ def train_with_curve(
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     errors = []
-    for fit in islice(alternate(ratings, loss), iterations):
+    for fit in islice(alternate(ratings, loss, keep=1), iterations):
         errors.append(fit.error.rmse)
     mean = None if None in errors else fmean(errors)
     rows = [(iteration, rmse, mean) for iteration, rmse in enumerate(errors, 1)]
@@ -104,7 +105,7 @@ def train_until_converged(
     Returns the last fit, and the curve (iteration, rmse, converged).
     """
     curve, previous = [], None
-    for iteration, fit in enumerate(islice(alternate(ratings, loss), max_iterations), 1):
+    for iteration, fit in enumerate(islice(alternate(ratings, loss, keep=1), max_iterations), 1):
         rmse = fit.error.rmse
         converged = previous is not None and abs(rmse - previous) < tolerance
         curve.append((iteration, rmse, converged))

@@ -42,7 +42,10 @@ class Fit:
 
 
 def alternate(
-    ratings: DataFrame, loss: Loss = AllCells(), start: Start = random_vectors
+    ratings: DataFrame,
+    loss: Loss = AllCells(),
+    start: Start = random_vectors,
+    keep: int | None = None,
 ) -> Iterator[Fit]:
     """Yield the fit after each iteration, for as long as the caller asks.
 
@@ -51,8 +54,10 @@ def alternate(
             so a user or movie without ratings needs an explicit zero to count.
         start: gives every id of a table of ``movie_id`` its first vector of some rank. Users need
             none, since they are fitted first.
+        keep: only the tables of so many newest fits stay readable, so that the disk in use does not
+            grow with the iterations. By default, all do.
     """
-    return (fit for (fit,) in _alternate_many(ratings, [loss], start))
+    return (fit for (fit,) in _alternate_many(ratings, [loss], start, keep))
 
 
 def factorise(
@@ -74,11 +79,11 @@ def factorise_many(
     """One fit for each loss. They share their passes over the ratings."""
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    return next(islice(_alternate_many(ratings, losses, start), iterations - 1, None))
+    return next(islice(_alternate_many(ratings, losses, start, keep=1), iterations - 1, None))
 
 
 def _alternate_many(
-    ratings: DataFrame, losses: Sequence[Loss], start: Start
+    ratings: DataFrame, losses: Sequence[Loss], start: Start, keep: int | None
 ) -> Iterator[Sequence[Fit]]:
     def start_all(ids: DataFrame) -> DataFrame:
         names = [f"model_{number}" for number in range(len(losses))]
@@ -89,7 +94,7 @@ def _alternate_many(
     blocks = RatingBlocks(ratings, start_all, losses)
     ends = pairwise(accumulate((loss.rank for loss in losses), initial=0))
     models = [(loss, slice(*own)) for loss, own in zip(losses, ends)]
-    for sweep in blocks.sweeps():
+    for sweep in blocks.sweeps(keep):
         fits = []
         for loss, own in models:
             tables = (partial(sweep.vectors, side, own) for side in (USERS, MOVIES))

@@ -31,7 +31,7 @@ def recommend_with_reasons(
     if iterations < 2:
         raise ValueError("at least two iterations are needed")
     # The last users were fitted to the movies of the iteration before.
-    before, fit = islice(alternate(ratings, loss), iterations - 2, iterations)
+    before, fit = islice(alternate(ratings, loss, keep=2), iterations - 2, iterations)
     movie_pulls = pulls(before.movies(), loss, before.movie_gram)
     movie_pulls = broadcast_if_few(movie_pulls, before.movie_gram.n_vectors)
     lists = top_movies(fit.users(), fit.movies(), ratings, n)

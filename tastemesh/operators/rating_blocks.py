@@ -7,6 +7,7 @@ added up once, in a tree, and only that sum leaves the executors.
 """
 
 import math
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -38,7 +39,7 @@ from tastemesh.operators.reduction import FAN_IN, root_sum, tree_sum
 from tastemesh.parallel import side_by_side
 from tastemesh.settings import Limits
 from tastemesh.sources.buckets import bucketed, evenly_spread_keys
-from tastemesh.sources.workspace import checkpoint_with
+from tastemesh.sources.workspace import checkpoint_with, release
 
 _FEWEST_TASK_TERMS = 900_000
 
@@ -89,14 +90,26 @@ class RatingBlocks:
         self._models = Models(losses, n_ids)
         self.cells = _store_cells(ratings, self.grid, counts)
         self._start = start(counts[MOVIES].select("movie_id"))
+        self._stored: list[DataFrame] = []
 
-    def sweeps(self) -> Iterator[Sweep]:
-        """One checkpointed iteration after another."""
+    def sweeps(self, keep: int | None = None) -> Iterator[Sweep]:
+        """One checkpointed iteration after another. All, or the ``keep`` newest, stay readable."""
+        if keep is not None and keep < 1:
+            raise ValueError("at least the newest iteration must be kept")
+        held, self._stored = deque(), []
         from_movies, grams = self._settle(self._opening())
         while True:
             from_users, to_movies, user_grams = self._refit_users(from_movies, grams)
+            (vectors, *halfway), self._stored = self._stored, []
             solve = partial(self._models.solve, side=MOVIES, grams=user_grams)
             from_movies, grams = self._settle(self._at_solvers(to_movies, MOVIES, solve))
+            # Where users are solved in place, only the movies' sums were stored halfway.
+            spent, needed = (halfway, []) if self.grid.users_in_place else ([], halfway)
+            held.append([vectors, *needed])
+            if keep is not None and len(held) > keep:
+                spent = spent + held.popleft()
+            for letters in spent:
+                release(letters)
             both = map(Gram, user_grams + grams, self._models.n_ids)
             yield Sweep((from_users, partial(from_movies.select, "*")), tuple(both))
 
@@ -155,6 +168,7 @@ class RatingBlocks:
         n_places, zeros = max(map(self.grid.n_solvers, (USERS, MOVIES))), self._models.no_grams
         at_hand = f"collect_list(if(to = {GRAMS} AND sender < {FAN_IN}, (sender, share), NULL))"
         letters, shares = checkpoint_with(letters, at_hand)
+        self._stored.append(letters)
         if n_places <= FAN_IN:
             total = root_sum(shares)
         else:

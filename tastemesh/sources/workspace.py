@@ -42,10 +42,16 @@ def passing_folder(spark: SparkSession, name: str) -> Iterator[str]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once, keep them in the shared folder and cut their lineage."""
+    """Compute rows once, keep them in the shared folder and cut their lineage.
+
+    The shuffle files that led to them are freed at once, not at some later garbage collection.
+    """
     shared_folder(rows.sparkSession)
     # Fresh aliases keep a later join with the rows' own ancestors from looking like a self-join.
-    return rows.toDF(*rows.columns).checkpoint()
+    fresh = rows.toDF(*rows.columns)
+    stored = fresh.checkpoint()
+    fresh._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
 
 
 def checkpoint_with(rows: DataFrame, *aggregates: str) -> tuple:
@@ -53,3 +59,10 @@ def checkpoint_with(rows: DataFrame, *aggregates: str) -> tuple:
     observation = Observation()
     figures = (F.expr(sql).alias(f"figure_{number}") for number, sql in enumerate(aggregates))
     return checkpoint(rows.observe(observation, *figures)), *observation.get.values()
+
+
+def release(stored: DataFrame) -> None:
+    """Free the files that ``checkpoint`` has written for a table which will not be read again."""
+    spark, rdd = stored.sparkSession, stored._jdf.queryExecution().logical().rdd()
+    path = spark._jvm.org.apache.hadoop.fs.Path(rdd.getCheckpointFile().get())
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
