@@ -4,6 +4,9 @@ Users are hashed into the rows of a grid and movies into its columns; both are c
 Each stripe has its own solvers, as many as keep their sums in memory, and a cell deals only with
 those of its row and of its column. With B cells in a square, an id therefore goes to the root of B
 places and not to all B.
+
+Where users form communities, a single column does better: each row holds whole communities, and a
+movie goes only to the few rows in which it was rated, however many there are.
 """
 
 import math
@@ -28,6 +31,8 @@ class Grid(NamedTuple):
         most_ratings: the ratings of the busiest id.
         solver_rows: the rows of sums that one solver can hold.
         n_cores: solvers are made smaller than that to keep so many cores busy.
+        cell_movies: the mean number of movies in a cell, if the rows hold communities. Each rating
+            then names its user's row in a column ``stripe``.
     """
 
     n_stripes: tuple[int, int]
@@ -36,13 +41,19 @@ class Grid(NamedTuple):
     cell_ratings: int
     solver_rows: int
     n_cores: int = 1
+    cell_movies: int | None = None
 
     @classmethod
     def cheapest(cls, n_cells: int, *sizes) -> "Grid":
         """Of the shapes with about so many cells, the one with the least traffic."""
         widths = (2**power for power in range(n_cells.bit_length()))
         grids = (cls((math.ceil(n_cells / width), width), *sizes) for width in widths)
-        return min(grids, key=lambda grid: grid.n_rows + _ROWS_PER_LETTER * grid.n_letters)
+        return min(grids, key=lambda grid: grid.traffic)
+
+    @property
+    def traffic(self) -> int:
+        """The cost of an iteration's letters, in rows."""
+        return self.n_rows + _ROWS_PER_LETTER * self.n_letters
 
     @property
     def n_cells(self) -> int:
@@ -73,13 +84,18 @@ class Grid(NamedTuple):
 
     def solver(self, side: int) -> Column:
         """The solver of a row's user or movie."""
+        if side == USERS and self.cell_movies:
+            turn = f"pmod(xxhash64(user_id), {self._solvers_per_stripe(USERS)})"
+            return F.expr(f"int(stripe + {self.n_stripes[USERS]} * {turn})")
         return F.expr(f"int(pmod(xxhash64({PAIR[side]}), {self.n_solvers(side)}))")
 
     def cell(self, hot_ids: Sequence[list[int]]) -> Column:
         """The number of a rating's cell. A hot id's ratings are scattered over all stripes."""
+        of_user = F.col("stripe") if self.cell_movies else F.xxhash64("user_id")
+        usual = of_user, F.xxhash64("movie_id")
         row, column = (
-            F.pmod(F.when(F.col(key).isin(hot), F.xxhash64(*PAIR)).otherwise(F.xxhash64(key)), n)
-            for key, hot, n in zip(PAIR, hot_ids, self.n_stripes, strict=True)
+            F.pmod(F.when(F.col(key).isin(hot), F.xxhash64(*PAIR)).otherwise(place), n)
+            for key, hot, place, n in zip(PAIR, hot_ids, usual, self.n_stripes, strict=True)
         )
         return (row * self.n_stripes[MOVIES] + column).cast("int")
 
@@ -88,6 +104,8 @@ class Grid(NamedTuple):
         return (MOVIES,) if self.users_in_place else (USERS, MOVIES)
 
     def _ids_per_cell(self, side: int) -> int:
+        if side == MOVIES and self.cell_movies:
+            return self.cell_movies
         return min(self.n_ids[side] // self.n_stripes[side] + 1, self.cell_ratings)
 
     def _solvers_per_stripe(self, side: int) -> int:

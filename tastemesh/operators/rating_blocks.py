@@ -32,7 +32,9 @@ from tastemesh.functions.letters import (
     to_solvers,
     write_letters,
 )
+from tastemesh.operators.communities import community_stripes
 from tastemesh.operators.grid import Grid
+from tastemesh.operators.keyed import broadcast_if_few, lookup
 from tastemesh.operators.losses import Gram, Loss
 from tastemesh.operators.ratings import PAIR, RATING
 from tastemesh.operators.reduction import FAN_IN, root_sum, tree_sum
@@ -43,6 +45,10 @@ from tastemesh.sources.workspace import checkpoint_with, release
 
 _FEWEST_TASK_TERMS = 900_000
 
+# Seeking communities takes a few passes over the ratings. It is tried only if an iteration would
+# otherwise move more than this many rows for each rating, and for each movie.
+_ROWS_PER_RATING, _ROWS_PER_MOVIE = 0.25, 8
+
 
 class Sweep(NamedTuple):
     """An iteration: for users and for movies, what builds the letters of solvers, and the Gram."""
@@ -88,7 +94,13 @@ class RatingBlocks:
 
         self.grid = Grid.cheapest(n_cells, n_ids, most_ratings, size, solver_rows, n_cores)
         self._models = Models(losses, n_ids)
-        self.cells = _store_cells(ratings, self.grid, counts)
+        bearable = max(_ROWS_PER_RATING * n_ratings, _ROWS_PER_MOVIE * n_ids[MOVIES], size)
+        if self.grid.n_rows > bearable:
+            self.grid, striped = _by_community(ratings, self.grid, counts, n_ratings)
+            self.cells = _store_cells(striped, self.grid, counts)
+            release(striped)
+        else:
+            self.cells = _store_cells(ratings, self.grid, counts)
         self._start = start(counts[MOVIES].select("movie_id"))
         self._stored: list[DataFrame] = []
 
@@ -184,6 +196,22 @@ def _count_ratings(ratings: DataFrame, key: str) -> tuple:
     return checkpoint_with(counts, "count(*)", *totals)
 
 
+def _by_community(
+    ratings: DataFrame, hashed: Grid, counts: Sequence[DataFrame], n_ratings: int
+) -> tuple[Grid, DataFrame]:
+    """A grid of communities if it saves much, else the given one; and ratings with a ``stripe``."""
+    n_cells = hashed.n_cells
+    stripes = community_stripes(ratings, *counts, n_cells, n_ratings)
+    striped, n_copies, n_by_chance = checkpoint_with(
+        lookup(ratings.select(RATING), broadcast_if_few(stripes, hashed.n_ids[USERS]), "user_id"),
+        "approx_count_distinct(xxhash64(movie_id, stripe))",
+        f"approx_count_distinct(xxhash64(movie_id, pmod(xxhash64(user_id), {n_cells})))",
+    )
+    grouped = hashed._replace(n_stripes=(n_cells, 1), cell_movies=math.ceil(n_copies / n_cells))
+    pays = 2 * n_copies < n_by_chance and grouped.traffic < hashed.traffic
+    return grouped if pays else hashed, striped
+
+
 def _store_cells(ratings: DataFrame, grid: Grid, counts: Sequence[DataFrame]) -> DataFrame:
     """(address, packed) of each cell with ratings. A side has fewer hot ids than stripes."""
     addresses, hot_ids = evenly_spread_keys(ratings.sparkSession, grid.n_cells), [[], []]

@@ -131,3 +131,24 @@ def test_a_tree_of_several_levels_adds_every_share(spark, monkeypatch):
     shares = spark.range(0, 50, 2).selectExpr("id AS place", "array(double(id), 1D) AS share")
     assert np.array_equal(reduction.tree_sum(shares, 50), [600, 25])
     assert reduction.tree_sum(shares.limit(0), 50) == 0
+
+
+@pytest.mark.parametrize("with_prolific_user", [False, True])
+def test_a_movie_goes_only_to_the_cells_of_its_community(spark, configure, with_prolific_user):
+    # Each of 400 circles has 20 users and 12 movies of its own, and everybody rated one hit.
+    drawn = spark.range(8_000).selectExpr("id AS user_id", "explode(sequence(-1, 11)) AS no")
+    drawn = drawn.where("no < 0 OR pmod(hash(user_id, no), 4) > 0")
+    pairs = drawn.selectExpr("user_id", "if(no < 0, no, user_id div 20 * 12 + no) AS movie_id")
+    if with_prolific_user:
+        pairs = pairs.union(spark.range(4_800).selectExpr("-1L", "id"))
+    ratings = checkpoint(pairs.selectExpr("*", "1D + pmod(hash(user_id, movie_id), 5) AS rating"))
+    expected = factorise(ratings, RatedCells(2), 2)
+
+    configure({"spark.tastemesh.tile_rows": 4_000})
+    blocks = RatingBlocks(ratings, lambda ids: random_vectors(ids, 2), [RatedCells(2)])
+    _, sweep = islice(blocks.sweeps(), 2)
+    sent = sweep.letters[MOVIES]().where("to >= 0").agg(F.sum(F.length("ids"))).first()[0] / 8
+    assert sent < 3 * 4_800 and blocks.grid.users_in_place != with_prolific_user
+    assert max(len(Cell.load(*row).ratings) for row in rows_of(blocks.cells)) < 2 * 4_000
+    assert_same_rows(sweep.vectors(USERS, slice(0, 2)), expected.users())
+    assert_same_rows(sweep.vectors(MOVIES, slice(0, 2)), expected.movies())
