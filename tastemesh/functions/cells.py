@@ -130,7 +130,8 @@ class Search:
         self.n_bounds += len(users) * len(cell.parts)
         for part in cell.parts:
             bounds = part.outline.bounds(vectors, self._reach)
-            hopeful = users[bounds >= self.merits[users, -1] - TIE_MARGIN]
+            last = self.merits[users, -1], self.columns[users, -1]
+            hopeful = users[could_beat(bounds, part.rows[0], *last)]
             if len(hopeful):
                 self._explore(part, hopeful)
 
@@ -174,6 +175,12 @@ def _surely_above(wanted: float, found: float) -> bool:
     return found > wanted and math.exp(-AUDITED_USERS * divergence) <= AUDIT_DOUBT
 
 
+def could_beat(bounds: np.ndarray, lowest_id: int, floors: np.ndarray, floor_ids: np.ndarray):
+    """Whether a group of movies could displace each last pick. A tie takes a lower id to win."""
+    offered, needed = arrays.ranking_keys(bounds), arrays.ranking_keys(floors)
+    return (offered > needed) | ((offered == needed) & (lowest_id < floor_ids))
+
+
 def most_promising(users: np.ndarray, outlines: list[Outline]) -> np.ndarray:
     """For each user, the number of the outline in which a high score is likeliest."""
     choice, best = np.zeros(len(users), np.intp), np.full(len(users), -np.inf)

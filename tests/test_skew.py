@@ -161,3 +161,11 @@ def test_scans_read_only_the_columns_and_rows_needed(spark, built_dir, configure
     plan = executed_plan(profiling.user_means(spark, built_dir))
     assert "received_at" not in plan
     assert "IsNotNull(user_id)" in plan and "partial_max" in plan
+
+
+@pytest.mark.parametrize("scale", [0, 1e-12])
+def test_users_whose_scores_all_tie_do_not_score_the_whole_catalogue(scale):
+    x, y = np.split(np.random.default_rng(0).normal(size=(20_010, 15)), [10])
+    search = cells.Search(x * scale, y, (np.arange(10), np.full(10, 2)), 5)
+    assert search.columns.tolist() == [[0, 1, 3, 4, 5]] * 10
+    assert search.n_scores < 0.1 * len(x) * len(y)
