@@ -17,6 +17,9 @@ from tastemesh.settings import RANKING_DECIMALS, SEED
 # A movie that could still tie after rounding must be tried, since it may have the lower id.
 TIE_MARGIN = 2 * 10.0**-RANKING_DECIMALS
 
+# A bound is raised by this share, so that rounding cannot put a score above it.
+BOUND_MARGIN = 1e-9
+
 # An audit tries these reaches in turn on so many users. It passes one that is too short with at
 # most this chance.
 AUDITED_REACHES = (0.75, 0.85, 0.95)
@@ -24,7 +27,6 @@ AUDITED_USERS = 300
 AUDIT_DOUBT = 0.01
 
 _LIKELY_REACH = 0.5
-_BOUND_MARGIN = 1e-9
 _THINNEST_AXIS = 1e-4
 _LEAF_VECTORS = 24
 _CUTS_PER_LEVEL = 2
@@ -57,7 +59,7 @@ class Outline(NamedTuple):
         """
         inside = users @ self.centre + reach * _lengths(users @ self.axes)
         by_length = _lengths(users) * self.longest
-        return np.minimum(inside, by_length) + _BOUND_MARGIN * by_length
+        return np.minimum(inside, by_length) + BOUND_MARGIN * by_length
 
 
 class Cell(NamedTuple):

@@ -3,6 +3,9 @@
 Movies with like vectors are grouped, and a user is sent only to groups whose bound could beat their
 last pick. That works twice: it decides which shards of a large catalogue a user visits, and which
 ``cells`` of a shard are scored.
+
+No vector scores more than its length allows. Everyone therefore starts in the *head* of a large
+catalogue, its longest vectors, and only those whom a shorter one could still serve go to any shard.
 """
 
 import math
@@ -14,19 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions import arrays, cells
-from tastemesh.functions.columns import is_rated
+from tastemesh.functions.columns import is_rated, ranking_key
 from tastemesh.operators.clustering import fit_centres, nearest_centre
-from tastemesh.operators.keyed import broadcast_if_few, lookup, top_per_key
+from tastemesh.operators.keyed import broadcast_if_few, lookup, stack, top_per_key
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.tiles import Split, map_tiles
 from tastemesh.settings import HIGHEST_RATING, LIST_LENGTH, Limits
 from tastemesh.sources.workspace import checkpoint, checkpoint_with
 
-_PICKS = "user_id long, movie_id long, score double, merit double"
-_OUTLINES = "block long, centre array<double>, axes array<array<double>>, longest double"
+PICKS = "user_id long, movie_id long, score double, merit double"
+_OUTLINES = (
+    "block long, lowest_id long, centre array<double>, axes array<array<double>>, longest double"
+)
+_LENGTH = "sqrt(aggregate(features, 0D, (sum, next) -> sum + next * next))"
 _FEWEST_TILE_USERS = 1_000
 _RATINGS_PER_VECTOR = 16
 
+# The head's longest vectors and its lowest ids, as shares of a tile.
+_HEAD_LONGEST, _HEAD_LOWEST = 1 / 4, 1 / 32
+
 
 def top_movies(
     users: DataFrame,
@@ -42,8 +51,8 @@ def top_movies(
         users, movies: valid vectors of one rank.
         rated: (user_id, movie_id) pairs that are ranked ``penalty`` lower. By default that excludes
             them. The returned score never carries the penalty.
-        recall: below 1, the search of a user's most promising shard may miss the rest of that
-            shard's best; see ``cells.audited_search``. No other shard loses anything.
+        recall: below 1, the searches of the head and of a user's most promising shard may each miss
+            half of the rest; see ``cells.audited_search``. No other shard loses anything.
     """
     if not 0 < recall <= 1:
         raise ValueError("recall must be above 0 and at most 1")
@@ -53,11 +62,23 @@ def top_movies(
     if n_movies <= shard_size:
         return rank_picks(search(users.selectExpr("*", "0L AS block"), movies, rated), n)
 
-    shards, rated = _Shards(movies, n_movies, shard_size), checkpoint(rated.select(PAIR))
+    search = partial(search, recall=(1 + recall) / 2)
+    users, head = checkpoint(users), _Head(movies, n_movies, shard_size)
+    picks = checkpoint(search(users.selectExpr("*", "0L AS block"), head.movies, rated))
+    unsettled, n_unsettled = checkpoint_with(head.unsettled(users, _floors(picks, n)), "count(*)")
+    if not n_unsettled or not head.n_others:
+        return rank_picks(picks, n)
+
+    unsettled = broadcast_if_few(unsettled, n_unsettled)
+    users, rated, so_far = (
+        lookup(rows, unsettled, "user_id", "left_semi") for rows in (users, rated, picks)
+    )
+    shards, rated = _Shards(head.others, head.n_others, shard_size), checkpoint(rated.select(PAIR))
     users = checkpoint(shards.first_stop(users))
     first = checkpoint(search(users, shards.movies, rated))
-    rest = search(shards.further_stops(users, first, n), shards.movies, rated, recall=1.0)
-    return rank_picks(first.unionByName(rest), n)
+    so_far = top_per_key(so_far.unionByName(first), ["user_id"], "merit", "movie_id", n)
+    rest = search(shards.further_stops(users, _floors(so_far, n)), shards.movies, rated, recall=1.0)
+    return rank_picks(stack([picks, first, rest]), n)
 
 
 def best_movies(users: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -89,7 +110,7 @@ def search_blocks(
 
     A block's movies must fit a tile. For ``merit`` and the settings, see ``cells.audited_search``.
     """
-    return _map_blocks(partial(_pick_best, n=n, **settings), _PICKS, users, movies, rated)
+    return _map_blocks(partial(_pick_best, n=n, **settings), PICKS, users, movies, rated)
 
 
 def fit_blocks_to_tiles(users: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -106,17 +127,55 @@ def rank_picks(picks: DataFrame, n: int) -> DataFrame:
     return best.select("user_id", "rank", "movie_id", "score")
 
 
+def _floors(picks: DataFrame, n: int) -> DataFrame:
+    """(user_id, floor, floor_id): the merit and movie of the last pick, where there are ``n``."""
+    last = F.max(F.struct(-ranking_key(F.col("merit")), "movie_id", "merit")).alias("last")
+    full = picks.groupBy("user_id").agg(last, F.expr("count(*) AS n")).where(F.col("n") == n)
+    return full.selectExpr("user_id", "last.merit AS floor", "last.movie_id AS floor_id")
+
+
+class _Head:
+    """The longest vectors of a large catalogue, and its lowest ids, which win where all scores tie.
+
+    Attributes:
+        movies, others: the head, which fits a tile, and the ``n_others`` movies outside it.
+    """
+
+    def __init__(self, movies: DataFrame, n_movies: int, size: int):
+        longest, lowest = (share * size / n_movies for share in (_HEAD_LONGEST, _HEAD_LOWEST))
+        accuracy = math.ceil(4 / lowest)
+        length, last_id = movies.agg(
+            F.percentile_approx(F.expr(_LENGTH), 1 - longest, accuracy),
+            F.percentile_approx("movie_id", lowest, accuracy),
+        ).first()
+        inside = (F.expr(_LENGTH) > length) | (F.col("movie_id") <= last_id)
+        self.movies, self.others = checkpoint(movies.where(inside)), movies.where(~inside)
+        self.n_others, self._longest, self._lowest_id = self.others.selectExpr(
+            "count(*)", f"coalesce(max({_LENGTH}), 0)", "coalesce(min(movie_id), 0)"
+        ).first()
+
+    def unsettled(self, users: DataFrame, floors: DataFrame) -> DataFrame:
+        """Each ``user_id`` whose list one of the other movies could enter."""
+        bound = ranking_key(F.expr(_LENGTH) * self._longest * (1 + cells.BOUND_MARGIN))
+        rows = users.select("user_id", bound.alias("offered")).join(floors, "user_id", "left")
+        offered, needed = F.col("offered"), ranking_key(F.col("floor"))
+        wins_tie = (offered == needed) & (F.col("floor_id") > self._lowest_id)
+        return rows.where(needed.isNull() | (offered > needed) | wins_tie).select("user_id")
+
+
 class _Shards:
     """A large catalogue in blocks of like vectors that fit a tile, with one outline for each."""
 
     def __init__(self, movies: DataFrame, n_movies: int, size: int):
-        centres = fit_centres(movies, math.ceil(2 * n_movies / size), initMode="random", maxIter=4)
+        n_centres = max(math.ceil(2 * n_movies / size), 2)
+        centres = fit_centres(movies, n_centres, initMode="random", maxIter=4)
         clustered = checkpoint(movies.withColumn("block", nearest_centre(centres)))
         divided = Split(clustered, size).divide(clustered, "movie_id")
         self.movies = divided.withColumn("block", F.xxhash64("block", "part")).drop("part")
         found = self.movies.groupBy("block").applyInArrow(_outline, _OUTLINES).collect()
         self._blocks = np.array([row.block for row in found])
-        self._outlines = [cells.Outline(*map(np.array, row[1:])) for row in found]
+        self._lowest_ids = [row.lowest_id for row in found]
+        self._outlines = [cells.Outline(*map(np.array, row[2:])) for row in found]
 
     def first_stop(self, users: DataFrame) -> DataFrame:
         """Add the ``block`` that promises each user most."""
@@ -128,21 +187,21 @@ class _Shards:
 
         return users.withColumn("block", best("features"))
 
-    def further_stops(self, users: DataFrame, picks: DataFrame, n: int) -> DataFrame:
-        """Copy each user to the other blocks that could improve on the picks of their first."""
-        blocks, outlines = self._blocks, self._outlines
+    def further_stops(self, users: DataFrame, floors: DataFrame) -> DataFrame:
+        """Copy each user to the other blocks that could improve on their picks so far."""
+        blocks, shards = self._blocks, list(zip(self._outlines, self._lowest_ids))
 
         @F.arrow_udf("array<long>")
-        def hopeful(features: pa.Array, floors: pa.Array) -> pa.Array:
-            x, needed = arrays.to_matrix(features), floors.to_numpy() - cells.TIE_MARGIN
-            could_win = [outline.bounds(x) >= needed for outline in outlines]
+        def hopeful(features: pa.Array, floor: pa.Array, floor_id: pa.Array) -> pa.Array:
+            x, last = arrays.to_matrix(features), (floor.to_numpy(), floor_id.to_numpy())
+            could_win = [cells.could_beat(own.bounds(x), lowest, *last) for own, lowest in shards]
             row, shard = np.nonzero(np.transpose(could_win))
             return arrays.to_lists(row, len(x), blocks[shard])
 
-        floor = F.when(F.count("*") == n, F.min("merit")).alias("floor")
-        stops = hopeful("features", F.coalesce("floor", F.lit(-math.inf)))
+        last = F.coalesce("floor", F.lit(-math.inf)), F.expr("coalesce(floor_id, 0)")
+        stops = hopeful("features", *last)
         return (
-            users.join(picks.groupBy("user_id").agg(floor), "user_id", "left")
+            users.join(floors, "user_id", "left")
             .withColumn("stop", F.explode_outer(stops))
             .where("stop != block")
             .selectExpr("user_id", "features", "stop AS block")
@@ -152,7 +211,8 @@ class _Shards:
 def _outline(shard: pa.Table) -> pa.Table:
     outline = cells.Outline.around(arrays.to_matrix(shard["features"]))
     parts = {name: [part.tolist()] for name, part in outline._asdict().items()}
-    return pa.table({"block": shard["block"][:1], **parts})
+    lowest_id = shard["movie_id"].to_numpy().min(keepdims=True).astype(np.int64)
+    return pa.table({"block": shard["block"][:1], "lowest_id": lowest_id, **parts})
 
 
 def _map_blocks(kernel, schema: str, users: DataFrame, movies: DataFrame, rated: DataFrame):

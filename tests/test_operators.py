@@ -11,6 +11,7 @@ from hypothesis.extra import numpy as numpy_st
 
 from tastemesh.functions import arrays
 from tastemesh.jobs.reports import with_best_movie_line
+from tastemesh.operators import retrieval
 from tastemesh.operators.feedback import first_feedback
 from tastemesh.operators.graph import connected_groups
 from tastemesh.operators.lists import fill_with_popular
@@ -69,6 +70,23 @@ def test_pruned_search_is_exact(spark, configure, shard_size):
     assert_same_rows(best_movies(*vector_tables(spark, x, y), rated), matrix.best(x, y))
 
 
+def test_users_whom_the_longest_vectors_settle_are_sent_nowhere_else(spark, configure, monkeypatch):
+    configure({"spark.tastemesh.tile_vectors": 800})
+    rng, visits, search_blocks = np.random.default_rng(0), [], retrieval.search_blocks
+
+    def counting(users, *others, **settings):
+        visits.append(users.count())
+        return search_blocks(users, *others, **settings)
+
+    monkeypatch.setattr(retrieval, "search_blocks", counting)
+    x = rng.normal(size=(200, 15)) * rng.choice([1, 0], (200, 1))
+    y = rng.normal(size=(4_000, 15)) * rng.lognormal(sigma=1.5, size=(4_000, 1))
+    cells = [(user, int(movie), 4.0) for user, movie in enumerate((x @ y.T).argmax(axis=1))]
+    matrix, rated = Matrix.of(cells, range(200), range(4_000)), small_table(spark, cells, RATINGS)
+    assert_same_rows(top_movies(*vector_tables(spark, x, y), rated), matrix.top_unseen(x, y))
+    assert sum(visits) < 1.2 * len(x)
+
+
 def test_rated_movies_are_penalised_but_not_excluded(spark):
     scores = [[5.5, 0.2], [2.0, 3.0], [0.0, 0.0], [1.0, 0.5]]
     rated = small_table(spark, [(0, 0, 3.0), (1, 0, 3.0), (1, 1, 0.5), (3, 0, 0.49)], RATINGS)
