@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.columns import ranking_key
 from tastemesh.operators.histories import count_audiences, pack_histories
-from tastemesh.operators.keyed import checkpoint_for_lookups, fingerprint, lookup, stack
+from tastemesh.operators.keyed import (
+    broadcast_if_few,
+    checkpoint_for_lookups,
+    fingerprint,
+    lookup,
+    stack,
+)
 from tastemesh.operators.neighbours import NeighbourModel
 from tastemesh.operators.ratings import PAIR, RATING, apply_changes, last_changes, rating_means
 from tastemesh.operators.similarity import Comparison, both_directions, list_entries
@@ -68,11 +74,14 @@ def refresh_model(changes: DataFrame, output: str) -> DataFrame:
     version = _refresh(changes, output, "neighbours", _redo_lists)
     entries = list_entries(version.read("neighbours"), "previous_ids")
     place = "int(nullif(array_position(previous_ids, neighbour_id), 0))"
-    means = version.read("means").selectExpr("user_id AS neighbour_id", "mean_rating")
-    return lookup(entries, means, "neighbour_id").selectExpr(
-        *entries.columns[1:],
-        "mean_rating AS neighbour_mean",
-        f"if(previous_ids IS NULL, rank, {place}) AS previous_rank",
+    # The earlier list must be gone before the join, which would shuffle it once for each entry.
+    entries = entries.selectExpr(
+        *entries.columns[1:], f"if(previous_ids IS NULL, rank, {place}) AS previous_rank"
+    )
+    active = version.read("means").where(F.col("n_ratings") >= version.notes["min_overlap"])
+    means = active.selectExpr("user_id AS neighbour_id", "mean_rating AS neighbour_mean")
+    return lookup(entries, broadcast_if_few(means), "neighbour_id").select(
+        *entries.columns[:-1], "neighbour_mean", "previous_rank"
     )
 
 
