@@ -216,22 +216,31 @@ def _outline(shard: pa.Table) -> pa.Table:
 
 
 def _map_blocks(kernel, schema: str, users: DataFrame, movies: DataFrame, rated: DataFrame):
-    """Split each block's users, with what they rated there, over tiles that hold all its movies."""
-    spark = users.sparkSession
+    """``map_block_tiles``, giving each user a list of the movies that they ``rated`` there."""
     rated_there = (
         lookup(rated, broadcast_if_few(movies.select("movie_id", "block")), "movie_id")
         .groupBy("user_id", "block")
         .agg(F.collect_set("movie_id").alias("rated"))
     )
-    users, load = checkpoint_with(
+    users = (
         users.join(rated_there, ["user_id", "block"], "left")
         .withColumn("rated", F.expr("coalesce(rated, array())"))
-        .withColumn("load", 1 + F.size("rated") / _RATINGS_PER_VECTOR),
-        "coalesce(sum(load), 1)",
+        .withColumn("load", 1 + F.size("rated") / _RATINGS_PER_VECTOR)
     )
-    share = max(math.ceil(load / spark.sparkContext.defaultParallelism), _FEWEST_TILE_USERS)
+    return map_block_tiles(kernel, schema, users, movies)
+
+
+def map_block_tiles(kernel, schema: str, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Split each block's users, by their ``load``, over tiles that hold all its movies."""
+    spark = users.sparkSession
+    totals = "coalesce(sum(load), 1)", "approx_count_distinct(block, 0.2)"
+    users, load, n_blocks = checkpoint_with(users, *totals)
+    n_cores = spark.sparkContext.defaultParallelism
+    share = max(math.ceil(load / n_cores), _FEWEST_TILE_USERS)
     tile_load = min(share, Limits.of(spark).tile_vectors)
-    split, tasks = Split(users, tile_load, "load", load), math.ceil(load / tile_load)
+    # Even a few users must not bring many blocks of movies to a single task.
+    tasks = max(math.ceil(load / tile_load), min(n_blocks, n_cores))
+    split = Split(users, tile_load, "load", load)
     if split.needed:
         # The movies may be few but their copies are many, so many tasks must make them.
         movies = movies.repartition(tasks, "movie_id")

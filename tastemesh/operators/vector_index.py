@@ -1,21 +1,43 @@
 """Approximate search among movie vectors, for catalogues too large to score in full.
 
-It is the search of ``retrieval`` on the same cells of all movies, at every size. The cells' bounds
+For dot products it is the search of ``retrieval``, on the same cells of all movies. Their bounds
 are drawn tighter than is certain, so each user stops sooner; how much tighter, each task finds out
 by an audit against the exact search. A list that is not yet full prunes nothing, so it fills up.
+
+For cosines all vectors are equally long, and such bounds rule out little. They are sought by
+``probes`` on two levels instead: a movie visits the shards near it, and there the lists near it.
+Every movie is indexed, and on either level an audit against brute force decides what is near.
 """
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemesh.functions import arrays, probes
 from tastemesh.functions.vectors import array_of, dot
-from tastemesh.operators.retrieval import top_movies
-from tastemesh.settings import LIST_LENGTH, RANK
-from tastemesh.sources.workspace import checkpoint
+from tastemesh.operators.clustering import fit_centres, nearest_centre
+from tastemesh.operators.keyed import top_per_key
+from tastemesh.operators.retrieval import (
+    PICKS,
+    fit_blocks_to_tiles,
+    map_block_tiles,
+    rank_picks,
+    top_movies,
+)
+from tastemesh.settings import LIST_LENGTH, RANK, Limits
+from tastemesh.sources.workspace import checkpoint, checkpoint_with
 
 # The least share of the exact search's rows to find.
 RECALL = 0.9
 
+# The shards' centres are fitted to a sample of about so many vectors for each.
+_SAMPLE_PER_SHARD = 1_000
+
 
 def approx_top_movies(
     users: DataFrame,
@@ -36,10 +58,75 @@ def approx_similar_vectors(movies: DataFrame, n: int = LIST_LENGTH, rank: int =
     # Among equal vectors only the lowest ids can be listed, so their copies need not be searched.
     copy_no = F.row_number().over(Window.partitionBy("features").orderBy("movie_id"))
     listable = units.withColumn("copy_no", copy_no).where(f"copy_no <= {n + 1}")
-    similar = approx_top_movies(
-        units.toDF("user_id", "features"),
-        listable.drop("copy_no"),
-        units.selectExpr("movie_id AS user_id", "movie_id"),
-        n,
-    )
+    listable, n_listable = checkpoint_with(listable.drop("copy_no"), "count(*)")
+
+    # A movie also finds itself. Each level may lose a quarter of what the recall allows, and the
+    # other half is the margin for the audits' sampling error.
+    wanted, miss_rate = n + 1, (1 - RECALL) / 4 * n / (n + 1)
+    n_shards = math.ceil(2 * n_listable / Limits.of(movies.sparkSession).tile_vectors)
+    sides = units.toDF("user_id", "features"), listable
+    if n_shards > 2 and n_listable >= n_shards * wanted:
+        queries, listable = fit_blocks_to_tiles(*_route(*sides, n_shards, wanted, miss_rate))
+    else:
+        queries, listable = (side.selectExpr("*", "0L AS block") for side in sides)
+        if n_shards > 2:
+            queries, listable = fit_blocks_to_tiles(queries, listable)
+    kernel = partial(_pick_nearest, n=wanted, miss_rate=miss_rate)
+    picks = map_block_tiles(kernel, PICKS, queries.withColumn("load", F.lit(1)), listable)
+    similar = rank_picks(picks.where("user_id <> movie_id"), n)
     return similar.toDF("movie_id", "rank", "similar_movie_id", "similarity")
+
+
+def _route(
+    queries: DataFrame, movies: DataFrame, n_shards: int, n: int, miss_rate: float
+) -> tuple[DataFrame, DataFrame]:
+    """Copy each query to every ``block`` near it, and put each movie into one of at least ``n``."""
+    step = max(Limits.of(movies.sparkSession).tile_vectors // (2 * _SAMPLE_PER_SHARD), 1)
+    sample = checkpoint(movies.where(f"pmod(xxhash64(movie_id), {step}) = 0"))
+    centres = fit_centres(sample, n_shards, initMode="random", maxIter=8)
+    while True:
+        placed = checkpoint(movies.withColumn("block", nearest_centre(centres)))
+        filled = placed.groupBy("block").count().where(F.col("count") >= n).collect()
+        if len(filled) == len(centres):
+            break
+        centres = centres[sorted(row.block for row in filled)]
+    slack = _audited_slack(queries, placed, centres, n, miss_rate)
+
+    @F.arrow_udf("array<long>")
+    def near(features: pa.Array) -> pa.Array:
+        row, block = np.nonzero(probes.gaps(arrays.to_matrix(features), centres) <= slack)
+        return arrays.to_lists(row, len(features), block)
+
+    return queries.withColumn("block", F.explode_outer(near("features"))), placed
+
+
+def _audited_slack(
+    queries: DataFrame, movies: DataFrame, centres: np.ndarray, n: int, miss_rate: float
+) -> float:
+    """Score all movies for a sample of the queries, and see in which blocks their best ones lie."""
+    drawn = queries.orderBy(F.xxhash64("user_id", F.lit("audit"))).limit(probes.AUDITED_QUERIES)
+    sample = np.array([row.features for row in drawn.collect()])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        floors = np.full(len(sample), -np.inf)
+        for batch in filter(len, batches):
+            y = arrays.to_matrix(batch["features"])
+            row, column, scores = probes.exact_nearest(sample, y, n, floors)
+            last = probes.places(row) == n - 1
+            floors[row[last]] = scores[last]
+            blocks = batch["block"].take(column)
+            yield pa.record_batch({"no": row, "block": blocks, "score": scores})
+
+    offers = movies.mapInArrow(score, "no long, block long, score double")
+    best = top_per_key(offers, ["no"], "score", "block", n).toArrow()
+    needed = probes.gaps(sample, centres)[best["no"].to_numpy(), best["block"].to_numpy()]
+    return probes.slack_for(needed, miss_rate)
+
+
+def _pick_nearest(users, movies, n: int, miss_rate: float):
+    if not len(users) or not len(movies):
+        return
+    users, movies = users.sort_by("user_id"), movies.sort_by("movie_id")
+    x, y = arrays.to_matrix(users["features"]), arrays.to_matrix(movies["features"])
+    for row, column, score in probes.probed_nearest(x, y, n, miss_rate):
+        yield users["user_id"].to_numpy()[row], movies["movie_id"].to_numpy()[column], score, score

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tastemesh.functions import cells
+from tastemesh.functions import cells, probes
 from tastemesh.operators.ratings import RATING
 from tastemesh.operators.similarity import Comparison, list_entries
 from tastemesh.operators.tuning import estimated_error_curve
@@ -133,6 +133,31 @@ def test_index_copes_with_shapeless_vectors_copies_and_users_who_saw_nearly_all(
     _check_similar_movies(spark, folder)
 
 
+def test_probes_score_a_falling_share_of_a_growing_catalogue(monkeypatch):
+    scored, exact_nearest = [], probes.exact_nearest
+
+    def counting(x, y, *others):
+        scored[-1] += len(x) * len(y)
+        return exact_nearest(x, y, *others)
+
+    monkeypatch.setattr(probes, "exact_nearest", counting)
+    for n_movies in (10_000, 40_000):
+        y = _clustered_units(n_movies)
+        scored.append(0)
+        row, _, score = map(np.concatenate, zip(*probes.probed_nearest(y, y, 6, 0.02)))
+        floors, checked = np.sort(y[:300] @ y.T)[:, -6], row < 300
+        assert (np.bincount(row, minlength=n_movies) == 6).all()
+        assert np.mean(score[checked] >= floors[row[checked]] - 1e-9) >= 0.95
+    assert scored[1] < 8 * scored[0] and scored[1] < 0.08 * 40_000**2
+
+
+@pytest.mark.parametrize("n_movies, shard_size", [(5_000, 4_800), (300, 16), (40, 4)])
+def test_similar_movies_are_found_across_shards(spark, tmp_path, configure, n_movies, shard_size):
+    configure({"spark.tastemesh.tile_vectors": shard_size})
+    movies = list(enumerate(_clustered_units(n_movies).tolist()))
+    _check_similar_movies(spark, write_folder(tmp_path, movie_vectors=movies))
+
+
 def test_taste_clusters(spark, any_dir, medium_dir):
     users, x = read_vectors(any_dir, "user")
     rows = sorted(rows_of(vectors.user_taste_clusters(spark, any_dir)))
@@ -207,6 +232,13 @@ def test_blend_shares_weight_between_equal_inputs(spark, tmp_path):
     assert weights["neighbours"] == pytest.approx(weights["user_mean"])
 
 
+def _clustered_units(n_vectors: int) -> np.ndarray:
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(20, 15))[rng.integers(20, size=n_vectors)]
+    spread = centres + rng.normal(scale=0.5, size=centres.shape)
+    return spread / np.linalg.norm(spread, axis=1, keepdims=True)
+
+
 def _users_and_a_cube_of_movies() -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(0)
     axes = np.linalg.qr(rng.normal(size=(15, 15)))[0][:3]
