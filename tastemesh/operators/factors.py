@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastemesh.functions import arrays
 from tastemesh.functions.columns import stable_hash
 from tastemesh.functions.vectors import array_of, dot, is_vector, zeros
-from tastemesh.operators.keyed import broadcast_if_few, labels, lookup, stack
+from tastemesh.operators.keyed import broadcast_if_few, hash_if_few, labels, lookup, stack
 from tastemesh.operators.losses import AllCells, Gram, Loss
 from tastemesh.operators.ratings import has_ids
 from tastemesh.settings import RANK, REGULARISATION, SEED
@@ -179,8 +179,10 @@ def reconstruction_report(
     ratings: DataFrame, users: DataFrame, movies: DataFrame, loss: AllCells = AllCells()
 ) -> DataFrame:
     """One row on the error of given vectors over all their cells, and over the rated ones."""
+    grams = gram_of(users, loss.rank), gram_of(movies, loss.rank)
+    # Ratings reach the movies with a vector each. In order of user those compress well on the way.
     rated = (
-        score_pairs(ratings, users, movies, loss.rank)
+        score_pairs(ratings, users, hash_if_few(movies, grams[1].n_vectors), loss.rank)
         .where("status = 'scored'")
         .selectExpr(
             "count(*) AS n",
@@ -190,7 +192,6 @@ def reconstruction_report(
         )
         .first()
     )
-    grams = gram_of(users, loss.rank), gram_of(movies, loss.rank)
     whole = Reconstruction(*grams, rated.squares, rated.products, loss.reg)
     counts = whole.users.n_vectors, whole.movies.n_vectors, rated.n
     return small_table(

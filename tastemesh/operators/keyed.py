@@ -32,6 +32,18 @@ def broadcast_if_few(per_key: DataFrame, n_rows: int | None = None) -> DataFrame
     return F.broadcast(per_key) if few else per_key
 
 
+def hash_if_few(per_key: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """``broadcast_if_few``, or else ask for a hash join if each partition's share is that few.
+
+    It suits a join with very many or wide rows, which a merge join would sort and spill.
+    """
+    spark, n_rows = per_key.sparkSession, per_key.count() if n_rows is None else n_rows
+    few = Limits.of(spark).broadcast_keys
+    if few < n_rows <= few * int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return per_key.hint("shuffle_hash")
+    return broadcast_if_few(per_key, n_rows)
+
+
 def checkpoint_for_lookups(per_key: DataFrame) -> DataFrame:
     """Checkpoint a table and ``broadcast_if_few``, counting it on the way."""
     return broadcast_if_few(*checkpoint_with(per_key, "count(*)"))
