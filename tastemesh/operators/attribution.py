@@ -4,21 +4,29 @@ A user's vector is a sum over their ratings, each times its movie's pull. A scor
 apart exactly into one contribution for each rating (Hu, Koren and Volinsky, 2008).
 """
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions import arrays
 from tastemesh.functions.vectors import dot
 from tastemesh.operators.als import alternate
 from tastemesh.operators.factors import pulls
-from tastemesh.operators.keyed import broadcast_if_few, lookup, top_per_key
+from tastemesh.operators.keyed import hash_if_few, lookup, top_per_key
 from tastemesh.operators.losses import AllCells
 from tastemesh.operators.retrieval import top_movies
-from tastemesh.settings import ITERATIONS, LIST_LENGTH, RANK
+from tastemesh.settings import ITERATIONS, LIST_LENGTH, RANK, Limits
+from tastemesh.sources.workspace import checkpoint, checkpoint_with
 
 REASONS = 3
 
+_PLACE = ["user_id", "rank"]
+
 
 def recommend_with_reasons(
     ratings: DataFrame,
@@ -33,8 +41,8 @@ def recommend_with_reasons(
     # The last users were fitted to the movies of the iteration before.
     before, fit = islice(alternate(ratings, loss, keep=2), iterations - 2, iterations)
     movie_pulls = pulls(before.movies(), loss, before.movie_gram)
-    movie_pulls = broadcast_if_few(movie_pulls, before.movie_gram.n_vectors)
-    lists = top_movies(fit.users(), fit.movies(), ratings, n)
+    movie_pulls = hash_if_few(movie_pulls, before.movie_gram.n_vectors)
+    lists = checkpoint(top_movies(fit.users(), fit.movies(), ratings, n))
     return explain_scores(lists, ratings, fit.movies(), movie_pulls, n_reasons, loss.rank)
 
 
@@ -53,17 +61,39 @@ def explain_scores(
     split over tasks, each of which passes on only its best.
 
     Args:
+        lists: read twice, so they should be stored or checkpointed.
         movies: the vectors that the scores were made with.
         movie_pulls: the ``pulls`` of the vectors that the users were fitted to.
     """
-    entry = F.struct("rank", "movie_id", "score", F.col("features").alias("listed"))
-    packed = lookup(lists, movies, "movie_id").groupBy("user_id")
-    packed = packed.agg(F.collect_list(entry).alias("entries"))
+    listed = lookup(movies, lists.select("movie_id").distinct(), "movie_id", "left_semi")
+    listed, n_listed = checkpoint_with(listed.withColumnRenamed("features", "listed"), "count(*)")
+    # Lists mostly name the same few movies, whose vectors then need not travel with every user.
+    few = n_listed <= Limits.of(lists.sparkSession).broadcast_keys
+    listed, entries = hash_if_few(listed, n_listed), lists.select(*_PLACE, "movie_id", "score")
+    entries = entries if few else lookup(entries, listed, "movie_id")
+    entry = F.struct(*entries.drop("user_id").columns)
+    packed = entries.groupBy("user_id").agg(F.collect_list(entry).alias("entries"))
     rated = lookup(ratings, movie_pulls, "movie_id")
     rated = rated.withColumnRenamed("movie_id", "reason_movie_id")
     shares = lookup(rated, packed, "user_id").selectExpr("*", "inline(entries)")
+    shares = lookup(shares, listed, "movie_id") if few else shares
     reason = "movie_id", "score", "reason_movie_id", "rating"
     contribution = (F.col("rating") * dot("features", "listed", rank)).alias("contribution")
-    shares, place = shares.select("user_id", "rank", *reason, contribution), ["user_id", "rank"]
-    best = top_per_key(shares, place, "contribution", "reason_movie_id", n_reasons, "reason_no")
-    return best.select(*place, "reason_no", *reason, "contribution")
+    shares = shares.select(*_PLACE, *reason, contribution)
+    shares = shares.mapInArrow(partial(_sift, n=n_reasons), shares.schema)
+    best = top_per_key(shares, _PLACE, "contribution", "reason_movie_id", n_reasons, "reason_no")
+    return best.select(*_PLACE, "reason_no", *reason, "contribution")
+
+
+def _sift(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """The ``n`` best shares of each place within a batch, so that the rest is never sorted on disk.
+
+    The join leaves a user's ratings next to each other, so few others get through.
+    """
+    for batch in filter(len, batches):
+        names = *_PLACE, "contribution", "reason_movie_id"
+        user, rank, contribution, movie = (batch[name].to_numpy() for name in names)
+        order = np.lexsort((movie, -arrays.ranking_keys(contribution), rank, user))
+        user, rank = user[order], rank[order]
+        place = np.cumsum(np.r_[True, (user[1:] != user[:-1]) | (rank[1:] != rank[:-1])])
+        yield batch.take(order[np.arange(len(place)) - place.searchsorted(place) < n])

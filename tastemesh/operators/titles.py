@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.keyed import lookup
+from tastemesh.operators.keyed import hash_if_few, lookup
+from tastemesh.sources.workspace import checkpoint_with
+
+# A title of this many bytes weighs as much in a join as one short row.
+_BYTES_PER_ROW = 128
 
 
 def latest_titles(entries: DataFrame, order: str = "entry_no") -> DataFrame:
@@ -11,6 +15,13 @@ def latest_titles(entries: DataFrame, order: str = "entry_no") -> DataFrame:
     return entries.groupBy("movie_id").agg(F.max_by("title", order).alias("title"))
 
 
+def titles_for(rows: DataFrame, titles: DataFrame, movie: str = "movie_id") -> DataFrame:
+    """Only the titles that very many stored rows name, so that attaching them sorts no row."""
+    named = lookup(titles, rows.select(movie).toDF("movie_id").distinct(), "movie_id", "left_semi")
+    weight = f"count(*) + coalesce(sum(octet_length(title)), 0) div {_BYTES_PER_ROW}"
+    return hash_if_few(*checkpoint_with(named, weight))
+
+
 def attach_titles(rows: DataFrame, titles: DataFrame, movie: str = "movie_id") -> DataFrame:
     """Add the ``title`` of the movie that each row names; null if the catalogue lacks it."""
     titled = lookup(rows, titles.withColumnRenamed("movie_id", movie), movie, "left")

@@ -15,7 +15,7 @@ from tastemesh.operators.metrics import liked, ranking_quality
 from tastemesh.operators.rating_models import predict_stars, recommend_from_mask
 from tastemesh.operators.ratings import PAIR, apply_changes, is_training
 from tastemesh.operators.retrieval import all_scores, best_movies, top_movies
-from tastemesh.operators.titles import attach_titles
+from tastemesh.operators.titles import attach_titles, titles_for
 from tastemesh.parallel import side_by_side
 from tastemesh.plans import inputs
 from tastemesh.sources.tables import read_table, small_table, table_path
@@ -88,10 +88,11 @@ def als_unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_explanation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of a user's five unrated titles, the three own ratings that lead to it most."""
-    reasons = recommend_with_reasons(inputs.shared_ratings(spark, data_dir))
+    reasons = checkpoint(recommend_with_reasons(inputs.shared_ratings(spark, data_dir)))
     titles = checkpoint(inputs.titles(spark, data_dir))
-    reasons = attach_titles(reasons, titles, "reason_movie_id")
-    reasons = attach_titles(reasons.withColumnRenamed("title", "reason_title"), titles)
+    rated, chosen = (titles_for(reasons, titles, key) for key in ("reason_movie_id", "movie_id"))
+    reasons = attach_titles(reasons, rated, "reason_movie_id")
+    reasons = attach_titles(reasons.withColumnRenamed("title", "reason_title"), chosen)
     listed = "user_id", "rank", "reason_no", "movie_id", "title", "score"
     return reasons.select(*listed, "reason_movie_id", "reason_title", "rating", "contribution")
 
