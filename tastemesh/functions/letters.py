@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tastemesh.functions.arrays import steps
+from tastemesh.functions.arrays import STEP_ELEMENTS, steps
 from tastemesh.operators.losses import Gram, Loss
 
 USERS, MOVIES = 0, 1
@@ -54,6 +54,19 @@ def write_letters(letters: Iterable[Letter]) -> pa.Table:
     return pa.Table.from_pylist([row._asdict() for row in rows], schema)
 
 
+def stream_letters(letters: Iterable[Letter]) -> Iterator[pa.RecordBatch]:
+    """``write_letters``, a few at a time, so that a task never holds all that it sends."""
+    waiting, n_elements = [], 0
+    for letter in letters:
+        waiting.append(letter)
+        n_elements += letter.ids.size + letter.rows.size
+        if n_elements >= STEP_ELEMENTS:
+            yield from write_letters(waiting).to_batches()
+            waiting, n_elements = [], 0
+    if waiting:
+        yield from write_letters(waiting).to_batches()
+
+
 class Cell(NamedTuple):
     """A block of ratings.
 

@@ -29,6 +29,7 @@ from tastemesh.functions.letters import (
     Models,
     pack_cell,
     read_letters,
+    stream_letters,
     to_solvers,
     write_letters,
 )
@@ -171,7 +172,7 @@ class RatingBlocks:
     def _at_solvers(self, letters: DataFrame, side: int, step: Callable) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if received := read_letters(batches):
-                yield from write_letters(step(received)).to_batches()
+                yield from stream_letters(step(received))
 
         return letters.repartitionById(self.grid.n_solvers(side), "to").mapInArrow(run, LETTERS)
 

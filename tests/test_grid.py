@@ -1,12 +1,13 @@
 """Training on a grid: every shape gives one model, ratings stay put, and letters are few."""
 
+import tracemalloc
 from itertools import islice
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastemesh.functions.letters import GRAMS, MOVIES, USERS, Cell
+from tastemesh.functions.letters import GRAMS, MOVIES, USERS, Cell, Letter, Models, stream_letters
 from tastemesh.operators import rating_blocks, reduction
 from tastemesh.operators.als import factorise
 from tastemesh.operators.factors import random_vectors
@@ -152,3 +153,13 @@ def test_a_movie_goes_only_to_the_cells_of_its_community(spark, configure, with_
     assert max(len(Cell.load(*row).ratings) for row in rows_of(blocks.cells)) < 2 * 4_000
     assert_same_rows(sweep.vectors(USERS, slice(0, 2)), expected.users())
     assert_same_rows(sweep.vectors(MOVIES, slice(0, 2)), expected.movies())
+
+
+def test_a_solver_never_holds_all_its_replies():
+    models, ids = Models([AllCells()], (10, 5_000)), np.arange(5_000)
+    received = [Letter(0, cell, ids, np.ones((len(ids), 15))) for cell in range(100)]
+    tracemalloc.start()
+    n_sent = sum(map(len, stream_letters(models.solve(received, MOVIES, models.no_grams))))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_sent == 102 and peak < sum(letter.rows.nbytes for letter in received) / 2
