@@ -31,6 +31,9 @@ _THINNEST_AXIS = 1e-4
 _LEAF_VECTORS = 24
 _CUTS_PER_LEVEL = 2
 
+# Users go through the cells in groups of this size, which bounds the scores held at a time.
+_USERS_AT_ONCE = 16_384
+
 
 class Outline(NamedTuple):
     """The ellipsoid ``centre + axes @ u`` for all ``|u| <= 1``, and the longest vector's length."""
@@ -110,8 +113,9 @@ class Search:
 
         self._start = np.zeros(len(x), dtype=np.intp)
         whole, everyone = whole or Cell.of(y, np.arange(len(y))), np.arange(len(x))
-        self._descend(whole, everyone)
-        self._explore(whole, everyone)
+        for users in np.array_split(everyone, len(x) // _USERS_AT_ONCE + 1):
+            self._descend(whole, users)
+            self._explore(whole, users)
 
     def _descend(self, cell: Cell, users: np.ndarray) -> None:
         """Take each user down to the one leaf that promises most, for a first list to beat."""
