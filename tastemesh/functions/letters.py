@@ -117,12 +117,19 @@ class Models(NamedTuple):
 
     def add_up(self, cell: Cell, letters: Sequence[Letter], side: int) -> Iterator[Letter]:
         """Given the other side's vectors, send each solver the cell's sums for its ids."""
-        fixed, sums = np.vstack([letter.rows for letter in letters]), []
-        owner, other = cell.places[side].astype(np.intp), cell.places[1 - side]
-        for loss, columns, _ in self._spans():
-            factors = np.ascontiguousarray(fixed[:, columns].T).take(other, axis=1)
-            sums += [np.bincount(owner, term) for term in loss.terms(cell.ratings, factors)]
-        return to_solvers(cell, side, np.transpose(sums))
+        fixed, n_ids = np.vstack([letter.rows for letter in letters]), len(cell.ids[side])
+        sums = np.zeros((sum(loss.n_sums for loss in self.losses), n_ids))
+        for loss, columns, own in self._spans():
+            vectors = np.ascontiguousarray(fixed[:, columns].T)
+            # Only a run of ratings gets its vectors at a time. Each run passes over all the sums.
+            length = max(n_ids, STEP_ELEMENTS // loss.rank)
+            for start in range(0, len(cell.ratings), length):
+                run = slice(start, start + length)
+                owner, other = cell.places[side][run].astype(np.intp), cell.places[1 - side][run]
+                terms = loss.terms(cell.ratings[run], vectors.take(other, axis=1))
+                for total, term in zip(sums[own], terms, strict=True):
+                    total += np.bincount(owner, term, n_ids)
+        return to_solvers(cell, side, sums.T)
 
     def solve(self, letters: Sequence[Letter], side: int, grams: np.ndarray) -> Iterator[Letter]:
         """Solve the ids in some letters of sums. Shares among the letters add to ``grams``."""

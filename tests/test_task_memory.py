@@ -5,6 +5,8 @@ import tracemalloc
 import numpy as np
 
 from tastemesh.functions import cells
+from tastemesh.functions.letters import USERS, Cell, Letter, Models
+from tastemesh.operators.losses import AllCells
 
 
 def traced(work):
@@ -24,3 +26,14 @@ def test_a_search_holds_the_scores_of_only_some_users():
     keys[rated] = -np.inf
     assert np.array_equal(search.columns, np.argsort(-keys, axis=1, kind="stable")[:, :5])
     assert peak < 2.5 * x.nbytes
+
+
+def test_a_training_cell_holds_no_vector_for_each_rating():
+    rng, ids = np.random.default_rng(1), (np.arange(2_000), np.arange(200))
+    matrix, fixed = rng.integers(1, 11, (2_000, 200)) / 2, rng.random((200, 30))
+    places = np.indices(matrix.shape).reshape(2, -1)
+    cell = Cell(0, matrix.ravel(), ids, [0 * side for side in ids], places)
+    models = Models([AllCells(5), AllCells(25)], matrix.shape)
+    (sums,), peak = traced(lambda: list(models.add_up(cell, [Letter(0, 0, ids[1], fixed)], USERS)))
+    assert np.allclose(sums.rows, matrix @ fixed, rtol=1e-12, atol=0)
+    assert peak < 2 * matrix.nbytes
