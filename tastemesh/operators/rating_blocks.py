@@ -8,7 +8,7 @@ added up once, in a tree, and only that sum leaves the executors.
 
 import math
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -52,22 +52,31 @@ _ROWS_PER_RATING, _ROWS_PER_MOVIE = 0.25, 8
 
 
 class Sweep(NamedTuple):
-    """An iteration: for users and for movies, what builds the letters of solvers, and the Gram."""
+    """An iteration: for users and for movies, what builds the letters of solvers, and the Gram.
 
-    letters: tuple[Callable[[], DataFrame], Callable[[], DataFrame]]
+    With ``users_in_place``, what builds their letters also takes another writer and its schema.
+    """
+
+    letters: tuple[Callable[..., DataFrame], Callable[[], DataFrame]]
     grams: tuple[Gram, Gram]
+    users_in_place: bool
 
     def vectors(self, side: int, columns: slice) -> DataFrame:
         """(user_id, features) or (movie_id, features) of the model in some columns."""
         key = PAIR[side]
+        schema = f"{key} long, features array<double>"
 
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for letter in read_letters(batches):
-                features = arrays.to_vectors(letter.rows[:, columns])
-                yield pa.record_batch({key: letter.ids, "features": features})
+        def unpack(letters: Iterable[Letter]) -> Iterator[pa.RecordBatch]:
+            for letter in letters:
+                if letter.to == VECTORS:
+                    features = arrays.to_vectors(letter.rows[:, columns])
+                    yield pa.record_batch({key: letter.ids, "features": features})
 
+        if side == USERS and self.users_in_place:
+            # A step of its own would give each task a second Python worker, and copy the letters.
+            return self.letters[USERS](lambda own: pa.Table.from_batches(unpack(own)), schema)
         kept = self.letters[side]().where(f"to = {VECTORS}")
-        return kept.mapInArrow(unpack, f"{key} long, features array<double>")
+        return kept.mapInArrow(lambda batches: unpack(read_letters(batches)), schema)
 
 
 class RatingBlocks:
@@ -124,7 +133,8 @@ class RatingBlocks:
             for letters in spent:
                 release(letters)
             both = map(Gram, user_grams + grams, self._models.n_ids)
-            yield Sweep((from_users, partial(from_movies.select, "*")), tuple(both))
+            builders = from_users, partial(from_movies.select, "*")
+            yield Sweep(builders, tuple(both), self.grid.users_in_place)
 
     def _refit_users(self, from_movies: DataFrame, grams: np.ndarray) -> tuple:
         """What builds the users' letters, the sums for the movies, and the users' Gram so far."""
@@ -161,13 +171,19 @@ class RatingBlocks:
         letters = self.cells.mapInArrow(ask, LETTERS).union(given.mapInArrow(give, LETTERS))
         return self._at_solvers(letters, MOVIES, self._models.start)
 
-    def _at_cells(self, letters: DataFrame, step: Callable) -> DataFrame:
+    def _at_cells(
+        self,
+        letters: DataFrame,
+        step: Callable,
+        write: Callable[[Iterable[Letter]], pa.Table] = write_letters,
+        schema: str = LETTERS,
+    ) -> DataFrame:
         def run(cells: pa.Table, received: pa.Table) -> pa.Table:
             (cell,) = cells.to_pylist()
-            return write_letters(step(Cell.load(**cell), read_letters(received.to_batches())))
+            return write(step(Cell.load(**cell), read_letters(received.to_batches())))
 
         addressed = letters.where("to >= 0").groupBy("to")
-        return self.cells.groupBy("address").cogroup(addressed).applyInArrow(run, LETTERS)
+        return self.cells.groupBy("address").cogroup(addressed).applyInArrow(run, schema)
 
     def _at_solvers(self, letters: DataFrame, side: int, step: Callable) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,9 @@ import numpy as np
 
 from tastemesh.functions import cells
 from tastemesh.functions.letters import USERS, Cell, Letter, Models
+from tastemesh.operators.als import factorise
 from tastemesh.operators.losses import AllCells
+from tests.support.crowds import ratings_of
 
 
 def traced(work):
@@ -37,3 +39,10 @@ def test_a_training_cell_holds_no_vector_for_each_rating():
     (sums,), peak = traced(lambda: list(models.add_up(cell, [Letter(0, 0, ids[1], fixed)], USERS)))
     assert np.allclose(sums.rows, matrix @ fixed, rtol=1e-12, atol=0)
     assert peak < 2 * matrix.nbytes
+
+
+def test_fitted_users_come_from_a_single_python_step(spark):
+    matrix = np.random.default_rng(2).integers(1, 11, (30, 8)) / 2
+    users = factorise(ratings_of(spark, matrix), AllCells(2), 1).users()
+    assert users._jdf.queryExecution().executedPlan().toString().count("InArrow") == 1
+    assert sorted(row.user_id for row in users.collect()) == list(range(30))
