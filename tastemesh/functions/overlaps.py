@@ -165,11 +165,12 @@ def _floors(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def cut_lists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Order each of some neighbour lists, and keep its first ``k`` entries."""
+    """Order each neighbour list, and keep its first ``k`` entries, a few lists at a time."""
     for batch in batches:
-        entries = arrays.flatten(batch, "neighbour_ids", "similarities", "overlaps")
-        lists = _best_lists(batch.select(["block", "user_id"]), k, *entries)
-        yield pa.record_batch(lists, batch.schema.names)
+        for run in arrays.steps(batch["neighbour_ids"].value_lengths().to_numpy()):
+            entries = arrays.flatten(batch[run], "neighbour_ids", "similarities", "overlaps")
+            lists = _best_lists(batch[run].select(["block", "user_id"]), k, *entries)
+            yield pa.record_batch(lists, batch.schema.names)
 
 
 def _best_lists(owners: pa.RecordBatch, k: int, owner, ids, similarities, overlaps) -> list:

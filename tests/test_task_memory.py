@@ -3,8 +3,9 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
-from tastemesh.functions import cells
+from tastemesh.functions import arrays, cells, overlaps
 from tastemesh.functions.letters import USERS, Cell, Letter, Models
 from tastemesh.operators.als import factorise
 from tastemesh.operators.losses import AllCells
@@ -46,3 +47,16 @@ def test_fitted_users_come_from_a_single_python_step(spark):
     users = factorise(ratings_of(spark, matrix), AllCells(2), 1).users()
     assert users._jdf.queryExecution().executedPlan().toString().count("InArrow") == 1
     assert sorted(row.user_id for row in users.collect()) == list(range(30))
+
+
+def test_neighbour_lists_are_sorted_a_few_at_a_time():
+    similarities = np.random.default_rng(3).integers(0, 100, (6_000, 300)) / 100
+    ids, users = np.indices(similarities.shape)[1], np.arange(len(similarities))
+    entries = {"neighbour_ids": ids, "similarities": similarities, "overlaps": ids + 10}
+    lists = {name: arrays.to_vectors(values) for name, values in entries.items()}
+    batch = pa.record_batch({"block": users, "user_id": users, **lists})
+    cut, peak = traced(lambda: pa.Table.from_batches(overlaps.cut_lists([batch], 7)))
+    expected = np.argsort(-similarities, axis=1, kind="stable")[:, :7]
+    assert np.array_equal(cut["user_id"], users)
+    assert np.array_equal(arrays.to_matrix(cut["neighbour_ids"]), expected)
+    assert peak < batch.nbytes / 3
