@@ -57,9 +57,13 @@ def score_by_vectors(lists, histories, marked, vectors, n: int) -> Iterator[tupl
         yield user_ids[terms.rows][cells[0]], movie_ids[cells[1]], score[cells], support[cells]
 
 
-def list_votes(lists, histories, marked) -> Iterator[tuple]:
-    """Yield user, movie, neighbour, similarity and rating of each vote on a marked movie."""
+def list_votes(lists, histories, marked, n: int | None = None) -> Iterator[tuple]:
+    """Yield user, movie, neighbour, similarity and rating of each vote on a marked movie.
+
+    With ``n``, of only those that contribute most to its score.
+    """
     for pairs, votes in _find_votes(lists, histories, marked):
+        votes = votes if n is None else _strongest(votes, n)
         yield *pairs.take(votes.pair).columns, votes.neighbour_id, votes.similarity, votes.rating
 
 
@@ -78,6 +82,15 @@ def sum_votes(lists, histories, marked, sizes: Sequence[int]) -> Iterator[tuple]
         yield *pairs.columns, *map(arrays.to_vectors, by_size)
 
 
+def _strongest(votes: _Votes, n: int) -> _Votes:
+    """Each pair's ``n`` votes with the largest share in its score. The lower neighbour wins."""
+    weight = np.bincount(votes.pair, votes.similarity)[votes.pair]
+    keys = arrays.ranking_keys(arrays.divide(votes.similarity * votes.rating, weight))
+    order = np.lexsort((votes.neighbour_id, -keys, votes.pair))
+    best = order[np.arange(len(order)) - votes.pair.searchsorted(votes.pair) < n]
+    return _Votes(*(values[best] for values in votes))
+
+
 def _all_votes(lists, histories, marked, movie_ids: np.ndarray) -> Iterator[tuple]:
     """For a few users at a time, the votes on the given movies, and which cells are not marked."""
     row, movie, rating = arrays.flatten(histories, "movie_ids", "rating_values")

@@ -40,7 +40,7 @@ def explain_lists(model: NeighbourModel, lists: DataFrame, n_reasons: int = 3) -
     so all of a movie's contributions add up to its score.
     """
     lists = checkpoint(lists)
-    votes = model.votes(lists).join(lists, PAIR)
+    votes = model.votes(lists, n_reasons).join(lists, PAIR)
     votes = votes.withColumn("contribution", F.expr("similarity * rating / weight"))
     reasons = top_per_key(votes, PAIR, "contribution", "neighbour_id", n_reasons, "reason_no")
     vote = "neighbour_id", "similarity", "rating", "contribution"

@@ -147,9 +147,12 @@ class NeighbourModel:
         best_of_parts = with_vectors._map_tiles(kernel, _PROPOSALS, excluded, vectors=movies)
         return top_per_key(best_of_parts, ["user_id"], "score", "movie_id", n)
 
-    def votes(self, pairs: DataFrame) -> DataFrame:
-        """For each distinct pair, the id, similarity and rating of each neighbour who rated it."""
-        return self._map_pairs(list_votes, _VOTES, pairs)
+    def votes(self, pairs: DataFrame, n: int | None = None) -> DataFrame:
+        """For each distinct pair, the id, similarity and rating of each neighbour who rated it.
+
+        With ``n``, only so many leave the tiles: those who contribute most to the pair's score.
+        """
+        return self._map_pairs(partial(list_votes, n=n), _VOTES, pairs)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Predict each row's rating from all of the user's neighbours; see ``predict_by_size``."""

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from tastemesh.operators.experiments import cross_validate
+from tastemesh.operators.lists import explain_lists
+from tastemesh.operators.neighbours import NeighbourModel
 from tastemesh.operators.partners import Blocks
 from tastemesh.operators.ratings import PAIR, pair_bucket
 from tests.support.compare import assert_same_rows, rows_of
@@ -47,3 +49,17 @@ def test_all_folds_share_one_search_for_partners(spark, configure, monkeypatch,
         expected.append((fold, len(errors), np.sqrt(np.mean(errors**2)), errors.mean()))
     assert_same_rows(cross_validate(ratings, 3), expected)
     assert len(searches) == 1
+
+
+def test_only_the_votes_that_explain_a_list_leave_their_tile(spark, monkeypatch):
+    model = NeighbourModel.fit(ratings_of(spark, np.sign(mixed_audience() - 2)))
+    lists, sent, votes = model.recommend(), [], NeighbourModel.votes
+    expected = rows_of(explain_lists(model, lists, model.k).where("reason_no <= 3"))
+
+    def recording(*arguments):
+        sent.append(votes(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(NeighbourModel, "votes", recording)
+    assert_same_rows(explain_lists(model, lists), expected)
+    assert sent[0].count() == len(expected) > 0
