@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 from tastemesh.functions import arrays
 from tastemesh.functions.columns import stable_hash
 from tastemesh.functions.vectors import array_of, dot, is_vector, zeros
-from tastemesh.operators.keyed import broadcast_if_few, hash_if_few, labels, lookup, stack
+from tastemesh.operators.keyed import hash_if_few, labels, lookup, stack
 from tastemesh.operators.losses import AllCells, Gram, Loss
-from tastemesh.operators.ratings import has_ids
-from tastemesh.settings import RANK, REGULARISATION, SEED
+from tastemesh.operators.ratings import RATING, has_ids
+from tastemesh.operators.tiles import Split
+from tastemesh.settings import RANK, REGULARISATION, SEED, Limits
 from tastemesh.sources.tables import small_table
+from tastemesh.sources.workspace import checkpoint_with
 
 OTHER_SIDE = {"user_id": "movie_id", "movie_id": "user_id"}
 
+# A hit's ratings are cut into parts, so many of which make a task that hashing evens the loads out.
+_PARTS_PER_TASK = 16
+
 
 def valid_vectors(vectors: DataFrame, rank: int = RANK) -> DataFrame:
     """Vectors of exactly ``rank`` finite numbers. The others count as absent."""
@@ -98,15 +103,42 @@ def refit(
         gram: the Gram matrix of ``fixed``, if it is already known.
     """
     gram = gram or gram_of(fixed, loss.rank)
-    sums = rating_sums(ratings, broadcast_if_few(fixed, gram.n_vectors), loss)
+    if gram.n_vectors <= Limits.of(ratings.sparkSession).broadcast_keys:
+        sums = rating_sums(ratings, F.broadcast(fixed), loss)
+    else:
+        sums = rating_sums(ratings, fixed, loss, gram.n_vectors)
     return solve_sums(sums, loss, gram)
 
 
-def rating_sums(ratings: DataFrame, fixed: DataFrame, loss: Loss) -> DataFrame:
-    """The other side's ids with the ``sums`` of the loss over ratings that meet a fixed vector."""
-    fixed_key = "movie_id" if "movie_id" in fixed.columns else "user_id"
+def rating_sums(
+    ratings: DataFrame, fixed: DataFrame, loss: Loss, n_vectors: int | None = None
+) -> DataFrame:
+    """The other side's ids with the ``sums`` of the loss over ratings that meet a fixed vector.
+
+    Args:
+        n_vectors: the size of a large ``fixed``. The sums are then formed in bounded tasks.
+    """
+    key = "movie_id" if "movie_id" in fixed.columns else "user_id"
+    met = _join_evenly(ratings, fixed, key, n_vectors) if n_vectors else lookup(ratings, fixed, key)
     sums = F.array(*map(F.sum, loss.terms(F.col("rating"), F.col("features"))))
-    return lookup(ratings, fixed, fixed_key).groupBy(OTHER_SIDE[fixed_key]).agg(sums.alias("sums"))
+    return met.groupBy(OTHER_SIDE[key]).agg(sums.alias("sums"))
+
+
+def _join_evenly(ratings: DataFrame, fixed: DataFrame, key: str, n_vectors: int) -> DataFrame:
+    """Ratings with their vectors, in tasks of about ``Limits.tile_rows`` that share the hits.
+
+    Spark sizes tasks and splits hot keys by the bytes of the narrow ratings. It does not foresee
+    that a task then holds a wide row of sums for each rater.
+    """
+    spark, limit = ratings.sparkSession, Limits.of(ratings.sparkSession).tile_rows
+    ratings, n_ratings = checkpoint_with(ratings.select(RATING), "count(*)")
+    hits = Split(ratings, math.ceil(limit / _PARTS_PER_TASK), total=n_ratings, key=key)
+    tasks = max(math.ceil((n_ratings + n_vectors) / limit), spark.sparkContext.defaultParallelism)
+    keys = [key]
+    if hits.needed:
+        ratings, fixed = hits.divide(ratings, OTHER_SIDE[key]), hits.replicate(fixed)
+        keys.append("part")
+    return ratings.repartition(tasks, *keys).join(fixed.repartition(tasks, *keys), keys)
 
 
 def solve_sums(rows: DataFrame, loss: Loss, gram: Gram) -> DataFrame:

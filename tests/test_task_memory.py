@@ -4,11 +4,14 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tastemesh.functions import arrays, cells, overlaps
 from tastemesh.functions.letters import USERS, Cell, Letter, Models
 from tastemesh.operators.als import factorise
+from tastemesh.operators.factors import random_vectors, refit
 from tastemesh.operators.losses import AllCells
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.crowds import ratings_of
 
 
@@ -60,3 +63,24 @@ def test_neighbour_lists_are_sorted_a_few_at_a_time():
     assert np.array_equal(cut["user_id"], users)
     assert np.array_equal(arrays.to_matrix(cut["neighbour_ids"]), expected)
     assert peak < batch.nbytes / 3
+
+
+def test_no_task_of_a_refit_sums_all_raters_of_a_hit(spark, configure, monkeypatch):
+    configure({"spark.tastemesh.tile_rows": 1_000, "spark.tastemesh.broadcast_keys": 10})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    matrix = np.where(np.random.default_rng(4).random((8_000, 400)) < 0.002, 2.0, np.nan)
+    matrix[:, 0] = 4.5
+    ratings = ratings_of(spark, matrix)
+    movies = random_vectors(spark.range(400).toDF("movie_id"), 2)
+    summed, group_by = [], type(ratings).groupBy
+
+    def recording(rows, *keys):
+        summed.extend([rows] if {"rating", "features"} <= set(rows.columns) else [])
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(ratings), "groupBy", recording)
+    y = np.array([features for _, features in sorted(rows_of(movies))])
+    x = np.nan_to_num(matrix) @ y @ np.linalg.inv(y.T @ y + 0.001 * len(y) * np.eye(2))
+    assert_same_rows(refit(ratings, movies, AllCells(2)), enumerate(x.tolist()))
+    tasks = summed[0].select(F.spark_partition_id()).toArrow()[0]
+    assert np.bincount(tasks).max() < 2_000
