@@ -5,10 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.keyed import broadcast_if_few, checkpoint_for_lookups, lookup
+from tastemesh.operators.keyed import broadcast_if_few, checkpoint_for_lookups, lookup, stack
 from tastemesh.operators.ratings import RATING, rating_means
+from tastemesh.operators.tiles import draw
 from tastemesh.settings import MIN_OVERLAP, Limits
-from tastemesh.sources.workspace import checkpoint, checkpoint_with
+from tastemesh.sources.workspace import checkpoint, checkpoint_with, release
 
 # One version of a table of ratings: it gives a row's value in that version, or null if it has none.
 Variant = Callable[[Column], Column]
@@ -60,13 +61,20 @@ def _with_histories(
     ratings: DataFrame, means: DataFrame, min_ratings: int
 ) -> tuple[DataFrame, DataFrame]:
     means, n_users = checkpoint_with(means, f"count_if(n_ratings >= {min_ratings})")
-    active = _active_ratings(ratings, means, min_ratings, n_users)
-    return means, checkpoint(_pack(active, checkpoint_for_lookups(_audiences(active)), min_ratings))
+    users = _active_users(means, min_ratings)
+    active = _ratings_of(ratings, users, n_users)
+    # These ratings are read twice. If finding them takes a shuffle, that is done only once.
+    if shuffled := n_users > Limits.of(ratings.sparkSession).broadcast_keys:
+        active = checkpoint(active)
+    histories = checkpoint(_pack(active, users, checkpoint_for_lookups(_audiences(active))))
+    if shuffled:
+        release(active)
+    return means, histories
 
 
 def count_audiences(ratings: DataFrame, means: DataFrame, min_ratings: int) -> DataFrame:
     """(movie_id, audience, leader) among the users who can have a neighbour."""
-    return _audiences(_active_ratings(ratings, means, min_ratings))
+    return _audiences(_ratings_of(ratings, _active_users(means, min_ratings)))
 
 
 def pack_histories(
@@ -82,53 +90,65 @@ def pack_histories(
       ``Limits.history_ratings``, has several rows instead, told apart by ``slice``.
     - ``movie_ids``, ``rating_values`` and ``audiences``, from the least to the most rated movie.
       All users share that order, which the search for similar users relies on.
-    - ``circle``: a min-hash of the people who rated the user's less popular movies. Users with
-      equal values tend to have the same partners, so it is cheap to process them together.
+    - ``circle``: the commonest leader of the user's movies, hits apart; a movie's *leader* stands
+      for its rater with the longest whole history. Users with equal values tend to have the same
+      partners, so it is cheap to process them together.
 
     Histories can be compared if they were packed by the same stored ``count_audiences``. Those may
     be out of date, which costs time but changes no result; a movie that they lack comes first.
     """
-    active = _active_ratings(ratings, means, min_ratings)
-    return _pack(active, broadcast_if_few(audiences), min_ratings)
+    users = _active_users(means, min_ratings)
+    return _pack(_ratings_of(ratings, users), users, broadcast_if_few(audiences))
 
 
-def _active_ratings(
-    ratings: DataFrame, means: DataFrame, min_ratings: int, n_users: int | None = None
-) -> DataFrame:
-    limit = Limits.of(ratings.sparkSession).history_ratings
-    users = means.where(F.col("n_ratings") >= min_ratings).selectExpr(
-        "user_id", "mean_rating", f"ceil(n_ratings / {limit}) AS slices"
-    )
-    return lookup(ratings.select(RATING), broadcast_if_few(users, n_users), "user_id")
+def _active_users(means: DataFrame, min_ratings: int) -> DataFrame:
+    return means.where(F.col("n_ratings") >= min_ratings)
+
+
+def _ratings_of(ratings: DataFrame, users: DataFrame, n_users: int | None = None) -> DataFrame:
+    lengths = broadcast_if_few(users.select("user_id", "n_ratings"), n_users)
+    return lookup(ratings.select(RATING), lengths, "user_id")
 
 
 def _audiences(active: DataFrame) -> DataFrame:
+    whole = f"n_ratings <= {Limits.of(active.sparkSession).history_ratings}"
+    longest_first = f"{draw('xxhash64(user_id)')} - shiftleft(n_ratings, 32)"
     return active.groupBy("movie_id").agg(
         F.count("*").alias("audience"),
-        F.expr("min(if(slices = 1, xxhash64(user_id), NULL)) AS leader"),
+        F.expr(f"min(if({whole}, {longest_first}, NULL)) AS leader"),
     )
 
 
-def _pack(active: DataFrame, audiences: DataFrame, min_ratings: int) -> DataFrame:
-    items = F.sort_array(F.collect_list(F.struct("audience", "movie_id", "rating", "leader")))
+def _pack(active: DataFrame, users: DataFrame, audiences: DataFrame) -> DataFrame:
+    limits = Limits.of(active.sparkSession)
+    slices = f"ceil(n_ratings / {limits.history_ratings})"
+    sliced = active.selectExpr(*RATING, f"pmod(xxhash64(movie_id), {slices}) AS slice")
+    rated = lookup(sliced, audiences, "movie_id", "left").fillna({"audience": 1})
+    # What describes the user comes in one row for each slice, and is not shuffled with each rating.
+    each_slice = f"explode(sequence(0L, {slices} - 1)) AS slice"
+    headers = users.selectExpr("user_id", "mean_rating", f"{slices} = 1 AS whole", each_slice)
+    item = F.expr("if(whole IS NULL, struct(audience, movie_id, rating), NULL)")
+    commonest = F.mode(F.expr(f"if(audience <= {limits.tile_partners}, leader, NULL)"), True)
     packed = (
-        lookup(active, audiences, "movie_id", "left")
-        .fillna({"audience": 1})
-        .withColumn("slice", F.expr("pmod(xxhash64(movie_id), slices)"))
+        stack([rated, headers])
         .repartition("user_id", "slice")
-        .groupBy("user_id", "slice", "slices", "mean_rating")
-        .agg(items.alias("items"))
+        .groupBy("user_id", "slice")
+        .agg(
+            F.max("mean_rating").alias("mean_rating"),
+            F.max("whole").alias("whole"),
+            F.sort_array(F.collect_list(item)).alias("items"),
+            F.coalesce(commonest, F.max("leader"), F.lit(0)).alias("circle"),
+        )
     )
-    less_popular = f"greatest(size(items) - {min_ratings - 1}, 0)"
-    return packed.selectExpr(
+    return packed.where("size(items) > 0").selectExpr(
         "user_id",
         "mean_rating",
         "slice",
-        "slices = 1 AS whole",
+        "whole",
         "items.movie_id AS movie_ids",
         "items.rating AS rating_values",
         "items.audience AS audiences",
-        f"coalesce(array_min(slice(items.leader, 1, {less_popular})), 0) AS circle",
+        "circle",
     )
 
 

@@ -84,16 +84,17 @@ def _without_hits(histories: DataFrame, min_overlap: int, limits: Limits) -> Dat
 
 def _postings(rated: DataFrame, sought: DataFrame, movies: Split) -> DataFrame:
     """(block, movie_id, raters): a block's movies with their raters in later blocks, in pieces."""
-    rater = f"struct({draw('user_id')} AS draw, user_id, block, n_hits) AS rater"
-    raters = rated.selectExpr("movie_id", "user_id", "short", rater)
+    raters = rated.select("movie_id", "user_id", "block", "n_hits", "short")
     kinds = "explode(if(short, array(false), array(false, true))) AS short"
     seekers = sought.selectExpr("movie_id", "block", kinds)
-    wanted_by = F.collect_set("block").alias("blocks")
+    drawn = f"struct({draw('user_id')} AS draw, user_id, block, n_hits)"
+    rater = F.expr(f"if(user_id IS NULL, NULL, {drawn})")
+    wanted_by = F.expr("collect_set(if(user_id IS NULL, block, NULL)) AS blocks")
     return (
         stack([movies.down(raters, "user_id"), movies.across(seekers, "block")])
         .repartition("movie_id", "short", "part", "lane")
         .groupBy("movie_id", "short", "part", "lane")
-        .agg(F.sort_array(F.collect_list("rater")).alias("raters"), wanted_by)
+        .agg(F.sort_array(F.collect_list(rater)).alias("raters"), wanted_by)
         .selectExpr("movie_id", "raters", "explode(blocks) AS block")
         .selectExpr("block", "movie_id", "filter(raters, rater -> rater.block > block) AS raters")
     )

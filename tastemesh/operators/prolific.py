@@ -53,7 +53,8 @@ def excerpts_for_top(
     sizes = needed.where("NOT whole").groupBy("block", "user_id").count()
     giants = checkpoint(sizes.groupBy("block").agg(F.max_by("user_id", "count").alias("user_id")))
     others = needed.join(giants, ["block", "user_id"], "left_anti")
-    contested = _movies_of(stack([others.join(histories, ["user_id", "slice", "whole"]), marked]))
+    rivals = lookup(others, giants.select("block"), "block", "left_semi")
+    contested = _movies_of(stack([rivals.join(histories, ["user_id", "slice", "whole"]), marked]))
 
     chart = _personal_charts(prolific_ratings(histories))
     shared = checkpoint(lookup(contested, giants, "block").join(chart, PAIR))

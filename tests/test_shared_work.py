@@ -63,3 +63,14 @@ def test_only_the_votes_that_explain_a_list_leave_their_tile(spark, monkeypatch)
     monkeypatch.setattr(NeighbourModel, "votes", recording)
     assert_same_rows(explain_lists(model, lists), expected)
     assert sent[0].count() == len(expected) > 0
+
+
+def test_stray_ratings_do_not_scatter_a_community_over_blocks(spark, tile_sizes):
+    # Twenty communities of 60 users and 60 movies. Everybody also rated a few movies of others.
+    rng, numbers = np.random.default_rng(9), np.arange(1_200)
+    appetite = np.where(numbers % 60, 0.5, 0.9)[:, None]
+    chance = np.where(numbers[:, None] // 60 == numbers // 60, appetite, 0.002)
+    rated = rng.random(chance.shape) < chance
+    matrix = np.where(rated, rng.integers(1, 11, rated.shape) / 2, np.nan)
+    assert NeighbourModel.fit(ratings_of(spark, matrix)).recommend().count() == 5 * len(matrix)
+    assert sum(tile_sizes["histories"]) < 1.1 * rated.sum()
