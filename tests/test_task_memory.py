@@ -1,6 +1,7 @@
 """What a task needs beside its input and its result does not grow with them."""
 
 import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from tastemesh.functions.letters import USERS, Cell, Letter, Models
 from tastemesh.operators.als import factorise
 from tastemesh.operators.factors import random_vectors, refit
 from tastemesh.operators.losses import AllCells
+from tastemesh.plans.evaluation import temporal_backtest
+from tastemesh.sources.tables import table_path
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.crowds import ratings_of
 
@@ -84,3 +87,21 @@ def test_no_task_of_a_refit_sums_all_raters_of_a_hit(spark, configure, monkeypat
     assert_same_rows(refit(ratings, movies, AllCells(2)), enumerate(x.tolist()))
     tasks = summed[0].select(F.spark_partition_id()).toArrow()[0]
     assert np.bincount(tasks).max() < 2_000
+
+
+def test_a_backtest_merges_its_neighbour_lists_in_small_steps(spark, tmp_path, configure):
+    matrix = np.random.default_rng(5).integers(1, 11, (1_500, 13)) / 2
+    day = F.expr("if(movie_id < 12, timestamp'2024-01-15', timestamp'2024-08-15')")
+    log = ratings_of(spark, matrix).withColumns({"rated_at": day, "received_at": day})
+    log.write.parquet(table_path(str(tmp_path), "ratings"))
+    configure({"spark.sql.shuffle.partitions": 1})
+    cut_lists = overlaps.cut_lists
+
+    def watched(batches, k):
+        for lists in cut_lists(batches, k):
+            if len(lists) * k > 2 * arrays.STEP_ELEMENTS:
+                raise MemoryError(f"{len(lists)} lists were sorted at once")
+            yield lists
+
+    with patch.object(overlaps, "cut_lists", watched):
+        assert [month.n for month in temporal_backtest(spark, str(tmp_path)).collect()] == [1_500]
