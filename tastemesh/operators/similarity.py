@@ -142,8 +142,8 @@ class Comparison:
             floors = None if lists is None else _floors(lists, k)
             offers = self._map_tiles(kernel, _LISTS, "rating_values", wave=wave, floors=floors)
             if hubs.needed:
-                offers = _merged(hubs.divide(offers, "neighbour_ids[0]"), k, "part")
-            return checkpoint(_merged(stack([offers, lists, *others]), k))
+                offers = _merged(hubs.divide(offers, "neighbour_ids[0]"), k, "user_id", "part")
+            return checkpoint(_merged(stack([offers, lists, *others]), k, "block"))
 
         *earlier, last = waves(draw("block, part"), mean_tiles * min(limits.block_users / k, 1))
         return improved(reduce(improved, earlier, None), last, self._prolific_offers(k))
@@ -209,7 +209,10 @@ class Comparison:
         edges = both_directions(self._prolific_pairs())
         if self.users is not None:
             edges = lookup(edges, self.users.toDF("user_a"), "user_a", "left_semi")
-        return top_per_key(edges, ["user_a"], "similarity", "user_b", k).selectExpr(
+        best = top_per_key(edges, ["user_a"], "similarity", "user_b", k)
+        homes = self._routes.everyone.selectExpr("user_id AS user_a", "home")
+        return best.join(homes, "user_a", "left").selectExpr(
+            "coalesce(home, xxhash64(user_a)) AS block",
             "user_a AS user_id",
             "array(user_b) AS neighbour_ids",
             "array(similarity) AS similarities",
@@ -280,13 +283,15 @@ def _floors(lists: DataFrame, k: int) -> DataFrame:
     return lists.where(F.size("neighbour_ids") == k).selectExpr("user_id", *last)
 
 
-def _merged(offers: DataFrame, k: int, *apart: str) -> DataFrame:
-    """The best ``k`` entries of each user's lists, as one list."""
-    lists, keys = ("neighbour_ids", "similarities", "overlaps"), ("user_id", *apart)
-    gathered = F.max("block").alias("block"), F.collect_list(F.struct(*lists)).alias("offers")
-    joined = offers.repartition(*keys).groupBy(*keys).agg(*gathered).selectExpr(
-        "coalesce(block, xxhash64(user_id)) AS block",
-        "user_id",
-        *(f"flatten(offers.{name}) AS {name}" for name in lists),
+def _merged(offers: DataFrame, k: int, *together: str) -> DataFrame:
+    """The best ``k`` entries of a user's lists that agree in some columns, as one list.
+
+    Lists that agree in those columns stay in one task. A block's lists repeat the same ids, which
+    makes them cheap to move and to reduce while they are together.
+    """
+    lists = "neighbour_ids", "similarities", "overlaps"
+    users = offers.repartition(*together).groupBy(*dict.fromkeys(["block", "user_id", *together]))
+    joined = users.agg(F.collect_list(F.struct(*lists)).alias("offers")).selectExpr(
+        "block", "user_id", *(f"flatten(offers.{name}) AS {name}" for name in lists)
     )
     return joined.mapInArrow(partial(overlaps.cut_lists, k=k), _LISTS)

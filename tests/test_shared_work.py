@@ -74,3 +74,14 @@ def test_stray_ratings_do_not_scatter_a_community_over_blocks(spark, tile_sizes)
     matrix = np.where(rated, rng.integers(1, 11, rated.shape) / 2, np.nan)
     assert NeighbourModel.fit(ratings_of(spark, matrix)).recommend().count() == 5 * len(matrix)
     assert sum(tile_sizes["histories"]) < 1.1 * rated.sum()
+
+
+def test_users_with_only_prolific_neighbours_share_their_tiles(spark, configure):
+    configure({"spark.tastemesh.history_ratings": 50})
+    rng = np.random.default_rng(10)
+    rated = rng.random((400, 100)).argsort(axis=1) < 10
+    rated[0] = True
+    matrix = np.where(rated, rng.integers(1, 11, rated.shape) / 2, np.nan)
+    lists = NeighbourModel.fit(ratings_of(spark, matrix)).lists.where("user_id > 0").collect()
+    assert [row.neighbour_ids for row in lists] == [[0]] * 399
+    assert len({row.block for row in lists}) < 50
