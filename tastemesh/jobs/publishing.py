@@ -158,6 +158,8 @@ def _refresh(
     tables = {"changes": deciding, "audiences": order}
     for table, rows in {"ratings": ratings, "means": means, "histories": histories}.items():
         tables[table] = rows.unionByName(_without(old.read(table), users, "user_id"))
+    # A comparison reads the histories many times, and would repeat their join with the users.
+    tables["histories"] = checkpoint(tables["histories"])
     tables[name] = redo(old, Comparison(tables["histories"], min_overlap, users))
 
     with VersionedFolder(spark, output).writing(notes=old.notes) as folder:

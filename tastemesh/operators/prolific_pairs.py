@@ -33,13 +33,16 @@ class ProlificPairs:
         self._prolific = prolific.selectExpr(
             "user_id AS user_b", "movie_id", "audience", "rating AS rating_b", "chosen AS seeks"
         )
+        meet = _meet
+        if prolific.count() <= Limits.of(histories.sparkSession).broadcast_keys:
+            meet, self._prolific = _meet_in_place, F.broadcast(checkpoint(self._prolific))
         ratings = unpack_histories(_with_bars(histories, min_overlap), "chosen", "bar", "n_hits")
         ratings = ratings.withColumnsRenamed({"user_id": "user_a", "rating": "rating_a"})
         self._hits = ratings.where("audience > bar").select("user_a", "movie_id", "rating_a")
         probes = ratings.where("audience <= bar")
-        met = _meet(probes.where("chosen"), self._prolific)
+        met = meet(probes.where("chosen"), self._prolific)
         if users is not None:
-            sought = _meet(probes.where("NOT chosen"), self._prolific.where("seeks"))
+            sought = meet(probes.where("NOT chosen"), self._prolific.where("seeks"))
             met = met.unionByName(sought)
         self.meetings = met.where("whole OR user_a < user_b")
 
@@ -85,6 +88,11 @@ def _meet(probes: DataFrame, prolific: DataFrame) -> DataFrame:
     return probes.join(prolific, ["movie_id", "salt"]).drop("audience", "salt")
 
 
+def _meet_in_place(probes: DataFrame, prolific: DataFrame) -> DataFrame:
+    """``_meet`` for prolific ratings that are broadcast. No probe moves, so none needs a salt."""
+    return probes.join(prolific, "movie_id").drop("audience")
+
+
 def _with_bars(histories: DataFrame, min_overlap: int) -> DataFrame:
     """Add the ``bar`` above which an audience makes a movie one of its user's ``n_hits``.
 

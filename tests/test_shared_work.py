@@ -1,13 +1,19 @@
 """The neighbour model does not repeat work, or move data, that its results do not need."""
 
+from datetime import UTC, datetime
+
 import numpy as np
 import pytest
 
+from tastemesh.jobs import publishing
 from tastemesh.operators.experiments import cross_validate
 from tastemesh.operators.lists import explain_lists
 from tastemesh.operators.neighbours import NeighbourModel
 from tastemesh.operators.partners import Blocks
+from tastemesh.operators.prolific_pairs import ProlificPairs
 from tastemesh.operators.ratings import PAIR, pair_bucket
+from tastemesh.operators.similarity import Comparison
+from tastemesh.sources.tables import SCHEMAS
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.crowds import ratings_of
 
@@ -85,3 +91,29 @@ def test_users_with_only_prolific_neighbours_share_their_tiles(spark, configure)
     lists = NeighbourModel.fit(ratings_of(spark, matrix)).lists.where("user_id > 0").collect()
     assert [row.neighbour_ids for row in lists] == [[0]] * 399
     assert len({row.block for row in lists}) < 50
+
+
+def test_a_few_prolific_users_make_no_other_rating_move(spark, configure):
+    configure({"spark.tastemesh.history_ratings": 40, "spark.sql.autoBroadcastJoinThreshold": -1})
+    histories = Comparison.of(ratings_of(spark, mixed_audience())).histories
+    few = ProlificPairs(histories, 10)
+    plan = few.meetings._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(movie_id" not in plan
+    configure({"spark.tastemesh.broadcast_keys": 1})
+    assert_same_rows(few.co_ratings(), ProlificPairs(histories, 10).co_ratings())
+
+
+def test_a_refresh_puts_its_histories_together_once(spark, tmp_path, monkeypatch):
+    publishing.publish_similarities(ratings_of(spark, np.full((3, 10), 4.0)), str(tmp_path))
+    plans = []
+
+    def recording(histories, *arguments):
+        plans.append(histories._jdf.queryExecution().optimizedPlan().toString())
+        return Comparison(histories, *arguments)
+
+    monkeypatch.setattr(publishing, "Comparison", recording)
+    withdrawal = 1, 0, 0, None, True, datetime(2025, 1, 1, tzinfo=UTC)
+    changes = spark.createDataFrame([withdrawal], SCHEMAS["rating_changes"])
+    refreshed = publishing.refresh_similarities(changes, str(tmp_path))
+    assert_same_rows(refreshed, [(1, 2, 1.0, 10, 1.0)])
+    assert len(plans) == 1 and "Join" not in plans[0]
