@@ -35,7 +35,7 @@ class ProlificPairs:
         )
         meet = _meet
         if prolific.count() <= Limits.of(histories.sparkSession).broadcast_keys:
-            meet, self._prolific = _meet_in_place, F.broadcast(checkpoint(self._prolific))
+            meet, self._prolific = _meet_in_place, F.broadcast(self._prolific)
         ratings = unpack_histories(_with_bars(histories, min_overlap), "chosen", "bar", "n_hits")
         ratings = ratings.withColumnsRenamed({"user_id": "user_a", "rating": "rating_a"})
         self._hits = ratings.where("audience > bar").select("user_a", "movie_id", "rating_a")
