@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.keyed import broadcast_if_few, checkpoint_for_lookups, lookup
+from tastemesh.operators.numbering import with_position
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.tiles import Split
 from tastemesh.sources.workspace import checkpoint
@@ -16,7 +17,7 @@ from tastemesh.sources.workspace import checkpoint
 # A movie with so many ratings for each stripe is cheap to send to all, and marks no community.
 _HIT_RATINGS_PER_STRIPE = 64
 
-# Communities are cut into pieces, so many of which make a stripe that hashing evens the loads out.
+# Communities are cut into pieces, so many for each stripe. They are dealt out in turn, by size.
 _PIECES_PER_STRIPE = 16
 
 
@@ -45,7 +46,10 @@ def community_stripes(
     members = checkpoint(users.join(of_users, "user_id", "left").selectExpr("user_id", "n", label))
     piece = max(n_ratings // (n_stripes * _PIECES_PER_STRIPE), 1)
     pieces = Split(members, piece, "n", key="label").divide(members, "user_id")
-    return pieces.selectExpr("user_id", f"pmod(xxhash64(label, part), {n_stripes}) AS stripe")
+    pieces = pieces.selectExpr("user_id", "n", "xxhash64(label, part) AS piece")
+    sizes = pieces.groupBy("piece").agg(F.sum("n").alias("size"))
+    turns = with_position(sizes, [F.desc("size"), "piece"], "turn")
+    return lookup(pieces, turns, "piece").selectExpr("user_id", f"turn % {n_stripes} AS stripe")
 
 
 def _commonest(votes: DataFrame, key: str) -> DataFrame:
