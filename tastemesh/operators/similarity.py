@@ -7,11 +7,13 @@ is counted once, on bitsets, and only the pairs that share enough have their rat
 Prolific users, whose histories fit no tile, are compared by the joins of ``ProlificPairs`` instead.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -137,12 +139,14 @@ class Comparison:
         members = everyone.where("home IS NOT NULL").select("block", "user_id")
         visits = stack([partners, split.replicate(members)])
         hubs = Split(visits, max(limits.tile_rows // k, 2), total=most_tiles, key="user_id")
+        bucket = F.expr(f"pmod(xxhash64(user_id, part), {math.ceil(most_tiles)})")
 
         def improved(lists: DataFrame | None, wave: str, *others: DataFrame | None) -> DataFrame:
             floors = None if lists is None else _floors(lists, k)
             offers = self._map_tiles(kernel, _LISTS, "rating_values", wave=wave, floors=floors)
             if hubs.needed:
-                offers = _merged(hubs.divide(offers, "neighbour_ids[0]"), k, "user_id", "part")
+                parts = hubs.divide(offers, "neighbour_ids[0]").withColumn("bucket", bucket)
+                offers = _merged(parts, k, "bucket", "part")
             return checkpoint(_merged(stack([offers, lists, *others]), k, "block"))
 
         *earlier, last = waves(draw("block, part"), mean_tiles * min(limits.block_users / k, 1))
@@ -283,15 +287,21 @@ def _floors(lists: DataFrame, k: int) -> DataFrame:
     return lists.where(F.size("neighbour_ids") == k).selectExpr("user_id", *last)
 
 
-def _merged(offers: DataFrame, k: int, *together: str) -> DataFrame:
+def _merged(offers: DataFrame, k: int, group: str, *apart: str) -> DataFrame:
     """The best ``k`` entries of a user's lists that agree in some columns, as one list.
 
-    Lists that agree in those columns stay in one task. A block's lists repeat the same ids, which
-    makes them cheap to move and to reduce while they are together.
+    A ``group`` stays in one task, and Python is handed one group at a time, however many lists the
+    task has. A block's lists repeat the same ids, which makes them cheap to move and to reduce
+    while they are together.
     """
-    lists = "neighbour_ids", "similarities", "overlaps"
-    users = offers.repartition(*together).groupBy(*dict.fromkeys(["block", "user_id", *together]))
+    owner, lists = ("block", "user_id"), ("neighbour_ids", "similarities", "overlaps")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return overlaps.cut_lists((batch.select([*owner, *lists]) for batch in batches), k)
+
+    keys = dict.fromkeys([*owner, group])
+    users = offers.repartition(group).groupBy(*keys, *apart)
     joined = users.agg(F.collect_list(F.struct(*lists)).alias("offers")).selectExpr(
-        "block", "user_id", *(f"flatten(offers.{name}) AS {name}" for name in lists)
+        *keys, *(f"flatten(offers.{name}) AS {name}" for name in lists)
     )
-    return joined.mapInArrow(partial(overlaps.cut_lists, k=k), _LISTS)
+    return joined.groupBy(group).applyInArrow(cut, _LISTS)

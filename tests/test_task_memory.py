@@ -1,10 +1,12 @@
 """What a task needs beside its input and its result does not grow with them."""
 
 import tracemalloc
+from datetime import date
 from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tastemesh.functions import arrays, cells, overlaps
@@ -105,3 +107,32 @@ def test_a_backtest_merges_its_neighbour_lists_in_small_steps(spark, tmp_path, c
 
     with patch.object(overlaps, "cut_lists", watched):
         assert [month.n for month in temporal_backtest(spark, str(tmp_path)).collect()] == [1_500]
+
+
+@pytest.mark.parametrize("tile_rows", [1_000_000, 2_000], ids=["at once", "hubs in parts"])
+def test_python_holds_the_lists_of_about_one_block(spark, tmp_path, configure, tile_rows):
+    matrix = np.random.default_rng(6).integers(1, 11, (600, 13)) / 2
+    later = "movie_id = 12 AND user_id % 2 = 1"
+    day = F.expr(f"if({later}, timestamp'2024-08-15', timestamp'2024-01-15')")
+    log = ratings_of(spark, matrix).withColumns({"rated_at": day, "received_at": day})
+    log.write.parquet(table_path(str(tmp_path), "ratings"))
+    configure({"spark.tastemesh.block_users": 32, "spark.tastemesh.tile_rows": tile_rows})
+    configure({"spark.sql.shuffle.partitions": 1})
+    cut_lists = overlaps.cut_lists
+
+    def few(batch):
+        if len(batch) > 3 * 32:
+            raise MemoryError(f"{len(batch)} lists were held at once")
+        return batch
+
+    with patch.object(overlaps, "cut_lists", lambda batches, k: cut_lists(map(few, batches), k)):
+        months = rows_of(temporal_backtest(spark, str(tmp_path)))
+
+    common, last = matrix[:, :12], matrix[:, 12]
+    cosines = common @ common.T / np.outer(*[np.linalg.norm(common, axis=1)] * 2)
+    np.fill_diagonal(cosines, -1)
+    nearest = np.argsort(-np.rint(cosines * 1e9), axis=1, kind="stable")[:, :200]
+    weights = np.take_along_axis(cosines, nearest, axis=1) * (nearest % 2 == 0)
+    shifts = np.average((last - matrix.mean(axis=1))[nearest], axis=1, weights=weights)
+    errors = abs(common.mean(axis=1) + shifts - last)[1::2]
+    assert_same_rows(months, [(date(2024, 8, 1), 300, np.sqrt(np.mean(errors**2)), errors.mean())])
