@@ -9,33 +9,43 @@ _FIRST_PAUSE_SECONDS = 0.1
 _PAUSE_GROWTH = 1.08
 _MOST_RUNS = 5
 
+# Asking whether a stage was hit takes long enough to be a pause itself.
+_OUTAGES_PER_BURST = 200
+
 
 def despite_outages(spark, job: Callable):
     """The result of a run in which Spark had to repeat a stage.
 
     All shuffle outputs and cached blocks are dropped again and again. The pauses grow, so the job
-    ends on a machine of any speed.
+    ends on a machine of any speed. A job's shuffles can be so brief that they all fit in the
+    pauses, so further runs do not pause until a stage has been hit.
     """
-    for _ in range(_MOST_RUNS):
+    for run in range(_MOST_RUNS):
         group = uuid.uuid4().hex
-        result = _disturbed(spark, job, group)
+        result = _disturbed(spark, job, group, insist=run > 0)
         if _repeated_a_stage(spark, group):
             return result
     raise AssertionError("no outage hit the job")
 
 
-def _disturbed(spark, job: Callable, group: str):
+def _disturbed(spark, job: Callable, group: str, insist: bool):
     def in_group():
         spark.sparkContext.setJobGroup(group, "a job with outages")
         return job()
 
+    def outage():
+        environment.mapOutputTracker().removeOutputsOnExecutor(_LOCAL_EXECUTOR)
+        for cached in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+
     environment, pause = spark._jvm.org.apache.spark.SparkEnv.get(), _FIRST_PAUSE_SECONDS
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(in_group)
+        while insist and not running.done() and not _repeated_a_stage(spark, group):
+            for _ in range(_OUTAGES_PER_BURST):
+                outage()
         while wait([running], pause).not_done:
-            environment.mapOutputTracker().removeOutputsOnExecutor(_LOCAL_EXECUTOR)
-            for cached in spark._jsc.getPersistentRDDs():
-                environment.blockManager().master().removeRdd(cached, True)
+            outage()
             pause *= _PAUSE_GROWTH
         return running.result()
 
